@@ -1,0 +1,2 @@
+SELECT section_id, tab, student_name, raw_score, score
+FROM counted_scores

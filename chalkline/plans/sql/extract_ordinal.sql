@@ -1,0 +1,2 @@
+SELECT section_id, student_name, header, chapter_no, cell
+FROM chapter_cells

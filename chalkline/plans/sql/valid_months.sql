@@ -1,0 +1,2 @@
+SELECT market_id, period_no, price, quantity
+FROM stream_observation_upsert

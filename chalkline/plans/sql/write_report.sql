@@ -1,0 +1 @@
+SELECT * FROM term1_report
