@@ -6,15 +6,18 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from functools import wraps
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.gradebook.book import SCORE_KEY, STUDENT
 from chalkline.gradebook.policy import Policy, PolicyError
-from chalkline.jobs import corrections, ingest, live, markets, reports, school
+from chalkline.jobs import corrections, ingest, live, markets, models, reports, school
 from chalkline.plans import all_queries
 from chalkline.session import build_session
 from chalkline.sources.exports import write_csv
+from chalkline.sources.store import StoredTable
 
 
 def run_query(spark: SparkSession, source: str, output: str, name: str, csv: bool = False) -> None:
@@ -26,6 +29,16 @@ def run_query(spark: SparkSession, source: str, output: str, name: str, csv: boo
         result.write.parquet(output)
 
 
+def _storing(job: Callable[..., DataFrame], table: str, key: Sequence[str]) -> Callable[..., None]:
+    """The job, followed by storing the rows that it only returns as one more table."""
+
+    @wraps(job)
+    def run(spark: SparkSession, source: str, output: str, **options: object) -> None:
+        StoredTable(spark, f"{output}/{table}", key).replace(job(spark, source, output, **options))
+
+    return run
+
+
 COMMANDS: dict[str, Callable[..., object]] = {
     "query": run_query,
     "term1": reports.publish_term1,
@@ -37,11 +50,19 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "load-assessments": ingest.load_assessments,
     "score-facts": ingest.publish_score_facts,
     "validate": ingest.publish_sheet_issues,
+    "parse-labels": _storing(ingest.parse_edit_labels, "edit_labels", ["edit_id"]),
     "merge-assessment-edits": corrections.merge_assessment_edits,
     "merge-classwork-edits": corrections.merge_classwork_edits,
+    "merge-homework-edits": corrections.merge_homework_edits,
     "regrade": corrections.regrade_edited_students,
     "score-history": corrections.keep_score_history,
     "clear-markets": markets.publish_clearing_report,
+    "sum-curves": _storing(markets.sum_market_curves, "market_curves", ["market_id", "side"]),
+    "forecast-exams": _storing(models.forecast_exams, "exam_forecasts", STUDENT),
+    "forecast-risk": _storing(models.forecast_risk, "risks", STUDENT),
+    "impute-scores": _storing(models.impute_scores, "imputed_scores", SCORE_KEY),
+    "profile-students": _storing(models.profile_students, "student_profiles", STUDENT),
+    "label-headlines": _storing(models.label_headlines, "labelled_events", ["shock_id"]),
     "live-cells": live.current_cells,
     "live-quiz-standings": live.quiz_standings,
     "live-edit-activity": live.edit_activity,
@@ -66,12 +87,12 @@ _OPTIONS = {
     "csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
     "policy": {"type": _policy_file, "metavar": "JSON_FILE", "help": "the grading policy"},
     "strict_names": {"action": "store_true", "help": "stop on a name without exactly two parts"},
-    "term1_from": {"metavar": "FOLDER", "help": "reuse the first-term report in this output folder"},
+    "term1_from": {"metavar": "FOLDER", "help": "reuse the first-term report stored there"},
     "regrade": {"type": int, "nargs": "+", "metavar": "SECTION", "help": "regrade just these"},
     "sections_per_wave": {"type": int, "help": "how many sections to finish at a time"},
     "exported": {"required": True, "metavar": "FOLDER", "help": "the exported CSV tabs"},
     "n_batches": {"type": int, "help": "in how many batches to merge the feed"},
-    "every": {"metavar": "INTERVAL", "help": "keep running, looking for files every e.g. '1 minute'"},
+    "every": {"metavar": "INTERVAL", "help": "keep running; look for files every, say, '1 minute'"},
 }
 
 

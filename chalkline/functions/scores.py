@@ -18,8 +18,8 @@ def is_number(cell: str) -> str:
 
 
 def typed_number(cell: str) -> str:
-    """The number in a typed cell, or null for any other text."""
-    return f"IF({is_number(cell)}, try_cast({cell} AS DOUBLE), NULL)"
+    """The number in a typed cell, or null for any other text. Adding 0 turns "-0" into plain 0."""
+    return f"IF({is_number(cell)}, try_cast({cell} AS DOUBLE) + 0D, NULL)"
 
 
 def capped(score: str, cap: float | None) -> str:
@@ -65,6 +65,6 @@ def skipping_mean(weights: Mapping[str, float]) -> str:
 
 
 def strict_average(score: str, weight: str = "1", over: str = "") -> str:
-    """``strict_mean`` down the rows of a group, or of the window ``over``, instead of across one."""
+    """``strict_mean`` down the rows of a group, or of the window ``over``, not across one."""
     mean = f"try_divide(sum({weight} * {score}) {over}, sum({weight}) {over})"
     return f"IF(count({score}) {over} = count(*) {over}, {mean}, NULL)"

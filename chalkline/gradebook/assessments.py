@@ -57,7 +57,9 @@ def score_of(item: Assessment, policy: Policy = CURRENT) -> str:
     return capped(item.score, policy.score_cap)
 
 
-def each_mark(items: Sequence[Assessment], *fields: str, **more: Callable[[Assessment], str]) -> str:
+def each_mark(
+    items: Sequence[Assessment], *fields: str, **more: Callable[[Assessment], str]
+) -> str:
     """A generator that turns a mark-book row into a row per assessment, absent ones included.
 
     Each has the capped ``score``, the catalog's ``fields`` and a column per function in ``more``.

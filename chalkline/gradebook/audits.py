@@ -15,6 +15,7 @@ from chalkline.gradebook.book import (
     IS_ASSESSED_STUDENT,
     IS_SHEET_STUDENT,
     IS_TOTALS_ROW,
+    SCORE_KEY,
     STUDENT,
     Gradebook,
 )
@@ -141,7 +142,7 @@ def roster_gaps(book: Gradebook) -> DataFrame:
     return (
         mark_book(book.assessment_rows, items)
         .selectExpr(*STUDENT, marks)
-        .selectExpr("section_id", "tab", "student_name", f"{first_label(gaps)} AS gap_kind", "score")
+        .selectExpr(*SCORE_KEY, *named(gap_kind=first_label(gaps)), "score")
         .where("gap_kind IS NOT NULL")
     )
 

@@ -67,6 +67,11 @@ class Gradebook:
         """Every row of every assessment tab."""
         return self._load("assessment_rows")
 
+    @property
+    def exceptions(self) -> DataFrame:
+        """The lists of students under a special rule."""
+        return self._load("student_exceptions")
+
     def sheet(self, sheet_kind: str) -> DataFrame:
         """The wide ``classwork`` or ``homework`` sheets."""
         return self._load(f"{sheet_kind}_sheets")
@@ -79,8 +84,7 @@ class Gradebook:
     def with_listing(self, students: DataFrame, list_kind: str, flag: str) -> DataFrame:
         """Add a boolean column ``flag``: whether the student is on the given exception list."""
         listed = (
-            self._load("student_exceptions")
-            .where(f"list_kind = {literal(list_kind)}")
+            self.exceptions.where(f"list_kind = {literal(list_kind)}")
             .selectExpr(*STUDENT, "true AS _listed")
             .distinct()
         )

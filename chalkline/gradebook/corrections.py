@@ -27,10 +27,10 @@ from chalkline.gradebook.policy import CURRENT
 from chalkline.gradebook.syllabus import SheetItem, Syllabus
 from chalkline.operators import ordered
 from chalkline.operators.rows import first_per_key, rejected
+from chalkline.sources.workspace import materialize
 
 # The feed's names for the two coursework sheets; every other tab is meant as an assessment.
-CLASSWORK_TAB = "Classwork"
-HOMEWORK_TAB = "Homework"
+SHEET_TABS = {"classwork": "Classwork", "homework": "Homework"}
 
 TERM1_CLOSE = datetime(2025, 2, 1)
 
@@ -38,7 +38,10 @@ EDIT_ORDER = "struct(edited_at, edit_id)"
 NEW_VALUE = "IF(is_removal, NULL, new_value)"
 NEW_SCORE = capped(NEW_VALUE, CURRENT.score_cap)
 
-_ON_COURSEWORK = one_of("tab", [CLASSWORK_TAB, HOMEWORK_TAB])
+_ON_COURSEWORK = one_of("tab", SHEET_TABS.values())
+
+# Homework cells are text, and only plain decimals count as points there.
+_NEW_CELL = {"classwork": NEW_VALUE, "homework": f"format_number({NEW_VALUE}, '0.#########')"}
 
 
 def parsed_labels(edits: DataFrame, syllabus: Syllabus) -> DataFrame:
@@ -71,22 +74,22 @@ def unusable_assessment_edits(edits: DataFrame, catalog: Catalog) -> DataFrame:
     return rejected(edits.where(f"NOT {_ON_COURSEWORK}"), reasons)
 
 
-def classwork_edits(edits: DataFrame, items: Sequence[SheetItem]) -> DataFrame:
-    """The edits of a student's classwork cell, with the ``points`` that each leaves."""
-    known_day = one_of("column_label", [item.header for item in items])
-    usable = edits.where(f"tab = {literal(CLASSWORK_TAB)} AND {known_day} AND {IS_SHEET_STUDENT}")
+def cell_edits(edits: DataFrame, book: Gradebook, sheet_kind: str) -> DataFrame:
+    """The edits of a student's classwork or homework cell, with the ``cell`` that each leaves."""
+    on_sheet = edits.where(f"tab = {literal(SHEET_TABS[sheet_kind])}")
+    usable = on_sheet.where(f"{_names_a_column(book, sheet_kind)} AND {IS_SHEET_STUDENT}")
     return usable.selectExpr(
-        *STUDENT, "column_label", "edit_id", "edited_at", *named(points=NEW_VALUE)
+        *STUDENT, "column_label", "edit_id", "edited_at", *named(cell=_NEW_CELL[sheet_kind])
     )
 
 
-def unusable_classwork_edits(edits: DataFrame, items: Sequence[SheetItem]) -> DataFrame:
-    """The classwork edits that cannot be applied, each with its ``reason``."""
+def unusable_cell_edits(edits: DataFrame, book: Gradebook, sheet_kind: str) -> DataFrame:
+    """The edits of a coursework sheet that cannot be applied, each with its ``reason``."""
     reasons = {
-        "unknown_column": f"{one_of('column_label', [item.header for item in items])} IS NOT TRUE",
+        "unknown_column": f"{_names_a_column(book, sheet_kind)} IS NOT TRUE",
         "no_student": f"({IS_SHEET_STUDENT}) IS NOT TRUE",
     }
-    return rejected(edits.where(f"tab = {literal(CLASSWORK_TAB)}"), reasons)
+    return rejected(edits.where(f"tab = {literal(SHEET_TABS[sheet_kind])}"), reasons)
 
 
 def last_edits(edits: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -101,24 +104,23 @@ def newer_than(edits: DataFrame, applied: DataFrame, key: Sequence[str]) -> Data
     return compared.where(f"_applied IS NULL OR {EDIT_ORDER} > _applied").drop("_applied")
 
 
-def patched_classwork(sheet: DataFrame, cells: DataFrame, items: Sequence[SheetItem]) -> DataFrame:
-    """The sheet rows of the students in ``cells`` with those cells set; a new name gets a row.
+def patches(cells: DataFrame) -> DataFrame:
+    """Each student's ``patch``: a map from header to new cell.
 
-    ``cells`` holds at most one edit per student and column, so a student's patch is no larger than
-    a sheet row.
+    ``cells`` holds at most one edit per student and column, so a patch is no larger than a row.
     """
-    patches = cells.groupBy(*STUDENT).agg(
-        *measures(patch="map_from_entries(collect_list(struct(column_label, points)))")
-    )
+    patch = "map_from_entries(collect_list(struct(column_label, cell)))"
+    return cells.groupBy(*STUDENT).agg(*measures(patch=patch))
+
+
+def patched_cells(items: Sequence[SheetItem]) -> list[str]:
+    """Over a sheet row and its ``patch``, either of which may be absent: the cells afterwards."""
 
     def patched(item: SheetItem) -> str:
         header = literal(item.header)
         return f"IF(map_contains_key(patch, {header}), patch[{header}], {quoted(item.column)})"
 
-    return patches.join(sheet, list(STUDENT), "left").selectExpr(
-        *STUDENT,
-        *named(is_new="coalesce(is_new, true)", **{item.column: patched(item) for item in items}),
-    )
+    return named(**{item.column: patched(item) for item in items})
 
 
 def score_versions(entries: DataFrame, *, sliced: bool | None = None) -> DataFrame:
@@ -185,6 +187,29 @@ def corrected_rows(rows: DataFrame, edits: DataFrame) -> DataFrame:
     return untouched.selectExpr(*rewritten.columns).unionByName(rewritten)
 
 
+def corrected_sheet(book: Gradebook, edits: DataFrame, sheet_kind: str) -> DataFrame:
+    """Each name's first row of a coursework sheet with its last edits; a new name gets a row."""
+    cells = last_edits(cell_edits(edits, book, sheet_kind), [*STUDENT, "column_label"])
+    named_rows = book.sheet(sheet_kind).where("student_name IS NOT NULL")
+    rows = first_per_key(named_rows, STUDENT, ["row_no"]).join(patches(cells), [*STUDENT], "full")
+    cells_after = patched_cells(book.items(sheet_kind))
+    return rows.selectExpr(*STUDENT, "coalesce(row_no, 0) AS row_no", *cells_after)
+
+
+def corrected_book(book: Gradebook, edits: DataFrame) -> Gradebook:
+    """The gradebook with every usable edit applied, ready for any report or audit.
+
+    To see it as it was known on some day, pass only the edits received by then.
+    """
+    of_scores = assessment_edits(edits, list(book.catalog))
+    return book.replacing(
+        assessment_rows=corrected_rows(book.assessment_rows, of_scores),
+        classwork_sheets=corrected_sheet(book, edits, "classwork"),
+        # Reports read this sheet three times: for its totals and for each term.
+        homework_sheets=materialize(corrected_sheet(book, edits, "homework")),
+    )
+
+
 def grade_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The students added to, removed from or graded differently in a first-term report."""
     before = old.selectExpr(*STUDENT, "true AS in_old", "ytd_overall AS old_overall")
@@ -196,3 +221,7 @@ def grade_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .selectExpr(*STUDENT, *named(change_kind=first_label(kinds)), "old_overall", "new_overall")
         .where("change_kind IS NOT NULL")
     )
+
+
+def _names_a_column(book: Gradebook, sheet_kind: str) -> str:
+    return one_of("column_label", [item.header for item in book.items(sheet_kind)])

@@ -2,8 +2,8 @@
 
 Some scores are forgivable: early classwork, and the lowest homework of each cycle. A pass drops all
 of them that lie below the student's mean. That raises the mean, so passes repeat until one drops
-nothing. Since the mean only rises, scores leave in ascending order, and one fold over a student's
-sorted forgivable scores yields every pass. No job loops and nothing is shuffled twice.
+nothing. The other scores are summed once, and all passes then run within the student's row, over
+the few forgivable ones. No job loops and nothing is shuffled twice.
 """
 
 from __future__ import annotations
@@ -21,59 +21,49 @@ from chalkline.gradebook.book import STUDENT, Gradebook
 from chalkline.gradebook.policy import CURRENT, Policy
 from chalkline.gradebook.syllabus import REVIEW_CYCLE, SheetItem
 
+_DROPS_NOTHING = "double('-infinity')"
+_FINAL_MEAN = "element_at(pass_means, -1)"
+
 
 def drop_passes(book: Gradebook) -> DataFrame:
     """Each student's pooled ``scores`` with the outcome of the drop rule.
 
-    ``forgivable`` holds the ``score`` and ``place`` of each forgivable score, lowest first.
+    For the periods ``q1``, ``q2`` and ``ytd``, ``<period>_forgivable`` holds the positions of the
+    forgivable scores, while ``<period>_total`` and ``<period>_n`` sum and count the others.
     ``pass_means`` holds the mean that each pass compares with; the last is the final mean.
     """
-    lowest_in_pool = """array_min(transform(
-        pool, place -> IF(scores[place] IS NULL, NULL, struct(scores[place] AS score, place AS place))
-    ))"""
-    pools = f"CAST({literal(_forgiveness_pools(book))} AS ARRAY<ARRAY<INT>>)"
-    forgivable = f"sort_array(array_compact(transform({pools}, pool -> {lowest_in_pool})))"
+    items = sheets.pooled_items(book)
+    forgivable, others, tallies = {}, {}, {}
+    for quarter in (1, 2):
+        period, places = f"q{quarter}", sheets.places_of(_places_in(items, quarter))
+        forgivable[f"{period}_forgivable"] = _lowest_places(_forgiveness_pools(book, quarter))
+        others[f"{period}_others"] = f"array_except({places}, {period}_forgivable)"
+        tallies[f"{period}_total"] = sheets.sum_at(f"{period}_others")
+        tallies[f"{period}_n"] = sheets.count_at(f"{period}_others")
+    whole_term = named(
+        ytd_forgivable="concat(q1_forgivable, q2_forgivable)",
+        ytd_total="q1_total + q2_total",
+        ytd_n="q1_n + q2_n",
+    )
     return (
         sheets.pooled_scores(book)
-        .selectExpr("*", *named(present="array_compact(scores)", forgivable=forgivable))
-        .selectExpr(*STUDENT, "scores", "forgivable", *named(pass_means=_pass_means()))
+        .selectExpr("*", *named(**forgivable))
+        .selectExpr("*", *named(**others))
+        .selectExpr(*STUDENT, "scores", *forgivable, *named(**tallies))
+        .selectExpr("*", *whole_term)
+        .selectExpr("*", *named(pass_means=_pass_means()))
     )
 
 
-def dropped_places(policy: Policy = CURRENT) -> str:
-    """Over ``drop_passes``: the positions of the scores that the policy drops."""
-    if not policy.drop_coursework:
-        return sheets.places_of([])
-    return f"filter(forgivable, item -> {below('item.score', 'element_at(pass_means, -1)')}).place"
-
-
-def term_mean(policy: Policy = CURRENT) -> str:
-    """Over ``drop_passes``: the term's coursework mean under the policy."""
-    return f"element_at(pass_means, {-1 if policy.drop_coursework else 1})"
+def kept_mean(period: str, policy: Policy = CURRENT) -> str:
+    """Over ``drop_passes``: the mean of the scores that the policy keeps in a period."""
+    return _mean_without_lows(period, _FINAL_MEAN if policy.drop_coursework else _DROPS_NOTHING)
 
 
 def term1_coursework(book: Gradebook, policy: Policy = CURRENT) -> DataFrame:
     """Each student's mean of kept classwork and homework, for the first term and by quarter."""
-    items = sheets.pooled_items(book)
-
-    def kept(quarter: int) -> str:
-        places = sheets.places_of(_places_in(items, quarter))
-        return sheets.scores_at(f"array_except({places}, dropped)")
-
-    return (
-        drop_passes(book)
-        .selectExpr(*STUDENT, "scores", *named(dropped=dropped_places(policy)))
-        .selectExpr(*STUDENT, *named(kept1=kept(1), kept2=kept(2)))
-        .selectExpr("*", *named(total1=array_sum("kept1"), total2=array_sum("kept2")))
-        .selectExpr(
-            *STUDENT,
-            *named(
-                ytd_cwhw="try_divide(total1 + total2, size(kept1) + size(kept2))",
-                q1_cwhw="try_divide(total1, size(kept1))",
-                q2_cwhw="try_divide(total2, size(kept2))",
-            ),
-        )
-    )
+    means = {f"{period}_cwhw": kept_mean(period, policy) for period in ("ytd", "q1", "q2")}
+    return drop_passes(book).selectExpr(*STUDENT, *named(**means))
 
 
 def term2_coursework(book: Gradebook) -> DataFrame:
@@ -123,7 +113,8 @@ def explain_drops(book: Gradebook) -> DataFrame:
     survived = f"size(filter(pass_means, mean -> NOT {below('score', 'mean')}))"
     return (
         drop_passes(book)
-        .selectExpr(*STUDENT, "pass_means", "inline_outer(forgivable)")
+        .selectExpr(*STUDENT, "scores", "pass_means", "explode_outer(ytd_forgivable) AS place")
+        .selectExpr("* EXCEPT (scores)", "scores[place] AS score")
         .where("score IS NOT NULL")
         .selectExpr("*", *named(survived=survived))
         .selectExpr(
@@ -141,18 +132,20 @@ def explain_drops(book: Gradebook) -> DataFrame:
 
 def convergence_by_pass(book: Gradebook) -> DataFrame:
     """Per section and pass, up to the first that drops nothing: what left and the mean after it."""
-    most_passes = len(_forgiveness_pools(book)) + 1
-    gone = f"size(filter(forgivable, item -> {below('item.score', 'mean')}))"
+    most_passes = sum(len(_forgiveness_pools(book, quarter)) for quarter in (1, 2)) + 1
+    passes = f"IF(pass_means[0] IS NULL, NULL, sequence(1, {most_passes}))"
+    n_below = f"size(filter(ytd_forgivable, place -> {below('scores[place]', 'mean')}))"
+    newly_gone = "get(gone, pass_no - 1) - coalesce(get(gone, pass_no - 2), 0)"
     student_passes = (
         drop_passes(book)
-        .selectExpr("section_id", "pass_means", f"transform(pass_means, mean -> {gone}) AS gone")
-        .selectExpr("*", f"explode(IF(pass_means[0] IS NULL, NULL, sequence(1, {most_passes}))) pass_no")
+        .selectExpr("section_id", "pass_means", f"transform(pass_means, mean -> {n_below}) AS gone")
+        .selectExpr("*", f"explode({passes}) AS pass_no")
         .selectExpr(
             "section_id",
             "pass_no",
             *named(
                 is_needed="pass_no <= size(pass_means)",
-                n_dropped="coalesce(get(gone, pass_no - 1) - coalesce(get(gone, pass_no - 2), 0), 0)",
+                n_dropped=f"coalesce({newly_gone}, 0)",
                 mean_after="pass_means[least(pass_no, size(pass_means) - 1)]",
             ),
         )
@@ -172,19 +165,26 @@ def convergence_by_pass(book: Gradebook) -> DataFrame:
 def stability_check(book: Gradebook) -> DataFrame:
     """One row: the students with a score, and those whom one more pass would leave alone.
 
-    The mean for that pass is taken afresh from the kept scores, so equal counts confirm the fold.
+    The mean for that pass is taken afresh from all kept scores, so equal counts confirm the grades.
     """
     everything = sheets.places_of(range(len(sheets.pooled_items(book))))
-    would_go = f"NOT array_contains(dropped, item.place) AND {below('item.score', 'mean')}"
+
+    def dropped_by(mean: str) -> str:
+        return f"filter(ytd_forgivable, place -> {below('scores[place]', mean)})"
+
+    would_go = f"array_except({dropped_by('mean')}, dropped)"
+    # Generators hand on each mean as a finished value; a projection could be merged into the
+    # lambda that reads it, and would then be evaluated once per score.
     return (
         drop_passes(book)
-        .selectExpr("*", *named(dropped=dropped_places()))
+        .selectExpr("scores", "ytd_forgivable", f"stack(1, {_FINAL_MEAN}) AS final_mean")
+        .selectExpr("*", *named(dropped=dropped_by("final_mean")))
         .selectExpr("*", *named(kept=sheets.scores_at(f"array_except({everything}, dropped)")))
-        .selectExpr("*", f"try_divide({array_sum('kept')}, size(kept)) AS mean")
+        .selectExpr("*", f"stack(1, try_divide({array_sum('kept')}, size(kept))) AS mean")
         .agg(
             *measures(
                 n_students="count(mean)",
-                n_stable=f"count(mean) FILTER (WHERE NOT exists(forgivable, item -> {would_go}))",
+                n_stable=f"count(mean) FILTER (WHERE size({would_go}) = 0)",
             )
         )
     )
@@ -194,10 +194,12 @@ def _places_in(items: Sequence[SheetItem], quarter: int) -> list[int]:
     return [place for place, item in enumerate(items) if item.quarter_no == quarter]
 
 
-def _forgiveness_pools(book: Gradebook) -> list[list[int]]:
+def _forgiveness_pools(book: Gradebook, quarter: int) -> list[list[int]]:
     """Sets of positions whose lowest score is forgivable; a class day is a set of its own."""
+    items = sheets.pooled_items(book)
     class_days, cycles = [], defaultdict(list)
-    for place, item in enumerate(sheets.pooled_items(book)):
+    for place in _places_in(items, quarter):
+        item = items[place]
         if item.sheet_kind == "classwork" and book.syllabus.forgives_classwork(item):
             class_days.append([place])
         elif item.sheet_kind == "homework" and item.cycle_no != REVIEW_CYCLE:
@@ -205,21 +207,35 @@ def _forgiveness_pools(book: Gradebook) -> list[list[int]]:
     return [*class_days, *cycles.values()]
 
 
-def _pass_means() -> str:
-    """Drop scores one at a time; one that the current pass's mean would keep opens a new pass."""
-    mean = "try_divide(kept.total, kept.n)"
-    in_same_pass = below("item.score", "try_element_at(kept.means, -1)")
-    start = struct(
-        total=array_sum("present"), n="size(present)", means="CAST(array() AS ARRAY<DOUBLE>)"
-    )
-    without_item = struct(
-        total="kept.total - item.score",
-        n="kept.n - 1",
-        means=f"IF({in_same_pass}, kept.means, concat(kept.means, array({mean})))",
-    )
+def _lowest_places(pools: Sequence[Sequence[int]]) -> str:
+    """The position of each pool's lowest score, the earliest on ties; a blank one without any."""
+    lower = "IF(scores[lowest] IS NULL OR scores[place] < scores[lowest], place, lowest)"
+    lowest = f"aggregate(pool, pool[0], (lowest, place) -> {lower})"
+    return f"transform(CAST({literal(pools)} AS ARRAY<ARRAY<INT>>), pool -> {lowest})"
+
+
+def _mean_without_lows(period: str, bar: str) -> str:
+    """A period's mean once the forgivable scores below ``bar`` are gone.
+
+    Kept scores are added up rather than dropped ones taken away, so a wild entry leaves no trace.
+    """
+    start = struct(total=f"{period}_total", n=f"{period}_n", bar=bar)
+    with_score = struct(total="kept.total + scores[place]", n="kept.n + 1", bar="kept.bar")
     return f"""aggregate(
-        forgivable,
+        {period}_forgivable,
         {start},
-        (kept, item) -> IF({below('item.score', mean)}, {without_item}, kept),
-        kept -> concat(kept.means, array({mean}))
+        (kept, place) -> IF(NOT {below('scores[place]', 'kept.bar')}, {with_score}, kept),
+        kept -> try_divide(kept.total, kept.n)
     )"""
+
+
+def _pass_means() -> str:
+    """Each pass but the last drops a score, so one step per forgivable score is always enough."""
+    latest = "element_at(means, -1)"
+    is_settled = f"{latest} <=> try_element_at(means, -2)"
+    one_more = f"array_append(means, {_mean_without_lows('ytd', latest)})"
+    return f"""array_distinct(aggregate(
+        ytd_forgivable,
+        array({_mean_without_lows('ytd', _DROPS_NOTHING)}),
+        (means, step) -> IF({is_settled}, means, {one_more})
+    ))"""

@@ -8,7 +8,15 @@ from chalkline.functions.sql import first_label, literal, measures, named, one_o
 from chalkline.functions.text import plain_spelling
 from chalkline.gradebook.assessments import student_rows
 from chalkline.gradebook.audits import SHEET_KINDS, SHEET_ROW_KEY, labelled_rows
-from chalkline.gradebook.book import ASSESSMENT_LABELS, STUDENT, TOTALS_LABEL, Gradebook
+from chalkline.gradebook.book import (
+    ASSESSMENT_LABELS,
+    IS_TOTALS_ROW,
+    STUDENT,
+    TOTALS_LABEL,
+    Gradebook,
+)
+from chalkline.gradebook.policy import CURRENT, Policy
+from chalkline.gradebook.reports import year_grades
 from chalkline.operators import ordered
 from chalkline.operators.fuzzy import near_texts
 from chalkline.operators.joins import join_salted
@@ -27,7 +35,7 @@ _NAME = ("section_id", "known_as")
 
 
 def name_variants(book: Gradebook, max_typos: int = MAX_TYPOS) -> DataFrame:
-    """For each name that is not on its section's roster, the nearest roster name, if any is near."""
+    """For each name off its section's roster, the nearest roster name, if any is near."""
     on_roster = f"max(tab = {literal(book.catalog.first(1, 'quiz').tab)})"
     names = student_rows(book.assessment_rows, list(book.catalog)).groupBy(*STUDENT)
     names = names.agg(*measures(on_roster=on_roster))
@@ -91,6 +99,34 @@ def student_ids(book: Gradebook) -> DataFrame:
     )
 
 
+def year_grades_by_id(book: Gradebook, policy: Policy = CURRENT) -> DataFrame:
+    """The year's grades with ``student_ids`` in place of exact names.
+
+    A score typed under a misspelt name then counts, and namesakes get a grade each. A name on an
+    exception list covers every student who was typed that way.
+    """
+    ids = materialize(student_ids(book).where("student_id IS NOT NULL"))
+    by_row = ids.select(*SHEET_ROW_KEY, "student_id")
+    id_as_name = f"IF({IS_TOTALS_ROW}, student_name, student_id) AS student_name"
+
+    def under_ids(kind: str, *labels: str) -> DataFrame:
+        rows = labelled_rows(book, kind).join(by_row, list(SHEET_ROW_KEY), "left")
+        return rows.selectExpr("* EXCEPT (student_name)", id_as_name).drop("student_id", *labels)
+
+    listed = book.exceptions.distinct().join(
+        ids.select(*STUDENT, "student_id").distinct(), list(STUDENT)
+    )
+    identified = book.replacing(
+        assessment_rows=under_ids("assessment", "sheet_kind"),
+        classwork_sheets=under_ids("classwork", "sheet_kind", "tab"),
+        homework_sheets=under_ids("homework", "sheet_kind", "tab"),
+        student_exceptions=listed.selectExpr("section_id", id_as_name, "list_kind"),
+    )
+    grades = year_grades(identified, policy).withColumnRenamed("student_name", "student_id")
+    students = ids.select("section_id", "student_id", "known_as", "namesake_no").distinct()
+    return students.join(grades, ["section_id", "student_id"])
+
+
 def _sheet_rows(book: Gradebook) -> DataFrame:
     """Each row once. ``sheet_no`` numbers the graded sheets in course order, else it is null."""
     slots = {item.tab: item.slot for item in book.catalog}

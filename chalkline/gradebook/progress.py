@@ -53,18 +53,11 @@ def progress_by_cycle(book: Gradebook) -> DataFrame:
     items = sheets.pooled_items(book)
     cycles = sorted({item.cycle_no for item in items} - {REVIEW_CYCLE})
     places = [[place for place, item in enumerate(items) if item.cycle_no == c] for c in cycles]
-    by_cycle = f"transform({literal(places)}, cycle -> {sheets.scores_at('cycle')})"
-    students = materialize(
-        sheets.pooled_scores(book)
-        .selectExpr(*STUDENT, f"IF(scores IS NULL, NULL, {by_cycle}) AS by_cycle")
-        .selectExpr(
-            *STUDENT,
-            *named(
-                counts="transform(by_cycle, cycle -> size(cycle))",
-                totals=f"transform(by_cycle, cycle -> {array_sum('cycle')})",
-            ),
-        )
+    tallies = named(
+        counts=f"transform({literal(places)}, cycle -> {sheets.count_at('cycle')})",
+        totals=f"transform({literal(places)}, cycle -> {sheets.sum_at('cycle')})",
     )
+    students = materialize(sheets.pooled_scores(book).selectExpr(*STUDENT, *tallies))
     means = array(f"try_divide(sum(totals[{c}]), sum(counts[{c}]))" for c in range(len(cycles)))
     sections = students.groupBy("section_id").agg(*measures(section_means=means))
 

@@ -65,7 +65,8 @@ def compare_policies(book: Gradebook, baseline: Policy, others: Sequence[Policy]
         raise PolicyError(f"policies to compare need different names: {names}")
 
     def overall(policy: Policy) -> str:
-        grades = reports.term1_assessed(book, policy) | {"ytd_cwhw": coursework.term_mean(policy)}
+        grades = reports.term1_assessed(book, policy)
+        grades["ytd_cwhw"] = coursework.kept_mean("ytd", policy)
         parts = reports.term_parts(1, policy)
         return weighted_sum({grades[part]: weight for part, weight in parts.items()})
 

@@ -45,6 +45,16 @@ def scores_at(places: str, scores: str = "scores") -> str:
     return f"array_compact(transform({places}, place -> {scores}[place]))"
 
 
+def sum_at(places: str) -> str:
+    """The sum of the ``scores`` at an array of positions; 0 without any."""
+    return f"aggregate({places}, 0D, (total, place) -> total + coalesce(scores[place], 0D))"
+
+
+def count_at(places: str) -> str:
+    """How many of the ``scores`` at an array of positions are not null."""
+    return f"aggregate({places}, 0, (n, place) -> IF(scores[place] IS NULL, n, n + 1))"
+
+
 def counted_rows(rows: DataFrame) -> DataFrame:
     """Each student's first row in a sheet."""
     return first_per_key(rows.where(IS_SHEET_STUDENT), STUDENT, ["row_no"])

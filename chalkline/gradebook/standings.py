@@ -44,7 +44,7 @@ def ranks(year: DataFrame) -> DataFrame:
     """Each graded student's rank in the section and overall; ties share a rank and leave a gap.
 
     Ranks are running counts over the distinct grades. The whole school is one more group beside
-    the sections, the one whose ``section_id`` is null.
+    the sections, the one whose ``section_id`` is null, and is never left to a single task.
     """
     graded = year.selectExpr(*STUDENT, "ytd_overall", *named(grade=comparable("ytd_overall")))
     graded = materialize(graded).where("grade IS NOT NULL")
@@ -57,6 +57,7 @@ def ranks(year: DataFrame) -> DataFrame:
         counts,
         ["section_id"],
         ["grade"],
+        sliced=True,
         n_higher=ordered.sum_after("n_students"),
         n_all=ordered.group_sum("n_students"),
     )

@@ -74,46 +74,58 @@ def outliers(book: Gradebook, min_peers: int = 3, min_distance: float = 0.3) ->
 def correlations(book: Gradebook) -> DataFrame:
     """The Pearson correlation of every two assessments, over the students who took both.
 
-    Each score updates one row of the correlation matrix, so only partial matrices are shuffled.
+    Set around a circle, any two assessments are at most half way round apart. So each score updates
+    running moments against that many following ones, and only those moments are shuffled.
     """
     items = sorted(book.catalog, key=lambda item: item.tab)
-    tabs = literal([item.tab for item in items])
+    tabs, n_tabs = literal([item.tab for item in items]), len(items)
+    steps = range(1, max(1, n_tabs // 2) + 1)
+    others = {f"other_{step}": f"scores[(place + {step}) % {n_tabs}]" for step in steps}
 
-    def against(place: int) -> str:
-        other = f"scores[{place}]"
-        varies = f"regr_sxx(score, {other}) > 0 AND regr_syy(score, {other}) > 0"
+    def against(other: str) -> str:
+        # Merged moments of equal scores are not exactly 0, so only the extremes show variation.
+        paired = f"FILTER (WHERE {other} IS NOT NULL)"
+        varies = f"min(score) {paired} < max(score) {paired} AND min({other}) < max({other})"
         spread = f"sqrt(regr_sxx(score, {other})) * sqrt(regr_syy(score, {other}))"
         return struct(
             n_students=f"count({other})",
             correlation=f"IF({varies}, try_divide(regr_sxy(score, {other}), {spread}), NULL)",
         )
 
-    matrix = (
+    moments = (
         mark_book(book.assessment_rows, items)
         .selectExpr(*named(scores=array(map(score_of, items))))
-        .selectExpr("scores", "posexplode_outer(scores) AS (place_a, score)")
+        .selectExpr("scores", "posexplode_outer(scores) AS (place, score)")
         .where("score IS NOT NULL")
-        .groupBy("place_a")
-        .agg(*measures(cells=array(against(place) for place in range(len(items)))))
+        .selectExpr("place", "score", *named(**others))
+        .groupBy("place")
+        .agg(*measures(ahead=array(map(against, others))))
     )
-    pairs = book.assessment_rows.sparkSession.range(len(items) - 1, numPartitions=1).selectExpr(
-        "CAST(id AS INT) AS place_a",
-        f"explode(sequence(CAST(id AS INT) + 1, {len(items) - 1})) AS place_b",
+    is_b_ahead = f"place_b - place_a <= {steps[-1]}"
+    pairs = (
+        book.assessment_rows.sparkSession.range(n_tabs - 1, numPartitions=1)
+        .selectExpr("CAST(id AS INT) AS place_a")
+        .selectExpr("*", f"explode(sequence(place_a + 1, {n_tabs - 1})) AS place_b")
+        .selectExpr(
+            *named(tab_a=f"{tabs}[place_a]", tab_b=f"{tabs}[place_b]"),
+            f"IF({is_b_ahead}, place_a, place_b) AS place",
+            f"IF({is_b_ahead}, place_b - place_a, place_a + {n_tabs} - place_b) AS step",
+        )
     )
-    return pairs.join(matrix, "place_a", "left").selectExpr(
+    return pairs.join(moments, "place", "left").selectExpr(
+        "tab_a",
+        "tab_b",
         *named(
-            tab_a=f"{tabs}[place_a]",
-            tab_b=f"{tabs}[place_b]",
-            n_students="coalesce(cells[place_b].n_students, 0)",
-            correlation=snapped("cells[place_b].correlation"),
-        )
+            n_students="coalesce(ahead[step - 1].n_students, 0)",
+            correlation=snapped("ahead[step - 1].correlation"),
+        ),
     )
 
 
 def percentiles(
     book: Gradebook, percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99), accuracy: int = 2000
 ) -> DataFrame:
-    """Each assessment's score percentiles from a mergeable sketch, within 1/``accuracy`` in rank."""
+    """Each assessment's score percentiles from a sketch, within 1/``accuracy`` in rank."""
     fractions = literal([percent / 100 for percent in percents])
     return (
         counted_scores(book.assessment_rows, list(book.catalog))

@@ -39,7 +39,7 @@ def arrival_batches(
         return
     starts = [literal(first + (last - first) * batch / n_batches) for batch in range(n_batches)]
     ends = [*(f"received_at < {start}" for start in starts[1:]), "true"]
-    bookmarks = [f"batch {batch + 1} of {n_batches} in feed {content}" for batch in range(n_batches)]
+    bookmarks = [f"batch {batch + 1}/{n_batches} of feed {content}" for batch in range(n_batches)]
     for batch in range(bookmarks.index(done) + 1 if done in bookmarks else 0, n_batches):
         yield bookmarks[batch], edits.where(f"received_at >= {starts[batch]} AND {ends[batch]}")
 
@@ -74,28 +74,12 @@ def merge_assessment_edits(
 
 def merge_classwork_edits(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Apply cell corrections to the stored wide classwork sheets, adding rows for new names."""
-    book, edits = Gradebook.read(spark, source), read_table(spark, source, "score_edits")
-    items = book.items("classwork")
-    sheet = StoredTable(spark, f"{output}/classwork", STUDENT)
-    edited_cells = StoredTable(spark, f"{output}/edited_cells", [*STUDENT, "column_label"])
-    quarantine = StoredTable(spark, f"{output}/unusable_classwork_edits", ["edit_id"])
-    usable = corrections.classwork_edits(edits, items)
+    return _merge_cell_edits(spark, source, output, "classwork")
 
-    def start_sheet() -> None:
-        if not sheet.exists():
-            cells = [quoted(item.column) for item in items]
-            students = sheets.counted_rows(book.sheet("classwork"))
-            sheet.replace(students.selectExpr(*STUDENT, "false AS is_new", *cells))
 
-    def record_cells() -> None:
-        applied = edited_cells.read() if edited_cells.exists() else usable.where("false")
-        edited_cells.upsert(corrections.newer_than(usable, applied, edited_cells.key))
-
-    unusable = corrections.unusable_classwork_edits(edits, items)
-    run_together(spark, start_sheet, record_cells, lambda: quarantine.upsert(unusable))
-    cells = edited_cells.read_within(usable.select(*STUDENT).distinct())
-    sheet.upsert(corrections.patched_classwork(sheet.read(), cells, items))
-    return sheet.read()
+def merge_homework_edits(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Apply cell corrections to the stored wide homework sheets, adding rows for new names."""
+    return _merge_cell_edits(spark, source, output, "homework")
 
 
 def regrade_edited_students(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -162,3 +146,32 @@ def keep_score_history(
         sliced = has_large_group(ledger.read(), SCORE_KEY)
         history.upsert(corrections.score_versions(entries, sliced=sliced), bookmark=bookmark)
     return history.read()
+
+
+def _merge_cell_edits(spark: SparkSession, source: str, output: str, sheet_kind: str) -> DataFrame:
+    """A second table holds each edited cell's last edit, which an older one cannot displace."""
+    book, edits = Gradebook.read(spark, source), read_table(spark, source, "score_edits")
+    items = book.items(sheet_kind)
+    sheet = StoredTable(spark, f"{output}/{sheet_kind}", STUDENT)
+    edited = StoredTable(spark, f"{output}/edited_{sheet_kind}_cells", [*STUDENT, "column_label"])
+    quarantine = StoredTable(spark, f"{output}/unusable_{sheet_kind}_edits", ["edit_id"])
+    usable = corrections.cell_edits(edits, book, sheet_kind)
+
+    def start_sheet() -> None:
+        if not sheet.exists():
+            cells = [quoted(item.column) for item in items]
+            students = sheets.counted_rows(book.sheet(sheet_kind))
+            sheet.replace(students.selectExpr(*STUDENT, "false AS is_new", *cells))
+
+    def record_cells() -> None:
+        applied = edited.read() if edited.exists() else usable.where("false")
+        edited.upsert(corrections.newer_than(usable, applied, edited.key))
+
+    unusable = corrections.unusable_cell_edits(edits, book, sheet_kind)
+    run_together(spark, start_sheet, record_cells, lambda: quarantine.upsert(unusable))
+    patches = corrections.patches(edited.read_within(usable.select(*STUDENT).distinct()))
+    patched = patches.join(sheet.read(), list(STUDENT), "left").selectExpr(
+        *STUDENT, "coalesce(is_new, true) AS is_new", *corrections.patched_cells(items)
+    )
+    sheet.upsert(patched)
+    return sheet.read()

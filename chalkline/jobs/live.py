@@ -58,7 +58,8 @@ def monthly_figures(
     spark: SparkSession, source: str, output: str, every: str | None = None
 ) -> DataFrame:
     """Keep each market's current monthly figures after all revisions."""
-    return markets.keep_monthly_figures(stream_table(spark, source, "market_observations"), output, every)
+    reports = stream_table(spark, source, "market_observations")
+    return markets.keep_monthly_figures(reports, output, every)
 
 
 def first_reports(

@@ -86,14 +86,12 @@ def entry_effect(points: DataFrame, segment: str) -> DataFrame:
         .groupBy("market_id")
         .agg(*measures(n_entrants="count(DISTINCT participant_id)"))
     )
+    old_demand = "sum(quantity) FILTER (WHERE side = 'demand' AND NOT is_entrant)"
+    columns = ("market_id", "price", "side", "quantity", *named(is_entrant=is_entrant))
     schedules = (
-        valid_points(points, "market_id", "price", "side", "quantity", f"{is_entrant} AS is_entrant")
+        valid_points(points, *columns)
         .groupBy("market_id", "price")
-        .agg(
-            *measures(
-                **SIDE_SUMS, qd_old="sum(quantity) FILTER (WHERE side = 'demand' AND NOT is_entrant)"
-            )
-        )
+        .agg(*measures(**SIDE_SUMS, qd_old=old_demand))
         .selectExpr("market_id", "price", "qs", "stack(2, false, qd_old, true, qd) AS (is_new, qd)")
     )
     compared = (

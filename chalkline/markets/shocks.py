@@ -130,7 +130,7 @@ def timeline(shocks: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def first_reports(entries: DataFrame, within_days: int = 45) -> DataFrame:
-    """From distinct ``timeline`` entries: each event with its month's next report, if it is soon."""
+    """From distinct ``timeline`` entries: each event with its month's next report, if soon."""
     report = "IF(is_report, struct(entry_id AS report_id, entered_at, price, quantity), NULL)"
     placed = ordered.with_running(
         entries, MONTH, ["entered_at", "is_report", "entry_id"], report=ordered.following(report)

@@ -48,7 +48,7 @@ def log_steps(reports: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def own_price_elasticities(reports: DataFrame, events: DataFrame, min_steps: int = 12) -> DataFrame:
-    """Each market's elasticity of demand by plain regression and with supply events as instrument."""
+    """Each market's demand elasticity by plain regression and with supply events as instrument."""
 
     def led_by(instrument: str) -> str:
         moved = [f"covar_pop({instrument}, {measure}_step)" for measure in ("quantity", "price")]
@@ -108,8 +108,8 @@ def _equation_terms(steps: DataFrame, links: DataFrame, max_separate_prices: int
     both_ways = """stack(2,
         market_id, related_market_id, true, related_market_id, market_id, link_kind != 'input'
     ) AS (market_id, partner_id, holds)"""
-    kinds = "FILTER (WHERE link_kind != 'input')"
-    relation = f"IF(min(link_kind) {kinds} < max(link_kind) {kinds}, 'disputed', min(link_kind) {kinds})"
+    first, last = (f"{end}(nullif(link_kind, 'input'))" for end in ("min", "max"))
+    relation = f"IF({first} < {last}, 'disputed', {first})"
     partners = materialize(
         declared.selectExpr("link_kind", both_ways)
         .where("holds")

@@ -39,7 +39,8 @@ def fit(rows: pa.Table) -> pa.Table:
     A price that no event ever pushed stands as its own instrument and is marked so. Input prices
     shift supply only, so they are a further instrument for the market's own price.
     """
-    terms = list(zip(rows["relation"].to_pylist(), rows["related_market_id"].to_pylist(), strict=True))
+    relations, partners = rows["relation"].to_pylist(), rows["related_market_id"].to_pylist()
+    terms = list(zip(relations, partners, strict=True))
     column_of = {term: place for place, term in enumerate(sorted(set(terms), key=str))}
     market_id = rows["market_id"][0].as_py()
     own = column_of.get(("own", market_id))

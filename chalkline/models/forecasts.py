@@ -32,7 +32,7 @@ _CERTAIN_LOG_ODDS = 30.0
 
 
 def model_table(spark: SparkSession, output: str, model: str) -> StoredTable:
-    """A stored linear model: one ``coefficient`` per ``feature``; empty if it had nothing to learn."""
+    """A stored linear model: one ``coefficient`` per ``feature``; empty if untrained."""
     return StoredTable(spark, f"{output}/{model}_model", ["feature"])
 
 

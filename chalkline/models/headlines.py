@@ -22,7 +22,7 @@ from chalkline.sources.workspace import materialize
 # Every headline counts once under this key, which no word can have; its row holds the priors.
 _ANY_HEADLINE = " "
 
-# Log-likelihoods are summed as whole multiples of this unit, so no order of summation can tip a tie.
+# Log-likelihoods are summed as whole multiples of this unit, so their order cannot tip a tie.
 _UNIT = 1e-9
 
 
@@ -88,14 +88,12 @@ def predict(events: DataFrame, model: DataFrame) -> DataFrame:
     seen = {DRIVERS[place]: evidence(place) for place in places if headlines_by_driver[place]}
     weights = model.selectExpr("word", *named(**seen))
     totals = array(f"sum({driver})" for driver in seen)
+    likeliest = f"{literal(list(seen))}[array_position(totals, array_max(totals)) - 1]"
     return (
         join_salted(_words(events), weights, ["word"], spread_by=", ".join(kept))
         .groupBy(*kept)
         .agg(*measures(totals=totals))
-        .selectExpr(
-            *kept,
-            f"{literal(list(seen))}[array_position(totals, array_max(totals)) - 1] predicted_driver",
-        )
+        .selectExpr(*kept, *named(predicted_driver=likeliest))
     )
 
 

@@ -74,6 +74,7 @@ def _grade_bands(students: DataFrame, n_bands: int) -> DataFrame:
         students.selectExpr("*", "'all' AS cohort"),
         ["cohort"],
         ["ytd_overall", *STUDENT],
+        sliced=True,
         n_lower=ordered.sum_before("1"),
         n_all=ordered.group_sum("1"),
     )

@@ -76,9 +76,8 @@ def _deletions(texts: DataFrame, edits: int) -> DataFrame:
 
 
 def _own_pieces(targets: DataFrame, edits: int) -> DataFrame:
-    pieces = targets.selectExpr(
-        "*", "length(text) AS target_length", f"explode(sequence(0, {edits})) AS piece", "0 AS shift"
-    )
+    each_piece = f"explode(sequence(0, {edits})) AS piece"
+    pieces = targets.selectExpr("*", "length(text) AS target_length", each_piece, "0 AS shift")
     return _sign_pieces(pieces, edits)
 
 

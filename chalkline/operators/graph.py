@@ -24,8 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = materialize(stars)
         unsettled = materialize(_unsettled_nodes(stars))
         if unsettled.isEmpty():
-            members = stars.selectExpr("explode(array(node, parent)) AS node", "parent AS component")
-            return members.distinct()
+            both_ends = "explode(array(node, parent)) AS node"
+            return stars.selectExpr(both_ends, "parent AS component").distinct()
         links = _moved_up(stars, unsettled)
 
 
@@ -72,7 +72,7 @@ def signed_reach(edges: DataFrame, max_hops: int) -> DataFrame:
 
 
 def _unsettled_nodes(stars: DataFrame) -> DataFrame:
-    """The nodes with several parents, or with both a parent and a child, and their lowest parent."""
+    """The nodes with several parents, or with a parent and a child, and their lowest parent."""
     ends = stars.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
     is_unsettled = "min(parent) < max(parent) OR count(parent) BETWEEN 1 AND count(*) - 1"
     nodes = ends.groupBy("node").agg(*measures(lowest="min(parent)", is_unsettled=is_unsettled))

@@ -36,7 +36,9 @@ def collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"node": nodes[moved], "parent": nodes[root][moved]})
 
 
-def direction_codes(batches: Iterator[pa.RecordBatch], orderings: range) -> Iterator[pa.RecordBatch]:
+def direction_codes(
+    batches: Iterator[pa.RecordBatch], orderings: range
+) -> Iterator[pa.RecordBatch]:
     """Per ordering, which side of each random hyperplane every query and target vector lies on.
 
     The sides are taken relative to the first plane's, so a vector and its opposite share a code.

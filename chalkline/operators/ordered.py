@@ -50,11 +50,6 @@ def group_sum(value: str) -> Running:
     return Running(value, "sum({value}) OVER ({whole})", merge="{outside}")
 
 
-def group_max(value: str) -> Running:
-    """The highest ``value`` in the whole group."""
-    return Running(value, "max({value}) OVER ({whole})", "max({value})", "{outside}")
-
-
 def previous(value: str) -> Running:
     """The nearest non-null ``value`` among the group's earlier rows."""
     return Running(

@@ -40,10 +40,14 @@ def later_rows(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame:
     return matched.where(f"{position} > _first").selectExpr(*rows.columns)
 
 
+def faulty(rows: DataFrame, reasons: Mapping[str, str]) -> DataFrame:
+    """The rows to which a reason (label to condition) applies, with the first of them."""
+    return rows.selectExpr("*", *named(reason=first_label(reasons))).where("reason IS NOT NULL")
+
+
 def rejected(rows: DataFrame, reasons: Mapping[str, str]) -> DataFrame:
-    """The distinct rows to which a reason (label to condition) applies, with the first of them."""
-    judged = rows.selectExpr("*", *named(reason=first_label(reasons)))
-    return judged.where("reason IS NOT NULL").distinct()
+    """The ``faulty`` rows, each once however often it was delivered."""
+    return faulty(rows, reasons).distinct()
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

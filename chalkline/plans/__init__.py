@@ -11,7 +11,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.plans import grades, grading_steps, insights, live, markets, models, sheet_steps, sheets
+from chalkline.plans import (
+    grades,
+    grading_steps,
+    insights,
+    live,
+    markets,
+    models,
+    sheet_steps,
+    sheets,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

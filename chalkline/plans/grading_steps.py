@@ -64,8 +64,9 @@ def mean_skip_missing(spark: SparkSession, folder: str) -> DataFrame:
 def pivot_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's plain quiz mean with a column per quarter, before any roster or drop."""
     quizzes = facts.assessment_facts(Gradebook.read(spark, folder)).where("category = 'quiz'")
-    quarters = (1, 2, 3, 4)
-    return pivot_means(quizzes, STUDENT, "score", by="quarter_no", choices=quarters, name="q{}_quiz")
+    return pivot_means(
+        quizzes, STUDENT, "score", by="quarter_no", choices=(1, 2, 3, 4), name="q{}_quiz"
+    )
 
 
 def rank_first(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,41 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.gradebook.book import Gradebook
-from chalkline.gradebook.reports import term1_grades, year_grades
+from chalkline.jobs import models
 from chalkline.markets.links import likely_relatives
-from chalkline.models import demand, forecasts, headlines, imputation, profiles
+from chalkline.models import demand
 from chalkline.sources.tables import read_table
 from chalkline.sources.workspace import new_folder
 
 
 def predict_exam_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's first-term exam score as predicted from the term's work."""
-    term1 = term1_grades(Gradebook.read(spark, folder))
-    return forecasts.forecast_exams(term1, new_folder(spark, "exam-model"))
+    return models.forecast_exams(spark, folder, new_folder(spark, "exam-model"))
 
 
 def flag_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     """After the first quarter, each student's risk of ending the year below 70 percent."""
-    year = year_grades(Gradebook.read(spark, folder))
-    return forecasts.forecast_risk(year, new_folder(spark, "risk-model"))
+    return models.forecast_risk(spark, folder, new_folder(spark, "risk-model"))
 
 
 def impute_missing_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The score that a student would probably have had on each missed assessment."""
-    return imputation.impute_scores(Gradebook.read(spark, folder), new_folder(spark, "imputation"))
+    return models.impute_scores(spark, folder, new_folder(spark, "imputation"))
 
 
 def cluster_students(spark: SparkSession, folder: str) -> DataFrame:
     """Students grouped into four performance profiles."""
-    term1 = term1_grades(Gradebook.read(spark, folder))
-    return profiles.assign_profiles(term1, new_folder(spark, "profiles"))
+    return models.profile_students(spark, folder, new_folder(spark, "profiles"))
 
 
 def label_shock_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """The driver that each headline describes, learnt from analysts' labels."""
-    events = read_table(spark, folder, "market_shocks")
-    return headlines.label_headlines(events, new_folder(spark, "headline-model"))
+    return models.label_headlines(spark, folder, new_folder(spark, "headline-model"))
 
 
 def fit_demand_elasticity(spark: SparkSession, folder: str) -> DataFrame:

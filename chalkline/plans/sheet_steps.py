@@ -100,7 +100,7 @@ def derive_columns(spark: SparkSession, folder: str) -> DataFrame:
 def flag_by_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each classwork cell with whether the syllabus allows it to be forgiven."""
     book = Gradebook.read(spark, folder)
-    days = [item.header for item in book.items("classwork") if book.syllabus.forgives_classwork(item)]
+    days = [day.header for day in book.items("classwork") if book.syllabus.forgives_classwork(day)]
     cells = sheets.classwork_cells(book, "header")
     return cells.selectExpr("*", *named(droppable=one_of("header", days)))
 
@@ -127,7 +127,7 @@ def extract_ordinal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_missing_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each chapter cell as typed with the points it counts for, which is 0 unless it is a number."""
+    """Each chapter cell as typed with the points it counts for: 0 unless it is a number."""
     cells = sheets.chapter_cells(Gradebook.read(spark, folder), "chapter_no")
     return cells.selectExpr("*", *named(points=zero_if_missing(typed_number("cell"))))
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.gradebook import audits, identities
+from chalkline.gradebook import audits, identities, reports
 from chalkline.gradebook.book import Gradebook
-from chalkline.gradebook.corrections import TERM1_CLOSE, changes_since
+from chalkline.gradebook.corrections import TERM1_CLOSE, changes_since, corrected_book
 from chalkline.jobs import corrections, ingest
 from chalkline.sources.tables import read_table
 from chalkline.sources.workspace import new_folder
@@ -66,6 +66,11 @@ def resolve_student_identities(spark: SparkSession, folder: str) -> DataFrame:
     return identities.student_ids(Gradebook.read(spark, folder))
 
 
+def year_grades_by_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """The year's grades per student id, which recovers scores lost to typos and to namesakes."""
+    return identities.year_grades_by_id(Gradebook.read(spark, folder))
+
+
 def merge_assessment_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The stored assessment scores after regrades, late entries and withdrawals are merged in."""
     return corrections.merge_assessment_edits(spark, folder, new_folder(spark, "scores"))
@@ -76,6 +81,17 @@ def merge_classwork_edits(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.merge_classwork_edits(spark, folder, new_folder(spark, "classwork"))
 
 
+def merge_homework_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored wide homework sheets after cell corrections are applied."""
+    return corrections.merge_homework_edits(spark, folder, new_folder(spark, "homework"))
+
+
+def corrected_year_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """The year's grades with every correction of assessments, classwork and homework applied."""
+    edits = read_table(spark, folder, "score_edits")
+    return reports.year_grades(corrected_book(Gradebook.read(spark, folder), edits))
+
+
 def incremental_regrade(spark: SparkSession, folder: str) -> DataFrame:
     """The students whose stored first-term grade changes when edits are applied."""
     return corrections.regrade_edited_students(spark, folder, new_folder(spark, "regrade"))

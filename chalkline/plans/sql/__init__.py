@@ -7,12 +7,14 @@ suite compares every query with its statement here.
 from __future__ import annotations
 
 import re
+from functools import cache
 from graphlib import TopologicalSorter
 from importlib.resources import files
 
 _SOURCES = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
+@cache
 def definitions() -> dict[str, str]:
     """The text of every file by the name of its result."""
     stored = [file for file in files(__name__).iterdir() if file.name.endswith(".sql")]

@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT section_id, tab, student_name, score, true AS was_known FROM counted_scores WHERE term = 1
+    SELECT section_id, tab, student_name, score, true AS was_known
+    FROM counted_scores WHERE term = 1
     UNION ALL BY NAME
     SELECT section_id, tab, student_name, score, received_at < '2025-02-01' AS was_known, recency
     FROM usable_score_edits WHERE term = 1

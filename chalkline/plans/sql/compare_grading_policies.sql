@@ -11,7 +11,8 @@ tests AS (
 ),
 regraded AS (
     SELECT section_id, student_name, ytd_overall,
-        unnest(['current', 'no_drops', 'uncapped', 'skip_missing_tests', 'exam_heavy']) AS policy_name,
+        unnest(['current', 'no_drops', 'uncapped', 'skip_missing_tests', 'exam_heavy'])
+            AS policy_name,
         unnest([
             ytd_overall,
             0.1 + 0.3 * mean + 0.2 * undropped_quiz + 0.3 * ytd_test + 0.1 * exam,

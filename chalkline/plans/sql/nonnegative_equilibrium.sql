@@ -25,7 +25,8 @@ candidates AS (
     WINDOW rising AS (PARTITION BY market_id ORDER BY price)
 ),
 trades AS (
-    SELECT market_id, eq_price, sum(greatest(0, a + b * eq_price)) FILTER (side = 'demand') AS demand,
+    SELECT market_id, eq_price,
+        sum(greatest(0, a + b * eq_price)) FILTER (side = 'demand') AS demand,
         count(*) FILTER (side = 'demand' AND a + b * eq_price > 1e-6) AS n_buyers,
         count(*) FILTER (side = 'supply' AND a + b * eq_price > 1e-6) AS n_sellers
     FROM lawful

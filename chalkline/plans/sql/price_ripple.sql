@@ -7,7 +7,8 @@ WITH RECURSIVE chains AS (
     WHERE hops < 4
 )
 SELECT origin_market_id, market_id, hops,
-    CASE sum(DISTINCT push) WHEN 1 THEN 'up' WHEN -1 THEN 'down' ELSE 'ambiguous' END AS price_effect
+    CASE sum(DISTINCT push) WHEN 1 THEN 'up' WHEN -1 THEN 'down' ELSE 'ambiguous' END
+        AS price_effect
 FROM chains
 WHERE origin_market_id <> market_id
 GROUP BY origin_market_id, market_id, hops

@@ -4,6 +4,7 @@ SELECT change_id,
     -abs(short_run_elasticity) * price_change AS short_run_change,
     -abs(long_run_elasticity) * price_change AS long_run_change,
     abs(reported_change / nullif(price_change, 0)) AS implied_elasticity,
-    CASE WHEN abs(implied_elasticity - 1) <= 1e-9 THEN 'hold' WHEN implied_elasticity < 1 THEN 'raise'
+    CASE WHEN abs(implied_elasticity - 1) <= 1e-9 THEN 'hold'
+        WHEN implied_elasticity < 1 THEN 'raise'
         WHEN implied_elasticity > 1 THEN 'lower' END AS advice
 FROM price_changes

@@ -1,5 +1,6 @@
 WITH revenues AS (
-    SELECT market_id, coalesce(segment, 'unknown') AS segment, price, price * sum(quantity) AS revenue
+    SELECT market_id, coalesce(segment, 'unknown') AS segment, price,
+        price * sum(quantity) AS revenue
     FROM valid_points
     WHERE side = 'demand'
     GROUP BY market_id, price, ROLLUP (coalesce(segment, 'unknown'))
@@ -15,5 +16,6 @@ SELECT own.market_id, own.segment, own.price AS segment_price, own.revenue AS se
 FROM best AS own
 JOIN best AS market ON market.market_id = own.market_id AND market.segment IS NULL
 LEFT JOIN revenues AS there
-    ON there.market_id = own.market_id AND there.segment = own.segment AND there.price = market.price
+    ON there.market_id = own.market_id AND there.segment = own.segment
+        AND there.price = market.price
 WHERE own.segment IS NOT NULL

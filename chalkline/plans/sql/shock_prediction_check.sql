@@ -1,6 +1,7 @@
 WITH predictions AS (
     SELECT market_id, unnest(['price', 'quantity']) AS measure_kind,
-        unnest([price_effect, quantity_effect]) AS effect, unnest([price_move, quantity_move]) AS seen
+        unnest([price_effect, quantity_effect]) AS effect,
+        unnest([price_move, quantity_move]) AS seen
     FROM net_shock_effect JOIN diagnose_market_moves USING (market_id, period_no)
 )
 SELECT market_id, measure_kind,

@@ -4,7 +4,8 @@ WITH pauses AS (
     FROM (SELECT DISTINCT * FROM score_edits WHERE editor_id IS NOT NULL)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY editor_id ORDER BY edited_at) AS sitting
+    SELECT *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY editor_id ORDER BY edited_at) AS sitting
     FROM pauses
 )
 SELECT editor_id, min(edited_at) AS started_at, max(edited_at) AS ended_at, count(*) AS n_edits,

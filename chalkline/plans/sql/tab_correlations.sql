@@ -1,7 +1,7 @@
 WITH taken AS (
     SELECT a.tab AS tab_a, b.tab AS tab_b, count(*) AS n_students,
-        if(count(DISTINCT a.score) > 1 AND count(DISTINCT b.score) > 1, corr(a.score, b.score), NULL)
-            AS correlation
+        if(count(DISTINCT a.score) > 1 AND count(DISTINCT b.score) > 1,
+            corr(a.score, b.score), NULL) AS correlation
     FROM counted_scores AS a JOIN counted_scores AS b USING (section_id, student_name)
     WHERE a.score IS NOT NULL AND b.score IS NOT NULL
     GROUP BY ALL

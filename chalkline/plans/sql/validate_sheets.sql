@@ -9,7 +9,8 @@ WITH sheet_rows AS (
     FROM classwork_entries GROUP BY ALL
     UNION ALL
     SELECT section_id, 'homework', 'homework', row_no, student_name,
-        student_name <> 'Total Points', bool_or(points < 0), bool_or(cell <> 'NA' AND points IS NULL)
+        student_name <> 'Total Points', bool_or(points < 0),
+        bool_or(cell <> 'NA' AND points IS NULL)
     FROM homework_entries GROUP BY ALL
 ),
 checks AS (
@@ -18,7 +19,8 @@ checks AS (
         student_name IS NOT NULL AND row_no > min(row_no) OVER (
             PARTITION BY section_id, sheet_kind, tab, student_name
         ) AS repeated_name,
-        sheet_kind = 'assessment' AND tab NOT IN (SELECT tab FROM assessment_catalog) AS unknown_tab,
+        sheet_kind = 'assessment' AND tab NOT IN (SELECT tab FROM assessment_catalog)
+            AS unknown_tab,
         is_student AND len(string_split(student_name, ' ')) <> 2 AS unsplittable_name,
         is_student AND is_negative AS negative_score,
         is_student AND is_unreadable AS unreadable_cell

@@ -9,9 +9,8 @@ from chalkline.functions.sql import literal, measures, named, recode
 from chalkline.gradebook import assessments, corrections
 from chalkline.gradebook.book import STUDENT, Gradebook
 from chalkline.gradebook.catalog import Catalog
-from chalkline.operators.rows import rejected
 from chalkline.sources.store import StoredTable
-from chalkline.streaming.runner import Flow, run_flows
+from chalkline.streaming.runner import Flow, quarantine_flow, run_flows
 
 CELL = ("section_id", "tab", "column_label", "student_name")
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -20,9 +19,7 @@ SESSION_GAP_MINUTES = 30
 
 def keep_current_cells(edits: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep the latest correction of every cell; a cell whose latest is a removal is deleted."""
-    spark = edits.sparkSession
-    cells = StoredTable(spark, f"{output}/current_cells", CELL)
-    quarantine = StoredTable(spark, f"{output}/rejected_edits", ["edit_id"])
+    cells = StoredTable(edits.sparkSession, f"{output}/current_cells", CELL)
     latest = (
         edits.where("student_name IS NOT NULL AND column_label IS NOT NULL")
         .dropDuplicates(["edit_id"])
@@ -40,7 +37,7 @@ def keep_current_cells(edits: DataFrame, output: str, every: str | None = None)
     run_flows(
         output,
         Flow("current_cells", latest, lambda batch: cells.upsert(batch, delete_when="is_removal")),
-        Flow("rejected_edits", rejected(edits, faults), quarantine.upsert),
+        quarantine_flow(edits, faults, output, "rejected_edits", "edit_id"),
         every=every,
     )
     return cells.read().drop("is_removal")

@@ -9,9 +9,8 @@ from chalkline.functions.sql import measures, named
 from chalkline.markets import clearing, shocks
 from chalkline.markets.observations import IS_VALID_REPORT, MONTH, REPORT_FAULTS
 from chalkline.markets.schedules import IS_VALID_POINT, SIDE_SUMS
-from chalkline.operators.rows import rejected
 from chalkline.sources.store import StoredTable
-from chalkline.streaming.runner import Flow, run_flows
+from chalkline.streaming.runner import Flow, quarantine_flow, run_flows
 
 OUTLOOK_DAYS = 28
 
@@ -63,9 +62,7 @@ def keep_outlooks(events: DataFrame, output: str, every: str | None = None) -> D
 
 def keep_monthly_figures(reports: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep each market's newest report per month; an invalid newest one withdraws the month."""
-    spark = reports.sparkSession
-    figures = StoredTable(spark, f"{output}/monthly_figures", MONTH)
-    quarantine = StoredTable(spark, f"{output}/invalid_reports", ["report_id"])
+    figures = StoredTable(reports.sparkSession, f"{output}/monthly_figures", MONTH)
     newest = (
         reports.dropDuplicates(["report_id"])
         .groupBy(*MONTH)
@@ -90,7 +87,7 @@ def keep_monthly_figures(reports: DataFrame, output: str, every: str | None = No
     run_flows(
         output,
         Flow("monthly_figures", newest, revise),
-        Flow("invalid_reports", rejected(reports, REPORT_FAULTS), quarantine.upsert),
+        quarantine_flow(reports, REPORT_FAULTS, output, "invalid_reports", "report_id"),
         every=every,
     )
     return figures.read()

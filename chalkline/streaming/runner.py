@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chalkline.operators.rows import faulty
 from chalkline.session import is_local
+from chalkline.sources.store import StoredTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,6 +33,14 @@ class Flow:
     store: Callable[[DataFrame], object]
 
 
+def quarantine_flow(
+    rows: DataFrame, reasons: Mapping[str, str], output: str, name: str, id_column: str
+) -> Flow:
+    """A flow that stores a stream's faulty rows. The table's key absorbs repeats, not the state."""
+    table = StoredTable(rows.sparkSession, f"{output}/{name}", [id_column])
+    return Flow(name, faulty(rows, reasons), lambda batch: table.upsert(batch.distinct()))
+
+
 def run_flows(output: str, *flows: Flow, every: str | None = None) -> None:
     """Run the flows from where they last stopped, with their checkpoints under ``output``.
 
