@@ -22,11 +22,19 @@ from chalkline.sources.store import StoredTable
 
 def run_query(spark: SparkSession, source: str, output: str, name: str, csv: bool = False) -> None:
     """Run a ready-made query and write its result into a new folder."""
-    result = all_queries()[name](spark, source)
+    _write_files(all_queries()[name](spark, source), output, csv)
+
+
+def export_table(spark: SparkSession, source: str, output: str, csv: bool = False) -> None:
+    """Write the current rows of a table that a job has stored into a new folder of plain files."""
+    _write_files(StoredTable.open(spark, source).read(), output, csv)
+
+
+def _write_files(rows: DataFrame, folder: str, csv: bool) -> None:
     if csv:
-        write_csv(result, output)
+        write_csv(rows, folder)
     else:
-        result.write.parquet(output)
+        rows.write.parquet(folder)
 
 
 def _storing(job: Callable[..., DataFrame], table: str, key: Sequence[str]) -> Callable[..., None]:
@@ -41,6 +49,7 @@ def _storing(job: Callable[..., DataFrame], table: str, key: Sequence[str]) -> C
 
 COMMANDS: dict[str, Callable[..., object]] = {
     "query": run_query,
+    "export-table": export_table,
     "term1": reports.publish_term1,
     "term2": reports.publish_term2,
     "year": reports.publish_year,
@@ -81,6 +90,12 @@ def _policy_file(path: str) -> Policy:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is no positive whole number")
+    return int(text)
+
+
 # A command offers those of these options that its function has as parameters.
 _OPTIONS = {
     "name": {"required": True, "choices": all_queries(), "metavar": "QUERY", "help": "see 'list'"},
@@ -89,9 +104,9 @@ _OPTIONS = {
     "strict_names": {"action": "store_true", "help": "stop on a name without exactly two parts"},
     "term1_from": {"metavar": "FOLDER", "help": "reuse the first-term report stored there"},
     "regrade": {"type": int, "nargs": "+", "metavar": "SECTION", "help": "regrade just these"},
-    "sections_per_wave": {"type": int, "help": "how many sections to finish at a time"},
+    "sections_per_wave": {"type": _count, "help": "how many sections to finish at a time"},
     "exported": {"required": True, "metavar": "FOLDER", "help": "the exported CSV tabs"},
-    "n_batches": {"type": int, "help": "in how many batches to merge the feed"},
+    "n_batches": {"type": _count, "help": "in how many batches to merge the feed"},
     "every": {"metavar": "INTERVAL", "help": "keep running; look for files every, say, '1 minute'"},
 }
 

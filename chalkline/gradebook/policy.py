@@ -9,6 +9,13 @@ from typing import Any
 
 from chalkline.functions.numeric import TOLERANCE
 
+_SETTING_TYPES = {
+    "participation": int | float,
+    "score_cap": int | float | None,
+    "drop_coursework": bool,
+    "skip_missing_tests": bool,
+}
+
 
 class PolicyError(ValueError):
     """A grading policy cannot be applied as written."""
@@ -54,6 +61,9 @@ class Policy:
     def __post_init__(self) -> None:
         if self.term2.test:
             raise PolicyError("the second term has no test category; its tests count as quizzes")
+        for setting, allowed in _SETTING_TYPES.items():
+            if not isinstance(getattr(self, setting), allowed):
+                raise PolicyError(f"{setting} cannot be {getattr(self, setting)!r}")
 
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> Policy:

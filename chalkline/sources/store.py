@@ -33,6 +33,7 @@ from chalkline.sources.workspace import Files
 class _Commit:
     folder: str
     schema: dict[str, Any]
+    layout: dict[str, Any]
     buckets: int | None
     bookmark: str | None
 
@@ -63,6 +64,11 @@ class StoredTable:
         self._max_deltas = max_deltas
         self._log = Files(spark, f"{path}/commits")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> StoredTable:
+        """An existing table, with the key and the layout that it was written with."""
+        return cls(spark, path, **cls(spark, path, key=())._live_commits()[-1].layout)
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._commit_names())
@@ -151,7 +157,8 @@ class StoredTable:
         bookmark: str | None,
     ) -> _Commit:
         name = f"{self._next_number():010d}-{kind}.json"
-        commit = _Commit(uuid.uuid4().hex, rows.schema.jsonValue(), buckets, bookmark)
+        layout = {"key": self.key, "partition_by": self._partition_by, "bucket_by": self._bucket_by}
+        commit = _Commit(uuid.uuid4().hex, rows.schema.jsonValue(), layout, buckets, bookmark)
         rows.write.parquet(f"{self.path}/data/{commit.folder}", partitionBy=folders or None)
         self._log.create(name, json.dumps(asdict(commit)))
         return commit

@@ -78,6 +78,11 @@ def messy_data(messy: Tables, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("messy"), messy, n_files=2)
 
 
+@pytest.fixture(params=["medium_data", "messy_data"])
+def either_data(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -7,9 +7,10 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.plans.sql import plain_sql
+from chalkline.sources.store import StoredTable
 
 
 def expected_table(folder: str, name: str) -> pa.Table:
@@ -52,6 +53,11 @@ def keyed(result: DataFrame, *key: str) -> dict:
     return by_key
 
 
+def stored(spark: SparkSession, output: str, table: str) -> DataFrame:
+    """A table that a job has stored in its output folder."""
+    return StoredTable.open(spark, f"{output}/{table}").read()
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
