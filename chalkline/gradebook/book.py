@@ -85,8 +85,9 @@ class Gradebook:
         """Add a boolean column ``flag``: whether the student is on the given exception list."""
         listed = (
             self.exceptions.where(f"list_kind = {literal(list_kind)}")
-            .selectExpr(*STUDENT, "true AS _listed")
+            .selectExpr(*STUDENT)
             .distinct()
+            .selectExpr("*", "true AS _listed")
         )
         joined = students.join(listed, list(STUDENT), "left")
         return joined.selectExpr("* EXCEPT (_listed)", f"_listed IS NOT NULL AS {flag}")

@@ -8,7 +8,7 @@ from chalkline.functions.numeric import comparable
 from chalkline.functions.sql import array, literal, measures, named, struct
 from chalkline.gradebook.book import STUDENT
 from chalkline.operators import ordered
-from chalkline.operators.joins import join_salted
+from chalkline.operators.joins import join_hot_salted
 from chalkline.operators.rows import top_per_key
 from chalkline.sources.workspace import materialize
 
@@ -68,8 +68,8 @@ def ranks(year: DataFrame) -> DataFrame:
         "grade", "n_higher + 1 AS overall_rank", "(n_all - n_higher) / n_all AS share_at_or_below"
     )
     student = ", ".join(STUDENT)
-    ranked = join_salted(graded, in_section, ["section_id", "grade"], spread_by=student)
-    ranked = join_salted(ranked, in_school, ["grade"], spread_by=student)
+    ranked = join_hot_salted(graded, in_section, ["section_id", "grade"], spread_by=student)
+    ranked = join_hot_salted(ranked, in_school, ["grade"], spread_by=student)
     return ranked.selectExpr(
         *STUDENT, "ytd_overall", "section_rank", "overall_rank", "share_at_or_below"
     )

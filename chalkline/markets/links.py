@@ -10,7 +10,7 @@ from chalkline.functions.sql import measures, named, one_of, recode
 from chalkline.markets import observations, shocks
 from chalkline.markets.observations import MONTH, PRICE_CHANGE, QUANTITY_CHANGE
 from chalkline.operators.graph import connected_components, signed_reach
-from chalkline.operators.joins import join_salted
+from chalkline.operators.joins import join_hot_salted, join_salted
 from chalkline.operators.rows import stack
 from chalkline.operators.similarity import strongest_cosines
 
@@ -27,8 +27,7 @@ def usable_links(links: DataFrame, kinds: Sequence[str] = tuple(PRICE_RESPONSE))
 def spillovers(events: DataFrame, links: DataFrame) -> DataFrame:
     """The effect of each month's price moves on the markets one link away.
 
-    Events are reduced to a row per market and month before they meet the links, and both sides of
-    that join are freshly shuffled, so adaptive execution can split a market with very many links.
+    Events are reduced to a row per market and month before they meet the links.
     """
     sources = (
         shocks.monthly_effects(events)
@@ -46,7 +45,9 @@ def spillovers(events: DataFrame, links: DataFrame) -> DataFrame:
         pushes = f"lowest * {response}, highest * {response}"
         return shocks.effect(f"min(least({pushes}))", f"max(greatest({pushes}))")
 
-    acting = usable_links(links).distinct().join(sources, "related_market_id")
+    acting = join_hot_salted(
+        usable_links(links).distinct(), sources, ["related_market_id"], spread_by="market_id"
+    )
     return acting.groupBy(*MONTH).agg(
         *measures(
             n_links="count(*)",
@@ -79,9 +80,10 @@ def market_groups(links: DataFrame, kinds: Sequence[str]) -> DataFrame:
         .groupBy("market_id")
         .agg(*measures(group_id="coalesce(min(component), market_id)"))
     )
-    sizes = members.groupBy("group_id").agg(*measures(group_size="count(*)"))
-    sized = join_salted(members, sizes, ["group_id"], spread_by="market_id")
-    return sized.selectExpr("market_id", "group_id", "group_size")
+    sizes = connected.groupBy("component").agg(*measures(group_size="count(*)"))
+    sizes = sizes.withColumnRenamed("component", "group_id")
+    sized = join_salted(members, sizes, ["group_id"], spread_by="market_id", how="left")
+    return sized.selectExpr("market_id", "group_id", "coalesce(group_size, 1) AS group_size")
 
 
 def likely_relatives(reports: DataFrame, per_market: int = 3, min_changes: int = 12) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from chalkline.functions.numeric import midpoint_change, simple_change
 from chalkline.functions.sql import array, first_label, literal, named, struct
+from chalkline.operators.joins import hot_keys, join_hot_salted
 from chalkline.operators.rows import first_per_key
 from chalkline.sources.workspace import materialize
 
@@ -80,11 +81,7 @@ def diagnoses(reports: DataFrame) -> DataFrame:
 
 
 def cross_price_elasticities(reports: DataFrame, links: DataFrame) -> DataFrame:
-    """Month by month, how each linked market's quantity moved with the related market's price.
-
-    Links meet their own market's months first. A market that very many others name is then joined
-    by month as well, which spreads it out; adaptive execution splits whatever is still hot.
-    """
+    """Month by month, how each linked market's quantity moved with the related market's price."""
     steps = monthly_steps(reports).selectExpr(
         *MONTH, *named(price_change=PRICE_CHANGE, quantity_change=QUANTITY_CHANGE)
     )
@@ -96,17 +93,22 @@ def cross_price_elasticities(reports: DataFrame, links: DataFrame) -> DataFrame:
         "complements": "elasticity < 0",
         "unrelated": "elasticity = 0",
     }
-    return (
-        pairs.join(steps.drop("price_change"), "market_id")
-        .join(related, ["related_market_id", "period_no"])
-        .selectExpr(
-            "market_id",
-            "related_market_id",
-            "period_no",
-            "try_divide(quantity_change, price_change) + 0 AS elasticity",
-        )
-        .selectExpr("*", *named(pair_kind=first_label(kinds)))
+    own = join_hot_salted(
+        pairs, steps.drop("price_change"), ["market_id"], spread_by="related_market_id"
+    )
+    both = join_hot_salted(
+        own,
+        related,
+        ["related_market_id", "period_no"],
+        spread_by="market_id",
+        hot=hot_keys(pairs, ["related_market_id"]),
     )
+    return both.selectExpr(
+        "market_id",
+        "related_market_id",
+        "period_no",
+        "try_divide(quantity_change, price_change) + 0 AS elasticity",
+    ).selectExpr("*", *named(pair_kind=first_label(kinds)))
 
 
 def elasticity_by_horizon(
@@ -129,7 +131,7 @@ def elasticity_by_horizon(
     )
     announced = price_changes.where("period_no IS NOT NULL").selectExpr("change_id", *MONTH)
     return (
-        announced.join(outcomes, list(MONTH), "left")
+        join_hot_salted(announced, outcomes, MONTH, spread_by="change_id", how="left")
         .selectExpr("*", f"posexplode({literal(list(horizons))}) AS (place, horizon_months)")
         .selectExpr(
             "change_id",

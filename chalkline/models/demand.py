@@ -14,7 +14,7 @@ from chalkline.markets import links as market_links
 from chalkline.markets import observations, shocks
 from chalkline.markets.observations import MONTH
 from chalkline.models import demand_equation
-from chalkline.operators.joins import join_salted
+from chalkline.operators.joins import hot_keys, join_hot_salted, join_salted
 from chalkline.operators.rows import stack
 from chalkline.session import run_together, shuffle_partitions
 from chalkline.sources.workspace import materialize
@@ -122,12 +122,14 @@ def _equation_terms(steps: DataFrame, links: DataFrame, max_separate_prices: int
         .agg(*measures(is_crowded=f"count(*) > {int(max_separate_prices)}"))
         .where("is_crowded")
     )
-    partners = join_salted(partners, crowded, ["market_id"], spread_by="partner_id", how="left")
+    terms = join_salted(partners, crowded, ["market_id"], spread_by="partner_id", how="left")
+    terms = terms.selectExpr(
+        "*", "IF(is_crowded OR relation = 'input', NULL, partner_id) AS related_market_id"
+    )
+    partner_steps = steps.withColumnRenamed("market_id", "partner_id")
+    popular = hot_keys(partners, ["partner_id"])
     related = (
-        partners.selectExpr(
-            "*", "IF(is_crowded OR relation = 'input', NULL, partner_id) AS related_market_id"
-        )
-        .join(steps.withColumnRenamed("market_id", "partner_id"), "partner_id")
+        join_hot_salted(terms, partner_steps, ["partner_id"], spread_by="market_id", hot=popular)
         .groupBy(*MONTH, "relation", "related_market_id")
         .agg(
             *measures(

@@ -1,4 +1,10 @@
-"""Joins whose key may hold a large share of all rows."""
+"""Joins whose key may hold a large share of all rows.
+
+Both joins split a key's rows into parts by the hash of a ``spread_by`` expression, the salt, and
+repeat the other side once per part. ``join_salted`` does so for every key, which costs nothing
+beforehand and suits a small other side. ``join_hot_salted`` counts first and repeats only the keys
+that need it. Neither forces the other side into a broadcast; Spark does so if it finds it small.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +12,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chalkline.session import join_salts
+from chalkline.functions.sql import measures
+from chalkline.session import join_salts, max_group_rows, shuffle_partitions
+
+# Any key outside the heaviest thousand holds less than a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+
+_MIN_ROWS_PER_PART = 1000
+_ONE_SIDED = ("inner", "left", "left_semi", "left_anti")
 
 
 def join_salted(
@@ -14,14 +27,47 @@ def join_salted(
 ) -> DataFrame:
     """Join many ``rows`` per key to a much smaller ``summary`` that still grows with the data.
 
-    Nothing is broadcast by force: Spark does so only if it finds the summary small. Otherwise each
-    key is split by the hash of the ``spread_by`` expression and the summary is repeated per part.
     The salt also gives both sides a shuffle of their own. Adaptive execution needs that to split a
     hot part further, and would not get it from a summary that was just grouped by the same key.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a salted {how} join would repeat the summary's unmatched rows")
-    salts = join_salts(rows.sparkSession)
-    salted = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {salts}) AS INT) AS _salt")
-    repeated = summary.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+    return _join_in_parts(rows, summary, key, str(join_salts(rows.sparkSession)), spread_by, how)
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At most ``MAX_HOT_KEYS`` of the heaviest keys, each with the number of parts it needs."""
+    spark = rows.sparkSession
+    rows_per_part = min(_MIN_ROWS_PER_PART, max_group_rows(spark))
+    n_parts = f"least(ceil(_size / {rows_per_part}), {shuffle_partitions(spark)})"
+    sizes = rows.groupBy(*key).agg(*measures(_size="count(*)")).where(f"_size > {rows_per_part}")
+    # Ties are broken by key, so that both sides of a join see the same keys, even on a retry.
+    heaviest = sizes.orderBy("_size", *key, ascending=False).limit(MAX_HOT_KEYS)
+    return heaviest.selectExpr(*key, f"CAST({n_parts} AS INT) AS _parts")
+
+
+def join_hot_salted(
+    rows: DataFrame,
+    other: DataFrame,
+    key: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "inner",
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Join skewed ``rows`` to a table that is too large to repeat for every key.
+
+    Finding the hot keys reads ``rows`` once more. Where a smaller table shows them as well, pass
+    its ``hot_keys``, which may cover just some of the key's columns.
+    """
+    hot = (hot_keys(rows, key) if hot is None else hot).hint("broadcast")
+    rows, other = (side.join(hot, hot.columns[:-1], "left") for side in (rows, other))
+    return _join_in_parts(rows, other, key, "coalesce(_parts, 1)", spread_by, how)
+
+
+def _join_in_parts(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], n_parts: str, spread_by: str, how: str
+) -> DataFrame:
+    if how not in _ONE_SIDED:
+        raise ValueError(f"a salted {how} join would repeat the other side's unmatched rows")
+    salted = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {n_parts}) AS INT) AS _salt")
+    repeated = other.selectExpr("*", f"explode(sequence(0, {n_parts} - 1)) AS _salt")
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt", "_parts")

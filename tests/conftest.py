@@ -33,6 +33,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
+            # On tiny tables compiling is most of the work, so sessions share their compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             STORAGE_BUCKETS: "3",
         },

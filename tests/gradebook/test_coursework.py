@@ -10,9 +10,10 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from chalkline.gradebook import coursework
+from chalkline.gradebook.book import Gradebook
 from chalkline.gradebook.syllabus import Syllabus
 from tests.support.compare import keyed
-from tests.support.tables import gradebook
+from tests.support.tables import frame, gradebook
 from tests.support.worked_class import sheet_rows
 
 FORGIVABLE_DAYS = ["c1d1", "c1d2", "c1d3", "c1d4", "c1d5", "c2d5"]
@@ -78,8 +79,12 @@ def test_the_earliest_of_a_cycles_lowest_homework_is_forgivable_but_no_review_is
 
 def test_a_syllabus_moves_the_quarters_and_the_forgivable_days(spark):
     sheet = sheet_rows(["c1d1", "c2d1", "c2d2", "c11d1"], {"Ada One": [2, 0, 8, 10]})
-    book = gradebook(spark, classwork_sheets=sheet)
-    book.syllabus = Syllabus(
+    syllabus = Syllabus(
         q2_first_cycle=2, classwork_points=10.0, forgivable_cycles=(), forgivable_days=((2, 1),)
     )
+    book = Gradebook.of(
+        syllabus,
+        classwork_sheets=frame(spark, "classwork_sheets", sheet),
+        homework_sheets=frame(spark, "homework_sheets", []),
+    )
     assert coursework.term1_coursework(book).head()[2:] == pytest.approx((2 / 3, 0.2, 0.9))

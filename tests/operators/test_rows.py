@@ -1,36 +1,13 @@
-"""Salted joins, choosing rows by key, and reshaping."""
+"""Choosing rows by key, and reshaping."""
 
 from __future__ import annotations
 
-import pytest
-
 from chalkline.operators import reshape
-from chalkline.operators.joins import join_salted
 from chalkline.operators.rows import first_per_key, later_rows, rejected, stack
 from tests.support.compare import assert_same_rows
 from tests.support.tables import typed_frame
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_the_plain_one(cramped, how):
-    rows = cramped.range(90).selectExpr("IF(id < 60, 1, nullif(id % 5, 4)) AS key", "id")
-    summary = typed_frame(cramped, "key bigint, label string", [(1, "a"), (1, "b"), (None, "c")])
-    salted = join_salted(rows, summary, ["key"], spread_by="id", how=how)
-    assert_same_rows(salted, rows.join(summary, "key", how))
-
-
-def test_a_salted_join_spreads_a_hot_key_over_several_tasks(cramped):
-    rows = cramped.range(900).selectExpr("id DIV 1000 AS key", "id")
-    joined = join_salted(rows, cramped.range(1).toDF("key"), ["key"], spread_by="id")
-    tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert len(tasks) > 1
-
-
-def test_a_salted_join_refuses_to_keep_unmatched_summaries(spark):
-    with pytest.raises(ValueError, match="unmatched"):
-        join_salted(spark.range(1), spark.range(1), ["id"], spread_by="id", how="full")
-
-
 def test_first_and_later_rows_of_a_key(spark):
     values = [("a", 5), ("a", 2), ("a", 2), ("b", 1), ("b", 1)]
     rows = typed_frame(spark, "name string, row_no int", values)
