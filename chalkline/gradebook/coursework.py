@@ -2,8 +2,9 @@
 
 Some scores are forgivable: early classwork, and the lowest homework of each cycle. A pass drops all
 of them that lie below the student's mean. That raises the mean, so passes repeat until one drops
-nothing. The other scores are summed once, and all passes then run within the student's row, over
-the few forgivable ones. No job loops and nothing is shuffled twice.
+nothing. What remains are the highest forgivable scores, down to the first that would lower the
+mean, so grading finds them in one sweep. Only the audits replay the passes. Either way it all
+happens within the student's row: no job loops and nothing is shuffled twice.
 """
 
 from __future__ import annotations
@@ -13,57 +14,58 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chalkline.functions.numeric import array_sum, below
-from chalkline.functions.scores import strict_mean
-from chalkline.functions.sql import literal, measures, named, struct
+from chalkline.functions.numeric import below
+from chalkline.functions.scores import strict_mean, zero_if_missing
+from chalkline.functions.sql import array, literal, measures, named, struct
 from chalkline.gradebook import sheets
 from chalkline.gradebook.book import STUDENT, Gradebook
 from chalkline.gradebook.policy import CURRENT, Policy
 from chalkline.gradebook.syllabus import REVIEW_CYCLE, SheetItem
 
+_QUARTERS = (1, 2)
 _DROPS_NOTHING = "double('-infinity')"
-_FINAL_MEAN = "element_at(pass_means, -1)"
 
 
-def drop_passes(book: Gradebook) -> DataFrame:
-    """Each student's pooled ``scores`` with the outcome of the drop rule.
+def tallied_coursework(book: Gradebook) -> DataFrame:
+    """Each student's pooled ``scores`` with what the drop rule needs, and its ``final_mean``.
 
-    For the periods ``q1``, ``q2`` and ``ytd``, ``<period>_forgivable`` holds the positions of the
-    forgivable scores, while ``<period>_total`` and ``<period>_n`` sum and count the others.
-    ``pass_means`` holds the mean that each pass compares with; the last is the final mean.
+    For the periods ``q1``, ``q2`` and ``ytd``, ``<period>_forgivable`` holds the forgivable scores,
+    while ``<period>_total`` and ``<period>_n`` sum and count the others.
     """
     items = sheets.pooled_items(book)
-    forgivable, others, tallies = {}, {}, {}
-    for quarter in (1, 2):
-        period, places = f"q{quarter}", sheets.places_of(_places_in(items, quarter))
-        forgivable[f"{period}_forgivable"] = _lowest_places(_forgiveness_pools(book, quarter))
-        others[f"{period}_others"] = f"array_except({places}, {period}_forgivable)"
-        tallies[f"{period}_total"] = sheets.sum_at(f"{period}_others")
-        tallies[f"{period}_n"] = sheets.count_at(f"{period}_others")
-    whole_term = named(
-        ytd_forgivable="concat(q1_forgivable, q2_forgivable)",
-        ytd_total="q1_total + q2_total",
-        ytd_n="q1_n + q2_n",
-    )
+    tallies, counts = {}, {}
+    for quarter in _QUARTERS:
+        places, pools = _places_in(items, quarter), _forgiveness_pools(book, [quarter])
+        lowest = f"CAST({array(map(_lowest, pools))} AS ARRAY<DOUBLE>)"
+        present = [f"IF(scores[{place}] IS NULL, 0, 1)" for place in places]
+        tallies[f"q{quarter}_forgivable"] = f"array_compact({lowest})"
+        tallies[f"q{quarter}_total"] = _sum_without_lowest(places, pools)
+        tallies[f"q{quarter}_scored"] = " + ".join(["0", *present])
+        counts[f"q{quarter}_n"] = f"q{quarter}_scored - size(q{quarter}_forgivable)"
+    whole_term = {
+        "ytd_forgivable": "sort_array(concat(q1_forgivable, q2_forgivable), false)",
+        "ytd_total": "q1_total + q2_total",
+        "ytd_n": " + ".join(counts.values()),
+    }
     return (
         sheets.pooled_scores(book)
-        .selectExpr("*", *named(**forgivable))
-        .selectExpr("*", *named(**others))
-        .selectExpr(*STUDENT, "scores", *forgivable, *named(**tallies))
-        .selectExpr("*", *whole_term)
-        .selectExpr("*", *named(pass_means=_pass_means()))
+        .selectExpr("*", *named(**tallies))
+        .selectExpr("*", *named(**counts, **whole_term))
+        .selectExpr("*", *named(final_mean=_mean_of_helpful_scores()))
     )
 
 
 def kept_mean(period: str, policy: Policy = CURRENT) -> str:
-    """Over ``drop_passes``: the mean of the scores that the policy keeps in a period."""
-    return _mean_without_lows(period, _FINAL_MEAN if policy.drop_coursework else _DROPS_NOTHING)
+    """Over ``tallied_coursework``: the mean of the scores that the policy keeps in a period."""
+    if not policy.drop_coursework:
+        return _mean_without_lows(period, _DROPS_NOTHING)
+    return "final_mean" if period == "ytd" else _mean_without_lows(period, "final_mean")
 
 
 def term1_coursework(book: Gradebook, policy: Policy = CURRENT) -> DataFrame:
     """Each student's mean of kept classwork and homework, for the first term and by quarter."""
     means = {f"{period}_cwhw": kept_mean(period, policy) for period in ("ytd", "q1", "q2")}
-    return drop_passes(book).selectExpr(*STUDENT, *named(**means))
+    return tallied_coursework(book).selectExpr(*STUDENT, *named(**means))
 
 
 def term2_coursework(book: Gradebook) -> DataFrame:
@@ -110,10 +112,14 @@ def flag_lowest(book: Gradebook) -> DataFrame:
 def explain_drops(book: Gradebook) -> DataFrame:
     """Each forgivable score with the pass that dropped it, if any, and the mean it was held to."""
     items = sheets.pooled_items(book)
+    pools = f"CAST({literal(_forgiveness_pools(book))} AS ARRAY<ARRAY<INT>>)"
+    lower = "IF(scores[lowest] IS NULL OR scores[place] < scores[lowest], place, lowest)"
+    lowest_places = f"transform({pools}, pool -> reduce(pool, pool[0], (lowest, place) -> {lower}))"
     survived = f"size(filter(pass_means, mean -> NOT {below('score', 'mean')}))"
     return (
-        drop_passes(book)
-        .selectExpr(*STUDENT, "scores", "pass_means", "explode_outer(ytd_forgivable) AS place")
+        tallied_coursework(book)
+        .selectExpr(*STUDENT, "scores", *named(pass_means=_pass_means()))
+        .selectExpr("*", f"explode_outer({lowest_places}) AS place")
         .selectExpr("* EXCEPT (scores)", "scores[place] AS score")
         .where("score IS NOT NULL")
         .selectExpr("*", *named(survived=survived))
@@ -132,13 +138,12 @@ def explain_drops(book: Gradebook) -> DataFrame:
 
 def convergence_by_pass(book: Gradebook) -> DataFrame:
     """Per section and pass, up to the first that drops nothing: what left and the mean after it."""
-    most_passes = sum(len(_forgiveness_pools(book, quarter)) for quarter in (1, 2)) + 1
-    passes = f"IF(pass_means[0] IS NULL, NULL, sequence(1, {most_passes}))"
-    n_below = f"size(filter(ytd_forgivable, place -> {below('scores[place]', 'mean')}))"
+    passes = f"IF(pass_means[0] IS NULL, NULL, sequence(1, {len(_forgiveness_pools(book)) + 1}))"
     newly_gone = "get(gone, pass_no - 1) - coalesce(get(gone, pass_no - 2), 0)"
     student_passes = (
-        drop_passes(book)
-        .selectExpr("section_id", "pass_means", f"transform(pass_means, mean -> {n_below}) AS gone")
+        tallied_coursework(book)
+        .selectExpr("*", *named(pass_means=_pass_means()))
+        .selectExpr("section_id", "pass_means", *named(gone=_n_below_each("pass_means")))
         .selectExpr("*", f"explode({passes}) AS pass_no")
         .selectExpr(
             "section_id",
@@ -165,40 +170,23 @@ def convergence_by_pass(book: Gradebook) -> DataFrame:
 def stability_check(book: Gradebook) -> DataFrame:
     """One row: the students with a score, and those whom one more pass would leave alone.
 
-    The mean for that pass is taken afresh from all kept scores, so equal counts confirm the grades.
+    The mean for that pass is taken afresh from the kept scores, so equal counts confirm the sweep.
     """
-    everything = sheets.places_of(range(len(sheets.pooled_items(book))))
+    both_means = array(["final_mean", _mean_without_lows("ytd", "final_mean")])
+    students = tallied_coursework(book).selectExpr("*", *named(gone=_n_below_each(both_means)))
+    n_stable = "count(final_mean) FILTER (WHERE gone[0] = gone[1])"
+    return students.agg(*measures(n_students="count(final_mean)", n_stable=n_stable))
 
-    def dropped_by(mean: str) -> str:
-        return f"filter(ytd_forgivable, place -> {below('scores[place]', mean)})"
 
-    would_go = f"array_except({dropped_by('mean')}, dropped)"
-    # Generators hand on each mean as a finished value; a projection could be merged into the
-    # lambda that reads it, and would then be evaluated once per score.
-    return (
-        drop_passes(book)
-        .selectExpr("scores", "ytd_forgivable", f"stack(1, {_FINAL_MEAN}) AS final_mean")
-        .selectExpr("*", *named(dropped=dropped_by("final_mean")))
-        .selectExpr("*", *named(kept=sheets.scores_at(f"array_except({everything}, dropped)")))
-        .selectExpr("*", f"stack(1, try_divide({array_sum('kept')}, size(kept))) AS mean")
-        .agg(
-            *measures(
-                n_students="count(mean)",
-                n_stable=f"count(mean) FILTER (WHERE size({would_go}) = 0)",
-            )
-        )
-    )
-
-
-def _places_in(items: Sequence[SheetItem], quarter: int) -> list[int]:
-    return [place for place, item in enumerate(items) if item.quarter_no == quarter]
+def _places_in(items: Sequence[SheetItem], *quarters: int) -> list[int]:
+    return [place for place, item in enumerate(items) if item.quarter_no in quarters]
 
 
-def _forgiveness_pools(book: Gradebook, quarter: int) -> list[list[int]]:
+def _forgiveness_pools(book: Gradebook, quarters: Sequence[int] = _QUARTERS) -> list[list[int]]:
     """Sets of positions whose lowest score is forgivable; a class day is a set of its own."""
     items = sheets.pooled_items(book)
     class_days, cycles = [], defaultdict(list)
-    for place in _places_in(items, quarter):
+    for place in _places_in(items, *quarters):
         item = items[place]
         if item.sheet_kind == "classwork" and book.syllabus.forgives_classwork(item):
             class_days.append([place])
@@ -207,35 +195,67 @@ def _forgiveness_pools(book: Gradebook, quarter: int) -> list[list[int]]:
     return [*class_days, *cycles.values()]
 
 
-def _lowest_places(pools: Sequence[Sequence[int]]) -> str:
-    """The position of each pool's lowest score, the earliest on ties; a blank one without any."""
-    lower = "IF(scores[lowest] IS NULL OR scores[place] < scores[lowest], place, lowest)"
-    lowest = f"aggregate(pool, pool[0], (lowest, place) -> {lower})"
-    return f"transform(CAST({literal(pools)} AS ARRAY<ARRAY<INT>>), pool -> {lowest})"
+def _lowest(places: Sequence[int]) -> str:
+    scores = [f"scores[{place}]" for place in places]
+    return f"least({', '.join(scores)})" if len(scores) > 1 else scores[0]
+
+
+def _sum_without_lowest(places: Sequence[int], pools: Sequence[Sequence[int]]) -> str:
+    """The sum of the scores but each pool's lowest, written out because lambdas are not compiled.
+
+    Each later score of a pool meets the lowest so far, and the higher of the two is added. Since
+    nothing is subtracted, a wild entry that is forgiven leaves no rounding error behind.
+    """
+    pooled = {place for pool in pools for place in pool}
+    terms = [zero_if_missing(f"scores[{place}]") for place in places if place not in pooled]
+    for pool in pools:
+        for n_earlier, place in enumerate(pool[1:], start=1):
+            score, low = f"scores[{place}]", _lowest(pool[:n_earlier])
+            terms.append(f"IF({score} + {low} IS NULL, 0D, greatest({score}, {low}))")
+    return " + ".join(["0D", *terms])
+
+
+def _mean_of_helpful_scores() -> str:
+    """Take in the forgivable scores, highest first, as long as they do not lower the mean."""
+    lowers_it = below("score", "(kept.total + score) / (kept.n + 1)")
+    with_score = struct(total="kept.total + score", n="kept.n + 1")
+    return f"""reduce(
+        ytd_forgivable,
+        {struct(total="ytd_total", n="ytd_n")},
+        (kept, score) -> IF({lowers_it}, kept, {with_score}),
+        kept -> try_divide(kept.total, kept.n)
+    )"""
 
 
 def _mean_without_lows(period: str, bar: str) -> str:
     """A period's mean once the forgivable scores below ``bar`` are gone.
 
-    Kept scores are added up rather than dropped ones taken away, so a wild entry leaves no trace.
+    The bar travels in the accumulator, as an expression inside the lambda would run once per score.
     """
-    start = struct(total=f"{period}_total", n=f"{period}_n", bar=bar)
-    with_score = struct(total="kept.total + scores[place]", n="kept.n + 1", bar="kept.bar")
-    return f"""aggregate(
+    with_score = struct(total="kept.total + score", n="kept.n + 1", bar="kept.bar")
+    return f"""reduce(
         {period}_forgivable,
-        {start},
-        (kept, place) -> IF(NOT {below('scores[place]', 'kept.bar')}, {with_score}, kept),
+        {struct(total=f"{period}_total", n=f"{period}_n", bar=bar)},
+        (kept, score) -> IF({below("score", "kept.bar")}, kept, {with_score}),
         kept -> try_divide(kept.total, kept.n)
     )"""
 
 
 def _pass_means() -> str:
-    """Each pass but the last drops a score, so one step per forgivable score is always enough."""
+    """The mean that each pass compares with, the last being the final mean.
+
+    Each pass but the last drops a score, so one step per forgivable score is always enough.
+    """
     latest = "element_at(means, -1)"
     is_settled = f"{latest} <=> try_element_at(means, -2)"
     one_more = f"array_append(means, {_mean_without_lows('ytd', latest)})"
-    return f"""array_distinct(aggregate(
+    return f"""array_distinct(reduce(
         ytd_forgivable,
-        array({_mean_without_lows('ytd', _DROPS_NOTHING)}),
+        array({_mean_without_lows("ytd", _DROPS_NOTHING)}),
         (means, step) -> IF({is_settled}, means, {one_more})
     ))"""
+
+
+def _n_below_each(means: str) -> str:
+    n_below = f"size(filter(ytd_forgivable, score -> {below('score', 'mean')}))"
+    return f"transform({means}, mean -> {n_below})"

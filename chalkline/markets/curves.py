@@ -12,7 +12,7 @@ from chalkline.functions.numeric import above, below, near, ratio, snapped
 from chalkline.functions.sql import first_label, literal, measures, named
 from chalkline.markets.schedules import HAS_SIDE, ON_DEMAND, ON_SUPPLY
 from chalkline.operators import ordered
-from chalkline.operators.joins import join_salted
+from chalkline.operators.joins import join_hot_salted, join_salted
 from chalkline.operators.rows import rejected
 
 SMALLEST_TRADE = 1e-6
@@ -71,7 +71,9 @@ def market_curves(curves: DataFrame) -> DataFrame:
 def tabulated(curves: DataFrame, points: DataFrame) -> DataFrame:
     """Every usable curve's quantity at each positive price that is listed in its market."""
     prices = points.where("price > 0").selectExpr("market_id", "price").distinct()
-    priced = join_salted(usable_curves(curves), prices, ["market_id"], spread_by="curve_id")
+    priced = join_hot_salted(
+        usable_curves(curves), prices, ["market_id"], spread_by="curve_id", fans_out=True
+    )
     quantity = snapped("intercept + slope * price")
     return priced.selectExpr("curve_id", "price", "market_id", "side", *named(quantity=quantity))
 

@@ -30,7 +30,8 @@ def join_salted(
     The salt also gives both sides a shuffle of their own. Adaptive execution needs that to split a
     hot part further, and would not get it from a summary that was just grouped by the same key.
     """
-    return _join_in_parts(rows, summary, key, str(join_salts(rows.sparkSession)), spread_by, how)
+    n_parts = str(join_salts(rows.sparkSession))
+    return _join_parts(_salted(rows, spread_by, n_parts), summary, key, n_parts, how)
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -52,22 +53,31 @@ def join_hot_salted(
     spread_by: str,
     how: str = "inner",
     hot: DataFrame | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
     """Join skewed ``rows`` to a table that is too large to repeat for every key.
 
     Finding the hot keys reads ``rows`` once more. Where a smaller table shows them as well, pass
-    its ``hot_keys``, which may cover just some of the key's columns.
+    its ``hot_keys``, which may cover just some of the key's columns. Spark sizes tasks by their
+    input, so a join that ``fans_out`` into far more rows says so to keep all its partitions.
     """
     hot = (hot_keys(rows, key) if hot is None else hot).hint("broadcast")
     rows, other = (side.join(hot, hot.columns[:-1], "left") for side in (rows, other))
-    return _join_in_parts(rows, other, key, "coalesce(_parts, 1)", spread_by, how)
+    n_parts = "coalesce(_parts, 1)"
+    salted = _salted(rows, spread_by, n_parts)
+    if fans_out:
+        salted = salted.repartition(shuffle_partitions(rows.sparkSession), *key, "_salt")
+    return _join_parts(salted, other, key, n_parts, how).drop("_parts")
 
 
-def _join_in_parts(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], n_parts: str, spread_by: str, how: str
+def _salted(rows: DataFrame, spread_by: str, n_parts: str) -> DataFrame:
+    return rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {n_parts}) AS INT) AS _salt")
+
+
+def _join_parts(
+    salted: DataFrame, other: DataFrame, key: Sequence[str], n_parts: str, how: str
 ) -> DataFrame:
     if how not in _ONE_SIDED:
         raise ValueError(f"a salted {how} join would repeat the other side's unmatched rows")
-    salted = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {n_parts}) AS INT) AS _salt")
     repeated = other.selectExpr("*", f"explode(sequence(0, {n_parts} - 1)) AS _salt")
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt", "_parts")
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")

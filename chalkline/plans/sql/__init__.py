@@ -1,7 +1,8 @@
 """What each query returns, stated in plain DuckDB SQL without regard for speed or skew.
 
-There is one file per result. A file may select from another by its name, as from a view. The test
-suite compares every query with its statement here.
+There is one file per result, in a folder named after its query's module; ``shared`` holds the steps
+that several need. A file may select from another by its name, as from a view. The test suite
+compares every query with its statement here.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ _SOURCES = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 @cache
 def definitions() -> dict[str, str]:
     """The text of every file by the name of its result."""
-    stored = [file for file in files(__name__).iterdir() if file.name.endswith(".sql")]
+    folders = [entry for entry in files(__name__).iterdir() if entry.is_dir()]
+    stored = [file for folder in folders for file in folder.iterdir() if file.name.endswith(".sql")]
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in stored}
 
 

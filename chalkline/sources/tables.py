@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.sql import quoted
+from chalkline.sources.workspace import Files
 
 SHEET_ROW = {"section_id": "bigint", "row_no": "bigint", "student_name": "string"}
 
@@ -131,6 +132,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read a feed as a stream that picks up files as they are added to it."""
+    if f"{name}.parquet" not in Files(spark, folder).names():
+        raise FileNotFoundError(f"no feed at {folder}/{name}.parquet")
     reader = spark.readStream.schema(schema_text(SCHEMAS[name]))
     # A stream refuses the path of a single file, but accepts a pattern that matches one.
     pattern = f"{folder}/{{{name}.parquet}}"

@@ -77,6 +77,12 @@ def test_the_earliest_of_a_cycles_lowest_homework_is_forgivable_but_no_review_is
     assert coursework.explain_drops(book).select("item", "score").collect() == [("c3d2", 0.5)]
 
 
+def test_a_wild_homework_entry_that_is_forgiven_leaves_no_trace(spark):
+    cells = {"Total Points": ["10", "10", "10"], "Ada One": ["7", "-" + "9" * 18, "9"]}
+    book = gradebook(spark, homework_sheets=sheet_rows(["c3d1", "c3d2", "c3d3"], cells))
+    assert coursework.term1_coursework(book).head()[2:] == pytest.approx((0.8, 0.8, None))
+
+
 def test_a_syllabus_moves_the_quarters_and_the_forgivable_days(spark):
     sheet = sheet_rows(["c1d1", "c2d1", "c2d2", "c11d1"], {"Ada One": [2, 0, 8, 10]})
     syllabus = Syllabus(

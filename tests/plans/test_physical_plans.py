@@ -57,11 +57,9 @@ def test_scans_read_only_the_rows_and_columns_that_they_need(plan_of):
     assert "headline" not in plan_of("net_shock_effect")
 
 
-@pytest.mark.parametrize("name", ["term1_coursework", "drop_until_stable", "quarter_declines"])
-def test_the_drop_passes_are_computed_once_per_student(plan_of, name):
-    plan = plan_of(name)
-    assert plan.count("array_distinct(aggregate(") == 1
-    assert " AS pass_means#" in plan
+@pytest.mark.parametrize("name", ["term1_coursework", "exam_score_needed", "quarter_declines"])
+def test_the_drop_rule_is_not_repeated_for_each_grade_that_needs_it(plan_of, name):
+    assert plan_of(name).count("sort_array(") == 1
 
 
 def test_copies_are_thinned_out_before_the_shuffle(plan_of):

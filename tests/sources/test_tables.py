@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from chalkline.sources.tables import SchemaError, read_table
+from chalkline.sources.tables import SchemaError, read_table, stream_table
 from chalkline.sources.workspace import Files, materialize, new_folder, shared_folder
 from tests.support.tables import add_file
 
@@ -28,6 +28,11 @@ def test_a_wide_sheet_has_the_columns_of_all_its_files(spark, tmp_path):
     assert sorted(found) == [(1, 2, None), (2, None, 3)]
 
 
+def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="score_edits"):
+        stream_table(spark, str(tmp_path), "score_edits")
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert new_folder(spark, "job").startswith(configured)
