@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from chalkline.functions.sql import first_label, literal, measures, named, one_of, recode
+from chalkline.functions.sql import array, first_label, literal, measures, named, one_of, recode
 from chalkline.functions.text import plain_spelling
 from chalkline.gradebook.assessments import student_rows
 from chalkline.gradebook.audits import SHEET_KINDS, SHEET_ROW_KEY, labelled_rows
@@ -31,7 +31,9 @@ SHEETS_OF_A_STUDENT = 3
 SHEETS_OF_A_NAMESAKE = 4
 
 _LABEL_SPELLINGS = [label.lower() for label in (*ASSESSMENT_LABELS, TOTALS_LABEL, "Average")]
+_COURSEWORK = ("classwork", "homework")
 _NAME = ("section_id", "known_as")
+_WITHOUT_NAMESAKE = ("1 AS namesake_no", "false AS is_uncertain")
 
 
 def name_variants(book: Gradebook, max_typos: int = MAX_TYPOS) -> DataFrame:
@@ -63,38 +65,37 @@ def student_ids(book: Gradebook) -> DataFrame:
     ``row_role`` is ``entry`` for a student's own row, ``retake`` for a further row on the same
     tab, and ``label`` or ``unnamed`` for rows without a student. ``known_as`` is the student's
     plain spelling and ``namesake_no`` tells apart those who share it. The id is a hash of these and
-    the section, so it stays the same across runs and as sheets are added. ``is_uncertain`` marks a
-    row that could belong to several namesakes and went to the one who usually sits nearest.
+    the section, so it stays the same across runs and as sheets are added. ``matched_by`` says
+    whether the row has that ``spelling``, a ``typo`` of it or a ``short_form``. ``is_uncertain``
+    marks a row that could belong to several namesakes and went to the one who usually sits nearest.
     """
     rows = _sheet_rows(book)
-    names = _known_names(rows)
-    rows = join_salted(rows, names, STUDENT, spread_by="tab, row_no", how="left")
-    rows = materialize(rows)
-    students = rows.where("known_as IS NOT NULL")
-    sliced = ordered.has_large_group(students, _NAME)
-    counted = ordered.with_running(
-        students,
-        [*_NAME, "sheet_kind", "tab"],
-        ["row_no"],
-        sliced=sliced,
-        n_above=ordered.sum_before("1"),
-        n_on_tab=ordered.group_sum("1"),
+    names = _known_names(rows, n_sheets=len(book.catalog.assessments) + len(_COURSEWORK))
+    rows = materialize(join_salted(rows, names, STUDENT, spread_by="tab, row_no", how="left"))
+
+    # Most names are on each sheet once at most. Only the rows of the others need to be ordered.
+    repeated = (
+        rows.groupBy(*_NAME)
+        .agg(*measures(is_repeated="count(*) > size(collect_set(sheet_no))"))
+        .where("is_repeated")
     )
-    resolved = _told_apart(materialize(counted), sliced)
+    students = rows.where("known_as IS NOT NULL")
+    students = join_salted(students, repeated, _NAME, spread_by="tab, row_no", how="left")
+    resolved = [
+        rows.where("known_as IS NULL"),
+        students.where("is_repeated IS NULL").selectExpr("*", *_WITHOUT_NAMESAKE),
+        _told_apart(materialize(students.where("is_repeated"))),
+    ]
 
     student_id = "md5(concat(section_id, '/', namesake_no, '/', known_as))"
-    roles = {
-        "retake": "is_retake",
-        "entry": "known_as IS NOT NULL",
-        "label": "is_label",
-    }
-    return stack([resolved, rows.where("known_as IS NULL")]).selectExpr(
+    roles = {"retake": "is_retake", "entry": "known_as IS NOT NULL", "label": "is_label"}
+    return stack(resolved).selectExpr(
         *SHEET_ROW_KEY,
         "student_name",
         *named(student_id=student_id, row_role=first_label(roles, otherwise="unnamed")),
         "known_as",
         "namesake_no",
-        "n_typos",
+        "matched_by",
         "is_uncertain",
     )
 
@@ -130,7 +131,7 @@ def year_grades_by_id(book: Gradebook, policy: Policy = CURRENT) -> DataFrame:
 def _sheet_rows(book: Gradebook) -> DataFrame:
     """Each row once. ``sheet_no`` numbers the graded sheets in course order, else it is null."""
     slots = {item.tab: item.slot for item in book.catalog}
-    coursework = {kind: len(slots) + place for place, kind in enumerate(SHEET_KINDS[1:])}
+    coursework = {kind: len(slots) + place for place, kind in enumerate(_COURSEWORK)}
     sheet_no = recode("sheet_kind", coursework, otherwise=recode("tab", slots))
     rows = stack(
         labelled_rows(book, kind).selectExpr(*SHEET_ROW_KEY, "student_name") for kind in SHEET_KINDS
@@ -138,50 +139,96 @@ def _sheet_rows(book: Gradebook) -> DataFrame:
     return rows.distinct().selectExpr("*", *named(sheet_no=sheet_no))
 
 
-def _known_names(rows: DataFrame) -> DataFrame:
-    """Each typed name with the plain spelling of the student it means, null if it means none.
-
-    A slip takes the place of the student's own row. So a spelling that shares a sheet with the near
-    name is taken for the same student only if it is a single typo away.
-    """
+def _known_names(rows: DataFrame, n_sheets: int) -> DataFrame:
+    """Each typed name with the plain spelling of the student it means, null if it means none."""
     typed = rows.where("student_name IS NOT NULL").groupBy(*STUDENT)
     surname_first = literal("^([^,]+?) ?, ?([^,]+)$")
     spelling = f"regexp_replace({plain_spelling('student_name')}, {surname_first}, '$2 $1')"
     typed = typed.agg(*measures(sheets="collect_set(sheet_no)"))
     typed = materialize(typed.selectExpr("*", *named(text=spelling)))
     is_label = one_of("text", _LABEL_SPELLINGS)
+    is_student = f"text != '' AND NOT {is_label}"
 
     spellings = materialize(
-        typed.where(f"text != '' AND NOT {is_label}")
+        typed.where(is_student)
         .selectExpr("section_id", "text", "explode_outer(sheets) AS sheet_no")
         .groupBy("section_id", "text")
         .agg(*measures(sheets="collect_set(sheet_no)"))
         .selectExpr("*", f"size(sheets) >= {SHEETS_OF_A_STUDENT} AS is_target")
     )
-    candidates = near_texts(spellings, ["section_id"], MAX_TYPOS)
-    for role in ("probe", "target"):
-        seen = spellings.selectExpr("section_id", f"text AS {role}", f"sheets AS {role}_sheets")
-        candidates = candidates.join(seen, ["section_id", role])
-    candidates = candidates.selectExpr("*", "arrays_overlap(probe_sheets, target_sheets) AS meet")
     slips = first_per_key(
-        candidates.where("distance = 1 OR NOT meet"),
-        ["section_id", "probe"],
-        ["meet", "distance", "target"],
-    ).selectExpr("section_id", "probe AS text", "target", "distance")
-
-    is_student = f"text != '' AND NOT {is_label}"
+        stack([_typos(spellings), _short_forms(spellings, n_sheets)]),
+        ["section_id", "text"],
+        ["shares_a_sheet", "distance", "target"],
+    )
     return typed.join(slips, ["section_id", "text"], "left").selectExpr(
         *STUDENT,
         *named(
             is_label=is_label,
             known_as=f"IF({is_student}, coalesce(target, text), NULL)",
-            n_typos=f"IF({is_student}, coalesce(distance, 0), NULL)",
+            matched_by=f"IF({is_student}, coalesce(slip_kind, 'spelling'), NULL)",
         ),
     )
 
 
-def _told_apart(rows: DataFrame, sliced: bool) -> DataFrame:
-    """Add ``namesake_no``, ``is_retake`` and ``is_uncertain`` to rows numbered within their tab."""
+def _typos(spellings: DataFrame) -> DataFrame:
+    """Each rare spelling with the students' names that it may be a typo of.
+
+    A slip takes the place of the student's own row. So a spelling that shares a sheet with the near
+    name is taken for the same student only if it is a single typo away.
+    """
+    candidates = near_texts(spellings, ["section_id"], MAX_TYPOS)
+    for role in ("probe", "target"):
+        seen = spellings.selectExpr("section_id", f"text AS {role}", f"sheets AS {role}_sheets")
+        candidates = candidates.join(seen, ["section_id", role])
+    return candidates.selectExpr(
+        "section_id",
+        "probe AS text",
+        "target",
+        "distance",
+        *named(shares_a_sheet="arrays_overlap(probe_sheets, target_sheets)", slip_kind="'typo'"),
+    ).where("distance = 1 OR NOT shares_a_sheet")
+
+
+def _short_forms(spellings: DataFrame, n_sheets: int) -> DataFrame:
+    """Each rare lone word that is the first or last name of one student missing from its sheet.
+
+    Students are reduced to the lowest and highest such name, so a common name makes no pairs.
+    """
+    missed_sheets = f"explode(array_except(sequence(0, {n_sheets - 1}), sheets)) AS sheet_no"
+    outer_words = array(f"substring_index(target, ' ', {end})" for end in (1, -1))
+    absentees = (
+        spellings.where("is_target AND contains(text, ' ')")
+        .selectExpr("section_id", "text AS target", missed_sheets)
+        .selectExpr("*", f"explode({outer_words}) AS text")
+        .groupBy("section_id", "text", "sheet_no")
+        .agg(*measures(lowest="min(target)", highest="max(target)"))
+    )
+    return (
+        spellings.where("NOT is_target AND NOT contains(text, ' ')")
+        .selectExpr("section_id", "text", "explode(sheets) AS sheet_no")
+        .join(absentees, ["section_id", "text", "sheet_no"])
+        .groupBy("section_id", "text")
+        .agg(*measures(target="min(lowest)", highest="max(highest)"))
+        .where("target = highest")
+        .selectExpr(
+            "* EXCEPT (highest)",
+            *named(distance="0", shares_a_sheet="false", slip_kind="'short_form'"),
+        )
+    )
+
+
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Add ``namesake_no``, ``is_retake`` and ``is_uncertain`` to the rows of repeated names."""
+    sliced = ordered.has_large_group(rows, _NAME)
+    rows = ordered.with_running(
+        rows,
+        [*_NAME, "sheet_kind", "tab"],
+        ["row_no"],
+        sliced=sliced,
+        n_above=ordered.sum_before("1"),
+        n_on_tab=ordered.group_sum("1"),
+    )
     shared_names = (
         rows.where("n_above > 0 AND sheet_no IS NOT NULL")
         .groupBy(*_NAME, "n_above")
@@ -191,14 +238,14 @@ def _told_apart(rows: DataFrame, sliced: bool) -> DataFrame:
         .agg(*measures(n_students="max(n_above) + 1"))
     )
     rows = join_salted(rows, shared_names, _NAME, spread_by="tab, row_no", how="left")
-    rows = rows.selectExpr("*", "n_above >= coalesce(n_students, 1) AS is_retake")
-    alone = rows.where("n_students IS NULL").selectExpr("*", "1 namesake_no", "false is_uncertain")
+    rows = materialize(rows.selectExpr("*", "n_above >= coalesce(n_students, 1) AS is_retake"))
+    alone = rows.where("n_students IS NULL").selectExpr("*", *_WITHOUT_NAMESAKE)
     return stack([alone, _seated_namesakes(rows.where("n_students IS NOT NULL"), sliced)])
 
 
 def _seated_namesakes(rows: DataFrame, sliced: bool) -> DataFrame:
     """Namesakes keep their order on a tab that lists them all; other rows go by usual position."""
-    rows = materialize(rows.selectExpr("*", "is_retake OR n_on_tab < n_students AS is_uncertain"))
+    rows = rows.selectExpr("*", "is_retake OR n_on_tab < n_students AS is_uncertain")
     seats = (
         rows.where("NOT is_uncertain")
         .groupBy(*_NAME, "n_above")

@@ -77,7 +77,7 @@ def compare_policies(book: Gradebook, baseline: Policy, others: Sequence[Policy]
     }
     return (
         reports.term_marks(book, 1)
-        .join(coursework.drop_passes(book), list(STUDENT), "left")
+        .join(coursework.tallied_coursework(book), list(STUDENT), "left")
         .selectExpr(*STUDENT, *named(overalls=array(map(overall, policies))))
         .selectExpr("*", "posexplode_outer(overalls) AS (place, policy_overall)")
         .selectExpr(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from chalkline.functions.numeric import ratio, snapped
+from chalkline.functions.numeric import interpolated, ratio, snapped
 from chalkline.functions.sql import measures, named
 from chalkline.markets import links as market_links
 from chalkline.markets import observations, shocks
@@ -75,8 +75,11 @@ def demand_system(
     tell them apart; all its links of a kind then enter as their mean price, and
     ``related_market_id`` is null.
 
-    There is one row per market and price, with a standard error and a 95% interval.
-    ``group_elasticity`` pools the group's instrumented estimates for that ``relation``.
+    There is one row per market and price. ``elasticity``, its standard error and its 95% interval
+    rest on that market's months alone, and can be wild where events barely moved the price, as a
+    low ``first_stage_f`` shows. ``shrunk_elasticity`` is the figure to use: it leans on the mean of
+    all markets as far as the market's own evidence is weak. ``group_elasticity`` pools the group's
+    instrumented estimates for that ``relation``.
     """
     spark = reports.sparkSession
     steps = materialize(log_steps(reports, events))
@@ -92,11 +95,7 @@ def demand_system(
     grouped = estimates.join(groups, "market_id", "left").selectExpr(
         "coalesce(group_id, market_id) AS group_id", *estimates.columns
     )
-    grouped = materialize(grouped)
-    pooled = _pooled_by_group(grouped)
-    return join_salted(
-        grouped, pooled, ["group_id", "relation"], spread_by="market_id", how="left"
-    ).selectExpr(*grouped.columns, "group_elasticity", "group_std_error")
+    return _with_pooled_estimates(materialize(grouped))
 
 
 def _equation_terms(steps: DataFrame, links: DataFrame, max_separate_prices: int) -> DataFrame:
@@ -147,14 +146,41 @@ def _equation_terms(steps: DataFrame, links: DataFrame, max_separate_prices: int
     return stack([own, related])
 
 
-def _pooled_by_group(estimates: DataFrame) -> DataFrame:
-    """A precision-weighted mean whose error also reflects how much the markets disagree."""
-    weighted = estimates.where("is_instrumented AND std_error > 0").selectExpr(
-        "*", "pow(std_error, -2) AS weight"
+def _with_pooled_estimates(estimates: DataFrame) -> DataFrame:
+    """Weigh each estimate by its own error plus the real spread between markets.
+
+    That spread is measured per relation (DerSimonian and Laird, "Meta-Analysis in Clinical Trials",
+    1986). There are four relations, so the tables with a row for each are broadcast.
+    """
+    judged = estimates.selectExpr(
+        "*", "IF(is_instrumented AND std_error > 0, pow(std_error, -2), NULL) AS precision"
+    )
+    total = "sum(precision)"
+    scatter = f"sum(precision * pow(elasticity, 2)) - pow(sum(precision * elasticity), 2) / {total}"
+    beyond_chance = f"{scatter} - (count(precision) - 1)"
+    scale = f"{total} - sum(precision * precision) / {total}"
+    spread = f"IF(count(precision) > 1, greatest(0D, try_divide({beyond_chance}, {scale})), 0D)"
+    spreads = judged.groupBy("relation").agg(*measures(spread=spread))
+    weighted = judged.join(spreads.hint("broadcast"), "relation").selectExpr(
+        "*", "1 / (1 / precision + spread) AS weight"
     )
-    mean = "sum(weight * elasticity) / sum(weight)"
-    disagreement = f"sum(weight * elasticity * elasticity) - sum(weight) * pow({mean}, 2)"
-    inflation = f"greatest(1, try_divide({disagreement}, count(*) - 1))"
-    return weighted.groupBy("group_id", "relation").agg(
-        *measures(group_elasticity=mean, group_std_error=f"sqrt({inflation} / sum(weight))")
+
+    def pooled(name: str, *key: str) -> DataFrame:
+        mean, error = "sum(weight * elasticity) / sum(weight)", "pow(sum(weight), -0.5D)"
+        figures = {f"{name}_elasticity": mean, f"{name}_std_error": error}
+        return weighted.groupBy(*key).agg(*measures(**figures))
+
+    group = ["group_id", "relation"]
+    trust = "coalesce(spread * weight, 0D)"
+    variance = f"(1 - {trust}) * spread + pow((1 - {trust}) * overall_std_error, 2)"
+    shrunk = interpolated("overall_elasticity", "coalesce(elasticity, 0D)", trust)
+    return (
+        join_salted(weighted, pooled("group", *group), group, spread_by="market_id")
+        .join(pooled("overall", "relation").hint("broadcast"), "relation")
+        .selectExpr(
+            *estimates.columns,
+            *named(shrunk_elasticity=shrunk, shrunk_std_error=f"sqrt({variance})"),
+            "group_elasticity",
+            "group_std_error",
+        )
     )

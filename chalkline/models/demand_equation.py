@@ -24,6 +24,7 @@ _COLUMNS = pa.schema(
         "std_error": pa.float64(),
         "ci_low": pa.float64(),
         "ci_high": pa.float64(),
+        "first_stage_f": pa.float64(),
     }
 )
 SCHEMA = from_arrow_schema(_COLUMNS)
@@ -71,7 +72,7 @@ def fit(rows: pa.Table) -> pa.Table:
         [np.ones(len(months)), np.sin(angle), np.cos(angle), by_month("demand")[:, own]]
     )
     instruments = np.column_stack([np.where(is_pushed, pushes, steps)[:, places], costs])
-    slopes, errors, margins = _two_stage(
+    slopes, errors, margins, strengths = _two_stage(
         by_month("quantity_step")[:, own], steps[:, places], instruments, controls
     )
     values = [
@@ -83,7 +84,7 @@ def fit(rows: pa.Table) -> pa.Table:
         is_pushed[places],
         *(
             pa.array(numbers, from_pandas=True)
-            for numbers in (slopes, errors, slopes - margins, slopes + margins)
+            for numbers in (slopes, errors, slopes - margins, slopes + margins, strengths)
         ),
     ]
     return pa.table(values, schema=_COLUMNS)
@@ -91,8 +92,8 @@ def fit(rows: pa.Table) -> pa.Table:
 
 def _two_stage(
     outcome: np.ndarray, prices: np.ndarray, instruments: np.ndarray, controls: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each price's coefficient, standard error and 95% margin; NaN where it is not identified."""
+) -> tuple[np.ndarray, ...]:
+    """Each price's coefficient, standard error, 95% margin and first-stage F; NaN if undefined."""
     explained = _basis(controls)
     outcome, prices, instruments = (
         values - explained @ (explained.T @ values) for values in (outcome, prices, instruments)
@@ -101,14 +102,19 @@ def _two_stage(
     led = pushed.T @ prices
     spare = len(outcome) - explained.shape[1] - prices.shape[1]
     if spare < MIN_SPARE_MONTHS or np.abs(led).max(initial=0) < 1e-9:
-        return (np.full(prices.shape[1], np.nan),) * 3
+        return (np.full(prices.shape[1], np.nan),) * 4
 
     solver = np.linalg.pinv(led, rcond=1e-7)
     slopes = solver @ (pushed.T @ outcome)
     variance = np.sum((outcome - prices @ slopes) ** 2) / spare
     identified = np.where(np.isclose(np.diag(solver @ led), 1), 1, np.nan)
     errors = np.sqrt(variance * np.sum(solver**2, axis=1)) * identified
-    return slopes * identified, errors, errors * _student_975(spare)
+
+    unexplained = np.sum((prices - pushed @ led) ** 2, axis=0)
+    degrees = len(outcome) - explained.shape[1] - pushed.shape[1]
+    unexplained[unexplained < 1e-18] = np.nan
+    strengths = degrees * np.mean(led**2, axis=0) / unexplained
+    return slopes * identified, errors, errors * _student_975(spare), strengths
 
 
 def _basis(matrix: np.ndarray) -> np.ndarray:

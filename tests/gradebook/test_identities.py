@@ -49,7 +49,7 @@ def test_a_tie_goes_to_the_first_name_as_typed_and_sections_never_mix(spark):
 
 
 def test_rows_get_the_id_of_the_student_who_is_behind_them(cramped):
-    typos = {1: "Lena Marhs", 2: "LENA  MARSH", 3: "Marsh, Lena", 4: "Lena Mars"}
+    typos = {1: "Lena Marhs", 2: "LENA  MARSH", 3: "Marsh, Lena", 4: "Lena Mars", 5: "Lena"}
     truth = {}
     for number, tab in enumerate(TABS):
         truth[tab, 10] = (typos.get(number, "Lena Marsh"), "Lena")
@@ -81,6 +81,20 @@ def test_rows_get_the_id_of_the_student_who_is_behind_them(cramped):
         assert row.student_id == found[place].student_id
 
 
+def test_a_lone_name_goes_to_a_student_only_if_just_one_could_be_meant(spark):
+    rows = tab_rows(TABS[:4], dict.fromkeys(["Kim Oak", "Kim Elder", "Solo"], [1] * 4))
+    rows += tab_rows(TABS[4:5], dict.fromkeys(["Kim", "Solo"], [1]))
+    rows += tab_rows(TABS[5:6], dict.fromkeys(["Oak", "Kim Elder", "Elder"], [1]))
+    found = identities.student_ids(gradebook(spark, assessment_rows=rows))
+    lone = {row[:] for row in found.select("student_name", "known_as", "matched_by").collect()}
+    assert {match for match in lone if " " not in match[0]} == {
+        ("Oak", "kim oak", "short_form"),
+        ("Kim", "kim", "spelling"),
+        ("Elder", "elder", "spelling"),
+        ("Solo", "solo", "spelling"),
+    }
+
+
 def test_every_messy_row_is_resolved_once_and_within_its_section(spark, messy, messy_data):
     resolved = resolve_student_identities(spark, messy_data)
     rows = keyed(resolved, "section_id", "sheet_kind", "tab", "row_no").values()

@@ -19,6 +19,7 @@ from tests.support.tables import frame
 
 TRUE_ELASTICITY = {"own": -1.2, "substitute": 0.5, "complement": -0.4}
 N_MARKETS = 120
+N_QUIET_MARKETS = 10
 
 
 def naive_bayes(examples):
@@ -65,11 +66,13 @@ def economy(spark):
     """A made-up ring of markets, each with a substitute on one side and a complement on the other.
 
     Unseen swings in demand raise price and quantity together, which misleads a plain regression.
+    The first few markets have a single supply event, which is too little to go by.
     """
     random, shape = np.random.default_rng(11), (N_MARKETS, 48)
     markets, months = np.arange(N_MARKETS), np.arange(1, 49)
     partners = {"substitute": markets ^ 1, "complement": (((markets + 1) ^ 1) - 1) % N_MARKETS}
     shifts = dict(zip(("taste", "technology"), random.integers(-1, 2, (2, *shape)), strict=True))
+    shifts["technology"][:N_QUIET_MARKETS] = months == 9
     swings = 0.04 * shifts["taste"] + 0.05 * np.sin(months * np.pi / 6)
     swings = swings + random.normal(0, 0.04, shape)
     price_steps = swings / 2 - 0.08 * shifts["technology"] + random.normal(0, 0.01, shape)
@@ -116,6 +119,12 @@ def test_the_demand_system_recovers_the_true_elasticities_with_honest_intervals(
     assert (ring.elasticity - truth).abs().median() < 0.1
     assert (ring.group_elasticity - truth).abs().max() < 0.05
 
+    assert (ring.shrunk_elasticity - truth).abs().max() < 0.15
+    assert (ring.elasticity - truth).abs().max() > 0.5
+    own = ring[ring.relation == "own"]
+    quiet, eventful = own.first_stage_f.groupby(own.market_id >= N_QUIET_MARKETS).median()
+    assert quiet < 10 < eventful
+
 
 def test_a_market_with_too_many_links_pools_their_prices(economy):
     fits = demand.demand_system(*economy, max_separate_prices=1).toArrow().to_pandas()

@@ -31,9 +31,13 @@ def on_messy_data(request, cramped, messy_data):
 
 
 @pytest.fixture(scope="module")
-def on_no_data(request, cramped, tmp_path_factory):
-    folder = write_folder(tmp_path_factory.mktemp("empty"), {})
-    with results_over(request, cramped, folder) as results:
+def no_data(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module")
+def on_no_data(request, cramped, no_data):
+    with results_over(request, cramped, no_data) as results:
         yield results
 
 
@@ -50,6 +54,9 @@ def test_messy_data_with_sliced_groups_and_no_broadcast(name, on_messy_data, mes
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(name, on_no_data):
-    expected = [{"n_students": 0, "n_stable": 0}] if name == "count_stable_rows" else []
-    assert on_no_data[name].result().to_pylist() == expected
+def test_empty_tables(name, on_no_data, no_data):
+    result = on_no_data[name].result()
+    if name in STATED:
+        assert_matches_sql(result, no_data, name)
+    else:
+        assert result.num_rows == 0
