@@ -34,9 +34,7 @@ SHEET_TABS = {"classwork": "Classwork", "homework": "Homework"}
 
 TERM1_CLOSE = datetime(2025, 2, 1)
 
-EDIT_ORDER = "struct(edited_at, edit_id)"
 NEW_VALUE = "IF(is_removal, NULL, new_value)"
-NEW_SCORE = capped(NEW_VALUE, CURRENT.score_cap)
 
 _ON_COURSEWORK = one_of("tab", SHEET_TABS.values())
 
@@ -56,12 +54,13 @@ def mislabelled_edits(edits: DataFrame, syllabus: Syllabus) -> DataFrame:
     return rejected(edits.where(_ON_COURSEWORK), {"invalid_label": f"{label_kind} = 'invalid'"})
 
 
-def assessment_edits(edits: DataFrame, items: Sequence[Assessment]) -> DataFrame:
+def assessment_edits(
+    edits: DataFrame, items: Sequence[Assessment], cap: float | None = CURRENT.score_cap
+) -> DataFrame:
     """The edits of a student's score on the given tabs, with the ``score`` that each leaves."""
     usable = student_rows(edits, items).where("column_label = 'score'")
-    return usable.selectExpr(
-        *SCORE_KEY, "edit_id", "edited_at", "received_at", "is_removal", *named(score=NEW_SCORE)
-    )
+    kept = (*SCORE_KEY, "edit_id", "edited_at", "received_at", "is_removal")
+    return usable.selectExpr(*kept, *named(score=capped(NEW_VALUE, cap)))
 
 
 def unusable_assessment_edits(edits: DataFrame, catalog: Catalog) -> DataFrame:
@@ -97,13 +96,6 @@ def last_edits(edits: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_key(edits, key, ["edited_at DESC", "edit_id DESC"])
 
 
-def newer_than(edits: DataFrame, applied: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's last edit, unless ``applied`` holds that one or a later one for the key."""
-    stamps = applied.where("edit_id IS NOT NULL").selectExpr(*key, f"{EDIT_ORDER} AS _applied")
-    compared = last_edits(edits, key).join(stamps, list(key), "left")
-    return compared.where(f"_applied IS NULL OR {EDIT_ORDER} > _applied").drop("_applied")
-
-
 def patches(cells: DataFrame) -> DataFrame:
     """Each student's ``patch``: a map from header to new cell.
 
@@ -180,7 +172,7 @@ def changes_since(book: Gradebook, edits: DataFrame, term: int, close: datetime)
 
 
 def corrected_rows(rows: DataFrame, edits: DataFrame) -> DataFrame:
-    """Assessment rows with ``assessment_edits`` applied: changed, added or withdrawn."""
+    """Assessment rows with uncapped ``assessment_edits`` applied: changed, added or withdrawn."""
     deciding = last_edits(edits, SCORE_KEY)
     untouched = rows.join(deciding, list(SCORE_KEY), "left_anti")
     rewritten = deciding.where("NOT is_removal").selectExpr(*SCORE_KEY, "0L AS row_no", "score")
@@ -201,7 +193,7 @@ def corrected_book(book: Gradebook, edits: DataFrame) -> Gradebook:
 
     To see it as it was known on some day, pass only the edits received by then.
     """
-    of_scores = assessment_edits(edits, list(book.catalog))
+    of_scores = assessment_edits(edits, list(book.catalog), cap=None)
     return book.replacing(
         assessment_rows=corrected_rows(book.assessment_rows, of_scores),
         classwork_sheets=corrected_sheet(book, edits, "classwork"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.functions.sql import literal, named, quoted
 from chalkline.gradebook import assessments, corrections, reports, sheets
 from chalkline.gradebook.book import IS_SHEET_STUDENT, IS_TOTALS_ROW, SCORE_KEY, STUDENT, Gradebook
+from chalkline.gradebook.policy import CURRENT, Policy
 from chalkline.jobs.reports import report_table
 from chalkline.operators.ordered import has_large_group
 from chalkline.operators.rows import stack
@@ -47,29 +48,26 @@ def arrival_batches(
 def merge_assessment_edits(
     spark: SparkSession, source: str, output: str, n_batches: int = 3
 ) -> DataFrame:
-    """Merge regrades, late entries and withdrawals into the stored assessment scores.
-
-    A withdrawn row stays behind as a marker, so that an older edit arriving later cannot revive it.
-    """
+    """Merge regrades, late entries and withdrawals into the stored assessment scores."""
     book, edits = Gradebook.read(spark, source), read_table(spark, source, "score_edits")
     items = list(book.catalog)
-    scores = StoredTable(spark, f"{output}/assessment_scores", SCORE_KEY)
+    scores = StoredTable(spark, f"{output}/corrected_scores", SCORE_KEY)
+    ledger = StoredTable(spark, f"{output}/last_score_edits", SCORE_KEY)
     quarantine = StoredTable(spark, f"{output}/unusable_assessment_edits", ["edit_id"])
 
     def merge() -> None:
         if not scores.exists():
-            unedited = named(edit_id="CAST(NULL AS BIGINT)", edited_at=_NO_TIME, is_removal="false")
+            unedited = "CAST(NULL AS BIGINT) AS last_edit_id"
             from_sheets = assessments.counted_scores(book.assessment_rows, items)
-            scores.replace(from_sheets.selectExpr(*SCORE_KEY, *unedited, "score"))
+            scores.replace(from_sheets.selectExpr(*SCORE_KEY, "score", unedited))
         for bookmark, batch in arrival_batches(edits, n_batches, scores.bookmark()):
-            usable = corrections.assessment_edits(batch, items).drop("received_at")
-            changes = corrections.newer_than(usable, scores.read(), SCORE_KEY)
-            scores.upsert(changes, bookmark=bookmark)
+            deciding = _record_last_edits(ledger, corrections.assessment_edits(batch, items))
+            changes = deciding.selectExpr(*SCORE_KEY, "score", "edit_id last_edit_id", "is_removal")
+            scores.upsert(changes, delete_flag="is_removal", bookmark=bookmark)
 
     unusable = corrections.unusable_assessment_edits(edits, book.catalog)
     run_together(spark, merge, lambda: quarantine.upsert(unusable))
-    live = scores.read().where("NOT is_removal")
-    return live.selectExpr(*SCORE_KEY, "score", "edit_id AS last_edit_id")
+    return scores.read()
 
 
 def merge_classwork_edits(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -82,15 +80,17 @@ def merge_homework_edits(spark: SparkSession, source: str, output: str) -> DataF
     return _merge_cell_edits(spark, source, output, "homework")
 
 
-def regrade_edited_students(spark: SparkSession, source: str, output: str) -> DataFrame:
+def regrade_edited_students(
+    spark: SparkSession, source: str, output: str, policy: Policy = CURRENT
+) -> DataFrame:
     """Bring the stored first-term report up to date with assessment edits; return who changed.
 
     A grade depends only on the student's own rows and the section's homework totals, so only the
-    rows of students with an edit are graded again.
+    rows of students with an edit are graded again. ``policy`` must be that of the stored report.
     """
     book = Gradebook.read(spark, source)
     feed = read_table(spark, source, "score_edits")
-    edits = corrections.assessment_edits(feed, book.catalog.of(1))
+    edits = corrections.assessment_edits(feed, book.catalog.of(1), cap=None)
     edited = materialize(edits.select(*STUDENT).distinct())
     report = report_table(spark, output, "term1")
 
@@ -99,7 +99,7 @@ def regrade_edited_students(spark: SparkSession, source: str, output: str) -> Da
 
     def stored_grades() -> DataFrame:
         if not report.exists():
-            report.replace(reports.term1_grades(book))
+            report.replace(reports.term1_grades(book, policy))
         return report.read_within(edited)
 
     def corrected_grades() -> DataFrame:
@@ -111,7 +111,7 @@ def regrade_edited_students(spark: SparkSession, source: str, output: str) -> Da
                 [homework.where(IS_TOTALS_ROW), of_edited(homework.where(IS_SHEET_STUDENT))]
             ),
         )
-        return materialize(reports.term1_grades(corrected))
+        return materialize(reports.term1_grades(corrected, policy))
 
     old, new = run_together(spark, stored_grades, corrected_grades)
     change_list = StoredTable(spark, f"{output}/grade_changes", STUDENT)
@@ -148,30 +148,37 @@ def keep_score_history(
     return history.read()
 
 
+def _record_last_edits(ledger: StoredTable, edits: DataFrame) -> DataFrame:
+    """Note and return the last edit ever seen for each key that ``edits`` touch.
+
+    Removals are noted too, so an older edit that arrives late neither overwrites nor revives a row.
+    """
+    if ledger.exists():
+        edits = stack([edits, ledger.read_within(edits.select(*ledger.key).distinct())])
+    return ledger.upsert(corrections.last_edits(edits, ledger.key))
+
+
 def _merge_cell_edits(spark: SparkSession, source: str, output: str, sheet_kind: str) -> DataFrame:
-    """A second table holds each edited cell's last edit, which an older one cannot displace."""
     book, edits = Gradebook.read(spark, source), read_table(spark, source, "score_edits")
     items = book.items(sheet_kind)
-    sheet = StoredTable(spark, f"{output}/{sheet_kind}", STUDENT)
-    edited = StoredTable(spark, f"{output}/edited_{sheet_kind}_cells", [*STUDENT, "column_label"])
+    sheet = StoredTable(spark, f"{output}/corrected_{sheet_kind}", STUDENT)
+    ledger = StoredTable(spark, f"{output}/last_{sheet_kind}_edits", [*STUDENT, "column_label"])
     quarantine = StoredTable(spark, f"{output}/unusable_{sheet_kind}_edits", ["edit_id"])
-    usable = corrections.cell_edits(edits, book, sheet_kind)
-
-    def start_sheet() -> None:
-        if not sheet.exists():
-            cells = [quoted(item.column) for item in items]
-            students = sheets.counted_rows(book.sheet(sheet_kind))
-            sheet.replace(students.selectExpr(*STUDENT, "false AS is_new", *cells))
-
-    def record_cells() -> None:
-        applied = edited.read() if edited.exists() else usable.where("false")
-        edited.upsert(corrections.newer_than(usable, applied, edited.key))
-
-    unusable = corrections.unusable_cell_edits(edits, book, sheet_kind)
-    run_together(spark, start_sheet, record_cells, lambda: quarantine.upsert(unusable))
-    patches = corrections.patches(edited.read_within(usable.select(*STUDENT).distinct()))
-    patched = patches.join(sheet.read(), list(STUDENT), "left").selectExpr(
-        *STUDENT, "coalesce(is_new, true) AS is_new", *corrections.patched_cells(items)
+
+    def stored_rows() -> DataFrame:
+        if sheet.exists():
+            return sheet.read()
+        cells = [quoted(item.column) for item in items]
+        students = sheets.counted_rows(book.sheet(sheet_kind))
+        return sheet.replace(students.selectExpr(*STUDENT, "false AS is_new", *cells))
+
+    rows, deciding, _ = run_together(
+        spark,
+        stored_rows,
+        lambda: _record_last_edits(ledger, corrections.cell_edits(edits, book, sheet_kind)),
+        lambda: quarantine.upsert(corrections.unusable_cell_edits(edits, book, sheet_kind)),
     )
-    sheet.upsert(patched)
+    edited = corrections.patches(deciding).join(rows, list(STUDENT), "left")
+    is_new = "coalesce(is_new, true) AS is_new"
+    sheet.upsert(edited.selectExpr(*STUDENT, is_new, *corrections.patched_cells(items)))
     return sheet.read()

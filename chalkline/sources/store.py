@@ -39,7 +39,7 @@ class _Commit:
 
 
 class StoredTable:
-    """A table with one row per ``key``, whose columns are never null.
+    """A table with one row per ``key``. The key's columns must not be null.
 
     ``bucket_by`` names a ``bigint`` column whose values ``lookup`` should find quickly. Its hash
     picks one of a fixed number of folders, because a folder per value would mean millions of tiny
@@ -102,15 +102,17 @@ class StoredTable:
         return self._scan([self._commit(rows, "full", folders, buckets, bookmark)]).drop("_bucket")
 
     def upsert(
-        self, rows: DataFrame, *, delete_when: str = "false", bookmark: str | None = None
+        self, rows: DataFrame, *, delete_flag: str | None = None, bookmark: str | None = None
     ) -> DataFrame:
-        """Insert or update ``rows`` by key, but delete the keys of those matching ``delete_when``.
+        """Insert or update ``rows`` by key, but delete those whose ``delete_flag`` column is true.
 
         Only these rows are written, and repeating the call changes nothing. Returns them as
         stored, so that a caller can go on with them without computing them again.
         """
-        changes = rows.selectExpr("*", *named(_deleted=f"({delete_when}) IS TRUE"))
-        return self._add_delta(changes, bookmark)
+        if delete_flag is None:
+            return self._add_delta(rows.selectExpr("*", "false AS _deleted"), bookmark)
+        flagged = rows.selectExpr("*", f"{delete_flag} IS TRUE AS _deleted")
+        return self._add_delta(flagged.drop(delete_flag), bookmark)
 
     def replace_within(self, scope: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` all that the table holds within ``scope``, deleting the rest there."""

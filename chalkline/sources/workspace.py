@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +22,14 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _CHOOSING_FOLDER:
-        if context.getCheckpointDir() is None:
-            if not configured and not is_local(spark):
+        in_use = context.getCheckpointDir()
+        if configured:
+            if in_use is None or urlsplit(configured).path not in in_use:
+                context.setCheckpointDir(configured)
+        elif in_use is None:
+            if not is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder all executors can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="chalkline-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="chalkline-"))
     return configured or context.getCheckpointDir()
 
 

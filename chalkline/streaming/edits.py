@@ -36,11 +36,11 @@ def keep_current_cells(edits: DataFrame, output: str, every: str | None = None)
     faults = {"no_student": "student_name IS NULL", "no_column": "column_label IS NULL"}
     run_flows(
         output,
-        Flow("current_cells", latest, lambda batch: cells.upsert(batch, delete_when="is_removal")),
+        Flow("current_cells", latest, lambda batch: cells.upsert(batch, delete_flag="is_removal")),
         quarantine_flow(edits, faults, output, "rejected_edits", "edit_id"),
         every=every,
     )
-    return cells.read().drop("is_removal")
+    return cells.read()
 
 
 def keep_quiz_standings(
@@ -56,7 +56,7 @@ def keep_quiz_standings(
     standings = StoredTable(spark, f"{output}/quiz_standings", STUDENT)
     if not standings.exists():
         marks = sheet_marks.replace(assessments.mark_book(book.assessment_rows, quizzes))
-        standings.replace(_quiz_standings(marks, catalog).where("on_roster"))
+        standings.replace(_quiz_standings(marks, catalog).where("NOT is_off").drop("is_off"))
 
     last_edits, corrected = {}, {}
     for quiz in quizzes:
@@ -71,12 +71,12 @@ def keep_quiz_standings(
     def regrade(batch: DataFrame) -> None:
         marks = batch.join(sheet_marks.read(), list(STUDENT), "left")
         marks = marks.selectExpr(*STUDENT, *named(**corrected))
-        standings.upsert(_quiz_standings(marks, catalog), delete_when="NOT on_roster")
+        standings.upsert(_quiz_standings(marks, catalog), delete_flag="is_off")
 
     by_student = corrections.assessment_edits(edits, quizzes).groupBy(*STUDENT)
     edited = by_student.agg(*measures(**last_edits))
     run_flows(output, Flow("quiz_standings", edited, regrade), every=every)
-    return standings.read().drop("on_roster")
+    return standings.read()
 
 
 def keep_edit_activity(edits: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -149,12 +149,13 @@ def keep_marking_sessions(edits: DataFrame, output: str, every: str | None = Non
 
 
 def _quiz_standings(marks: DataFrame, catalog: Catalog) -> DataFrame:
+    """The standings from a mark book; ``is_off`` marks the students who are off the roster."""
     return marks.selectExpr(
         *STUDENT,
         *named(
             first_dropped=assessments.first_quiz_dropped(catalog),
             ytd_quiz=assessments.term1_quiz_means(catalog)["ytd_quiz"],
-            on_roster=catalog.first(1, "quiz").listed,
+            is_off=f"NOT {catalog.first(1, 'quiz').listed}",
         ),
     )
 

@@ -78,15 +78,12 @@ def keep_monthly_figures(reports: DataFrame, output: str, every: str | None = No
             "last.quantity",
             "last.price * last.quantity AS revenue",
             "n_reports",
+            f"({IS_VALID_REPORT}) IS NOT TRUE AS is_void",
         )
     )
-
-    def revise(batch: DataFrame) -> None:
-        figures.upsert(batch, delete_when=f"({IS_VALID_REPORT}) IS NOT TRUE")
-
     run_flows(
         output,
-        Flow("monthly_figures", newest, revise),
+        Flow("monthly_figures", newest, lambda batch: figures.upsert(batch, delete_flag="is_void")),
         quarantine_flow(reports, REPORT_FAULTS, output, "invalid_reports", "report_id"),
         every=every,
     )

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from chalkline.gradebook.policy import Policy
 from chalkline.gradebook.syllabus import header_of
 from chalkline.jobs import corrections
 from chalkline.jobs.reports import report_table
@@ -13,6 +14,7 @@ from chalkline.plans.sheets import corrected_year_grades
 from tests.support.compare import assert_matches_sql, expected_table, stored
 from tests.support.crashes import crash
 from tests.support.tables import CELLS, TABS, Tables, add_file, write_folder
+from tests.support.worked_class import worked_class
 
 COURSEWORK = {"Classwork": "classwork_sheets", "Homework": "homework_sheets"}
 
@@ -61,6 +63,14 @@ def test_regrading_the_edited_equals_grading_afresh(spark, messy, messy_data, tm
         assert_matches_sql(report_table(spark, output, "term1").read(), by_hand, "term1_report")
 
 
+def test_regrading_follows_the_policy(spark, tmp_path, output):
+    bonus = {"edit_id": 1, "section_id": 1, "tab": TABS[7], "column_label": "score"}
+    bonus |= {"student_name": "Di Four", "new_value": 1.25, "is_removal": False}
+    source = write_folder(tmp_path / "source", worked_class() | {"score_edits": [bonus]})
+    changes = corrections.regrade_edited_students(spark, source, output, Policy(score_cap=None))
+    assert changes.collect() == [pytest.approx((1, "Di Four", "changed", 0.775, 0.825))]
+
+
 @pytest.mark.parametrize(
     ("job", "result"),
     [
@@ -85,9 +95,10 @@ def test_older_edits_may_arrive_last_and_all_may_arrive_again(
 
 
 def test_a_stopped_merge_resumes_and_accounts_for_every_edit(spark, messy, messy_data, output):
-    with crash("upsert", "assessment_scores", call_no=2, after_writing=True):
+    with crash("upsert", "last_score_edits", call_no=2, after_writing=True):
         corrections.merge_assessment_edits(spark, messy_data, output)
-    merged = corrections.merge_assessment_edits(spark, messy_data, output)
+    corrections.merge_assessment_edits(spark, messy_data, output)
+    merged = stored(spark, output, "corrected_scores")
     assert_matches_sql(merged, messy_data, "merge_assessment_edits")
 
     set_aside = stored(spark, output, "unusable_assessment_edits").collect()

@@ -34,8 +34,8 @@ def test_a_table_that_was_never_written_cannot_be_read(table):
 
 def test_upserts_insert_update_and_delete_before_and_after_compaction(table, rows):
     table.replace(rows((1, "a", 1), (1, "b", 1), (2, "a", 1)))
-    table.upsert(rows((1, "a", 2), (1, "b", 0), (3, "c", None)), delete_when="stock = 0")
-    table.upsert(rows((1, "a", 3), (9, "never there", 0)), delete_when="stock = 0")
+    for changes in ([(1, "a", 2), (1, "b", 0), (3, "c", None)], [(1, "a", 3), (9, "absent", 0)]):
+        table.upsert(rows(*changes).selectExpr("*", "stock = 0 AS is_out"), delete_flag="is_out")
     assert content(table) == [(1, "a", 3), (2, "a", 1), (3, "c", None)]
     assert table.lookup(1).collect() == [(1, "a", 3)]
     assert table.unused_folders() == []
