@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from chalkline.functions.sql import measures, named
 from chalkline.operators import kernels
-from chalkline.operators.joins import join_salted
+from chalkline.operators.joins import join_hot_salted, join_salted
 from chalkline.sources.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected ``edges`` (``a``, ``b``) with its component's lowest node.
 
-    Edges point from the higher node to the lower. In each step every node hooks onto its lowest
-    parent, skips to its grandparent, and hands its other edges up to the parents (Liu and Tarjan,
-    "Simple Concurrent Connected Components Algorithms", 2022), so a chain shrinks geometrically.
-    Between steps each task collapses the edges that it happens to hold, which saves most steps.
+    In each step every task collapses the edges that it happens to hold into stars, every node then
+    merges into the centre of one of its stars, and only the edges between merged nodes go on.
+    Centres are chosen by a hash, so the graph shrinks geometrically whatever its shape (Bögeholz
+    and others, "In-database Connected Component Analysis", 2020). The merges are then traced back.
     """
-    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    merges = []
     while True:
+        links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
         stars = links.distinct().mapInArrow(kernels.collapse_edges, "node bigint, parent bigint")
         stars = materialize(stars)
-        unsettled = materialize(_unsettled_nodes(stars))
-        if unsettled.isEmpty():
-            both_ends = "explode(array(node, parent)) AS node"
-            return stars.selectExpr(both_ends, "parent AS component").distinct()
-        links = _moved_up(stars, unsettled)
+        merged = materialize(_merged_into_centres(stars, seed=len(merges)))
+        merges.append(merged.drop("joins_stars"))
+        if merged.where("joins_stars").isEmpty():
+            return reduce(_traced_back, reversed(merges))
+        of_parents = merged.selectExpr("node AS parent", "component AS b")
+        edges = join_hot_salted(stars, of_parents, ["parent"], spread_by="node")
+        edges = edges.join(merged.selectExpr("node", "component AS a"), "node")
 
 
 def signed_reach(edges: DataFrame, max_hops: int) -> DataFrame:
@@ -71,19 +76,17 @@ def signed_reach(edges: DataFrame, max_hops: int) -> DataFrame:
     return reached
 
 
-def _unsettled_nodes(stars: DataFrame) -> DataFrame:
-    """The nodes with several parents, or with a parent and a child, and their lowest parent."""
-    ends = stars.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
-    is_unsettled = "min(parent) < max(parent) OR count(parent) BETWEEN 1 AND count(*) - 1"
-    nodes = ends.groupBy("node").agg(*measures(lowest="min(parent)", is_unsettled=is_unsettled))
-    return nodes.where("is_unsettled").drop("is_unsettled")
+def _merged_into_centres(stars: DataFrame, seed: int) -> DataFrame:
+    """A centre is its star's lowest node, so a component's lowest node always remains."""
+    members = stars.selectExpr("explode(array(node, parent)) AS node", "parent")
+    centre = f"min_by(parent, xxhash64(parent, {seed}))"
+    return members.groupBy("node").agg(
+        *measures(component=centre, joins_stars="min(parent) < max(parent)")
+    )
 
 
-def _moved_up(stars: DataFrame, unsettled: DataFrame) -> DataFrame:
-    above_parent = unsettled.selectExpr("node AS parent", "lowest AS grandparent")
-    edges = stars.join(unsettled, "node", "left")
-    edges = join_salted(edges, above_parent, ["parent"], spread_by="node", how="left")
-    ends = edges.selectExpr(
-        "IF(lowest < parent, lowest, node) AS a", "coalesce(grandparent, parent) AS b"
-    )
-    return ends.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+def _traced_back(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The nodes of an earlier step with the component in which their centre ended up."""
+    outcomes = later.selectExpr("node AS component", "component AS outcome")
+    traced = join_hot_salted(earlier, outcomes, ["component"], spread_by="node", how="left")
+    return materialize(traced.selectExpr("node", "coalesce(outcome, component) AS component"))

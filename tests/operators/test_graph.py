@@ -11,12 +11,12 @@ from tests.support.compare import keyed
 from tests.support.tables import typed_frame
 
 
-def test_components_of_a_long_chain_a_star_and_random_edges(cramped):
+def test_components_of_long_chains_a_star_and_random_edges(cramped):
     dice = Random(5)
-    chain = pairwise(dice.sample(range(400), 400))
+    chains = [*pairwise(dice.sample(range(400), 400)), *pairwise(range(500, 700))]
     star = [(2**40, leaf) for leaf in range(1000, 1300)]
     scattered = [(dice.randrange(-200, 0), dice.randrange(-200, 0)) for _ in range(110)]
-    edges = [*chain, *star, *scattered, *scattered, (7000, 7000)]
+    edges = [*chains, *star, *scattered, *scattered, (7000, 7000)]
     found = connected_components(typed_frame(cramped, "a bigint, b bigint", [*edges, (1, None)]))
     assert sorted(found.collect()) == sorted(components(edges).items())
 
