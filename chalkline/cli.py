@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from functools import wraps
 from pathlib import Path
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.gradebook.book import SCORE_KEY, STUDENT
 from chalkline.gradebook.policy import Policy, PolicyError
-from chalkline.jobs import corrections, ingest, live, markets, models, reports, school
+from chalkline.jobs import corrections, ingest, live, markets, models, reports, school, workbooks
 from chalkline.plans import all_queries
 from chalkline.session import build_session
 from chalkline.sources.exports import write_csv
 from chalkline.sources.store import StoredTable
+from chalkline.sources.tables import SchemaError
 
 
 def run_query(spark: SparkSession, source: str, output: str, name: str, csv: bool = False) -> None:
@@ -50,6 +52,7 @@ def _storing(job: Callable[..., DataFrame], table: str, key: Sequence[str]) -> C
 COMMANDS: dict[str, Callable[..., object]] = {
     "query": run_query,
     "export-table": export_table,
+    "import-workbooks": workbooks.import_workbooks,
     "term1": reports.publish_term1,
     "term2": reports.publish_term2,
     "year": reports.publish_year,
@@ -103,6 +106,7 @@ _OPTIONS = {
     "policy": {"type": _policy_file, "metavar": "JSON_FILE", "help": "the grading policy"},
     "strict_names": {"action": "store_true", "help": "stop on a name without exactly two parts"},
     "term1_from": {"metavar": "FOLDER", "help": "reuse the first-term report stored there"},
+    "model_from": {"metavar": "FOLDER", "help": "use the model stored there instead of training"},
     "regrade": {"type": int, "nargs": "+", "metavar": "SECTION", "help": "regrade just these"},
     "sections_per_wave": {"type": _count, "help": "how many sections to finish at a time"},
     "exported": {"required": True, "metavar": "FOLDER", "help": "the exported CSV tabs"},
@@ -129,14 +133,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command, logging each table that it stores. Unusable input ends it with a message."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     if command == "list":
         for name, query in all_queries().items():
             print(f"{name:28}{_summary(query)}")
-    else:
+        return
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("chalkline").setLevel(logging.INFO)
+    try:
         COMMANDS[command](build_session(), **arguments)
+    except (FileNotFoundError, SchemaError, PolicyError, reports.IrregularNameError) as error:
+        raise SystemExit(f"chalkline {command}: {error}") from error
 
 
 def _summary(function: Callable[..., object]) -> str:

@@ -1,4 +1,8 @@
-"""Training models on a data folder. Each job stores its model and returns its predictions."""
+"""Training models on a data folder. Each job stores its model and returns its predictions.
+
+``model_from`` names the output folder of an earlier run, whose model is then used without training.
+That is how last year's model rates this year's students, whose outcomes are not known yet.
+"""
 
 from __future__ import annotations
 
@@ -12,17 +16,27 @@ from chalkline.sources.tables import read_table
 
 
 def forecast_exams(
-    spark: SparkSession, source: str, output: str, policy: Policy = CURRENT
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = CURRENT,
+    model_from: str | None = None,
 ) -> DataFrame:
     """Learn exam scores from the term's work, and predict them for every student."""
-    return forecasts.forecast_exams(term1_grades(Gradebook.read(spark, source), policy), output)
+    term1 = term1_grades(Gradebook.read(spark, source), policy)
+    return forecasts.forecast_exams(term1, output, model_from)
 
 
 def forecast_risk(
-    spark: SparkSession, source: str, output: str, policy: Policy = CURRENT
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = CURRENT,
+    model_from: str | None = None,
 ) -> DataFrame:
     """Learn the risk of a low year grade from the first quarter, and rate every student."""
-    return forecasts.forecast_risk(year_grades(Gradebook.read(spark, source), policy), output)
+    year = year_grades(Gradebook.read(spark, source), policy)
+    return forecasts.forecast_risk(year, output, model_from)
 
 
 def impute_scores(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -37,6 +51,8 @@ def profile_students(
     return profiles.assign_profiles(term1_grades(Gradebook.read(spark, source), policy), output)
 
 
-def label_headlines(spark: SparkSession, source: str, output: str) -> DataFrame:
+def label_headlines(
+    spark: SparkSession, source: str, output: str, model_from: str | None = None
+) -> DataFrame:
     """Learn from analysts' labels what a headline describes, and label every event."""
-    return headlines.label_headlines(read_table(spark, source, "market_shocks"), output)
+    return headlines.label_headlines(read_table(spark, source, "market_shocks"), output, model_from)

@@ -1,4 +1,7 @@
-"""Forecasts of a student's exam score and of ending the year low. Whole sections are held out."""
+"""Forecasts of a student's exam score and of ending the year low. Whole sections are held out.
+
+Given ``model_from``, the output folder of an earlier run, the model stored there is used as it is.
+"""
 
 from __future__ import annotations
 
@@ -46,7 +49,7 @@ def risk_of_ending_low(model: StoredTable) -> str:
     return f"1 / (1 + exp(-{_linear_score(model)}))"
 
 
-def forecast_exams(term1: DataFrame, output: str) -> DataFrame:
+def forecast_exams(term1: DataFrame, output: str, model_from: str | None = None) -> DataFrame:
     """Fit exam scores to the term's work by least squares, and predict them for all students."""
     students = term1.selectExpr(
         *STUDENT, *named(is_held_out=is_held_out("section_id")), "exam", *EXAM_FEATURES
@@ -54,9 +57,10 @@ def forecast_exams(term1: DataFrame, output: str) -> DataFrame:
     students = materialize(students).dropna(subset=list(EXAM_FEATURES))
     examined = students.where("exam IS NOT NULL")
 
-    model = model_table(term1.sparkSession, output, "exam")
-    regression = LinearRegression(solver="normal")
-    _train(regression, examined.where("NOT is_held_out"), EXAM_FEATURES, "exam", model)
+    model = model_table(term1.sparkSession, model_from or output, "exam")
+    if not model_from:
+        regression = LinearRegression(solver="normal")
+        _train(regression, examined.where("NOT is_held_out"), EXAM_FEATURES, "exam", model)
 
     prediction = predicted_exam(model)
     report_held_out(
@@ -70,7 +74,7 @@ def forecast_exams(term1: DataFrame, output: str) -> DataFrame:
     return students.selectExpr(*STUDENT, "is_held_out", "exam", *named(predicted_exam=prediction))
 
 
-def forecast_risk(year: DataFrame, output: str) -> DataFrame:
+def forecast_risk(year: DataFrame, output: str, model_from: str | None = None) -> DataFrame:
     """Fit the odds of ending the year low to first-quarter grades, and rate all students."""
     students = year.selectExpr(
         *STUDENT,
@@ -81,9 +85,10 @@ def forecast_risk(year: DataFrame, output: str) -> DataFrame:
     students = materialize(students).dropna(subset=list(RISK_FEATURES))
     labelled = students.where("ended_low IS NOT NULL")
 
-    model = model_table(year.sparkSession, output, "risk")
-    regression = LogisticRegression(regParam=1e-4)
-    _train(regression, labelled.where("NOT is_held_out"), RISK_FEATURES, "ended_low", model)
+    model = model_table(year.sparkSession, model_from or output, "risk")
+    if not model_from:
+        regression = LogisticRegression(regParam=1e-4)
+        _train(regression, labelled.where("NOT is_held_out"), RISK_FEATURES, "ended_low", model)
 
     rated = students.selectExpr(
         *STUDENT, "is_held_out", "ended_low", *named(risk=risk_of_ending_low(model))

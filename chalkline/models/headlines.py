@@ -31,8 +31,11 @@ def model_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/headline_model", ["word"])
 
 
-def label_headlines(shocks: DataFrame, output: str) -> DataFrame:
-    """Train on the labelled events that are not held out, and predict a driver for every event."""
+def label_headlines(shocks: DataFrame, output: str, model_from: str | None = None) -> DataFrame:
+    """Train on the labelled events that are not held out, and predict a driver for every event.
+
+    Given ``model_from``, the output folder of an earlier run, the model stored there is used.
+    """
     events = (
         shocks.where("headline IS NOT NULL")
         .selectExpr("shock_id", "headline", f"IF({one_of('driver', DRIVERS)}, driver, NULL) driver")
@@ -44,8 +47,9 @@ def label_headlines(shocks: DataFrame, output: str) -> DataFrame:
         )
     )
     events = materialize(events)
-    model = model_table(shocks.sparkSession, output)
-    model.replace(word_counts(events.where("known_driver IS NOT NULL AND NOT is_held_out")))
+    model = model_table(shocks.sparkSession, model_from or output)
+    if not model_from:
+        model.replace(word_counts(events.where("known_driver IS NOT NULL AND NOT is_held_out")))
 
     labelled = materialize(predict(events, model.read()))
     report_held_out(

@@ -38,6 +38,12 @@ def read_csv(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> Da
     return reader.schema(schema_text(columns)).csv(folder)
 
 
+def read_list(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read a hand-kept CSV list with any line ends, failing on a wrong header or type."""
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    return reader.schema(schema_text(columns)).csv(path)
+
+
 def write_assessment_tabs(rows: DataFrame, folder: str) -> None:
     """Export assessment rows with one subfolder per tab title."""
     write_csv(rows.selectExpr("*", *named(title=_folder_name("tab"))), folder, filed_by="title")

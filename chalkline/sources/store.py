@@ -15,6 +15,7 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -28,6 +29,8 @@ from chalkline.operators.rows import first_per_key
 from chalkline.session import storage_buckets
 from chalkline.sources.workspace import Files
 
+_LOGGER = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -163,6 +166,7 @@ class StoredTable:
         commit = _Commit(uuid.uuid4().hex, rows.schema.jsonValue(), layout, buckets, bookmark)
         rows.write.parquet(f"{self.path}/data/{commit.folder}", partitionBy=folders or None)
         self._log.create(name, json.dumps(asdict(commit)))
+        _LOGGER.info("stored %s (%s)", self.path, name.removesuffix(".json"))
         return commit
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:

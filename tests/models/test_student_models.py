@@ -63,6 +63,14 @@ def test_held_out_exams_teach_nothing_and_one_training_row_is_enough(spark, outp
     assert with_none.head().predicted_exam is None
 
 
+def test_a_stored_model_predicts_for_students_who_have_no_exam_yet(spark, output):
+    last_year = [(1, str(n), n % 2, n % 3, n / 10, 0.1 + n / 20, None) for n in range(10)]
+    forecasts.forecast_exams(typed_frame(spark, REPORT, last_year), output)
+    this_year = typed_frame(spark, REPORT, [(1, "Ada One", 1, 1, 0.6, None, None)])
+    predicted = forecasts.forecast_exams(this_year, f"{output}-later", model_from=output)
+    assert predicted.head().predicted_exam == pytest.approx(0.4)
+
+
 def test_risk_ranks_as_well_as_the_first_quarter_and_is_calibrated(spark, medium_data, output):
     report = expected_table(medium_data, "year_report").to_pandas().dropna(subset="q1_overall")
     students = beside(report, models.forecast_risk(spark, medium_data, output))

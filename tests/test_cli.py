@@ -43,6 +43,12 @@ def test_a_term_is_graded_under_a_policy_file_and_exported(tmp_path, output):
     assert report.set_index("student_name").sem2_overall["Bo Two"] == 0.8
 
 
+@pytest.mark.usefixtures("spark")
+def test_unusable_input_ends_a_command_with_a_message(tmp_path, output):
+    with pytest.raises(SystemExit, match="chalkline live-cells: no feed at"):
+        cli.main(["live-cells", str(tmp_path), output])
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
