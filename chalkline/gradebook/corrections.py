@@ -26,6 +26,7 @@ from chalkline.gradebook.catalog import Assessment, Catalog
 from chalkline.gradebook.policy import CURRENT
 from chalkline.gradebook.syllabus import SheetItem, Syllabus
 from chalkline.operators import ordered
+from chalkline.operators.joins import join_salted
 from chalkline.operators.rows import first_per_key, rejected
 from chalkline.sources.workspace import materialize
 
@@ -174,7 +175,7 @@ def changes_since(book: Gradebook, edits: DataFrame, term: int, close: datetime)
 def corrected_rows(rows: DataFrame, edits: DataFrame) -> DataFrame:
     """Assessment rows with uncapped ``assessment_edits`` applied: changed, added or withdrawn."""
     deciding = last_edits(edits, SCORE_KEY)
-    untouched = rows.join(deciding, list(SCORE_KEY), "left_anti")
+    untouched = join_salted(rows, deciding, SCORE_KEY, spread_by="row_no", how="left_anti")
     rewritten = deciding.where("NOT is_removal").selectExpr(*SCORE_KEY, "0L AS row_no", "score")
     return untouched.selectExpr(*rewritten.columns).unionByName(rewritten)
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chalkline.functions.sql import literal, named
+from chalkline.operators.joins import join_salted
 from chalkline.operators.rows import first_per_key
 from chalkline.session import storage_buckets
 from chalkline.sources.workspace import Files
@@ -86,7 +87,12 @@ class StoredTable:
 
     def read_within(self, scope: DataFrame) -> DataFrame:
         """The rows that match a row of ``scope``, whose columns are some of the key's."""
-        return self.read().join(scope, scope.columns, "left_semi")
+        rest_of_key = ", ".join(column for column in self.key if column not in scope.columns)
+        if not rest_of_key:
+            return self.read().join(scope, self.key, "left_semi")
+        return join_salted(
+            self.read(), scope, scope.columns, spread_by=rest_of_key, how="left_semi"
+        )
 
     def lookup(self, value: int) -> DataFrame:
         """The rows whose ``bucket_by`` column equals ``value``, read from that value's folder."""

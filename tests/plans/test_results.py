@@ -1,4 +1,4 @@
-"""Every ready-made query against its statement in plain SQL."""
+"""Every ready-made query against its statement in plain SQL, or else against itself."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ import pytest
 from chalkline.plans import all_queries
 from chalkline.plans.sql import definitions
 from tests.support.background import names_needing, started
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import write_folder
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in definitions()]
+UNSTATED = [name for name in QUERIES if name not in STATED]
 
 
 def results_over(request, session, folder):
@@ -41,6 +42,21 @@ def on_no_data(request, cramped, no_data):
         yield results
 
 
+@pytest.fixture(scope="module")
+def on_two_layouts(request, spark, cramped, messy, messy_data, tmp_path_factory):
+    repeated = {
+        name: rows[::-1] + (rows[::3] if name not in ("linear_curves", "price_changes") else [])
+        for name, rows in messy.items()
+    }
+    other = write_folder(tmp_path_factory.mktemp("reordered"), repeated, n_files=3)
+
+    def on_both(name):
+        return QUERIES[name](spark, messy_data).toArrow(), QUERIES[name](cramped, other).toArrow()
+
+    with started(names_needing(request), on_both) as results:
+        yield results
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_sample_data(name, on_sample_data, small_data):
     assert_matches_sql(on_sample_data[name].result(), small_data, name)
@@ -60,3 +76,10 @@ def test_empty_tables(name, on_no_data, no_data):
         assert_matches_sql(result, no_data, name)
     else:
         assert result.num_rows == 0
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_row_order_repeats_and_partitioning_do_not_matter(name, on_two_layouts):
+    first, second = on_two_layouts[name].result()
+    assert first.num_rows > 0
+    assert_same_rows(first, second)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime, timedelta
 
 import pytest
@@ -48,6 +49,25 @@ def test_a_batch_that_is_replayed_after_a_crash_loses_and_doubles_nothing(
     assert_matches_sql(job(session, source, output), source, result)
 
 
+def test_a_running_job_picks_up_new_files_until_it_is_stopped(session, messy, tmp_path, output):
+    events = messy["market_shocks"]
+    source = write_folder(tmp_path / "source", {"market_shocks": events[:100]})
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(live.outlooks, session, source, output, every="100 milliseconds")
+        while not session.streams.active and not job.done():
+            wait([job], timeout=0.1)
+        (query,) = session.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(source, "market_shocks", events[100:])
+            # The first wait may end on a look for files that began before the new one was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_matches_sql(job.result(), source, "stream_shock_effects")
+
+
 def test_a_late_edit_joins_two_sittings(session, tmp_path, output):
     def sittings_after(*minutes):
         edits = [

@@ -87,10 +87,12 @@ def gradebook(spark: SparkSession, **tables: Rows) -> Gradebook:
 
 
 def add_file(folder: str | Path, name: str, rows: Rows) -> None:
-    """Add one more file to a table of a data folder."""
+    """Add one more file to a table of a data folder; a running stream never sees half of it."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{uuid.uuid4().hex}.parquet")
+    draft = table / "_draft"
+    pq.write_table(arrow_table(name, rows), draft)
+    draft.rename(table / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_folder(folder: Path, tables: Tables, n_files: int = 1) -> str:
