@@ -20,6 +20,8 @@ ON_SUPPLY = "FILTER (WHERE side = 'supply')"
 SIDE_SUMS = {"qd": f"sum(quantity) {ON_DEMAND}", "qs": f"sum(quantity) {ON_SUPPLY}"}
 
 PARTICIPANT = ("market_id", "participant_id", "side")
+# The same key for sorting, which is quicker when the most varied column comes first.
+_OWN_SCHEDULE = ("participant_id", "market_id", "side")
 
 
 def valid_points(points: DataFrame, *columns: str) -> DataFrame:
@@ -78,7 +80,7 @@ def law_audit(points: DataFrame) -> DataFrame:
     """Whether each buyer takes less, and each seller offers more, as the price rises."""
     compared = ordered.with_running(
         summed(points, *PARTICIPANT, "price"),
-        PARTICIPANT,
+        _OWN_SCHEDULE,
         ["price"],
         sliced=ordered.has_large_group(points, ["market_id", "participant_id"]),
         before=ordered.previous("quantity"),
@@ -112,7 +114,7 @@ def mixed_grid_schedule(points: DataFrame) -> DataFrame:
         summed(points, *PARTICIPANT, "price").selectExpr(
             "*", "IF(side = 'demand', -price, price) AS eagerness"
         ),
-        PARTICIPANT,
+        _OWN_SCHEDULE,
         ["eagerness"],
         sliced=ordered.has_large_group(points, ["market_id", "participant_id"]),
         before=ordered.previous("quantity"),

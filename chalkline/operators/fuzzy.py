@@ -55,9 +55,10 @@ def near_texts(
         signed(deletions(probes, LONG_TEXT + max_distance), "probe")
     )
     # Spark cannot foresee how much the signatures multiply the rows, so it must not broadcast them.
+    # The signature leads the key because a sort is quick only where its first column decides.
     return (
         sought.hint("merge")
-        .join(filed, [*group, "signature"])
+        .join(filed, ["signature", *group])
         .selectExpr(*group, "probe", "target")
         .distinct()
         .selectExpr("*", f"levenshtein(probe, target, {max_distance}) AS distance")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
 from chalkline.jobs import ingest, markets
 from tests.support.compare import assert_same_rows, expected_table, keyed, stored
 from tests.support.tables import add_file, write_folder
@@ -30,6 +34,14 @@ def test_a_new_class_day_becomes_a_fact_that_its_section_can_fetch(spark, tmp_pa
     assert found["Ada One"].score is None
 
 
+def test_fact_files_are_in_order_of_section_so_that_a_lookup_can_skip(spark, messy_data, output):
+    ingest.publish_score_facts(spark, messy_data, output)
+    files = [pq.ParquetFile(file) for file in Path(output).rglob("*.parquet")]
+    sections = [file.read(["section_id"])[0].to_pylist() for file in files]
+    assert max(len(set(in_file)) for in_file in sections) > 1
+    assert all(in_file == sorted(in_file) for in_file in sections)
+
+
 def test_edits_with_a_malformed_label_are_set_aside(spark, messy_data, output):
     invalid = ingest.parse_edit_labels(spark, messy_data, output).where("label_kind = 'invalid'")
     set_aside = stored(spark, output, "mislabelled_edits")
