@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
 from chalkline.functions.numeric import comparable, snapped
 from chalkline.functions.scores import weight_present, zero_if_missing
 from chalkline.functions.sql import array, literal, measures, named, struct
-from chalkline.gradebook.assessments import counted_scores, each_mark, mark_book, score_of
+from chalkline.gradebook.assessments import each_mark, mark_book, score_of
 from chalkline.gradebook.book import STUDENT, Gradebook
 from chalkline.sources.workspace import materialize
 
@@ -17,7 +18,7 @@ from chalkline.sources.workspace import materialize
 def section_results(book: Gradebook) -> DataFrame:
     """Each section's result on each assessment beside that of all sections and of the others."""
     sections = (
-        counted_scores(book.assessment_rows, list(book.catalog))
+        _listed_scores(book)
         .groupBy("tab", "section_id")
         .agg(
             *measures(
@@ -128,7 +129,7 @@ def percentiles(
     """Each assessment's score percentiles from a sketch, within 1/``accuracy`` in rank."""
     fractions = literal([percent / 100 for percent in percents])
     return (
-        counted_scores(book.assessment_rows, list(book.catalog))
+        _listed_scores(book)
         .groupBy("tab")
         .agg(
             *measures(
@@ -139,3 +140,10 @@ def percentiles(
         .selectExpr("tab", "n_scores", "posexplode(scores) AS (place, score)")
         .selectExpr("tab", f"{literal(list(percents))}[place] AS percentile", "n_scores", "score")
     )
+
+
+def _listed_scores(book: Gradebook) -> DataFrame:
+    """Each student's score on each tab that lists them; the shuffle has one row per student."""
+    items = list(book.catalog)
+    marks = each_mark(items, "tab", raw_score=attrgetter("score"), is_listed=attrgetter("listed"))
+    return mark_book(book.assessment_rows, items).selectExpr("section_id", marks).where("is_listed")
