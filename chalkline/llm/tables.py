@@ -1,0 +1,22 @@
+"""The tables of a corpus folder, each stored as ``<name>.parquet``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+SCHEMAS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "benchmark": "item_id bigint, text string",
+    "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>",
+}
+
+
+def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table with all the columns that it is stored with, which include those declared here."""
+    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    absent = {column.split()[0] for column in SCHEMAS[name].split(", ")} - set(table.columns)
+    if absent:
+        raise ValueError(f"{name} lacks the columns {', '.join(sorted(absent))}")
+    return table
