@@ -52,6 +52,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of the file system that it is on."""
+        return self._system.makeQualified(self._path(self._root)).toString()
+
     def names(self) -> list[str]:
         """The names in the folder, sorted; none if it does not exist yet."""
         root = self._path(self._root)
