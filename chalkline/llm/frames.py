@@ -13,12 +13,20 @@ from chalkline.sources.workspace import new_folder
 # Rows of a few numbers each, so this many stay well below 100 MB.
 MAX_BROADCAST_ROWS = "spark.chalkline.maxBroadcastRows"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them from there, whichever executors survive."""
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder, compression="zstd")
+    # The table replaces the shuffles that led to it, so their files need not wait for the cleaner.
+    was_cleaning = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, was_cleaning)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.llm import decontamination, language, piece_codec, token_counts
+from chalkline.llm import (
+    decontamination,
+    extraction,
+    kneser_ney,
+    language,
+    near_duplicates,
+    neighbours,
+    piece_codec,
+    quality,
+    token_counts,
+    toxicity,
+)
 from chalkline.llm.frames import in_fold
 from chalkline.llm.tables import read_corpus_table
 
@@ -47,6 +58,59 @@ def token_count(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def quality_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality. Documents have no URL: the source is the host, the language the path."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    scored = quality.score_quality(docs, labels, host="source", path="lang")
+    return scored.select("doc_id", "score", "predicted", "text_score", "host_rate", "path_rate")
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and the smallest id among the near duplicates it is linked to."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return near_duplicates.group_near_duplicates(docs, shingle_words=3, max_distance=3).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
+    )
+
+
+def toxicity_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the ``held_out`` fifth."""
+    docs = _documents_with_fold(spark, folder, fold=0, n_folds=5)
+    labels = read_corpus_table(spark, folder, "labels")
+    model = toxicity.fit_toxicity(docs.where(~F.col("held_out")), labels)
+    return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    return extraction.extract_main_text(read_corpus_table(spark, folder, "pages"))
+
+
+def ngram_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a trigram model that never saw the ``held_out`` seventh."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), in_fold(2, n_folds=7)
+    model = kneser_ney.fit_language_model(docs.where(~held_out), order=3)
+    return kneser_ney.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others of largest inner product."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    index, queries = neighbours.build_index(embeddings), embeddings.where("vec_id % 20 = 0")
+    calibration = neighbours.calibrate(index, queries, k=20)
+    found = neighbours.nearest_neighbours(index, queries, k=20, calibration=calibration)
+    return found.withColumn("calibrated_recall", F.lit(calibration.recall))
+
+
 def _documents_with_fold(spark: SparkSession, folder: str, fold: int, n_folds: int) -> DataFrame:
     docs = read_corpus_table(spark, folder, "documents")
     return docs.withColumn("held_out", in_fold(fold, n_folds))

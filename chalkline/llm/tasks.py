@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -70,6 +70,18 @@ def map_pieces(
     return rows.mapInArrow(over_pieces, schema)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by ``key`` anew, so that none ends inside a (bounded) group."""
+    held = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*held, batch])
+        last_group = arrays.run_offsets(*(batch[name].to_numpy() for name in key))[-2]
+        if last_group:
+            yield batch[:last_group]
+        held = [batch[last_group:]]
+    yield from held
+
+
 class _WithCode:
     """Unpickles as the model itself. A plain broadcast would name its class, not carry it."""
 
