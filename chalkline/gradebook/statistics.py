@@ -8,11 +8,11 @@ from operator import attrgetter
 from pyspark.sql import DataFrame
 
 from chalkline.functions.numeric import comparable, snapped
-from chalkline.functions.scores import weight_present, zero_if_missing
+from chalkline.functions.scores import skipping_mean, weight_present
 from chalkline.functions.sql import array, literal, measures, named, struct
 from chalkline.gradebook.assessments import each_mark, mark_book, score_of
 from chalkline.gradebook.book import STUDENT, Gradebook
-from chalkline.sources.workspace import materialize
+from chalkline.operators import ordered
 
 
 def section_results(book: Gradebook) -> DataFrame:
@@ -29,10 +29,17 @@ def section_results(book: Gradebook) -> DataFrame:
             )
         )
     )
-    sections = materialize(sections)
-    tabs = sections.groupBy("tab").agg(*measures(n_all="sum(n_scores)", total_all="sum(total)"))
-    # One row per catalog tab, and the catalog's size is checked when it is loaded.
-    return sections.join(tabs.hint("broadcast"), "tab").selectExpr(
+    # The other sections are added up, as a wild score would swallow them in the overall total.
+    sections = ordered.with_running(
+        sections,
+        ["tab"],
+        ["section_id"],
+        n_all=ordered.group_sum("n_scores"),
+        total_all=ordered.group_sum("total"),
+        total_before=ordered.sum_before("total"),
+        total_after=ordered.sum_after("total"),
+    )
+    return sections.selectExpr(
         "tab",
         "section_id",
         "n_students",
@@ -41,7 +48,7 @@ def section_results(book: Gradebook) -> DataFrame:
             n_capped="n_capped",
             section_mean="try_divide(total, n_scores)",
             tab_mean="try_divide(total_all, n_all)",
-            others_mean="try_divide(total_all - total, n_all - n_scores)",
+            others_mean="try_divide(total_before + total_after, n_all - n_scores)",
         ),
     )
 
@@ -49,23 +56,18 @@ def section_results(book: Gradebook) -> DataFrame:
 def outliers(book: Gradebook, min_peers: int = 3, min_distance: float = 0.3) -> DataFrame:
     """Scores far from the mean of the same student's other scores in the term."""
     items = list(book.catalog)
-    tallies = {}
-    for term in {item.term for item in items}:
-        scores = {score_of(item): 1 for item in book.catalog.of(term)}
-        tallies[f"n_{term}"] = f"CAST({weight_present(scores)} AS BIGINT)"
-        tallies[f"total_{term}"] = " + ".join(map(zero_if_missing, scores))
-    marks = each_mark(
-        items,
-        "tab",
-        n_peers=lambda item: f"n_{item.term} - 1",
-        total=lambda item: f"total_{item.term}",
-    )
+    marks = each_mark(items, "tab", "term", slot=lambda item: literal(item.slot))
+    peers = {f"IF(term = {i.term} AND slot != {i.slot}, {score_of(i)}, NULL)": 1 for i in items}
     distance = "abs(score - peer_mean)"
     return (
         mark_book(book.assessment_rows, items)
-        .selectExpr("*", *named(**tallies))
-        .selectExpr(*STUDENT, marks)
-        .selectExpr("* EXCEPT (total)", "try_divide(total - score, n_peers) AS peer_mean")
+        .selectExpr("*", marks)
+        .selectExpr(
+            *STUDENT,
+            "tab",
+            "score",
+            *named(n_peers=f"BIGINT({weight_present(peers)})", peer_mean=skipping_mean(peers)),
+        )
         .where(f"n_peers >= {min_peers} AND {distance} > {literal(min_distance)}")
         .where(f"{comparable(distance)} > {literal(min_distance)}")
         .selectExpr("*", "IF(score < peer_mean, 'low', 'high') AS outlier_kind")

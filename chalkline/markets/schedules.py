@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from chalkline.functions.exact import Digits
 from chalkline.functions.numeric import near, snapped
 from chalkline.functions.sql import first_label, literal, measures, named, one_of
 from chalkline.operators import ordered
 from chalkline.operators.rows import rejected
+from chalkline.sources.workspace import materialize
 
 SIDES = ("demand", "supply")
 HAS_SIDE = one_of("side", SIDES)
@@ -108,44 +110,32 @@ def mixed_grid_schedule(points: DataFrame) -> DataFrame:
     Between listed prices a buyer takes the quantity of the next higher one and a seller offers that
     of the next lower one. Looking every participant up at every price would be quadratic. Instead
     each point contributes how much it changes its owner's quantity, and running sums of the changes
-    give the totals: upwards for supply, downwards for demand.
+    give the totals: upwards for supply, downwards for demand. The sums are taken in whole-number
+    digits, so that a huge quantity leaves no trace at the prices where it does not count.
     """
+    schedules = materialize(summed(points, *PARTICIPANT, "price"))
+    digits = Digits(schedules.selectExpr("coalesce(max(quantity), 0D)").first()[0])
     own = ordered.with_running(
-        summed(points, *PARTICIPANT, "price").selectExpr(
-            "*", "IF(side = 'demand', -price, price) AS eagerness"
-        ),
+        schedules.selectExpr("*", "IF(side = 'demand', -price, price) AS eagerness"),
         _OWN_SCHEDULE,
         ["eagerness"],
-        sliced=ordered.has_large_group(points, ["market_id", "participant_id"]),
+        sliced=ordered.has_large_group(schedules, PARTICIPANT),
         before=ordered.previous("quantity"),
     )
-    more_units = "sum(quantity - coalesce(before, 0))"
-    more_traders = "sum(IF(quantity > 0, 1, 0) - IF(before > 0, 1, 0))"
-    changes = own.groupBy("market_id", "price").agg(
-        *measures(
-            qd=f"coalesce({more_units} {ON_DEMAND}, 0)",
-            qs=f"coalesce({more_units} {ON_SUPPLY}, 0)",
-            buyers=f"coalesce({more_traders} {ON_DEMAND}, 0)",
-            sellers=f"coalesce({more_traders} {ON_SUPPLY}, 0)",
-        )
-    )
-    totals = ordered.with_running(
-        changes,
-        ["market_id"],
-        ["price"],
-        qd_above=ordered.sum_after("qd"),
-        qs_below=ordered.sum_before("qs"),
-        buyers_above=ordered.sum_after("buyers"),
-        sellers_below=ordered.sum_before("sellers"),
-    )
-    # Where nobody trades, the whole-number head count says so exactly; the sum may not.
-    return totals.selectExpr(
-        "market_id",
-        "price",
-        *named(
-            qd=f"IF(buyers + buyers_above = 0, 0D, {snapped('qd + qd_above')})",
-            qs=f"IF(sellers + sellers_below = 0, 0D, {snapped('qs + qs_below')})",
-        ),
+    steps = list(zip(digits.of("quantity"), digits.of("coalesce(before, 0)"), strict=True))
+    sides = {"qd": (ON_DEMAND, ordered.sum_after), "qs": (ON_SUPPLY, ordered.sum_before)}
+    changes, running, totals = {}, {}, {}
+    for total, (on_side, of_other_prices) in sides.items():
+        names = [f"{total}_{place}" for place in range(len(digits))]
+        for name, (now, before) in zip(names, steps, strict=True):
+            changes[name] = f"coalesce(sum({now} - {before}) {on_side}, 0)"
+            running[f"{name}_others"] = of_other_prices(name)
+        totals[total] = digits.value([f"{name} + {name}_others" for name in names])
+    by_price = own.groupBy("market_id", "price").agg(*measures(**changes))
+    return (
+        ordered.with_running(by_price, ["market_id"], ["price"], **running)
+        .selectExpr("market_id", "price", *named(**totals))
+        .selectExpr("market_id", "price", *named(**{total: snapped(total) for total in totals}))
     )
 
 
