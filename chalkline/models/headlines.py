@@ -15,7 +15,7 @@ from chalkline.functions.sql import array, literal, measures, named, one_of
 from chalkline.functions.text import lower_case
 from chalkline.markets.shocks import DRIVERS
 from chalkline.models.evaluation import is_held_out, report_held_out
-from chalkline.operators.joins import join_salted
+from chalkline.operators.joins import join_hot_salted
 from chalkline.sources.store import StoredTable
 from chalkline.sources.workspace import materialize
 
@@ -94,7 +94,7 @@ def predict(events: DataFrame, model: DataFrame) -> DataFrame:
     totals = array(f"sum({driver})" for driver in seen)
     likeliest = f"{literal(list(seen))}[array_position(totals, array_max(totals)) - 1]"
     return (
-        join_salted(_words(events), weights, ["word"], spread_by=", ".join(kept))
+        join_hot_salted(_words(events), weights, ["word"], spread_by=", ".join(kept))
         .groupBy(*kept)
         .agg(*measures(totals=totals))
         .selectExpr(*kept, *named(predicted_driver=likeliest))

@@ -32,9 +32,9 @@ def near_texts(
 ) -> DataFrame:
     """Pair each probe with every target of its group within ``max_distance`` edits.
 
-    ``texts`` has the ``group`` columns, a ``text`` that is distinct within the group, and
-    ``is_target``; the other texts are the probes. The result has the group, ``probe``, ``target``
-    and their Levenshtein ``distance`` in code points.
+    ``texts`` has the ``group`` columns, a ``text`` and ``is_target``, which together are distinct;
+    the other rows are the probes. The result has the group, ``probe``, ``target`` and their
+    Levenshtein ``distance`` in code points.
     """
     large = texts.groupBy(*group).agg(*measures(is_large=f"count(*) > {large_group}"))
     sized = join_salted(texts, large.where("is_large"), group, spread_by="text", how="left")

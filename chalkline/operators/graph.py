@@ -1,4 +1,4 @@
-"""Connected components and signed reachability over edge lists."""
+"""Connected components, signed reachability and breadth-first search over edge lists."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from chalkline.functions.sql import measures, named
 from chalkline.operators import kernels
-from chalkline.operators.joins import join_hot_salted, join_salted
+from chalkline.operators.joins import join_hot_salted, join_in_tiles
+from chalkline.operators.rows import stack
 from chalkline.sources.workspace import materialize
 
 
@@ -51,7 +52,7 @@ def signed_reach(edges: DataFrame, max_hops: int) -> DataFrame:
     for hops in range(2, max_hops + 1):
         frontier = reached.where(f"hops = {hops - 1}").withColumnRenamed("node", "source")
         onward = (
-            join_salted(frontier, steps, ["source"], spread_by="origin")
+            join_in_tiles(frontier, steps, ["source"], spread_by=("origin", "target"))
             .where("origin != target")
             .selectExpr(
                 "origin",
@@ -76,6 +77,29 @@ def signed_reach(edges: DataFrame, max_hops: int) -> DataFrame:
     return reached
 
 
+def nearest_seeds(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``node`` that a seed reaches, with the nearest ``seed`` and the ``hops`` from there.
+
+    ``seeds`` has a ``node`` and a ``seed`` value, of which the lowest wins a tie, and ``edges`` has
+    a ``source`` and a ``target``. The search is breadth first, and each round drops the edges into
+    the nodes that it has settled.
+    """
+
+    def lowest(offers: DataFrame) -> DataFrame:
+        return materialize(offers.groupBy("node").agg(*measures(seed="min(seed)")))
+
+    frontier, settled = lowest(seeds), []
+    while True:
+        settled.append(frontier.selectExpr("node", f"{len(settled)} AS hops", "seed"))
+        targets = frontier.selectExpr("node AS target")
+        edges = join_hot_salted(edges, targets, ["target"], spread_by="source", how="left_anti")
+        edges, sources = materialize(edges), frontier.withColumnRenamed("node", "source")
+        offers = join_hot_salted(edges, sources, ["source"], spread_by="target")
+        frontier = lowest(offers.selectExpr("target AS node", "seed"))
+        if frontier.isEmpty():
+            return stack(settled)
+
+
 def _merged_into_centres(stars: DataFrame, seed: int) -> DataFrame:
     """A centre is its star's lowest node, so a component's lowest node always remains."""
     members = stars.selectExpr("explode(array(node, parent)) AS node", "parent")

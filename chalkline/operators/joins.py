@@ -1,9 +1,9 @@
 """Joins whose key may hold a large share of all rows.
 
-Both joins split a key's rows into parts by the hash of a ``spread_by`` expression, the salt, and
-repeat the other side once per part. ``join_salted`` does so for every key, which costs nothing
+A salted join splits a key's rows into parts by the hash of a ``spread_by`` expression, the salt,
+and repeats the other side once per part. ``join_salted`` does so for every key, which costs nothing
 beforehand and suits a small other side. ``join_hot_salted`` counts first and repeats only the keys
-that need it. Neither forces the other side into a broadcast; Spark does so if it finds it small.
+that need it, and ``join_in_tiles`` splits both sides. None forces a side into a broadcast.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from chalkline.session import join_salts, max_group_rows, shuffle_partitions
 MAX_HOT_KEYS = 1000
 
 _MIN_ROWS_PER_PART = 1000
+_MIN_TILE_SIDE = 100
 _ONE_SIDED = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -70,6 +71,39 @@ def join_hot_salted(
     return _join_parts(salted, other, key, n_parts, how).drop("_parts")
 
 
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, key: Sequence[str], *, spread_by: tuple[str, str]
+) -> DataFrame:
+    """An inner join whose keys may have many rows on both sides, and so very many pairs.
+
+    The pairs of such a key are cut into square tiles, and each row goes to the tiles of its own
+    row or column. ``spread_by`` names what tells a key's rows apart on the left and on the right.
+    """
+    partitions = shuffle_partitions(left.sparkSession)
+    sizes = [left.groupBy(*key).agg(*measures(_n_left="count(*)"))]
+    sizes.append(right.groupBy(*key).agg(*measures(_n_right="count(*)")))
+    pairs = sizes[0].join(sizes[1], list(key)).selectExpr("*", "DOUBLE(_n_left) * _n_right AS _n")
+    heaviest = pairs.where(f"_n > {_MIN_TILE_SIDE**2}").orderBy("_n", *key, ascending=False)
+    # Several tiles per partition even out the luck of the hash.
+    n_tiles = 8 * partitions
+    side = f"greatest({_MIN_TILE_SIDE}, sqrt(_n / {n_tiles}), (_n_left + _n_right) / {n_tiles})"
+    grid = heaviest.limit(MAX_HOT_KEYS).selectExpr(
+        *key, *(f"INT(ceil(_n_{name} / {side})) AS _{name}_parts" for name in ("left", "right"))
+    )
+
+    def tiled(rows: DataFrame, own: str, other: str, varying: str) -> DataFrame:
+        placed = rows.join(grid.hint("broadcast"), list(key), "left").selectExpr(
+            "* EXCEPT (_left_parts, _right_parts)",
+            f"INT(pmod(xxhash64({varying}), coalesce(_{own}_parts, 1))) AS _{own}",
+            f"explode(sequence(0, coalesce(_{other}_parts, 1) - 1)) AS _{other}",
+        )
+        return placed.repartition(partitions, *key, "_left", "_right")
+
+    left = tiled(left, "left", "right", spread_by[0])
+    right = tiled(right, "right", "left", spread_by[1])
+    return left.join(right, [*key, "_left", "_right"]).drop("_left", "_right")
+
+
 def _salted(rows: DataFrame, spread_by: str, n_parts: str) -> DataFrame:
     return rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {n_parts}) AS INT) AS _salt")
 

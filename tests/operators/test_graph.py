@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import pairwise
 from random import Random
 
-from chalkline.operators.graph import connected_components, signed_reach
+from chalkline.operators.graph import connected_components, nearest_seeds, signed_reach
 from tests.support.brute_force import components
 from tests.support.compare import keyed
 from tests.support.tables import typed_frame
@@ -27,3 +27,11 @@ def test_only_the_shortest_paths_decide_a_sign(spark):
     reach = signed_reach(typed_frame(spark, "source int, target int, sign int", edges), max_hops=3)
     found = keyed(reach.where("origin = 1").drop("origin"), "node")
     assert sorted(found.values()) == [(2, 1, 1, 1), (3, 1, -1, -1), (4, 2, -1, 1), (5, 3, -1, 1)]
+
+
+def test_the_nearest_seed_wins_then_the_lowest_and_a_cycle_alone_reaches_nothing(cramped):
+    seeds = typed_frame(cramped, "node int, seed int", [(1, 9), (1, 7), (2, 8), (10, 1)])
+    edges = [(1, 3), (2, 3), (10, 11), (11, 3), (3, 4), (4, 1), (20, 21), (21, 20)]
+    found = nearest_seeds(seeds, typed_frame(cramped, "source int, target int", edges))
+    near = [(1, 0, 7), (2, 0, 8), (3, 1, 7), (4, 2, 7), (10, 0, 1), (11, 1, 1)]
+    assert sorted(found.collect()) == near

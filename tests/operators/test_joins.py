@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from chalkline.operators.joins import MAX_HOT_KEYS, hot_keys, join_hot_salted, join_salted
+from chalkline.operators.joins import (
+    MAX_HOT_KEYS,
+    hot_keys,
+    join_hot_salted,
+    join_in_tiles,
+    join_salted,
+)
 from tests.support.compare import assert_same_rows
 from tests.support.tables import typed_frame
 
@@ -41,3 +47,18 @@ def test_the_hot_keys_are_the_heaviest_and_bounded_in_number(cramped):
     assert len(parts) == MAX_HOT_KEYS
     assert parts.pop(-1) == 3
     assert set(parts.values()) == {2}
+
+
+def test_no_task_makes_a_tenth_of_a_hubs_pairs(cramped):
+    session = cramped.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    left, right = (
+        session.range(1510).selectExpr("IF(id < 1500, 0, id) AS hub", f"id AS {side}")
+        for side in ("origin", "target")
+    )
+    pairs = join_in_tiles(left, right, ["hub"], spread_by=("origin", "target"))
+    pairs = pairs.selectExpr("origin * 1510 + target AS pair", "spark_partition_id() AS task")
+    pairs = pairs.toArrow().to_pandas()
+    assert len(pairs) == pairs.pair.nunique() == 1500 * 1500 + 10
+    assert pairs.task.value_counts(normalize=True).max() < 0.1
