@@ -22,6 +22,11 @@ def typed_number(cell: str) -> str:
     return f"IF({is_number(cell)}, try_cast({cell} AS DOUBLE) + 0D, NULL)"
 
 
+def plain_decimal(number: str) -> str:
+    """A double as text that ``typed_number`` reads back unchanged; none has over 340 decimals."""
+    return f"format_number({number}, '0.' || repeat('#', 340))"
+
+
 def capped(score: str, cap: float | None) -> str:
     """``score`` limited to ``cap``. Unlike ``least``, this leaves a missing score missing."""
     return score if cap is None else f"IF({score} > {literal(cap)}, {literal(cap)}, {score})"

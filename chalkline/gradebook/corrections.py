@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from chalkline.functions.numeric import near
-from chalkline.functions.scores import capped
+from chalkline.functions.scores import capped, plain_decimal
 from chalkline.functions.sql import first_label, literal, measures, named, one_of, quoted
 from chalkline.gradebook.assessments import counted_scores, student_rows
 from chalkline.gradebook.book import (
@@ -26,7 +26,7 @@ from chalkline.gradebook.catalog import Assessment, Catalog
 from chalkline.gradebook.policy import CURRENT
 from chalkline.gradebook.syllabus import SheetItem, Syllabus
 from chalkline.operators import ordered
-from chalkline.operators.joins import join_salted
+from chalkline.operators.joins import join_hot_salted
 from chalkline.operators.rows import first_per_key, rejected
 from chalkline.sources.workspace import materialize
 
@@ -40,7 +40,7 @@ NEW_VALUE = "IF(is_removal, NULL, new_value)"
 _ON_COURSEWORK = one_of("tab", SHEET_TABS.values())
 
 # Homework cells are text, and only plain decimals count as points there.
-_NEW_CELL = {"classwork": NEW_VALUE, "homework": f"format_number({NEW_VALUE}, '0.#########')"}
+_NEW_CELL = {"classwork": NEW_VALUE, "homework": plain_decimal(NEW_VALUE)}
 
 
 def parsed_labels(edits: DataFrame, syllabus: Syllabus) -> DataFrame:
@@ -175,7 +175,7 @@ def changes_since(book: Gradebook, edits: DataFrame, term: int, close: datetime)
 def corrected_rows(rows: DataFrame, edits: DataFrame) -> DataFrame:
     """Assessment rows with uncapped ``assessment_edits`` applied: changed, added or withdrawn."""
     deciding = last_edits(edits, SCORE_KEY)
-    untouched = join_salted(rows, deciding, SCORE_KEY, spread_by="row_no", how="left_anti")
+    untouched = join_hot_salted(rows, deciding, SCORE_KEY, spread_by="row_no", how="left_anti")
     rewritten = deciding.where("NOT is_removal").selectExpr(*SCORE_KEY, "0L AS row_no", "score")
     return untouched.selectExpr(*rewritten.columns).unionByName(rewritten)
 

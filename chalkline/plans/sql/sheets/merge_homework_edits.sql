@@ -1,6 +1,10 @@
 WITH edits AS (
     SELECT section_id, student_name, lower(replace(column_label, '. ', '_')) AS item, edit_id,
-        if(is_removal, NULL, rtrim(rtrim(printf('%.9f', new_value), '0'), '.')) AS new_cell
+        string_split(abs(new_value)::VARCHAR, 'e') AS parts, replace(parts[1], '.', '') AS digits,
+        if(is_removal, NULL, if(signbit(new_value), '-', '') || CASE
+            WHEN parts[2]::INT < 0 THEN '0.' || repeat('0', -1 - parts[2]::INT) || digits
+            WHEN parts[2]::INT > 0 THEN rpad(digits, 1 + parts[2]::INT, '0')
+            ELSE regexp_replace(parts[1], '[.]0$', '') END) AS new_cell
     FROM score_edits
     WHERE tab = 'Homework' AND student_name <> 'Total Points' AND regexp_full_match(
         column_label, 'C([1-9]|10)D[1-3]|TestRev[1-3]|Ch[.] ([5-9]|10|11)'
