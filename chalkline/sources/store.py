@@ -1,12 +1,10 @@
 """Keyed result tables on plain Parquet that are replaced or updated without ever being half there.
 
 Spark alone has no ``MERGE`` for files, and overwriting a folder loses the old table before the new
-one exists. So every write goes to a folder of its own and counts once its small commit file is
-there::
+one exists. So every write goes to a folder of its own and counts once a commit file lists it::
 
-    <table>/data/<id>/...                 Parquet files of one write
-    <table>/commits/0000000001-full.json  a complete table
-    <table>/commits/0000000002-delta.json rows changed or deleted since then
+    <table>/data/<id>/...            Parquet files of one write
+    <table>/commits/0000000002.json  the writes that make up version 2: a table, then its changes
 
 Nothing is ever removed; ``unused_folders`` lists what a retention job may clear. A table takes one
 writer at a time.
@@ -16,38 +14,54 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chalkline.functions.sql import literal, named
-from chalkline.operators.joins import join_salted
-from chalkline.operators.rows import first_per_key
+from chalkline.functions.sql import literal, named, one_of
+from chalkline.operators.joins import join_hot_salted
+from chalkline.operators.rows import first_per_key, stack
 from chalkline.session import storage_buckets
 from chalkline.sources.workspace import Files
 
+BUCKET_BYTES = 64 << 20
+
 _LOGGER = logging.getLogger(__name__)
 
+# Given into how many buckets a write was cut, a condition on ``_bucket`` for those worth reading.
+_Pruning = Callable[[int], str]
+
 
 @dataclass(frozen=True)
-class _Commit:
+class _Write:
     folder: str
     schema: dict[str, Any]
-    layout: dict[str, Any]
-    buckets: int | None
-    bookmark: str | None
+    n_buckets: int | None
+    n_bytes: int
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    writes: tuple[_Write, ...] = ()
+    layout: dict[str, Any] | None = None
+    bookmark: str | None = None
 
 
 class StoredTable:
     """A table with one row per ``key``. The key's columns must not be null.
 
-    ``bucket_by`` names a ``bigint`` column whose values ``lookup`` should find quickly. Its hash
-    picks one of a fixed number of folders, because a folder per value would mean millions of tiny
-    files. After ``max_deltas`` updates the table is rewritten in full, which bounds a read's work.
+    ``bucket_by`` names columns of the key by which ``lookup`` and ``read_within`` should find rows
+    without reading the rest. Their hash picks one of a number of folders that grows with the table,
+    because a folder per value would mean millions of tiny files. Beyond ``max_deltas`` updates the
+    latest writes are merged, which bounds a read's work. An older write takes part only if it is
+    not much larger than they are, so a row is rewritten a logarithmic number of times.
     """
 
     def __init__(
@@ -57,58 +71,68 @@ class StoredTable:
         key: Sequence[str],
         *,
         partition_by: Sequence[str] = (),
-        bucket_by: str | None = None,
+        bucket_by: str | Sequence[str] = (),
         max_deltas: int = 16,
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
         self._partition_by = list(partition_by)
-        self._bucket_by = bucket_by
+        self._bucket_by = [bucket_by] if isinstance(bucket_by, str) else list(bucket_by)
         self._max_deltas = max_deltas
         self._log = Files(spark, f"{path}/commits")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
         """An existing table, with the key and the layout that it was written with."""
-        return cls(spark, path, **cls(spark, path, key=())._live_commits()[-1].layout)
+        return cls(spark, path, **cls(spark, path, key=())._finished().layout)
+
+    def version(self) -> int:
+        """The number of the last commit; 0 before the first."""
+        return self._log.count_numbered(_commit_name)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commit_names())
+        return self.version() > 0
 
     def bookmark(self) -> str | None:
         """The note that the last write left about how far its job had come."""
-        return self._live_commits()[-1].bookmark if self.exists() else None
+        return self._latest().bookmark
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
-        return self._current(None)
+        return self._rows(self._finished().writes)
 
     def read_within(self, scope: DataFrame) -> DataFrame:
-        """The rows that match a row of ``scope``, whose columns are some of the key's."""
+        """The rows that match a row of ``scope``, whose columns are some of the key's.
+
+        If they include ``bucket_by``, only the buckets that the scope touches are opened.
+        """
+
+        @cache
+        def touched(n_buckets: int) -> str:
+            buckets = scope.selectExpr(_bucket_of(self._bucket_by, n_buckets)).distinct()
+            return one_of("_bucket", sorted(bucket for (bucket,) in buckets.collect()))
+
+        can_prune = set(self._bucket_by) <= set(scope.columns)
+        rows = self._rows(self._finished().writes, touched if can_prune else None)
         rest_of_key = ", ".join(column for column in self.key if column not in scope.columns)
         if not rest_of_key:
-            return self.read().join(scope, self.key, "left_semi")
-        return join_salted(
-            self.read(), scope, scope.columns, spread_by=rest_of_key, how="left_semi"
-        )
-
-    def lookup(self, value: int) -> DataFrame:
-        """The rows whose ``bucket_by`` column equals ``value``, read from that value's folder."""
-        if self._bucket_by is None:
-            raise ValueError(f"{self.path} has no lookup column")
-        return self._current(value).where(f"{self._bucket_by} = {literal(value)}")
+            return rows.join(scope, self.key, "left_semi")
+        return join_hot_salted(rows, scope, scope.columns, spread_by=rest_of_key, how="left_semi")
+
+    def lookup(self, *values: int | str) -> DataFrame:
+        """The rows whose ``bucket_by`` columns have these values, read from their one bucket."""
+        if not values or len(values) != len(self._bucket_by):
+            raise ValueError(f"{self.path} can be looked up by {self._bucket_by} only")
+        constants = [literal(value) for value in values]
+        writes = self._finished().writes
+        rows = self._rows(writes, lambda n_buckets: f"_bucket = {_bucket_of(constants, n_buckets)}")
+        return rows.where(" AND ".join(map("{} = {}".format, self._bucket_by, constants)))
 
     def replace(self, rows: DataFrame, *, bookmark: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        folders, buckets = self._partition_by, None
-        if self._bucket_by:
-            folders, buckets = [*folders, "_bucket"], storage_buckets(self.spark)
-            rows = rows.hint("rebalance", buckets, self._bucket_by)
-            rows = rows.selectExpr("*", *named(_bucket=_bucket_of(self._bucket_by, buckets)))
-            rows = rows.sortWithinPartitions(*folders, self._bucket_by)
-        return self._scan([self._commit(rows, "full", folders, buckets, bookmark)]).drop("_bucket")
+        return self._rows(self._commit(self._latest(), 0, rows, bookmark).writes)
 
     def upsert(
         self, rows: DataFrame, *, delete_flag: str | None = None, bookmark: str | None = None
@@ -134,75 +158,91 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Data folders of superseded or unfinished writes, which new reads do not need."""
-        live = {commit.folder for commit in self._live_commits()} if self.exists() else set()
+        live = {write.folder for write in self._latest().writes}
         written = Files(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{folder}" for folder in written if folder not in live]
 
-    def _current(self, lookup_value: int | None) -> DataFrame:
-        commits = self._live_commits()
-        base, deltas = self._scan(commits[:1]), commits[1:]
-        if lookup_value is not None and commits[0].buckets:
-            base = base.where(f"_bucket = {_bucket_of(literal(lookup_value), commits[0].buckets)}")
-        base = _without_bookkeeping(base)
-        if not deltas:
+    def _rows(self, writes: Sequence[_Write], pruning: _Pruning | None = None) -> DataFrame:
+        base = _without_bookkeeping(self._scan(writes[0], pruning))
+        if len(writes) == 1:
             return base
-        changes = self._scan(deltas)
+        changes = stack(self._scan(write, pruning) for write in writes[1:])
         untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        if len(deltas) > 1:
+        if len(writes) > 2:
             changes = first_per_key(changes, self.key, ["_version DESC"])
         return untouched.unionByName(_without_bookkeeping(changes)).selectExpr(*base.columns)
 
+    def _scan(self, write: _Write, pruning: _Pruning | None = None) -> DataFrame:
+        schema = StructType.fromJson(write.schema)
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/data/{write.folder}")
+        if pruning and write.n_buckets:
+            rows = rows.where(pruning(write.n_buckets))
+        return rows.selectExpr(*schema.names).drop("_bucket")
+
     def _add_delta(self, changes: DataFrame, bookmark: str | None) -> DataFrame:
-        changes = changes.selectExpr("*", f"{self._next_number()}L AS _version")
-        written = self._scan([self._commit(changes, "delta", [], None, bookmark)])
-        if len(self._live_names()) > self._max_deltas:
-            self.replace(self.read(), bookmark=bookmark)
-        return written.drop("_deleted", "_version")
+        before = self._latest()
+        changes = changes.selectExpr("*", f"{before.number + 1}L AS _version")
+        version = self._commit(before, len(before.writes), changes, bookmark)
+        if len(version.writes) > self._max_deltas:
+            self._merge_latest(version)
+        return self._scan(version.writes[-1]).drop("_deleted", "_version")
+
+    def _merge_latest(self, version: _Version) -> None:
+        sizes, n_kept = [write.n_bytes for write in version.writes], max(len(version.writes) - 2, 0)
+        while n_kept and sizes[n_kept - 1] <= 2 * sum(sizes[n_kept:]):
+            n_kept -= 1
+        if n_kept:
+            changes = stack(map(self._scan, version.writes[n_kept:]))
+            merged = first_per_key(changes, self.key, ["_version DESC"])
+        else:
+            merged = self._rows(version.writes)
+        self._commit(version, n_kept, merged, version.bookmark)
 
     def _commit(
-        self,
-        rows: DataFrame,
-        kind: str,
-        folders: list[str],
-        buckets: int | None,
-        bookmark: str | None,
-    ) -> _Commit:
-        name = f"{self._next_number():010d}-{kind}.json"
+        self, before: _Version, n_kept: int, rows: DataFrame, bookmark: str | None
+    ) -> _Version:
+        """Write ``rows`` in place of all but the first ``n_kept`` writes."""
+        folders, n_buckets = self._partition_by, None
+        if self._bucket_by:
+            replaced_bytes = sum(write.n_bytes for write in before.writes[n_kept:])
+            n_buckets = max(storage_buckets(self.spark), math.ceil(replaced_bytes / BUCKET_BYTES))
+            folders = [*folders, "_bucket"]
+            rows = rows.selectExpr("*", *named(_bucket=_bucket_of(self._bucket_by, n_buckets)))
+            rows = rows.hint("rebalance", 4 * n_buckets, "_bucket")
+            rows = rows.sortWithinPartitions(*folders, *self._bucket_by)
+        folder = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=folders or None)
+
+        n_bytes = Files(self.spark, f"{self.path}/data/{folder}").n_bytes()
+        write = _Write(folder, rows.schema.jsonValue(), n_buckets, n_bytes)
         layout = {"key": self.key, "partition_by": self._partition_by, "bucket_by": self._bucket_by}
-        commit = _Commit(uuid.uuid4().hex, rows.schema.jsonValue(), layout, buckets, bookmark)
-        rows.write.parquet(f"{self.path}/data/{commit.folder}", partitionBy=folders or None)
-        self._log.create(name, json.dumps(asdict(commit)))
-        _LOGGER.info("stored %s (%s)", self.path, name.removesuffix(".json"))
-        return commit
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = StructType.fromJson(commits[-1].schema)
-        folders = [f"{self.path}/data/{commit.folder}" for commit in commits]
-        return self.spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names)
-
-    def _commit_names(self) -> list[str]:
-        return [name for name in self._log.names() if name.endswith(".json")]
-
-    def _next_number(self) -> int:
-        names = self._commit_names()
-        return int(names[-1].partition("-")[0]) + 1 if names else 1
-
-    def _live_names(self) -> list[str]:
-        names = self._commit_names()
-        if not names:
+        version = _Version(before.number + 1, (*before.writes[:n_kept], write), layout, bookmark)
+        self._log.create(_commit_name(version.number), json.dumps(asdict(version)))
+        _LOGGER.info("stored %s (version %d)", self.path, version.number)
+        return version
+
+    def _latest(self) -> _Version:
+        if not (number := self.version()):
+            return _Version()
+        fields = json.loads(self._log.read(_commit_name(number)))
+        return _Version(**fields | {"writes": tuple(_Write(**write) for write in fields["writes"])})
+
+    def _finished(self) -> _Version:
+        if not (version := self._latest()).writes:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        full = [place for place, name in enumerate(names) if name.endswith("-full.json")]
-        return names[max(full, default=0) :]
+        return version
+
 
-    def _live_commits(self) -> list[_Commit]:
-        return [_Commit(**json.loads(self._log.read(name))) for name in self._live_names()]
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
-def _bucket_of(value: str, buckets: int) -> str:
-    return f"pmod(hash(CAST({value} AS BIGINT)), {buckets})"
+def _bucket_of(values: Sequence[str], n_buckets: int) -> str:
+    """Values are hashed as text, so that it does not matter how wide an integer they come as."""
+    return f"pmod(hash({', '.join(f'STRING({value})' for value in values)}), {n_buckets})"
 
 
 def _without_bookkeeping(rows: DataFrame) -> DataFrame:
     if "_deleted" in rows.columns:
         rows = rows.where("NOT _deleted")
-    return rows.drop("_bucket", "_deleted", "_version")
+    return rows.drop("_deleted", "_version")

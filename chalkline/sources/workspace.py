@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +65,25 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(root))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has a file or folder of this name."""
+        return self._system.exists(self._path(self._root, name))
+
+    def count_numbered(self, name_of: Callable[[int], str]) -> int:
+        """How many files there are of a series numbered from 1 without gaps, found by bisection."""
+
+        def is_missing(number: int) -> bool:
+            return not self.has(name_of(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def n_bytes(self) -> int:
+        """The size of everything in the folder."""
+        return self._system.getContentSummary(self._path(self._root)).getLength()
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._system.open(self._path(self._root, name))

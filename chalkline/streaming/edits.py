@@ -10,6 +10,7 @@ from chalkline.gradebook import assessments, corrections
 from chalkline.gradebook.book import STUDENT, Gradebook
 from chalkline.gradebook.catalog import Catalog
 from chalkline.sources.store import StoredTable
+from chalkline.sources.workspace import materialize
 from chalkline.streaming.runner import Flow, quarantine_flow, run_flows
 
 CELL = ("section_id", "tab", "column_label", "student_name")
@@ -48,11 +49,12 @@ def keep_quiz_standings(
 ) -> DataFrame:
     """Keep every student's first-term quiz grade current, starting from the sheets.
 
-    The state is each student's last edit per quiz, so a batch regrades only those it touches.
+    The state is each student's last edit per quiz, so a batch reads and regrades only the students
+    that it touches.
     """
     spark, catalog = edits.sparkSession, book.catalog
     quizzes = catalog.of(1, "quiz")
-    sheet_marks = StoredTable(spark, f"{output}/sheet_marks", STUDENT)
+    sheet_marks = StoredTable(spark, f"{output}/sheet_marks", STUDENT, bucket_by=STUDENT)
     standings = StoredTable(spark, f"{output}/quiz_standings", STUDENT)
     if not standings.exists():
         marks = sheet_marks.replace(assessments.mark_book(book.assessment_rows, quizzes))
@@ -69,7 +71,8 @@ def keep_quiz_standings(
         corrected[quiz.row_no] = recode(f"{edit}.is_removal", {True: None, False: 0}, quiz.row_no)
 
     def regrade(batch: DataFrame) -> None:
-        marks = batch.join(sheet_marks.read(), list(STUDENT), "left")
+        batch = materialize(batch)
+        marks = batch.join(sheet_marks.read_within(batch.select(*STUDENT)), list(STUDENT), "left")
         marks = marks.selectExpr(*STUDENT, *named(**corrected))
         standings.upsert(_quiz_standings(marks, catalog), delete_flag="is_off")
 
@@ -118,8 +121,10 @@ def keep_marking_sessions(edits: DataFrame, output: str, every: str | None = Non
     """
     spark = edits.sparkSession
     slot = ["editor_id", "edit_date", "slot_no"]
-    slots = StoredTable(spark, f"{output}/marking_slots", slot)
-    sessions = StoredTable(spark, f"{output}/marking_sessions", ["editor_id", "started_at"])
+    slots = StoredTable(spark, f"{output}/marking_slots", slot, bucket_by="editor_id")
+    sessions = StoredTable(
+        spark, f"{output}/marking_sessions", ["editor_id", "started_at"], bucket_by="editor_id"
+    )
     counts = (
         edits.where("editor_id IS NOT NULL")
         .selectExpr("edit_id", "editor_id", "edited_at", "is_removal")

@@ -9,7 +9,9 @@ from chalkline.functions.sql import measures, named
 from chalkline.markets import clearing, shocks
 from chalkline.markets.observations import IS_VALID_REPORT, MONTH, REPORT_FAULTS
 from chalkline.markets.schedules import IS_VALID_POINT, SIDE_SUMS
+from chalkline.operators.ordered import has_large_group
 from chalkline.sources.store import StoredTable
+from chalkline.sources.workspace import materialize
 from chalkline.streaming.runner import Flow, quarantine_flow, run_flows
 
 OUTLOOK_DAYS = 28
@@ -18,7 +20,9 @@ OUTLOOK_DAYS = 28
 def keep_equilibria(points: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep every market's clearing price current; a batch clears only the markets it touched."""
     spark = points.sparkSession
-    schedules = StoredTable(spark, f"{output}/schedules", ["market_id", "price"])
+    schedules = StoredTable(
+        spark, f"{output}/schedules", ["market_id", "price"], bucket_by="market_id"
+    )
     equilibria = StoredTable(spark, f"{output}/equilibria", ["market_id"])
     sums = (
         points.where(IS_VALID_POINT)
@@ -29,9 +33,11 @@ def keep_equilibria(points: DataFrame, output: str, every: str | None = None) ->
     )
 
     def clear_again(batch: DataFrame) -> None:
-        touched = schedules.read_within(schedules.upsert(batch).select("market_id").distinct())
+        markets = schedules.upsert(batch).select("market_id").distinct()
+        touched = materialize(schedules.read_within(markets))
+        cleared = clearing.equilibria(touched, sliced=has_large_group(touched, ["market_id"]))
         latest = touched.groupBy("market_id").agg(*measures(last_submitted_at="max(submitted_at)"))
-        equilibria.upsert(clearing.equilibria(touched).join(latest, "market_id"))
+        equilibria.upsert(cleared.join(latest, "market_id"))
 
     run_flows(output, Flow("equilibria", sums, clear_again), every=every)
     return equilibria.read()
@@ -99,7 +105,8 @@ def keep_first_reports(
     revise a pair. So both feed one stored timeline, and a batch pairs the months it touched anew.
     """
     spark = events.sparkSession
-    timeline = StoredTable(spark, f"{output}/timeline", [*MONTH, "is_report", "entry_id"])
+    entry = [*MONTH, "is_report", "entry_id"]
+    timeline = StoredTable(spark, f"{output}/timeline", entry, bucket_by=MONTH)
     pairs = StoredTable(spark, f"{output}/first_reports", ["shock_id"])
 
     def pair_again(batch: DataFrame) -> None:

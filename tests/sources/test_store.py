@@ -76,3 +76,14 @@ def test_a_lookup_opens_one_folder(spark, table, capsys):
     assert found.collect() == [(-7, "a", 1)]
     found.explain("formatted")
     assert "PartitionFilters: [isnotnull(_bucket" in capsys.readouterr().out
+
+
+def test_small_updates_are_merged_without_rewriting_a_large_table(spark, table, rows):
+    table.replace(spark.range(20_000).selectExpr("id shelf", "md5(STRING(id)) item", "1 stock"))
+    large, first_item = set(table.read().inputFiles()), table.lookup(0).first().item
+    table.upsert(rows((0, first_item, 0)).selectExpr("*", "true AS is_out"), delete_flag="is_out")
+    for stock in range(6):
+        table.upsert(rows((0, "new", stock)))
+    assert large < set(table.read().inputFiles()) and table.unused_folders()
+    assert table.lookup(0).collect() == [(0, "new", 5)]
+    assert table.read().count() == 20_000

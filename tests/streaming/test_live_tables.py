@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
+from chalkline.functions.sql import literal
 from chalkline.jobs import live
 from tests.support.compare import assert_matches_sql, keyed, stored
 from tests.support.crashes import crash
-from tests.support.tables import add_file, write_folder
+from tests.support.tables import TABS, add_file, write_folder
 
 FEEDS = ("score_edits", "schedule_points", "market_shocks", "market_observations")
 
@@ -49,6 +52,40 @@ def test_a_batch_that_is_replayed_after_a_crash_loses_and_doubles_nothing(
     assert_matches_sql(job(session, source, output), source, result)
 
 
+@pytest.mark.parametrize(
+    ("job", "feed", "history", "result"),
+    [
+        (live.quiz_standings, "score_edits", "sheet_marks", "stream_quiz_standing"),
+        (live.marking_sessions, "score_edits", "marking_slots", "stream_marking_sessions"),
+        (live.equilibria, "schedule_points", "schedules", "stream_market_equilibrium"),
+        (live.first_reports, "market_shocks", "timeline", "stream_shock_reports"),
+    ],
+    ids=["standings", "sessions", "equilibria", "reports"],
+)
+def test_a_batch_of_one_key_opens_only_that_keys_part_of_the_history(
+    session, messy, tmp_path, output, job, feed, history, result
+):
+    source = write_folder(tmp_path / "source", messy)
+    job(session, source, output)
+    time = datetime(2022, 1, 15)
+    row = dict.fromkeys(["edit_id", "point_id", "shock_id"], 10**9)
+    row |= dict.fromkeys(["section_id", "editor_id", "market_id", "participant_id", "period_no"], 1)
+    row |= dict.fromkeys(["edited_at", "submitted_at", "occurred_at"], time)
+    row |= {"tab": TABS[0], "column_label": "score", "student_name": "New Kid", "is_removal": False}
+    add_file(source, feed, [row | {"side": "demand", "price": 1, "quantity": 1}])
+
+    layout = json.loads(max(Path(output, history, "commits").glob("0*.json")).read_text())["layout"]
+    key = ", ".join(literal(str(row[column])) for column in layout["bucket_by"])
+    (own_bucket,) = session.sql(f"SELECT '_bucket=' || pmod(hash({key}), 3)").first()
+    files = Path(output, history).rglob("*.parquet")
+    others = {file: file.read_bytes() for file in files if file.parent.name != own_bucket}
+    assert others
+    # The other buckets are corrupted on purpose, so that opening one would stop the job.
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    assert_matches_sql(job(session, source, output), source, result)
+
+
 def test_a_running_job_picks_up_new_files_until_it_is_stopped(session, messy, tmp_path, output):
     events = messy["market_shocks"]
     source = write_folder(tmp_path / "source", {"market_shocks": events[:100]})
