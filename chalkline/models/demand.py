@@ -6,7 +6,7 @@ shift only supply move a market along its demand curve, and serve as instruments
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from chalkline.functions.numeric import interpolated, ratio, snapped
 from chalkline.functions.sql import measures, named
@@ -22,10 +22,11 @@ from chalkline.sources.workspace import materialize
 DEMAND_LINKS = ("substitute", "complement")
 
 
-def log_steps(reports: DataFrame, events: DataFrame) -> DataFrame:
+def log_steps(reports: DataFrame, events: DataFrame, how: str = "left") -> DataFrame:
     """Each month's change in log price and log quantity, with that month's net shifts.
 
-    ``supply_only`` sums the shifts of the events that leave demand alone.
+    ``supply_only`` sums the shifts of the events that leave demand alone. With a ``full`` join,
+    the months that have only events are there too.
     """
     steps = observations.monthly_steps(reports).where("quantity > 0 AND before.quantity > 0")
     shifts = (
@@ -39,7 +40,7 @@ def log_steps(reports: DataFrame, events: DataFrame) -> DataFrame:
             )
         )
     )
-    return steps.join(shifts, list(MONTH), "left").selectExpr(
+    return steps.join(shifts, list(MONTH), how).selectExpr(
         *MONTH,
         "ln(price) - ln(before.price) AS price_step",
         "ln(quantity) - ln(before.quantity) AS quantity_step",
@@ -64,86 +65,103 @@ def own_price_elasticities(reports: DataFrame, events: DataFrame, min_steps: int
 
 
 def demand_system(
-    reports: DataFrame, events: DataFrame, links: DataFrame, max_separate_prices: int = 6
+    reports: DataFrame, events: DataFrame, links: DataFrame, partners_per_task: int = 256
 ) -> DataFrame:
     """Signed own-price and cross-price elasticities for every group of linked markets.
 
     A group's system has one demand equation per market, in which its own price and the prices of
     all its substitutes and complements are estimated together, net of trend, season and demand
     events. Unlinked prices are held at zero effect, so the equations are fitted in parallel however
-    large the group. A market with more than ``max_separate_prices`` links has too few months to
-    tell them apart; all its links of a kind then enter as their mean price, and
-    ``related_market_id`` is null.
-
-    There is one row per market and price. ``elasticity``, its standard error and its 95% interval
-    rest on that market's months alone, and can be wild where events barely moved the price, as a
-    low ``first_stage_f`` shows. ``shrunk_elasticity`` is the figure to use: it leans on the mean of
-    all markets as far as the market's own evidence is weak. ``group_elasticity`` pools the group's
-    instrumented estimates for that ``relation``.
+    large the group. A market's partners are spread over tasks, ``partners_per_task`` on average,
+    which has no effect on the result.
+
+    There is one row per market and price, whose ``status`` says why it has no ``elasticity``, if
+    so. That, its standard error and its 95% interval rest on the market's months alone, and are
+    wide where events barely moved the price, as a low ``first_stage_f`` shows, or where the market
+    has more partners than months. ``shrunk_elasticity`` is the figure to use: it leans on the mean
+    of all markets as far as the market's own evidence is weak, and wholly if there is none.
+    ``group_elasticity`` pools the group's instrumented estimates for that ``relation``.
     """
     spark = reports.sparkSession
-    steps = materialize(log_steps(reports, events))
+
+    def by_part(terms: DataFrame) -> GroupedData:
+        part = ["market_id", "part"]
+        return terms.repartition(shuffle_partitions(spark), *part).groupBy(*part)
 
     def fitted_equations() -> DataFrame:
-        terms = _equation_terms(steps, links, max_separate_prices)
-        by_market = terms.repartition(shuffle_partitions(spark), "market_id").groupBy("market_id")
-        return materialize(by_market.applyInArrow(demand_equation.fit, demand_equation.SCHEMA))
+        own, partners = _equation_terms(_series(reports, events), links, partners_per_task)
+        spread = by_part(stack([_in_each_part(own), partners]).where("n_parts > 1"))
+        totals = (
+            spread.applyInArrow(demand_equation.moments, demand_equation.MOMENTS_SCHEMA)
+            .groupBy("market_id", "place")
+            .agg(*measures(moment="sum(moment)"))
+            .groupBy("market_id")
+            .agg(*measures(moments="sort_array(collect_list(struct(place, moment))).moment"))
+        )
+        terms = stack([_in_each_part(own.join(totals, "market_id", "left")), partners])
+        return materialize(by_part(terms).applyInArrow(demand_equation.fit, demand_equation.SCHEMA))
 
     estimates, groups = run_together(
         spark, fitted_equations, lambda: market_links.market_groups(links, DEMAND_LINKS)
     )
-    grouped = estimates.join(groups, "market_id", "left").selectExpr(
-        "coalesce(group_id, market_id) AS group_id", *estimates.columns
-    )
+    grouped = join_hot_salted(
+        estimates, groups, ["market_id"], spread_by="related_market_id", how="left"
+    ).selectExpr("coalesce(group_id, market_id) AS group_id", *estimates.columns)
     return _with_pooled_estimates(materialize(grouped))
 
 
-def _equation_terms(steps: DataFrame, links: DataFrame, max_separate_prices: int) -> DataFrame:
-    """Per market, month and price in its equation: the price's step and what events pushed it by.
+def _series(reports: DataFrame, events: DataFrame) -> DataFrame:
+    """Each market's ``months``, bounded by the calendar, and how its price follows its events."""
+    on_events = "(price_step, push)"
+    response = ratio(f"regr_sxy{on_events}", f"regr_sxx{on_events}")
+    explained = f"coalesce({response} * regr_sxy{on_events}, 0)"
+    variance = f"(abs(regr_syy{on_events} - {explained}) / greatest(count(price_step) - 2, 1))"
+    month = "struct(period_no, price_step, quantity_step, demand, supply_only, push)"
+    steps = log_steps(reports, events, how="full").selectExpr("*", "demand - supply AS push")
+    series = steps.groupBy("market_id").agg(
+        *measures(
+            months=f"collect_list({month})",
+            drift=f"regr_avgy{on_events} - coalesce({response}, 0) * regr_avgx{on_events}",
+            response=response,
+            variance=variance,
+            f=f"IF({variance} > 1e-15, {explained} / {variance}, NULL)",
+        )
+    )
+    return materialize(series)
+
 
-    A market's rows are bounded by the calendar times ``max_separate_prices`` plus two.
-    """
-    declared = market_links.usable_links(links)
+def _equation_terms(
+    series: DataFrame, links: DataFrame, partners_per_task: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each market's series with its ``n_parts``, and its partners' series with their ``part``."""
     both_ways = """stack(2,
         market_id, related_market_id, true, related_market_id, market_id, link_kind != 'input'
     ) AS (market_id, partner_id, holds)"""
     first, last = (f"{end}(nullif(link_kind, 'input'))" for end in ("min", "max"))
     relation = f"IF({first} < {last}, 'disputed', {first})"
     partners = materialize(
-        declared.selectExpr("link_kind", both_ways)
+        market_links.usable_links(links)
+        .selectExpr("link_kind", both_ways)
         .where("holds")
         .groupBy("market_id", "partner_id")
         .agg(*measures(relation=f"coalesce({relation}, 'input')"))
     )
-    crowded = (
-        partners.where("relation != 'input'")
-        .groupBy("market_id")
-        .agg(*measures(is_crowded=f"count(*) > {int(max_separate_prices)}"))
-        .where("is_crowded")
-    )
-    terms = join_salted(partners, crowded, ["market_id"], spread_by="partner_id", how="left")
-    terms = terms.selectExpr(
-        "*", "IF(is_crowded OR relation = 'input', NULL, partner_id) AS related_market_id"
+    n_parts = f"INT(ceil(count(*) / {int(partners_per_task)}))"
+    sizes = partners.groupBy("market_id").agg(*measures(n_parts=n_parts))
+    own = series.join(sizes, "market_id", "full").selectExpr(
+        "*", *named(relation="'own'", partner_id="market_id")
     )
-    partner_steps = steps.withColumnRenamed("market_id", "partner_id")
+    of_partners = series.withColumnRenamed("market_id", "partner_id")
+    dealt = join_hot_salted(partners, sizes, ["market_id"], spread_by="partner_id")
+    dealt = dealt.selectExpr("*", "INT(pmod(xxhash64(partner_id), n_parts)) AS part")
     popular = hot_keys(partners, ["partner_id"])
-    related = (
-        join_hot_salted(terms, partner_steps, ["partner_id"], spread_by="market_id", hot=popular)
-        .groupBy(*MONTH, "relation", "related_market_id")
-        .agg(
-            *measures(
-                n_markets="count(*)", price_step="avg(price_step)", push="avg(demand - supply)"
-            )
-        )
+    return own, join_hot_salted(
+        dealt, of_partners, ["partner_id"], spread_by="market_id", how="left", hot=popular
     )
-    own = steps.selectExpr(
-        *MONTH,
-        *named(relation="'own'", related_market_id="market_id", n_markets="1L"),
-        *named(price_step="price_step", push="-supply_only"),
-        "quantity_step",
-        "demand",
-    )
-    return stack([own, related])
+
+
+def _in_each_part(own: DataFrame) -> DataFrame:
+    return own.selectExpr("*", "explode(sequence(0, coalesce(n_parts, 1) - 1)) AS part")
 
 
 def _with_pooled_estimates(estimates: DataFrame) -> DataFrame:

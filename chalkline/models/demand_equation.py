@@ -1,4 +1,14 @@
-"""Two-stage least squares for one market's demand equation: a few dozen months by a few prices."""
+"""One market's demand equation, as a mixed model whose size depends on its months alone.
+
+Each price's monthly step is split into the part that news events explain and the rest. Both enter
+the equation, and the first one's coefficient is the elasticity: the control-function form of
+instrumental variables. While one price is estimated freely, the coefficients of all others are
+random, scattered around a mean for their kind of link. They then enter only through sums and a
+month-by-month Gram matrix, which tasks can add up over any number of partners.
+
+In a month that a partner did not report, its events still say how its price should have moved. That
+part enters as usual, and the unknown rest makes the month noisier.
+"""
 
 from __future__ import annotations
 
@@ -17,8 +27,8 @@ _COLUMNS = pa.schema(
         "market_id": pa.int64(),
         "relation": pa.string(),
         "related_market_id": pa.int64(),
-        "n_markets": pa.int64(),
         "n_steps": pa.int64(),
+        "status": pa.string(),
         "is_instrumented": pa.bool_(),
         "elasticity": pa.float64(),
         "std_error": pa.float64(),
@@ -28,99 +38,163 @@ _COLUMNS = pa.schema(
     }
 )
 SCHEMA = from_arrow_schema(_COLUMNS)
+MOMENTS_SCHEMA = "market_id bigint, place bigint, moment double"
 
 MIN_SPARE_MONTHS = 5
 
+_KINDS = ("substitute", "complement", "disputed")
+_NOISE = 1e-9
 _NORMAL_975 = 1.959964
 
+# Loose prior variances of a market's own elasticity and of the mean for a kind of link.
+_OWN_VARIANCE, _KIND_VARIANCE = 25.0, 0.5
+# The market's data choose among these variances: of partners around their mean, and of its noise.
+_SCATTERS = np.array([0.05, 0.1, 0.2, 0.4, 0.8]) ** 2
+_NOISE_VARIANCES = np.geomspace(1e-10, 10, 120)
+
+
+def moments(terms: pa.Table) -> pa.Table:
+    """What some of a market's partners add to its equation, as numbers to be summed by place."""
+    numbers = _Equation(terms).moments().ravel()
+    market_ids = pa.repeat(terms["market_id"][0], len(numbers))
+    return pa.table({"market_id": market_ids, "place": np.arange(len(numbers)), "moment": numbers})
+
 
-def fit(rows: pa.Table) -> pa.Table:
-    """One row per price in the equation; the estimate is null where the months cannot give one.
+def fit(terms: pa.Table) -> pa.Table:
+    """An estimate or a reason for each price among some of a market's ``terms``.
 
-    A price that no event ever pushed stands as its own instrument and is marked so. Input prices
-    shift supply only, so they are a further instrument for the market's own price.
+    These are its ``own`` row and a ``part`` of its partners. If there are several parts, the own
+    row has the ``moments`` of all, and part 0 reports the own price.
     """
-    relations, partners = rows["relation"].to_pylist(), rows["related_market_id"].to_pylist()
-    terms = list(zip(relations, partners, strict=True))
-    column_of = {term: place for place, term in enumerate(sorted(set(terms), key=str))}
-    market_id = rows["market_id"][0].as_py()
-    own = column_of.get(("own", market_id))
-    if own is None:
-        return _COLUMNS.empty_table()
-
-    columns = np.array([column_of[term] for term in terms])
-    periods = rows["period_no"].to_numpy()
-    months = np.sort(periods[columns == own])
-    observed = np.isin(periods, months)
-    cells = np.searchsorted(months, periods[observed]), columns[observed]
-
-    def by_month(name: str) -> np.ndarray:
-        """A month that a related market did not report counts as one without a change."""
-        matrix = np.zeros((len(months), len(column_of)))
-        matrix[cells] = rows[name].to_numpy()[observed]
-        return matrix
-
-    steps, pushes, sizes = by_month("price_step"), by_month("push"), by_month("n_markets")
-    priced = [(term, place) for term, place in column_of.items() if term[0] != "input"]
-    places = [place for _, place in priced]
-    costs = np.delete(steps, places, axis=1)
-    is_pushed = np.ptp(pushes, axis=0) > 0
-    is_pushed[own] |= costs.any()
-
-    angle = 2 * np.pi * (months % 12) / 12
-    controls = np.column_stack(
-        [np.ones(len(months)), np.sin(angle), np.cos(angle), by_month("demand")[:, own]]
-    )
-    instruments = np.column_stack([np.where(is_pushed, pushes, steps)[:, places], costs])
-    slopes, errors, margins, strengths = _two_stage(
-        by_month("quantity_step")[:, own], steps[:, places], instruments, controls
+    equation = _Equation(terms)
+    totals = terms["moments"][equation.own]
+    own_moments = equation.moments()
+    totals = totals.values.to_numpy().reshape(own_moments.shape) if totals.is_valid else own_moments
+    slopes, errors = equation.solve(totals)
+
+    n_steps = equation.is_reported.sum(axis=1)
+    status = np.select(
+        [equation.n_spare < MIN_SPARE_MONTHS, n_steps == 0, np.isnan(errors)],
+        ["too_few_months", "price_not_reported", "price_never_moved"],
+        "estimated",
     )
+    margins = errors * _student_975(max(equation.n_spare, MIN_SPARE_MONTHS))
+    figures = [slopes, errors, slopes - margins, slopes + margins, equation.strengths]
     values = [
-        [market_id] * len(places),
-        [relation for (relation, _), _ in priced],
-        [related for (_, related), _ in priced],
-        sizes.max(axis=0)[places].astype(np.int64),
-        [len(months)] * len(places),
-        is_pushed[places],
-        *(
-            pa.array(numbers, from_pandas=True)
-            for numbers in (slopes, errors, slopes - margins, slopes + margins, strengths)
-        ),
+        *(terms[name] for name in ("market_id", "relation", "partner_id")),
+        *(n_steps, status, equation.is_instrumented),
+        *(pa.array(some, mask=(status != "estimated") | ~np.isfinite(some)) for some in figures),
     ]
-    return pa.table(values, schema=_COLUMNS)
-
-
-def _two_stage(
-    outcome: np.ndarray, prices: np.ndarray, instruments: np.ndarray, controls: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Each price's coefficient, standard error, 95% margin and first-stage F; NaN if undefined."""
-    explained = _basis(controls)
-    outcome, prices, instruments = (
-        values - explained @ (explained.T @ values) for values in (outcome, prices, instruments)
-    )
-    pushed = _basis(instruments)
-    led = pushed.T @ prices
-    spare = len(outcome) - explained.shape[1] - prices.shape[1]
-    if spare < MIN_SPARE_MONTHS or np.abs(led).max(initial=0) < 1e-9:
-        return (np.full(prices.shape[1], np.nan),) * 4
-
-    solver = np.linalg.pinv(led, rcond=1e-7)
-    slopes = solver @ (pushed.T @ outcome)
-    variance = np.sum((outcome - prices @ slopes) ** 2) / spare
-    identified = np.where(np.isclose(np.diag(solver @ led), 1), 1, np.nan)
-    errors = np.sqrt(variance * np.sum(solver**2, axis=1)) * identified
-
-    unexplained = np.sum((prices - pushed @ led) ** 2, axis=0)
-    degrees = len(outcome) - explained.shape[1] - pushed.shape[1]
-    unexplained[unexplained < 1e-18] = np.nan
-    strengths = degrees * np.mean(led**2, axis=0) / unexplained
-    return slopes * identified, errors, errors * _student_975(spare), strengths
-
-
-def _basis(matrix: np.ndarray) -> np.ndarray:
-    """Orthonormal columns that span the same space as the matrix's."""
-    directions, lengths, _ = np.linalg.svd(matrix, full_matrices=False)
-    return directions[:, lengths > 1e-9]
+    wanted = [*_KINDS, "own"] if terms["part"][0].as_py() == 0 else _KINDS
+    return pa.table(values, schema=_COLUMNS).filter(np.isin(equation.relations, wanted))
+
+
+class _Equation:
+    """A row per term and a column per month of the market: prices as ``led`` plus ``rest``."""
+
+    def __init__(self, terms: pa.Table) -> None:
+        self.relations = terms["relation"].to_numpy()
+        self.own = int(np.flatnonzero(self.relations == "own")[0])
+        series = terms["months"].combine_chunks()
+        term, entries = series.value_parent_indices().to_numpy(), series.flatten()
+        periods = entries.field("period_no").to_numpy()
+        has_step = entries.field("price_step").is_valid().to_numpy(zero_copy_only=False)
+        months = np.sort(periods[(term == self.own) & has_step])
+        shared = np.isin(periods, months)
+
+        def by_month(name: str, absent: float) -> np.ndarray:
+            matrix = np.full((len(terms), len(months)), absent)
+            values = entries.field(name).to_numpy(zero_copy_only=False)
+            matrix[term[shared], np.searchsorted(months, periods[shared])] = values[shared]
+            return matrix
+
+        steps = by_month("price_step", np.nan)
+        self.is_reported = ~np.isnan(steps)
+        stage = {name: terms[name].to_numpy() for name in ("drift", "response", "variance", "f")}
+        self.is_instrumented, self.strengths = np.abs(stage["response"]) > _NOISE, stage["f"].copy()
+        drift, response, self._variances = (
+            np.nan_to_num(stage[name])[:, None] for name in ("drift", "response", "variance")
+        )
+        expected = drift + response * by_month("push", 0.0)
+        self.led = np.where(self.is_instrumented[:, None] | ~self.is_reported, expected, steps)
+        self.rest = np.where(self.is_reported, steps - self.led, 0)
+
+        angle = 2 * np.pi * (months % 12) / 12
+        demand, self._quantity, self._supply = (
+            by_month(name, 0.0)[self.own] for name in ("demand", "quantity_step", "supply_only")
+        )
+        controls = np.column_stack([np.ones(len(months)), np.sin(angle), np.cos(angle), demand])
+        directions, lengths, _ = np.linalg.svd(controls)
+        self._uncontrolled = directions[:, (lengths > _NOISE).sum() :]
+        self.n_spare = self._uncontrolled.shape[1] - 2
+
+    def moments(self) -> np.ndarray:
+        """Rows: input costs, unreported variance, each kind's two sums, and the Gram matrix."""
+        is_partner = np.isin(self.relations, _KINDS)
+        costs = (self.led + self.rest)[self.relations == "input"].sum(axis=0)
+        unreported = (self._variances * ~self.is_reported)[is_partner].sum(axis=0)
+        of_kinds = [self.relations == kind for kind in _KINDS]
+        sums = [part[members].sum(axis=0) for members in of_kinds for part in (self.led, self.rest)]
+        parts = np.concatenate([self.led[is_partner], self.rest[is_partner]])
+        return np.vstack([costs, unreported, *sums, parts.T @ parts])
+
+    def solve(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's elasticity and standard error, or NaN, given the moments of all partners."""
+        if self.n_spare < MIN_SPARE_MONTHS:
+            return (np.full(len(self.relations), np.nan),) * 2
+        free, n_sums = self._uncontrolled, 2 * len(_KINDS)
+        (costs, unreported), sums, gram = np.split(totals, [2, 2 + n_sums])
+        quantity, sums, gram = self._quantity @ free, sums @ free, free.T @ gram @ free
+        prices = np.stack([self.led, self.rest], axis=1) @ free
+        prices[self.own] = self._split_own_price(prices[self.own].sum(axis=0), costs @ free)
+
+        squares = prices.transpose(0, 2, 1) @ prices
+        shared = _KIND_VARIANCE * (sums.T @ sums + (free.T * unreported) @ free)
+        shared += _OWN_VARIANCE * squares[self.own]
+        scatter, noise = _likeliest_variances(quantity, shared, gram)
+        # Each term's covariance of everything else: the whole, less what the term put into it.
+        others = shared + scatter * gram + noise * np.eye(len(quantity)) + np.zeros_like(squares)
+        others[self.own] -= _OWN_VARIANCE * squares[self.own]
+        for kind, of_kind in zip(_KINDS, sums.reshape(len(_KINDS), 2, -1), strict=True):
+            members = self.relations == kind
+            without = of_kind - prices[members]
+            lost = of_kind.T @ of_kind - without.transpose(0, 2, 1) @ without
+            others[members] -= _KIND_VARIANCE * lost + scatter * squares[members]
+
+        weighted = np.linalg.solve(others, prices.transpose(0, 2, 1))
+        covariances = np.linalg.pinv(prices @ weighted, rcond=1e-12, hermitian=True)
+        slopes, of_rest = np.einsum("tij,tmj,m->it", covariances, weighted, quantity)
+        led_size, rest_size = (prices**2).sum(axis=2).T
+        led_size[led_size < _NOISE**2] = np.nan
+        # The split is itself an estimate, which matters as far as the two parts act differently.
+        of_split = (of_rest - slopes) ** 2 * rest_size / self.n_spare / led_size
+        return slopes, np.sqrt(np.abs(covariances[:, 0, 0]) + of_split)
+
+    def _split_own_price(self, price: np.ndarray, costs: np.ndarray) -> np.ndarray:
+        """Only what shifts supply may explain a market's own price: its events and input costs."""
+        instruments = np.column_stack([self._supply @ self._uncontrolled, costs])
+        directions, lengths, _ = np.linalg.svd(instruments, full_matrices=False)
+        pushed = directions[:, lengths > _NOISE]
+        led = pushed @ (pushed.T @ price)
+        self.is_instrumented[self.own], self.strengths[self.own] = led @ led > _NOISE**2, np.nan
+        if not self.is_instrumented[self.own]:
+            return np.stack([price, 0 * price])
+        if (unexplained := np.sum((price - led) ** 2)) > _NOISE**2:
+            n_used = pushed.shape[1]
+            self.strengths[self.own] = (led @ led / n_used) / (unexplained / (len(price) - n_used))
+        return np.stack([led, price - led])
+
+
+def _likeliest_variances(
+    quantity: np.ndarray, shared: np.ndarray, gram: np.ndarray
+) -> tuple[float, float]:
+    """The partners' scatter and the noise under which the quantities are most probable."""
+    lengths, directions = np.linalg.eigh(shared + _SCATTERS[:, None, None] * gram)
+    variances = np.maximum(lengths, 0)[:, None, :] + _NOISE_VARIANCES[:, None]
+    squares = (quantity @ directions)[:, None, :] ** 2
+    surprise = (np.log(variances) + squares / variances).sum(axis=2)
+    scatter, noise = np.unravel_index(surprise.round(6).argmin(), surprise.shape)
+    return _SCATTERS[scatter], _NOISE_VARIANCES[noise]
 
 
 def _student_975(degrees: int) -> float:

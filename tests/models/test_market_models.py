@@ -14,8 +14,8 @@ from chalkline.jobs import models
 from chalkline.markets.shocks import DRIVERS
 from chalkline.models import demand
 from chalkline.models.evaluation import held_out_table
-from tests.support.compare import keyed
-from tests.support.tables import frame
+from tests.support.compare import assert_same_rows, keyed
+from tests.support.tables import as_rows, frame
 
 TRUE_ELASTICITY = {"own": -1.2, "substitute": 0.5, "complement": -0.4}
 N_MARKETS = 120
@@ -61,40 +61,31 @@ def test_headline_labels_are_as_accurate_as_plain_naive_bayes(spark, either_data
     assert reported == {"n_rows": len(held_out), "accuracy": pytest.approx(accuracy)}
 
 
-@pytest.fixture(scope="module")
-def economy(spark):
-    """A made-up ring of markets, each with a substitute on one side and a complement on the other.
+def simulated(spark, elasticities: np.ndarray, links: list[tuple], is_reported: np.ndarray):
+    """The tables of a made-up economy with ``elasticities[m, r]`` of quantity m to price r.
 
     Unseen swings in demand raise price and quantity together, which misleads a plain regression.
     The first few markets have a single supply event, which is too little to go by.
     """
-    random, shape = np.random.default_rng(11), (N_MARKETS, 48)
-    markets, months = np.arange(N_MARKETS), np.arange(1, 49)
-    partners = {"substitute": markets ^ 1, "complement": (((markets + 1) ^ 1) - 1) % N_MARKETS}
+    random, shape = np.random.default_rng(11), is_reported.shape
+    months = np.arange(1, shape[1] + 1)
     shifts = dict(zip(("taste", "technology"), random.integers(-1, 2, (2, *shape)), strict=True))
     shifts["technology"][:N_QUIET_MARKETS] = months == 9
     swings = 0.04 * shifts["taste"] + 0.05 * np.sin(months * np.pi / 6)
     swings = swings + random.normal(0, 0.04, shape)
     price_steps = swings / 2 - 0.08 * shifts["technology"] + random.normal(0, 0.01, shape)
-    quantity_steps = swings + TRUE_ELASTICITY["own"] * price_steps
-    for kind, partner in partners.items():
-        quantity_steps += TRUE_ELASTICITY[kind] * price_steps[partner]
+    quantity_steps = swings + elasticities @ price_steps
     prices, quantities = np.exp(np.cumsum([price_steps, quantity_steps], axis=2))
 
     reports, events = [], []
     for market, month in np.ndindex(shape):
         row = {"market_id": market, "report_id": len(reports), "period_no": month + 1}
         figures = {"price": prices[market, month], "quantity": quantities[market, month]}
-        reports.append(row | figures)
+        reports += [row | figures] if is_reported[market, month] else []
         row["occurred_at"] = datetime(2022 + month // 12, month % 12 + 1, 15)
         for driver, directions in shifts.items():
             event = {"shock_id": len(events), "direction": int(directions[market, month])}
             events.append(row | event | {"driver": driver})
-    links = [
-        {"market_id": market, "related_market_id": int(related), "link_kind": kind}
-        for kind, partner in partners.items()
-        for market, related in enumerate(partner)
-    ]
     too_short = [
         {"market_id": 999, "report_id": -month, "period_no": month, "price": month, "quantity": 1}
         for month in (1, 2, 3)
@@ -102,10 +93,30 @@ def economy(spark):
     return (
         frame(spark, "market_observations", reports + too_short),
         frame(spark, "market_shocks", events),
-        frame(spark, "market_links", links),
+        frame(spark, "market_links", as_rows("market_id related_market_id link_kind", *links)),
     )
 
 
+def ring_links() -> list[tuple[int, int, str]]:
+    """Each market has a substitute on one side and a complement on the other."""
+    markets = range(N_MARKETS)
+    substitutes = [(m, m ^ 1, "substitute") for m in markets]
+    return substitutes + [(m, (((m + 1) ^ 1) - 1) % N_MARKETS, "complement") for m in markets]
+
+
+def true_elasticities(links: list[tuple], spread: float) -> np.ndarray:
+    random, elasticities = np.random.default_rng(3), np.zeros((N_MARKETS, N_MARKETS))
+    for market, related, kind in [*links, *((m, m, "own") for m in range(N_MARKETS))]:
+        elasticities[market, related] = random.normal(TRUE_ELASTICITY[kind], spread)
+    return elasticities
+
+
+@pytest.fixture(scope="module")
+def economy(spark):
+    elasticities = true_elasticities(ring_links(), spread=0)
+    return simulated(spark, elasticities, ring_links(), np.ones((N_MARKETS, 48), bool))
+
+
 def test_the_demand_system_recovers_the_true_elasticities_with_honest_intervals(economy):
     fits = demand.demand_system(*economy).toArrow().to_pandas()
     ring, apart = fits[fits.group_id == 0], fits[fits.group_id != 0]
@@ -123,14 +134,36 @@ def test_the_demand_system_recovers_the_true_elasticities_with_honest_intervals(
     assert (ring.elasticity - truth).abs().max() > 0.5
     own = ring[ring.relation == "own"]
     quiet, eventful = own.first_stage_f.groupby(own.market_id >= N_QUIET_MARKETS).median()
-    assert quiet < 10 < eventful
-
-
-def test_a_market_with_too_many_links_pools_their_prices(economy):
-    fits = demand.demand_system(*economy, max_separate_prices=1).toArrow().to_pandas()
-    substitutes = fits[fits.relation == "substitute"]
-    assert substitutes.related_market_id.isna().all()
-    assert substitutes.elasticity.median() == pytest.approx(TRUE_ELASTICITY["substitute"], abs=0.05)
+    per_event = 0.08**2 / (0.02**2 + 0.01**2)
+    assert [quiet, eventful] == pytest.approx([1 + per_event, 30 * per_event], rel=0.25)
+
+
+def test_every_partner_of_a_hub_gets_its_own_elasticity_despite_missing_months(spark):
+    hub, partners = N_MARKETS - 1, range(20, 80)
+    spokes = [(*pair, "substitute") for m in partners for pair in ((hub, m), (m, hub))]
+    links = ring_links() + spokes
+    elasticities = true_elasticities(links, spread=0.3)
+    is_reported = np.random.default_rng(4).random((N_MARKETS, 48)) > 0.05
+    is_reported[hub] = True
+    tables = simulated(spark, elasticities, [*links, (hub, 5000, "complement")], is_reported)
+    result = demand.demand_system(*tables, partners_per_task=8).toArrow()
+    assert_same_rows(result, demand.demand_system(*tables))
+
+    fits = result.to_pandas().set_index(["market_id", "related_market_id"])
+    assert fits.status[fits.elasticity.isna()].to_dict() == {
+        (hub, 5000): "price_not_reported",
+        **dict.fromkeys([(5000, hub), (5000, 5000), (999, 999)], "too_few_months"),
+    }
+    fits = fits[fits.status == "estimated"]
+    fits = fits.assign(truth=[elasticities[pair] for pair in fits.index])
+    assert len(fits) == len(links) + N_MARKETS
+    assert 0.9 <= fits.truth.between(fits.ci_low, fits.ci_high).mean() <= 0.99
+    # Shrinking too far would leave no more than the mean of each kind of link.
+    of_kind = fits.relation.map(TRUE_ELASTICITY)
+    assert (fits.shrunk_elasticity - fits.truth).std() < 0.5 * (of_kind - fits.truth).std()
+    of_hub = fits.loc[hub].loc[partners]
+    assert of_hub.shrunk_elasticity.corr(of_hub.truth) > 0.5
+    assert of_hub.truth.between(of_hub.ci_low, of_hub.ci_high).mean() >= 0.9
 
 
 def test_supply_events_remove_the_bias_of_the_plain_regression(economy):
