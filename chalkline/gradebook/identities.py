@@ -4,33 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from chalkline.functions.sql import array, first_label, literal, measures, named, one_of, recode
+from chalkline.functions.sql import first_label, literal, measures, named, recode
 from chalkline.functions.text import plain_spelling
 from chalkline.gradebook.assessments import student_rows
 from chalkline.gradebook.audits import SHEET_KINDS, SHEET_ROW_KEY, labelled_rows
-from chalkline.gradebook.book import (
-    ASSESSMENT_LABELS,
-    IS_TOTALS_ROW,
-    STUDENT,
-    TOTALS_LABEL,
-    Gradebook,
-)
+from chalkline.gradebook.book import IS_TOTALS_ROW, STUDENT, Gradebook
 from chalkline.gradebook.policy import CURRENT, Policy
 from chalkline.gradebook.reports import year_grades
+from chalkline.gradebook.spellings import MAX_TYPOS, known_names
 from chalkline.operators import ordered
 from chalkline.operators.fuzzy import near_texts
-from chalkline.operators.joins import join_salted
+from chalkline.operators.joins import join_hot_salted, join_salted
 from chalkline.operators.rows import first_per_key, stack
 from chalkline.sources.workspace import materialize
 
-MAX_TYPOS = 2
-
-# A spelling on this many graded sheets is a student's real name; a rarer one may be a slip.
-SHEETS_OF_A_STUDENT = 3
-# A name repeated on this many graded sheets belongs to two students; on fewer, those are retakes.
-SHEETS_OF_A_NAMESAKE = 4
-
-_LABEL_SPELLINGS = [label.lower() for label in (*ASSESSMENT_LABELS, TOTALS_LABEL, "Average")]
 _COURSEWORK = ("classwork", "homework")
 _NAME = ("section_id", "known_as")
 _WITHOUT_NAMESAKE = ("1 AS namesake_no", "false AS is_uncertain")
@@ -67,11 +54,12 @@ def student_ids(book: Gradebook) -> DataFrame:
     plain spelling and ``namesake_no`` tells apart those who share it. The id is a hash of these and
     the section, so it stays the same across runs and as sheets are added. ``matched_by`` says
     whether the row has that ``spelling``, a ``typo`` of it or a ``short_form``. ``is_uncertain``
-    marks a row that could belong to several namesakes and went to the one who usually sits nearest.
+    marks the close calls: between a typo and another student, between a retake and a namesake, or
+    among namesakes, where the row went to the one who usually sits nearest.
     """
-    rows = _sheet_rows(book)
-    names = _known_names(rows, n_sheets=len(book.catalog.assessments) + len(_COURSEWORK))
-    rows = materialize(join_salted(rows, names, STUDENT, spread_by="tab, row_no", how="left"))
+    rows = materialize(_sheet_rows(book))
+    names = known_names(rows, n_sheets=len(book.catalog.assessments) + len(_COURSEWORK))
+    rows = materialize(join_hot_salted(rows, names, STUDENT, spread_by="tab, row_no", how="left"))
 
     # Most names are on each sheet once at most. Only the rows of the others need to be ordered.
     repeated = (
@@ -81,10 +69,15 @@ def student_ids(book: Gradebook) -> DataFrame:
     )
     students = rows.where("known_as IS NOT NULL")
     students = join_salted(students, repeated, _NAME, spread_by="tab, row_no", how="left")
+    single, repeats = students.where("is_repeated IS NULL"), students.where("is_repeated")
+    sheet = ["section_id", "sheet_no"]
+    first_rows = repeats.groupBy(*sheet, "known_as").agg(*measures(row_no="min(row_no)"))
+    list_ends = stack([single, first_rows]).groupBy(*sheet).agg(*measures(list_end="max(row_no)"))
+    repeats = join_salted(repeats, list_ends, sheet, spread_by="row_no", how="left")
     resolved = [
         rows.where("known_as IS NULL"),
-        students.where("is_repeated IS NULL").selectExpr("*", *_WITHOUT_NAMESAKE),
-        _told_apart(materialize(students.where("is_repeated"))),
+        single.selectExpr("*", *_WITHOUT_NAMESAKE),
+        _told_apart(materialize(repeats)),
     ]
 
     student_id = "md5(concat(section_id, '/', namesake_no, '/', known_as))"
@@ -96,7 +89,7 @@ def student_ids(book: Gradebook) -> DataFrame:
         "known_as",
         "namesake_no",
         "matched_by",
-        "is_uncertain",
+        "is_uncertain OR is_doubtful IS TRUE AS is_uncertain",
     )
 
 
@@ -139,87 +132,13 @@ def _sheet_rows(book: Gradebook) -> DataFrame:
     return rows.distinct().selectExpr("*", *named(sheet_no=sheet_no))
 
 
-def _known_names(rows: DataFrame, n_sheets: int) -> DataFrame:
-    """Each typed name with the plain spelling of the student it means, null if it means none."""
-    typed = rows.where("student_name IS NOT NULL").groupBy(*STUDENT)
-    surname_first = literal("^([^,]+?) ?, ?([^,]+)$")
-    spelling = f"regexp_replace({plain_spelling('student_name')}, {surname_first}, '$2 $1')"
-    typed = typed.agg(*measures(sheets="collect_set(sheet_no)"))
-    typed = materialize(typed.selectExpr("*", *named(text=spelling)))
-    is_label = one_of("text", _LABEL_SPELLINGS)
-    is_student = f"text != '' AND NOT {is_label}"
-
-    spellings = materialize(
-        typed.where(is_student)
-        .selectExpr("section_id", "text", "explode_outer(sheets) AS sheet_no")
-        .groupBy("section_id", "text")
-        .agg(*measures(sheets="collect_set(sheet_no)"))
-        .selectExpr("*", f"size(sheets) >= {SHEETS_OF_A_STUDENT} AS is_target")
-    )
-    slips = first_per_key(
-        stack([_typos(spellings), _short_forms(spellings, n_sheets)]),
-        ["section_id", "text"],
-        ["shares_a_sheet", "distance", "target"],
-    )
-    return typed.join(slips, ["section_id", "text"], "left").selectExpr(
-        *STUDENT,
-        *named(
-            is_label=is_label,
-            known_as=f"IF({is_student}, coalesce(target, text), NULL)",
-            matched_by=f"IF({is_student}, coalesce(slip_kind, 'spelling'), NULL)",
-        ),
-    )
-
-
-def _typos(spellings: DataFrame) -> DataFrame:
-    """Each rare spelling with the students' names that it may be a typo of.
-
-    A slip takes the place of the student's own row. So a spelling that shares a sheet with the near
-    name is taken for the same student only if it is a single typo away.
-    """
-    candidates = near_texts(spellings, ["section_id"], MAX_TYPOS)
-    for role in ("probe", "target"):
-        seen = spellings.selectExpr("section_id", f"text AS {role}", f"sheets AS {role}_sheets")
-        candidates = candidates.join(seen, ["section_id", role])
-    return candidates.selectExpr(
-        "section_id",
-        "probe AS text",
-        "target",
-        "distance",
-        *named(shares_a_sheet="arrays_overlap(probe_sheets, target_sheets)", slip_kind="'typo'"),
-    ).where("distance = 1 OR NOT shares_a_sheet")
-
-
-def _short_forms(spellings: DataFrame, n_sheets: int) -> DataFrame:
-    """Each rare lone word that is the first or last name of one student missing from its sheet.
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Add ``namesake_no``, ``is_retake`` and ``is_uncertain`` to the rows of repeated names.
 
-    Students are reduced to the lowest and highest such name, so a common name makes no pairs.
+    A retake is a rare row below the class list, whereas a namesake recurs and has a place within
+    it. So each sheet with a further row counts 1 for a namesake, or 2 if the row is within the
+    list. From 3 the row is another student's; 2 and 3 are close calls.
     """
-    missed_sheets = f"explode(array_except(sequence(0, {n_sheets - 1}), sheets)) AS sheet_no"
-    outer_words = array(f"substring_index(target, ' ', {end})" for end in (1, -1))
-    absentees = (
-        spellings.where("is_target AND contains(text, ' ')")
-        .selectExpr("section_id", "text AS target", missed_sheets)
-        .selectExpr("*", f"explode({outer_words}) AS text")
-        .groupBy("section_id", "text", "sheet_no")
-        .agg(*measures(lowest="min(target)", highest="max(target)"))
-    )
-    return (
-        spellings.where("NOT is_target AND NOT contains(text, ' ')")
-        .selectExpr("section_id", "text", "explode(sheets) AS sheet_no")
-        .join(absentees, ["section_id", "text", "sheet_no"])
-        .groupBy("section_id", "text")
-        .agg(*measures(target="min(lowest)", highest="max(highest)"))
-        .where("target = highest")
-        .selectExpr(
-            "* EXCEPT (highest)",
-            *named(distance="0", shares_a_sheet="false", slip_kind="'short_form'"),
-        )
-    )
-
-
-def _told_apart(rows: DataFrame) -> DataFrame:
-    """Add ``namesake_no``, ``is_retake`` and ``is_uncertain`` to the rows of repeated names."""
     sliced = ordered.has_large_group(rows, _NAME)
     rows = ordered.with_running(
         rows,
@@ -232,13 +151,21 @@ def _told_apart(rows: DataFrame) -> DataFrame:
     shared_names = (
         rows.where("n_above > 0 AND sheet_no IS NOT NULL")
         .groupBy(*_NAME, "n_above")
-        .agg(*measures(n_sheets="count(*)"))
-        .where(f"n_sheets >= {SHEETS_OF_A_NAMESAKE}")
+        .agg(*measures(evidence="count(*) + count_if(row_no < list_end)"))
         .groupBy(*_NAME)
-        .agg(*measures(n_students="max(n_above) + 1"))
+        .agg(
+            *measures(
+                n_students="max(n_above) FILTER (WHERE evidence >= 3) + 1",
+                first_close_call="min(n_above) FILTER (WHERE evidence IN (2, 3))",
+            )
+        )
     )
     rows = join_salted(rows, shared_names, _NAME, spread_by="tab, row_no", how="left")
-    rows = materialize(rows.selectExpr("*", "n_above >= coalesce(n_students, 1) AS is_retake"))
+    verdicts = named(
+        is_retake="n_above >= coalesce(n_students, 1)",
+        is_doubtful="is_doubtful OR n_above >= first_close_call",
+    )
+    rows = materialize(rows.selectExpr("* EXCEPT (is_doubtful)", *verdicts))
     alone = rows.where("n_students IS NULL").selectExpr("*", *_WITHOUT_NAMESAKE)
     return stack([alone, _seated_namesakes(rows.where("n_students IS NOT NULL"), sliced)])
 

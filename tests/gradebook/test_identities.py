@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from math import comb
+from random import Random
 
 from chalkline.gradebook import identities, reports
 from chalkline.plans.sheets import match_name_variants, resolve_student_identities
 from tests.support.brute_force import edit_distance, plain_spelling
 from tests.support.compare import assert_same_rows, expected_table, keyed
-from tests.support.tables import TABS, gradebook
+from tests.support.tables import TABS, as_rows, gradebook
 from tests.support.worked_class import tab_rows, worked_class
 
 
@@ -95,6 +97,87 @@ def test_a_lone_name_goes_to_a_student_only_if_just_one_could_be_meant(spark):
     }
 
 
+def listed(*stays: tuple[str, int, slice]) -> list[dict]:
+    """Sheet rows from each name's row number and the tabs that it is on."""
+    return [
+        {"section_id": 1, "tab": tab, "row_no": row_no, "student_name": name}
+        for name, row_no, tabs in stays
+        for tab in TABS[tabs]
+    ]
+
+
+def test_shared_sheets_and_places_tell_a_new_spelling_from_a_new_student(spark):
+    always = slice(None)
+    rows = listed(
+        ("Marta Keller", 2, slice(8)),
+        ("Marta Keler", 2, slice(8, 14)),
+        ("Mrta Kelr", 2, slice(14, 15)),
+        ("Dana Roth", 10, always),
+        ("Dina Roth", 11, slice(3, 5)),
+        ("Ola Lind", 15, always),
+        ("Ole Lind", 16, slice(9, 10)),
+        ("Jon Berg", 20, slice(8)),
+        ("Jan Borg", 40, slice(8, 15)),
+        ("Sam Ito", 25, always),
+        ("Sam Ito", 30, slice(2, 5)),
+        ("Zoe Young", 50, always),
+        ("Zoe Young", 60, slice(0, 12, 6)),
+    )
+    found = identities.student_ids(gradebook(spark, assessment_rows=rows))
+    verdicts = found.select("student_name", "known_as", "namesake_no", "row_role", "is_uncertain")
+    assert set(verdicts.collect()) == {
+        ("Marta Keller", "marta keller", 1, "entry", False),
+        ("Marta Keler", "marta keller", 1, "entry", False),
+        ("Mrta Kelr", "marta keller", 1, "entry", False),
+        ("Dana Roth", "dana roth", 1, "entry", False),
+        ("Dina Roth", "dina roth", 1, "entry", False),
+        ("Ola Lind", "ola lind", 1, "entry", False),
+        ("Ole Lind", "ole lind", 1, "entry", True),
+        ("Jon Berg", "jon berg", 1, "entry", False),
+        ("Jan Borg", "jan borg", 1, "entry", True),
+        ("Sam Ito", "sam ito", 1, "entry", False),
+        ("Sam Ito", "sam ito", 1, "entry", True),
+        ("Sam Ito", "sam ito", 2, "entry", False),
+        ("Zoe Young", "zoe young", 1, "entry", False),
+        ("Zoe Young", "zoe young", 1, "retake", True),
+    }
+
+
+def test_few_false_merges_and_splits_in_a_generated_school(spark):
+    dice, rows, truth = Random(2), [], {}
+
+    def word() -> str:
+        return "".join(dice.choices(["ka", "lo", "mi", "ren", "tu", "sa", "vel", "do"], k=3))
+
+    def mistyped(name: str) -> str:
+        at = dice.randrange(len(name))
+        return name[:at] + dice.choice("xyz") + name[at + dice.randrange(2) :]
+
+    for section in range(25):
+        names = [f"{word()} {word()}" for _ in range(18)]
+        names = dice.sample([*names, names[0], mistyped(names[1])], 20)
+        stays = [dice.choice([range(15)] * 8 + [range(8), range(5, 15)]) for _ in names]
+        respelt = {student: mistyped(names[student]) for student in dice.sample(range(20), 2)}
+        for number, tab in enumerate(TABS):
+            present = [s for s in range(20) if number in stays[s] and dice.random() > 0.02]
+            retakes = [student for student in present if dice.random() < 0.005]
+            for row_no, student in enumerate(present + retakes):
+                name = respelt.get(student, names[student]) if number >= 8 else names[student]
+                name = mistyped(name) if dice.random() < 0.03 else name
+                rows.append((section, tab, row_no, name))
+                truth[section, tab, row_no] = section, student
+
+    book = gradebook(spark, assessment_rows=as_rows("section_id tab row_no student_name", *rows))
+    found = keyed(identities.student_ids(book), "section_id", "tab", "row_no")
+    ids = [found[place].student_id for place in truth]
+    joined, belonging, both = (
+        sum(comb(size, 2) for size in Counter(labels).values())
+        for labels in (ids, truth.values(), zip(ids, truth.values(), strict=True))
+    )
+    false_merges, false_splits = 1 - both / joined, 1 - both / belonging
+    assert false_merges < 0.005 and false_splits < 0.02
+
+
 def test_every_messy_row_is_resolved_once_and_within_its_section(spark, messy, messy_data):
     resolved = resolve_student_identities(spark, messy_data)
     rows = keyed(resolved, "section_id", "sheet_kind", "tab", "row_no").values()
@@ -112,6 +195,7 @@ def test_grading_by_identity_undoes_typos(spark):
     tables = worked_class()
     clean = reports.year_grades(gradebook(spark, **tables)).toArrow().drop_columns("student_name")
     typos = {(TABS[0], "Ada One"): "Ada Onne", (TABS[7], "Bo Two"): "bo  two"}
+    typos |= {(tab, "Di Four"): "Di Fourr" for tab in TABS[8:]}
     for row in tables["assessment_rows"]:
         row["student_name"] = typos.get((row["tab"], row["student_name"]), row["student_name"])
     tables["homework_sheets"][4]["student_name"] = "Di Fuor"
