@@ -46,6 +46,12 @@ def mark_book(rows: DataFrame, items: Sequence[Assessment]) -> DataFrame:
     return slotted.groupBy(*STUDENT).agg(*measures(**marks))
 
 
+def roster(book: Gradebook, term: int) -> DataFrame:
+    """The students who get a report for the term: those on its first quiz."""
+    listed = student_rows(book.assessment_rows, [book.catalog.first(term, "quiz")])
+    return listed.select(*STUDENT).distinct()
+
+
 def roster_marks(book: Gradebook, term: int, category: str) -> DataFrame:
     """The mark book of one category, for the students on its first tab."""
     marks = mark_book(book.assessment_rows, book.catalog.of(term, category))

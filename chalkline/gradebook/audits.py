@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from chalkline.functions.numeric import comparable
 from chalkline.functions.scores import is_number, typed_number
 from chalkline.functions.sql import all_labels, first_label, literal, measures, named, one_of
 from chalkline.functions.text import has_two_parts
@@ -21,7 +22,9 @@ from chalkline.gradebook.book import (
 )
 from chalkline.gradebook.catalog import Catalog
 from chalkline.gradebook.syllabus import MISSING_TOKENS, REVIEW_CYCLE, SheetItem
+from chalkline.operators.joins import join_salted
 from chalkline.operators.rows import first_per_key, later_rows, stack
+from chalkline.sources.workspace import materialize
 
 SHEET_KINDS = ("assessment", "classwork", "homework")
 SHEET_ROW_KEY = ("section_id", "sheet_kind", "tab", "row_no")
@@ -125,6 +128,42 @@ def cell_profile(homework: DataFrame, items: Sequence[SheetItem]) -> DataFrame:
     )
 
 
+def unreconciled_marks(book: Gradebook, tolerance: float = 0.005) -> DataFrame:
+    """The scores that do not follow from the raw points, such as a percentage typed as 85.
+
+    A score should be the points times the tab's ``Multiplier`` over its ``Total``.
+    """
+    tab = ["section_id", "tab"]
+    listed = book.assessment_rows.where(one_of("tab", [item.tab for item in book.catalog]))
+
+    def points_of(label: str) -> str:
+        return f"min_by(points, row_no) FILTER (WHERE student_name = {literal(label)})"
+
+    scales = listed.where(f"NOT ({IS_ASSESSED_STUDENT})").groupBy(*tab)
+    scales = scales.agg(*measures(total=points_of("Total"), multiplier=points_of("Multiplier")))
+    marks = listed.where(IS_ASSESSED_STUDENT).groupBy(*SCORE_KEY)
+    marks = marks.agg(*measures(points="min_by(points, row_no)", score="min_by(score, row_no)"))
+    expected = "IF(total > 0, points * coalesce(multiplier, 1) / total, NULL)"
+    differs = f"{comparable('abs(score - expected_score)')} > {literal(tolerance)}"
+    issues = {
+        "score_missing": "points IS NOT NULL AND score IS NULL",
+        "points_missing": "points IS NULL AND score IS NOT NULL",
+        "no_full_marks": "points IS NOT NULL AND expected_score IS NULL",
+        "no_multiplier": f"multiplier IS NULL AND {differs}",
+        "mismatch": differs,
+    }
+    return (
+        join_salted(marks, scales, tab, spread_by="student_name", how="left")
+        .selectExpr("*", *named(expected_score=expected))
+        .selectExpr(
+            *SCORE_KEY,
+            *named(issue=first_label(issues)),
+            *("score", "expected_score", "coalesce(score > 1, false) AS is_capped"),
+        )
+        .where("issue IS NOT NULL")
+    )
+
+
 def roster_gaps(book: Gradebook) -> DataFrame:
     """Names on a tab but off its roster, and roster students absent from it or left blank."""
     items = list(book.catalog)
@@ -170,14 +209,18 @@ def roster_changes(book: Gradebook) -> DataFrame:
 
 
 def _issues(book: Gradebook, rules: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """Blank and repeated names in the given kinds of sheet, plus each kind's own row rules."""
-    sources = {kind: labelled_rows(book, kind) for kind in rules}
-    found = []
-    for kind, rows in sources.items():
-        issues = all_labels({"blank_name": "student_name IS NULL", **rules[kind]})
-        checked = rows.selectExpr(*SHEET_ROW_KEY, f"explode({issues}) AS issue", "student_name")
-        found.append(checked.where("issue IS NOT NULL"))
+    """Blank and repeated names in the given kinds of sheet, plus each kind's own row rules.
 
-    names = stack(rows.selectExpr(*SHEET_ROW_KEY, "student_name") for rows in sources.values())
-    repeats = later_rows(names, ["section_id", "sheet_kind", "tab", "student_name"], "row_no")
-    return stack([*found, repeats.selectExpr("*", "'repeated_name' AS issue")]).distinct()
+    Each table is read once, into a narrow copy with the rows' keys, names and own issues.
+    """
+
+    def checked(kind: str) -> DataFrame:
+        issues = all_labels({"blank_name": "student_name IS NULL", **rules[kind]})
+        listed = named(issues=f"nullif(concat_ws(' ', {issues}), '')")
+        return labelled_rows(book, kind).selectExpr(*SHEET_ROW_KEY, "student_name", *listed)
+
+    rows = materialize(stack(map(checked, rules)))
+    own = rows.selectExpr(*SHEET_ROW_KEY, "explode(split(issues, ' ')) AS issue", "student_name")
+    name = ["section_id", "sheet_kind", "tab", "student_name"]
+    repeats = later_rows(rows.drop("issues"), name, "row_no")
+    return stack([own, repeats.selectExpr("*", "'repeated_name' AS issue")]).distinct()

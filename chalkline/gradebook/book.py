@@ -57,6 +57,12 @@ class Gradebook:
         """The same course with some tables of section data exchanged."""
         return self._derived(lambda name: tables[name] if name in tables else self._load(name))
 
+    def under(self, syllabus: Syllabus) -> Gradebook:
+        """The same sheets under another syllabus."""
+        derived = self._derived(self._load)
+        derived.syllabus = syllabus
+        return derived
+
     @cached_property
     def catalog(self) -> Catalog:
         """The course's assessments."""

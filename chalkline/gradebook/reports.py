@@ -188,13 +188,17 @@ def with_split_names(students: DataFrame) -> DataFrame:
     return relocate(students.selectExpr("*", *named(**parts)), list(parts), after="student_name")
 
 
-def in_list_order(grades: DataFrame) -> DataFrame:
-    """Split the names and number each section's students by last name, those without one last."""
+def in_list_order(grades: DataFrame, sliced: bool | None = None) -> DataFrame:
+    """Split the names and number each section's students by last name, those without one last.
+
+    ``sliced`` says whether a section is too large for one task, if the caller knows.
+    """
     split = with_split_names(grades)
     numbered = with_running(
         split.selectExpr("*", "last_name IS NULL AS is_single_name"),
         ["section_id"],
         ["is_single_name", "last_name", "student_name"],
+        sliced=sliced,
         n_ahead=sum_before("1"),
     )
     others = [column for column in split.columns if column not in STUDENT]

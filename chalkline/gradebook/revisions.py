@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from chalkline.functions.numeric import above, comparable
-from chalkline.functions.sql import named
+from chalkline.functions.sql import literal, measures, named
 from chalkline.gradebook.assessments import each_mark, roster_marks
 from chalkline.gradebook.book import STUDENT, Gradebook
 
-# A correction returns one in three lost points; a student may hand in two, or one if so listed.
-LOST_POINTS_PER_POINT_BACK = 3
-USUAL_CORRECTIONS = 2
-REDUCED_CORRECTIONS = 1
-
 _PER_STUDENT = f"PARTITION BY {', '.join(STUDENT)}"
 
 
@@ -22,9 +17,12 @@ def revision_credit(book: Gradebook) -> DataFrame:
     students = book.with_listing(roster_marks(book, 2, "quiz"), "one_correction", "is_reduced")
     quizzes = each_mark(book.catalog.of(2, "quiz"), "tab", "item_ord", "quarter_no", "weight")
     best_first = f"{comparable('points_back')} DESC NULLS LAST, item_ord"
+    rules = book.syllabus
+    points_back = f"weight * (1 - score) / {literal(rules.lost_points_per_point_back)}"
+    allowance = f"IF(is_reduced, {rules.reduced_corrections}, {rules.usual_corrections})"
     return (
         students.selectExpr(*STUDENT, "is_reduced", quizzes)
-        .selectExpr("*", f"weight * (1 - score) / {LOST_POINTS_PER_POINT_BACK} AS points_back")
+        .selectExpr("*", *named(points_back=points_back))
         .selectExpr(
             *STUDENT,
             "tab",
@@ -33,7 +31,7 @@ def revision_credit(book: Gradebook) -> DataFrame:
             "points_back",
             *named(
                 credit_rank=f"row_number() OVER ({_PER_STUDENT} ORDER BY {best_first})",
-                n_corrections=f"IF(is_reduced, {REDUCED_CORRECTIONS}, {USUAL_CORRECTIONS})",
+                n_corrections=allowance,
             ),
         )
     )
@@ -47,3 +45,9 @@ def revision_plan(credit: DataFrame, quarter_no: int) -> DataFrame:
         .where("pick_no <= n_corrections")
         .selectExpr(*STUDENT, "tab", "pick_no", "score", "points_back")
     )
+
+
+def points_within_reach(credit: DataFrame) -> DataFrame:
+    """From ``revision_credit``: what each student's allowance of corrections could win back."""
+    allowed = credit.where("credit_rank <= n_corrections")
+    return allowed.groupBy(*STUDENT).agg(*measures(points_back="sum(points_back)"))

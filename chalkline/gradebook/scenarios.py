@@ -1,4 +1,4 @@
-"""What-if views of the first term: partial grades, exam targets and other policies."""
+"""What-if views: partial grades, exam targets, other policies and other syllabi."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from chalkline.functions.numeric import above, below
 from chalkline.functions.scores import skipping_mean, weight_present, weighted_sum
 from chalkline.functions.sql import all_labels, array, first_label, literal, named
-from chalkline.gradebook import coursework, reports
+from chalkline.gradebook import coursework, reports, revisions
 from chalkline.gradebook.book import STUDENT, Gradebook
 from chalkline.gradebook.policy import CURRENT, Policy, PolicyError
+from chalkline.gradebook.syllabus import Syllabus
+from chalkline.operators.rows import stack
 
 
 def provisional_grades(term1: DataFrame, policy: Policy = CURRENT) -> DataFrame:
@@ -87,3 +89,22 @@ def compare_policies(book: Gradebook, baseline: Policy, others: Sequence[Policy]
             *named(movement=first_label(movements)),
         )
     )
+
+
+def compare_syllabi(
+    book: Gradebook, syllabi: Sequence[Syllabus], policy: Policy = CURRENT
+) -> DataFrame:
+    """The year's overall grades under each syllabus, and what its corrections could win back."""
+    periods = ("q1", "q2", "sem1", "q3", "q4", "sem2", "ytd")
+
+    def graded(course: Gradebook) -> DataFrame:
+        within_reach = revisions.points_within_reach(revisions.revision_credit(course))
+        grades = reports.year_grades(course, policy).join(within_reach, list(STUDENT), "left")
+        return grades.selectExpr(
+            *STUDENT,
+            *named(syllabus_name=literal(course.syllabus.name)),
+            *(f"{period}_overall" for period in periods),
+            "points_back",
+        )
+
+    return stack(graded(book.under(syllabus)) for syllabus in syllabi)

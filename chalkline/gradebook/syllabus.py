@@ -7,9 +7,13 @@ type into head them ``C3D2``, ``TestRev1`` and ``Ch. 5``.
 
 from __future__ import annotations
 
+import json
+import math
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from importlib.resources import files
+from itertools import chain
 
 from chalkline.functions.sql import first_label, literal
 from chalkline.sources.tables import SHEET_ROW, SchemaError
@@ -25,6 +29,10 @@ REVIEW_CYCLE = 0
 MISSING_TOKENS = {1: "NA", 2: "0"}
 
 
+class SyllabusError(ValueError):
+    """A syllabus cannot be applied as written."""
+
+
 @dataclass(frozen=True)
 class SheetItem:
     """One graded column of the classwork or homework sheet."""
@@ -55,14 +63,45 @@ def column_of(header: str) -> str:
 
 @dataclass(frozen=True)
 class Syllabus:
-    """The course calendar, full marks, and the classwork that may be forgiven."""
+    """The course calendar, full marks, forgivable classwork and the rules for quiz corrections.
 
+    ``forgivable_days`` holds pairs of a cycle and a day. A correction returns one in
+    ``lost_points_per_point_back`` lost points, and a student may hand in ``usual_corrections``, or
+    ``reduced_corrections`` if listed for that.
+    """
+
+    name: str = "standard"
     q2_first_cycle: int = 6
     q4_first_chapter: int = 9
     classwork_points: float = 4.0
     chapter_points: float = 4.0
     forgivable_cycles: tuple[int, ...] = (1,)
     forgivable_days: tuple[tuple[int, int], ...] = ((2, 5),)
+    lost_points_per_point_back: float = 3.0
+    usual_corrections: int = 2
+    reduced_corrections: int = 1
+
+    def __post_init__(self) -> None:
+        counts = [self.q2_first_cycle, self.q4_first_chapter, *self.forgivable_cycles]
+        counts += [self.usual_corrections, self.reduced_corrections, *chain(*self.forgivable_days)]
+        if not all(type(count) is int and count >= 0 for count in counts):
+            raise SyllabusError("cycles, days, chapters and corrections must be whole numbers")
+        if any(len(day) != 2 for day in self.forgivable_days):
+            raise SyllabusError("a forgivable day is a cycle and a day")
+        points = [self.classwork_points, self.chapter_points, self.lost_points_per_point_back]
+        if not all(isinstance(number, int | float) and 0 < number < math.inf for number in points):
+            raise SyllabusError("points must be positive numbers")
+
+    @classmethod
+    def from_json(cls, text: str) -> Syllabus:
+        """A syllabus from the text of a JSON file; whatever it leaves out keeps its default."""
+        try:
+            settings = dict(json.loads(text))
+            cycles = tuple(settings.pop("forgivable_cycles", cls.forgivable_cycles))
+            days = tuple(map(tuple, settings.pop("forgivable_days", cls.forgivable_days)))
+            return cls(forgivable_cycles=cycles, forgivable_days=days, **settings)
+        except (TypeError, ValueError) as error:
+            raise SyllabusError(str(error)) from error
 
     def items(self, sheet_kind: str, columns: Iterable[str]) -> list[SheetItem]:
         """The graded columns in sheet order. Raises ``SchemaError`` on one without a meaning."""
@@ -117,6 +156,15 @@ class Syllabus:
         raise SchemaError(f"homework column {column!r} is no day, review or chapter")
 
 
+STANDARD = Syllabus()
+
+
+def bundled_syllabi() -> list[Syllabus]:
+    """The syllabus files that come with Chalkline: the standard one and a proposed revision."""
+    folder = files(__package__) / "syllabi"
+    return [Syllabus.from_json(file.read_text("utf-8")) for file in folder.iterdir()]
+
+
 def _whole(pattern: str) -> str:
     return literal(rf"\A{pattern}\z")
 

@@ -6,6 +6,7 @@ writes absolute values by key, and an edit never overrides one that was made lat
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from chalkline.functions.sql import literal, named, quoted
 from chalkline.gradebook import assessments, corrections, reports, sheets
 from chalkline.gradebook.book import IS_SHEET_STUDENT, IS_TOTALS_ROW, SCORE_KEY, STUDENT, Gradebook
 from chalkline.gradebook.policy import CURRENT, Policy
+from chalkline.gradebook.syllabus import STANDARD, Syllabus
 from chalkline.jobs.reports import report_table
 from chalkline.operators.ordered import has_large_group
 from chalkline.operators.rows import stack
@@ -28,21 +30,26 @@ _NO_TIME = "CAST(NULL AS TIMESTAMP_NTZ)"
 def arrival_batches(
     edits: DataFrame, n_batches: int, done: str | None
 ) -> Iterator[tuple[str, DataFrame]]:
-    """Split the feed into equal spans of arrival time, each with a bookmark for having merged it.
+    """The edits received since the bookmark ``done``, in equal spans of time, with new bookmarks.
 
-    Batches up to the bookmark ``done`` are skipped. A bookmark also identifies the feed's content,
-    so one left for a feed that has changed since skips nothing.
+    A bookmark holds a time and a checksum of the edits received by then. If the feed has changed
+    before that time, the checksum no longer fits and all edits are merged again.
     """
-    first, last, *content = edits.selectExpr(
-        "min(received_at)", "max(received_at)", "count(*)", "sum(hash(edit_id))"
-    ).first()
+
+    def bookmark_at(time: str) -> str:
+        received = edits.where(f"received_at <= {time}")
+        return json.dumps([time, *received.selectExpr("count(*)", "sum(hash(edit_id))").first()])
+
+    is_new = "true"
+    if done and bookmark_at(merged_until := json.loads(done)[0]) == done:
+        is_new = f"received_at > {merged_until}"
+    first, last = edits.where(is_new).selectExpr("min(received_at)", "max(received_at)").first()
     if first is None:
         return
-    starts = [literal(first + (last - first) * batch / n_batches) for batch in range(n_batches)]
-    ends = [*(f"received_at < {start}" for start in starts[1:]), "true"]
-    bookmarks = [f"batch {batch + 1}/{n_batches} of feed {content}" for batch in range(n_batches)]
-    for batch in range(bookmarks.index(done) + 1 if done in bookmarks else 0, n_batches):
-        yield bookmarks[batch], edits.where(f"received_at >= {starts[batch]} AND {ends[batch]}")
+    ends = {last - (last - first) * remaining / n_batches for remaining in range(n_batches)}
+    for end in map(literal, sorted(ends)):
+        yield bookmark_at(end), edits.where(f"{is_new} AND received_at <= {end}")
+        is_new = f"received_at > {end}"
 
 
 def merge_assessment_edits(
@@ -81,14 +88,19 @@ def merge_homework_edits(spark: SparkSession, source: str, output: str) -> DataF
 
 
 def regrade_edited_students(
-    spark: SparkSession, source: str, output: str, policy: Policy = CURRENT
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = CURRENT,
+    syllabus: Syllabus = STANDARD,
 ) -> DataFrame:
     """Bring the stored first-term report up to date with assessment edits; return who changed.
 
     A grade depends only on the student's own rows and the section's homework totals, so only the
-    rows of students with an edit are graded again. ``policy`` must be that of the stored report.
+    rows of students with an edit are graded again. The rules must be those of the stored report.
+    The table ``grade_changes`` keeps the changes of all runs by the ``report_version`` they met.
     """
-    book = Gradebook.read(spark, source)
+    book = Gradebook.read(spark, source, syllabus)
     feed = read_table(spark, source, "score_edits")
     edits = corrections.assessment_edits(feed, book.catalog.of(1), cap=None)
     edited = materialize(edits.select(*STUDENT).distinct())
@@ -114,10 +126,11 @@ def regrade_edited_students(
         return materialize(reports.term1_grades(corrected, policy))
 
     old, new = run_together(spark, stored_grades, corrected_grades)
-    change_list = StoredTable(spark, f"{output}/grade_changes", STUDENT)
-    changes = change_list.replace(corrections.grade_changes(old, new))
+    change_list = StoredTable(spark, f"{output}/grade_changes", [*STUDENT, "report_version"])
+    changes = corrections.grade_changes(old, new)
+    changes = change_list.upsert(changes.selectExpr("*", f"{report.version()}L AS report_version"))
     report.replace_within(edited, new)
-    return changes
+    return changes.drop("report_version")
 
 
 def keep_score_history(

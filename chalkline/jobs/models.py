@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.gradebook.book import Gradebook
 from chalkline.gradebook.policy import CURRENT, Policy
 from chalkline.gradebook.reports import term1_grades, year_grades
+from chalkline.gradebook.syllabus import STANDARD, Syllabus
 from chalkline.models import forecasts, headlines, imputation, profiles
 from chalkline.sources.tables import read_table
 
@@ -20,10 +21,11 @@ def forecast_exams(
     source: str,
     output: str,
     policy: Policy = CURRENT,
+    syllabus: Syllabus = STANDARD,
     model_from: str | None = None,
 ) -> DataFrame:
     """Learn exam scores from the term's work, and predict them for every student."""
-    term1 = term1_grades(Gradebook.read(spark, source), policy)
+    term1 = term1_grades(Gradebook.read(spark, source, syllabus), policy)
     return forecasts.forecast_exams(term1, output, model_from)
 
 
@@ -32,10 +34,11 @@ def forecast_risk(
     source: str,
     output: str,
     policy: Policy = CURRENT,
+    syllabus: Syllabus = STANDARD,
     model_from: str | None = None,
 ) -> DataFrame:
     """Learn the risk of a low year grade from the first quarter, and rate every student."""
-    year = year_grades(Gradebook.read(spark, source), policy)
+    year = year_grades(Gradebook.read(spark, source, syllabus), policy)
     return forecasts.forecast_risk(year, output, model_from)
 
 
@@ -45,10 +48,15 @@ def impute_scores(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def profile_students(
-    spark: SparkSession, source: str, output: str, policy: Policy = CURRENT
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = CURRENT,
+    syllabus: Syllabus = STANDARD,
 ) -> DataFrame:
     """Group the fully graded students of the first term into performance profiles."""
-    return profiles.assign_profiles(term1_grades(Gradebook.read(spark, source), policy), output)
+    term1 = term1_grades(Gradebook.read(spark, source, syllabus), policy)
+    return profiles.assign_profiles(term1, output)
 
 
 def label_headlines(

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.gradebook import audits, reports
-from chalkline.gradebook.book import STUDENT, Gradebook
+from chalkline.gradebook import assessments, audits, reports, revisions
+from chalkline.gradebook.book import SCORE_KEY, STUDENT, Gradebook
 from chalkline.gradebook.policy import CURRENT, Policy
+from chalkline.gradebook.syllabus import STANDARD, Syllabus
+from chalkline.operators.ordered import has_large_group
 from chalkline.session import run_together
 from chalkline.sources.store import StoredTable
-from chalkline.sources.workspace import materialize
 
 
 class IrregularNameError(ValueError):
@@ -30,10 +31,14 @@ def quarantine_rows(book: Gradebook, path: str, sheet_kinds: Sequence[str]) -> N
 
 
 def publish_term1(
-    spark: SparkSession, source: str, output: str, policy: Policy = CURRENT
+    spark: SparkSession,
+    source: str,
+    output: str,
+    policy: Policy = CURRENT,
+    syllabus: Syllabus = STANDARD,
 ) -> DataFrame:
     """Grade the first term, replace the stored report and return it as stored."""
-    book = Gradebook.read(spark, source, checked=True)
+    book = Gradebook.read(spark, source, syllabus, checked=True)
     grades = reports.term1_grades(book, policy)
     report, _ = run_together(
         spark,
@@ -48,6 +53,7 @@ def publish_term2(
     source: str,
     output: str,
     policy: Policy = CURRENT,
+    syllabus: Syllabus = STANDARD,
     strict_names: bool = False,
 ) -> DataFrame:
     """Grade the second term, replace the stored report and return it as stored.
@@ -55,11 +61,12 @@ def publish_term2(
     Names without exactly two parts are listed. With ``strict_names`` they also stop the job before
     the report is replaced.
     """
-    book = Gradebook.read(spark, source, checked=True)
+    book = Gradebook.read(spark, source, syllabus, checked=True)
     grades = reports.term2_grades(book, policy)
+    roster = assessments.roster(book, term=2)
     report, _ = run_together(
         spark,
-        lambda: _publish_by_last_name(grades, output, "term2", strict_names),
+        lambda: _publish_by_last_name(grades, roster, output, "term2", strict_names),
         lambda: quarantine_rows(book, f"{output}/term2_ignored_rows", ["assessment", "homework"]),
     )
     return report
@@ -70,6 +77,7 @@ def publish_year(
     source: str,
     output: str,
     policy: Policy = CURRENT,
+    syllabus: Syllabus = STANDARD,
     strict_names: bool = False,
     term1_from: str | None = None,
 ) -> DataFrame:
@@ -78,25 +86,36 @@ def publish_year(
     The first-term report is stored on the way. If ``term1_from`` names the output folder of an
     earlier run, the report stored there is used and the first term is not graded again.
     """
-    book = Gradebook.read(spark, source, checked=True)
-    second_term = reports.term2_grades(book, policy)
-
-    def first_term() -> DataFrame:
-        if term1_from:
-            return report_table(spark, term1_from, "term1").read()
-        return report_table(spark, output, "term1").replace(reports.term1_grades(book, policy))
-
-    term1, term2 = run_together(spark, first_term, lambda: materialize(second_term))
-    return _publish_by_last_name(reports.join_terms(term1, term2), output, "year", strict_names)
+    book = Gradebook.read(spark, source, syllabus, checked=True)
+    term2 = reports.term2_grades(book, policy)
+    if term1_from:
+        term1 = report_table(spark, term1_from, "term1").read()
+    else:
+        term1 = report_table(spark, output, "term1").replace(reports.term1_grades(book, policy))
+    grades = reports.join_terms(term1, term2)
+    return _publish_by_last_name(grades, term1, output, "year", strict_names)
+
+
+def publish_revision_credit(
+    spark: SparkSession, source: str, output: str, syllabus: Syllabus = STANDARD
+) -> DataFrame:
+    """Store what each student could win back by correcting each second-term quiz."""
+    credit = revisions.revision_credit(Gradebook.read(spark, source, syllabus, checked=True))
+    table = StoredTable(spark, f"{output}/revision_credit", SCORE_KEY, bucket_by="section_id")
+    return table.replace(credit)
 
 
 def _publish_by_last_name(
-    grades: DataFrame, output: str, report_kind: str, strict_names: bool
+    grades: DataFrame, roster: DataFrame, output: str, report_kind: str, strict_names: bool
 ) -> DataFrame:
+    """``roster`` has the report's students, so the grades are computed just once, to be stored."""
     spark = grades.sparkSession
-    report = reports.in_list_order(grades)
     name_list = StoredTable(spark, f"{output}/{report_kind}_irregular_names", STUDENT)
-    irregular = name_list.replace(reports.irregular_names(report))
+    irregular, sliced = run_together(
+        spark,
+        lambda: name_list.replace(reports.irregular_names(roster)),
+        lambda: has_large_group(roster, ["section_id"]),
+    )
     if strict_names and not irregular.isEmpty():
         raise IrregularNameError(f"names without exactly two parts are listed in {name_list.path}")
-    return report_table(spark, output, report_kind).replace(report)
+    return report_table(spark, output, report_kind).replace(reports.in_list_order(grades, sliced))

@@ -16,20 +16,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.sql import literal, measures, named
-from chalkline.gradebook import audits, reports
+from chalkline.gradebook import assessments, audits, reports
 from chalkline.gradebook.book import Gradebook
 from chalkline.gradebook.policy import CURRENT, Policy
+from chalkline.gradebook.syllabus import STANDARD, Syllabus
 from chalkline.jobs.reports import quarantine_rows, report_table
+from chalkline.operators import ordered
 from chalkline.operators.joins import join_salted
 from chalkline.operators.rows import stack
-from chalkline.session import run_together
+from chalkline.session import max_group_rows, run_together
 from chalkline.sources.store import StoredTable
 from chalkline.sources.workspace import materialize
 
 OVERALL_COLUMN = {"term1": "ytd_overall", "term2": "sem2_overall", "year": "ytd_overall"}
 
-# Each wave scans the sheets for its range of sections, so their number stays small at any size.
-MAX_WAVES = 16
+# Each wave scans the sheets for its range of sections, so by default there are few at any size.
+DEFAULT_WAVES = 3
+
+
+class NotPublishedError(LookupError):
+    """The manifest lists no such report."""
 
 
 def publish_all_sections(
@@ -37,15 +43,17 @@ def publish_all_sections(
     source: str,
     output: str,
     policy: Policy = CURRENT,
+    syllabus: Syllabus = STANDARD,
     regrade: Sequence[int] = (),
-    sections_per_wave: int = 100_000,
+    sections_per_wave: int | None = None,
 ) -> DataFrame:
-    """Grade the sections not yet published under this policy, and return the manifest.
+    """Grade the sections not yet published under these rules, and return the manifest.
 
-    Given section ids in ``regrade``, grade just those again and leave all others as stored.
+    Given section ids in ``regrade``, grade just those again and leave all others as stored. A stop
+    loses at most one wave: ``sections_per_wave`` sections, or by default a third of the work.
     """
-    book = Gradebook.read(spark, source, checked=True)
-    manifest = _manifest(spark, output)
+    book = Gradebook.read(spark, source, syllabus, checked=True)
+    manifest = manifest_table(spark, output)
     is_first_run = not manifest.exists() and not regrade
     if regrade:
         chosen = f"explode(CAST({literal(sorted(set(regrade)))} AS ARRAY<BIGINT>))"
@@ -53,11 +61,12 @@ def publish_all_sections(
     elif is_first_run:
         pending = _sections(book)
     else:
-        finished = manifest.read().where(f"policy_id = {literal(_policy_id(policy))}")
+        finished = manifest.read().where(f"policy_id = {literal(_rules_id(book, policy))}")
         pending = _sections(book).join(finished, "section_id", "left_anti")
     pending = materialize(pending)
 
-    for in_wave in _waves(pending, sections_per_wave) or (["true"] if is_first_run else []):
+    waves = wave_conditions(pending, sections_per_wave)
+    for in_wave in waves or (["true"] if is_first_run else []):
         wave = pending.where(in_wave)
         sheets = _narrowed(book, in_wave, None if is_first_run else wave)
         manifest.replace_within(wave, _publish_edition(sheets, output, policy))
@@ -68,12 +77,12 @@ def published_report(
     spark: SparkSession, output: str, report_kind: str, section_id: int | None = None
 ) -> DataFrame:
     """The published ``term1``, ``term2`` or ``year`` report of all sections, or of one."""
-    entries = _manifest(spark, output).read().where(f"report_kind = {literal(report_kind)}")
+    entries = manifest_table(spark, output).read().where(f"report_kind = {literal(report_kind)}")
     if section_id is not None:
         entries = entries.where(f"section_id = {literal(section_id)}")
     editions = [row.edition for row in entries.select("edition").distinct().collect()]
     if not editions:
-        raise LookupError(f"no such {report_kind} report is published in {output}")
+        raise NotPublishedError(f"no such {report_kind} report is published in {output}")
 
     def still_current(edition: str) -> DataFrame:
         table = report_table(spark, f"{output}/editions/{edition}", report_kind)
@@ -85,12 +94,29 @@ def published_report(
     return stack(map(still_current, editions))
 
 
-def _manifest(spark: SparkSession, output: str) -> StoredTable:
+def manifest_table(spark: SparkSession, output: str) -> StoredTable:
+    """What is published: a row for each section and report, with the edition that holds it."""
     return StoredTable(spark, f"{output}/manifest", ["section_id", "report_kind"])
 
 
-def _policy_id(policy: Policy) -> str:
-    return hashlib.sha256(repr(policy).encode()).hexdigest()
+def wave_conditions(sections: DataFrame, sections_per_wave: int | None) -> list[str]:
+    """Conditions on ranges of section ids, which the scans can use to skip files."""
+    n_sections = sections.count()
+    size = sections_per_wave or math.ceil(n_sections / DEFAULT_WAVES) or 1
+    numbered = ordered.with_running(
+        sections.selectExpr("*", "section_id IS NOT NULL AS is_section"),
+        ["is_section"],
+        ["section_id"],
+        sliced=n_sections > max_group_rows(sections.sparkSession),
+        n_ahead=ordered.sum_before("1"),
+    )
+    waves = numbered.groupBy(*measures(wave=f"n_ahead DIV {int(size)}"))
+    ranges = waves.agg(*measures(first="min(section_id)", last="max(section_id)")).collect()
+    return [f"section_id BETWEEN {first} AND {last}" for _, first, last in sorted(ranges)]
+
+
+def _rules_id(book: Gradebook, policy: Policy) -> str:
+    return hashlib.sha256(repr((policy, book.syllabus)).encode()).hexdigest()
 
 
 def _sections(book: Gradebook) -> DataFrame:
@@ -109,32 +135,26 @@ def _narrowed(book: Gradebook, in_wave: str, sections: DataFrame | None) -> Grad
     return ranged.narrowed(lambda rows: _of_sections(rows, sections, spread_by="student_name"))
 
 
-def _waves(sections: DataFrame, sections_per_wave: int) -> list[str]:
-    """Conditions on ranges of section ids, which the scans can use to skip files."""
-    n_waves = min(MAX_WAVES, math.ceil(sections.count() / sections_per_wave))
-    if n_waves <= 1:
-        return ["true"] * n_waves
-    shares = literal([wave / n_waves for wave in range(1, n_waves)])
-    cuts = sorted(set(sections.selectExpr(f"percentile_approx(section_id, {shares})").first()[0]))
-    starts = ["true", *(f"section_id > {cut}" for cut in cuts)]
-    ends = [*(f"section_id <= {cut}" for cut in cuts), "true"]
-    return [f"{start} AND {end}" for start, end in zip(starts, ends, strict=True)]
-
-
 def _publish_edition(book: Gradebook, output: str, policy: Policy) -> DataFrame:
     """Write the book's three reports as a new edition and return its manifest rows."""
     spark = book.assessment_rows.sparkSession
-    edition = uuid.uuid4().hex
+    edition, rules_id = uuid.uuid4().hex, _rules_id(book, policy)
     folder = f"{output}/editions/{edition}"
     tables = {kind: report_table(spark, folder, kind) for kind in OVERALL_COLUMN}
+    second_term = reports.term2_grades(book, policy)
+
+    def publish_listed(kind: str, grades: DataFrame, roster: DataFrame) -> DataFrame:
+        sliced = ordered.has_large_group(roster, ["section_id"])
+        return tables[kind].replace(reports.in_list_order(grades, sliced))
+
     term1, term2, sections, _ = run_together(
         spark,
         lambda: tables["term1"].replace(reports.term1_grades(book, policy)),
-        lambda: tables["term2"].replace(reports.in_list_order(reports.term2_grades(book, policy))),
+        lambda: publish_listed("term2", second_term, assessments.roster(book, term=2)),
         lambda: materialize(_sections(book)),
         lambda: quarantine_rows(book, f"{folder}/ignored_rows", audits.SHEET_KINDS),
     )
-    year = tables["year"].replace(reports.in_list_order(reports.join_terms(term1, term2)))
+    year = publish_listed("year", reports.join_terms(term1, term2), term1)
 
     grades = [
         report.selectExpr(
@@ -155,5 +175,5 @@ def _publish_edition(book: Gradebook, output: str, policy: Policy) -> DataFrame:
                 mean_overall="avg(overall)",
             )
         )
-        .selectExpr("*", *named(edition=literal(edition), policy_id=literal(_policy_id(policy))))
+        .selectExpr("*", *named(edition=literal(edition), policy_id=literal(rules_id)))
     )
