@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.gradebook import audits, corrections, facts
 from chalkline.gradebook.book import SCORE_KEY, Gradebook
-from chalkline.gradebook.syllabus import MISSING_TOKENS, Syllabus, column_of
+from chalkline.gradebook.syllabus import MISSING_TOKENS, STANDARD, Syllabus, column_of
 from chalkline.jobs.reports import quarantine_rows
 from chalkline.session import run_together
 from chalkline.sources import exports
@@ -17,7 +17,7 @@ from chalkline.sources.workspace import materialize
 
 def export_assessments(spark: SparkSession, source: str, output: str) -> None:
     """Write all assessment rows as CSV files, filed by tab title, into a new folder."""
-    exports.write_assessment_tabs(read_table(spark, source, "assessment_rows"), output)
+    exports.write_tabs(read_table(spark, source, "assessment_rows"), output)
 
 
 def export_homework(spark: SparkSession, source: str, output: str) -> None:
@@ -49,7 +49,7 @@ def load_assessments(spark: SparkSession, source: str, output: str, exported: st
 def profile_homework(spark: SparkSession, exported: str) -> DataFrame:
     """Read exported homework with each term's missing-value token, and profile every column."""
     headers = exports.sheet_headers(spark, exported)
-    items = Syllabus().items("homework", map(column_of, headers))
+    items = STANDARD.items("homework", map(column_of, headers))
     tokens = {h: MISSING_TOKENS[item.term] for h, item in zip(headers, items, strict=True)}
     sheet = exports.read_sheet(spark, exported, tokens)
     return audits.cell_profile(sheet.toDF(*map(column_of, sheet.columns)), items)
@@ -61,9 +61,11 @@ def facts_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, path, facts.FACT_KEY, partition_by=["term"], bucket_by="section_id")
 
 
-def publish_score_facts(spark: SparkSession, source: str, output: str) -> DataFrame:
+def publish_score_facts(
+    spark: SparkSession, source: str, output: str, syllabus: Syllabus = STANDARD
+) -> DataFrame:
     """Store every score of every sheet as one long table."""
-    book = Gradebook.read(spark, source, checked=True)
+    book = Gradebook.read(spark, source, syllabus, checked=True)
     return facts_table(spark, output).replace(facts.score_facts(book))
 
 
@@ -73,9 +75,11 @@ def publish_sheet_issues(spark: SparkSession, source: str, output: str) -> DataF
     return StoredTable(spark, f"{output}/sheet_issues", audits.ISSUE_KEY).replace(issues)
 
 
-def parse_edit_labels(spark: SparkSession, source: str, output: str) -> DataFrame:
+def parse_edit_labels(
+    spark: SparkSession, source: str, output: str, syllabus: Syllabus = STANDARD
+) -> DataFrame:
     """Parse the headers named by coursework edits, and quarantine edits with a malformed one."""
-    edits, syllabus = read_table(spark, source, "score_edits"), Syllabus()
+    edits = read_table(spark, source, "score_edits")
     quarantine = StoredTable(spark, f"{output}/mislabelled_edits", ["edit_id"])
     quarantine.replace(corrections.mislabelled_edits(edits, syllabus))
     return corrections.parsed_labels(edits, syllabus)

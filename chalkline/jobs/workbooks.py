@@ -1,56 +1,123 @@
-"""Turning teachers' exported workbooks into the gradebook tables of a data folder."""
+"""Turning teachers' exported workbooks into the gradebook tables of a data folder, and back."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.functions.scores import is_number, typed_number
-from chalkline.functions.sql import literal, named, one_of
+from chalkline.functions.scores import typed_number, zero_if_missing
+from chalkline.functions.sql import literal, named, one_of, quoted
+from chalkline.gradebook.audits import SHEET_KINDS, labelled_rows
+from chalkline.gradebook.book import Gradebook
 from chalkline.gradebook.corrections import SHEET_TABS
-from chalkline.gradebook.syllabus import MISSING_TOKENS, SheetItem, Syllabus, column_of
+from chalkline.gradebook.syllabus import MISSING_TOKENS, STANDARD, SheetItem, column_of, header_of
+from chalkline.operators.rows import stack
+from chalkline.session import run_together
 from chalkline.sources.exports import read_list
 from chalkline.sources.tables import SCHEMAS, SHEET_ROW, SchemaError
-from chalkline.sources.workbooks import read_workbooks
-from chalkline.sources.workspace import materialize
+from chalkline.sources.workbooks import ASSESSMENT_WORKBOOK, read_workbooks, write_workbook
+from chalkline.sources.workspace import Files, materialize
 
 MAX_SHEET_COLUMNS = 1000
 
 _LISTS = ("assessment_catalog", "student_exceptions")
+# A number as programs export it: a plain decimal, with an exponent if it is very large or small.
+_EXPORTED_NUMBER = r"\A-?[0-9]+([.][0-9]+)?(E[-+]?[0-9]+)?\z"
+
+
+def export_workbooks(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    classwork_title: str = SHEET_TABS["classwork"],
+    homework_title: str = SHEET_TABS["homework"],
+) -> None:
+    """Write all sections' sheets as CSV files into a new folder, filed by workbook and title."""
+    book = Gradebook.read(spark, source)
+
+    def export_sheet(kind: str, title: str) -> None:
+        sheet = book.sheet(kind)
+        cells = {header_of(name): quoted(name) for name in sheet.columns if name not in SHEET_ROW}
+        titled = sheet.selectExpr(*SHEET_ROW, *named(tab=literal(title), **cells))
+        write_workbook(titled, f"{output}/coursework/{kind}")
+
+    run_together(
+        spark,
+        partial(write_workbook, book.assessment_rows, f"{output}/{ASSESSMENT_WORKBOOK}"),
+        partial(export_sheet, "classwork", classwork_title),
+        partial(export_sheet, "homework", homework_title),
+    )
 
 
-def import_workbooks(spark: SparkSession, source: str, output: str) -> None:
+def import_workbooks(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    classwork_title: str = SHEET_TABS["classwork"],
+    homework_title: str = SHEET_TABS["homework"],
+) -> None:
     """Build the gradebook tables from a folder of exported spreadsheet tabs.
 
-    ``source`` holds ``assessment_catalog.csv``, ``student_exceptions.csv`` and a file per tab at
-    ``<section_id>/<tab title>.csv``. Each tab has a ``name`` column. ``Classwork`` and ``Homework``
-    have a column per graded item, and every other tab has a ``score``.
+    ``source`` holds a file per tab at ``<section_id>/<tab title>.csv``, or a bulk export. Each tab
+    has a ``name`` column. The two coursework tabs have a column per graded item, and every other
+    tab has a ``score``. ``assessment_catalog.csv`` and ``student_exceptions.csv`` are imported too
+    if they are there. Repeated rows count once.
     """
+    if classwork_title == homework_title:
+        raise SchemaError("the classwork and the homework tab cannot have the same title")
+    titles = {"classwork": classwork_title, "homework": homework_title}
     rows = materialize(read_workbooks(spark, source))
-    tables = {
-        **{name: read_list(spark, f"{source}/{name}.csv", SCHEMAS[name]) for name in _LISTS},
-        "assessment_rows": _assessment_rows(rows),
-        **{f"{kind}_sheets": _wide_sheet(rows, kind) for kind in SHEET_TABS},
-    }
+    is_coursework = f"NOT is_assessment AND {one_of('tab', titles.values())}"
+    tables = {"assessment_rows": _assessment_rows(rows.where(f"NOT ({is_coursework})"))}
+    for kind, title in titles.items():
+        sheet = rows.where(f"{is_coursework} AND tab = {literal(title)}")
+        tables[f"{kind}_sheets"] = _wide_sheet(sheet, kind)
+    for name in _LISTS:
+        if Files(spark, source).has(f"{name}.csv"):
+            tables[name] = read_list(spark, f"{source}/{name}.csv", SCHEMAS[name])
     # Every cell is checked before the first table appears, so a failed import can simply be rerun.
-    checked = {name: materialize(table) for name, table in tables.items()}
-    for name, table in checked.items():
+    checked = run_together(spark, *(partial(materialize, t.distinct()) for t in tables.values()))
+    for name, table in zip(tables, checked, strict=True):
         table.write.parquet(f"{output}/{name}.parquet")
 
 
-def _assessment_rows(rows: DataFrame) -> DataFrame:
-    has_score = "map_contains_key(cells, 'score')"
+def control_totals(book: Gradebook, titles: Mapping[str, str]) -> DataFrame:
+    """Each sheet row's number of filled cells and their sum, to check an import against its source.
+
+    ``titles`` has the title of the ``classwork`` and of the ``homework`` tab.
+    """
+
+    def totals(kind: str) -> DataFrame:
+        if kind == "assessment":
+            title, cells = "tab", ["points", "score"]
+        else:
+            title, cells = literal(titles[kind]), [quoted(item.column) for item in book.items(kind)]
+        numbers = map(typed_number, cells) if kind == "homework" else cells
+        return labelled_rows(book, kind).selectExpr(
+            *("section_id", "sheet_kind", f"{title} AS tab", "row_no", "student_name"),
+            *named(
+                n_filled=" + ".join(["0", *(f"INT({cell} IS NOT NULL)" for cell in cells)]),
+                cell_sum=" + ".join(["0D", *map(zero_if_missing, numbers)]),
+            ),
+        )
+
+    return stack(map(totals, SHEET_KINDS))
+
+
+def _assessment_rows(tabs: DataFrame) -> DataFrame:
+    has_score, points = "map_contains_key(cells, 'score')", "cells['points']"
     values = named(
-        points=typed_number("cells['points']"),
+        points=f"IF({points} RLIKE {literal(_EXPORTED_NUMBER)}, double({points}), NULL)",
         score=f"IF({has_score}, {_required_number('score')}, {_stop('there is no score column')})",
         remark="cells['remark']",
     )
-    tabs = rows.where(f"NOT {one_of('tab', SHEET_TABS.values())}")
-    return tabs.selectExpr("* EXCEPT (cells)", *values)
+    return tabs.selectExpr("* EXCEPT (is_assessment, cells)", *values)
 
 
-def _wide_sheet(rows: DataFrame, sheet_kind: str) -> DataFrame:
+def _wide_sheet(sheet: DataFrame, sheet_kind: str) -> DataFrame:
     """Homework cells stay as typed, whereas classwork cells must be numbers."""
-    sheet = rows.where(f"tab = {literal(SHEET_TABS[sheet_kind])}")
 
     def cell(header: str) -> str:
         return f"cells[{literal(header)}]" if sheet_kind == "homework" else _required_number(header)
@@ -65,7 +132,7 @@ def _graded_items(sheet: DataFrame, sheet_kind: str) -> list[SheetItem]:
     if len(found) > MAX_SHEET_COLUMNS:
         raise SchemaError(f"the {sheet_kind} tabs have over {MAX_SHEET_COLUMNS} different headers")
     headers = {header for (header,) in found}
-    items = Syllabus().items(sheet_kind, map(column_of, headers))
+    items = STANDARD.items(sheet_kind, map(column_of, headers))
     if misspelt := headers - {item.header for item in items}:
         raise SchemaError(f"{sheet_kind} headers are misspelt: {sorted(misspelt)}")
     return sorted(items, key=lambda i: (i.term, i.chapter_no or i.cycle_no, i.day_no, i.column))
@@ -74,7 +141,8 @@ def _graded_items(sheet: DataFrame, sheet_kind: str) -> list[SheetItem]:
 def _required_number(header: str) -> str:
     """Text that is no number would silently count as missing work, so it stops the import."""
     cell = f"nullif(cells[{literal(header)}], {literal(MISSING_TOKENS[1])})"
-    return f"IF(NOT {is_number(cell)}, {_stop(f'{header} is no number')}, double({cell}))"
+    is_number = f"{cell} RLIKE {literal(_EXPORTED_NUMBER)}"
+    return f"IF(NOT {is_number}, {_stop(f'{header} is no number')}, double({cell}))"
 
 
 def _stop(problem: str) -> str:

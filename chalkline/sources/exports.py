@@ -23,9 +23,9 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str, filed_by: str | None = None) -> None:
+def write_csv(rows: DataFrame, folder: str, filed_by: str | None = None, **options: object) -> None:
     """Write rows as CSV files with a header into a folder that does not exist yet."""
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).options(**options)
     (writer.partitionBy(filed_by) if filed_by else writer).csv(folder)
 
 
@@ -44,9 +44,10 @@ def read_list(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Dat
     return reader.schema(schema_text(columns)).csv(path)
 
 
-def write_assessment_tabs(rows: DataFrame, folder: str) -> None:
-    """Export assessment rows with one subfolder per tab title."""
-    write_csv(rows.selectExpr("*", *named(title=_folder_name("tab"))), folder, filed_by="title")
+def write_tabs(rows: DataFrame, folder: str, **options: object) -> None:
+    """Export rows with one subfolder per ``tab`` title."""
+    titled = rows.selectExpr("*", *named(title=_folder_name("tab")))
+    write_csv(titled, folder, filed_by="title", **options)
 
 
 def read_assessment_tabs(
@@ -66,10 +67,14 @@ def write_sheet(sheet: DataFrame, folder: str, headers: Mapping[str, str]) -> No
     write_csv(sheet.selectExpr(*SHEET_ROW, *named(**renamed)), folder)
 
 
+def csv_headers(spark: SparkSession, folder: str) -> list[str]:
+    """The header row that the CSV files of a folder have in common."""
+    return spark.read.options(**_DIALECT, multiLine=True).csv(folder).columns
+
+
 def sheet_headers(spark: SparkSession, folder: str) -> list[str]:
     """The headers of an exported sheet's cell columns."""
-    found = spark.read.options(**_DIALECT, multiLine=True).csv(folder).columns
-    return [header for header in found if header not in SHEET_ROW]
+    return [header for header in csv_headers(spark, folder) if header not in SHEET_ROW]
 
 
 def read_sheet(spark: SparkSession, folder: str, missing_tokens: Mapping[str, str]) -> DataFrame:

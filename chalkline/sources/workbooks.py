@@ -1,8 +1,12 @@
-"""Workbooks as a spreadsheet program exports them: ``<section_id>/<tab title>.csv``.
+"""Workbooks as CSV files, in either of two layouts.
 
-Every file has a header of its own and its rows count by position. Spark's CSV reader offers
-neither, so Spark spreads the files over its tasks and each is parsed there; one file is never
-larger than a spreadsheet tab. What a file name cannot hold is percent-encoded, as in ``A%2FB.csv``.
+A spreadsheet program exports a file per tab, ``<section_id>/<tab title>.csv``, whose rows count by
+position; what a file name cannot hold is percent-encoded, as in ``A%2FB.csv``. A bulk export files
+many sections' tabs together under ``assessments/`` and ``coursework/``, and has the columns
+``section_id``, ``tab`` and ``row_no`` instead.
+
+Every file has a header of its own, which Spark's CSV reader does not allow. So Spark spreads the
+files over its tasks and each is parsed there; one file is never larger than a spreadsheet tab.
 """
 
 from __future__ import annotations
@@ -11,53 +15,85 @@ import csv
 import io
 import sys
 from collections.abc import Iterator
+from itertools import zip_longest
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from chalkline.sources.exports import write_tabs
+
 # Tasks receive this module's code with their closure, so executors need only Arrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NAME_HEADER = "name"
+ASSESSMENT_WORKBOOK = "assessments"
 
+_ROWS_PER_FILE = 100_000
 _COLUMNS = pa.schema(
     {
         "section_id": pa.int64(),
         "tab": pa.string(),
         "row_no": pa.int64(),
         "student_name": pa.string(),
+        "is_assessment": pa.bool_(),
         "cells": pa.map_(pa.string(), pa.string()),
     }
 )
 
 
+def write_workbook(rows: DataFrame, folder: str) -> None:
+    """Export rows with a ``section_id``, ``tab``, ``row_no`` and ``student_name`` in bulk."""
+    rows = rows.withColumnRenamed("student_name", NAME_HEADER)
+    write_tabs(rows, folder, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE)
+
+
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of every tab, numbered as in the spreadsheet, with its ``cells`` by header."""
-    files = spark.read.load(f"{folder}/*/*.csv", format="binaryFile").select("path", "content")
+    """Every row of every tab with its ``cells`` by header; an empty cell or name is null.
+
+    ``is_assessment`` is true where the layout says so, and otherwise the title must tell.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    files = reader.load(f"{folder}/*/*", format="binaryFile").select("path", "content")
     return files.mapInArrow(_parse_files, from_arrow_schema(_COLUMNS))
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(sys.maxsize)
     for batch in batches:
-        for file in batch.to_pylist():
-            rows = _tab_rows(PurePosixPath(file["path"]), file["content"].decode("utf-8-sig"))
-            yield pa.RecordBatch.from_pylist(list(rows), _COLUMNS)
+        for path, content in zip(batch["path"], batch["content"], strict=True):
+            yield _tab_rows(PurePosixPath(path.as_py()), content.as_py().decode("utf-8-sig"))
 
 
-def _tab_rows(path: PurePosixPath, text: str) -> Iterator[dict[str, object]]:
+def _tab_rows(path: PurePosixPath, text: str) -> pa.RecordBatch:
     lines = csv.reader(io.StringIO(text, newline=""))
-    headers = next(lines, [])
-    titled = [header for header in headers if header]
-    if NAME_HEADER not in titled or len(set(titled)) < len(titled):
+    titled = [column for column in zip_longest(*lines, fillvalue="") if column[0]]
+    columns = {column[0]: pa.array(column[1:], pa.string()) for column in titled}
+    if NAME_HEADER not in columns or len(columns) < len(titled):
         raise ValueError(f"{path} must have a {NAME_HEADER!r} column and no header twice")
-    place = {"section_id": int(path.parent.name), "tab": unquote(path.stem)}
-    for row_no, line in enumerate(lines, start=2):
-        typed = dict(zip(headers, line, strict=False))
-        cells = {header: typed.get(header) or None for header in titled}
-        if any(cells.values()):
-            yield place | {"row_no": row_no, "student_name": cells.pop(NAME_HEADER), "cells": cells}
+    n_rows = len(titled[0]) - 1
+    is_filled = np.any([pc.not_equal(column, "") for column in columns.values()], axis=0)
+    if {"section_id", "tab", "row_no"} <= columns.keys():
+        place = [columns.pop(name) for name in ("section_id", "tab", "row_no")]
+        is_assessment = path.parents[1].name == ASSESSMENT_WORKBOOK
+    else:
+        in_path = [pa.repeat(value, n_rows) for value in (path.parent.name, unquote(path.stem))]
+        place, is_assessment = [*in_path, np.arange(2, n_rows + 2)], False
+
+    names, *values = (
+        pc.if_else(pc.equal(column, ""), None, column)
+        for column in (columns.pop(NAME_HEADER), *columns.values())
+    )
+    row, column = np.indices((n_rows, len(columns))).reshape(2, -1)
+    cells = pa.MapArray.from_arrays(
+        pa.array(len(columns) * np.arange(n_rows + 1), pa.int32()),
+        pa.array(list(columns), pa.string()).take(column),
+        pa.chunked_array(values, pa.string()).combine_chunks().take(column * n_rows + row),
+    )
+    rows = [*place, names, pa.repeat(is_assessment, n_rows), cells]
+    return pa.record_batch(rows, names=_COLUMNS.names).filter(is_filled).cast(_COLUMNS)

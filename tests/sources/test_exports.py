@@ -24,7 +24,7 @@ def test_assessment_tabs_survive_the_round_trip(spark, output):
         for is_blank in (False, True)
     ]
     table = frame(spark, "assessment_rows", rows)
-    exports.write_assessment_tabs(table, output)
+    exports.write_tabs(table, output)
     assert_same_rows(exports.read_assessment_tabs(spark, output), table)
 
     one_tab = exports.read_assessment_tabs(spark, output, tabs=["50% a/b=c"])
