@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.gradebook.book import SCORE_KEY, STUDENT
 from chalkline.gradebook.policy import Policy, PolicyError
-from chalkline.jobs import corrections, ingest, live, markets, models, reports, school, workbooks
+from chalkline.gradebook.syllabus import Syllabus, SyllabusError
+from chalkline.jobs import (
+    corrections,
+    handouts,
+    ingest,
+    live,
+    markets,
+    models,
+    reports,
+    school,
+    workbooks,
+)
 from chalkline.plans import all_queries
 from chalkline.session import build_session
 from chalkline.sources.exports import write_csv
@@ -53,10 +64,13 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "query": run_query,
     "export-table": export_table,
     "import-workbooks": workbooks.import_workbooks,
+    "export-workbooks": workbooks.export_workbooks,
     "term1": reports.publish_term1,
     "term2": reports.publish_term2,
     "year": reports.publish_year,
     "all-sections": school.publish_all_sections,
+    "export-reports": handouts.export_section_reports,
+    "revision-credit": reports.publish_revision_credit,
     "export-assessments": ingest.export_assessments,
     "export-homework": ingest.export_homework,
     "load-assessments": ingest.load_assessments,
@@ -69,6 +83,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "regrade": corrections.regrade_edited_students,
     "score-history": corrections.keep_score_history,
     "clear-markets": markets.publish_clearing_report,
+    "settle-markets": markets.publish_ledger,
     "sum-curves": _storing(markets.sum_market_curves, "market_curves", ["market_id", "side"]),
     "forecast-exams": _storing(models.forecast_exams, "exam_forecasts", STUDENT),
     "forecast-risk": _storing(models.forecast_risk, "risks", STUDENT),
@@ -93,6 +108,13 @@ def _policy_file(path: str) -> Policy:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _syllabus_file(path: str) -> Syllabus:
+    try:
+        return Syllabus.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, SyllabusError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _count(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
         raise argparse.ArgumentTypeError(f"{text!r} is no positive whole number")
@@ -104,6 +126,11 @@ _OPTIONS = {
     "name": {"required": True, "choices": all_queries(), "metavar": "QUERY", "help": "see 'list'"},
     "csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
     "policy": {"type": _policy_file, "metavar": "JSON_FILE", "help": "the grading policy"},
+    "syllabus": {"type": _syllabus_file, "metavar": "JSON_FILE", "help": "the course's syllabus"},
+    "classwork_title": {"metavar": "TITLE", "help": "the title of the classwork tab"},
+    "homework_title": {"metavar": "TITLE", "help": "the title of the homework tab"},
+    "section": {"type": int, "help": "just this section"},
+    "report": {"choices": school.OVERALL_COLUMN, "help": "just this report"},
     "strict_names": {"action": "store_true", "help": "stop on a name without exactly two parts"},
     "term1_from": {"metavar": "FOLDER", "help": "reuse the first-term report stored there"},
     "model_from": {"metavar": "FOLDER", "help": "use the model stored there instead of training"},
@@ -114,6 +141,14 @@ _OPTIONS = {
     "every": {"metavar": "INTERVAL", "help": "keep running; look for files every, say, '1 minute'"},
 }
 
+_UNUSABLE_INPUT = (
+    FileNotFoundError,
+    SchemaError,
+    PolicyError,
+    reports.IrregularNameError,
+    school.NotPublishedError,
+)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
@@ -145,7 +180,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("chalkline").setLevel(logging.INFO)
     try:
         COMMANDS[command](build_session(), **arguments)
-    except (FileNotFoundError, SchemaError, PolicyError, reports.IrregularNameError) as error:
+    except _UNUSABLE_INPUT as error:
         raise SystemExit(f"chalkline {command}: {error}") from error
 
 

@@ -30,3 +30,10 @@ def sum_market_curves(spark: SparkSession, source: str, output: str) -> DataFram
     quarantine = StoredTable(spark, f"{output}/unusable_curves", ["curve_id"])
     quarantine.replace(curves.unusable_curves(register))
     return curves.market_curves(register)
+
+
+def publish_ledger(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Clear every market and store the ledger of what each participant pays or receives."""
+    points = read_table(spark, source, "schedule_points", checked=True)
+    table = StoredTable(spark, f"{output}/ledger", schedules.PARTICIPANT)
+    return table.replace(clearing.ledger(points))

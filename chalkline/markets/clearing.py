@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 
 from chalkline.functions.numeric import interpolated, snapped
 from chalkline.functions.sql import first_label, literal, measures, named
-from chalkline.markets.schedules import IS_VALID_POINT, SIDE_SUMS, valid_points
+from chalkline.markets.schedules import IS_VALID_POINT, PARTICIPANT, SIDE_SUMS, valid_points
 from chalkline.operators import ordered
+from chalkline.operators.joins import join_hot_salted
 from chalkline.operators.rows import stack
+from chalkline.sources.workspace import materialize
 
 _GAP = snapped("qs - qd")
 _BALANCE = first_label(
@@ -36,25 +38,29 @@ def equilibria(
 
     ``eq_kind`` is ``exact`` on a grid price, ``interpolated`` between two, and else ``none``.
     """
-    steps = ordered.with_running(
-        _with_gap(schedule, group),
-        group,
-        ["price"],
-        sliced=sliced,
-        low=ordered.previous(_GRID_POINT),
-    )
-    crosses = "FILTER (WHERE gap = 0 OR sign(gap) * sign(low.gap) < 0)"
+    return _crossings(schedule, group, sliced).select(*group, "eq_kind", "eq_price", "eq_quantity")
 
-    def at_crossing(column: str) -> str:
-        between = interpolated(f"low.{column}", column, "try_divide(low.gap, low.gap - gap)")
-        return f"min_by(IF(gap = 0, {column}, {between}), price) {crosses}"
 
-    is_exact = f"min_by(gap = 0, price) {crosses}"
-    return steps.groupBy(*group).agg(
-        *measures(
-            eq_kind=first_label({"exact": is_exact, "interpolated": f"NOT {is_exact}"}, "none"),
-            eq_price=at_crossing("price"),
-            eq_quantity=at_crossing("qd"),
+def ledger(points: DataFrame) -> DataFrame:
+    """What each buyer pays and each seller receives in every market that clears.
+
+    Everyone's quantity is read off their own points just as the market's is read off its grid, so
+    each side adds up to the equilibrium quantity. ``budget_share`` is a buyer's payment over the
+    highest income that they stated.
+    """
+    valid = materialize(valid_points(points, *PARTICIPANT, "income", "price", "quantity"))
+    schedule = valid.groupBy("market_id", "price").agg(*measures(**SIDE_SUMS))
+    cleared = _crossings(schedule, ["market_id"], None).where("eq_price IS NOT NULL")
+    at_low, at_high = (f"sum(IF(price = price_{end}, quantity, 0))" for end in ("low", "high"))
+    traded = interpolated(at_low, at_high, "max(along)")
+    return (
+        join_hot_salted(valid, cleared, ["market_id"], spread_by="point_id")
+        .groupBy(*PARTICIPANT)
+        .agg(*measures(eq_price="max(eq_price)", quantity=traded, income="max(income)"))
+        .selectExpr("*", "eq_price * quantity AS amount")
+        .selectExpr(
+            "* EXCEPT (income)",
+            "IF(side = 'demand' AND income > 0, amount / income, NULL) AS budget_share",
         )
     )
 
@@ -138,5 +144,34 @@ def imbalance_at(schedule: DataFrame, price_changes: DataFrame) -> DataFrame:
     )
 
 
+def _crossings(schedule: DataFrame, group: Sequence[str], sliced: bool | None) -> DataFrame:
+    """``equilibria`` with how far ``along`` each lies from ``price_low`` to ``price_high``."""
+    steps = ordered.with_running(
+        _with_gap(schedule, group),
+        group,
+        ["price"],
+        sliced=sliced,
+        low=ordered.previous(_GRID_POINT),
+    )
+    crosses = "FILTER (WHERE gap = 0 OR sign(gap) * sign(low.gap) < 0)"
+    along = "try_divide(low.gap, low.gap - gap)"
+
+    def at_crossing(column: str) -> str:
+        between = interpolated(f"low.{column}", column, along)
+        return f"min_by(IF(gap = 0, {column}, {between}), price) {crosses}"
+
+    is_exact = f"min_by(gap = 0, price) {crosses}"
+    return steps.groupBy(*group).agg(
+        *measures(
+            eq_kind=first_label({"exact": is_exact, "interpolated": f"NOT {is_exact}"}, "none"),
+            eq_price=at_crossing("price"),
+            eq_quantity=at_crossing("qd"),
+            price_low=f"min(IF(gap = 0, price, low.price)) {crosses}",
+            price_high=f"min(price) {crosses}",
+            along=f"min_by(IF(gap = 0, 0, {along}), price) {crosses}",
+        )
+    )
+
+
 def _with_gap(schedule: DataFrame, group: Sequence[str]) -> DataFrame:
     return schedule.selectExpr(*group, "price", "qd", "qs", *named(gap=_GAP))

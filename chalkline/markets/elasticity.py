@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from chalkline.functions.numeric import above, below, midpoint_change, near, snapped
 from chalkline.functions.sql import first_label, measures, named
-from chalkline.markets.schedules import of_side, price_steps, summed
+from chalkline.markets.schedules import of_side, price_steps, summed, valid_points
 from chalkline.operators import ordered
 
 SEGMENT = ("market_id", "segment")
@@ -37,10 +37,26 @@ def market_steps(points: DataFrame, side: str) -> DataFrame:
 
 def of_demand(points: DataFrame) -> DataFrame:
     """The size and class of the price elasticity of demand on each step of each market."""
-    elasticity = snapped(f"abs({arc_elasticity('quantity', 'price')})")
-    classes = {"perfectly_inelastic": "elasticity = 0", **_SIZE_CLASSES}
-    steps = market_steps(points, "demand").selectExpr("*", *named(elasticity=elasticity))
-    return steps.selectExpr("*", *named(elasticity_class=first_label(classes)))
+    return _with_demand_elasticity(market_steps(points, "demand"))
+
+
+def of_buyer_groups(points: DataFrame) -> DataFrame:
+    """``of_demand`` for each segment and each income bracket of a market, on its own prices.
+
+    ``group_kind`` says which. A segment's ``income`` is 0 and a bracket's ``segment`` is ``all``.
+    """
+    group = ["market_id", "group_kind", "segment", "income"]
+    both_groups = """stack(2,
+        'segment', segment, 0D, 'income', 'all', income
+    ) AS (group_kind, segment, income)"""
+    schedules = (
+        valid_points(segment_demand(points), *SEGMENT, "income", "price", "quantity")
+        .selectExpr("market_id", "price", "quantity", both_groups)
+        .where("group_kind = 'segment' OR income > 0")
+        .groupBy(*group, "price")
+        .agg(*measures(quantity="sum(quantity)"))
+    )
+    return _with_demand_elasticity(price_steps(schedules, group))
 
 
 def of_supply(points: DataFrame) -> DataFrame:
@@ -138,3 +154,10 @@ def projections(price_changes: DataFrame) -> DataFrame:
         )
         .selectExpr("*", *named(advice=first_label(advice)))
     )
+
+
+def _with_demand_elasticity(steps: DataFrame) -> DataFrame:
+    elasticity = snapped(f"abs({arc_elasticity('quantity', 'price')})")
+    classes = {"perfectly_inelastic": "elasticity = 0", **_SIZE_CLASSES}
+    sized = steps.selectExpr("*", *named(elasticity=elasticity))
+    return sized.selectExpr("*", *named(elasticity_class=first_label(classes)))

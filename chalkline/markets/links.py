@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from chalkline.functions.sql import measures, named, one_of, recode
 from chalkline.markets import observations, shocks
 from chalkline.markets.observations import MONTH, PRICE_CHANGE, QUANTITY_CHANGE
-from chalkline.operators.graph import connected_components, signed_reach
-from chalkline.operators.joins import join_hot_salted, join_salted
+from chalkline.operators.graph import connected_components, nearest_seeds, signed_reach
+from chalkline.operators.joins import hot_keys, join_hot_salted, join_salted
 from chalkline.operators.rows import stack
 from chalkline.operators.similarity import strongest_cosines
+from chalkline.sources.workspace import materialize
 
 # Which way a market's price and quantity move when the related good becomes dearer.
 PRICE_RESPONSE = {"substitute": 1, "complement": -1, "input": 1}
@@ -70,6 +71,46 @@ def ripples(links: DataFrame, max_hops: int = 4) -> DataFrame:
     )
 
 
+def move_causes(reports: DataFrame, events: DataFrame, links: DataFrame) -> DataFrame:
+    """For each month in which a curve must have shifted, the nearest event that could be behind it.
+
+    An event explains a move of its own market and month if it shifts that curve that way. A move
+    explains that of a linked market which responds to its price as the link says. ``hops`` counts
+    such links, and of equally near events the lowest ``shock_id`` is named.
+    """
+    diagnosed = observations.diagnoses(reports).where("price_move * quantity_move != 0")
+    moves = materialize(diagnosed)
+    shifts = """stack(2,
+        demand_shift, demand_shift, -supply_shift, supply_shift
+    ) AS (price_move, quantity_move)"""
+    move, node = [*MONTH, "price_move", "quantity_move"], "struct(market_id, period_no)"
+    seeds = (
+        shocks.dated_shifts(events)
+        .selectExpr("shock_id", *MONTH, shifts)
+        .groupBy(*move)
+        .agg(*measures(shock_id="min(shock_id)"))
+        .join(moves, move, "left_semi")
+        .selectExpr(*named(node=node, seed="struct(shock_id, market_id AS origin_market_id)"))
+    )
+
+    causes = moves.selectExpr(
+        *named(related_market_id="market_id", source=node, cause="price_move")
+    )
+    declared = usable_links(links).distinct()
+    expected = join_hot_salted(
+        declared, causes, ["related_market_id"], spread_by="market_id", fans_out=True
+    ).selectExpr(
+        *("source", "market_id", "source.period_no"),
+        f"cause * {recode('link_kind', PRICE_RESPONSE)} AS price_move",
+        f"cause * {recode('link_kind', QUANTITY_RESPONSE)} AS quantity_move",
+    )
+    hubs = hot_keys(declared, ["market_id"])
+    seen = join_hot_salted(expected, moves, move, spread_by="source", how="left_semi", hot=hubs)
+    traced = nearest_seeds(seeds, materialize(seen.selectExpr("source", *named(target=node))))
+    traced = traced.selectExpr("node.*", "hops", "seed.*")
+    return moves.select(*MONTH, "diagnosis").join(traced, list(MONTH), "left")
+
+
 def market_groups(links: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Every named market with the lowest id and the size of its group under links of ``kinds``."""
     edges = usable_links(links, kinds).selectExpr("market_id AS a", "related_market_id AS b")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.gradebook import assessments, coursework, reports, revisions
+from chalkline.gradebook import assessments, coursework, reports, revisions, scenarios
 from chalkline.gradebook.book import Gradebook
+from chalkline.gradebook.syllabus import bundled_syllabi
+from chalkline.jobs import handouts
 from chalkline.jobs.reports import publish_term1, publish_term2, publish_year
 from chalkline.jobs.school import publish_all_sections
 from chalkline.sources.workspace import new_folder
@@ -31,6 +33,19 @@ def all_sections_report(spark: SparkSession, folder: str) -> DataFrame:
     return publish_all_sections(spark, folder, new_folder(spark, "school"))
 
 
+def export_section_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all reports, hand each section its own CSV files, and list their records."""
+    output = new_folder(spark, "handouts")
+    publish_all_sections(spark, folder, f"{output}/published")
+    handouts.export_section_reports(spark, f"{output}/published", f"{output}/files")
+    return handouts.exported_records(spark, f"{output}/files")
+
+
+def grade_by_syllabus(spark: SparkSession, folder: str) -> DataFrame:
+    """The year's overall grades under the standard syllabus file and under a revised one."""
+    return scenarios.compare_syllabi(Gradebook.read(spark, folder), bundled_syllabi())
+
+
 def term1_quiz(spark: SparkSession, folder: str) -> DataFrame:
     """First-term quiz grades, forgiving a weak first quiz."""
     return assessments.term1_quiz(Gradebook.read(spark, folder))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.jobs.markets import publish_clearing_report, sum_market_curves
+from chalkline.jobs.markets import publish_clearing_report, publish_ledger, sum_market_curves
 from chalkline.markets import (
     clearing,
     curves,
@@ -25,6 +25,11 @@ def market_clearing_report(spark: SparkSession, folder: str) -> DataFrame:
     return publish_clearing_report(spark, folder, new_folder(spark, "clearing"))
 
 
+def settle_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ledger of what each buyer pays and each seller receives where markets clear."""
+    return publish_ledger(spark, folder, new_folder(spark, "ledger"))
+
+
 def market_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers' and sellers' quantities summed into each market's demand and supply schedule."""
     return schedules.market_schedule(read_table(spark, folder, "schedule_points"))
@@ -118,6 +123,11 @@ def demand_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     return elasticity.of_demand(read_table(spark, folder, "schedule_points"))
 
 
+def buyer_group_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    """The price elasticity of demand on each step, for each segment and each income bracket."""
+    return elasticity.of_buyer_groups(read_table(spark, folder, "schedule_points"))
+
+
 def supply_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """The signed price elasticity of supply on every step of every market's schedule."""
     return elasticity.of_supply(read_table(spark, folder, "schedule_points"))
@@ -197,6 +207,12 @@ def price_ripple(spark: SparkSession, folder: str) -> DataFrame:
     return links.ripples(read_table(spark, folder, "market_links"))
 
 
+def trace_move_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each observed move traced through linked markets to the nearest event that explains it."""
+    names = ("market_observations", "market_shocks", "market_links")
+    return links.move_causes(*(read_table(spark, folder, name) for name in names))
+
+
 def substitute_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Narrow markets merged into broad ones along chains of substitutes."""
     return links.market_groups(read_table(spark, folder, "market_links"), kinds=["substitute"])

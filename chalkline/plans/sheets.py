@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.gradebook import audits, identities, reports
 from chalkline.gradebook.book import Gradebook
 from chalkline.gradebook.corrections import TERM1_CLOSE, changes_since, corrected_book
-from chalkline.jobs import corrections, ingest
+from chalkline.jobs import corrections, ingest, workbooks
 from chalkline.sources.tables import read_table
 from chalkline.sources.workspace import new_folder
 
@@ -26,6 +26,15 @@ def scan_null_token(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.profile_homework(spark, exported)
 
 
+def import_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Export all workbooks under a teacher's own titles, import them, and total each row."""
+    output = new_folder(spark, "workbooks")
+    titles = {"classwork": "In-class Work", "homework": "Practice/Home"}
+    workbooks.export_workbooks(spark, folder, f"{output}/files", *titles.values())
+    workbooks.import_workbooks(spark, f"{output}/files", f"{output}/tables", *titles.values())
+    return workbooks.control_totals(Gradebook.read(spark, f"{output}/tables"), titles)
+
+
 def score_facts(spark: SparkSession, folder: str) -> DataFrame:
     """All narrow and wide sheets as one stored long table of normalised scores."""
     return ingest.publish_score_facts(spark, folder, new_folder(spark, "facts"))
@@ -46,6 +55,11 @@ def audit_homework_totals(spark: SparkSession, folder: str) -> DataFrame:
     return audits.homework_totals(Gradebook.read(spark, folder))
 
 
+def reconcile_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Assessment scores that disagree with the raw points, such as capped percentages."""
+    return audits.unreconciled_marks(Gradebook.read(spark, folder))
+
+
 def roster_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Students whom the roster rule loses, and roster students who lack a score."""
     return audits.roster_gaps(Gradebook.read(spark, folder))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
+from chalkline.functions.scores import typed_number
+from chalkline.gradebook.corrections import cell_edits
 from chalkline.gradebook.policy import Policy
 from chalkline.gradebook.syllabus import header_of
 from chalkline.jobs import corrections
@@ -13,7 +16,7 @@ from chalkline.jobs.reports import report_table
 from chalkline.plans.sheets import corrected_year_grades
 from tests.support.compare import assert_matches_sql, expected_table, stored
 from tests.support.crashes import crash
-from tests.support.tables import CELLS, TABS, Tables, add_file, write_folder
+from tests.support.tables import CELLS, TABS, Tables, add_file, frame, gradebook, write_folder
 from tests.support.worked_class import worked_class
 
 COURSEWORK = {"Classwork": "classwork_sheets", "Homework": "homework_sheets"}
@@ -61,6 +64,30 @@ def test_regrading_the_edited_equals_grading_afresh(spark, messy, messy_data, tm
         changes = corrections.regrade_edited_students(spark, messy_data, output)
         assert changes.isEmpty() == bool(n_runs_before)
         assert_matches_sql(report_table(spark, output, "term1").read(), by_hand, "term1_report")
+        listed = stored(spark, output, "grade_changes").drop("report_version")
+        assert_matches_sql(listed, messy_data, "incremental_regrade")
+
+
+def test_only_edits_received_since_the_last_merge_are_merged(spark):
+    def merged(days: list[int], done: str | None) -> tuple[list[int], str | None]:
+        edits = [{"edit_id": day, "received_at": datetime(2025, 1, day)} for day in days]
+        batches = dict(corrections.arrival_batches(frame(spark, "score_edits", edits), 2, done))
+        ids = [edit.edit_id for batch in batches.values() for edit in batch.collect()]
+        return sorted(ids), next(reversed(batches), None)
+
+    ids, bookmark = merged([1, 3, 5], None)
+    assert ids == [1, 3, 5]
+    assert merged([1, 3, 5], bookmark)[0] == []
+    assert merged([1, 3, 5, 6], bookmark)[0] == [6]
+    assert merged([1, 2, 3, 5], bookmark)[0] == [1, 2, 3, 5]
+
+
+def test_a_homework_edit_reads_back_as_the_same_number(spark):
+    values = [1 / 3, 1e-10, 5e-324, -2.5, 4.0, 1.7e308]
+    edit = {"tab": "Homework", "column_label": "C1D1", "student_name": "Ada One"}
+    edits = [edit | {"is_removal": False, "new_value": value} for value in values]
+    cells = cell_edits(frame(spark, "score_edits", edits), gradebook(spark), "homework")
+    assert [number for (number,) in cells.selectExpr(typed_number("cell")).collect()] == values
 
 
 def test_regrading_follows_the_policy(spark, tmp_path, output):

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import csv
 from pathlib import Path
 
 import pytest
 
 from chalkline.gradebook.policy import Policy
-from chalkline.jobs import reports, school
+from chalkline.jobs import handouts, reports, school
 from chalkline.sources.tables import SchemaError
 from tests.support.compare import assert_matches_sql, assert_same_rows, keyed, stored
 from tests.support.crashes import crash
 from tests.support.tables import TABS, add_file, write_folder
-from tests.support.worked_class import worked_class
+from tests.support.worked_class import tab_rows, worked_class
 
 
 @pytest.fixture
@@ -77,6 +78,44 @@ def test_a_stopped_school_run_resumes_and_a_finished_one_does_nothing(spark, sou
     assert set(Path(output).rglob("*")) == files
 
 
+def test_a_stop_under_the_default_settings_loses_only_one_wave(spark, source, output):
+    with crash("replace_within", "manifest", call_no=3, after_writing=False):
+        school.publish_all_sections(spark, source, output)
+    finished = set(stored(spark, output, "manifest").collect())
+    assert {entry.section_id for entry in finished} == {1, 2}
+    school.publish_all_sections(spark, source, output)
+    assert finished < set(stored(spark, output, "manifest").collect())
+
+
+def test_any_number_of_waves_has_exactly_the_wanted_size(cramped):
+    sections = cramped.range(0, 2199, 3).toDF("section_id")
+    waves = school.wave_conditions(sections, sections_per_wave=10)
+    ranges = [(first, min(first + 27, 2196)) for first in range(0, 2199, 30)]
+    assert waves == [f"section_id BETWEEN {first} AND {last}" for first, last in ranges]
+
+
+def test_each_section_gets_its_own_files_and_a_rerun_replaces_them(spark, source, output):
+    odd_name = ' Zoé "Z",\r\nZed '
+    add_file(source, "assessment_rows", tab_rows(TABS[:1], {odd_name: [1]}, section=4))
+    school.publish_all_sections(spark, source, output, sections_per_wave=4)
+    files = Path(f"{output}-files")
+
+    def names_in(file: str) -> list[str]:
+        with (files / file).open(encoding="utf-8", newline="") as lines:
+            return [line[1] for line in csv.reader(lines)]
+
+    handouts.export_section_reports(spark, output, str(files), section=2, report="year")
+    assert [str(file.relative_to(files)) for file in files.rglob("*.*")] == ["year/2.csv"]
+    (files / "year/2.csv").write_text("outdated")
+    handouts.export_section_reports(spark, output, str(files))
+    assert len(list(files.glob("*/*"))) == 12
+    assert names_in("year/2.csv") == ["student_name", "Di Four", "Ada One", "Cy Three", "Bo Two"]
+    assert names_in("term1/4.csv") == ["student_name", odd_name]
+    assert names_in("term2/4.csv") == ["student_name"]
+    records = handouts.exported_records(spark, str(files))
+    assert_matches_sql(records, source, "export_section_reports")
+
+
 def test_regrading_one_section_leaves_the_others_as_stored(spark, source, output, tmp_path):
     school.publish_all_sections(spark, source, output)
     tables = worked_class(1, 2, 3)

@@ -9,11 +9,11 @@ from pathlib import Path
 import pytest
 
 from chalkline.gradebook.syllabus import header_of
-from chalkline.jobs.workbooks import import_workbooks
+from chalkline.jobs.workbooks import export_workbooks, import_workbooks
 from chalkline.plans.grading_steps import join_terms
 from chalkline.sources.tables import SCHEMAS, SchemaError, read_table
-from tests.support.compare import assert_matches_sql
-from tests.support.tables import CATALOG, CELLS, write_folder
+from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.tables import CATALOG, CELLS, as_rows, write_folder
 from tests.support.worked_class import worked_class
 
 
@@ -61,6 +61,29 @@ def test_imported_workbooks_give_the_same_grades(spark, exports, tmp_path, outpu
     ]
 
 
+def test_the_coursework_tabs_may_have_any_titles(spark, exports, tmp_path, output):
+    for file in exports.glob("*/Homework.csv"):
+        file.rename(file.with_name("Practice%2FHome.csv"))
+    import_workbooks(spark, str(exports), output, homework_title="Practice/Home")
+    as_tables = write_folder(tmp_path / "tables", worked_class(1, 2))
+    assert_matches_sql(join_terms(spark, output), as_tables, "join_terms")
+
+
+def test_a_bulk_export_is_imported_unchanged(spark, tmp_path, output):
+    tables, text = worked_class(1), ' é,"a"/\r\nb\\ '
+    tables["assessment_rows"] += as_rows(
+        "section_id tab row_no student_name points score remark",
+        (2, text, -7, text, 1e-9, 1e22, text),
+        (2, "Homework", 0, None, None, None, None),
+    )
+    source = write_folder(tmp_path / "source", {name: rows * 2 for name, rows in tables.items()})
+    export_workbooks(spark, source, f"{output}-files", classwork_title=text)
+    import_workbooks(spark, f"{output}-files", output, classwork_title=text)
+    for name in ("assessment_rows", *CELLS):
+        original = read_table(spark, source, name).distinct()
+        assert_same_rows(read_table(spark, output, name).select(original.columns), original)
+
+
 @pytest.mark.parametrize(
     ("tab", "text", "error", "message"),
     [

@@ -10,7 +10,7 @@ import pytest
 
 from chalkline import cli
 from chalkline.plans import all_queries
-from tests.support.compare import assert_matches_sql, stored
+from tests.support.compare import assert_matches_sql, keyed, stored
 from tests.support.tables import write_folder
 from tests.support.worked_class import worked_class
 
@@ -43,6 +43,14 @@ def test_a_term_is_graded_under_a_policy_file_and_exported(tmp_path, output):
     assert report.set_index("student_name").sem2_overall["Bo Two"] == 0.8
 
 
+def test_revisions_are_credited_under_a_syllabus_file(spark, tmp_path, output):
+    source, syllabus = write_folder(tmp_path / "source", worked_class()), tmp_path / "course.json"
+    syllabus.write_text(json.dumps({"lost_points_per_point_back": 5, "usual_corrections": 4}))
+    cli.main(["revision-credit", source, output, "--syllabus", str(syllabus)])
+    credit = keyed(stored(spark, output, "revision_credit"), "student_name", "credit_rank")
+    assert (credit["Di Four", 1].points_back, credit["Di Four", 1].n_corrections) == (0.1, 4)
+
+
 @pytest.mark.usefixtures("spark")
 def test_unusable_input_ends_a_command_with_a_message(tmp_path, output):
     with pytest.raises(SystemExit, match="chalkline live-cells: no feed at"):
@@ -54,6 +62,8 @@ def test_unusable_input_ends_a_command_with_a_message(tmp_path, output):
     [
         ["query", "in", "out", "--name", "no_such_query"],
         ["term1", "in", "out", "--policy", "no-such-file.json"],
+        ["year", "in", "out", "--syllabus", "no-such-file.json"],
+        ["export-reports", "in", "out", "--report", "term3"],
         ["clear-markets", "in", "out", "--strict-names"],
         ["merge-assessment-edits", "in", "out", "--n-batches", "0"],
     ],
