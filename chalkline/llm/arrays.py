@@ -1,4 +1,4 @@
-"""Ragged data as flat NumPy arrays: item ``i`` lies between ``offsets[i]`` and ``offsets[i + 1]``."""
+"""Ragged data as flat arrays: item ``i`` lies between ``offsets[i]`` and ``offsets[i + 1]``."""
 
 from __future__ import annotations
 

@@ -69,7 +69,7 @@ class Lattice:
         sums = np.zeros((len(self.symbols) + 1, n_columns))
         latest, columns = np.zeros((len(lengths), n_columns)), np.arange(n_columns)
         for step, n_words in enumerate(n_going.tolist()):
-            ending, here = slice(step_offsets[step], step_offsets[step + 1]), starts[:n_words] + step
+            ending, here = slice(*step_offsets[step : step + 2]), starts[:n_words] + step
             longer = np.exp(sums.take(sources[ending], 0) - latest.take(slots[ending], 0))
             longer *= probabilities.take(pieces[ending], 0)
             cells = (slots[ending, None] * n_columns + columns).ravel()

@@ -66,7 +66,8 @@ def group_near_duplicates(
     links = spanning_links(classes.select("fingerprint"), max_distance, shard_size)
     linked = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = frames.stored(linked.join(classes, "fingerprint"), "linked")
-    leaders = frames.stored(linked.groupBy("component").agg(*measures(lead="min(first)")), "leaders")
+    leaders = linked.groupBy("component").agg(*measures(lead="min(first)"))
+    leaders = frames.stored(leaders, "leaders")
     linked = frames.look_up(linked.drop("first"), leaders, ["component"], spread_by="fingerprint")
     groups = classes.join(linked, "fingerprint", "left")
     groups = groups.selectExpr("fingerprint", "coalesce(lead, first) AS first")

@@ -104,7 +104,8 @@ def build_index(
     def leaves_of(lists: pa.Array) -> pa.Array:
         return pa.array(shared.value.leaves_of(_matrix(lists, width)))
 
-    rows = frames.stored(vectors.withColumn("leaf", F.arrow_udf(leaves_of, "int")("vector")), "index")
+    filed = vectors.withColumn("leaf", F.arrow_udf(leaves_of, "int")("vector"))
+    rows = frames.stored(filed, "vector-index")
     sizes = np.zeros(tree.n_leaves, np.int64)
     for leaf, size in rows.groupBy("leaf").count().collect():
         sizes[leaf] = size
@@ -130,7 +131,8 @@ def calibrate(
     # A true neighbour is found exactly if its leaf is visited, so each has a visit that finds it.
     true_ids, true_leaves, needed = truth["query_id"].to_numpy(), truth["leaf"].to_numpy(), []
     for query_id, vector in zip(ids, vectors, strict=True):
-        route, turns = layout.visits(vector, layout.tree.n_leaves, 0), np.zeros(layout.tree.n_leaves)
+        route = layout.visits(vector, layout.tree.n_leaves, min_vectors=0)
+        turns = np.zeros(layout.tree.n_leaves)
         turns[route] = np.arange(1, len(route) + 1)
         needed.append(turns[true_leaves[true_ids == query_id]])
     leaf_visits = 1
@@ -163,7 +165,7 @@ def nearest_neighbours(
     blocks = {"first": layout.first_blocks, "n": layout.n_blocks}
     blocks = spark.createDataFrame(pa.table({"leaf": np.arange(layout.tree.n_leaves), **blocks}))
     members = index.rows.join(F.broadcast(blocks), "leaf").selectExpr(
-        "vec_id", "vector", "leaf", "first + pmod(xxhash64(vec_id), n) AS block", "false AS is_query"
+        "* EXCEPT (first, n)", "first + pmod(xxhash64(vec_id), n) AS block", "false AS is_query"
     )
     both = members.unionByName(visitors, allowMissingColumns=True)
     both = both.repartition(shuffle_partitions(spark), "block")
@@ -182,11 +184,12 @@ class _Block:
         self._longest = np.linalg.norm(self.vectors, axis=1).max()
 
     def visited_scores(self, vectors: np.ndarray, leaves: pa.Array) -> np.ndarray:
-        """Each query's inner products within the leaves that it visits; elsewhere minus infinity."""
+        """Each query's inner products in the leaves that it visits; elsewhere minus infinity."""
         scores = np.full((len(vectors), len(self.ids)), -np.inf)
         visitor, visited = arrays.owners(arrays.list_offsets(leaves)), leaves.flatten().to_numpy()
         for leaf in np.unique(visited):
-            own, members = visitor[visited == leaf], slice(*self.leaves.searchsorted([leaf, leaf + 1]))
+            own = visitor[visited == leaf]
+            members = slice(*self.leaves.searchsorted([leaf, leaf + 1]))
             scores[own, members] = vectors[own] @ self.vectors[members].T
         return scores
 

@@ -42,7 +42,7 @@ class Tokens:
     order: int
 
     def tape(self, texts: pa.Array) -> np.ndarray:
-        """All texts in a row, each with ``order - 1`` times ``START`` before it and ``END`` after."""
+        """All texts in a row, each after ``order - 1`` times ``START`` and before an ``END``."""
         found = words.blank_separated(texts)
         keys = _word_keys(found)
         listed = self.frequent.get(keys)
@@ -98,7 +98,7 @@ def count_ngrams(
         distinct = by_hash[runs[:-1]]
         grams = [tape[last[distinct] - back] for back in reversed(range(order))]
         rows = np.stack([*grams, np.diff(runs).view(np.uint64)])
-        yield pa.record_batch(_dealt(shared.value, rows, hashes[distinct]))
+        yield _dealt(shared.value, rows, hashes[distinct])
 
     def reduce_shard(n: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _reduce_shard(shared.value, n, blocks)
@@ -147,7 +147,8 @@ def _survey(texts: DataFrame, listed_words: int) -> tuple[arrays.IntMap, int]:
     """Small numbers for the words that repeat most, and the number of all tokens."""
 
     def repeats(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.unique(_word_keys(words.blank_separated(piece["text"])), return_counts=True)
+        found = words.blank_separated(piece["text"])
+        keys, counts = np.unique(_word_keys(found), return_counts=True)
         yield pa.record_batch({"key": keys[counts > 1], "n": counts[counts > 1]})
         yield pa.record_batch({"key": [-1], "n": [counts.sum() + len(piece)]})
 
@@ -157,14 +158,16 @@ def _survey(texts: DataFrame, listed_words: int) -> tuple[arrays.IntMap, int]:
     return arrays.IntMap(keys[1:], range(END + 1, END + len(keys))), int(counts[:1].sum())
 
 
-def _dealt(counts: NgramCounts, rows: np.ndarray, hashes: np.ndarray) -> dict[str, pa.Array]:
+def _dealt(counts: NgramCounts, rows: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
     """The n-grams that are the columns of ``rows``, packed into a block per shard."""
     by_word = arrays.hash_order(np.minimum(rows[0], _ESCAPE) << np.uint64(40))
     blocks = {
         shard: pack(rows.take(by_word[places], axis=1))
         for shard, places in counts.by_shard(hashes[by_word])
     }
-    return {"shard": pa.array(blocks, pa.int32()), "block": pa.array(blocks.values(), pa.binary())}
+    return pa.record_batch(
+        {"shard": pa.array(blocks, pa.int32()), "block": pa.array(blocks.values(), pa.binary())}
+    )
 
 
 def _reduce_shard(
@@ -187,7 +190,7 @@ def _reduce_shard(
         n_continuations = count if is_highest else values[2] - values[3]
         for lower in _lower_order(grams, occurrences, count, n_continuations):
             blocks = _dealt(counts, lower, arrays.chain_hash(lower[: n - 1]))
-            yield pa.record_batch(blocks | {"summary": pa.nulls(len(blocks["shard"]), summary.type)})
+            yield blocks.append_column("summary", pa.nulls(len(blocks), summary.type))
 
 
 def _lower_order(

@@ -22,7 +22,7 @@ _IDS_AT_ONCE = 1 << 18
 
 
 def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Add ``ids``: the whole ``text`` as the sentencepiece library encodes it, with no begin or end.
+    """Add ``ids``: the whole ``text`` as sentencepiece encodes it, without begin or end.
 
     A null or empty text has no ids. Each row is encoded on its own, so repeated rows stay and an
     empty table stays empty. Other columns pass through; an earlier ``ids`` is replaced.

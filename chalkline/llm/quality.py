@@ -186,7 +186,8 @@ def _classifier(measured: DataFrame, max_examples: int) -> str:
 
 def _prior_strength(groups: DataFrame, level: str, parent_n: str, parent_rate: str) -> str:
     """How many documents the parent's rate is worth, by the beta-binomial method of moments."""
-    n, chance = f"{level}_n", f"({parent_rate}) * (1 - {parent_rate}) * (1 - {level}_n / {parent_n})"
+    n = f"{level}_n"
+    chance = f"({parent_rate}) * (1 - {parent_rate}) * (1 - {n} / {parent_n})"
     excess = f"sum({n} * pow({level}_good / {n} - {parent_rate}, 2) - {chance})"
     (correlation,) = groups.selectExpr(f"try_divide({excess}, sum({chance} * ({n} - 1)))").first()
     return literal(1 / float(np.clip(correlation or 0, 1e-6, 0.5)) - 1)

@@ -59,14 +59,14 @@ def token_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality. Documents have no URL: the source is the host, the language the path."""
+    """Each document's quality, with its source as the host and its language as the path."""
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     scored = quality.score_quality(docs, labels, host="source", path="lang")
     return scored.select("doc_id", "score", "predicted", "text_score", "host_rate", "path_rate")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's fingerprint, and the smallest id among the near duplicates it is linked to."""
+    """Each document's fingerprint, and the smallest id among its linked near duplicates."""
     docs = read_corpus_table(spark, folder, "documents")
     return near_duplicates.group_near_duplicates(docs, shingle_words=3, max_distance=3).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"

@@ -33,7 +33,8 @@ def hosted_pages(pages: DataFrame) -> DataFrame:
     """
     name = F.regexp_extract(F.lower("url"), r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?([^/?#]*)", 1)
     host = F.when(name != "", F.xxhash64(name)).otherwise(F.xxhash64("html"))
-    return pages.select("page_id", "url", tasks.whole_text("html").alias("text"), host.alias("host"))
+    text = tasks.whole_text("html")
+    return pages.select("page_id", "url", text.alias("text"), host.alias("host"))
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
@@ -48,7 +49,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     """
     fields = ", ".join(f"{name} bigint" for name in _TOKEN_FIELDS)
     read = hosted_pages(pages).select("host", F.xxhash64("host", "text").alias("page"), "text")
-    read = tasks.map_pieces(read, _tokenise, f"host bigint, page bigint, tokens array<struct<{fields}>>")
+    schema = f"host bigint, page bigint, tokens array<struct<{fields}>>"
+    read = tasks.map_pieces(read, _tokenise, schema)
     read = frames.stored(read.dropDuplicates(["page"]), "page-tokens")
     occurrences = read.select("host", "page", F.inline("tokens"))
 
@@ -117,15 +119,15 @@ def _nested(members: DataFrame, ordered: DataFrame) -> DataFrame:
         .join(classes.toDF("slot", "slot_class"), "slot", "left")
         .join(ordered, "token", "left")
     )
-    valid = nested.where("NOT is_text OR is_ordered AND class_id IN (parent_class, slot_class)")
-    return valid.select("host", "token", "is_text", "class_id", "parent_class", "n_pages", "slot", "chars", "n")
+    return nested.where("NOT is_text OR is_ordered AND class_id IN (parent_class, slot_class)")
 
 
 def _with_slots(template: DataFrame, vectors: DataFrame) -> DataFrame:
     texts = vectors.where(f"slot != {_NOT_TEXT}").groupBy(F.col("slot").alias("token"))
+    texts = texts.agg(*measures(fresh="sum(chars)", all="sum(chars * n)"))
     fixed = template.where("is_text").groupBy(F.col("slot").alias("token"))
     return (
-        template.join(texts.agg(*measures(fresh="sum(chars)", all="sum(chars * n)")), "token", "left")
+        template.join(texts, "token", "left")
         .join(fixed.agg(*measures(fixed="sum(chars * n)")), "token", "left")
         .selectExpr(
             *("host", "token", "is_text", "class_id", "parent_class"),

@@ -39,7 +39,7 @@ def no_docs(odd_docs: DataFrame) -> DataFrame:
 
 @pytest.fixture(scope="session")
 def sprawling(spark: SparkSession) -> SparkSession:
-    """A session in which nothing fits a broadcast, every repeated key is hot and batches are tiny."""
+    """A session in which nothing fits a broadcast, repeated keys are hot and batches are tiny."""
     session = spark.newSession()
     session.conf.set(MAX_BROADCAST_ROWS, "0")
     session.conf.set(MAX_GROUP_ROWS, "2")

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 # Names that operators use for their own columns, inside or in their results.
-CLASHING = "score predicted ids matches row digest name label fingerprint n_tokens host _salt".split()
+CLASHING = (
+    "score predicted ids matches row digest name label fingerprint n_tokens host _salt"
+).split()
 
 SYLLABLES = {
     "ka": "ka ki ku ta ti mo no ra".split(),

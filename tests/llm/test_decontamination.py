@@ -105,7 +105,8 @@ def test_edited_copies_are_found_but_shuffled_and_split_ones_are_not():
 def test_odd_rows_with_one_index_or_several(spark, odd_docs, matching):
     texts = {row[0]: row[1] for row in odd_rows()}
     ending = " ".join(texts[6].split()[-20:])
-    items = [(1, ending), (1, ending), (None, texts[7]), (2, None), (3, ""), (4, "ka"), (5, texts[None])]
+    items = [(1, ending), (1, ending), (None, texts[7]), (5, texts[None])]
+    items += [(2, None), (3, ""), (4, "ka")]
     benchmark = spark.createDataFrame(items, BENCHMARK).coalesce(1)
     found = find_benchmark_items(odd_docs, benchmark, matching)
     assert_rows_kept(found, odd_docs)

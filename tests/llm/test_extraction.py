@@ -69,7 +69,7 @@ def test_classes_are_frequent_ordered_and_nested(spark):
     rows = spark.createDataFrame([(i, "http://h/", page(i)) for i in range(8)], PAGES).coalesce(1)
     template = {row.token: row for row in deduce_templates(rows).collect()}
     parsed = Page(page(1), host=next(iter(template.values())).host)
-    fixed = {block.text: template[block.token] for block in parsed.blocks if block.token in template}
+    fixed = {b.text: template[b.token] for b in parsed.blocks if b.token in template}
     assert fixed.keys() == {"Brand", "Offer"}
     root, box = template[parsed.elements[0].token], template[parsed.elements[-1].token]
     assert fixed["Brand"].class_id == root.class_id == box.parent_class
@@ -84,7 +84,10 @@ def test_classes_are_frequent_ordered_and_nested(spark):
         ("<p>un<b>bro</b>ken<br>line<p>next<hr>last", "unbroken line\n\nnext\n\nlast"),
         ("<title>t</title><script>'</p>x'</script><!-- <p>c --><style>p{}</style>ok", "ok"),
         ("<p title='a>b'>in<button>Buy</button> <span hidden><span>x</span>y</span>out", "in out"),
-        ("<p>See <a href=x>this</a>.<ul><li>a<li>b</ul><ul><li><a href=y>c</a></ul>", "See this.\n\na\n\nb"),
+        (
+            "<p>See <a href=x>this</a>.<ul><li>a<li>b</ul><ul><li><a href=y>c</a></ul>",
+            "See this.\n\na\n\nb",
+        ),
         ("<nav>menu</nav><div class=ad>buy</div><article></article><footer>f</footer>", ""),
         ("<header><h1>Site</h1></header><h1>Title</h1><div>The body</div>", "Title\n\nThe body"),
         (
@@ -93,7 +96,7 @@ def test_classes_are_frequent_ordered_and_nested(spark):
             "T\n\nbody",
         ),
         ("<div class=with-sidebar><h1>T</h1><p>body<div class=sidebar>s</div></div>", "T\n\nbody"),
-        ("<div>x</div><section>first part</section><section>second</section>", "first part\n\nsecond"),
+        ("<div>x</div><section>first</section><section>next</section>", "first\n\nnext"),
         ("</div></p>text<script>never closed", "text"),
         ("a &#" + "9" * 5000 + "; <![x]> b <i unfinished", "a � b"),
     ],

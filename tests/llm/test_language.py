@@ -12,6 +12,7 @@ import pytest
 from chalkline.llm import language
 from chalkline.llm.lattice import PieceTrie
 from tests.llm.corpus import SYLLABLES, assert_rows_kept, by_id, prose
+from tests.support.tables import typed_frame
 
 WORDS = ["a", "the", "unbelievable", "straße", "aaaaaaaa", "x𝔘y"]
 
@@ -58,7 +59,7 @@ def test_unseen_texts_get_their_language_in_any_letter_case(spark):
     random = Random(4)
     seen = [(prose(random, 60, lang), lang) for lang in SYLLABLES for _ in range(8)]
     unseen = [(prose(random, 6, lang).title(), lang) for lang in SYLLABLES for _ in range(30)]
-    seen, unseen = (spark.createDataFrame(rows, ["text", "lang"]).coalesce(2) for rows in (seen, unseen))
+    seen, unseen = (typed_frame(spark, "text string, lang string", rows) for rows in (seen, unseen))
     judged = language.identify_language(unseen, language.fit_language_models(seen)).collect()
     assert all(row.lang_pred == row.lang and 0.9 < row.score <= 1 for row in judged)
 

@@ -53,7 +53,8 @@ def test_the_sample_groups_equal_brute_force(spark, small_data):
     texts = by_id(read_corpus_table(spark, small_data, "documents"), "text")
     prints = {i: simhash(text) for i, text in texts.items()}
     expected = {i: (f"{prints[i]:016x}", first) for i, first in expected_groups(prints).items()}
-    assert by_id(queries.simhash_groups(spark, small_data), "fingerprint", "component_id") == expected
+    grouped = queries.simhash_groups(spark, small_data)
+    assert by_id(grouped, "fingerprint", "component_id") == expected
 
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 7])

@@ -82,7 +82,8 @@ def test_the_prefix_scan_equals_composing_one_map_after_the_other():
 
 
 def test_odd_rows_make_the_round_trip(odd_docs, no_docs, library):
-    for result in (piece_codec.round_trip(odd_docs), piece_codec.decode(piece_codec.encode(odd_docs))):
+    in_two_steps = piece_codec.decode(piece_codec.encode(odd_docs))
+    for result in (piece_codec.round_trip(odd_docs), in_two_steps):
         assert_rows_kept(result, odd_docs)
         for row in result.collect():
             assert row.ids == library.encode(row.text or "")

@@ -27,7 +27,8 @@ def with_words(random: Random, *extra: str) -> str:
 
 def test_the_fast_formula_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(0)
-    machine = FactorizationMachine(np.array([0.3]), random.normal(size=9), random.normal(size=(9, 4)))
+    weights, factors = random.normal(size=9), random.normal(size=(9, 4))
+    machine = FactorizationMachine(np.array([0.3]), weights, factors)
     columns, values = np.array([0, 3, 4, 8, 5]), random.random(5)
     pairs = combinations(zip(columns[:4], values[:4], strict=True), 2)
     paired = sum(machine.interaction(i, j) * x * y for (i, x), (j, y) in pairs)
@@ -42,7 +43,8 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_tell_apart():
     random = Random(1)
     pairs = [(random.randrange(3), random.randrange(3)) for _ in range(7000)]
     rows = SMALL.of(pa.array([with_words(random, INSULTS[i], GROUPS[j]) for i, j in pairs]))
-    labels, seen, unseen = np.array([i == j for i, j in pairs]), np.arange(6000), np.arange(6000, 7000)
+    labels = np.array([i == j for i, j in pairs])
+    seen, unseen = np.split(np.arange(7000), [6000])
 
     def accuracy(training: Training) -> float:
         machine = factorization.fit(rows.take(seen), labels[seen], 1 << SMALL.bits, training)
@@ -68,7 +70,7 @@ def test_odd_rows_are_scored_and_the_clean_ones_stay_unchanged(spark, odd_docs,
     scored = toxicity.score_toxicity(odd_docs, model)
     assert_rows_kept(scored, odd_docs)
     scores = by_id(scored, "score", "predicted")
-    assert all(0 <= score <= 1 and predicted == (score >= 0.5) for score, predicted in scores.values())
+    assert all(0 <= score <= 1 and label == (score >= 0.5) for score, label in scores.values())
     assert scores[0] == scores[1] == scores[2] and scores[8] == scores[11]
     clean = [row for row in odd_docs.collect() if not scores[row.doc_id][1]]
     assert toxicity.drop_toxic(odd_docs, model).collect() == clean
