@@ -1,85 +1,81 @@
-"""Files of sorted 64-bit hashes with a few numbers each, searched in place through a memory map."""
+"""Files of sorted hashes with a few numbers each, searched in place through a memory map.
 
-from __future__ import annotations
+The first bits of a hash pick a bucket of a few dozen entries, and an entry holds the next 40, so a
+hash is mistaken for another about once in 30 billion look-ups. Few sets of numbers are distinct, so
+each is stored once, and an entry names its own in the one or two bytes below its hash bits.
+"""
 
-import uuid
-from urllib.parse import urlsplit
+from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from chalkline.llm import arrays, words
+from chalkline.sources.task_files import new_file, open_file
 
 _ENTRIES_PER_BUCKET = 32
+_HASH_BYTES = 5
 
 
-def is_mounted(path: str) -> bool:
-    """Whether the path is in the machines' own file tree, so that files there can be mapped."""
-    return urlsplit(path).scheme in ("", "file")
-
-
-def write_hash_array(path: str, hashes: np.ndarray, values: np.ndarray) -> int:
-    """Store sorted ``hashes``, each with a column of ``values``, and return the size in bytes.
-
-    Few columns are distinct, so each is stored once and its number takes the place of a hash's
-    lowest bits. The file appears only when it is complete, and a retried task writes the same one.
-    """
+def write_hash_array(uri: str, hashes: np.ndarray, values: np.ndarray) -> int:
+    """Store sorted ``hashes``, each with a column of ``values``, and return the size in bytes."""
     _, numbers = words.distinct(pa.array(arrays.chain_hash(values)))
-    distinct = np.zeros((numbers.max(initial=-1) + 1, len(values)), np.uint64)
-    examples = np.zeros(len(distinct), np.int64)
+    examples = np.zeros(numbers.max(initial=-1) + 1, np.int64)
     examples[numbers] = np.arange(len(numbers))
-    distinct[:] = values[:, examples].T
-    entries = hashes & ~_number_mask(len(distinct)) | numbers.view(np.uint64)
-    n_buckets = 1 << (len(hashes) // _ENTRIES_PER_BUCKET).bit_length()
-    buckets = arrays.offsets_of(np.bincount(_bucket_of(hashes, n_buckets), minlength=n_buckets))
-    parts = {"entries": entries, "buckets": buckets.astype(np.uint32), "values": distinct.ravel()}
+    # The last set of values, all zeros, stands for a hash that is not stored.
+    distinct = np.pad(values[:, examples].T, ((0, 1), (0, 0)))
+    layout = _Layout(1 << (len(hashes) // _ENTRIES_PER_BUCKET).bit_length(), len(distinct))
+    buckets, remainders = layout.split(hashes)
+    entries = (remainders | numbers.view(np.uint64)).view(np.uint8).reshape(-1, 8)
+    parts = {
+        "entries": np.pad(entries[:, : layout.entry_bytes].ravel(), (0, 8)),
+        "starts": arrays.offsets_of(np.bincount(buckets, minlength=layout.n_buckets)).astype("i4"),
+        "values": distinct.ravel(),
+    }
     row = pa.record_batch({name: arrays.list_array(a, [0, len(a)]) for name, a in parts.items()})
-
-    system, target = _locate(path)
-    draft = f"{target}.{uuid.uuid4().hex}"
-    system.create_dir(target.rpartition("/")[0])
-    with system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, row.schema) as writer:
+    with new_file(uri) as file, pa.ipc.new_file(file, row.schema) as writer:
         writer.write(row)
-    system.move(draft, target)
     return row.nbytes
 
 
 class HashArray:
-    """A file of ``write_hash_array``: mapped if it ``is_mounted``, and otherwise read whole."""
+    """A file of ``write_hash_array``: mapped if its folder is mounted, and otherwise read whole."""
 
-    def __init__(self, path: str, n_values: int) -> None:
-        system, source = _locate(path)
-        with system.open_input_file(source) as file:
+    def __init__(self, uri: str, n_values: int) -> None:
+        with open_file(uri) as file:
             row = pa.ipc.open_file(file).get_batch(0)
-        self._entries, self._buckets, values = (part.values.to_numpy() for part in row.columns)
-        self._number_mask = _number_mask(len(values) // n_values)
-        self._values = np.r_[values, np.zeros(n_values, np.uint64)].reshape(-1, n_values)
-        self._n_halvings = int(np.diff(self._buckets).max()).bit_length()
+        entries, self._starts, values = (part.values.to_numpy() for part in row.columns)
+        self._values = values.reshape(-1, n_values)
+        self._layout = _Layout(len(self._starts) - 1, len(self._values))
+        width = self._layout.entry_bytes
+        self._entries = np.ndarray(self._starts[-1] + 1, "<u8", entries, strides=(width,))
+        self._entry_mask = np.uint64((1 << 8 * width) - 1)
+        self._n_halvings = int(np.diff(self._starts).max()).bit_length()
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """A row of values for each hash; zeros for one that is not stored."""
-        if not len(self._entries):
-            return self._values.repeat(len(hashes), axis=0)
-        wanted = hashes & ~self._number_mask
-        at = self._buckets[_bucket_of(hashes, len(self._buckets) - 1)].astype(np.int64)
+        buckets, wanted = self._layout.split(hashes)
+        below, ends = self._starts[buckets] - np.int64(1), self._starts[buckets + 1]
         for halving in reversed(range(self._n_halvings)):
-            step = 1 << halving
-            at += step * (self._entries.take(at + (step - 1), mode="clip") < wanted)
-        numbers = self._entries.take(at, mode="clip") ^ wanted
-        absent = np.uint64(len(self._values) - 1)
-        return self._values.take(np.minimum(numbers, absent).view(np.int64), axis=0)
-
-
-def _number_mask(n_distinct: int) -> np.uint64:
-    return np.uint64((1 << n_distinct.bit_length()) - 1)
-
-
-def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    return (hashes >> np.uint64(32) >> np.uint64(33 - n_buckets.bit_length())).view(np.int64)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if is_mounted(path):
-        return fs.LocalFileSystem(use_mmap=True), urlsplit(path).path
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+            probes = np.minimum(below + (1 << halving), ends - 1)
+            below = np.where(self._entries[probes] & self._entry_mask < wanted, probes, below)
+        numbers = self._entries[below + 1] & self._entry_mask ^ wanted
+        is_stored = (below + 1 < ends) & (numbers < len(self._values))
+        return self._values.take(np.where(is_stored, numbers.view(np.int64), -1), axis=0)
+
+
+class _Layout:
+    """How hashes are cut up in a file with so many buckets and distinct sets of values."""
+
+    def __init__(self, n_buckets: int, n_distinct: int) -> None:
+        number_bytes = (n_distinct.bit_length() + 7) // 8
+        self.n_buckets, self.entry_bytes = n_buckets, _HASH_BYTES + number_bytes
+        if self.entry_bytes > 8:
+            raise ValueError("one file cannot hold so many distinct values")
+        self._bucket_bits, self._number_bits = n_buckets.bit_length() - 1, 8 * number_bytes
+
+    def split(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's bucket, and its entry with the number of its values left at 0."""
+        kept = hashes >> 64 - self._bucket_bits - 8 * _HASH_BYTES
+        remainders = kept & (1 << 8 * _HASH_BYTES) - 1
+        return (kept >> 8 * _HASH_BYTES).view(np.int64), remainders << self._number_bits

@@ -9,7 +9,7 @@ the shards instead and each task opens one file at a time. The scores are the sa
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from chalkline.llm import arrays, frames, tasks
-from chalkline.llm.hash_arrays import HashArray, is_mounted
+from chalkline.llm.hash_arrays import HashArray
 from chalkline.llm.ngram_counts import END, MEASURES, START, NgramCounts, count_ngrams, pack, unpack
+from chalkline.sources.task_files import is_mounted
 from chalkline.sources.workspace import Files, new_folder
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -41,8 +42,7 @@ class LanguageModel:
 
     def open(self, order: int, shard: int) -> HashArray:
         """One shard of the counts."""
-        n_values = 1 if order == self.order else len(MEASURES)
-        return HashArray(self.counts.path(order, shard), n_values)
+        return HashArray(self.counts.path(order, shard), self._n_measures(order))
 
     def fetch_mapped(self, order: int, shard: int, hashes: np.ndarray) -> np.ndarray:
         """The stored measures of n-grams, from a file that stays mapped in this process."""
@@ -57,17 +57,16 @@ class LanguageModel:
         more = root["n_grams"] - root["ones"] - root["twos"]
         total, n_continuations, twos = root["total"], root["n_grams"], root["twos"]
         for order, discounts in enumerate(self.discounts, start=1):
-            measures = self._measures(tape, order, fetch)
-            own = measures.take(at - order + 1, axis=0)
-            count = own[:, 0 if order == self.order else 1]
+            measures, places = self._measures(tape, order, fetch)
+            count = measures[0 if order == self.order else 1][places[at - order + 1]]
             if order == 1:
-                occurrences = own[:, 0]
+                occurrences = measures[0][places[at]]
             ones = n_continuations - twos - more
             freed = discounts[1] * ones + discounts[2] * twos + discounts[3] * more
             mass = count - discounts.take(count, mode="clip") + freed * probability
             probability = np.where(total > 0, mass / np.maximum(total, 1), probability)
             if order < self.order:
-                total, surplus, twos, more = measures.take(at - order, axis=0).T[2:]
+                total, surplus, twos, more = measures[2:].take(places[at - order], axis=1)
                 n_continuations = total - surplus
 
         offsets = np.r_[0, np.flatnonzero(tape[at] == END) + 1]
@@ -82,14 +81,18 @@ class LanguageModel:
             }
         )
 
-    def _measures(self, tape: np.ndarray, order: int, fetch: Fetch) -> np.ndarray:
-        """The stored measures of the n-gram that starts at each place of the tape."""
-        hashes, which = _distinct_ngrams(tape, order)
-        shards, places = zip(*self.counts.by_shard(hashes), strict=True)
-        found = [fetch(order, shard, hashes[at]) for shard, at in zip(shards, places, strict=True)]
-        rows = np.empty(len(hashes), np.int64)
-        rows[np.concatenate(places)] = np.arange(len(hashes))
-        return np.concatenate(found).view(np.int64).take(rows[which], axis=0)
+    def _measures(
+        self, tape: np.ndarray, order: int, fetch: Fetch
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A column of stored measures per distinct n-gram, and which starts where on the tape."""
+        hashes, places = _distinct_ngrams(tape, order)
+        measures = np.empty((self._n_measures(order), len(hashes)), np.int64)
+        for shard, asked in self.counts.by_shard(hashes):
+            measures[:, asked] = fetch(order, shard, hashes[asked]).T
+        return measures, places
+
+    def _n_measures(self, order: int) -> int:
+        return 1 if order == self.order else len(MEASURES)
 
 
 def fit_language_model(
@@ -106,7 +109,9 @@ def fit_language_model(
     return LanguageModel(count_ngrams(docs, folder, order, tokens_per_shard))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, max_mapped_bytes: int = 16 << 30) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: LanguageModel, max_mapped_bytes: int = 16 << 30
+) -> DataFrame:
     """A row for each row of ``docs``, repeated or not, with its whole text's probability.
 
     The columns are ``doc_id``, ``n_tokens``, ``n_known`` of them seen in training, the log10
@@ -168,8 +173,8 @@ def _score_by_messages(texts: DataFrame, shared: Broadcast) -> DataFrame:
     return pieces.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(score, _SCORES)
 
 
-def _messages(rows: Iterator[tuple[str, int, int, bytes]] | list) -> pa.RecordBatch:
-    fields = {"piece": pa.string(), "order": pa.int32(), "shard": pa.int32(), "payload": pa.binary()}
+def _messages(rows: Iterable[tuple[str, int, int, bytes]]) -> pa.RecordBatch:
+    fields = {"piece": pa.utf8(), "order": pa.int32(), "shard": pa.int32(), "payload": pa.binary()}
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))
 
 
