@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm import frames, tasks
-from chalkline.llm.markup import CONTAINERS, Block, Page
+from chalkline.llm.markup import CONTAINERS, HEADINGS, Block, Page
 from chalkline.llm.templates import deduce_templates, hosted_pages
 from chalkline.operators.joins import join_hot_salted
 
@@ -109,6 +109,8 @@ class _Reading:
     def _is_furniture(self, i: int) -> bool:
         """Names can mislead: what holds the title and most of the text wraps the whole page."""
         element = self.elements[i]
+        if element.tag in HEADINGS:
+            return False
         if element.tag == "form" or element.names and _FURNITURE_NAMES.search(element.names):
             holds_most = 2 * self._within(self._unlinked, i) > self._unlinked[-1]
             return not (self._within(self._titles, i) and holds_most)
@@ -128,12 +130,13 @@ class _Reading:
         return max(slots, key=claim)
 
     def _with_companions(self, core: int) -> set[int]:
-        """The article element around a slot, or else the slot with the like sections beside it."""
+        """The article element around a slot, or else the slot with its like beside it."""
         around = core
         while around and self.elements[around].tag != "article":
             around = self.elements[around].parent
         slot = self.elements[core]
-        if around or not (slot.names or slot.tag == "section"):
+        is_paragraph = slot.tag == "div" and slot.parent and slot.end == core + 1
+        if around or not (slot.names or slot.tag == "section" or is_paragraph):
             return {around or core}
         like = (slot.parent, slot.tag, slot.names)
         beside = [i for i, e in enumerate(self.elements) if (e.parent, e.tag, e.names) == like]

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.operators.joins import join_hot_salted
 from chalkline.sources.workspace import new_folder
 
-# Rows of a few numbers each, so this many stay well below 100 MB.
+# A session setting. The rows are a few numbers each, so the default stays well below 100 MB.
 MAX_BROADCAST_ROWS = "spark.chalkline.maxBroadcastRows"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A data folder's ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them from there, whichever executors survive."""
     spark = rows.sparkSession

@@ -15,8 +15,9 @@ CONTAINERS = frozenset(
     "article aside center details dialog div fieldset footer form header main menu nav section "
     "td".split()
 )
-PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
-_BLOCKS = CONTAINERS | PARAGRAPHS | frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = HEADINGS | {"p"}
+_BLOCKS = CONTAINERS | _PARAGRAPHS | frozenset(
     "address blockquote caption dd dl dt figcaption figure li ol pre summary table th tr ul".split()
 )
 _UNSEEN = frozenset("iframe noscript script select style svg template textarea title".split())
@@ -36,6 +37,7 @@ _MARKUP = re.compile(
     r"|<!--(?:-?>|.*?(?:-->|\Z))|<[!?/][^>]*>?",
     re.DOTALL,
 )
+_LINE_BREAK = re.compile(r"\s*<br\b", re.IGNORECASE)
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+\b|\d{3,}")
@@ -85,12 +87,14 @@ class Page:
             position = found.end()
             closing, tag, attributes = found.groups()
             tag = tag and tag.lower()
-            if tag in _BLOCKS or tag == "hr":
+            if tag in _BLOCKS:
                 self._end_block(position)
                 if closing:
                     self._close(tag)
-                elif tag != "hr":
+                else:
                     self._start(tag, attributes.lower(), position)
+            elif tag == "hr" or tag == "br" and _LINE_BREAK.match(html, position):
+                self._end_block(position)
             elif tag in _UNSEEN and not closing and not attributes.endswith("/"):
                 end = re.compile(rf"</{tag}(?![\w-])[^>]*>?", re.IGNORECASE).search(html, position)
                 position = end.end() if end else len(html)
@@ -133,7 +137,7 @@ class Page:
 
     def _start(self, tag: str, attributes: str, position: int) -> None:
         ended = _ENDED_BY.get(tag, ())
-        while (innermost := self.elements[self._open[-1]].tag) in PARAGRAPHS or innermost in ended:
+        while (innermost := self.elements[self._open[-1]].tag) in _PARAGRAPHS or innermost in ended:
             self._pop()
         parent, index, names = self._open[-1], len(self.elements), _names(attributes)
         token = _token(f"{tag} {names}", self.elements[parent].token)

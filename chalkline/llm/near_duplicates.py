@@ -19,13 +19,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from chalkline.functions.sql import measures
+from chalkline.functions.sql import measures, recode
 from chalkline.llm import arrays, frames, tasks, words
 from chalkline.operators.graph import connected_components
 from chalkline.operators.kernels import collapse_edges
+from chalkline.operators.rows import stack
 from chalkline.session import shuffle_partitions
 
 HASH_SEED = 42
@@ -60,26 +60,26 @@ def group_near_duplicates(
         raise ValueError("fingerprints over 7 bits apart need not share a byte")
     printed = fingerprint(shingle_words).alias("fingerprint")
     prints = frames.stored(docs.select("doc_id", frames.text_digest(), printed), "fingerprints")
-    first = "min(struct(doc_id IS NULL AS is_nameless, doc_id, digest))"
-    classes = frames.stored(prints.groupBy("fingerprint").agg(*measures(first=first)), "classes")
+    name = "struct(doc_id IS NULL AS is_nameless, doc_id, digest)"
+    classes = prints.groupBy("fingerprint").agg(*measures(first=f"min({name})", size="count(*)"))
+    classes = frames.stored(classes, "classes")
 
     links = spanning_links(classes.select("fingerprint"), max_distance, shard_size)
     linked = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = frames.stored(linked.join(classes, "fingerprint"), "linked")
-    leaders = linked.groupBy("component").agg(*measures(lead="min(first)"))
+    leaders = linked.groupBy("component").agg(*measures(first="min(first)"))
     leaders = frames.stored(leaders, "leaders")
     linked = frames.look_up(linked.drop("first"), leaders, ["component"], spread_by="fingerprint")
-    groups = classes.join(linked, "fingerprint", "left")
-    groups = groups.selectExpr("fingerprint", "coalesce(lead, first) AS first")
-    grouped = frames.look_up(
-        prints, frames.stored(groups, "groups"), ["fingerprint"], spread_by="doc_id"
-    )
+    # Most documents are alone in their group, and need no row here.
+    groups = stack([classes.where("size > 1"), linked]).groupBy("fingerprint")
+    groups = frames.stored(groups.agg(*measures(first="min(first)")), "groups")
+    grouped = frames.look_up(prints, groups, ["fingerprint"], spread_by="doc_id", how="left")
     return grouped.selectExpr(
         "doc_id",
         "digest",
         "fingerprint",
-        "first.doc_id AS component_id",
-        "doc_id <=> first.doc_id AND digest = first.digest AS is_first",
+        "coalesce(first.doc_id, doc_id) AS component_id",
+        f"first IS NULL OR first = {name} AS is_first",
     )
 
 
@@ -105,11 +105,10 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, shard_size: int)
     crowded shard, such as that of many near copies, is cut in the same way on its remaining bits.
     """
     spark = fingerprints.sparkSession
-    crowded, masks, shards = fingerprints.withColumn("parent", F.lit(0).cast("bigint")), [0], []
+    crowded, masks, shards = fingerprints.selectExpr("fingerprint", "0L AS mask"), [0], []
     while masks:
-        cuts = [(mask, finer) for mask in masks for finer in _finer_masks(mask, max_distance + 1)]
-        cuts = spark.createDataFrame(pa.table(list(zip(*cuts, strict=True)), ["parent", "mask"]))
-        dealt = crowded.join(F.broadcast(cuts), "parent")
+        cuts = recode("mask", {mask: _finer_masks(mask, max_distance + 1) for mask in masks})
+        dealt = crowded.selectExpr("fingerprint", f"explode(CAST({cuts} AS ARRAY<BIGINT>)) AS mask")
         dealt = dealt.selectExpr("mask", "fingerprint & mask AS bits", "fingerprint")
         if shards:
             dealt = frames.stored(dealt.distinct(), "crowded-members")
@@ -120,8 +119,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, shard_size: int)
         masks = [row.mask for row in too_large.select("mask").distinct().collect()]
         if masks:
             among = partial(frames.look_up, dealt, too_large, _SHARD, spread_by="fingerprint")
-            crowded = among(how="left_semi").selectExpr("fingerprint", "mask AS parent")
-            dealt = among(how="left_anti")
+            crowded, dealt = among(how="left_semi"), among(how="left_anti")
         shards.append(dealt)
     members = reduce(DataFrame.unionByName, shards).repartition(shuffle_partitions(spark), *_SHARD)
     search = partial(_search_shards, max_distance=max_distance)

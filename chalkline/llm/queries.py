@@ -17,8 +17,7 @@ from chalkline.llm import (
     token_counts,
     toxicity,
 )
-from chalkline.llm.frames import in_fold
-from chalkline.llm.tables import read_corpus_table
+from chalkline.llm.frames import in_fold, read_corpus_table
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

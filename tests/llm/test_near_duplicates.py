@@ -12,7 +12,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from chalkline.llm import near_duplicates, queries
-from chalkline.llm.tables import read_corpus_table
+from chalkline.llm.frames import read_corpus_table
 from tests.llm.corpus import assert_rows_kept, by_id, documents, prose
 
 

@@ -45,7 +45,7 @@ def test_sites_decide_undecided_documents_by_as_much_as_is_known_of_them(sprawli
     sites |= {("new", "a"): (0, 0), (None, "a"): (0, 1)}
     score = undecided_scores(sprawling, sites)
     assert score["new", "a"] == score[None, "a"] == pytest.approx(0.5)
-    assert 0.5 < score["sparse", "a"] < 0.8 < score["good", "new"] < score["good", "a"]
+    assert 0.5 < score["sparse", "a"] < 0.9 < score["good", "new"] < score["good", "a"]
     assert score["bad", "a"] < 0.05 < score["split", "spam"] < 0.45 < 0.55 < score["split", "news"]
 
 
