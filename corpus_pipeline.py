@@ -8,12 +8,14 @@ columns pass through, and an empty table gives an empty one.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.llm import decontamination, near_duplicates, piece_codec, quality, toxicity
-from chalkline.llm.frames import stored
-from chalkline.llm.tables import read_corpus_table
+from chalkline.llm.frames import read_corpus_table, stored
+from chalkline.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.output)
