@@ -22,6 +22,8 @@ from chalkline.llm.pieces import Vocabulary
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
+# A word takes a step per character, so a longer run of letters is read as several words.
+LONGEST_WORD_BYTES = 1024
 
 # This share of every language's probability is spread evenly, so that no piece is impossible.
 _EVEN_SHARE = 1e-3
@@ -39,7 +41,7 @@ class LanguageModels:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The log probability of each text's words in each language."""
-        found = words.alphanumeric(texts)
+        found = _words_of(texts)
         distinct, which = words.distinct(found.strings())
         lattices = list(_lattices(self.trie, distinct))
         totals = np.zeros((len(texts), len(self.languages)))
@@ -102,6 +104,10 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return tasks.with_fields(docs, prediction, fields)
 
 
+def _words_of(texts: pa.Array) -> words.Words:
+    return words.alphanumeric(texts).in_parts(LONGEST_WORD_BYTES)
+
+
 def _lattices(trie: PieceTrie, strings: pa.Array) -> Iterator[tuple[slice, Lattice]]:
     for part in arrays.bounded_slices(arrays.utf8(strings)[1], _LATTICE_BYTES):
         yield part, trie.lattice(strings[part])
@@ -110,7 +116,7 @@ def _lattices(trie: PieceTrie, strings: pa.Array) -> Iterator[tuple[slice, Latti
 def _count_words(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for language in docs["lang"].unique():
         texts = docs["text"].filter(pc.equal(docs["lang"], language))
-        text, n = words.alphanumeric(texts).strings().value_counts().flatten()
+        text, n = _words_of(texts).strings().value_counts().flatten()
         yield pa.record_batch(
             {"lang": pa.repeat(language, len(n)), "text": text.cast(pa.string()), "n": n}
         )

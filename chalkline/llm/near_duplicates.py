@@ -41,7 +41,7 @@ def fingerprint(shingle_words: int = 3) -> Column:
     the XXH64 of over half of the space-joined shingles, repeats included. A text with fewer words
     is one shingle, and one with none, null included, has the fingerprint 0.
     """
-    return tasks.text_column(partial(_fingerprints, shingle_words=shingle_words), "bigint")
+    return tasks.text_column(partial(simhashes, shingle_words=shingle_words), "bigint")
 
 
 def group_near_duplicates(
@@ -161,7 +161,8 @@ def near_pairs(
         yield left[is_near], right[is_near]
 
 
-def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+def simhashes(texts: pa.Array, shingle_words: int = 3) -> pa.Array:
+    """The ``fingerprint`` of each text."""
     found = words.blank_separated(texts)
     data, bounds = arrays.utf8(pc.binary_replace_slice(found.strings(), 0, 0, " "))
     n_words = np.diff(found.offsets)

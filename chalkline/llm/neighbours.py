@@ -156,8 +156,11 @@ def nearest_neighbours(
     leaf_visits = (calibration or calibrate(index, queries, k)).leaf_visits
     shared = tasks.share(spark, layout)
 
-    def routes(lists: pa.Array) -> pa.Array:
-        return _routes(shared.value, lists, leaf_visits, min_vectors=k + 1)
+    def routes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for first in range(0, len(lists), _QUERIES_AT_ONCE):
+                some = lists.slice(first, _QUERIES_AT_ONCE)
+                yield _routes(shared.value, some, leaf_visits, min_vectors=k + 1)
 
     route = F.arrow_udf(routes, "array<struct<block bigint, leaves array<int>>>")("vector")
     visitors = usable_vectors(queries).repartition(shuffle_partitions(spark), "vec_id")
