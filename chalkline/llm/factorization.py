@@ -13,7 +13,7 @@ from chalkline.llm import arrays
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Row ``i`` has ``values[k]`` in ``columns[k]``, for ``k`` between its two ``offsets``."""
+    """A row has ``values[k]`` in distinct ``columns[k]``, for ``k`` between its ``offsets``."""
 
     columns: np.ndarray
     values: np.ndarray
@@ -83,9 +83,11 @@ def fit(
     by how unevenly it falls on the labels, its factors by how often it occurs at all.
     """
     random = np.random.default_rng(training.seed)
-    yes = np.bincount(rows.columns, np.repeat(labels, np.diff(rows.offsets)), n_columns)
-    seen = np.bincount(rows.columns, minlength=n_columns)
-    familiarity = (seen / (seen + 20.0)).astype(np.float32)[:, None]
+    yes, seen = np.zeros((2, n_columns), np.float32)
+    for label, start, end in zip(labels, rows.offsets, rows.offsets[1:], strict=False):
+        yes[rows.columns[start:end]] += label
+        seen[rows.columns[start:end]] += 1
+    familiarity = (seen / (seen + 20))[:, None]
     machine = FactorizationMachine(
         bias=np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 2)]),
         weights=np.zeros(n_columns, np.float32),

@@ -19,6 +19,7 @@ from chalkline.llm.factorization import FactorizationMachine, SparseRows, Traini
 THRESHOLD = 0.5
 
 _CELLS = "columns array<int>, values array<float>"
+_TERMS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -87,13 +88,9 @@ def fit_toxicity(
     examples = examples.groupBy("text").agg(F.avg("label").alias("label"))
     examples = tasks.with_text_columns(examples, cells_of, _CELLS)
     examples = examples.select(frames.text_digest(), "label", "columns", "values")
-    taken = _within_budget(frames.stored(examples, "toxicity-examples"), max_examples, max_terms)
-    columns, values = (taken[name].combine_chunks() for name in ("columns", "values"))
-    rows = SparseRows(
-        columns.flatten().to_numpy(), values.flatten().to_numpy(), arrays.list_offsets(columns)
-    )
-    machine = factorization.fit(rows, taken["label"].to_numpy(), 1 << terms.bits, training)
-    return ToxicityModel(terms, machine)
+    examples = frames.stored(examples, "toxicity-examples")
+    rows, marks = _within_budget(examples, max_examples, max_terms)
+    return ToxicityModel(terms, factorization.fit(rows, marks, 1 << terms.bits, training))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -113,10 +110,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return frames.unboxed(score_toxicity(frames.boxed(docs), model).where("predicted = 0"))
 
 
-def _within_budget(examples: DataFrame, max_examples: int, max_terms: int) -> pa.Table:
-    """The examples with the lowest digests, as many as keep to both bounds."""
-    sizes = examples.select("digest", F.size("columns").alias("n_terms"))
-    sizes = sizes.orderBy("digest").limit(max_examples).toArrow()
-    fitting = sizes["digest"].filter(np.cumsum(sizes["n_terms"].to_numpy()) <= max_terms)
-    is_taken = F.col("digest") <= fitting[-1].as_py() if len(fitting) else F.lit(False)
-    return examples.where(is_taken).toArrow().sort_by("digest")
+def _within_budget(
+    examples: DataFrame, max_examples: int, max_terms: int
+) -> tuple[SparseRows, np.ndarray]:
+    """The examples with the lowest digests that keep to both bounds, fetched a few at a time."""
+    listed = examples.select("digest", "label", F.size("columns")).orderBy("digest")
+    digests, labels, sizes = (c.to_numpy() for c in listed.limit(max_examples).toArrow().columns)
+    offsets = arrays.offsets_of(sizes)
+    offsets = offsets[offsets <= max_terms]
+    rows = SparseRows(np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.float32), offsets)
+    for some in arrays.bounded_slices(offsets, _TERMS_AT_ONCE):
+        wanted = F.col("digest").between(*digests[some][[0, -1]].tolist())
+        fetched = examples.where(wanted).toArrow().sort_by("digest")
+        cells = slice(offsets[some.start], offsets[some.stop])
+        rows.columns[cells] = fetched["columns"].combine_chunks().flatten()
+        rows.values[cells] = fetched["values"].combine_chunks().flatten()
+    return rows, labels[: len(rows)]
