@@ -1,7 +1,7 @@
 """Scoring texts with an interpolated modified Kneser-Ney model (Chen and Goodman, 1998).
 
-The model is the corpus's n-gram counts as sorted hash arrays in the shared folder; it never passes
-through the driver. Workers map those files into memory and score their texts without a shuffle. If
+The model is the corpus's n-gram counts as sorted hash arrays in the shared folder; no one process
+ever holds it all. Workers map those files into memory and score their texts without a shuffle. If
 the model outgrows what a worker should map, or the folder is not mounted, the look-ups travel to
 the shards instead and each task opens one file at a time. The scores are the same either way.
 """
@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame
 
 from chalkline.llm import arrays, frames, tasks
 from chalkline.llm.hash_arrays import HashArray
-from chalkline.llm.ngram_counts import END, MEASURES, START, NgramCounts, count_ngrams, pack, unpack
+from chalkline.llm.ngram_counts import (
+    END,
+    MEASURES,
+    START,
+    NgramCounts,
+    count_ngrams,
+    distinct_ngrams,
+    pack,
+    unpack,
+)
 from chalkline.sources.task_files import is_mounted
 from chalkline.sources.workspace import Files, new_folder
 
@@ -85,9 +94,9 @@ class LanguageModel:
         self, tape: np.ndarray, order: int, fetch: Fetch
     ) -> tuple[np.ndarray, np.ndarray]:
         """A column of stored measures per distinct n-gram, and which starts where on the tape."""
-        hashes, places = _distinct_ngrams(tape, order)
+        grams, hashes, places = distinct_ngrams(tape, order)
         measures = np.empty((self._n_measures(order), len(hashes)), np.int64)
-        for shard, asked in self.counts.by_shard(hashes):
+        for shard, asked in self.counts.by_shard(grams, hashes):
             measures[:, asked] = fetch(order, shard, hashes[asked]).T
         return measures, places
 
@@ -143,10 +152,10 @@ def _score_by_messages(texts: DataFrame, shared: Broadcast) -> DataFrame:
     def ask(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (row for batch in pieces for row in batch.to_pylist()):
             for order in range(1, shared.value.order + 1):
-                hashes, _ = _distinct_ngrams(unpack(piece["tape"])[0], order)
+                grams, hashes, _ = distinct_ngrams(unpack(piece["tape"])[0], order)
                 yield _messages(
                     (piece["piece"], order, shard, hashes[places].tobytes())
-                    for shard, places in shared.value.counts.by_shard(hashes)
+                    for shard, places in shared.value.counts.by_shard(grams, hashes)
                 )
 
     def answer(questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,15 +187,6 @@ def _messages(rows: Iterable[tuple[str, int, int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))
 
 
-def _distinct_ngrams(tape: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct n-gram hashes of a tape, and the place of each n-gram among them."""
-    hashes = arrays.window_hashes(tape, order)
-    by_hash = arrays.hash_order(hashes)
-    runs, which = arrays.run_offsets(hashes[by_hash]), np.empty(len(hashes), np.int64)
-    which[by_hash] = arrays.owners(runs)
-    return hashes[by_hash[runs[:-1]]], which
-
-
 def _discounts(summary: dict[str, int]) -> np.ndarray:
     """What is taken from counts of 0, 1, 2 and more; half of each if the estimates are unusable."""
     of_counts = np.array([summary[name] for name in ("ones", "twos", "threes", "fours")], float)

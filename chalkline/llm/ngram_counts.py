@@ -1,15 +1,16 @@
 """Counting a corpus's n-grams for Kneser-Ney smoothing, into sorted hash arrays.
 
-Each order takes one shuffle, from the highest down. Its n-grams are dealt to shards by their own
-hash and added up before they travel, so a frequent word or phrase loads no shard more than others.
-The task that receives a shard writes its file and derives what the next lower order needs. Rows
-travel in compressed blocks, one per shard and sender.
+Each order takes one shuffle, from the highest down. N-grams are added up before they travel, in
+compressed blocks, and the task that receives a shard writes its file and derives what the next
+lower order needs. An n-gram's shard follows from its shortest ending that has a rare word, or from
+all of it if none has. So a frequent word or phrase loads no shard more than others, and most
+endings belong to the shard that they come from and need not travel at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
 
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from chalkline.llm import arrays, frames, tasks, words
 from chalkline.llm.hash_arrays import write_hash_array
+from chalkline.operators.rows import stack
+from chalkline.sources.task_files import new_file, open_file
 
 START, END = 0, 1
 
@@ -28,7 +31,7 @@ START, END = 0, 1
 # its continuations, the ``surplus`` of that over their number, and how many count two, or more.
 MEASURES = ("occurrences", "count", "total", "surplus", "twos", "more")
 
-_BLOCKS = "shard int, block binary"
+_BLOCKS = "shard int, block binary, summary array<bigint>"
 _SUMMARY = ("ones", "twos", "threes", "fours", "n_grams", "total", "occurrences", "n_bytes")
 _ESCAPE = (1 << 24) - 1
 _UNLISTED = np.uint64(1 << 63)
@@ -58,20 +61,32 @@ class Tokens:
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """Where the counts are stored. ``summaries[n - 1]`` has the totals of order ``n`` by name."""
+    """Where the counts are stored. ``summaries[n - 1]`` has the totals of order ``n`` by name.
+
+    A token whose number is above ``last_common`` is too rare to fill a quarter of a shard.
+    """
 
     tokens: Tokens
     folder: str
     n_shards: int
+    last_common: int
     summaries: tuple[dict[str, int], ...] = ()
 
     def path(self, order: int, shard: int) -> str:
         """The file of one shard."""
         return f"{self.folder}/{order}-grams/{shard}.arrow"
 
-    def by_shard(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that has some of the n-gram ``hashes``, with their places in order."""
-        shards = (hashes % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
+    def endings_path(self, order: int, shard: int) -> str:
+        """Where the next higher order leaves the block of endings that stay in their shard."""
+        return f"{self.folder}/{order}-gram-endings/{shard}.block"
+
+    def by_shard(self, grams: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each shard with the places of its n-grams, which are the columns of ``grams``."""
+        routes = hashes.copy()
+        for start in range(1, len(grams)):
+            rare = np.flatnonzero(grams[start] > self.last_common)
+            routes[rare] = arrays.chain_hash(line[rare] for line in grams[start:])
+        shards = (routes % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
         order = np.argsort(shards, kind="stable")
         for places in np.split(order, arrays.run_offsets(shards[order])[1:])[:-1]:
             yield int(shards[places[0]]), places
@@ -85,36 +100,42 @@ def count_ngrams(
     Nothing is pruned. ``listed_words`` and ``tokens_per_shard`` affect only the cost.
     """
     spark, texts = docs.sparkSession, docs.select(tasks.whole_text().alias("text"))
-    frequent, n_tokens = _survey(texts, listed_words)
+    frequent, n_tokens = _word_list(texts, listed_words)
     n_shards = max(1, ceil(n_tokens / tokens_per_shard))
-    shared = tasks.share(spark, NgramCounts(Tokens(frequent, order), folder, n_shards))
+    last_common = END + 4 * n_shards if 4 * n_shards <= listed_words else np.iinfo(np.uint64).max
+    counts = NgramCounts(Tokens(frequent, order), folder, n_shards, last_common)
+    shared = tasks.share(spark, counts)
 
     def count_piece(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tape = shared.value.tokens.tape(piece["text"])
-        last = np.flatnonzero(tape != START)
-        hashes = arrays.window_hashes(tape, order)[last - order + 1]
-        by_hash = arrays.hash_order(hashes)
-        runs = arrays.run_offsets(hashes[by_hash])
-        distinct = by_hash[runs[:-1]]
-        grams = [tape[last[distinct] - back] for back in reversed(range(order))]
-        rows = np.stack([*grams, np.diff(runs).view(np.uint64)])
-        yield _dealt(shared.value, rows, hashes[distinct])
+        grams, hashes, places = distinct_ngrams(shared.value.tokens.tape(piece["text"]), order)
+        rows = np.vstack([grams, np.bincount(places).view(np.uint64)])
+        within = np.flatnonzero(grams[-1] != START)
+        yield _as_rows(_dealt(shared.value, order, rows.take(within, axis=1), hashes[within]))
 
     def reduce_shard(n: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _reduce_shard(shared.value, n, blocks)
 
     blocks, summaries = tasks.map_pieces(texts, count_piece, _BLOCKS), []
-    # An empty block for every shard makes sure that each gets its file.
-    openers = spark.range(n_shards).selectExpr("INT(id) AS shard", "BINARY(NULL) AS block")
+    # A row without a block for every shard makes sure that each gets its file.
+    openers = spark.range(n_shards).selectExpr("INT(id) AS shard")
     for n in range(order, 0, -1):
-        shards = blocks.unionByName(openers).repartitionById(n_shards, "shard")
-        reduced = shards.mapInArrow(partial(reduce_shard, n), f"{_BLOCKS}, summary array<bigint>")
-        reduced = frames.stored(reduced, f"{n}-gram-counts")
+        shards = stack([blocks, openers]).repartitionById(n_shards, "shard")
+        reduced = shards.mapInArrow(partial(reduce_shard, n), _BLOCKS)
+        blocks = frames.stored(reduced, f"{n}-gram-counts")
         sums = [F.sum(F.col("summary")[i]).alias(name) for i, name in enumerate(_SUMMARY)]
-        summaries.insert(0, reduced.agg(*sums).first().asDict())
-        blocks = reduced.where("block IS NOT NULL").drop("summary")
+        summaries.insert(0, blocks.agg(*sums).first().asDict())
     shared.unpersist()
-    return NgramCounts(Tokens(frequent, order), folder, n_shards, tuple(summaries))
+    return replace(counts, summaries=tuple(summaries))
+
+
+def distinct_ngrams(tape: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tape's distinct n-grams as columns, their sorted hashes, and which starts where."""
+    hashes = arrays.window_hashes(tape, order)
+    by_hash = arrays.hash_order(hashes)
+    runs, places = arrays.run_offsets(hashes[by_hash]), np.empty(len(hashes), np.int64)
+    places[by_hash] = arrays.owners(runs)
+    starts = by_hash[runs[:-1]]
+    return np.stack([tape[starts + ahead] for ahead in range(order)]), hashes[starts], places
 
 
 def pack(rows: np.ndarray) -> bytes:
@@ -143,7 +164,7 @@ def _word_keys(found: words.Words) -> np.ndarray:
     return (found.hashes() >> np.uint64(1)).view(np.int64)
 
 
-def _survey(texts: DataFrame, listed_words: int) -> tuple[arrays.IntMap, int]:
+def _word_list(texts: DataFrame, listed_words: int) -> tuple[arrays.IntMap, int]:
     """Small numbers for the words that repeat most, and the number of all tokens."""
 
     def repeats(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -158,15 +179,22 @@ def _survey(texts: DataFrame, listed_words: int) -> tuple[arrays.IntMap, int]:
     return arrays.IntMap(keys[1:], range(END + 1, END + len(keys))), int(counts[:1].sum())
 
 
-def _dealt(counts: NgramCounts, rows: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """The n-grams that are the columns of ``rows``, packed into a block per shard."""
-    by_word = arrays.hash_order(np.minimum(rows[0], _ESCAPE) << np.uint64(40))
-    blocks = {
-        shard: pack(rows.take(by_word[places], axis=1))
-        for shard, places in counts.by_shard(hashes[by_word])
+def _dealt(counts: NgramCounts, n: int, rows: np.ndarray, hashes: np.ndarray) -> dict[int, bytes]:
+    """The columns of ``rows``, whose first ``n`` lines are n-grams, as a block per shard."""
+    first_words = np.minimum(rows[0], _ESCAPE) << np.uint64(40)
+    return {
+        shard: pack(rows.take(places[arrays.hash_order(first_words[places])], axis=1))
+        for shard, places in counts.by_shard(rows[:n], hashes)
     }
+
+
+def _as_rows(blocks: dict[int, bytes], summary: list[int] | None = None) -> pa.RecordBatch:
     return pa.record_batch(
-        {"shard": pa.array(blocks, pa.int32()), "block": pa.array(blocks.values(), pa.binary())}
+        {
+            "shard": pa.array(blocks, pa.int32()),
+            "block": pa.array(blocks.values(), pa.binary()),
+            "summary": pa.array([summary] * len(blocks), pa.list_(pa.int64())),
+        }
     )
 
 
@@ -175,49 +203,54 @@ def _reduce_shard(
 ) -> Iterator[pa.RecordBatch]:
     """Add up and store one shard of order ``n``; emit its summary and the lower order's blocks."""
     received = pa.Table.from_batches(batches)
+    shard, blocks = received["shard"][0].as_py(), received["block"].to_pylist()
     is_highest = n == counts.tokens.order
-    hashes, rows = _added_up(received["block"], n, 1 if is_highest else len(MEASURES))
+    if not is_highest:
+        with open_file(counts.endings_path(n, shard)) as file:
+            blocks.append(file.read())
+    nothing = np.zeros((n + (1 if is_highest else len(MEASURES)), 0), np.uint64)
+    hashes, rows = _summed(np.hstack([nothing, *map(unpack, filter(None, blocks))]), n)
     grams, values = rows[:n], rows[n:]
-    n_bytes = write_hash_array(counts.path(n, received["shard"][0].as_py()), hashes, values)
+    n_bytes = write_hash_array(counts.path(n, shard), hashes, values)
+
     occurrences, count = values[0], values[0 if is_highest else 1]
     of_counts = np.bincount(np.minimum(count, 5).view(np.int64), minlength=6)
     summary = [*of_counts[1:5], of_counts[1:].sum(), count.sum(), occurrences.sum(), n_bytes]
-    summary = pa.array([[*map(int, summary)]])
-    yield pa.record_batch(
-        {"shard": pa.nulls(1, pa.int32()), "block": pa.nulls(1, pa.binary()), "summary": summary}
-    )
+    yield _as_rows({shard: None}, [*map(int, summary)])
     if n > 1:
         n_continuations = count if is_highest else values[2] - values[3]
-        for lower in _lower_order(grams, occurrences, count, n_continuations):
-            blocks = _dealt(counts, lower, arrays.chain_hash(lower[: n - 1]))
-            yield blocks.append_column("summary", pa.nulls(len(blocks), summary.type))
+        endings = _dealt(counts, n - 1, *_of_endings(grams, occurrences, count, n_continuations))
+        with new_file(counts.endings_path(n - 1, shard)) as file:
+            file.write(endings.pop(shard, b""))
+        yield _as_rows(endings)
+        yield _as_rows(_dealt(counts, n - 1, *_of_contexts(grams, count)))
 
 
-def _lower_order(
+def _of_endings(
     grams: np.ndarray, occurrences: np.ndarray, count: np.ndarray, n_continuations: np.ndarray
-) -> Iterator[np.ndarray]:
-    """What n-grams add to the ``MEASURES`` of their endings and of their contexts.
+) -> tuple[np.ndarray, np.ndarray]:
+    """What n-grams add to the ``MEASURES`` of their endings, and the endings' hashes.
 
-    A context's total is the number of continuations of the n-grams that end in it, so it travels
-    with the endings. Only repeated n-grams, which are few, then have anything to tell their
-    context, and those right after ``START``, as no n-gram ends there.
+    That includes the ``total``, which is the number of continuations of all n-grams that so end.
     """
     seen = np.flatnonzero(count)
     told = [occurrences[seen], np.ones(len(seen), np.uint64), n_continuations[seen]]
-    _, endings = _summed(np.stack([*grams[1:].take(seen, axis=1), *told]), len(grams) - 1)
-    yield np.pad(endings, ((0, 3), (0, 0)))
+    hashes, endings = _summed(np.stack([*grams[1:].take(seen, axis=1), *told]), len(grams) - 1)
+    return np.pad(endings, ((0, 3), (0, 0))), hashes
+
+
+def _of_contexts(grams: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What n-grams add to the ``MEASURES`` of their contexts, and the contexts' hashes.
 
+    Only repeated n-grams, which are few, have anything to add, and those right after ``START``,
+    whose context is no ending and so gets its ``total`` from them.
+    """
     opens = grams[-2] == START
     telling = np.flatnonzero((count > 1) | opens & (count > 0))
-    count = count[telling]
+    count, n = count[telling], len(grams) - 1
     told = [count * opens[telling], count - np.uint64(1), count == 2, count > 2]
-    _, contexts = _summed(np.stack([*grams[:-1].take(telling, axis=1), *told]), len(grams) - 1)
-    yield np.insert(contexts, [len(grams) - 1] * 2, 0, axis=0)
-
-
-def _added_up(blocks: pa.ChunkedArray, n: int, n_values: int) -> tuple[np.ndarray, np.ndarray]:
-    nothing = np.zeros((n + n_values, 0), np.uint64)
-    return _summed(np.hstack([nothing, *map(unpack, blocks.drop_null().to_pylist())]), n)
+    hashes, contexts = _summed(np.stack([*grams[:-1].take(telling, axis=1), *told]), n)
+    return np.insert(contexts, [n, n], 0, axis=0), hashes
 
 
 def _summed(rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
