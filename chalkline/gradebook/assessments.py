@@ -46,10 +46,9 @@ def mark_book(rows: DataFrame, items: Sequence[Assessment]) -> DataFrame:
     return slotted.groupBy(*STUDENT).agg(*measures(**marks))
 
 
-def roster(book: Gradebook, term: int) -> DataFrame:
-    """The students who get a report for the term: those on its first quiz."""
-    listed = student_rows(book.assessment_rows, [book.catalog.first(term, "quiz")])
-    return listed.select(*STUDENT).distinct()
+def roster_rows(book: Gradebook, term: int) -> DataFrame:
+    """The students who get a report for the term, as often as they are on its first quiz."""
+    return student_rows(book.assessment_rows, [book.catalog.first(term, "quiz")]).select(*STUDENT)
 
 
 def roster_marks(book: Gradebook, term: int, category: str) -> DataFrame:

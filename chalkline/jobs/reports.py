@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from chalkline.operators.ordered import has_large_group
 from chalkline.session import run_together
 from chalkline.sources.store import StoredTable
 
+_SECTION = ["section_id"]
+
 
 class IrregularNameError(ValueError):
     """A student's name does not consist of exactly a first and a last name."""
@@ -63,7 +66,7 @@ def publish_term2(
     """
     book = Gradebook.read(spark, source, syllabus, checked=True)
     grades = reports.term2_grades(book, policy)
-    roster = assessments.roster(book, term=2)
+    roster = assessments.roster_rows(book, term=2)
     report, _ = run_together(
         spark,
         lambda: _publish_by_last_name(grades, roster, output, "term2", strict_names),
@@ -87,13 +90,17 @@ def publish_year(
     earlier run, the report stored there is used and the first term is not graded again.
     """
     book = Gradebook.read(spark, source, syllabus, checked=True)
+
+    def first_term() -> DataFrame:
+        if term1_from:
+            return report_table(spark, term1_from, "term1").read()
+        return report_table(spark, output, "term1").replace(reports.term1_grades(book, policy))
+
     term2 = reports.term2_grades(book, policy)
-    if term1_from:
-        term1 = report_table(spark, term1_from, "term1").read()
-    else:
-        term1 = report_table(spark, output, "term1").replace(reports.term1_grades(book, policy))
+    roster = first_term() if term1_from else assessments.roster_rows(book, term=1)
+    term1, sliced = run_together(spark, first_term, partial(has_large_group, roster, _SECTION))
     grades = reports.join_terms(term1, term2)
-    return _publish_by_last_name(grades, term1, output, "year", strict_names)
+    return _publish_by_last_name(grades, roster, output, "year", strict_names, sliced)
 
 
 def publish_revision_credit(
@@ -106,16 +113,28 @@ def publish_revision_credit(
 
 
 def _publish_by_last_name(
-    grades: DataFrame, roster: DataFrame, output: str, report_kind: str, strict_names: bool
+    grades: DataFrame,
+    roster: DataFrame,
+    output: str,
+    report_kind: str,
+    strict_names: bool,
+    sliced: bool | None = None,
 ) -> DataFrame:
     """``roster`` has the report's students, so the grades are computed just once, to be stored."""
     spark = grades.sparkSession
-    name_list = StoredTable(spark, f"{output}/{report_kind}_irregular_names", STUDENT)
-    irregular, sliced = run_together(
-        spark,
-        lambda: name_list.replace(reports.irregular_names(roster)),
-        lambda: has_large_group(roster, ["section_id"]),
-    )
-    if strict_names and not irregular.isEmpty():
-        raise IrregularNameError(f"names without exactly two parts are listed in {name_list.path}")
-    return report_table(spark, output, report_kind).replace(reports.in_list_order(grades, sliced))
+
+    def list_names() -> None:
+        table = StoredTable(spark, f"{output}/{report_kind}_irregular_names", STUDENT)
+        irregular = table.replace(reports.irregular_names(roster).distinct())
+        if strict_names and not irregular.isEmpty():
+            raise IrregularNameError(f"names without exactly two parts are listed in {table.path}")
+
+    def publish() -> DataFrame:
+        is_large = has_large_group(roster, _SECTION) if sliced is None else sliced
+        listed = reports.in_list_order(grades, is_large)
+        return report_table(spark, output, report_kind).replace(listed)
+
+    if strict_names:
+        list_names()
+        return publish()
+    return run_together(spark, publish, list_names)[0]

@@ -150,7 +150,7 @@ def _publish_edition(book: Gradebook, output: str, policy: Policy) -> DataFrame:
     term1, term2, sections, _ = run_together(
         spark,
         lambda: tables["term1"].replace(reports.term1_grades(book, policy)),
-        lambda: publish_listed("term2", second_term, assessments.roster(book, term=2)),
+        lambda: publish_listed("term2", second_term, assessments.roster_rows(book, term=2)),
         lambda: materialize(_sections(book)),
         lambda: quarantine_rows(book, f"{folder}/ignored_rows", audits.SHEET_KINDS),
     )
