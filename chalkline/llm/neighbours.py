@@ -26,6 +26,7 @@ from chalkline.session import shuffle_partitions
 
 _FOUND = "query_id bigint, vec_id bigint, leaf int, score double"
 _QUERIES_AT_ONCE = 256
+_MIN_BLOCK_ROWS = 1024
 _MAX_SAMPLE_NUMBERS = 1 << 23
 
 
@@ -90,7 +91,8 @@ def build_index(
     """Index all ``usable_vectors``. Shorter vectors count as padded with zeros.
 
     The tree is fitted on at most ``sample_size`` of them, chosen by hash, and on fewer if they
-    would take over 64 MB. A leaf has at most ``leaf_size`` sampled vectors.
+    would take over 64 MB. A leaf has at most ``leaf_size`` sampled vectors. A block has about
+    ``block_rows`` vectors, or fewer if that would leave shuffle partitions without one.
     """
     vectors = frames.stored(usable_vectors(embeddings), "vectors")
     width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
@@ -109,6 +111,8 @@ def build_index(
     sizes = np.zeros(tree.n_leaves, np.int64)
     for leaf, size in rows.groupBy("leaf").count().collect():
         sizes[leaf] = size
+    per_partition = ceil(sizes.sum() / shuffle_partitions(embeddings.sparkSession))
+    block_rows = min(block_rows, max(per_partition, _MIN_BLOCK_ROWS))
     # Block ``b`` stands for rows ``b * block_rows`` onward, had all rows been sorted by leaf.
     first_blocks = arrays.offsets_of(sizes)[:-1] // block_rows
     n_blocks = np.maximum(sizes // block_rows, 1)
@@ -163,7 +167,8 @@ def nearest_neighbours(
                 yield _routes(shared.value, some, leaf_visits, min_vectors=k + 1)
 
     route = F.arrow_udf(routes, "array<struct<block bigint, leaves array<int>>>")("vector")
-    visitors = usable_vectors(queries).repartition(shuffle_partitions(spark), "vec_id")
+    # Walking the tree costs far more than a query's size suggests, so all tasks take a share.
+    visitors = usable_vectors(queries).repartition(shuffle_partitions(spark))
     visitors = visitors.select("*", F.inline(route), F.lit(True).alias("is_query"))
     blocks = {"first": layout.first_blocks, "n": layout.n_blocks}
     blocks = spark.createDataFrame(pa.table({"leaf": np.arange(layout.tree.n_leaves), **blocks}))
@@ -171,7 +176,7 @@ def nearest_neighbours(
         "* EXCEPT (first, n)", "first + pmod(xxhash64(vec_id), n) AS block", "false AS is_query"
     )
     both = members.unionByName(visitors, allowMissingColumns=True)
-    both = both.repartition(shuffle_partitions(spark), "block")
+    both = both.repartitionById(shuffle_partitions(spark), F.col("block").cast("int"))
     search = partial(_search_blocks, width=layout.width, k=k)
     found = both.sortWithinPartitions("block", "is_query").mapInArrow(search, _FOUND)
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
