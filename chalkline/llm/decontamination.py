@@ -45,7 +45,7 @@ class Matching:
     threshold: float = 0.8
     feature_words: int = 2
     radius: int = 11
-    sizes_per_doubling: int = 8
+    sizes_per_doubling: int = 16
     index_items: int = 10_000
     index_bytes: int = 4 << 20
 
