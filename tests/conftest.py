@@ -13,7 +13,7 @@ from chalkline.session import JOIN_SALTS, MAX_GROUP_ROWS, STORAGE_BUCKETS, build
 from tests.support.messy import messy_tables
 from tests.support.tables import Tables, write_folder
 
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 # Every example costs Spark jobs, so properties take few but large examples and are not shrunk.
 settings.register_profile(
@@ -35,8 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
-            # On tiny tables compiling is most of the work, so it is kept cheap and shared.
-            "spark.driver.extraJavaOptions": _QUICK_JVM,
+            # On tiny tables compiling is most of the work, so compiled code is kept and shared.
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
