@@ -5,7 +5,8 @@ visits leaves best bin first. How many is calibrated: some of the queries are al
 force, and the number is widened until the search finds the wanted share of their true neighbours.
 
 Leaves are packed into blocks of bounded size, and a crowded leaf is spread over several. A task
-holds one block at a time while the queries that visit it stream past.
+holds one block at a time while the queries that visit it stream past. Copies that would lose every
+tie are not visited, so the work does not grow with the square of a group of copies.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ class Layout:
 
     tree: KMeansTree
     width: int
+    block_rows: int
     leaf_sizes: np.ndarray
     first_blocks: np.ndarray
     n_blocks: np.ndarray
@@ -59,6 +61,23 @@ class VectorIndex:
     layout: Layout
     rows: DataFrame
 
+    def contenders(self, k: int) -> VectorIndex:
+        """The part of the index that gives every query the same ``k`` best as the whole does.
+
+        Equal vectors tie and ties go to the smaller id, so only their first ``k + 1`` can be found,
+        counting the query's own. The rest are left out of the leaves that fill several blocks.
+        """
+        layout = self.layout
+        crowded = np.flatnonzero(layout.n_blocks > 1).tolist()
+        if not crowded:
+            return self
+        is_crowded = F.col("leaf").isin(crowded)
+        # Spark applies a limit on the row number in each task, before the copies are shuffled.
+        place = F.row_number().over(Window.partitionBy("leaf", "vector").orderBy("vec_id"))
+        first = self.rows.where(is_crowded).withColumn("place", place).where(f"place <= {k + 1}")
+        rows = self.rows.where(~is_crowded).union(frames.stored(first.drop("place"), "contenders"))
+        return _in_blocks(rows, layout.tree, layout.width, layout.block_rows)
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -107,16 +126,7 @@ def build_index(
         return pa.array(shared.value.leaves_of(_matrix(lists, width)))
 
     filed = vectors.withColumn("leaf", F.arrow_udf(leaves_of, "int")("vector"))
-    rows = frames.stored(filed, "vector-index")
-    sizes = np.zeros(tree.n_leaves, np.int64)
-    for leaf, size in rows.groupBy("leaf").count().collect():
-        sizes[leaf] = size
-    per_partition = ceil(sizes.sum() / shuffle_partitions(embeddings.sparkSession))
-    block_rows = min(block_rows, max(per_partition, _MIN_BLOCK_ROWS))
-    # Block ``b`` stands for rows ``b * block_rows`` onward, had all rows been sorted by leaf.
-    first_blocks = arrays.offsets_of(sizes)[:-1] // block_rows
-    n_blocks = np.maximum(sizes // block_rows, 1)
-    return VectorIndex(Layout(tree, width, sizes, first_blocks, n_blocks), rows)
+    return _in_blocks(frames.stored(filed, "vector-index"), tree, width, block_rows)
 
 
 def calibrate(
@@ -156,8 +166,9 @@ def nearest_neighbours(
     double precision. Ties go to the smaller id, a query never finds its own id, and it finds all
     others if there are ``k`` or fewer. Either table may be empty. Other columns are ignored.
     """
-    spark, layout = queries.sparkSession, index.layout
     leaf_visits = (calibration or calibrate(index, queries, k)).leaf_visits
+    index = index.contenders(k)
+    spark, layout = queries.sparkSession, index.layout
     shared = tasks.share(spark, layout)
 
     def routes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -231,6 +242,19 @@ class _Block:
         )
 
 
+def _in_blocks(rows: DataFrame, tree: KMeansTree, width: int, block_rows: int) -> VectorIndex:
+    """Count the vectors of each leaf, and give the leaves their blocks."""
+    sizes = np.zeros(tree.n_leaves, np.int64)
+    for leaf, size in rows.groupBy("leaf").count().collect():
+        sizes[leaf] = size
+    per_partition = ceil(sizes.sum() / shuffle_partitions(rows.sparkSession))
+    block_rows = min(block_rows, max(per_partition, _MIN_BLOCK_ROWS))
+    # Block ``b`` stands for rows ``b * block_rows`` onward, had all rows been sorted by leaf.
+    first_blocks = arrays.offsets_of(sizes)[:-1] // block_rows
+    n_blocks = np.maximum(sizes // block_rows, 1)
+    return VectorIndex(Layout(tree, width, block_rows, sizes, first_blocks, n_blocks), rows)
+
+
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:
     """Vectors as rows of doubles. Components beyond ``width`` would only meet zeros."""
     offsets = arrays.list_offsets(lists)

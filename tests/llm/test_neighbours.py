@@ -68,6 +68,25 @@ def test_copies_that_fill_several_blocks_tie_by_their_ids(sprawling):
     assert found == {query: brute_force(vectors, query, 7) for query in range(60)}
 
 
+def test_only_the_copies_that_can_win_a_tie_are_visited(spark):
+    vectors = np.random.default_rng(3).normal(size=(900, 8)).astype(np.float32)
+    vectors[::3] = vectors[0]
+    index = neighbours.build_index(table(spark, vectors), leaf_size=20, block_rows=50)
+    contenders = index.contenders(k=4)
+    expected = [i for i in range(900) if i % 3 or i < 15]
+    assert sorted(row.vec_id for row in contenders.rows.collect()) == expected
+    assert index.rows.count() == 900 and contenders.layout.n_blocks.max() == 1
+
+
+def test_a_leaf_crowded_by_distinct_vectors_is_searched_whole(sprawling):
+    vectors = np.random.default_rng(4).normal(size=(200, 8)).astype(np.float32)
+    rows = table(sprawling, vectors)
+    index = neighbours.build_index(rows, sample_size=10, block_rows=16)
+    assert index.contenders(k=7).layout.n_blocks.tolist() == [12]
+    found = search(index, rows.where("vec_id < 20"), 7, neighbours.Calibration(1, 1.0))
+    assert found == {query: brute_force(vectors, query, 7) for query in range(20)}
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1.0, 2.0]), (1, [-1.0, 0.5]), (1, [-1.0, 0.5]), (2, [3.0]), (3, [0.0, -1.0])]
     nan, inf = float("nan"), float("inf")
