@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from chalkline.llm import frames, tasks
 from chalkline.llm.markup import CONTAINERS, HEADINGS, Block, Page
 from chalkline.llm.templates import deduce_templates, hosted_pages
-from chalkline.operators.joins import join_hot_salted
 
 # The elements, and the words in classes, ids and roles, that sites use for what is not the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
@@ -57,7 +56,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     if frames.fits_broadcast(templates):
         hosted = hosted.join(F.broadcast(by_host), "host", "left")
     else:
-        hosted = join_hot_salted(hosted, by_host, ["host"], spread_by="page_id, url", how="left")
+        hosted = frames.join_spread(hosted, by_host, ["host"], spread_by="url", how="left")
     texts = tasks.map_pieces(hosted, _extract, hosted.select("page_id", "url", "text").schema)
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.operators.joins import join_hot_salted
+from chalkline.operators.joins import hot_keys, join_hot_salted
 from chalkline.sources.workspace import new_folder
 
 # A session setting. The rows are a few numbers each, so the default stays well below 100 MB.
 MAX_BROADCAST_ROWS = "spark.chalkline.maxBroadcastRows"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# No column tells repeated rows apart, so their salt comes from the task that reads them.
+_READING_TASK = "spark_partition_id()"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,7 +48,14 @@ def look_up(
     """Join skewed ``rows`` to a narrow stored ``table``: broadcast if small, or else salted."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), how)
-    return join_hot_salted(rows, table, key, spread_by=spread_by, how=how)
+    return join_spread(rows, table, key, spread_by=spread_by, how=how)
+
+
+def join_spread(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], *, spread_by: str, how: str
+) -> DataFrame:
+    """A salted join that splits a hot key even if its rows are repeats or ``spread_by`` is null."""
+    return join_hot_salted(rows, table, key, spread_by=f"{spread_by}, {_READING_TASK}", how=how)
 
 
 def text_digest() -> Column:
@@ -74,10 +83,15 @@ def match_documents(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
 
     The list has ``doc_id`` and ``text_digest``. The texts are shuffled only if it is long.
     """
-    names = listed.select(F.struct("doc_id", "digest").alias("name"))
     if fits_broadcast(listed):
-        names = F.broadcast(names)
-    return docs.join(names, document_name(docs) == names["name"], how)
+        names = F.broadcast(listed.select(F.struct("doc_id", "digest").alias("name")))
+        return docs.join(names, document_name(docs) == names["name"], how)
+    own_id, key = F.struct("doc_id").alias("id"), ["id", "digest"]
+    named = docs.select(own_id, text_digest(), F.struct("*").alias("row"))
+    names = listed.select(own_id, "digest").distinct()
+    # The ids alone show which rows may be hot, so the texts are still read only once.
+    hot = hot_keys(named, ["id"])
+    return unboxed(join_hot_salted(named, names, key, spread_by=_READING_TASK, how=how, hot=hot))
 
 
 def in_fold(fold: int, n_folds: int) -> Column:

@@ -70,7 +70,8 @@ def score_quality(
         F.xxhash64(path).alias("path"),
         tasks.text_column(text_signals, "array<float>").alias("signals"),
     )
-    measured = measured.join(frames.binary_labels(labels, "quality"), "doc_id", "left")
+    marks = frames.stored(frames.binary_labels(labels, "quality"), "quality-labels")
+    measured = frames.look_up(measured, marks, ["doc_id"], spread_by="digest", how="left")
     measured = frames.stored(measured, "quality-signals")
     log_odds = _classifier(measured, max_examples)
     return combine_with_sites(measured.selectExpr("*", f"{log_odds} AS log_odds").drop("signals"))

@@ -61,7 +61,10 @@ def test_host_and_path_come_from_any_url(spark):
     assert found == [("news.example.org", "world"), ("example.org", None), *[(None, None)] * 2]
 
 
-def test_odd_rows_are_scored(spark, odd_docs):
+@pytest.mark.parametrize("session", ["spark", "sprawling"])
+def test_odd_rows_are_scored(request, session, odd_docs):
+    spark = request.getfixturevalue(session)
+    odd_docs = spark.read.parquet(*odd_docs.inputFiles())
     marks = [(0, 1), (1, None), (None, 0), (5, 0), (6, 1), (7, 1), (7, 1), (8, 1), (99, 0)]
     scored = quality.score_quality(odd_docs, spark.createDataFrame(marks, LABELS), "source", "lang")
     assert_rows_kept(scored, odd_docs)
