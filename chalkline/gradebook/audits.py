@@ -23,8 +23,8 @@ from chalkline.gradebook.book import (
 from chalkline.gradebook.catalog import Catalog
 from chalkline.gradebook.syllabus import MISSING_TOKENS, REVIEW_CYCLE, SheetItem
 from chalkline.operators.joins import join_salted
-from chalkline.operators.rows import first_per_key, later_rows, stack
-from chalkline.sources.workspace import materialize
+from chalkline.operators.rows import first_per_key, flag_later_rows, stack
+from chalkline.sources.workspace import columnar_copy
 
 SHEET_KINDS = ("assessment", "classwork", "homework")
 SHEET_ROW_KEY = ("section_id", "sheet_kind", "tab", "row_no")
@@ -219,8 +219,9 @@ def _issues(book: Gradebook, rules: Mapping[str, Mapping[str, str]]) -> DataFram
         listed = named(issues=f"nullif(concat_ws(' ', {issues}), '')")
         return labelled_rows(book, kind).selectExpr(*SHEET_ROW_KEY, "student_name", *listed)
 
-    rows = materialize(stack(map(checked, rules)))
-    own = rows.selectExpr(*SHEET_ROW_KEY, "explode(split(issues, ' ')) AS issue", "student_name")
+    rows = columnar_copy(stack(map(checked, rules)), "sheet-rows")
     name = ["section_id", "sheet_kind", "tab", "student_name"]
-    repeats = later_rows(rows.drop("issues"), name, "row_no")
-    return stack([own, repeats.selectExpr("*", "'repeated_name' AS issue")]).distinct()
+    faulty = flag_later_rows(rows, name, "row_no", "is_later").where("is_later OR issues != ''")
+    issues = "split(concat_ws(' ', issues, IF(is_later, 'repeated_name', NULL)), ' ')"
+    listed = faulty.selectExpr(*SHEET_ROW_KEY, f"explode({issues}) AS issue", "student_name")
+    return listed.distinct()

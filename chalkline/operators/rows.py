@@ -29,15 +29,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return top_per_key(rows, key, order, 1, "_place").drop("_place")
 
 
-def later_rows(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame:
-    """The rows whose key also occurs at a lower ``position``."""
+def flag_later_rows(rows: DataFrame, key: Sequence[str], position: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether the row's key, if it has no null, occurs at a lower ``position``."""
     repeated = (
         rows.groupBy(*key)
         .agg(*measures(_first=f"min({position})", _last=f"max({position})"))
         .where("_first < _last")
     )
-    matched = join_salted(rows, repeated, key, spread_by=position)
-    return matched.where(f"{position} > _first").selectExpr(*rows.columns)
+    matched = join_salted(rows, repeated, key, spread_by=position, how="left")
+    return matched.selectExpr(*rows.columns, f"({position} > _first) IS TRUE AS {flag}")
 
 
 def faulty(rows: DataFrame, reasons: Mapping[str, str]) -> DataFrame:

@@ -46,6 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def columnar_copy(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that a reader can skip the columns of the others."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 class Files:
     """Listing, reading and writing bookkeeping files wherever Spark can write tables."""
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from chalkline.operators import reshape
-from chalkline.operators.rows import first_per_key, later_rows, rejected, stack
+from chalkline.operators.rows import first_per_key, flag_later_rows, rejected, stack
 from tests.support.compare import assert_same_rows
 from tests.support.tables import typed_frame
 
@@ -12,7 +12,8 @@ def test_first_and_later_rows_of_a_key(spark):
     values = [("a", 5), ("a", 2), ("a", 2), ("b", 1), ("b", 1)]
     rows = typed_frame(spark, "name string, row_no int", values)
     assert sorted(first_per_key(rows, ["name"], ["row_no"]).collect()) == [("a", 2), ("b", 1)]
-    assert later_rows(rows, ["name"], "row_no").collect() == [("a", 5)]
+    flagged = flag_later_rows(rows, ["name"], "row_no", "is_later").collect()
+    assert sorted(flagged) == sorted((*row, row == ("a", 5)) for row in values)
 
 
 def test_a_rejected_row_comes_once_with_its_first_reason(spark):
