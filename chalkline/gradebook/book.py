@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache, cached_property
+from collections.abc import Callable, Sequence
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.sql import literal, one_of
 from chalkline.gradebook.catalog import Catalog
 from chalkline.gradebook.syllabus import SheetItem, Syllabus
+from chalkline.session import run_together
 from chalkline.sources.tables import read_table
 
 STUDENT = ("section_id", "student_name")
@@ -40,9 +41,18 @@ class Gradebook:
         syllabus: Syllabus | None = None,
         *,
         checked: bool = False,
+        ahead: Sequence[str] = (),
     ) -> Gradebook:
-        """The gradebook in a data folder; ``checked`` verifies each table's columns and types."""
-        return cls(lambda name: read_table(spark, folder, name, checked=checked), syllabus)
+        """The gradebook in a data folder; ``checked`` verifies each table's columns and types.
+
+        Opening a table waits for its listing and footers, so those named in ``ahead`` are opened
+        at once, side by side with the catalog.
+        """
+        book = cls(lambda name: read_table(spark, folder, name, checked=checked), syllabus)
+        if ahead:
+            tables = [partial(book._load, name) for name in ahead]
+            run_together(spark, lambda: book.catalog, *tables)
+        return book
 
     @classmethod
     def of(cls, syllabus: Syllabus | None = None, **tables: DataFrame) -> Gradebook:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +15,8 @@ from chalkline.session import run_together
 from chalkline.sources.store import StoredTable
 
 _SECTION = ["section_id"]
+_TERM1_TABLES = ("assessment_rows", "classwork_sheets", "homework_sheets")
+_TERM2_TABLES = ("assessment_rows", "homework_sheets", "student_exceptions")
 
 
 class IrregularNameError(ValueError):
@@ -41,7 +42,7 @@ def publish_term1(
     syllabus: Syllabus = STANDARD,
 ) -> DataFrame:
     """Grade the first term, replace the stored report and return it as stored."""
-    book = Gradebook.read(spark, source, syllabus, checked=True)
+    book = Gradebook.read(spark, source, syllabus, checked=True, ahead=_TERM1_TABLES)
     grades = reports.term1_grades(book, policy)
     report, _ = run_together(
         spark,
@@ -64,12 +65,21 @@ def publish_term2(
     Names without exactly two parts are listed. With ``strict_names`` they also stop the job before
     the report is replaced.
     """
-    book = Gradebook.read(spark, source, syllabus, checked=True)
+    book = Gradebook.read(spark, source, syllabus, checked=True, ahead=_TERM2_TABLES)
     grades = reports.term2_grades(book, policy)
     roster = assessments.roster_rows(book, term=2)
+
+    def publish() -> DataFrame:
+        sliced, _ = run_together(
+            spark,
+            lambda: has_large_group(roster, _SECTION),
+            lambda: _list_irregular_names(roster, f"{output}/term2_irregular_names", strict_names),
+        )
+        return report_table(spark, output, "term2").replace(reports.in_list_order(grades, sliced))
+
     report, _ = run_together(
         spark,
-        lambda: _publish_by_last_name(grades, roster, output, "term2", strict_names),
+        publish,
         lambda: quarantine_rows(book, f"{output}/term2_ignored_rows", ["assessment", "homework"]),
     )
     return report
@@ -89,18 +99,24 @@ def publish_year(
     The first-term report is stored on the way. If ``term1_from`` names the output folder of an
     earlier run, the report stored there is used and the first term is not graded again.
     """
-    book = Gradebook.read(spark, source, syllabus, checked=True)
+    tables = _TERM2_TABLES if term1_from else (*_TERM2_TABLES, "classwork_sheets")
+    book = Gradebook.read(spark, source, syllabus, checked=True, ahead=tables)
 
     def first_term() -> DataFrame:
         if term1_from:
             return report_table(spark, term1_from, "term1").read()
-        return report_table(spark, output, "term1").replace(reports.term1_grades(book, policy))
+        return reports.term1_grades(book, policy)
 
-    term2 = reports.term2_grades(book, policy)
-    roster = first_term() if term1_from else assessments.roster_rows(book, term=1)
-    term1, sliced = run_together(spark, first_term, partial(has_large_group, roster, _SECTION))
-    grades = reports.join_terms(term1, term2)
-    return _publish_by_last_name(grades, roster, output, "year", strict_names, sliced)
+    grades, term2 = run_together(spark, first_term, lambda: reports.term2_grades(book, policy))
+    roster = grades if term1_from else assessments.roster_rows(book, term=1)
+    term1, sliced, _ = run_together(
+        spark,
+        lambda: grades if term1_from else report_table(spark, output, "term1").replace(grades),
+        lambda: has_large_group(roster, _SECTION),
+        lambda: _list_irregular_names(roster, f"{output}/year_irregular_names", strict_names),
+    )
+    listed = reports.in_list_order(reports.join_terms(term1, term2), sliced)
+    return report_table(spark, output, "year").replace(listed)
 
 
 def publish_revision_credit(
@@ -112,29 +128,9 @@ def publish_revision_credit(
     return table.replace(credit)
 
 
-def _publish_by_last_name(
-    grades: DataFrame,
-    roster: DataFrame,
-    output: str,
-    report_kind: str,
-    strict_names: bool,
-    sliced: bool | None = None,
-) -> DataFrame:
-    """``roster`` has the report's students, so the grades are computed just once, to be stored."""
-    spark = grades.sparkSession
-
-    def list_names() -> None:
-        table = StoredTable(spark, f"{output}/{report_kind}_irregular_names", STUDENT)
-        irregular = table.replace(reports.irregular_names(roster).distinct())
-        if strict_names and not irregular.isEmpty():
-            raise IrregularNameError(f"names without exactly two parts are listed in {table.path}")
-
-    def publish() -> DataFrame:
-        is_large = has_large_group(roster, _SECTION) if sliced is None else sliced
-        listed = reports.in_list_order(grades, is_large)
-        return report_table(spark, output, report_kind).replace(listed)
-
-    if strict_names:
-        list_names()
-        return publish()
-    return run_together(spark, publish, list_names)[0]
+def _list_irregular_names(roster: DataFrame, path: str, strict: bool) -> None:
+    """The names come from the roster, so that the grades are computed just once, to be stored."""
+    table = StoredTable(roster.sparkSession, path, STUDENT)
+    irregular = table.replace(reports.irregular_names(roster).distinct())
+    if strict and not irregular.isEmpty():
+        raise IrregularNameError(f"names without exactly two parts are listed in {path}")
