@@ -38,7 +38,8 @@ class Matching:
     within ``radius`` bits. Item lengths are rounded down to ``sizes_per_doubling`` window sizes, a
     power of two, so that the work grows only with the logarithm of the longest item; verification
     uses the exact length. An index holds at most ``index_items`` items and about ``index_bytes`` of
-    their text, and a larger benchmark takes one pass over the documents per index.
+    their text, and a larger benchmark takes one pass over the documents per index. The weights are
+    always those of the whole benchmark.
     """
 
     shingle_words: int = 5
@@ -90,11 +91,43 @@ def drop_contaminated(
     return frames.unboxed(found.where(F.size("matches") == 0))
 
 
+class ShingleWeights:
+    """A shingle weighs less the more items share it, as they do a question's stock phrases.
+
+    ``keys`` need name only the shingles of several items; any other has the full weight.
+    """
+
+    def __init__(self, keys: np.ndarray, n_items: np.ndarray) -> None:
+        order = np.argsort(keys)
+        weights = np.round(_WEIGHT_UNIT / (1 + np.log(n_items[order])))
+        # A last entry gives every search a place to end.
+        self._keys = np.r_[keys[order], np.iinfo(np.int64).max]
+        self._weights = np.r_[weights, _WEIGHT_UNIT].astype(np.int16)
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """The weight of each shingle."""
+        keys = _key(shingles)
+        at = np.searchsorted(self._keys, keys)
+        return np.where(self._keys[at] == keys, self._weights[at], np.int64(_WEIGHT_UNIT))
+
+
 class BenchmarkIndex:
-    """The fingerprints and weighted shingles of some benchmark items."""
+    """The fingerprints and weighted shingles of some benchmark items.
+
+    ``weights`` are those of the whole benchmark; without them these items are taken to be all.
+    """
 
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, matching: Matching) -> None:
-        self._matching = matching
+    def __init__(
+        self,
+        item_ids: pa.Array,
+        texts: pa.Array,
+        matching: Matching,
+        weights: ShingleWeights | None = None,
+    ) -> None:
+        if weights is None:
+            keys = _shingle_keys(texts, matching.shingle_words)
+            weights = ShingleWeights(*np.unique(keys, return_counts=True))
+        self._matching, self._weights = matching, weights
         is_usable = np.diff(words.alphanumeric(texts).offsets) >= matching.shingle_words
         self._item_ids = item_ids.filter(is_usable)
         items = words.alphanumeric(texts.filter(is_usable))
@@ -137,15 +170,11 @@ class BenchmarkIndex:
             self._windows[size] = HammingIndex(prints, self._matching.radius), items, shifts
 
     def _weigh_shingles(self, shingles: np.ndarray) -> None:
-        """A shingle weighs less the more items share it, as they do a question's stock phrases."""
+        """Note how often each item has each of its shingles, and what they weigh together."""
         item = np.repeat(np.arange(len(self._n_shingles)), self._n_shingles)
-        keys, first, self._repeats = np.unique(
-            _key(item, shingles), return_index=True, return_counts=True
-        )
+        keys, self._repeats = np.unique(_key(item, shingles), return_counts=True)
         self._entries = arrays.IntMap(keys, range(len(keys)))
-        known, n_items = np.unique(_key(shingles[first]), return_counts=True)
-        self._weights = arrays.IntMap(known, np.round(_WEIGHT_UNIT / (1 + np.log(n_items))))
-        self._item_weights = np.bincount(item, self._weights.get(_key(shingles)))
+        self._item_weights = np.bincount(item, self._weights.of(shingles))
 
     def _candidates(self, features: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """In sorted parts, the item, text and first word of each passage that a window suggests."""
@@ -188,7 +217,7 @@ class BenchmarkIndex:
             places, owner = arrays.spans(start[head], extent), np.repeat(head, extent)
             shifts = range(self._matching.shingle_words)
             shingles = arrays.chain_hash(hashes.take(places + k, mode="clip") for k in shifts)
-            weights = self._weights.get(_key(shingles), _WEIGHT_UNIT)
+            weights = self._weights.of(shingles)
             weights[places > last_shingle[owner]] = 0
             origins = arrays.offsets_of(extent)[:-1]
             shared = self._shared_weights(shingles, weights, item[owner], origins.repeat(extent))
@@ -226,6 +255,17 @@ def _key(*columns: np.ndarray) -> np.ndarray:
     return (arrays.chain_hash(columns) >> np.uint64(1)).view(np.int64)
 
 
+def _shingle_keys(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """The key of each shingle, once for every text that has it."""
+    found = words.alphanumeric(texts)
+    n_shingles = np.maximum(np.diff(found.offsets) - shingle_words + 1, 0)
+    places = arrays.spans(found.offsets[:-1], n_shingles)
+    shingles = arrays.window_hashes(found.hashes(), shingle_words)[places]
+    text = np.repeat(np.arange(len(texts)), n_shingles)
+    _, first = np.unique(_key(text, shingles), return_index=True)
+    return _key(shingles[first])
+
+
 def _best_per_text_and_item(
     text: np.ndarray, item: np.ndarray, start: np.ndarray, similarity: np.ndarray
 ) -> list[np.ndarray]:
@@ -234,17 +274,30 @@ def _best_per_text_and_item(
     return [column[best] for column in (text, item, start, similarity)]
 
 
+def _count_weights(items: DataFrame, shingle_words: int) -> ShingleWeights:
+    """Count the items that have each shingle; only the shingles of several are fetched."""
+
+    def keys(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"key": _shingle_keys(piece["text"], shingle_words)})
+
+    counts = tasks.map_pieces(items, keys, "key bigint").groupBy("key").count()
+    shared = counts.where(F.col("count") > 1).toArrow()
+    return ShingleWeights(shared["key"].to_numpy(), shared["count"].to_numpy())
+
+
 def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[BenchmarkIndex]:
     """Indexes of bounded size, one at a time; items of like length share one and so its windows."""
     items = benchmark.select(F.col("item_id").cast("bigint"), tasks.whole_text().alias("text"))
+    items = items.distinct()
+    weights = _count_weights(items, matching.shingle_words)
     held, n_bytes = [], 0
 
     def index_held() -> BenchmarkIndex:
         held.sort(key=lambda row: (row.item_id is not None, row.item_id or 0))
         item_ids, texts = zip(*held, strict=True)
-        return BenchmarkIndex(pa.array(item_ids, pa.int64()), pa.array(texts), matching)
+        return BenchmarkIndex(pa.array(item_ids, pa.int64()), pa.array(texts), matching, weights)
 
-    for row in items.distinct().orderBy(F.length("text"), "item_id", "text").toLocalIterator():
+    for row in items.orderBy(F.length("text"), "item_id", "text").toLocalIterator():
         if len(held) >= matching.index_items or n_bytes >= matching.index_bytes:
             yield index_held()
             held, n_bytes = [], 0

@@ -17,7 +17,7 @@ from chalkline.llm.decontamination import (
     find_benchmark_items,
 )
 from chalkline.llm.hamming import HammingIndex, window_fingerprints
-from tests.llm.corpus import assert_rows_kept, by_id, odd_rows, prose
+from tests.llm.corpus import assert_rows_kept, by_id, documents, odd_rows, prose
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -116,6 +116,22 @@ def test_odd_rows_with_one_index_or_several(spark, odd_docs, matching):
     assert sorted(kept.collect()) == sorted(odd_docs.where("doc_id NOT IN (6, 7)").collect())
 
 
+def test_shared_phrases_weigh_the_same_however_the_benchmark_is_cut(spark):
+    opening = [f"stock{k}" for k in range(9)]
+    items = [" ".join(opening + [f"own{i}x{k}" for k in range(16)]) for i in range(5)]
+    texts = [item.replace("stock4", "typo") for item in items]
+    # The last passage ends in a phrase that only items of other indexes have.
+    long = [f"long{k}" for k in range(60)]
+    items.append(" ".join(long))
+    texts.append(" ".join(long[:55] + opening[:5]))
+    expected = {i: [best_similarities(items, text, 5)[i]] for i, text in enumerate(texts)}
+    docs = documents(spark, texts)
+    benchmark = spark.createDataFrame([*enumerate(items), (0, items[0])], BENCHMARK).coalesce(2)
+    for matching in (Matching(), Matching(index_items=2)):
+        found = find_benchmark_items(docs, benchmark, matching)
+        assert by_id(found, "matches.similarity") == expected
+
+
 def test_either_table_may_be_empty(spark, odd_docs, no_docs):
     assert_rows_kept(drop_contaminated(odd_docs, spark.createDataFrame([], BENCHMARK)), odd_docs)
     benchmark = odd_docs.selectExpr("doc_id AS item_id", "text")
