@@ -3,14 +3,16 @@
 A window the size of an item slides over every document, word by word. Its SimHash is looked up in
 a multi-index of the items' fingerprints, which misses none within the radius. Each candidate is
 then verified by the exact similarity of its weighted word shingles. Letter case and punctuation do
-not matter. A verbatim copy has distance 0 and is always found; an edited one is found as long as
-its fingerprint stays within the radius.
+not matter. An edit can move a fingerprint beyond the radius, so the passages that hold an anchor of
+an item are candidates too. Anchors are so many of its shingles that the others cannot reach the
+threshold, and therefore every passage that is similar enough is found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -135,7 +137,9 @@ class BenchmarkIndex:
         self._n_shingles = n_words - matching.shingle_words + 1
         self._index_windows(hashes, starts, n_words - matching.feature_words + 1)
         shingles = arrays.window_hashes(hashes, matching.shingle_words)
-        self._weigh_shingles(shingles[arrays.spans(starts, self._n_shingles)])
+        shingles = shingles[arrays.spans(starts, self._n_shingles)]
+        self._weigh_shingles(shingles)
+        self._index_anchors(shingles)
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, its best passage for every item that it holds."""
@@ -143,7 +147,8 @@ class BenchmarkIndex:
         hashes, offsets = found.hashes(), found.offsets
         features = arrays.window_hashes(hashes, self._matching.feature_words)
         best = [np.zeros(0, np.int64)] * 3 + [np.zeros(0)]
-        for item, text, start in self._candidates(features, offsets):
+        candidates = chain(self._candidates(features, offsets), self._anchored(hashes, offsets))
+        for item, text, start in candidates:
             similarity = self._similarities(hashes, item, start, offsets[text + 1] - shingle_words)
             verified = similarity >= self._matching.threshold
             more = [column[verified] for column in (text, item, start, similarity)]
@@ -176,6 +181,53 @@ class BenchmarkIndex:
         self._entries = arrays.IntMap(keys, range(len(keys)))
         self._item_weights = np.bincount(item, self._weights.of(shingles))
 
+    def _index_anchors(self, shingles: np.ndarray) -> None:
+        """List each item under its rarest shingles, until no match can lack them all.
+
+        A passage of similarity ``t`` shares at least ``t / (2 - t)`` of its item's weight.
+        """
+        offsets, threshold = arrays.offsets_of(self._n_shingles), self._matching.threshold
+        item, weights = arrays.owners(offsets), self._weights.of(shingles)
+        order = np.lexsort((-weights, item))
+        running = arrays.offsets_of(weights[order])
+        may_lack = np.ceil(self._item_weights * (1 - threshold / (2 - threshold)))
+        chosen = order[running[:-1] - running[offsets[item]] <= may_lack[item]]
+        keys, self._anchor_items = np.unique([_key(shingles[chosen]), item[chosen]], axis=1)
+        self._anchor_offsets = arrays.run_offsets(keys)
+        distinct = keys[self._anchor_offsets[:-1]]
+        self._anchors = arrays.IntMap(distinct, range(len(distinct)))
+
+    def _anchored(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """In sorted parts, the item, text and first word of each passage that holds an anchor."""
+        for item, text, at in self._anchor_hits(hashes, offsets):
+            length, begin = self._n_shingles[item], offsets[text]
+            last_start = offsets[text + 1] - length - self._matching.shingle_words + 1
+            first = np.maximum(at - length + 1, begin)
+            stop = np.maximum(np.minimum(at, last_start), begin) + 1
+            # A passage with several anchors of one item is listed for the first of them only.
+            first[1:] = np.maximum(first[1:], np.where(item[1:] == item[:-1], stop[:-1], 0))
+            fresh = np.flatnonzero(first < stop)
+            counts = (stop - first)[fresh]
+            for part in arrays.bounded_slices(arrays.offsets_of(counts), _SHINGLES_AT_ONCE):
+                hit = fresh[part].repeat(counts[part])
+                start = arrays.spans(first[fresh[part]], counts[part])
+                yield np.stack([item[hit], text[hit], start])
+
+    def _anchor_hits(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """In sorted parts, the item, text and first word of each anchor within a text."""
+        shingle_words = self._matching.shingle_words
+        anchors = self._anchors.get(_key(arrays.window_hashes(hashes, shingle_words)))
+        at = np.flatnonzero(anchors >= 0)
+        text = np.searchsorted(offsets, at, "right") - 1
+        is_within = at + shingle_words <= offsets[text + 1]
+        at, text = at[is_within], text[is_within]
+        starts = self._anchor_offsets[anchors[at]]
+        sizes = self._anchor_offsets[anchors[at] + 1] - starts
+        for part in arrays.bounded_slices(arrays.offsets_of(sizes), _SHINGLES_AT_ONCE):
+            item = self._anchor_items[arrays.spans(starts[part], sizes[part])]
+            hits = np.stack([item, text[part].repeat(sizes[part]), at[part].repeat(sizes[part])])
+            yield hits[:, np.argsort(item, kind="stable")]
+
     def _candidates(self, features: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """In sorted parts, the item, text and first word of each passage that a window suggests."""
         if not self._windows:

@@ -75,6 +75,27 @@ def test_similarities_equal_brute_force_when_every_window_is_a_candidate():
         assert {m["item_id"]: m["similarity"] for m in listed} == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8, 1.0])
+def test_similarities_equal_brute_force_whatever_the_radius(threshold):
+    random = Random(8)
+    items = [" ".join(random.choices("abc", k=random.randint(2, 14))) for _ in range(12)]
+    texts = [" ".join(random.choices("abcd", k=random.randint(0, 40))) for _ in range(60)]
+    found = matches(items, texts, Matching(shingle_words=2, threshold=threshold, radius=0))
+    for text, listed in zip(texts, found, strict=True):
+        expected = {i: s for i, s in enumerate(best_similarities(items, text, 2)) if s >= threshold}
+        assert {m["item_id"]: m["similarity"] for m in listed} == expected
+
+
+def test_every_shortened_copy_that_is_similar_enough_is_found():
+    random = Random(9)
+    items = [prose(random, 50) for _ in range(100)]
+    alone = [" ".join(item.split()[:36]) for item in items]
+    inside = [" ".join([prose(random, 30), *item.split()[8:], prose(random, 30)]) for item in items]
+    for texts in (alone, inside):
+        found = [[m["item_id"] for m in listed] for listed in matches(items, texts)]
+        assert found == [[i] for i in range(len(items))]
+
+
 def test_a_copy_of_any_length_is_found_wherever_it_lies():
     random = Random(6)
     items = [prose(random, n) for n in [*range(5, 70), 400]]
