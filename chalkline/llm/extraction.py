@@ -75,12 +75,16 @@ class _Reading:
         self.slots = [template.get(element.token, unknown) for element in page.elements]
         self.fixed = {b.token for b in page.blocks if template.get(b.token, unknown).is_text}
         self.filling = [0] * len(self.elements)
+        self._with_fixed_prose = set()
         chars, unlinked = ([0] * (len(self.elements) + 1) for _ in range(2))
         for block in page.blocks:
             chars[block.element + 1] += len(block.text)
             unlinked[block.element + 1] += block.unlinked_chars
+            element = self.elements[block.element]
             if block.token not in self.fixed:
-                self.filling[self.elements[block.element].container] += block.unlinked_chars
+                self.filling[element.container] += block.unlinked_chars
+            elif element.tag not in HEADINGS:
+                self._with_fixed_prose.add(element.container)
         self._chars, self._unlinked = list(accumulate(chars)), list(accumulate(unlinked))
         self._titles = [0, *accumulate(e.tag in ("h1", "main") for e in self.elements)]
 
@@ -142,14 +146,26 @@ class _Reading:
         return {i for i in beside if not self._is_insert(i, core)}
 
     def _is_insert(self, i: int, core: int) -> bool:
-        """Whether an element is a list of links, or a box with the site's own or stock text."""
+        """Whether an element is a list of links, or a box of mostly the site's or stock text."""
         element, slot = self.elements[i], self.slots[i]
         if i <= core < element.end or element.tag == "td":
             return False
         if element.tag not in CONTAINERS and element.tag not in _LISTS:
             return False
         is_links = 4 * self._within(self._unlinked, i) < self._within(self._chars, i)
-        return is_links or slot.fixed_share > 0 or slot.novelty < self.slots[core].novelty / 2
+        is_fixed = slot.fixed_share > 0.5 and not self._is_chapter(i, core)
+        # Fixed blocks are dropped one by one, so only the rest of the text has to be novel.
+        is_stock = slot.novelty < (1 - slot.fixed_share) * self.slots[core].novelty / 2
+        return is_links or is_fixed or is_stock
+
+    def _is_chapter(self, i: int, core: int) -> bool:
+        """Whether an element has only its headings fixed, and its like beside it holds the core."""
+        element, beside = self.elements[i], self.elements[core]
+        while beside.parent > element.parent:
+            beside = self.elements[beside.parent]
+        like = (beside.parent, beside.tag, beside.names)
+        is_alike = (element.parent, element.tag, element.names) == like
+        return is_alike and i not in self._with_fixed_prose
 
     def _headline(
         self, data: list[Block], roots: set[int], in_furniture: list[bool]

@@ -60,6 +60,25 @@ def test_the_template_alone_finds_the_articles(request, sites, session):
     assert not any(alone(html) == articles[i] for i, _, html in pages[::2])
 
 
+def test_sections_under_recurring_headings_keep_their_fresh_text(spark):
+    layouts = [
+        "<section><h2>Ingredients</h2><p>{}</section><section><h2>Method</h2><p>{}</section>"
+        "<section><h2>How long it takes to prepare</h2><p>{}</section>",
+        "<section><h2>Ingredients</h2><div>{}</div></section><section><h2>Method</h2><div>{}</div>"
+        "</section><section><h2>Time</h2><div>{}</div></section>",
+        "<div class=k><p>You will need:<p>{}</div><div class=m><p>{}<p>{}</div>",
+    ]
+    box = "<section><p>Our kitchen has tried every recipe on this site.<p>{}</section>"
+    random, pages, articles = Random(2), [], {}
+    for host, layout in enumerate([*(f"<article>{text}" for text in layouts), layouts[0]]):
+        for i in range(4 * host, 4 * host + 4):
+            blocks = [prose(random, length) for length in (20, 60, 2)]
+            pages.append((i, f"https://{host}.example.org/{i}", (layout + box).format(*blocks, i)))
+            articles[i] = "\n\n".join(blocks)
+    rows = spark.createDataFrame(pages, PAGES).coalesce(1)
+    assert {row.page_id: row.text for row in extract_main_text(rows).collect()} == articles
+
+
 def test_classes_are_frequent_ordered_and_nested(spark):
     def page(i: int) -> str:
         box = "<div class=box>Offer</div>" * (i % 2)
