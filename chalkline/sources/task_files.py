@@ -1,4 +1,4 @@
-"""Single files that tasks open themselves, where Spark's writers cannot name or shape them."""
+"""Files that tasks open themselves, where Spark's readers and writers cannot serve."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import fs, parquet
 from pyspark import cloudpickle
 
 # Tasks receive this module's code with their closure, so executors need only Arrow.
@@ -27,6 +27,20 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def table_blocks(uri: str, n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a Parquet folder in blocks of ``n_rows``, of which the last may be smaller."""
+    system, path = _locate(uri)
+    entries, held = system.get_file_info(fs.FileSelector(path)), []
+    for name in sorted(entry.path for entry in entries if entry.extension == "parquet"):
+        with system.open_input_file(name) as file:
+            for batch in parquet.ParquetFile(file).iter_batches(n_rows, use_threads=False):
+                held = [pa.concat_batches([*held, batch])]
+                if len(held[0]) >= n_rows:
+                    yield held[0][:n_rows]
+                    held = [held[0][n_rows:]]
+    yield from filter(len, held)
+
+
 @contextmanager
 def new_file(uri: str) -> Iterator[pa.NativeFile]:
     """A file to write, which takes its name only once it is complete; so a task may be retried."""
