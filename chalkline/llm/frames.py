@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.operators.joins import hot_keys, join_hot_salted
-from chalkline.sources.workspace import new_folder
+from chalkline.sources.workspace import Files, new_folder
 
 # A session setting. The rows are a few numbers each, so the default stays well below 100 MB.
 MAX_BROADCAST_ROWS = "spark.chalkline.maxBroadcastRows"
@@ -23,30 +24,46 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def task_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, as a full address that tasks can open themselves."""
+    return Files(spark, new_folder(spark, purpose)).uri()
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them from there, whichever executors survive."""
+    return stored_at(rows, new_folder(rows.sparkSession, purpose))
+
+
+def stored_at(rows: DataFrame, folder: str) -> DataFrame:
+    """Like ``stored``, in the given unused folder."""
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    # The table replaces the shuffles that led to it, so their files need not wait for the cleaner.
-    was_cleaning = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        rows.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, was_cleaning)
+    # A table replaces the shuffles that led to it, so their files need not wait for the cleaner.
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a stored table of a few numbers per row is small enough for every executor."""
-    return rows.count() <= int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, "500000"))
+def fits_broadcast(rows: DataFrame, row_weight: int = 1) -> bool:
+    """Whether a stored table is small enough for every executor.
+
+    A row of more than a few numbers counts as ``row_weight`` rows.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, "500000"))
+    return rows.count() * row_weight <= limit
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], *, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "inner",
+    row_weight: int = 1,
 ) -> DataFrame:
     """Join skewed ``rows`` to a narrow stored ``table``: broadcast if small, or else salted."""
-    if fits_broadcast(table):
+    if fits_broadcast(table, row_weight):
         return rows.join(F.broadcast(table), list(key), how)
     return join_spread(rows, table, key, spread_by=spread_by, how=how)
 
@@ -107,5 +124,12 @@ def binary_labels(labels: DataFrame, name: str) -> DataFrame:
 
 
 def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most ``size`` rows, chosen by the hash of ``key`` and so the same in every run."""
+    """At most ``size`` rows, chosen by the hash of a unique ``key`` and so the same in every run.
+
+    Only the rows with a hash low enough to have a chance are ranked, so one task receives little
+    more than ``size`` of them, however many there are. The rows are counted first.
+    """
+    share = (size + 8 * sqrt(size) + 32) / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.where(F.xxhash64(key) < int(share * 2**64) - 2**63)
     return rows.orderBy(F.xxhash64(key), key).limit(size)

@@ -63,17 +63,29 @@ class Words:
         return hashes
 
 
-def blank_separated(texts: pa.Array) -> Words:
-    """The runs between ASCII white space, with A to Z in lower case."""
-    data, offsets = arrays.utf8(pc.ascii_lower(texts))
+def blank_separated(texts: pa.Array, *, keep_case: bool = False) -> Words:
+    """The runs between ASCII white space, by default with A to Z in lower case."""
+    data, offsets = arrays.utf8(texts if keep_case else pc.ascii_lower(texts))
     is_blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     return _runs(data, offsets, ~is_blank, breaks=offsets)
 
 
+def lines(texts: pa.Array) -> Words:
+    """The non-empty runs between line feeds."""
+    data, offsets = arrays.utf8(texts)
+    return _runs(data, offsets, data != ord("\n"), breaks=offsets)
+
+
+def search_terms(texts: pa.Array) -> Words:
+    """The runs of letters, digits and all characters beyond ASCII, with A to Z in lower case."""
+    data, offsets = arrays.utf8(pc.ascii_lower(texts))
+    return _runs(data, offsets, _is_ascii_alphanumeric(data) | (data >= 0x80), breaks=offsets)
+
+
 def alphanumeric(texts: pa.Array) -> Words:
     """The lower-case runs of letters, marks and digits; an East Asian character is a word alone."""
     data, offsets = arrays.utf8(pc.utf8_lower(texts))
-    in_word = ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
+    in_word = _is_ascii_alphanumeric(data)
     beyond_ascii = np.flatnonzero(data >= 0x80)
     characters = arrays.code_points(data[beyond_ascii])
     widths = arrays.utf8_widths(characters)
@@ -92,6 +104,10 @@ def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
 
 
+def _is_ascii_alphanumeric(lower: np.ndarray) -> np.ndarray:
+    return (lower >= ord("a")) & (lower <= ord("z")) | (lower >= ord("0")) & (lower <= ord("9"))
+
+
 def _runs(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, breaks: np.ndarray) -> Words:
     """The runs of bytes that are ``in_word``, also cut at ``breaks``."""
     is_joined = np.zeros(len(data) + 1, bool)
