@@ -10,10 +10,12 @@ from chalkline.llm import (
     extraction,
     kneser_ney,
     language,
+    lexical_search,
     near_duplicates,
     neighbours,
     piece_codec,
     quality,
+    quality_rules,
     token_counts,
     toxicity,
 )
@@ -110,6 +112,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("calibrated_recall", F.lit(calibration.recall))
 
 
+def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, and whether it is like the others of its language and source."""
+    return quality_rules.apply_quality_rules(read_corpus_table(spark, folder, "documents")).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "distance"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that match its terms best."""
+    docs, benchmark = (read_corpus_table(spark, folder, n) for n in ("documents", "benchmark"))
+    return lexical_search.rank_documents(docs, benchmark, k=50)
+
+
 def _documents_with_fold(spark: SparkSession, folder: str, fold: int, n_folds: int) -> DataFrame:
     docs = read_corpus_table(spark, folder, "documents")
     return docs.withColumn("held_out", in_fold(fold, n_folds))
