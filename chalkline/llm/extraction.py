@@ -1,54 +1,28 @@
-"""The main text of web pages: what fills the richest slot of their host's template.
-
-The template tells which text is the site's own and where fresh text goes. Where a host has too few
-pages for one, the page's own text and the usual names of menus, adverts and comments must do.
-"""
+"""The main text of web pages: what fills the article's subtree of their host's template."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping
-from itertools import accumulate
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm import frames, tasks
-from chalkline.llm.markup import CONTAINERS, HEADINGS, Block, Page
+from chalkline.llm.articles import Reading, TemplatePart
+from chalkline.llm.markup import Page
 from chalkline.llm.templates import deduce_templates, hosted_pages
 
-# The elements, and the words in classes, ids and roles, that sites use for what is not the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?:ad|advert|advertisement|advertising|alert|banner|breadcrumb|comment|"
-    r"complementary|consent|contentinfo|cookie|dialog|footer|header|hidden|masthead|menu|modal|nav|"
-    r"navbar|navigation|newsletter|notice|pagination|popup|promo|related|share|sidebar|social|"
-    r"sponsor|sponsored|subscribe|widget)s?(?![a-z])"
-)
-_LISTS = frozenset("dl ol ul".split())
-
-# Markup that says where the article is counts for this much text, and multiplies a slot's claim.
-_MARKED_CHARS, _MARKED_FACTOR = 200, 3
-
-
-class TemplatePart(NamedTuple):
-    """What ``deduce_templates`` says about a token; the defaults fit one that it does not know."""
-
-    is_text: bool = False
-    fresh_chars: float = 0.0
-    novelty: float = 1.0
-    fixed_share: float = 0.0
-
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url``, the article's ``text`` and its ``n_chars``, for each row of ``pages``.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by an empty line. Null or empty ``html`` gives an empty text, and a page with a null
-    ``url`` is read on its own. Repeated rows stay, but count once towards a template. Of equally
-    rich slots the first wins. Other columns are ignored. ``templates`` may come from other pages.
+    joined by an empty line. Null or empty ``html`` gives an empty text. A page with a null ``url``,
+    or alone on its host, has no template and is read by its markup. Repeated rows stay, but count
+    once towards a template. Of equally rich slots the first wins. An empty table stays empty, and
+    other columns are ignored. A page is read in one piece, at a few hundred bytes of memory for
+    each of its elements and blocks. ``templates`` may come from other pages.
     """
     templates = deduce_templates(pages) if templates is None else templates
     parts = F.collect_list(F.struct("token", *TemplatePart._fields)).alias("template")
@@ -63,119 +37,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 def main_text(page: Page, template: Mapping[int, TemplatePart]) -> str:
     """The article of one page, given the parts of its host's template by token."""
-    return "\n\n".join(block.text for block in _Reading(page, template).article())
-
-
-class _Reading:
-    """One page laid over its template."""
-
-    def __init__(self, page: Page, template: Mapping[int, TemplatePart]) -> None:
-        unknown = TemplatePart()
-        self.elements, self.blocks = page.elements, page.blocks
-        self.slots = [template.get(element.token, unknown) for element in page.elements]
-        self.fixed = {b.token for b in page.blocks if template.get(b.token, unknown).is_text}
-        self.filling = [0] * len(self.elements)
-        self._with_fixed_prose = set()
-        chars, unlinked = ([0] * (len(self.elements) + 1) for _ in range(2))
-        for block in page.blocks:
-            chars[block.element + 1] += len(block.text)
-            unlinked[block.element + 1] += block.unlinked_chars
-            element = self.elements[block.element]
-            if block.token not in self.fixed:
-                self.filling[element.container] += block.unlinked_chars
-            elif element.tag not in HEADINGS:
-                self._with_fixed_prose.add(element.container)
-        self._chars, self._unlinked = list(accumulate(chars)), list(accumulate(unlinked))
-        self._titles = [0, *accumulate(e.tag in ("h1", "main") for e in self.elements)]
-
-    def article(self) -> list[Block]:
-        """The blocks of the richest slot and of what belongs with it, under their headline."""
-        in_furniture = [False] * len(self.elements)
-        for i, element in enumerate(self.elements):
-            in_furniture[i] = in_furniture[element.parent] or self._is_furniture(i)
-        core = self._richest_slot(in_furniture)
-        if self.slots[core].fixed_share > 0.5:
-            # The host's pages are copies of one article, which looks like a template but is none.
-            self.slots, self.fixed = [TemplatePart()] * len(self.slots), set()
-
-        roots, is_kept = self._with_companions(core), [False] * len(self.elements)
-        for i, element in enumerate(self.elements):
-            is_inside = is_kept[element.parent] and not in_furniture[i]
-            is_kept[i] = i in roots or is_inside and not self._is_insert(i, core)
-        data = [block for block in self.blocks if block.token not in self.fixed]
-        headline = self._headline(data, roots, in_furniture)
-        return [block for block in data if is_kept[block.element] or block is headline]
-
-    def _within(self, running: list[int], i: int) -> int:
-        return running[self.elements[i].end] - running[i]
-
-    def _is_furniture(self, i: int) -> bool:
-        """Names can mislead: what holds the title and most of the text wraps the whole page."""
-        element = self.elements[i]
-        if element.tag in HEADINGS:
-            return False
-        if element.tag == "form" or element.names and _FURNITURE_NAMES.search(element.names):
-            holds_most = 2 * self._within(self._unlinked, i) > self._unlinked[-1]
-            return not (self._within(self._titles, i) and holds_most)
-        return element.tag in _FURNITURE_TAGS
-
-    def _richest_slot(self, in_furniture: list[bool]) -> int:
-        """The container with the most fresh text, on this page and on an average one together."""
-        is_marked = [False] * len(self.elements)
-        for i, element in enumerate(self.elements):
-            is_marked[i] = is_marked[element.parent] or element.tag in ("article", "main")
-
-        def claim(i: int) -> float:
-            chars = self.filling[i] + self.slots[i].fresh_chars
-            return _MARKED_FACTOR * (chars + _MARKED_CHARS) if is_marked[i] else chars
-
-        slots = [i for i, e in enumerate(self.elements) if e.container == i and not in_furniture[i]]
-        return max(slots, key=claim)
-
-    def _with_companions(self, core: int) -> set[int]:
-        """The article element around a slot, or else the slot with its like beside it."""
-        around = core
-        while around and self.elements[around].tag != "article":
-            around = self.elements[around].parent
-        slot = self.elements[core]
-        is_paragraph = slot.tag == "div" and slot.parent and slot.end == core + 1
-        if around or not (slot.names or slot.tag == "section" or is_paragraph):
-            return {around or core}
-        like = (slot.parent, slot.tag, slot.names)
-        beside = [i for i, e in enumerate(self.elements) if (e.parent, e.tag, e.names) == like]
-        return {i for i in beside if not self._is_insert(i, core)}
-
-    def _is_insert(self, i: int, core: int) -> bool:
-        """Whether an element is a list of links, or a box of mostly the site's or stock text."""
-        element, slot = self.elements[i], self.slots[i]
-        if i <= core < element.end or element.tag == "td":
-            return False
-        if element.tag not in CONTAINERS and element.tag not in _LISTS:
-            return False
-        is_links = 4 * self._within(self._unlinked, i) < self._within(self._chars, i)
-        is_fixed = slot.fixed_share > 0.5 and not self._is_chapter(i, core)
-        # Fixed blocks are dropped one by one, so only the rest of the text has to be novel.
-        is_stock = slot.novelty < (1 - slot.fixed_share) * self.slots[core].novelty / 2
-        return is_links or is_fixed or is_stock
-
-    def _is_chapter(self, i: int, core: int) -> bool:
-        """Whether an element has only its headings fixed, and its like beside it holds the core."""
-        element, beside = self.elements[i], self.elements[core]
-        while beside.parent > element.parent:
-            beside = self.elements[beside.parent]
-        like = (beside.parent, beside.tag, beside.names)
-        is_alike = (element.parent, element.tag, element.names) == like
-        return is_alike and i not in self._with_fixed_prose
-
-    def _headline(
-        self, data: list[Block], roots: set[int], in_furniture: list[bool]
-    ) -> Block | None:
-        """The first top heading in the article, even in a header, or else the last before it."""
-        first, end = min(roots), self.elements[max(roots)].end
-        headings = [block for block in data if self.elements[block.element].tag == "h1"]
-        inside = [block for block in headings if first <= block.element < end]
-        before = [b for b in headings if b.element < first and not in_furniture[b.element]]
-        return next(iter(inside or before[::-1]), None) if first else None
+    return "\n\n".join(block.text for block in Reading(page, template).article())
 
 
 def _extract(pages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

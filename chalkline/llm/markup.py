@@ -38,7 +38,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _LINE_BREAK = re.compile(r"\s*<br\b", re.IGNORECASE)
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+\b|\d{3,}")
 
@@ -47,28 +47,31 @@ _SERIAL_NUMBER = re.compile(r"[-_]\d+\b|\d{3,}")
 class Element:
     """A block-level element. Its descendants follow it in a page's list, up to ``end``.
 
-    ``names`` are its classes, id and role. ``token`` hashes the path to it, so it is the same for
-    the element that plays the same part on another page of the host. ``container`` is the nearest
-    of the ``CONTAINERS``, which may be the element itself.
+    ``names`` are its classes, id and role. ``role`` hashes the tags and first names on the path to
+    it, so like elements share it, on this page and on others of the host. ``token`` also hashes the
+    places of the containers on that path among their like, which tells their parts apart.
+    ``container`` is the nearest of the ``CONTAINERS``, which may be the element itself. Its text is
+    the blocks from ``first_block`` up to ``end_block``.
     """
 
     tag: str
-    names: str
+    names: tuple[str, ...]
+    role: int
     token: int
     parent: int
     container: int
-    position: int
+    first_block: int
+    end_block: int = 0
     end: int = 0
 
 
 @dataclass(slots=True)
 class Block:
-    """A run of text in one element. ``token`` hashes the text and the path to that element."""
+    """A run of text in one element. ``token`` hashes the text and the element's role."""
 
     text: str
     element: int
     token: int
-    position: int
     unlinked_chars: int
 
 
@@ -76,7 +79,7 @@ class Page:
     """The ``elements`` and ``blocks`` of a page in order. The first element is the page itself."""
 
     def __init__(self, html: str, host: int) -> None:
-        self.elements, self.blocks = [Element("body", "", host, 0, 0, -1)], []
+        self.elements, self.blocks = [Element("body", (), host, host, 0, 0, 0)], []
         self._open, self._n_open, self._n_on_path = [0], Counter(), Counter()
         self._runs, self._linked_chars = [], 0
         self._in_link, self._muted = False, []
@@ -88,22 +91,22 @@ class Page:
             closing, tag, attributes = found.groups()
             tag = tag and tag.lower()
             if tag in _BLOCKS:
-                self._end_block(position)
+                self._end_block()
                 if closing:
                     self._close(tag)
                 else:
-                    self._start(tag, attributes.lower(), position)
+                    self._start(tag, attributes.lower())
             elif tag == "hr" or tag == "br" and _LINE_BREAK.match(html, position):
-                self._end_block(position)
+                self._end_block()
             elif tag in _UNSEEN and not closing and not attributes.endswith("/"):
                 end = re.compile(rf"</{tag}(?![\w-])[^>]*>?", re.IGNORECASE).search(html, position)
                 position = end.end() if end else len(html)
             elif tag:
                 self._pass_inline(tag, bool(closing), attributes)
         self._add_text(html[position:])
-        self._end_block(len(html))
-        for index in self._open:
-            self.elements[index].end = len(self.elements)
+        self._end_block()
+        while self._open:
+            self._pop()
 
     def _add_text(self, raw: str) -> None:
         if not self._muted:
@@ -124,29 +127,31 @@ class Page:
         elif tag == "span" and _HIDDEN.search(attributes.lower()):
             self._muted.append(tag)
 
-    def _end_block(self, position: int) -> None:
+    def _end_block(self) -> None:
         self._muted.clear()
         if not self._runs:
             return
         if text := " ".join("".join(self._runs).split()):
             element = self._open[-1]
-            token = _token(" " + text, self.elements[element].token)
+            token = _token(" " + text, self.elements[element].role)
             unlinked = max(len(text) - self._linked_chars, 0)
-            self.blocks.append(Block(text, element, token, position - 1, unlinked))
+            self.blocks.append(Block(text, element, token, unlinked))
         self._runs, self._linked_chars = [], 0
 
-    def _start(self, tag: str, attributes: str, position: int) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         ended = _ENDED_BY.get(tag, ())
         while (innermost := self.elements[self._open[-1]].tag) in _PARAGRAPHS or innermost in ended:
             self._pop()
         parent, index, names = self._open[-1], len(self.elements), _names(attributes)
-        token = _token(f"{tag} {names}", self.elements[parent].token)
-        container = self.elements[parent].container
+        # Further names often describe the page's subject, and so differ from page to page.
+        kind, around = " ".join([tag, *names[:1]]), self.elements[parent]
+        role, token = _token(kind, around.role), _token(kind, around.token)
+        container = around.container
         if tag in CONTAINERS:
             # Containers on one path may play different parts, so their order tells them apart.
             self._n_on_path[token] += 1
             token, container = _token(str(self._n_on_path[token]), token), index
-        self.elements.append(Element(tag, names, token, parent, container, position))
+        self.elements.append(Element(tag, names, role, token, parent, container, len(self.blocks)))
         self._open.append(index)
         self._n_open[tag] += 1
 
@@ -157,16 +162,16 @@ class Page:
 
     def _pop(self) -> None:
         element = self.elements[self._open.pop()]
-        element.end = len(self.elements)
+        element.end, element.end_block = len(self.elements), len(self.blocks)
         self._n_open[element.tag] -= 1
         self._in_link = False
 
 
-def _names(attributes: str) -> str:
+def _names(attributes: str) -> tuple[str, ...]:
     if not attributes:
-        return ""
-    names = " ".join(value.strip("\"'") for value in _NAMING.findall(attributes))
-    return _SERIAL_NUMBER.sub("", names) + (" hidden" if _HIDDEN.search(attributes) else "")
+        return ()
+    names = " ".join(value.strip("\"'") for _, value in sorted(_NAMING.findall(attributes)))
+    return (*_SERIAL_NUMBER.sub("", names).split(), *["hidden"] * bool(_HIDDEN.search(attributes)))
 
 
 def _decoded(raw: str) -> str:

@@ -1,9 +1,9 @@
 """Deducing each host's page template from equivalence classes (Arasu and Garcia-Molina, 2003).
 
-A token is an element or a block of text, together with the path to it. Its occurrence vector says
-how often it is on each page of its host. Tokens that one piece of a template wrote have equal
-vectors and so form a class. The classes that are frequent, ordered and properly nested are the
-template, and whatever text remains fills its slots.
+A token is an element or a block of text in a role: the path to it, and for a container also its
+place among its like. Its occurrence vector says how often it is on each page of its host. Tokens
+that one piece of a template wrote have equal vectors and so form a class. The classes that are
+frequent, ordered and properly nested are the template, and whatever text remains fills its slots.
 
 A vector is never listed: it is hashed by an aggregate that tasks can add up in parts, so a host
 may have any share of the pages.
@@ -12,6 +12,8 @@ may have any share of the pages.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, fields
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,32 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.sql import measures, named
 from chalkline.llm import arrays, frames, tasks
-from chalkline.llm.markup import Page
+from chalkline.llm.markup import HEADINGS, Page
 
-_TOKEN_FIELDS = ("token", "parent", "slot", "chars", "position", "n")
 _NOT_TEXT = -1
 
 
+@dataclass(slots=True)
+class _Occurrence:
+    """A token on one page, ``n`` times, and first from ``start`` to ``stop``.
+
+    Text has the ``slot`` that it fills with ``chars`` of prose. An element has a hash of the text
+    that is its ``filling``, or 0 without any.
+    """
+
+    token: int
+    parent: int
+    start: int
+    stop: int = 0
+    slot: int = _NOT_TEXT
+    chars: int = 0
+    filling: int = 0
+    n: int = 0
+
+
+_FIELDS = [field.name for field in fields(_Occurrence)]
+
+
 def hosted_pages(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the HTML as ``text``, and a hash of the ``host``.
 
@@ -37,102 +59,112 @@ def hosted_pages(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", text.alias("text"), host.alias("host"))
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
-    """A stored table with a row for each token of each host's template.
+def deduce_templates(pages: DataFrame, min_pages: int = 2, min_share: float = 0.1) -> DataFrame:
+    """A stored table with a row for each token of each host's frequent classes.
 
     A class is frequent if it is on at least ``min_pages`` distinct pages and on ``min_share`` of
     its host's; so a template has at most ``1 / min_share`` times the tokens of an average page.
-    A row has the ``host``, the ``token``, whether it ``is_text``, its ``class_id``, and the
-    ``parent_class`` of the element around it. An element that holds text is a slot: ``fresh_chars``
-    is its distinct unlinked text per page, ``novelty`` the share of its text that is no repeat,
-    and ``fixed_share`` the share that is the template's own.
+    A row has the ``host``, the ``token``, its ``class_id``, the ``parent_class`` of the element
+    around it, its ``n_pages``, whether it ``repeats`` within one, and whether it ``is_fixed``: text
+    that the template writes. An element that holds text is a slot: ``fresh_chars`` is its other,
+    distinct prose per page, and ``novelty`` the share of its fillings that are no repeats.
     """
-    fields = ", ".join(f"{name} bigint" for name in _TOKEN_FIELDS)
     read = hosted_pages(pages).select("host", F.xxhash64("host", "text").alias("page"), "text")
-    schema = f"host bigint, page bigint, tokens array<struct<{fields}>>"
-    read = tasks.map_pieces(read, _tokenise, schema)
+    token = ", ".join(f"{name} bigint" for name in _FIELDS)
+    read = tasks.map_pieces(read, _tokenise, f"host long, page long, tokens array<struct<{token}>>")
     read = frames.stored(read.dropDuplicates(["page"]), "page-tokens")
     occurrences = read.select("host", "page", F.inline("tokens"))
 
-    vectors = occurrences.groupBy("token", "host", "parent", "slot").agg(
-        *measures(vector="bit_xor(xxhash64(page, n))", n_pages="count(*)"),
-        *measures(n="sum(n)", chars="max(chars)"),
+    vectors = occurrences.groupBy("token", "host", "parent").agg(
+        *measures(vector="bit_xor(xxhash64(page, n))", n_pages="count(*)", repeats="max(n) > 1"),
+        *measures(slot="min(slot)", chars="max(chars)"),
     )
     vectors = frames.stored(vectors, "occurrence-vectors")
     members = _frequent_classes(vectors, min_pages, min_share)
-    template = frames.stored(_nested(members, _ordered_text(members, occurrences)), "classes")
-    return frames.stored(_with_slots(template, vectors), "templates")
+    classes = members.select("token", "class_id")
+    placed = frames.look_up(occurrences, classes, ["token"], spread_by="page")
+    nested = frames.look_up(
+        members, classes.toDF("parent", "parent_class"), ["parent"], spread_by="token"
+    )
+    template = frames.stored(nested.join(_validity(placed), "token"), "classes")
+    return frames.stored(_with_slots(template, vectors, placed), "templates")
 
 
 def _tokenise(pages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     rows, n_tokens = [], []
     for html, host in zip(pages["text"].to_pylist(), pages["host"].to_pylist(), strict=True):
-        page, tokens = Page(html, host), {}
-        for element in page.elements:
-            parent = page.elements[element.parent].token
-            first = [element.token, parent, _NOT_TEXT, 0, element.position, 0]
-            tokens.setdefault(element.token, first)[-1] += 1
-        for block in page.blocks:
-            element = page.elements[block.element]
-            slot = page.elements[element.container].token
-            first = [block.token, element.token, slot, block.unlinked_chars, block.position, 0]
-            tokens.setdefault(block.token, first)[-1] += 1
-        rows += tokens.values()
-        n_tokens.append(len(tokens))
-    tokens = tasks.struct_of(**dict(zip(_TOKEN_FIELDS, np.array(rows).T, strict=True)))
+        found = _occurrences(Page(html, host))
+        rows += map(attrgetter(*_FIELDS), found)
+        n_tokens.append(len(found))
+    tokens = tasks.struct_of(**dict(zip(_FIELDS, np.array(rows).T, strict=True)))
     tokens = arrays.list_array(tokens, arrays.offsets_of(n_tokens))
     yield pa.record_batch({"host": pages["host"], "page": pages["page"], "tokens": tokens})
 
 
+def _occurrences(page: Page) -> list[_Occurrence]:
+    """The page's distinct tokens. Blocks have the odd positions, and tags the even ones between."""
+    found: dict[int, _Occurrence] = {}
+
+    def count(token: int, *first: int) -> None:
+        if token not in found:
+            found[token] = _Occurrence(token, *first)
+        found[token].n += 1
+
+    for element in page.elements:
+        parent = page.elements[element.parent]
+        extent = 2 * element.first_block, 2 * element.end_block
+        count(element.role, parent.role, *extent)
+        if element is page.elements[element.container] and element is not parent:
+            count(element.token, page.elements[parent.container].token, *extent)
+    for at, block in enumerate(page.blocks):
+        element = page.elements[block.element]
+        slot = page.elements[element.container].token
+        chars = 0 if element.tag in HEADINGS else block.unlinked_chars
+        count(block.token, element.role, 2 * at + 1, 0, slot, chars)
+        for holder in {element.role, slot}:
+            found[holder].filling = (found[holder].filling + block.token) % (1 << 63)
+    return list(found.values())
+
+
 def _frequent_classes(vectors: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """The tokens of the frequent classes. A host's own token is on each of its pages once."""
     repeated = vectors.where(F.col("n_pages") >= min_pages)
     hosts = repeated.where("token = host").selectExpr("host", "n_pages AS host_pages")
     frequent = frames.look_up(repeated, hosts, ["host"], spread_by="token")
     frequent = frequent.where(F.col("n_pages") >= min_share * F.col("host_pages"))
-    described = named(class_id="xxhash64(host, n_pages, vector)", is_text=f"slot != {_NOT_TEXT}")
-    return frames.stored(frequent.selectExpr("*", *described), "frequent-tokens")
+    class_id = named(class_id="xxhash64(host, n_pages, vector)")
+    return frames.stored(frequent.selectExpr("*", *class_id), "frequent-tokens")
 
 
-def _ordered_text(members: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The text tokens that have the same place among their class's tokens on every page."""
-    with_text = members.groupBy("class_id").agg(F.count_if("is_text").alias("n_texts"))
-    checked = members.join(with_text.where("n_texts > 0"), "class_id", "left_semi")
-    placed = frames.look_up(
-        occurrences, checked.select("token", "class_id", "is_text"), ["token"], spread_by="page"
-    )
-    place = F.row_number().over(Window.partitionBy("page", "class_id").orderBy("position"))
-    places = placed.withColumn("place", place).where("is_text").groupBy("token")
-    return places.agg(*measures(is_ordered="min(place) = max(place)"))
-
+def _validity(placed: DataFrame) -> DataFrame:
+    """Whether each frequent token ``is_fixed``: text that is ordered and nested in its class.
 
-def _nested(members: DataFrame, ordered: DataFrame) -> DataFrame:
-    """The valid classes, each hung under the class of the element around it.
-
-    An element's tags are ordered and nested by the grammar of HTML. Text is valid only if it keeps
-    its order and its class also wrote the element or the slot around it; other text that happens
-    to repeat, such as a quotation, is data.
+    An element's tags are ordered and nested by the grammar of HTML. Text is valid only if, on every
+    page, it has the same place among its class's tokens and lies within an element of that class.
+    Other text that happens to repeat, such as a quotation, is data.
     """
-    classes = members.where("NOT is_text").select("token", "class_id")
-    nested = (
-        members.join(classes.toDF("parent", "parent_class"), "parent")
-        .join(classes.toDF("slot", "slot_class"), "slot", "left")
-        .join(ordered, "token", "left")
+    in_class = Window.partitionBy("page", "class_id").orderBy("start")
+    placed = placed.withColumns(
+        {"place": F.row_number().over(in_class), "reach": F.max("stop").over(in_class)}
     )
-    return nested.where("NOT is_text OR is_ordered AND class_id IN (parent_class, slot_class)")
+    is_nested = f"bool_and(slot != {_NOT_TEXT} AND start < reach)"
+    is_fixed = f"{is_nested} AND min(place) = max(place)"
+    return placed.groupBy("token").agg(*measures(is_fixed=is_fixed))
+
 
+def _with_slots(template: DataFrame, vectors: DataFrame, placed: DataFrame) -> DataFrame:
+    def by_slot(texts: DataFrame, name: str) -> DataFrame:
+        return texts.groupBy(F.col("slot").alias("token")).agg(F.sum("chars").alias(name))
 
-def _with_slots(template: DataFrame, vectors: DataFrame) -> DataFrame:
-    texts = vectors.where(f"slot != {_NOT_TEXT}").groupBy(F.col("slot").alias("token"))
-    texts = texts.agg(*measures(fresh="sum(chars)", all="sum(chars * n)"))
-    fixed = template.where("is_text").groupBy(F.col("slot").alias("token"))
+    fillings = placed.where("filling != 0").groupBy("token")
+    novelties = fillings.agg(*measures(novelty="count(DISTINCT filling) / count(*)"))
     return (
-        template.join(texts, "token", "left")
-        .join(fixed.agg(*measures(fixed="sum(chars * n)")), "token", "left")
+        template.join(by_slot(vectors.where(f"slot != {_NOT_TEXT}"), "all"), "token", "left")
+        .join(by_slot(template.where("is_fixed"), "fixed"), "token", "left")
+        .join(novelties, "token", "left")
         .selectExpr(
-            *("host", "token", "is_text", "class_id", "parent_class"),
-            *named(fresh_chars="coalesce(fresh / n_pages, 0)"),
-            *named(novelty="coalesce(try_divide(fresh, all), 1)"),
-            *named(fixed_share="coalesce(try_divide(fixed, all), 0)"),
+            *("host", "token", "class_id", "parent_class", "n_pages", "repeats", "is_fixed"),
+            *named(fresh_chars="(ifnull(all, 0) - ifnull(fixed, 0)) / host_pages"),
+            *named(novelty="ifnull(novelty, 1)"),
         )
     )

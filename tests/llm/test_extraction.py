@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -60,23 +62,112 @@ def test_the_template_alone_finds_the_articles(request, sites, session):
     assert not any(alone(html) == articles[i] for i, _, html in pages[::2])
 
 
-def test_sections_under_recurring_headings_keep_their_fresh_text(spark):
-    layouts = [
-        "<section><h2>Ingredients</h2><p>{}</section><section><h2>Method</h2><p>{}</section>"
-        "<section><h2>How long it takes to prepare</h2><p>{}</section>",
-        "<section><h2>Ingredients</h2><div>{}</div></section><section><h2>Method</h2><div>{}</div>"
-        "</section><section><h2>Time</h2><div>{}</div></section>",
-        "<div class=k><p>You will need:<p>{}</div><div class=m><p>{}<p>{}</div>",
-    ]
-    box = "<section><p>Our kitchen has tried every recipe on this site.<p>{}</section>"
-    random, pages, articles = Random(2), [], {}
-    for host, layout in enumerate([*(f"<article>{text}" for text in layouts), layouts[0]]):
-        for i in range(4 * host, 4 * host + 4):
-            blocks = [prose(random, length) for length in (20, 60, 2)]
-            pages.append((i, f"https://{host}.example.org/{i}", (layout + box).format(*blocks, i)))
-            articles[i] = "\n\n".join(blocks)
-    rows = spark.createDataFrame(pages, PAGES).coalesce(1)
-    assert {row.page_id: row.text for row in extract_main_text(rows).collect()} == articles
+# Text in square brackets is the article. ``{}`` is fresh prose, ``{ad}`` one of two adverts, and
+# ``{comments}`` some readers' comments whose markup gives no hint.
+LAYOUTS = {
+    "subject in a class": '<h1>[{}]</h1><article class="post tag-social-media"><p>[{}]</article>',
+    "varying class": '<div class="post about-{word}"><p>[{}]<div>Visit us.</div><p>[{}]</div>',
+    "lead and body": "<main><div class=lead>[{}]</div><div class=body><p>[{}]<p>[{}]</div></main>",
+    "no main": "<div><div class=lead>[{word}]</div><div class=body><p>[{}]<p>[{}]</div></div>",
+    "no wrapper": "<h1>[{}]</h1><div class=a>[{word}]</div><div class=b><p>[{}]<p>[{}]</div>",
+    "revisions": "<article><h1>[One title]</h1><p>[One opening.]<p>[{}]<p>[One end.]</article>",
+    "bare revisions": "<div><h2>[One title]</h2><div class=a>[One opening.]</div><p>[{}]</div>",
+    "revised lead": "<main><h1>[Title]</h1><div class=lead>[Lead.]</div><div><p>[{}]</div></main>",
+    "title above": "<h1>[One title]</h1><article><p>[One opening.]<p>[{}]</article>",
+    "subheadings": "<div><h1>[{}]</h1><h2>[Ingredients]</h2><p>[{}]<h2>[Method]</h2><p>[{}]</div>",
+    "sections": "<section><h2>[Ingredients]</h2><ul><li>[salt]<li>[flour]<li>[{word}]</ul>"
+    "</section><section><h2>[Method]</h2><div>[{}]</div></section><section><h2>[Time]</h2>"
+    "<p>[{word}]</section><section><p>Our kitchen has tried every recipe on this site."
+    "<p>{word}</section>",
+    "label": "<article><div class=k><p>[You will need:]<p>[{}]</div><div><p>[{}]<p>[{}]</div>"
+    "</article>",
+    "has-sidebar": "<div class=has-sidebar><h2>[{}]</h2><p>[{}]<div class=sidebar>{}</div></div>",
+    "whole form": "<form><div><h2>[{}]</h2><p>[{}]</div><div id=comments><p>{}<p>{}</div></form>",
+    "has-comments": "<article class=has-comments><h2>[{}]</h2><p>[{}]</article>",
+    "anchors": "<article><p>[{}]<p>[{}]<section id=related-work><h2>[Related work]</h2><p>[{}]"
+    "</section><section id=market-share><p>[{}]</section></article>",
+    "own header": "<article><header><h1>[{}]</h1><p>[{}]</header><p>[{}]<p>[{}]</article>",
+    "bare header": "<div><header><h1>[{}]</h1><p>[{}]</header><div><p>[{}]<p>[{}]</div></div>",
+    "misnamed": "<article><h2>Welcome</h2><p>All about us.</article><div class=widget><h2>[{}]</h2>"
+    "<p>[{}]<p>[{}]</div>",
+    "site name": "<div><h1>Our site</h1><h2>[{}]</h2><p>[{}]<p class=x>Sign up!<p>[{}]</div>",
+    "adverts": "<article><h1>[{}]</h1><p>[{}]<div class=ad-slot>{ad}</div><p>[{}]<div>Buy it.</div>"
+    "<p>[{}]<form>{}</form><p class=s>Tell your friends."
+    "<section id=comments><p>{}<p>{}</section></article>",
+    "parts": "<div class=a><p>[{}]<p>[{}]</div><div class=ad>{ad}</div><div class=b><p>[{}]</div>",
+    "comments": "<main><div><h1>[{}]</h1><p>[{}]</div><div><h3>Voices</h3>{comments}</div></main>",
+    "lead outside": "<main><p class=lead>[{}]<article><h2>[{}]</h2><p>[{}]<p>[{}]</article>"
+    "<article><h2><a href=/other>{word}</a></h2><p>{}</article></main>",
+    "inset": "<div><h1>[{}]</h1><p>[{}]<div><p class=t>[Note]<p>[{}]</div><p>[{}]</div>",
+    "questions": "<div><h1>[{}]</h1><div><p>[{}]<p>[{}]</div><div class=f><p class=l>[Question]"
+    "<p>[{}]</div><div class=f><p class=l>[Question]<p>[{}]</div></div>",
+    "same ending": "<article><h1>[{}]</h1><p>[{}]<h2>[Serving]</h2><p>[Hot.]<p>[Enjoy!]</article>",
+    "comment heading": "<article><h1>[{}]</h1><p>[{}]<section><h2>2 comments</h2><div><p>{}<p>{}"
+    "</div><div><p>{}</div></section></article>",
+    "title in a header": "<header><h1>[{}]</h1><p>The best site</header><div><p>[{}]<p>[{}]</div>",
+    "data": "<article><h1>[{}]</h1><p>[{}]<pre>[make all]</pre><table><tr><th>[Size]<td>[{word}]"
+    "<tr><th>[In stock]<td>[yes]</table></article>",
+}
+
+
+def filled(layout: str, random: Random) -> tuple[str, str]:
+    """A page in a site's frame, and its article."""
+
+    def comments() -> str:
+        comment = "<div class=k><div>{}</div><p>Reply</div>"
+        return "".join(comment.format(prose(random, 70)) for _ in range(random.randint(2, 4)))
+
+    makers = {
+        "": lambda: prose(random, random.randint(25, 45)),
+        "word": lambda: f"{random.randrange(1 << 40):x}".translate(str.maketrans("0123", "wxyz")),
+        "ad": lambda: prose(Random(random.randrange(2)), 10),
+        "comments": comments,
+    }
+    marked = re.sub(r"{(\w*)}", lambda found: makers[found[1]](), layout)
+    frame = "<div class=q><a href=/>Home</a> <a href=/x>More</a></div>{}<div class=z>By us.</div>"
+    article = "\n\n".join(re.findall(r"\[(.*?)\]", marked))
+    return frame.format(re.sub(r"[][]", "", marked)), article
+
+
+@pytest.fixture(scope="module")
+def readings(spark) -> dict[str, list[tuple[str, str]]]:
+    """By layout, what was extracted and what should be, on hosts of 2, 3 and 30 pages."""
+    random, pages, articles = Random(2), [], []
+    for number, (name, layout) in enumerate(LAYOUTS.items()):
+        for size in (2, 3, 30):
+            for html, article in (filled(layout, random) for _ in range(size)):
+                pages.append((len(pages), f"https://{number}-{size}.example.org/", html))
+                articles.append((name, article))
+    by_layout = defaultdict(list)
+    for row in extract_main_text(spark.createDataFrame(pages, PAGES).coalesce(2)).collect():
+        name, article = articles[row.page_id]
+        by_layout[name].append((row.text, article))
+    return by_layout
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_an_article_is_read_whole_on_a_host_of_any_size(readings, layout):
+    found, expected = zip(*readings[layout], strict=True)
+    assert found == expected and len(found) == 35
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark, sites):
+    pages = sites[0][::2]
+    template = deduce_templates(spark.createDataFrame(pages, PAGES).coalesce(2)).collect()
+    counts = []
+    for *_, html in pages:
+        page = Page(html, template[0].host)
+        places = [e.token for i, e in enumerate(page.elements) if i and e.container == i]
+        roles = [element.role for element in page.elements]
+        counts.append(Counter([*places, *roles, *(block.token for block in page.blocks)]))
+    expected, found = defaultdict(set), defaultdict(set)
+    for token in set().union(*counts):
+        vector = tuple(own[token] for own in counts)
+        if sum(map(bool, vector)) >= 2:
+            expected[vector].add(token)
+    for row in template:
+        found[row.class_id].add(row.token)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
 
 
 def test_classes_are_frequent_ordered_and_nested(spark):
@@ -88,7 +179,8 @@ def test_classes_are_frequent_ordered_and_nested(spark):
     rows = spark.createDataFrame([(i, "http://h/", page(i)) for i in range(8)], PAGES).coalesce(1)
     template = {row.token: row for row in deduce_templates(rows).collect()}
     parsed = Page(page(1), host=next(iter(template.values())).host)
-    fixed = {b.text: template[b.token] for b in parsed.blocks if b.token in template}
+    repeated = {b.text: template[b.token] for b in parsed.blocks if b.token in template}
+    fixed = {text: row for text, row in repeated.items() if row.is_fixed}
     assert fixed.keys() == {"Brand", "Offer"}
     root, box = template[parsed.elements[0].token], template[parsed.elements[-1].token]
     assert fixed["Brand"].class_id == root.class_id == box.parent_class
