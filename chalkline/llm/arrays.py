@@ -53,6 +53,18 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of some small, non-negative values with the places where it occurs, ascending."""
+    order = stable_order(values)
+    for places in np.split(order, run_offsets(values[order])[1:])[:-1]:
+        yield int(values[places[0]]), places
+
+
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative integers, which takes linear time if they are small."""
+    return np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
+
+
 def hash_order(hashes: np.ndarray) -> np.ndarray:
     """The order that sorts well-spread unsigned 64-bit values.
 
@@ -104,6 +116,19 @@ def string_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
 
 
+def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Arrow byte strings, each with the bytes of one item's elements or rows."""
+    byte_offsets = (offsets * (values.nbytes // max(len(values), 1))).astype(np.int32)
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def binary_values(items: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The elements and offsets that ``binary_array`` was given."""
+    data, offsets = utf8(items.view(pa.string()))
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """Arrow lists over flat values."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

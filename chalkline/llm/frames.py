@@ -29,18 +29,18 @@ def task_folder(spark: SparkSession, purpose: str) -> str:
     return Files(spark, new_folder(spark, purpose)).uri()
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them from there, whichever executors survive."""
-    return stored_at(rows, new_folder(rows.sparkSession, purpose))
+    return stored_at(rows, new_folder(rows.sparkSession, purpose), partition_by)
 
 
-def stored_at(rows: DataFrame, folder: str) -> DataFrame:
+def stored_at(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Like ``stored``, in the given unused folder."""
     spark = rows.sparkSession
     # A table replaces the shuffles that led to it, so their files need not wait for the cleaner.
     if spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    rows.write.parquet(folder, compression="zstd")
+    rows.write.parquet(folder, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

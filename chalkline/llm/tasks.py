@@ -57,15 +57,21 @@ def struct_of(**fields: Any) -> pa.Array:
     return pa.record_batch(fields).to_struct_array()
 
 
+def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, whose ``text`` has no nulls, with at most ``PIECE_BYTES`` of it at a time."""
+    for batch in batches:
+        for piece in arrays.bounded_slices(arrays.utf8(batch["text"])[1], PIECE_BYTES):
+            yield batch[piece]
+
+
 def map_pieces(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Replace each piece of ``rows``, whose ``text`` has no nulls, by any number of other rows."""
+    """Replace each of the ``pieces`` of ``rows`` by any number of other rows."""
 
     def over_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in arrays.bounded_slices(arrays.utf8(batch["text"])[1], PIECE_BYTES):
-                yield from compute(batch[piece])
+        for piece in pieces(batches):
+            yield from compute(piece)
 
     return rows.mapInArrow(over_pieces, schema)
 
