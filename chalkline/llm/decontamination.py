@@ -1,371 +1,130 @@
 """Finding benchmark items inside documents, so that a model is not trained on its own test.
 
-A window the size of an item slides over every document, word by word. Its SimHash is looked up in
-a multi-index of the items' fingerprints, which misses none within the radius. Each candidate is
-then verified by the exact similarity of its weighted word shingles. Letter case and punctuation do
-not matter. An edit can move a fingerprint beyond the radius, so the passages that hold an anchor of
-an item are candidates too. Anchors are so many of its shingles that the others cannot reach the
-threshold, and therefore every passage that is similar enough is found.
+Item-sized windows slide over every document, word by word. Their SimHash is looked up in a
+multi-index of the items' fingerprints, which misses none within the radius. Each candidate is then
+verified by the exact similarity of its weighted word shingles. Letter case and punctuation do not
+matter.
+
+Tasks build the index in bounded shards and store them in the shared folder. The documents are then
+read once, without a shuffle, and each piece of them passes the shards in turn.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.sql import quoted
-from chalkline.llm import arrays, frames, tasks, words
-from chalkline.llm.hamming import HammingIndex, window_fingerprints
+from chalkline.llm import frames, tasks, words
+from chalkline.llm.benchmark_index import (
+    BenchmarkIndex,
+    Matching,
+    ShardedWeights,
+    ShingleWeights,
+    best_passages,
+    shingle_keys,
+)
+from chalkline.llm.shelf import Shelf
+from chalkline.operators.ordered import has_large_group, sum_before, with_running
+from chalkline.operators.rows import stack
 
 MATCHES = "array<struct<item_id bigint, first_word bigint, n_words bigint, similarity double>>"
 
-_WINDOWS_AT_ONCE = 1 << 14
-_SHINGLES_AT_ONCE = 1 << 20
-# Weights are whole numbers, so that their sums are exact in any order.
-_WEIGHT_UNIT = 1024
-
 
 @dataclass(frozen=True)
-class Matching:
-    """How documents are compared with benchmark items.
+class StoredBenchmark:
+    """An indexed benchmark. ``n_shards`` counts its shards by the words in their shingles."""
 
-    ``threshold`` applies to the Dice similarity of shingles of ``shingle_words`` words, weighted by
-    how few items have them. Fingerprints are made of runs of ``feature_words`` words and match
-    within ``radius`` bits. Item lengths are rounded down to ``sizes_per_doubling`` window sizes, a
-    power of two, so that the work grows only with the logarithm of the longest item; verification
-    uses the exact length. An index holds at most ``index_items`` items and about ``index_bytes`` of
-    their text, and a larger benchmark takes one pass over the documents per index. The weights are
-    always those of the whole benchmark.
-    """
+    shelf: Shelf
+    n_shards: dict[int, int]
+    weights: ShardedWeights
+
+    def matches(self, texts: pa.Array) -> pa.Array:
+        """For each text, its best passage for every item that it holds."""
+        names = (f"{width}-{shard}" for width, n in self.n_shards.items() for shard in range(n))
+        return best_passages(texts, map(self.shelf.get, names), self.weights)
 
-    shingle_words: int = 5
-    threshold: float = 0.8
-    feature_words: int = 2
-    radius: int = 11
-    sizes_per_doubling: int = 16
-    index_items: int = 10_000
-    index_bytes: int = 4 << 20
 
-    def window_size(self, n_features: int) -> int:
-        """The size of the windows that are compared with an item of so many features."""
-        surplus_bits = max(n_features.bit_length() - self.sizes_per_doubling.bit_length(), 0)
-        return n_features >> surplus_bits << surplus_bits
+def index_benchmark(benchmark: DataFrame, matching: Matching = Matching()) -> StoredBenchmark:
+    """Index every item (``item_id``, ``text``) that has a word. Repeated items count once."""
+
+    def count_words(texts: pa.Array) -> pa.Array:
+        return pa.array(np.diff(words.alphanumeric(texts).offsets))
+
+    items = benchmark.select(F.col("item_id").cast("bigint"), tasks.whole_text().alias("text"))
+    items = items.distinct().withColumn("n_words", tasks.text_column(count_words, "bigint"))
+    items = frames.stored(items, "benchmark-items").where("n_words > 0")
+    weights = _count_weights(items, matching)
+    shelf = Shelf(frames.task_folder(benchmark.sparkSession, "benchmark-index"))
+
+    def store(own: pa.Table) -> pa.Table:
+        width, shard = own["width"][0].as_py(), own["shard"][0].as_py()
+        rules = matching.for_short_items(width) if width < matching.shingle_words else matching
+        item_ids, texts = (own[name].combine_chunks() for name in ("item_id", "text"))
+        shelf.put(f"{width}-{shard}", BenchmarkIndex(item_ids, texts, rules, weights))
+        return own.select(["width"])[:1]
+
+    shards = _in_shards(items, matching).groupBy("width", "shard").applyInArrow(store, "width long")
+    return StoredBenchmark(shelf, dict(shards.groupBy("width").count().collect()), weights)
 
 
 def find_benchmark_items(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame, benchmark: DataFrame | StoredBenchmark, matching: Matching = Matching()
 ) -> DataFrame:
     """Add ``matches``: each ``benchmark`` item (``item_id``, ``text``) that the whole text holds.
 
     A match has the ``item_id``, the ``first_word`` (from 0) and ``n_words`` of the most similar
-    passage, the earliest on a tie, and its ``similarity``. Null and empty texts match nothing, and
-    neither do items shorter than a shingle or an empty benchmark. Repeated items count once. Every
-    row of ``docs`` is returned, with its other columns; an earlier ``matches`` is replaced.
+    passage, the earliest on a tie, and its ``similarity``. A verbatim item is always found, even
+    one of a single word. Null and empty texts match nothing, as documents or as items, and either
+    table may be empty. Every row of ``docs`` is returned, with its other columns; an earlier
+    ``matches`` is replaced. A text is read in one piece, at about 15 times its size in memory.
     """
-    indexes = _indexes(benchmark, matching)
-    index = next(indexes, None)
-    following = next(indexes, None)
-    if following is None:
-        return docs.withColumn("matches", _matches_column(docs, index))
-
-    found = _stored_matches(docs, index)
-    while following is not None:
-        found = found.unionByName(_stored_matches(docs, following))
-        following = next(indexes, None)
-    by_document = found.distinct().groupBy(F.struct("doc_id", "digest").alias("name"))
-    listed = by_document.agg(F.array_sort(F.collect_list("match")).alias("matches"))
-    joined = docs.join(listed, frames.document_name(docs) == listed["name"], "left")
-    others = [docs[quoted(name)] for name in docs.columns if name.lower() != "matches"]
-    return joined.select(*others, F.coalesce(listed["matches"], F.array()).alias("matches"))
+    if isinstance(benchmark, DataFrame):
+        benchmark = index_benchmark(benchmark, matching)
+    return docs.withColumn("matches", tasks.text_column(benchmark.matches, MATCHES))
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame, benchmark: DataFrame | StoredBenchmark, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_benchmark_items`` finds nothing."""
     found = find_benchmark_items(frames.boxed(docs), benchmark, matching)
     return frames.unboxed(found.where(F.size("matches") == 0))
 
 
-class ShingleWeights:
-    """A shingle weighs less the more items share it, as they do a question's stock phrases.
-
-    ``keys`` need name only the shingles of several items; any other has the full weight.
-    """
-
-    def __init__(self, keys: np.ndarray, n_items: np.ndarray) -> None:
-        order = np.argsort(keys)
-        weights = np.round(_WEIGHT_UNIT / (1 + np.log(n_items[order])))
-        # A last entry gives every search a place to end.
-        self._keys = np.r_[keys[order], np.iinfo(np.int64).max]
-        self._weights = np.r_[weights, _WEIGHT_UNIT].astype(np.int16)
-
-    def of(self, shingles: np.ndarray) -> np.ndarray:
-        """The weight of each shingle."""
-        keys = _key(shingles)
-        at = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[at] == keys, self._weights[at], np.int64(_WEIGHT_UNIT))
-
-
-class BenchmarkIndex:
-    """The fingerprints and weighted shingles of some benchmark items.
-
-    ``weights`` are those of the whole benchmark; without them these items are taken to be all.
-    """
-
-    def __init__(
-        self,
-        item_ids: pa.Array,
-        texts: pa.Array,
-        matching: Matching,
-        weights: ShingleWeights | None = None,
-    ) -> None:
-        if weights is None:
-            keys = _shingle_keys(texts, matching.shingle_words)
-            weights = ShingleWeights(*np.unique(keys, return_counts=True))
-        self._matching, self._weights = matching, weights
-        is_usable = np.diff(words.alphanumeric(texts).offsets) >= matching.shingle_words
-        self._item_ids = item_ids.filter(is_usable)
-        items = words.alphanumeric(texts.filter(is_usable))
-        hashes, starts, n_words = items.hashes(), items.offsets[:-1], np.diff(items.offsets)
-        self._n_shingles = n_words - matching.shingle_words + 1
-        self._index_windows(hashes, starts, n_words - matching.feature_words + 1)
-        shingles = arrays.window_hashes(hashes, matching.shingle_words)
-        shingles = shingles[arrays.spans(starts, self._n_shingles)]
-        self._weigh_shingles(shingles)
-        self._index_anchors(shingles)
-
-    def matches(self, texts: pa.Array) -> pa.Array:
-        """For each text, its best passage for every item that it holds."""
-        found, shingle_words = words.alphanumeric(texts), self._matching.shingle_words
-        hashes, offsets = found.hashes(), found.offsets
-        features = arrays.window_hashes(hashes, self._matching.feature_words)
-        best = [np.zeros(0, np.int64)] * 3 + [np.zeros(0)]
-        candidates = chain(self._candidates(features, offsets), self._anchored(hashes, offsets))
-        for item, text, start in candidates:
-            similarity = self._similarities(hashes, item, start, offsets[text + 1] - shingle_words)
-            verified = similarity >= self._matching.threshold
-            more = [column[verified] for column in (text, item, start, similarity)]
-            best = _best_per_text_and_item(*map(np.concatenate, zip(best, more, strict=True)))
-        text, item, start, similarity = best
-        passages = tasks.struct_of(
-            item_id=self._item_ids.take(item),
-            first_word=start - offsets[text],
-            n_words=np.minimum(self._n_shingles[item] + shingle_words - 1, np.diff(offsets)[text]),
-            similarity=similarity,
-        )
-        return arrays.list_array(passages, np.searchsorted(text, np.arange(len(offsets))))
-
-    def _index_windows(self, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
-        """Index each item's first and last window, which cover it between them."""
-        features, by_size = arrays.window_hashes(hashes, self._matching.feature_words), {}
-        for item, (start, length) in enumerate(zip(starts.tolist(), lengths.tolist(), strict=True)):
-            size = self._matching.window_size(length)
-            (prints,) = window_fingerprints(features[start : start + length], [size])
-            by_size.setdefault(size, []).extend((prints[at], item, at) for at in {0, length - size})
-        self._windows = {}
-        for size, windows in by_size.items():
-            prints, items, shifts = map(np.array, zip(*windows, strict=True))
-            self._windows[size] = HammingIndex(prints, self._matching.radius), items, shifts
-
-    def _weigh_shingles(self, shingles: np.ndarray) -> None:
-        """Note how often each item has each of its shingles, and what they weigh together."""
-        item = np.repeat(np.arange(len(self._n_shingles)), self._n_shingles)
-        keys, self._repeats = np.unique(_key(item, shingles), return_counts=True)
-        self._entries = arrays.IntMap(keys, range(len(keys)))
-        self._item_weights = np.bincount(item, self._weights.of(shingles))
+def _in_shards(items: DataFrame, matching: Matching) -> DataFrame:
+    """Add the ``width`` of an item's shingles and its ``shard``; like lengths share windows."""
+    least_load, capacity = ceil(matching.index_words / matching.index_items), matching.index_words
+    load = f"least(greatest(n_words, {least_load}), {capacity})"
+    items = items.selectExpr("*", f"least(n_words, {matching.shingle_words}) AS width")
+    order, sliced = ["n_words", "item_id", "text"], has_large_group(items, ["width"])
+    loaded = with_running(items, ["width"], order, sliced=sliced, before=sum_before(load))
+    return loaded.selectExpr("item_id", "text", "width", f"before DIV {capacity} AS shard")
 
-    def _index_anchors(self, shingles: np.ndarray) -> None:
-        """List each item under its rarest shingles, until no match can lack them all.
 
-        A passage of similarity ``t`` shares at least ``t / (2 - t)`` of its item's weight.
-        """
-        offsets, threshold = arrays.offsets_of(self._n_shingles), self._matching.threshold
-        item, weights = arrays.owners(offsets), self._weights.of(shingles)
-        order = np.lexsort((-weights, item))
-        running = arrays.offsets_of(weights[order])
-        may_lack = np.ceil(self._item_weights * (1 - threshold / (2 - threshold)))
-        chosen = order[running[:-1] - running[offsets[item]] <= may_lack[item]]
-        keys, self._anchor_items = np.unique([_key(shingles[chosen]), item[chosen]], axis=1)
-        self._anchor_offsets = arrays.run_offsets(keys)
-        distinct = keys[self._anchor_offsets[:-1]]
-        self._anchors = arrays.IntMap(distinct, range(len(distinct)))
-
-    def _anchored(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """In sorted parts, the item, text and first word of each passage that holds an anchor."""
-        for item, text, at in self._anchor_hits(hashes, offsets):
-            length, begin = self._n_shingles[item], offsets[text]
-            last_start = offsets[text + 1] - length - self._matching.shingle_words + 1
-            first = np.maximum(at - length + 1, begin)
-            stop = np.maximum(np.minimum(at, last_start), begin) + 1
-            # A passage with several anchors of one item is listed for the first of them only.
-            first[1:] = np.maximum(first[1:], np.where(item[1:] == item[:-1], stop[:-1], 0))
-            fresh = np.flatnonzero(first < stop)
-            counts = (stop - first)[fresh]
-            for part in arrays.bounded_slices(arrays.offsets_of(counts), _SHINGLES_AT_ONCE):
-                hit = fresh[part].repeat(counts[part])
-                start = arrays.spans(first[fresh[part]], counts[part])
-                yield np.stack([item[hit], text[hit], start])
-
-    def _anchor_hits(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """In sorted parts, the item, text and first word of each anchor within a text."""
-        shingle_words = self._matching.shingle_words
-        anchors = self._anchors.get(_key(arrays.window_hashes(hashes, shingle_words)))
-        at = np.flatnonzero(anchors >= 0)
-        text = np.searchsorted(offsets, at, "right") - 1
-        is_within = at + shingle_words <= offsets[text + 1]
-        at, text = at[is_within], text[is_within]
-        starts = self._anchor_offsets[anchors[at]]
-        sizes = self._anchor_offsets[anchors[at] + 1] - starts
-        for part in arrays.bounded_slices(arrays.offsets_of(sizes), _SHINGLES_AT_ONCE):
-            item = self._anchor_items[arrays.spans(starts[part], sizes[part])]
-            hits = np.stack([item, text[part].repeat(sizes[part]), at[part].repeat(sizes[part])])
-            yield hits[:, np.argsort(item, kind="stable")]
-
-    def _candidates(self, features: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """In sorted parts, the item, text and first word of each passage that a window suggests."""
-        if not self._windows:
-            return
-        sizes = list(self._windows)
-        stride, pending = max(_WINDOWS_AT_ONCE, *sizes), []
-        for first in range(0, len(features), stride):
-            stretch = features[first : first + stride + max(sizes) - 1]
-            for size, prints in zip(sizes, window_fingerprints(stretch, sizes), strict=True):
-                index, items, shifts = self._windows[size]
-                for window, member in index.near(prints[:stride]):
-                    at = first + window
-                    pending.append(np.stack([items[member], at + size // 2, at - shifts[member]]))
-            n_pending = sum(part.shape[1] for part in pending)
-            if n_pending > _SHINGLES_AT_ONCE or n_pending and first + stride >= len(features):
-                item, middle, start = np.concatenate(pending, axis=1)
-                text = np.searchsorted(offsets, middle, "right") - 1
-                n_words = self._n_shingles[item] + self._matching.shingle_words - 1
-                start = np.maximum(np.minimum(start, offsets[text + 1] - n_words), offsets[text])
-                _, distinct = np.unique(item * offsets[-1] + start, return_index=True)
-                yield np.stack([item, text, start])[:, distinct]
-                pending = []
-
-    def _similarities(
-        self, hashes: np.ndarray, item: np.ndarray, start: np.ndarray, last_shingle: np.ndarray
-    ) -> np.ndarray:
-        """The weighted Dice similarity of each item with the item-sized passage at ``start``.
-
-        Overlapping passages of one item form a region, which is read only once for all of them.
-        """
-        length = self._n_shingles[item]
-        is_apart = np.r_[False, np.diff(start) >= length[1:]]
-        members = arrays.run_offsets(item, last_shingle, np.cumsum(is_apart))
-        heads, tails = members[:-1], members[1:] - 1
-        extents = start[tails] + length[tails] - start[heads]
-        similarities = np.zeros(len(item))
-        for regions in arrays.bounded_slices(arrays.offsets_of(extents), _SHINGLES_AT_ONCE):
-            head, extent = heads[regions], extents[regions]
-            places, owner = arrays.spans(start[head], extent), np.repeat(head, extent)
-            shifts = range(self._matching.shingle_words)
-            shingles = arrays.chain_hash(hashes.take(places + k, mode="clip") for k in shifts)
-            weights = self._weights.of(shingles)
-            weights[places > last_shingle[owner]] = 0
-            origins = arrays.offsets_of(extent)[:-1]
-            shared = self._shared_weights(shingles, weights, item[owner], origins.repeat(extent))
-
-            own = slice(members[regions.start], members[regions.stop])
-            at = start[own] + np.repeat(origins - start[head], np.diff(members)[regions])
-            running = arrays.offsets_of(weights)
-            both = running[at + length[own]] - running[at] + self._item_weights[item[own]]
-            similarities[own] = 2 * shared[at] / both
-        return similarities
-
-    def _shared_weights(
-        self, shingles: np.ndarray, weights: np.ndarray, item: np.ndarray, origin: np.ndarray
-    ) -> np.ndarray:
-        """The weight that the passage starting at each shingle has in common with its item.
-
-        A shingle that the item has ``m`` times counts for the passages that hold it, but not its
-        ``m``-th occurrence further back. Those form a range, so a running sum adds them all up.
-        """
-        entries = self._entries.get(_key(item, shingles))
-        hits = np.flatnonzero((entries >= 0) & (weights > 0))
-        hits = hits[np.argsort(entries[hits], kind="stable")]
-        entries = entries[hits]
-        back = np.arange(len(hits)) - self._repeats[entries]
-        is_surplus = (back >= 0) & (entries.take(back, mode="clip") == entries)
-        earlier = np.where(is_surplus, hits.take(back, mode="clip"), -1)
-        since = np.maximum(earlier, hits - self._n_shingles[item[hits]]) + 1
-        since = np.maximum(since, origin[hits])
-        n_places = len(shingles) + 1
-        gains, losses = (np.bincount(at, weights[hits], n_places) for at in (since, hits + 1))
-        return np.cumsum(gains - losses)
-
-
-def _key(*columns: np.ndarray) -> np.ndarray:
-    return (arrays.chain_hash(columns) >> np.uint64(1)).view(np.int64)
-
-
-def _shingle_keys(texts: pa.Array, shingle_words: int) -> np.ndarray:
-    """The key of each shingle, once for every text that has it."""
-    found = words.alphanumeric(texts)
-    n_shingles = np.maximum(np.diff(found.offsets) - shingle_words + 1, 0)
-    places = arrays.spans(found.offsets[:-1], n_shingles)
-    shingles = arrays.window_hashes(found.hashes(), shingle_words)[places]
-    text = np.repeat(np.arange(len(texts)), n_shingles)
-    _, first = np.unique(_key(text, shingles), return_index=True)
-    return _key(shingles[first])
-
-
-def _best_per_text_and_item(
-    text: np.ndarray, item: np.ndarray, start: np.ndarray, similarity: np.ndarray
-) -> list[np.ndarray]:
-    order = np.lexsort((start, -similarity, item, text))
-    best = order[arrays.run_offsets(text[order], item[order])[:-1]]
-    return [column[best] for column in (text, item, start, similarity)]
-
-
-def _count_weights(items: DataFrame, shingle_words: int) -> ShingleWeights:
-    """Count the items that have each shingle; only the shingles of several are fetched."""
+def _count_weights(items: DataFrame, matching: Matching) -> ShardedWeights:
+    """Count the items that have each shingle, and store the weights of those that several have."""
+    spark = items.sparkSession
+    shelf = Shelf(frames.task_folder(spark, "shingle-weights"))
 
     def keys(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"key": _shingle_keys(piece["text"], shingle_words)})
+        yield pa.record_batch({"key": shingle_keys(piece["text"], matching.shingle_words)})
 
-    counts = tasks.map_pieces(items, keys, "key bigint").groupBy("key").count()
-    shared = counts.where(F.col("count") > 1).toArrow()
-    return ShingleWeights(shared["key"].to_numpy(), shared["count"].to_numpy())
-
-
-def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[BenchmarkIndex]:
-    """Indexes of bounded size, one at a time; items of like length share one and so its windows."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), tasks.whole_text().alias("text"))
-    items = items.distinct()
-    weights = _count_weights(items, matching.shingle_words)
-    held, n_bytes = [], 0
+    def store(own: pa.Table) -> pa.Table:
+        counted = (own[name].drop_null().to_numpy() for name in ("key", "count"))
+        shelf.put(own["shard"][0].as_py(), ShingleWeights(*counted))
+        return own.select(["shard"])[:1]
 
-    def index_held() -> BenchmarkIndex:
-        held.sort(key=lambda row: (row.item_id is not None, row.item_id or 0))
-        item_ids, texts = zip(*held, strict=True)
-        return BenchmarkIndex(pa.array(item_ids, pa.int64()), pa.array(texts), matching, weights)
-
-    for row in items.orderBy(F.length("text"), "item_id", "text").toLocalIterator():
-        if len(held) >= matching.index_items or n_bytes >= matching.index_bytes:
-            yield index_held()
-            held, n_bytes = [], 0
-        held.append(row)
-        n_bytes += len(row.text.encode())
-    if held:
-        yield index_held()
-
-
-def _matches_column(docs: DataFrame, index: BenchmarkIndex | None) -> Column:
-    if index is None:
-        return F.array().cast(MATCHES)
-    shared = tasks.share(docs.sparkSession, index)
-    return tasks.text_column(lambda texts: shared.value.matches(texts), MATCHES)
-
-
-def _stored_matches(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    match = F.explode(_matches_column(docs, index)).alias("match")
-    return frames.stored(docs.select("doc_id", frames.text_digest(), match), "benchmark-matches")
+    counts = tasks.map_pieces(items, keys, "key bigint").groupBy("key").count()
+    shared = frames.stored(counts.where(F.col("count") > 1), "shared-shingles")
+    if n_shards := ceil(shared.count() / matching.index_words):
+        # A row without a key for every shard makes sure that each gets its file.
+        openers = spark.range(n_shards).toDF("shard")
+        shards = stack([shared.withColumn("shard", F.col("key") % n_shards), openers])
+        frames.stored(shards.groupBy("shard").applyInArrow(store, "shard long"), "weight-shards")
+    return ShardedWeights(n_shards, shelf.get)

@@ -33,17 +33,21 @@ class HammingIndex:
 
     Two fingerprints within ``radius`` bits differ by at most ``radius // 4`` bits in one of their
     four blocks. Each fingerprint is listed under every value that near to each of its blocks, so
-    four look-ups find all fingerprints within the radius of a query.
+    four look-ups find all fingerprints within their radius of a query. Each may have its own.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
-        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
-        blocks = fingerprints.view(np.uint16).reshape(-1, _BLOCKS, 1)
-        keys = ((blocks ^ flips) * _BLOCKS + np.arange(_BLOCKS)[:, None]).ravel()
+    def __init__(self, fingerprints: np.ndarray, radius: int | np.ndarray) -> None:
+        self._fingerprints, self._radii = fingerprints, np.full(len(fingerprints), radius, np.uint8)
+        blocks, keys, members = fingerprints.view(np.uint16).reshape(-1, _BLOCKS, 1), [], []
+        for block_radius in np.unique(self._radii // _BLOCKS):
+            own = np.flatnonzero(self._radii // _BLOCKS == block_radius).astype(np.int32)
+            flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= block_radius)
+            keys.append(((blocks[own] ^ flips) * _BLOCKS + np.arange(_BLOCKS)[:, None]).ravel())
+            members.append(own.repeat(_BLOCKS * len(flips)))
+        keys = np.concatenate(keys)
         sizes = np.bincount(keys, minlength=_BLOCK_VALUES * _BLOCKS)
         self._offsets = arrays.offsets_of(sizes).astype(np.int32)
-        self._members = (np.argsort(keys) // (_BLOCKS * len(flips))).astype(np.int32)
+        self._members = np.concatenate(members)[np.argsort(keys)]
         # A byte per value with a bit per block rules out most queries from the processor's cache.
         self._listed = np.packbits(sizes.reshape(-1, _BLOCKS) > 0, 1, bitorder="little").ravel()
 
@@ -59,5 +63,6 @@ class HammingIndex:
             query = np.repeat(hits[part] // _BLOCKS, sizes[part])
             member = self._members[arrays.spans(starts[part], sizes[part])]
             distances = np.bitwise_count(queries[query] ^ self._fingerprints.take(member))
-            close = np.flatnonzero(distances <= self._radius)
+            close = np.flatnonzero(distances <= self._radii.max())
+            close = close[distances[close] <= self._radii[member[close]]]
             yield query[close], member[close]

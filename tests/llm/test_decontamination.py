@@ -10,12 +10,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chalkline.llm.decontamination import (
+from chalkline.llm.benchmark_index import (
     BenchmarkIndex,
     Matching,
-    drop_contaminated,
-    find_benchmark_items,
+    ShardedWeights,
+    ShingleWeights,
+    best_passages,
+    shingle_keys,
 )
+from chalkline.llm.decontamination import drop_contaminated, find_benchmark_items, index_benchmark
 from chalkline.llm.hamming import HammingIndex, window_fingerprints
 from tests.llm.corpus import assert_rows_kept, by_id, documents, odd_rows, prose
 
@@ -23,8 +26,10 @@ BENCHMARK = "item_id bigint, text string"
 
 
 def matches(items: list[str], texts: list[str], matching: Matching = Matching()) -> list[list]:
-    index = BenchmarkIndex(pa.array(range(len(items))), pa.array(items), matching)
-    return index.matches(pa.array(texts)).to_pylist()
+    keys = shingle_keys(pa.array(items), matching.shingle_words)
+    weights = ShardedWeights(1, [ShingleWeights(*np.unique(keys, return_counts=True))].__getitem__)
+    index = BenchmarkIndex(pa.array(range(len(items))), pa.array(items), matching, weights)
+    return best_passages(pa.array(texts), [index], weights).to_pylist()
 
 
 def best_similarities(items: list[str], text: str, width: int) -> list[float]:
@@ -76,16 +81,51 @@ def test_similarities_equal_brute_force_when_every_window_is_a_candidate():
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8, 1.0])
-def test_similarities_equal_brute_force_whatever_the_radius(threshold):
+def test_the_exact_mode_equals_brute_force_whatever_the_radius(threshold):
     random = Random(8)
     items = [" ".join(random.choices("abc", k=random.randint(2, 14))) for _ in range(12)]
     texts = [" ".join(random.choices("abcd", k=random.randint(0, 40))) for _ in range(60)]
-    found = matches(items, texts, Matching(shingle_words=2, threshold=threshold, radius=0))
+    matching = Matching(shingle_words=2, threshold=threshold, radius=0, exact=True)
+    found = matches(items, texts, matching)
     for text, listed in zip(texts, found, strict=True):
         expected = {i: s for i, s in enumerate(best_similarities(items, text, 2)) if s >= threshold}
         assert {m["item_id"]: m["similarity"] for m in listed} == expected
 
 
+def edited(tokens: list[str], random: Random, n_edits: int) -> list[str]:
+    """The words after so many of them were replaced, removed or given a neighbour."""
+    for _ in range(n_edits):
+        at = random.randrange(len(tokens))
+        change = random.choice([["typo"], [], [tokens[at], "typo"]])
+        tokens = [*tokens[:at], *change, *tokens[at + 1 :]]
+    return tokens
+
+
+@pytest.mark.parametrize(("n_edits", "share"), [(1, 1), (2, 1), (0, 0.85), (0, 0.74), (1, 0.9)])
+def test_fingerprints_alone_find_nine_in_ten_edited_and_shortened_copies(n_edits, share):
+    random, texts = Random(10), []
+    items = [prose(random, random.randint(15, 90)) for _ in range(400)]
+    for tokens in map(str.split, items):
+        length = round(share * len(tokens))
+        start = random.randint(0, len(tokens) - length)
+        texts.append(" ".join(edited(tokens[start : start + length], random, n_edits)))
+    texts += [f"{prose(random, 30)} {text} {prose(random, 30)}" for text in texts]
+    n_found, n_similar = (
+        sum(map(len, matches(items, texts, Matching(exact=exact)))) for exact in (False, True)
+    )
+    assert n_found >= 0.9 * n_similar and n_similar > 200
+
+
+def test_short_items_are_found_whole_and_only_within_one_text(spark):
+    items = ["Who painted the Guernica?", "Seven times eight", "Capital: Peru", "Xylem", "?"]
+    texts = [*items, "so, WHO painted\nthe guernica! Xylem", "who painted the", "guernica"]
+    texts += ["times eight seven", "who painted that guernica"]
+    benchmark = spark.createDataFrame([*enumerate(items)], BENCHMARK).coalesce(1)
+    found = by_id(find_benchmark_items(documents(spark, texts), benchmark), "matches")
+    expected = {i: [(i, 0, 4 - i, 1.0)] for i in range(4)} | {5: [(0, 1, 4, 1.0), (3, 5, 1, 1.0)]}
+    assert {i: listed for i, listed in found.items() if listed} == expected
+
+
 def test_every_shortened_copy_that_is_similar_enough_is_found():
     random = Random(9)
     items = [prose(random, 50) for _ in range(100)]
@@ -127,17 +167,17 @@ def test_odd_rows_with_one_index_or_several(spark, odd_docs, matching):
     texts = {row[0]: row[1] for row in odd_rows()}
     ending = " ".join(texts[6].split()[-20:])
     items = [(1, ending), (1, ending), (None, texts[7]), (5, texts[None])]
-    items += [(2, None), (3, ""), (4, "ka")]
+    items += [(2, None), (3, ""), (4, "42")]
     benchmark = spark.createDataFrame(items, BENCHMARK).coalesce(1)
     found = find_benchmark_items(odd_docs, benchmark, matching)
     assert_rows_kept(found, odd_docs)
     leaks = {i: ids for i, ids in by_id(found, "matches.item_id").items() if ids}
-    assert leaks == {6: [1], 7: [None], None: [5]}
+    assert leaks == {3: [4], 6: [1], 7: [None], None: [5]}
     kept = drop_contaminated(odd_docs, benchmark, matching)
-    assert sorted(kept.collect()) == sorted(odd_docs.where("doc_id NOT IN (6, 7)").collect())
+    assert sorted(kept.collect()) == sorted(odd_docs.where("doc_id NOT IN (3, 6, 7)").collect())
 
 
-def test_shared_phrases_weigh_the_same_however_the_benchmark_is_cut(spark):
+def test_shared_phrases_weigh_the_same_however_the_benchmark_is_cut(spark, capsys):
     opening = [f"stock{k}" for k in range(9)]
     items = [" ".join(opening + [f"own{i}x{k}" for k in range(16)]) for i in range(5)]
     texts = [item.replace("stock4", "typo") for item in items]
@@ -148,9 +188,14 @@ def test_shared_phrases_weigh_the_same_however_the_benchmark_is_cut(spark):
     expected = {i: [best_similarities(items, text, 5)[i]] for i, text in enumerate(texts)}
     docs = documents(spark, texts)
     benchmark = spark.createDataFrame([*enumerate(items), (0, items[0])], BENCHMARK).coalesce(2)
-    for matching in (Matching(), Matching(index_items=2)):
-        found = find_benchmark_items(docs, benchmark, matching)
+    for matching, n_shards in ((Matching(), (1, 1)), (Matching(index_words=2), (6, 3))):
+        stored = index_benchmark(benchmark, matching)
+        assert (stored.n_shards[5], stored.weights.n_shards) == n_shards
+        found = find_benchmark_items(docs, stored)
         assert by_id(found, "matches.similarity") == expected
+        found.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Scan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_either_table_may_be_empty(spark, odd_docs, no_docs):
