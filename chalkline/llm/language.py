@@ -17,17 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm import arrays, frames, tasks, words
-from chalkline.llm.lattice import Lattice, PieceTrie
+from chalkline.llm.lattice import Lattice, LongWord, PieceTrie
 from chalkline.llm.pieces import Vocabulary
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
-# A word takes a step per character, so a longer run of letters is read as several words.
-LONGEST_WORD_BYTES = 1024
 
 # This share of every language's probability is spread evenly, so that no piece is impossible.
 _EVEN_SHARE = 1e-3
 _LATTICE_BYTES = 1 << 17
+# A lattice takes a step for each character of its longest word, so longer words go on their own.
+_LONG_WORD_BYTES = 256
 _LANGUAGES_AT_ONCE = 8
 
 
@@ -41,7 +41,7 @@ class LanguageModels:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The log probability of each text's words in each language."""
-        found = _words_of(texts)
+        found = words.alphanumeric(texts)
         distinct, which = words.distinct(found.strings())
         lattices = list(_lattices(self.trie, distinct))
         totals = np.zeros((len(texts), len(self.languages)))
@@ -93,7 +93,8 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     A text that is null or has no letter gets ``und`` and 0, as do all texts if no language was
     learned. A tie goes to the language that sorts first. Each row is judged on its own, so repeated
-    rows stay and an empty table stays empty. Other columns pass through, unless so named.
+    rows stay and an empty table stays empty. Other columns pass through, unless so named. A word
+    of any length is summed whole. A text is read in one piece, in about 20 times its own size.
     """
     prediction = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     fields = "lang_pred string, score double"
@@ -104,19 +105,22 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return tasks.with_fields(docs, prediction, fields)
 
 
-def _words_of(texts: pa.Array) -> words.Words:
-    return words.alphanumeric(texts).in_parts(LONGEST_WORD_BYTES)
-
-
-def _lattices(trie: PieceTrie, strings: pa.Array) -> Iterator[tuple[slice, Lattice]]:
-    for part in arrays.bounded_slices(arrays.utf8(strings)[1], _LATTICE_BYTES):
-        yield part, trie.lattice(strings[part])
+def _lattices(
+    trie: PieceTrie, strings: pa.Array
+) -> Iterator[tuple[np.ndarray, Lattice | LongWord]]:
+    """The words' lattices in bounded parts, each with the places of its words."""
+    sizes = np.diff(arrays.utf8(strings)[1])
+    short = np.flatnonzero(sizes <= _LONG_WORD_BYTES)
+    for part in arrays.bounded_slices(arrays.offsets_of(sizes[short]), _LATTICE_BYTES):
+        yield short[part], trie.lattice(strings.take(short[part]))
+    for place in np.argwhere(sizes > _LONG_WORD_BYTES):
+        yield place, trie.long_word(strings.take(place))
 
 
 def _count_words(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for language in docs["lang"].unique():
         texts = docs["text"].filter(pc.equal(docs["lang"], language))
-        text, n = _words_of(texts).strings().value_counts().flatten()
+        text, n = words.alphanumeric(texts).strings().value_counts().flatten()
         yield pa.record_batch(
             {"lang": pa.repeat(language, len(n)), "text": text.cast(pa.string()), "n": n}
         )
@@ -132,7 +136,7 @@ def _expected_counts(word_counts: DataFrame, models: LanguageModels) -> np.ndarr
             column = shared.value.languages.index(language.as_py())
             probabilities = shared.value.probabilities[:, column].astype(np.float64)
             uses = sum(
-                lattice.expected_counts(probabilities, own["n"][part].to_numpy())
+                lattice.expected_counts(probabilities, own["n"].to_numpy()[part])
                 for part, lattice in _lattices(shared.value.trie, own["text"])
             )
             used = np.flatnonzero(uses)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +12,9 @@ import pyarrow as pa
 from chalkline.llm import arrays
 from chalkline.llm.pieces import Vocabulary, with_leading_space
 
+# A long word is read a stretch at a time. No product of a chunk's probabilities underflows.
+_STRETCH_SYMBOLS, _CHUNK_SYMBOLS = 1 << 13, 32
+
 
 @dataclass(frozen=True)
 class Lattice:
@@ -79,6 +84,71 @@ class Lattice:
         return sums[:-1]
 
 
+@dataclass(frozen=True)
+class LongWord:
+    """The ``Lattice`` of one word of any length, without a step or an edge list for each symbol.
+
+    All that the forward algorithm needs of the past is its sums for the last few symbols, as far
+    back as a piece can reach. A chunk of symbols maps that state linearly, so the maps of all
+    chunks are worked out side by side, and then the state is carried through them.
+    """
+
+    trie: PieceTrie
+    symbols: np.ndarray
+
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        """Per column of piece ``probabilities``, the log of the sum over all cuttings."""
+        return deque(self._forward(probabilities), maxlen=1)[0][-1:]
+
+    def expected_counts(self, probabilities: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        """How often each piece is expected to be used, given how often the word occurs."""
+        before, after = (
+            np.concatenate([[[0]], *self._forward(probabilities[:, None], backward)])[:, 0]
+            for backward in (False, True)
+        )
+        counts, done = np.zeros(len(probabilities)), 0
+        for band in self._bands(backward=False):
+            last, place = np.nonzero(band >= 0)
+            pieces, stop = band[last, place], done + last + 1
+            others = before[stop - band.shape[1] + place] + after[len(self.symbols) - stop]
+            shares = np.exp(others - before[-1]) * probabilities[pieces]
+            counts += np.bincount(pieces, shares, len(probabilities))
+            done += len(band)
+        return counts * frequencies[0]
+
+    def _bands(self, backward: bool) -> Iterator[np.ndarray]:
+        """Per stretch and symbol, the pieces that end with it, the longest first; -1 for none."""
+        n, reach = len(self.symbols), self.trie.vocabulary.longest
+        for first in range(0, n, _STRETCH_SYMBOLS):
+            start, stop = max(first - reach, 0), min(first + _STRETCH_SYMBOLS, n)
+            some = self.symbols[n - stop : n - start] if backward else self.symbols[start:stop]
+            pieces, firsts, lasts = self.trie.longer_pieces(some)
+            band = np.full((len(some), reach), -1)
+            band[:, -1] = some
+            band[firsts if backward else lasts, reach - 1 - (lasts - firsts)] = pieces
+            yield (band[::-1] if backward else band)[first - start :]
+
+    def _forward(self, probabilities: np.ndarray, backward: bool = False) -> Iterator[np.ndarray]:
+        """Per stretch and symbol, the log probability of the word up to and with it."""
+        reach, n_columns = self.trie.vocabulary.longest, probabilities.shape[1]
+        state, scale = np.tile(np.eye(reach)[-1, :, None], (n_columns, 1, 1)), 0
+        for band in self._bands(backward):
+            n_chunks = -(-len(band) // _CHUNK_SYMBOLS)
+            # The last chunk is filled up with symbols that are certain.
+            steps = np.tile(np.eye(reach)[-1], (n_columns, n_chunks * _CHUNK_SYMBOLS, 1))
+            steps[:, : len(band)] = probabilities.T[:, band] * (band >= 0)
+            steps = steps.reshape(n_columns, n_chunks, _CHUNK_SYMBOLS, 1, reach)
+            maps = np.tile(np.eye(reach + _CHUNK_SYMBOLS, reach), (n_columns, n_chunks, 1, 1))
+            for at in range(_CHUNK_SYMBOLS):
+                maps[:, :, reach + at] = (steps[:, :, at] @ maps[:, :, at : at + reach])[:, :, 0]
+            logs = []
+            for chunk in range(n_chunks):
+                sums = maps[:, chunk] @ state
+                logs.append(np.log(sums[:, reach:, 0].T) + scale)
+                state, scale = sums[:, -reach:] / sums[:, -1:], logs[-1][-1]
+            yield np.concatenate(logs)[: len(band)]
+
+
 class PieceTrie:
     """Finds every vocabulary piece that occurs in a word."""
 
@@ -93,8 +163,16 @@ class PieceTrie:
 
     def lattice(self, words: pa.Array) -> Lattice:
         """The lattice of non-empty ``words``, each taken with a space before it."""
-        size = self.vocabulary.size
         symbols, offsets = self.vocabulary.symbols(with_leading_space(words))
+        return Lattice(symbols, offsets, *self.longer_pieces(symbols))
+
+    def long_word(self, word: pa.Array) -> LongWord:
+        """The same for a single word, in a form that suits a long one."""
+        return LongWord(self, self.vocabulary.symbols(with_leading_space(word))[0])
+
+    def longer_pieces(self, symbols: np.ndarray) -> np.ndarray:
+        """The id, the first and the last place of every piece of several of the symbols."""
+        size = self.vocabulary.size
         # No piece goes on into a space, so the next word's space ends a match.
         ahead = np.r_[symbols, self.vocabulary.ids[" "]].astype(np.int64)
         firsts, nodes, found = np.arange(len(symbols)), ahead[:-1], []
@@ -104,4 +182,4 @@ class PieceTrie:
             firsts, nodes = firsts[alive], nodes[alive]
             whole = np.flatnonzero(nodes < size)
             found.append([nodes[whole], firsts[whole], firsts[whole] + extra])
-        return Lattice(symbols, offsets, *np.concatenate(found, axis=1))
+        return np.concatenate(found, axis=1)

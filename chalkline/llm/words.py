@@ -34,16 +34,6 @@ class Words:
         """The same words, each cut to its first bytes."""
         return replace(self, ends=np.minimum(self.ends, self.starts + n_bytes))
 
-    def in_parts(self, n_bytes: int) -> Words:
-        """The same text with each longer word cut, between characters, into parts of this size."""
-        n_parts = -((self.starts - self.ends) // n_bytes)
-        starts = self.starts.repeat(n_parts) + n_bytes * arrays.spans(0 * n_parts, n_parts)
-        while (is_inside := self.data[starts] & 0xC0 == 0x80).any():
-            starts -= is_inside
-        parts, ends = arrays.offsets_of(n_parts), np.roll(starts, -1)
-        ends[parts[1:] - 1] = self.ends
-        return Words(self.data, starts, ends, parts[self.offsets])
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, the same in every process."""
         padded = self.data.tobytes() + bytes(8)

@@ -61,11 +61,3 @@ def test_alphanumeric_words_ignore_case_and_any_punctuation():
 def test_words_have_equal_hashes_exactly_if_they_are_equal(items):
     hashes = words.blank_separated(pa.array([" ".join(items)])).hashes().tolist()
     assert len(set(hashes)) == len(set(items)) == len(set(zip(hashes, items, strict=True)))
-
-
-@many
-@given(st.lists(st.text("aé𝔘 ", max_size=30)))
-def test_long_words_are_cut_between_characters_and_nothing_is_lost(texts):
-    parts = split(words.blank_separated(pa.array(texts, pa.string())).in_parts(5))
-    assert ["".join(own) for own in parts] == [text.replace(" ", "") for text in texts]
-    assert all(0 < len(part.encode()) <= 8 for own in parts for part in own)

@@ -55,6 +55,36 @@ def test_expected_counts_weigh_every_cutting_by_its_probability(trie, vocabulary
     np.testing.assert_allclose(found, expected, atol=1e-12)
 
 
+def plain_forward(vocabulary, word: str, probabilities: np.ndarray) -> np.ndarray:
+    """The log probability of a word whose characters are all pieces, one character at a time."""
+    text, sums = " " + word, [np.zeros(probabilities.shape[1])]
+    for stop in range(1, len(text) + 1):
+        starts = [at for at in range(max(stop - 50, 0), stop) if text[at:stop] in vocabulary.ids]
+        ways = [sums[at] + np.log(probabilities[vocabulary.ids[text[at:stop]]]) for at in starts]
+        sums.append(np.logaddexp.reduce(ways))
+    return sums[-1]
+
+
+def test_whole_documents_with_words_of_any_length_score_as_in_the_plain_algorithm(trie, vocabulary):
+    random = Random(2)
+    probabilities = 10 ** np.random.default_rng(2).uniform(-8, -2, (vocabulary.size, 3))
+    endless = ["".join(random.choices(SYLLABLES["lö"], k=n)) for n in (90, 130, 2000, 7000)]
+    texts = [prose(random, 200)[:-1], " ".join(endless), f"ka {'x' * 8191} ka {'a' * 300}"]
+    expected = [sum(plain_forward(vocabulary, w, probabilities) for w in t.split()) for t in texts]
+    models = language.LanguageModels(trie, ("a", "b", "c"), probabilities)
+    np.testing.assert_allclose(models.log_likelihoods(pa.array(texts)), expected, rtol=1e-12)
+
+
+def test_a_long_word_has_the_expected_counts_of_its_whole_lattice(trie, vocabulary):
+    probabilities = np.random.default_rng(3).random(vocabulary.size) / 100
+    word = pa.array(["".join(Random(3).choices([*WORDS, "ß"], k=1800))])
+    found, expected = (
+        form.expected_counts(probabilities, np.array([3]))
+        for form in (trie.long_word(word), trie.lattice(word))
+    )
+    np.testing.assert_allclose(found, expected, rtol=1e-7)
+
+
 def test_unseen_texts_get_their_language_in_any_letter_case(spark):
     random = Random(4)
     seen = [(prose(random, 60, lang), lang) for lang in SYLLABLES for _ in range(8)]
