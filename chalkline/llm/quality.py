@@ -1,39 +1,23 @@
 """Document quality by hierarchical empirical Bayes.
 
-A logistic classifier judges each document by the shape of its text. Its verdicts, and the labels
-where there are any, are summed by path and by host. A path's share of good documents is shrunk
-towards its host's, and a host's towards that of the corpus, by as much as the spread among paths
-and among hosts calls for. That share then replaces the corpus's as the document's prior.
+A classifier judges each document by the shape and the words of its text. Its verdicts, and the
+labels where there are any, are summed by path and by host. A path's share of good documents is
+shrunk towards its host's, and a host's towards that of the corpus, by as much as the spread among
+paths and among hosts calls for. That share then replaces the corpus's as the document's prior.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.sql import literal, measures, named
-from chalkline.llm import arrays, frames, tasks, words
-from chalkline.llm.factorization import sigmoid
+from chalkline.llm import frames, tasks
+from chalkline.llm.text_classifier import fit_classifier
 
 THRESHOLD = 0.5
 
-SIGNALS = (
-    "symbols",
-    "capitals",
-    "digits",
-    "punctuation",
-    "line_breaks",
-    "word_length",
-    "stutter",
-    "top_word",
-    "repeated_phrases",
-    "size",
-)
-
-# The punctuation of ordinary prose; any other ASCII mark counts as a symbol.
-_PUNCTUATION = ".,;:?'\"-()"
 _SITE = ["host", "path"]
 
 
@@ -60,21 +44,22 @@ def score_quality(
 
     A text without any word, null included, scores 0. A null host gets the corpus's rate, and the
     null paths of a host form one path. Null labels are left out, and without labels every text with
-    a word passes. Repeated rows stay and count again. Other columns are ignored.
+    a word passes. A language that no good example has looks like scrambled text. Repeated rows stay
+    and count again. An empty table stays empty, and other columns are ignored. A text is read in
+    one piece, which takes about 25 times its size in memory.
     """
     host, path = (F.col(column) if isinstance(column, str) else column for column in (host, path))
-    measured = docs.select(
+    marks = frames.stored(frames.binary_labels(labels, "quality"), "quality-labels")
+    shared = tasks.share(docs.sparkSession, fit_classifier(docs, marks, max_examples))
+    evidence = docs.select(
         "doc_id",
         frames.text_digest(),
         F.when(host.isNotNull(), F.xxhash64(host)).alias("host"),
         F.xxhash64(path).alias("path"),
-        tasks.text_column(text_signals, "array<float>").alias("signals"),
+        tasks.text_column(lambda texts: shared.value.log_odds(texts), "double").alias("log_odds"),
     )
-    marks = frames.stored(frames.binary_labels(labels, "quality"), "quality-labels")
-    measured = frames.look_up(measured, marks, ["doc_id"], spread_by="digest", how="left")
-    measured = frames.stored(measured, "quality-signals")
-    log_odds = _classifier(measured, max_examples)
-    return combine_with_sites(measured.selectExpr("*", f"{log_odds} AS log_odds").drop("signals"))
+    evidence = frames.look_up(evidence, marks, ["doc_id"], spread_by="digest", how="left")
+    return combine_with_sites(frames.stored(evidence, "quality-evidence"))
 
 
 def drop_low_quality(
@@ -123,68 +108,6 @@ def combine_with_sites(evidence: DataFrame) -> DataFrame:
     )
 
 
-def text_signals(texts: pa.Array) -> pa.Array:
-    """The ``SIGNALS`` of each text, mostly square roots of shares; null if it has no word."""
-    data, offsets = arrays.utf8(texts)
-    kinds = np.array([_kind_of(chr(byte)) for byte in range(256)], np.uint8)[data]
-    n_bytes = np.maximum(np.diff(offsets), 1)
-    shares = [arrays.item_sums(kinds == kind, offsets, np.int32) / n_bytes for kind in range(5)]
-
-    found = words.alphanumeric(texts)
-    text, n_words = arrays.owners(found.offsets), np.diff(found.offsets)
-    own_words = arrays.chain_hash([text, found.hashes()])
-
-    def per_word(places: np.ndarray) -> np.ndarray:
-        # A few words are added, so that chance in a very short text does not look like a pattern.
-        return np.bincount(text[places], minlength=len(texts)) / (n_words + 5)
-
-    order = arrays.hash_order(own_words)
-    runs, top_word = arrays.run_offsets(own_words[order]), np.zeros(len(texts), np.int64)
-    np.maximum.at(top_word, text[order[runs[:-1]]], np.diff(runs) - 1)
-    phrases = arrays.window_hashes(own_words, 3)
-    order = arrays.hash_order(phrases)
-    shares += [
-        np.tanh(arrays.item_sums(found.ends - found.starts, found.offsets) / (n_words + 1) / 20),
-        per_word(np.flatnonzero(own_words[1:] == own_words[:-1])),
-        top_word / (n_words + 5),
-        per_word(order[1:][np.diff(phrases[order]) == 0]),
-        n_words / (n_words + 50),
-    ]
-    signals = pa.array(np.sqrt(np.stack(shares, axis=1), dtype=np.float32).ravel())
-    row_offsets = pa.array(len(SIGNALS) * np.arange(len(texts) + 1), pa.int32())
-    return pa.ListArray.from_arrays(row_offsets, signals, mask=pa.array(n_words == 0))
-
-
-def _kind_of(character: str) -> int:
-    """Which of the first five signals a byte counts for; 5 if for none."""
-    is_punctuation = character in _PUNCTUATION
-    is_symbol = not (character.isalnum() or character.isspace() or is_punctuation)
-    kinds = [is_symbol, character.isupper(), character.isdigit(), is_punctuation, character == "\n"]
-    return [*kinds, True].index(True) if character.isascii() else 5
-
-
-def _classifier(measured: DataFrame, max_examples: int) -> str:
-    """A ridge logistic regression of ``label`` on ``signals``, as SQL for the log odds."""
-    usable = measured.where("label IS NOT NULL AND signals IS NOT NULL")
-    sample = frames.hash_sample(usable.select("doc_id", "label", "signals"), "doc_id", max_examples)
-    sample = sample.toArrow()
-    signals = sample["signals"].combine_chunks().flatten().to_numpy().reshape(-1, len(SIGNALS))
-    design, labels = np.c_[np.ones(len(signals)), signals], sample["label"].to_numpy()
-
-    # Until labels say otherwise, a text is good: the coefficients are drawn towards these.
-    presumed = np.r_[1.0, np.zeros(len(SIGNALS))]
-    ridge, coefficients = 0.01 * np.eye(len(presumed)), np.zeros(len(presumed))
-    for _ in range(50):
-        fitted = sigmoid(design @ coefficients)
-        slope = design.T @ (fitted - labels) + ridge @ (coefficients - presumed)
-        step = np.linalg.solve((design.T * (fitted * (1 - fitted))) @ design + ridge, slope)
-        coefficients -= step
-        if np.abs(step).max() < 1e-6:
-            break
-    intercept, *weights = map(literal, coefficients)
-    return " + ".join([intercept, *(f"{w} * signals[{i}]" for i, w in enumerate(weights))])
-
-
 def _prior_strength(groups: DataFrame, level: str, parent_n: str, parent_rate: str) -> str:
     """How many documents the parent's rate is worth, by the beta-binomial method of moments."""
     n = f"{level}_n"

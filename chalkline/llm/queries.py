@@ -60,10 +60,12 @@ def token_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality, with its source as the host and its language as the path."""
+    """Each document's quality, by source and language, without the ``held_out`` fifth's labels."""
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
-    scored = quality.score_quality(docs, labels, host="source", path="lang")
-    return scored.select("doc_id", "score", "predicted", "text_score", "host_rate", "path_rate")
+    held_out = in_fold(3, n_folds=5)
+    scored = quality.score_quality(docs, labels.where(~held_out), host="source", path="lang")
+    evidence = ("text_score", "host_rate", "path_rate")
+    return scored.select("doc_id", "score", "predicted", *evidence, held_out.alias("held_out"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

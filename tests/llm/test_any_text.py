@@ -8,14 +8,16 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from chalkline.llm import near_duplicates, quality
-from chalkline.llm.decontamination import BenchmarkIndex, Matching
+from chalkline.llm import near_duplicates, quality_rules
+from chalkline.llm.benchmark_index import BenchmarkIndex, Matching, ShardedWeights, best_passages
 from chalkline.llm.extraction import main_text
 from chalkline.llm.factorization import FactorizationMachine
 from chalkline.llm.language import LanguageModels
 from chalkline.llm.lattice import PieceTrie
+from chalkline.llm.lexicon import Lexicon
 from chalkline.llm.markup import Page
 from chalkline.llm.piece_codec import PieceCodec
+from chalkline.llm.text_classifier import TextClassifier
 from chalkline.llm.token_counts import Transducer, scan
 from chalkline.llm.toxicity import Terms, ToxicityModel
 
@@ -28,10 +30,14 @@ def functions(vocabulary) -> list:
     machine = FactorizationMachine(np.zeros(1), random.normal(size=64), random.normal(size=(64, 2)))
     probabilities = random.random((vocabulary.size, 2))
     transducer = Transducer(vocabulary)
+    weights = ShardedWeights(0, [].__getitem__)
+    index = BenchmarkIndex(pa.array([1]), pa.array(["a b a a b a"]), Matching(), weights)
+    lexicon = Lexicon(random.random((2, 2, 1 << 18), np.float32))
     return [
-        BenchmarkIndex(pa.array([1]), pa.array(["a b a a b a"]), Matching()).matches,
+        lambda texts: best_passages(texts, [index], weights),
         PieceCodec(vocabulary).encode,
-        quality.text_signals,
+        TextClassifier(lexicon, random.normal(size=15)).log_odds,
+        quality_rules.text_counts,
         LanguageModels(PieceTrie(vocabulary), ("aa", "bb"), probabilities).predict,
         lambda texts: pa.array(scan(transducer, texts)),
         near_duplicates.simhashes,

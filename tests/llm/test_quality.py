@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
+from string import ascii_lowercase
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from chalkline.llm import quality
@@ -38,6 +42,66 @@ def test_unlabelled_junk_is_dropped_and_prose_stays(spark):
     assert sorted(by_id(kept, "text")) == [i for i, good in enumerate(is_good) if good]
 
 
+def test_words_decide_where_the_shape_of_a_text_cannot(spark):
+    random = Random(2)
+
+    def good() -> str:
+        return prose(random, random.randint(30, 120))
+
+    def spam() -> str:
+        """Made-up sales talk, in words as long as those that they replace."""
+        return re.sub(r"\b\w{6}\b", lambda _: f"deal{random.choice(ascii_lowercase)}z", good())
+
+    def gibberish() -> str:
+        """Corrupted on purpose, in a way that no labelled text is."""
+        return re.sub("[a-z]", lambda _: random.choice(ascii_lowercase), good())
+
+    kinds = [good] * 200 + [spam] * 40 + [good, spam, gibberish] * 30
+    labels = [(i, int(kind is good)) for i, kind in enumerate(kinds[:240])]
+    docs = documents(spark, [kind() for kind in kinds])
+    scored = quality.score_quality(docs, spark.createDataFrame(labels, LABELS), "source", "lang")
+    assert by_id(scored, "predicted") == {i: int(kind is good) for i, kind in enumerate(kinds)}
+
+
+def test_host_and_path_rates_equal_a_computation_for_each_document(spark):
+    random = np.random.default_rng(3)
+    host, path = random.integers(8, size=400) ** 2 // 7, random.integers(3, size=400)
+    log_odds = random.normal(0, 2, 8)[host] + random.normal(0, 2, (8, 3))[host, path]
+    label = np.where(random.random(400) < 0.5, log_odds + random.logistic(size=400) > 0, np.nan)
+    rows = pd.DataFrame({"host": host, "path": path, "log_odds": log_odds, "label": label})
+    rows["good"] = rows.label.fillna(1 / (1 + np.exp(-rows.log_odds)))
+
+    def strength(groups: list[tuple[pd.Series, pd.Series]]) -> float:
+        excess = room = 0
+        for own, parent in groups:
+            chance = parent.mean() * (1 - parent.mean()) * (1 - len(own) / len(parent))
+            excess += len(own) * (own.mean() - parent.mean()) ** 2 - chance
+            room += chance * (len(own) - 1)
+        return 1 / np.clip(excess / room, 1e-6, 0.5) - 1
+
+    hosts, usual = dict(list(rows.groupby("host").good)), (rows.good.sum() + 1) / 402
+    of_hosts = strength([(own, pd.Series([usual] * 400)) for own in hosts.values()])
+    of_paths = strength([(own, hosts[h]) for (h, _), own in rows.groupby(["host", "path"]).good])
+    expected = {}
+    for i, row in rows.iterrows():
+        elsewhere = rows.good[(host == row.host) & (path != row.path)]
+        beside = rows.good[(host == row.host) & (path == row.path)].drop(i)
+        weight = len(elsewhere) + of_hosts
+        host_rate = (elsewhere.sum() + of_hosts * usual) / weight
+        prior = of_paths * weight / (of_paths + weight + 1)
+        path_rate = (beside.sum() + prior * host_rate) / (len(beside) + prior)
+        odds = np.exp(row.log_odds) * path_rate / (1 - path_rate) * (1 - usual) / usual
+        expected[i] = pytest.approx((host_rate, path_rate, odds / (1 + odds)))
+    evidence = spark.createDataFrame(rows.drop(columns="good").assign(doc_id=rows.index, digest=0))
+    scored = quality.combine_with_sites(evidence.replace(float("nan"), None))
+    assert by_id(scored, "host_rate", "path_rate", "score") == expected
+
+
+def test_a_score_of_exactly_a_half_is_predicted_good(spark):
+    undecided = spark.createDataFrame([(0, 0, None, None, 0.0, None)], EVIDENCE).coalesce(1)
+    assert by_id(quality.combine_with_sites(undecided), "score", "predicted") == {0: (0.5, 1)}
+
+
 def test_sites_decide_undecided_documents_by_as_much_as_is_known_of_them(sprawling):
     sites = {(f"mixed{i}", "a"): (5 + 3 * i, 35 - 3 * i) for i in range(11)}
     sites |= {("good", "a"): (60, 0), ("good", "new"): (0, 0), ("sparse", "a"): (1, 0)}

@@ -66,9 +66,10 @@ def test_token_counts_from_the_command_line(medium_data, docs, library, output):
     assert rows.over_limit.any() and rows.over_limit.equals(rows.n_tokens > 4096)
 
 
-def test_quality_agrees_with_the_labels(per_document):
-    rows = per_document(queries.quality_score, "score double, predicted int").dropna()
-    assert (rows.predicted == rows.quality).mean() > 0.99
+def test_quality_agrees_with_the_labels_that_it_never_saw(per_document):
+    rows = per_document(queries.quality_score, "score double, predicted int")
+    for labelled in (rows.dropna(), held_out(rows, 3, 5).dropna()):
+        assert (labelled.predicted == labelled.quality).mean() > 0.99
 
 
 def test_held_out_languages_are_recognised(per_document):
