@@ -1,14 +1,20 @@
-"""A hierarchical k-means tree with best-bin-first traversal (Muja and Lowe, 2009)."""
+"""A hierarchical k-means tree with best-bin-first traversal (Muja and Lowe, 2009).
+
+A tree of any size is made of *cells*: subtrees of bounded size that hang from each other's leaves.
+"""
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 from math import ceil
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
+
+ROOT = 0
 
 _LLOYD_ROUNDS = 12
 
@@ -34,51 +40,77 @@ class KMeansTree:
             leaves[own] = child if isinstance(child, int) else child.leaves_of(vectors[own])
         return leaves
 
-    def best_bin_first(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, those that promise the largest inner product first.
-
-        A priority queue holds every branch passed so far, and the most promising is opened next.
-        """
-        length, arrivals = np.linalg.norm(query), count()
-        queue = [(0.0, next(arrivals), self)]
-        while queue:
-            _, _, node = heapq.heappop(queue)
-            if isinstance(node, int):
-                yield node
+
+@dataclass(frozen=True)
+class Cell:
+    """A subtree, and how many distinct vectors it was fitted to in each leaf.
+
+    The leaves of a *block* are leaves of the whole tree. Those of any other cell are cells.
+    """
+
+    tree: KMeansTree
+    leaf_sizes: list[int]
+    is_block: bool
+
+
+def child_cell(cell: int, leaf: int) -> int:
+    """The number of the cell that hangs from a leaf of another."""
+    return xxh3_64_intdigest(f"{cell}/{leaf}".encode()) >> 1
+
+
+def best_bin_first(
+    query: np.ndarray, cells: Callable[[int], Cell]
+) -> Iterator[tuple[int, int, int]]:
+    """The block, number and size of all leaves, those that promise the largest inner product first.
+
+    A priority queue holds every branch passed so far, and the most promising is opened next. A cell
+    is asked for only when its turn comes.
+    """
+    length, arrivals = np.linalg.norm(query), count()
+    queue = [(0.0, next(arrivals), ROOT, cells(ROOT), cells(ROOT).tree)]
+    while queue:
+        _, _, number, cell, node = heapq.heappop(queue)
+        if isinstance(node, int):
+            if cell.is_block:
+                yield number, node, cell.leaf_sizes[node]
                 continue
-            promises = node.centroids @ query + length * node.slack
-            for promise, child in zip(promises.tolist(), node.children, strict=True):
-                heapq.heappush(queue, (-promise, next(arrivals), child))
-
-
-def grow_tree(sample: np.ndarray, branching: int, leaf_size: int, seed: int = 0) -> KMeansTree:
-    """Split a non-empty ``sample`` until each part has ``leaf_size`` vectors or cannot be split."""
-    return _grow(sample, branching, leaf_size, np.random.default_rng(seed), count())[0]
-
-
-def _grow(
-    vectors: np.ndarray,
-    branching: int,
-    leaf_size: int,
-    random: np.random.Generator,
-    leaf_numbers: Iterator[int],
-    levels_left: int = 24,
-) -> tuple[KMeansTree, np.ndarray]:
-    """A node over the vectors, and the centroids of all the leaves under it."""
-    centroids, nearest = _k_means(vectors, min(branching, ceil(len(vectors) / leaf_size)), random)
-    children, slack, leaf_centroids = [], [], []
-    for branch, centroid in enumerate(centroids):
-        own = vectors[nearest == branch]
-        if leaf_size < len(own) < len(vectors) and levels_left:
-            child, below = _grow(own, branching, leaf_size, random, leaf_numbers, levels_left - 1)
-        else:
-            child, below = next(leaf_numbers), centroid[None]
-        children.append(child)
-        leaf_centroids.append(below)
-        # The expected largest of so many normal deviations along one direction.
-        slack.append(np.sqrt(np.mean((below - centroid) ** 2) * 2 * np.log(len(below))))
-    below = np.concatenate(leaf_centroids)
-    return KMeansTree(centroids, tuple(children), np.array(slack), len(below)), below
+            cell = cells(number := child_cell(number, node))
+            node = cell.tree
+        promises = node.centroids @ query + length * node.slack
+        for promise, child in zip(promises.tolist(), node.children, strict=True):
+            heapq.heappush(queue, (-promise, next(arrivals), number, cell, child))
+
+
+def grow_tree(
+    sample: np.ndarray, branching: int, leaf_size: int, leaves_below: float = 0.0
+) -> KMeansTree:
+    """Split a non-empty ``sample`` until each part has ``leaf_size`` vectors or cannot be split.
+
+    If cells will hang from the leaves, each sampled vector stands for ``leaves_below`` of theirs.
+    """
+    random, leaf_numbers = np.random.default_rng(0), count()
+
+    def grow(vectors: np.ndarray, levels_left: int) -> tuple[KMeansTree, np.ndarray]:
+        """A node over the vectors, and where the lowest leaves under it lie."""
+        n_branches = min(branching, ceil(len(vectors) / leaf_size))
+        centroids, nearest = _k_means(vectors, n_branches, random)
+        children, slack, lowest, n_leaves = [], [], [], 0
+        for branch, centroid in enumerate(centroids):
+            own = vectors[nearest == branch]
+            if leaf_size < len(own) < len(vectors) and levels_left:
+                child, below = grow(own, levels_left - 1)
+            else:
+                child, below = next(leaf_numbers), own if leaves_below else centroid[None]
+            children.append(child)
+            lowest.append(below)
+            n_leaves += 1 if isinstance(child, int) else child.n_leaves
+            # The expected largest of so many normal deviations along one direction.
+            n_below = max(len(below) * (leaves_below or 1), 1)
+            slack.append(np.sqrt(np.mean((below - centroid) ** 2) * 2 * np.log(n_below)))
+        node = KMeansTree(centroids, tuple(children), np.array(slack), n_leaves)
+        return node, vectors if leaves_below else np.concatenate(lowest)
+
+    return grow(sample, levels_left=24)[0]
 
 
 def _k_means(
@@ -95,8 +127,11 @@ def _k_means(
         nearest = _nearest(vectors, centroids)
         members = (np.unique(nearest)[:, None] == nearest).astype(float)
         centroids = members @ vectors / members.sum(axis=1, keepdims=True)
-    return centroids, _nearest(vectors, centroids)
+    used, nearest = np.unique(_nearest(vectors, centroids), return_inverse=True)
+    return centroids[used], nearest
 
 
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return np.argmax(vectors @ centroids.T - (centroids**2).sum(axis=1) / 2, axis=1)
+    # Measured from one of the centroids, even vectors that hardly differ can be told apart.
+    offsets = centroids - centroids[0]
+    return np.argmax(vectors @ offsets.T - (offsets * (centroids[0] + offsets / 2)).sum(1), axis=1)

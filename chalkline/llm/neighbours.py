@@ -1,12 +1,13 @@
 """Approximate nearest neighbours by inner product, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample and every vector is filed under one of its leaves. A query
-visits leaves best bin first. How many is calibrated: some of the queries are also answered by brute
-force, and the number is widened until the search finds the wanted share of their true neighbours.
-
-Leaves are packed into blocks of bounded size, and a crowded leaf is spread over several. A task
-holds one block at a time while the queries that visit it stream past. Copies that would lose every
-tie are not visited, so the work does not grow with the square of a group of copies.
+The tree grows in tiers until no leaf is crowded, however many vectors there are. In a tier, tasks
+fit a cell to every crowded leaf, store it in the shared folder, and file the leaf's vectors under
+the cell's own leaves. A query visits leaves best bin first, opening only the cells on its way. How
+many is calibrated: some of the queries are also answered by brute force, and the number is widened
+until the search finds the wanted share of their true neighbours.
+
+A task then holds one block's vectors at a time while the queries that visit it stream past. Copies
+that would lose every tie are left out, so the work does not grow with the square of their number.
 """
 
 from __future__ import annotations
@@ -14,69 +15,76 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count, islice
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.functions.sql import measures
 from chalkline.llm import arrays, frames, tasks
-from chalkline.llm.kmeans_tree import KMeansTree, grow_tree
-from chalkline.session import shuffle_partitions
+from chalkline.llm.kmeans_tree import ROOT, Cell, best_bin_first, child_cell, grow_tree
+from chalkline.llm.shelf import Shelf
+from chalkline.operators.rows import stack, top_per_key
+from chalkline.session import max_group_rows, shuffle_partitions
 
-_FOUND = "query_id bigint, vec_id bigint, leaf int, score double"
+_FOUND = "query_id bigint, vec_id bigint, cell bigint, leaf int, score double"
+_GROWN = "cell bigint, is_block boolean, children array<bigint>"
 _QUERIES_AT_ONCE = 256
-_MIN_BLOCK_ROWS = 1024
-_MAX_SAMPLE_NUMBERS = 1 << 23
+_MAX_SAMPLE_NUMBERS = 1 << 22
+# A leaf that a cell will hang from is placed by at least about so many sampled vectors.
+_MIN_SAMPLED_LEAF = 16
 
 
 @dataclass(frozen=True)
-class Layout:
-    """The tree with each leaf's number of vectors and its blocks; bounded by the sample's size."""
+class Growth:
+    """How the tree grows. All sizes count equal vectors once.
 
-    tree: KMeansTree
-    width: int
-    block_rows: int
-    leaf_sizes: np.ndarray
-    first_blocks: np.ndarray
-    n_blocks: np.ndarray
-
-    def visits(self, query: np.ndarray, n_leaves: int, min_vectors: int) -> list[int]:
-        """The first ``n_leaves`` filled leaves for a query, or as many as hold ``min_vectors``."""
-        visited, sizes = [], self.leaf_sizes.tolist()
-        for leaf in self.tree.best_bin_first(query):
-            if len(visited) >= n_leaves and min_vectors <= 0:
-                break
-            if sizes[leaf]:
-                visited.append(leaf)
-                min_vectors -= sizes[leaf]
-        return visited
+    A leaf of at most ``block_rows`` vectors gets a block, which is fitted to all of them and has
+    leaves of at most ``leaf_size``. A larger one gets a cell that is fitted to about
+    ``sample_size`` of them, chosen by hash, or to fewer if those would take over 32 MB.
+    """
+
+    sample_size: int = 100_000
+    branching: int = 16
+    leaf_size: int = 64
+    block_rows: int = 8192
+
+    def cell(self, sample: np.ndarray, n_vectors: int) -> Cell:
+        """The cell for so many vectors, from a non-empty sample of them."""
+        if is_block := n_vectors <= self.block_rows:
+            tree = grow_tree(sample, self.branching, self.leaf_size)
+        else:
+            share = len(sample) / n_vectors
+            leaf_size = max(share * self.block_rows / 2, min(_MIN_SAMPLED_LEAF, len(sample) / 2))
+            tree = grow_tree(sample, self.branching, ceil(leaf_size), 1 / share / self.leaf_size)
+        sizes = np.bincount(tree.leaves_of(sample), minlength=tree.n_leaves)
+        return Cell(tree, sizes.tolist(), is_block or tree.n_leaves == 1)
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``rows`` is a stored table of every usable ``vec_id`` with its ``vector`` and ``leaf``."""
+    """The tree's ``cells``, and as stored ``rows`` every usable ``vec_id`` with its ``vector``.
 
-    layout: Layout
+    A row names the ``cell`` that is its block and its ``leaf`` there, and says whether copies make
+    that block ``is_crowded``.
+    """
+
+    cells: Shelf
+    width: int
     rows: DataFrame
 
-    def contenders(self, k: int) -> VectorIndex:
-        """The part of the index that gives every query the same ``k`` best as the whole does.
+    def contenders(self, k: int) -> DataFrame:
+        """The rows that give every query the same ``k`` best as all do.
 
         Equal vectors tie and ties go to the smaller id, so only their first ``k + 1`` can be found,
-        counting the query's own. The rest are left out of the leaves that fill several blocks.
+        counting the query's own. The rest are left out of the crowded blocks.
         """
-        layout = self.layout
-        crowded = np.flatnonzero(layout.n_blocks > 1).tolist()
-        if not crowded:
-            return self
-        is_crowded = F.col("leaf").isin(crowded)
-        # Spark applies a limit on the row number in each task, before the copies are shuffled.
-        place = F.row_number().over(Window.partitionBy("leaf", "vector").orderBy("vec_id"))
-        first = self.rows.where(is_crowded).withColumn("place", place).where(f"place <= {k + 1}")
-        rows = self.rows.where(~is_crowded).union(frames.stored(first.drop("place"), "contenders"))
-        return _in_blocks(rows, layout.tree, layout.width, layout.block_rows)
+        crowded = self.rows.where("is_crowded")
+        first = top_per_key(crowded, ["cell", "vector"], ["vec_id"], k + 1, "place").drop("place")
+        return self.rows.where("NOT is_crowded").union(first)
 
 
 @dataclass(frozen=True)
@@ -99,62 +107,56 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def build_index(
-    embeddings: DataFrame,
-    *,
-    sample_size: int = 100_000,
-    branching: int = 16,
-    leaf_size: int = 64,
-    block_rows: int = 8192,
-) -> VectorIndex:
-    """Index all ``usable_vectors``. Shorter vectors count as padded with zeros.
-
-    The tree is fitted on at most ``sample_size`` of them, chosen by hash, and on fewer if they
-    would take over 64 MB. A leaf has at most ``leaf_size`` sampled vectors. A block has about
-    ``block_rows`` vectors, or fewer if that would leave shuffle partitions without one.
-    """
-    vectors = frames.stored(usable_vectors(embeddings), "vectors")
+def build_index(embeddings: DataFrame, growth: Growth = Growth()) -> VectorIndex:
+    """Index all ``usable_vectors``. Shorter vectors count as padded with zeros."""
+    spark = embeddings.sparkSession
+    vectors = usable_vectors(embeddings).selectExpr("*", "xxhash64(vector) AS digest")
+    vectors = frames.stored(vectors, "vectors")
     width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-    sample_size = min(sample_size, ceil(_MAX_SAMPLE_NUMBERS / width))
-    sampled = F.broadcast(frames.hash_sample(vectors.select("vec_id"), "vec_id", sample_size))
-    sample = vectors.join(sampled, "vec_id").toArrow().sort_by("vec_id")["vector"].combine_chunks()
-    sample = _matrix(sample, width) if len(sample) else np.zeros((1, width))
-    tree = grow_tree(sample, branching, leaf_size)
-    shared = tasks.share(embeddings.sparkSession, tree)
-
-    def leaves_of(lists: pa.Array) -> pa.Array:
-        return pa.array(shared.value.leaves_of(_matrix(lists, width)))
-
-    filed = vectors.withColumn("leaf", F.arrow_udf(leaves_of, "int")("vector"))
-    return _in_blocks(frames.stored(filed, "vector-index"), tree, width, block_rows)
+    shelf, finished = Shelf(frames.task_folder(spark, "tree-cells")), []
+    rows = vectors.selectExpr("*", f"{ROOT}L AS cell")
+    cells = spark.range(ROOT, ROOT + 1).toDF("cell")
+    while not cells.isEmpty():
+        sizes = rows.groupBy("cell").agg(*measures(n="count(DISTINCT digest)", n_rows="count(*)"))
+        sizes = frames.stored(sizes, "cell-sizes")
+        sized = frames.look_up(rows, sizes, ["cell"], spread_by="vec_id")
+        grown = frames.stored(_grow_cells(sized, cells, shelf, width, growth), "grown-cells")
+        filed = frames.stored(_file_under_leaves(sized, shelf, width), "vector-index")
+        is_crowded = f"n_rows > {growth.block_rows} AS is_crowded"
+        in_blocks = filed.where("child IS NULL")
+        finished.append(in_blocks.selectExpr("vec_id", "vector", "cell", "leaf", is_crowded))
+        rows = filed.where("child IS NOT NULL").selectExpr(*vectors.columns, "child AS cell")
+        cells = grown.where("NOT is_block").selectExpr("explode(children) AS cell")
+    return VectorIndex(shelf, width, stack(finished))
 
 
 def calibrate(
     index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.95, sample_size: int = 256
 ) -> Calibration:
     """Widen the leaf visits until a sample of the queries beats ``recall`` by a standard error."""
-    layout = index.layout
     sample = frames.hash_sample(usable_vectors(queries), "vec_id", sample_size).toArrow()
-    ids = sample["vec_id"].to_numpy()
-    vectors = _matrix(sample["vector"].combine_chunks(), layout.width)
+    ids, cells = sample["vec_id"].to_numpy(), index.cells
+    vectors = _matrix(sample["vector"].combine_chunks(), index.width)
     compare = partial(_brute_force, ids=ids, vectors=vectors, k=k)
-    truth = _best(index.rows.mapInArrow(compare, _FOUND), k).toArrow()
-    if not len(truth):
-        return Calibration(1, 1.0)
-
-    # A true neighbour is found exactly if its leaf is visited, so each has a visit that finds it.
-    true_ids, true_leaves, needed = truth["query_id"].to_numpy(), truth["leaf"].to_numpy(), []
-    for query_id, vector in zip(ids, vectors, strict=True):
-        route = layout.visits(vector, layout.tree.n_leaves, min_vectors=0)
-        turns = np.zeros(layout.tree.n_leaves)
-        turns[route] = np.arange(1, len(route) + 1)
-        needed.append(turns[true_leaves[true_ids == query_id]])
-    leaf_visits = 1
-    while True:
-        recalls = np.array([np.mean(turns <= leaf_visits) for turns in needed if len(turns)])
-        if recalls.mean() - recalls.std() / np.sqrt(len(recalls)) >= min(recall, 1):
-            return Calibration(leaf_visits, float(recalls.mean()))
-        leaf_visits = ceil(1.1 * leaf_visits)
+    truth = frames.stored(_best(index.rows.mapInArrow(compare, _FOUND), k), "true-neighbours")
+
+    def turns(limit: int, true: pa.Table) -> pa.Table:
+        """A true neighbour is found exactly if its leaf is visited, so each has its turn."""
+        wanted = [*zip(true["cell"].to_pylist(), true["leaf"].to_pylist(), strict=True)]
+        route = best_bin_first(vectors[ids == true["query_id"][0].as_py()][0], cells.get)
+        turn_of = {visit[:2]: turn for turn, visit in enumerate(islice(route, limit), start=1)}
+        return pa.table({"turns": [[turn_of.get(leaf, limit + 1) for leaf in wanted]]})
+
+    leaf_visits, by_query = 1, truth.groupBy("query_id")
+    for limit in (1024 << 3 * widening for widening in count()):
+        needed = by_query.applyInArrow(lambda true: turns(limit, true), "turns array<bigint>")
+        if not (needed := [np.array(row.turns) for row in needed.collect()]):
+            return Calibration(1, 1.0)
+        while leaf_visits <= limit:
+            recalls = np.array([np.mean(own <= leaf_visits) for own in needed])
+            if recalls.mean() - recalls.std() / np.sqrt(len(recalls)) >= min(recall, 1):
+                return Calibration(leaf_visits, float(recalls.mean()))
+            leaf_visits = ceil(1.1 * leaf_visits)
 
 
 def nearest_neighbours(
@@ -167,29 +169,26 @@ def nearest_neighbours(
     others if there are ``k`` or fewer. Either table may be empty. Other columns are ignored.
     """
     leaf_visits = (calibration or calibrate(index, queries, k)).leaf_visits
-    index = index.contenders(k)
-    spark, layout = queries.sparkSession, index.layout
-    shared = tasks.share(spark, layout)
+    cells, width, n_tasks = index.cells, index.width, shuffle_partitions(queries.sparkSession)
+
+    def top_leaves(lists: pa.Array) -> pa.Array:
+        return pa.array(cells.get(ROOT).tree.leaves_of(_matrix(lists, width)))
 
     def routes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             for first in range(0, len(lists), _QUERIES_AT_ONCE):
-                some = lists.slice(first, _QUERIES_AT_ONCE)
-                yield _routes(shared.value, some, leaf_visits, min_vectors=k + 1)
-
-    route = F.arrow_udf(routes, "array<struct<block bigint, leaves array<int>>>")("vector")
-    # Walking the tree costs far more than a query's size suggests, so all tasks take a share.
-    visitors = usable_vectors(queries).repartition(shuffle_partitions(spark))
-    visitors = visitors.select("*", F.inline(route), F.lit(True).alias("is_query"))
-    blocks = {"first": layout.first_blocks, "n": layout.n_blocks}
-    blocks = spark.createDataFrame(pa.table({"leaf": np.arange(layout.tree.n_leaves), **blocks}))
-    members = index.rows.join(F.broadcast(blocks), "leaf").selectExpr(
-        "* EXCEPT (first, n)", "first + pmod(xxhash64(vec_id), n) AS block", "false AS is_query"
-    )
-    both = members.unionByName(visitors, allowMissingColumns=True)
-    both = both.repartitionById(shuffle_partitions(spark), F.col("block").cast("int"))
-    search = partial(_search_blocks, width=layout.width, k=k)
-    found = both.sortWithinPartitions("block", "is_query").mapInArrow(search, _FOUND)
+                some = _matrix(lists.slice(first, _QUERIES_AT_ONCE), width)
+                yield _routes(cells, some, leaf_visits, min_vectors=k + 1)
+
+    # Queries that start alike open the same cells, so they walk the tree in the same task.
+    visitors = usable_vectors(queries).withColumn("start", F.arrow_udf(top_leaves, "int")("vector"))
+    visitors = visitors.repartitionByRange(n_tasks, "start", "vec_id").sortWithinPartitions("start")
+    route = F.arrow_udf(routes, "array<struct<cell bigint, leaves array<int>>>")("vector")
+    visitors = visitors.select("vec_id", "vector", F.inline(route), F.lit(True).alias("is_query"))
+    members = index.contenders(k).selectExpr("* EXCEPT (is_crowded)", "false AS is_query")
+    both = stack([members, visitors]).repartition(n_tasks, "cell")
+    search = partial(_search_blocks, width=width, k=k)
+    found = both.sortWithinPartitions("cell", "is_query").mapInArrow(search, _FOUND)
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -199,7 +198,7 @@ class _Block:
     def __init__(self, rows: pa.RecordBatch, width: int) -> None:
         rows = rows.sort_by("leaf")
         self.ids, self.leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
-        self.vectors = _matrix(rows["vector"], width)
+        self.cells, self.vectors = rows["cell"].to_numpy(), _matrix(rows["vector"], width)
         self._longest = np.linalg.norm(self.vectors, axis=1).max()
 
     def visited_scores(self, vectors: np.ndarray, leaves: pa.Array) -> np.ndarray:
@@ -236,23 +235,49 @@ class _Block:
             {
                 "query_id": np.repeat(ids, [*map(len, places)]),
                 "vec_id": self.ids[at],
+                "cell": self.cells[at],
                 "leaf": self.leaves[at],
                 "score": np.concatenate(exact),
             }
         )
 
 
-def _in_blocks(rows: DataFrame, tree: KMeansTree, width: int, block_rows: int) -> VectorIndex:
-    """Count the vectors of each leaf, and give the leaves their blocks."""
-    sizes = np.zeros(tree.n_leaves, np.int64)
-    for leaf, size in rows.groupBy("leaf").count().collect():
-        sizes[leaf] = size
-    per_partition = ceil(sizes.sum() / shuffle_partitions(rows.sparkSession))
-    block_rows = min(block_rows, max(per_partition, _MIN_BLOCK_ROWS))
-    # Block ``b`` stands for rows ``b * block_rows`` onward, had all rows been sorted by leaf.
-    first_blocks = arrays.offsets_of(sizes)[:-1] // block_rows
-    n_blocks = np.maximum(sizes // block_rows, 1)
-    return VectorIndex(Layout(tree, width, block_rows, sizes, first_blocks, n_blocks), rows)
+def _grow_cells(
+    sized: DataFrame, cells: DataFrame, shelf: Shelf, width: int, growth: Growth
+) -> DataFrame:
+    """Fit and store each of the ``cells``, even one that no vector has reached."""
+
+    def grow(own: pa.Table) -> pa.Table:
+        number, own = own["cell"][0].as_py(), own.drop_null().sort_by("digest")
+        sample = _matrix(own["vector"].combine_chunks(), width) if own else np.zeros((1, width))
+        cell = growth.cell(sample, own["n"][0].as_py() if own else 0)
+        shelf.put(number, cell)
+        children = [child_cell(number, leaf) for leaf in range(cell.tree.n_leaves)]
+        return pa.table({"cell": [number], "is_block": [cell.is_block], "children": [children]})
+
+    sample_size = min(growth.sample_size, ceil(_MAX_SAMPLE_NUMBERS / width))
+    is_drawn = f"n <= {growth.block_rows} OR pmod(xxhash64(digest, cell), n) < {sample_size}"
+    sample = sized.where(is_drawn).select("cell", "digest", "vector", "n")
+    sample = top_per_key(sample, ["cell", "digest"], ["digest"], 1, "place").drop("place")
+    return stack([sample, cells]).groupBy("cell").applyInArrow(grow, _GROWN)
+
+
+def _file_under_leaves(sized: DataFrame, shelf: Shelf, width: int) -> DataFrame:
+    """Add each vector's ``leaf`` in its cell, and the ``child`` cell there unless it is a block."""
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = arrays.run_offsets(batch["cell"].to_numpy())
+            for own in (batch[start:stop] for start, stop in zip(runs, runs[1:], strict=False)):
+                cell = shelf.get(number := own["cell"][0].as_py())
+                leaves = cell.tree.leaves_of(_matrix(own["vector"], width))
+                children = [child_cell(number, leaf) for leaf in range(cell.tree.n_leaves)]
+                child = pa.array(np.array(children)[leaves], mask=np.full(len(own), cell.is_block))
+                yield own.append_column("leaf", leaves).append_column("child", child)
+
+    part = F.expr(f"pmod(xxhash64(vec_id), ceil(n_rows / {max_group_rows(sized.sparkSession)}))")
+    schema = sized.selectExpr("*", "INT(NULL) AS leaf", "BIGINT(NULL) AS child").schema
+    return sized.repartition("cell", part).sortWithinPartitions("cell").mapInArrow(file, schema)
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -265,18 +290,25 @@ def _matrix(lists: pa.Array, width: int) -> np.ndarray:
     return matrix
 
 
-def _routes(layout: Layout, lists: pa.Array, leaf_visits: int, min_vectors: int) -> pa.Array:
-    """For each query, the blocks to go to, each with the leaves to visit there."""
-    visits = [layout.visits(q, leaf_visits, min_vectors) for q in _matrix(lists, layout.width)]
-    leaf = np.array([leaf for visited in visits for leaf in visited], np.int32)
-    query, n_blocks = np.repeat(np.arange(len(visits)), [*map(len, visits)]), layout.n_blocks[leaf]
-    block = arrays.spans(layout.first_blocks[leaf], n_blocks)
-    query, leaf = query.repeat(n_blocks), leaf.repeat(n_blocks)
+def _routes(cells: Shelf, queries: np.ndarray, leaf_visits: int, min_vectors: int) -> pa.Array:
+    """For each query, the blocks to go to, each with the leaves to visit there.
+
+    These are its first ``leaf_visits`` leaves, or as many as hold ``min_vectors``.
+    """
+    visits = []
+    for query, vector in enumerate(queries):
+        n_vectors = 0
+        for turn, (block, leaf, size) in enumerate(best_bin_first(vector, cells.get), start=1):
+            visits.append((query, block, leaf))
+            n_vectors += size
+            if turn >= leaf_visits and n_vectors >= min_vectors:
+                break
+    query, block, leaf = np.array(visits).T
     order = np.lexsort((block, query))
     stops = arrays.run_offsets(query[order], block[order])
-    first = order[stops[:-1]]
-    routes = tasks.struct_of(block=block[first], leaves=arrays.list_array(leaf[order], stops))
-    return arrays.list_array(routes, np.searchsorted(query[first], np.arange(len(visits) + 1)))
+    first, leaves = order[stops[:-1]], arrays.list_array(leaf[order].astype(np.int32), stops)
+    routes = tasks.struct_of(cell=block[first], leaves=leaves)
+    return arrays.list_array(routes, np.searchsorted(query[first], np.arange(len(queries) + 1)))
 
 
 def _brute_force(
@@ -295,7 +327,7 @@ def _search_blocks(
     """Read each block's members and then, a few at a time, its visitors."""
     held_number, held, block = None, [], None
     for batch in batches:
-        numbers, is_query = (batch[c].to_numpy(zero_copy_only=False) for c in ("block", "is_query"))
+        numbers, is_query = (batch[c].to_numpy(zero_copy_only=False) for c in ("cell", "is_query"))
         runs = arrays.run_offsets(numbers, is_query)
         for start, stop in zip(runs[:-1], runs[1:], strict=True):
             if numbers[start] != held_number:
@@ -312,5 +344,4 @@ def _search_blocks(
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
+    return top_per_key(found, ["query_id"], ["score DESC", "vec_id"], k, "rank")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from chalkline.llm import neighbours
-from chalkline.llm.kmeans_tree import grow_tree
+from chalkline.llm.kmeans_tree import ROOT, best_bin_first
+from chalkline.llm.neighbours import Growth
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
+EVERYWHERE = neighbours.Calibration(10**9, 1.0)
 
 
 def table(spark, vectors: np.ndarray):
@@ -31,13 +36,18 @@ def brute_force(vectors: np.ndarray, query: int, k: int) -> list[tuple[int, floa
     return [(i, -score) for score, i in ranked[:k]]
 
 
+def leaf_sizes(index) -> Counter:
+    return Counter(index.rows.select("cell", "leaf").collect())
+
+
 def test_best_bin_first_starts_near_the_query_and_reaches_every_leaf_once():
     random = np.random.default_rng(0)
     vectors = np.repeat(np.eye(12), 40, axis=0) + random.normal(0, 0.02, (480, 12))
-    tree = grow_tree(vectors, branching=3, leaf_size=40)
+    cells = {ROOT: Growth(branching=3, leaf_size=40).cell(vectors, len(vectors))}
+    tree = cells[ROOT].tree
     assert any(not isinstance(child, int) for child in tree.children)
     for query, own_leaf in zip(vectors[::40], tree.leaves_of(vectors[::40]), strict=True):
-        route = list(tree.best_bin_first(query))
+        route = [leaf for _, leaf, _ in best_bin_first(query, cells.get)]
         assert route[0] == own_leaf and sorted(route) == list(range(tree.n_leaves))
 
 
@@ -47,43 +57,61 @@ def test_the_calibrated_search_reaches_its_recall_without_visiting_every_leaf(sp
     vectors = centres[random.integers(30, size=3000)] + random.normal(0, 0.6, (3000, 16))
     vectors = (vectors * random.uniform(0.5, 2, (3000, 1))).astype(np.float32)
     rows = table(spark, vectors)
-    index = neighbours.build_index(rows, sample_size=1500, leaf_size=20, block_rows=500)
+    index = neighbours.build_index(rows, Growth(sample_size=1500, leaf_size=20, block_rows=500))
     queries = rows.where("vec_id % 10 = 0")
     calibration = neighbours.calibrate(index, queries, k=10, sample_size=100)
-    assert index.rows.count() == 3000 and calibration.leaf_visits < index.layout.tree.n_leaves / 3
+    assert index.rows.count() == 3000 and calibration.leaf_visits < len(leaf_sizes(index)) / 3
 
     found = search(index, queries, 10, calibration)
     hits = [len(set(found[q]) & set(brute_force(vectors, q, 10))) for q in range(0, 3000, 10)]
     assert calibration.recall >= 0.95 and np.mean(hits) / 10 >= 0.93
 
 
-def test_copies_that_fill_several_blocks_tie_by_their_ids(sprawling):
+def test_the_tree_outgrows_its_sample_and_the_work_per_query_grows_far_less(spark):
+    def comparisons(n_rows: int) -> float:
+        random = np.random.default_rng(5)
+        vectors = random.normal(size=(n_rows // 1000, 12))
+        for spread in (0.4, 0.1, 0.02):
+            vectors = vectors.repeat(10, axis=0) + random.normal(0, spread, (10 * len(vectors), 12))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = table(spark, vectors.astype(np.float32))
+        index = neighbours.build_index(rows, Growth(sample_size=300, leaf_size=16, block_rows=400))
+        sizes = leaf_sizes(index)
+        blocks = Counter(cell for cell, _ in sizes.elements())
+        assert sizes.total() == n_rows and max(sizes.values()) <= 16 and max(blocks.values()) <= 400
+        visits = neighbours.calibrate(index, rows, k=5).leaf_visits
+        routes = [islice(best_bin_first(query, index.cells.get), visits) for query in vectors[::97]]
+        return np.mean([sum(size for *_, size in route) for route in routes])
+
+    assert comparisons(30_000) < 3 * comparisons(3000) < 1000
+
+
+def test_copies_that_overfill_a_block_tie_by_their_ids(sprawling):
     vectors = np.random.default_rng(2).normal(size=(300, 8)).astype(np.float32)
     vectors[::3] = vectors[0]
     rows = table(sprawling, vectors)
-    index = neighbours.build_index(rows, leaf_size=20, block_rows=16)
-    assert index.layout.n_blocks.max() > 4
-    everywhere = neighbours.Calibration(index.layout.tree.n_leaves, 1.0)
-    found = search(index, rows.where("vec_id < 60"), 7, everywhere)
+    index = neighbours.build_index(rows, Growth(leaf_size=20, block_rows=16))
+    assert max(leaf_sizes(index).values()) >= 100
+    found = search(index, rows.where("vec_id < 60"), 7, EVERYWHERE)
     assert found == {query: brute_force(vectors, query, 7) for query in range(60)}
 
 
 def test_only_the_copies_that_can_win_a_tie_are_visited(spark):
     vectors = np.random.default_rng(3).normal(size=(900, 8)).astype(np.float32)
     vectors[::3] = vectors[0]
-    index = neighbours.build_index(table(spark, vectors), leaf_size=20, block_rows=50)
-    contenders = index.contenders(k=4)
+    index = neighbours.build_index(table(spark, vectors), Growth(leaf_size=20, block_rows=50))
     expected = [i for i in range(900) if i % 3 or i < 15]
-    assert sorted(row.vec_id for row in contenders.rows.collect()) == expected
-    assert index.rows.count() == 900 and contenders.layout.n_blocks.max() == 1
+    assert sorted(row.vec_id for row in index.contenders(k=4).collect()) == expected
+    assert index.rows.count() == 900
 
 
-def test_a_leaf_crowded_by_distinct_vectors_is_searched_whole(sprawling):
-    vectors = np.random.default_rng(4).normal(size=(200, 8)).astype(np.float32)
+def test_vectors_that_differ_only_in_their_last_bits_are_split_and_all_searched(sprawling):
+    random = np.random.default_rng(4)
+    vectors = (random.normal(size=8) + random.normal(0, 1e-6, (200, 8))).astype(np.float32)
     rows = table(sprawling, vectors)
-    index = neighbours.build_index(rows, sample_size=10, block_rows=16)
-    assert index.contenders(k=7).layout.n_blocks.tolist() == [12]
-    found = search(index, rows.where("vec_id < 20"), 7, neighbours.Calibration(1, 1.0))
+    index = neighbours.build_index(rows, Growth(sample_size=60, block_rows=16))
+    assert max(leaf_sizes(index).values()) <= 16
+    found = search(index, rows.where("vec_id < 20"), 7, EVERYWHERE)
     assert found == {query: brute_force(vectors, query, 7) for query in range(20)}
 
 
@@ -94,7 +122,7 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [*usable, *enumerate(unusable, start=4), (None, [9.0, 9.0])]
     rows = spark.createDataFrame(rows, EMBEDDINGS).coalesce(1)
     rows = rows.selectExpr("*", "'mine' AS vector", "'mine' AS leaf", "'mine' AS score")
-    index = neighbours.build_index(rows, leaf_size=1)
+    index = neighbours.build_index(rows, Growth(leaf_size=1))
     found = search(index, rows, 20)
     assert found.keys() == {0, 1, 2, 3} and all(len(others) == 3 for others in found.values())
     assert found[0] == [(2, 3.0), (1, 0.0), (3, -2.0)]
