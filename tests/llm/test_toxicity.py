@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -9,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chalkline.llm import factorization, toxicity
+from chalkline.llm import factorization, toxicity, words
 from chalkline.llm.factorization import FactorizationMachine, SparseRows, Training
 from tests.llm.corpus import assert_rows_kept, by_id, documents, prose
 
@@ -81,3 +83,55 @@ def test_without_labels_nothing_is_toxic(spark, odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         model = toxicity.fit_toxicity(docs, spark.createDataFrame([], LABELS), terms=SMALL)
         assert_rows_kept(toxicity.drop_toxic(odd_docs, model), odd_docs)
+
+
+def plain_log_odds(machine: FactorizationMachine, row: dict[int, float]) -> float:
+    pairs = sum(machine.interaction(i, j) * row[i] * row[j] for i, j in combinations(row, 2))
+    return machine.bias[0] + sum(machine.weights[i] * x for i, x in row.items()) + pairs
+
+
+def test_scores_equal_a_plain_computation_from_the_texts(spark):
+    def column(term: str, is_stem: bool) -> int:
+        (hashed,) = words.alphanumeric(pa.array([term])).hashes()
+        return int(~hashed if is_stem else hashed) >> 56
+
+    def row(text: str) -> dict[int, float]:
+        tokens = re.findall("[a-z0-9]+", text.lower())
+        counts = Counter(column(token, False) for token in tokens)
+        counts.update(column(token[:n], True) for token in tokens for n in (5, 7) if len(token) > n)
+        return {i: (n / (len(tokens) + 20)) ** 0.25 for i, n in counts.items()}
+
+    normal = np.random.default_rng(4).normal
+    machine = FactorizationMachine(normal(size=1), normal(size=256), normal(0, 0.2, (256, 3)))
+    texts = ["", "Zorbians, ZORBIANS & quibs!", *(prose(Random(n), n) for n in (1, 7, 60))]
+    model = toxicity.ToxicityModel(toxicity.Terms(bits=8), machine)
+    expected = [1 / (1 + np.exp(-plain_log_odds(machine, row(text)))) for text in texts]
+    found = by_id(toxicity.score_toxicity(documents(spark, texts), model), "score")
+    assert found == pytest.approx(dict(enumerate(expected)), rel=1e-5)
+
+
+def test_a_step_of_the_descent_follows_the_numerical_gradient(monkeypatch):
+    cells, labels = [{0: 0.5, 1: 1.0, 2: 0.8}, {1: 0.3, 2: 0.9}], np.array([1.0, 0.0])
+    columns, values = zip(*(cell for row in cells for cell in row.items()), strict=True)
+    rows, steps = SparseRows(np.array(columns), np.array(values), np.array([0, 3, 5])), []
+    monkeypatch.setattr(factorization._AdaGrad, "step", lambda _, __, slopes: steps.append(slopes))
+    start = factorization.fit(rows, labels, 3, Training(epochs=1, min_steps=1, factor_decay=0))
+    parameters = [start.bias, start.weights.astype(float), start.factors.astype(float)]
+
+    def loss() -> float:
+        odds = np.array([plain_log_odds(FactorizationMachine(*parameters), row) for row in cells])
+        return np.sum(np.logaddexp(0, odds) - labels * odds)
+
+    for values, slopes in zip(parameters, steps, strict=True):
+        for place in np.ndindex(values.shape):
+            before = loss()
+            values[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(slopes[place], rel=1e-3, abs=1e-7)
+            values[place] -= 1e-7
+
+
+def test_a_score_of_exactly_a_half_is_predicted_toxic(spark):
+    undecided = FactorizationMachine(np.zeros(1), np.zeros(4), np.zeros((4, 1)))
+    model = toxicity.ToxicityModel(toxicity.Terms(bits=2), undecided)
+    scored = toxicity.score_toxicity(documents(spark, ["ka ki"]), model)
+    assert by_id(scored, "score", "predicted") == {0: (0.5, 1)}
