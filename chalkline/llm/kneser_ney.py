@@ -1,25 +1,26 @@
 """Scoring texts with an interpolated modified Kneser-Ney model (Chen and Goodman, 1998).
 
-The model is the corpus's n-gram counts as sorted hash arrays in the shared folder; no one process
-ever holds it all. Workers map those files into memory and score their texts without a shuffle. If
-the model outgrows what a worker should map, or the folder is not mounted, the look-ups travel to
-the shards instead and each task opens one file at a time. The scores are the same either way.
+The model is the corpus's n-gram counts as sorted hash arrays in the shared folder, in files of a
+few megabytes. It grows with the corpus, and any text needs a little of every file, so no worker can
+map it all. Instead each worker maps a few files, fetching them first if the folder is remote, and
+the hashes of the texts' distinct n-grams travel to it. That is the same at every size.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from chalkline.llm import arrays, frames, tasks
 from chalkline.llm.hash_arrays import HashArray
 from chalkline.llm.ngram_counts import (
     END,
+    GROUP_SHARDS,
     MEASURES,
     START,
     NgramCounts,
@@ -28,13 +29,15 @@ from chalkline.llm.ngram_counts import (
     pack,
     unpack,
 )
-from chalkline.sources.task_files import is_mounted
-from chalkline.sources.workspace import Files, new_folder
+from chalkline.operators.rows import stack
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-_MESSAGES = "piece string, order int, shard int, payload binary"
-
-Fetch = Callable[[int, int, np.ndarray], np.ndarray]
+_ROUTE = ["piece", "order", "group"]
+_QUESTIONS = "piece bigint, order bigint, group bigint, hashes binary"
+_ANSWERS = "piece bigint, order bigint, group bigint, small binary, large binary"
+# In an answer a measure takes one byte, or stands among the large ones if that byte is this.
+_LARGE = 255
+_HASHES_AT_ONCE = 1 << 19
 
 
 class LanguageModel:
@@ -47,26 +50,46 @@ class LanguageModel:
         self.n_words = counts.summaries[0]["n_grams"]
         self.n_bytes = sum(summary["n_bytes"] for summary in counts.summaries)
         self.discounts = [_discounts(summary) for summary in counts.summaries]
-        self._mapped: dict[tuple[int, int], HashArray] = {}
-
-    def open(self, order: int, shard: int) -> HashArray:
-        """One shard of the counts."""
-        return HashArray(self.counts.path(order, shard), self._n_measures(order))
 
-    def fetch_mapped(self, order: int, shard: int, hashes: np.ndarray) -> np.ndarray:
-        """The stored measures of n-grams, from a file that stays mapped in this process."""
-        if (order, shard) not in self._mapped:
-            self._mapped[order, shard] = self.open(order, shard)
-        return self._mapped[order, shard].look_up(hashes)
+    def questions(self, piece: int, tape: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """A row for each order and group of shards, with the hashes that the tape needs there."""
+        for order in range(1, self.order + 1):
+            groups, hashes, _ = self._needed(tape, order)
+            runs = arrays.run_offsets(groups)
+            route = np.broadcast_arrays(piece, order, groups[runs[:-1]].astype(np.int64))
+            yield pa.record_batch([*route, arrays.binary_array(hashes, runs)], [*_ROUTE, "hashes"])
+
+    def answers(self, questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The stored measures for questions that come sorted by order and group."""
+
+        @lru_cache(GROUP_SHARDS)
+        def mapped(order: int, shard: int) -> HashArray:
+            return HashArray(self.counts.path(order, shard), self._n_measures(order))
+
+        for asked in _by_group(questions):
+            order, group = asked["order"][0].as_py(), asked["group"][0].as_py()
+            hashes, offsets = arrays.binary_values(asked["hashes"], np.uint64)
+            measures = np.empty((len(hashes), self._n_measures(order)), np.uint64)
+            for number, own in arrays.places_by_value(hashes & GROUP_SHARDS - 1):
+                shard = mapped(order, group * self.counts.group_shards + number)
+                measures[own] = shard.look_up(hashes[own] - number)
+            small = np.minimum(measures, _LARGE).astype(np.uint8)
+            large = np.flatnonzero(small == _LARGE)
+            large_offsets = large.searchsorted(offsets * small.shape[1])
+            payload = {
+                "small": arrays.binary_array(small, offsets),
+                "large": arrays.binary_array(measures.take(large), large_offsets),
+            }
+            yield pa.record_batch({name: asked[name] for name in _ROUTE} | payload)
 
-    def score(self, doc_ids: pa.Array, tape: np.ndarray, fetch: Fetch) -> pa.RecordBatch:
-        """The scores of the texts on a tape."""
+    def score(self, doc_ids: pa.Array, tape: np.ndarray, answers: pa.RecordBatch) -> pa.RecordBatch:
+        """The scores of the texts on a tape, given its answers sorted by order and group."""
         at, root = np.flatnonzero(tape != START), self.counts.summaries[0]
         probability = np.full(len(at), 1 / (self.n_words + 1))
         more = root["n_grams"] - root["ones"] - root["twos"]
         total, n_continuations, twos = root["total"], root["n_grams"], root["twos"]
         for order, discounts in enumerate(self.discounts, start=1):
-            measures, places = self._measures(tape, order, fetch)
+            measures, places = self._measures(tape, order, answers)
             count = measures[0 if order == self.order else 1][places[at - order + 1]]
             if order == 1:
                 occurrences = measures[0][places[at]]
@@ -90,15 +113,25 @@ class LanguageModel:
             }
         )
 
+    def _needed(self, tape: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The groups and hashes of a tape's distinct n-grams, by group, and which starts where."""
+        grams, hashes, places = distinct_ngrams(tape, order)
+        shards = self.counts.shards_of(grams, hashes)
+        groups = shards // self.counts.group_shards
+        hashes = hashes & ~np.uint64(GROUP_SHARDS - 1) | shards - groups * self.counts.group_shards
+        by_group, turns = arrays.stable_order(groups), np.empty(len(hashes), np.int64)
+        turns[by_group] = np.arange(len(hashes))
+        return groups[by_group], hashes[by_group], turns[places]
+
     def _measures(
-        self, tape: np.ndarray, order: int, fetch: Fetch
+        self, tape: np.ndarray, order: int, answers: pa.RecordBatch
     ) -> tuple[np.ndarray, np.ndarray]:
         """A column of stored measures per distinct n-gram, and which starts where on the tape."""
-        grams, hashes, places = distinct_ngrams(tape, order)
-        measures = np.empty((self._n_measures(order), len(hashes)), np.int64)
-        for shard, asked in self.counts.by_shard(grams, hashes):
-            measures[:, asked] = fetch(order, shard, hashes[asked]).T
-        return measures, places
+        own = answers[slice(*answers["order"].to_numpy().searchsorted([order, order + 1]))]
+        small, _ = arrays.binary_values(own["small"], np.uint8)
+        measures = small.astype(np.int64)
+        measures[np.flatnonzero(small == _LARGE)] = arrays.binary_values(own["large"], np.int64)[0]
+        return measures.reshape(-1, self._n_measures(order)).T, self._needed(tape, order)[2]
 
     def _n_measures(self, order: int) -> int:
         return 1 if order == self.order else len(MEASURES)
@@ -113,78 +146,72 @@ def fit_language_model(
     text. A null or empty text is just that end. Repeated rows count again. A model of an empty
     table knows no word and gives every text the probability 1.
     """
-    spark = docs.sparkSession
-    folder = Files(spark, new_folder(spark, "language-model")).uri()
+    folder = frames.task_folder(docs.sparkSession, "language-model")
     return LanguageModel(count_ngrams(docs, folder, order, tokens_per_shard))
 
 
-def score_texts(
-    docs: DataFrame, model: LanguageModel, max_mapped_bytes: int = 16 << 30
-) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, n_waves: int = 8) -> DataFrame:
     """A row for each row of ``docs``, repeated or not, with its whole text's probability.
 
     The columns are ``doc_id``, ``n_tokens``, ``n_known`` of them seen in training, the log10
     probability ``score``, its ``perplexity`` per token, and for comparison the ``base_score`` of
-    add-one unigrams. A null or empty text is scored as its end token. Other columns are ignored.
+    add-one unigrams. A null or empty text is scored as its end token, and an empty table stays
+    empty. Other columns are ignored. A text is read in one piece, in about 40 times its own size.
+
+    The texts are scored in ``n_waves`` parts. A part's shuffle files are gone before the next
+    begins, so more waves need less disk, and fewer read the model less often.
     """
     texts = docs.select(docs["doc_id"].cast("bigint"), tasks.whole_text().alias("text"))
     shared = tasks.share(docs.sparkSession, model)
 
-    def score_piece(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tape = shared.value.counts.tokens.tape(piece["text"])
-        yield shared.value.score(piece["doc_id"], tape, shared.value.fetch_mapped)
-
-    if is_mounted(model.counts.folder) and model.n_bytes <= max_mapped_bytes:
-        scores = tasks.map_pieces(texts, score_piece, _SCORES)
-    else:
-        scores = _score_by_messages(texts, shared)
-    return scores.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
-
-
-def _score_by_messages(texts: DataFrame, shared: Broadcast) -> DataFrame:
-    """Each piece of the texts asks each shard once for its distinct n-grams there."""
-
     def record(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tape = pack(shared.value.counts.tokens.tape(piece["text"])[None])
+        tape = shared.value.counts.tokens.tape(piece["text"])
         doc_ids = arrays.list_array(piece["doc_id"], [0, len(piece)])
-        yield pa.record_batch({"piece": [uuid.uuid4().hex], "doc_ids": doc_ids, "tape": [tape]})
+        yield pa.record_batch({"doc_ids": doc_ids, "tape": [pack(tape[None], ascending=False)]})
 
     def ask(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (row for batch in pieces for row in batch.to_pylist()):
-            for order in range(1, shared.value.order + 1):
-                grams, hashes, _ = distinct_ngrams(unpack(piece["tape"])[0], order)
-                yield _messages(
-                    (piece["piece"], order, shard, hashes[places].tobytes())
-                    for shard, places in shared.value.counts.by_shard(grams, hashes)
-                )
+        for batch in pieces:
+            for piece, tape in zip(batch["piece"], batch["tape"], strict=True):
+                yield from shared.value.questions(piece.as_py(), _unpacked(tape))
 
     def answer(questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened = {}
-        for batch in questions:
-            answers = []
-            for piece, order, shard, hashes in (row.values() for row in batch.to_pylist()):
-                if (order, shard) not in opened:
-                    opened = {(order, shard): shared.value.open(order, shard)}
-                measures = opened[order, shard].look_up(np.frombuffer(hashes, np.uint64))
-                answers.append((piece, order, shard, pack(measures.T)))
-            yield _messages(answers)
-
-    def score(piece: pa.Table, answers: pa.Table) -> pa.Table:
-        packed = {(row["order"], row["shard"]): row["payload"] for row in answers.to_pylist()}
-        doc_ids, (tape,) = piece["doc_ids"][0].values, unpack(piece["tape"][0].as_py())
-        scores = shared.value.score(doc_ids, tape, lambda *asked: unpack(packed[asked[:2]]).T)
-        return pa.Table.from_batches([scores])
-
-    pieces = tasks.map_pieces(texts, record, "piece string, doc_ids array<bigint>, tape binary")
-    pieces = frames.stored(pieces, "tapes")
-    questions = pieces.drop("doc_ids").mapInArrow(ask, _MESSAGES).repartition("order", "shard")
-    answers = questions.sortWithinPartitions("order", "shard").mapInArrow(answer, _MESSAGES)
-    return pieces.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(score, _SCORES)
-
-
-def _messages(rows: Iterable[tuple[str, int, int, bytes]]) -> pa.RecordBatch:
-    fields = {"piece": pa.utf8(), "order": pa.int32(), "shard": pa.int32(), "payload": pa.binary()}
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))
+        return shared.value.answers(questions)
+
+    def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tasks.whole_groups(rows, ["piece"]):
+            for start, stop in pairwise(arrays.run_offsets(batch["piece"].to_numpy())):
+                doc_ids, tape = batch["doc_ids"][start].values, _unpacked(batch["tape"][start])
+                yield shared.value.score(doc_ids, tape, batch[start + 1 : stop])
+
+    # Stored pieces are the same for the task that asks and the one that scores, even on a retry.
+    pieces = (
+        tasks.map_pieces(texts, record, "doc_ids array<bigint>, tape binary")
+        .selectExpr("*", "monotonically_increasing_id() AS piece")
+        .selectExpr("*", f"(spark_partition_id() + piece % {1 << 32}) % {n_waves} AS wave")
+    )
+    pieces, scores = frames.stored(pieces, "tapes", partition_by="wave"), []
+    for (wave,) in pieces.select("wave").distinct().collect() or [(0,)]:
+        own = pieces.where(f"wave = {wave}")
+        questions = own.select("piece", "tape").mapInArrow(ask, _QUESTIONS)
+        questions = questions.repartition("order", "group").sortWithinPartitions("order", "group")
+        both = stack([own, questions.mapInArrow(answer, _ANSWERS)])
+        both = both.repartition("piece").sortWithinPartitions(*_ROUTE)
+        scores.append(frames.stored(both.mapInArrow(score, _SCORES), "text-scores"))
+    return stack(scores).selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
+
+
+def _unpacked(tape: pa.Scalar) -> np.ndarray:
+    return unpack(tape.as_py(), ascending=False)[0]
+
+
+def _by_group(questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted questions in bounded batches of one order and group each."""
+    for batch in questions:
+        runs = arrays.run_offsets(batch["order"].to_numpy(), batch["group"].to_numpy())
+        for start, stop in pairwise(runs):
+            _, offsets = arrays.binary_values(batch["hashes"][start:stop], np.uint64)
+            for some in arrays.bounded_slices(offsets, _HASHES_AT_ONCE):
+                yield batch[start:stop][some]
 
 
 def _discounts(summary: dict[str, int]) -> np.ndarray:

@@ -1,18 +1,23 @@
 """Counting a corpus's n-grams for Kneser-Ney smoothing, into sorted hash arrays.
 
-Each order takes one shuffle, from the highest down. N-grams are added up before they travel, in
-compressed blocks, and the task that receives a shard writes its file and derives what the next
-lower order needs. An n-gram's shard follows from its shortest ending that has a rare word, or from
-all of it if none has. So a frequent word or phrase loads no shard more than others, and most
-endings belong to the shard that they come from and need not travel at all.
+The orders are counted from the highest down. N-grams are added up before they travel, in compressed
+blocks, to a *group* of a few shards. The task that receives a group cuts it into its shards, writes
+their files and derives what the next lower order needs. No task deals to more than a fixed number
+of others, so blocks do not shrink as the corpus grows; if there are more groups, relays deal again.
+
+An n-gram's shard follows from its shortest ending that has a rare word, or from all of it if none
+has. So a frequent word or phrase loads no shard more than others, and most endings belong to the
+shard that they come from and need not travel at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from math import ceil
+from itertools import chain
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +27,7 @@ from pyspark.sql import functions as F
 from chalkline.llm import arrays, frames, tasks, words
 from chalkline.llm.hash_arrays import write_hash_array
 from chalkline.operators.rows import stack
+from chalkline.session import shuffle_partitions
 from chalkline.sources.task_files import new_file, open_file
 
 START, END = 0, 1
@@ -31,6 +37,10 @@ START, END = 0, 1
 # its continuations, the ``surplus`` of that over their number, and how many count two, or more.
 MEASURES = ("occurrences", "count", "total", "surplus", "twos", "more")
 
+# The files ignore the lowest bits of a hash, in which a look-up names its shard within the group.
+GROUP_SHARDS = 16
+
+_GRAMS_AT_ONCE = 1 << 19
 _BLOCKS = "shard int, block binary, summary array<bigint>"
 _SUMMARY = ("ones", "twos", "threes", "fours", "n_grams", "total", "occurrences", "n_bytes")
 _ESCAPE = (1 << 24) - 1
@@ -70,6 +80,7 @@ class NgramCounts:
     folder: str
     n_shards: int
     last_common: int
+    max_fan_out: int = 512
     summaries: tuple[dict[str, int], ...] = ()
 
     def path(self, order: int, shard: int) -> str:
@@ -80,47 +91,76 @@ class NgramCounts:
         """Where the next higher order leaves the block of endings that stay in their shard."""
         return f"{self.folder}/{order}-gram-endings/{shard}.block"
 
-    def by_shard(self, grams: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard with the places of its n-grams, which are the columns of ``grams``."""
+    @property
+    def group_shards(self) -> int:
+        """How many consecutive shards form a group; fewer in a small model, to keep tasks busy."""
+        return min(GROUP_SHARDS, ceil(sqrt(self.n_shards) / 3))
+
+    def strides(self) -> list[int]:
+        """How many shards a block may be meant for, after each deal on its way to its group."""
+        n_groups = [ceil(self.n_shards / self.group_shards / self.max_fan_out)]
+        while n_groups[-1] > 1:
+            n_groups.append(ceil(n_groups[-1] / self.max_fan_out))
+        return [n * self.group_shards for n in n_groups]
+
+    def shards_of(self, grams: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The shard of each n-gram, which are the columns of ``grams``."""
         routes = hashes.copy()
         for start in range(1, len(grams)):
             rare = np.flatnonzero(grams[start] > self.last_common)
             routes[rare] = arrays.chain_hash(line[rare] for line in grams[start:])
-        shards = (routes % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
-        order = np.argsort(shards, kind="stable")
-        for places in np.split(order, arrays.run_offsets(shards[order])[1:])[:-1]:
-            yield int(shards[places[0]]), places
+        return (routes % np.uint64(self.n_shards)).astype(np.uint32)
+
+    def counted_piece(self, texts: pa.Array) -> pa.RecordBatch:
+        """The texts' n-grams of the highest order with their counts, dealt into blocks."""
+        order = self.tokens.order
+        grams, hashes, places = distinct_ngrams(self.tokens.tape(texts), order)
+        rows = np.vstack([grams, np.bincount(places).view(np.uint64)])
+        within = np.flatnonzero(grams[-1] != START)
+        return _sent(self, order, rows.take(within, axis=1), hashes[within])
 
 
 def count_ngrams(
-    docs: DataFrame, folder: str, order: int, tokens_per_shard: int, listed_words: int = 500_000
+    docs: DataFrame,
+    folder: str,
+    order: int,
+    tokens_per_shard: int,
+    listed_words: int = 500_000,
+    max_fan_out: int = 512,
 ) -> NgramCounts:
     """Count every n-gram of every ``text`` up to ``order``, into the unused shared ``folder``.
 
-    Nothing is pruned. ``listed_words`` and ``tokens_per_shard`` affect only the cost.
+    Nothing is pruned. The last three parameters affect only the cost.
     """
     spark, texts = docs.sparkSession, docs.select(tasks.whole_text().alias("text"))
     frequent, n_tokens = _word_list(texts, listed_words)
     n_shards = max(1, ceil(n_tokens / tokens_per_shard))
     last_common = END + 4 * n_shards if 4 * n_shards <= listed_words else np.iinfo(np.uint64).max
-    counts = NgramCounts(Tokens(frequent, order), folder, n_shards, last_common)
+    counts = NgramCounts(Tokens(frequent, order), folder, n_shards, last_common, max_fan_out)
     shared = tasks.share(spark, counts)
 
     def count_piece(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        grams, hashes, places = distinct_ngrams(shared.value.tokens.tape(piece["text"]), order)
-        rows = np.vstack([grams, np.bincount(places).view(np.uint64)])
-        within = np.flatnonzero(grams[-1] != START)
-        yield _as_rows(_dealt(shared.value, order, rows.take(within, axis=1), hashes[within]))
+        yield shared.value.counted_piece(piece["text"])
 
-    def reduce_shard(n: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _reduce_shard(shared.value, n, blocks)
+    def relay(n: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_as_rows, _dealt_again(shared.value, n, batches, stride))
+
+    def reduce_group(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _reduce_group(shared.value, n, batches)
 
     blocks, summaries = tasks.map_pieces(texts, count_piece, _BLOCKS), []
-    # A row without a block for every shard makes sure that each gets its file.
-    openers = spark.range(n_shards).selectExpr("INT(id) AS shard")
+    # A row without a block for every group makes sure that each shard gets its file.
+    openers = spark.range(0, n_shards, counts.group_shards).selectExpr("INT(id) AS shard")
+    n_groups = ceil(n_shards / counts.group_shards)
+    group = F.expr(f"INT(shard DIV {counts.group_shards})")
+    # A relay need not see all blocks for its shards, so any number of tasks can share them.
+    lane = F.spark_partition_id() % ceil(shuffle_partitions(spark) / max_fan_out)
     for n in range(order, 0, -1):
-        shards = stack([blocks, openers]).repartitionById(n_shards, "shard")
-        reduced = shards.mapInArrow(partial(reduce_shard, n), _BLOCKS)
+        for stride in counts.strides()[1:]:
+            gathered = blocks.repartition("shard", lane).sortWithinPartitions("shard")
+            blocks = gathered.mapInArrow(partial(relay, n, stride), _BLOCKS)
+        groups = stack([blocks, openers]).repartitionById(n_groups, group)
+        reduced = groups.mapInArrow(partial(reduce_group, n), _BLOCKS)
         blocks = frames.stored(reduced, f"{n}-gram-counts")
         sums = [F.sum(F.col("summary")[i]).alias(name) for i, name in enumerate(_SUMMARY)]
         summaries.insert(0, blocks.agg(*sums).first().asDict())
@@ -138,23 +178,25 @@ def distinct_ngrams(tape: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarra
     return np.stack([tape[starts + ahead] for ahead in range(order)]), hashes[starts], places
 
 
-def pack(rows: np.ndarray) -> bytes:
-    """Compress a matrix of mostly small unsigned numbers, best if its first line ascends."""
+def pack(rows: np.ndarray, *, ascending: bool = True) -> bytes:
+    """Compress a matrix of mostly small unsigned numbers, whose first line may mostly ascend."""
     small = np.minimum(rows, _ESCAPE).astype("<u4", order="C")
     large = rows[small == _ESCAPE]
-    small[0, 1:] = np.diff(small[0]) & _ESCAPE
+    if ascending:
+        small[0, 1:] = np.diff(small[0]) & _ESCAPE
     planes = small.view(np.uint8).reshape(*rows.shape, 4).transpose(2, 0, 1)[:3].tobytes()
     header = np.array([*rows.shape, len(large)], "<u4").tobytes()
     return header + large.tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
-def unpack(block: bytes) -> np.ndarray:
+def unpack(block: bytes, *, ascending: bool = True) -> np.ndarray:
     """The matrix that ``pack`` was given."""
     *shape, n_large = np.frombuffer(block, "<u4", 3).tolist()
     planes = pa.decompress(block[12 + 8 * n_large :], 3 * shape[0] * shape[1], "zstd")
     low, middle, high = np.frombuffer(planes, np.uint8).reshape(3, *shape).astype(np.uint32)
     small = low | middle << 8 | high << 16
-    small[0] = np.cumsum(small[0]) & _ESCAPE
+    if ascending:
+        small[0] = np.cumsum(small[0]) & _ESCAPE
     rows = small.astype(np.uint64)
     rows[small == _ESCAPE] = np.frombuffer(block, "<u8", n_large, offset=12)
     return rows
@@ -174,20 +216,45 @@ def _word_list(texts: DataFrame, listed_words: int) -> tuple[arrays.IntMap, int]
         yield pa.record_batch({"key": [-1], "n": [counts.sum() + len(piece)]})
 
     sums = tasks.map_pieces(texts, repeats, "key bigint, n bigint").groupBy("key")
-    top = sums.agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(listed_words + 1)
-    keys, counts = (column.to_numpy() for column in top.toArrow().columns)
+    # A few thousand grades order the words well enough to choose the top ones without a sort.
+    graded = frames.stored(sums.agg(F.sum("n").alias("n")), "word-counts").selectExpr(
+        "*", "16 * floor(32 * log2(n)) + (key & 15) AS grade"
+    )
+    sizes = graded.groupBy("grade").count().toArrow().sort_by([("grade", "descending")])
+    fitting = sizes["grade"].to_numpy()[np.cumsum(sizes["count"].to_numpy()) <= listed_words]
+    top = graded.where(F.col("grade") >= int(fitting[-1:].sum())).select("key", "n").toArrow()
+    keys, counts = (c.to_numpy() for c in top.sort_by([("n", "descending"), ("key", "ascending")]))
     return arrays.IntMap(keys[1:], range(END + 1, END + len(keys))), int(counts[:1].sum())
 
 
-def _dealt(counts: NgramCounts, n: int, rows: np.ndarray, hashes: np.ndarray) -> dict[int, bytes]:
-    """The columns of ``rows``, whose first ``n`` lines are n-grams, as a block per shard."""
+def _dealt(rows: np.ndarray, shards: np.ndarray, stride: int) -> dict[int, bytes]:
+    """The columns of ``rows`` as a block for every ``stride`` shards, by the first of these."""
     first_words = np.minimum(rows[0], _ESCAPE) << np.uint64(40)
     return {
-        shard: pack(rows.take(places[arrays.hash_order(first_words[places])], axis=1))
-        for shard, places in counts.by_shard(rows[:n], hashes)
+        number * stride: pack(rows.take(places[arrays.hash_order(first_words[places])], axis=1))
+        for number, places in arrays.places_by_value(shards // stride)
     }
 
 
+def _sent(counts: NgramCounts, n: int, rows: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """The first deal of the columns of ``rows``, whose first ``n`` lines are n-grams."""
+    return _as_rows(_dealt(rows, counts.shards_of(rows[:n], hashes), counts.strides()[0]))
+
+
+def _dealt_again(
+    counts: NgramCounts, n: int, batches: Iterable[pa.RecordBatch], stride: int
+) -> Iterator[dict[int, bytes]]:
+    """Add up a bounded number of received n-grams at a time, and deal them more finely."""
+    blocks = (unpack(block.as_py()) for batch in batches for block in batch["block"].drop_null())
+    for first in blocks:
+        held, n_held = [first], first.shape[1]
+        while n_held < _GRAMS_AT_ONCE and (more := next(blocks, None)) is not None:
+            held.append(more)
+            n_held += more.shape[1]
+        hashes, rows = _summed(np.hstack(held), n)
+        yield _dealt(rows, counts.shards_of(rows[:n], hashes), stride)
+
+
 def _as_rows(blocks: dict[int, bytes], summary: list[int] | None = None) -> pa.RecordBatch:
     return pa.record_batch(
         {
@@ -198,12 +265,23 @@ def _as_rows(blocks: dict[int, bytes], summary: list[int] | None = None) -> pa.R
     )
 
 
-def _reduce_shard(
+def _reduce_group(
     counts: NgramCounts, n: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Cut one group's blocks into its shards, which stay compressed until it is their turn."""
+    first_batch, by_shard = next(batches), defaultdict(list)
+    first_shard = first_batch["shard"][0].as_py()
+    for dealt in _dealt_again(counts, n, chain([first_batch], batches), stride=1):
+        for shard, block in dealt.items():
+            by_shard[shard].append(block)
+    for shard in range(first_shard, min(first_shard + counts.group_shards, counts.n_shards)):
+        yield from _reduce_shard(counts, n, shard, by_shard.pop(shard, []))
+
+
+def _reduce_shard(
+    counts: NgramCounts, n: int, shard: int, blocks: list[bytes]
 ) -> Iterator[pa.RecordBatch]:
     """Add up and store one shard of order ``n``; emit its summary and the lower order's blocks."""
-    received = pa.Table.from_batches(batches)
-    shard, blocks = received["shard"][0].as_py(), received["block"].to_pylist()
     is_highest = n == counts.tokens.order
     if not is_highest:
         with open_file(counts.endings_path(n, shard)) as file:
@@ -211,7 +289,7 @@ def _reduce_shard(
     nothing = np.zeros((n + (1 if is_highest else len(MEASURES)), 0), np.uint64)
     hashes, rows = _summed(np.hstack([nothing, *map(unpack, filter(None, blocks))]), n)
     grams, values = rows[:n], rows[n:]
-    n_bytes = write_hash_array(counts.path(n, shard), hashes, values)
+    n_bytes = write_hash_array(counts.path(n, shard), hashes - hashes % GROUP_SHARDS, values)
 
     occurrences, count = values[0], values[0 if is_highest else 1]
     of_counts = np.bincount(np.minimum(count, 5).view(np.int64), minlength=6)
@@ -219,11 +297,13 @@ def _reduce_shard(
     yield _as_rows({shard: None}, [*map(int, summary)])
     if n > 1:
         n_continuations = count if is_highest else values[2] - values[3]
-        endings = _dealt(counts, n - 1, *_of_endings(grams, occurrences, count, n_continuations))
+        endings, hashes = _of_endings(grams, occurrences, count, n_continuations)
+        shards = counts.shards_of(endings[: n - 1], hashes)
+        staying, leaving = np.flatnonzero(shards == shard), np.flatnonzero(shards != shard)
         with new_file(counts.endings_path(n - 1, shard)) as file:
-            file.write(endings.pop(shard, b""))
-        yield _as_rows(endings)
-        yield _as_rows(_dealt(counts, n - 1, *_of_contexts(grams, count)))
+            file.write(_dealt(endings.take(staying, axis=1), shards[staying], 1).get(shard, b""))
+        yield _sent(counts, n - 1, endings.take(leaving, axis=1), hashes[leaving])
+        yield _sent(counts, n - 1, *_of_contexts(grams, count))
 
 
 def _of_endings(

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from math import log10
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra import numpy as numpy_st
+from pyarrow import fs
 
+from chalkline.llm.arrays import IntMap
 from chalkline.llm.hash_arrays import HashArray, write_hash_array
-from chalkline.llm.kneser_ney import fit_language_model, score_texts
-from chalkline.llm.ngram_counts import pack, unpack
+from chalkline.llm.kneser_ney import LanguageModel, fit_language_model, score_texts
+from chalkline.llm.ngram_counts import NgramCounts, Tokens, count_ngrams, pack, unpack
+from chalkline.sources import task_files
 from tests.llm.corpus import assert_rows_kept, by_id, documents, prose
 
 COLUMNS = ("n_tokens", "n_known", "base_score", "score")
@@ -102,15 +107,43 @@ def test_scores_equal_the_textbook_on_seen_and_unseen_texts(spark, texts, order)
     assert_scores(scored, Textbook(texts[:120], order), dict(enumerate(texts)))
 
 
-def test_odd_rows_score_alike_by_mapping_and_by_messages(odd_docs, no_docs):
+def test_relayed_counts_give_the_same_scores_from_a_remote_store(spark, texts, output, monkeypatch):
+    counts = count_ngrams(documents(spark, texts), output, 3, 120, listed_words=90, max_fan_out=3)
+    assert len(counts.strides()) == 3 and counts.group_shards == 2
+    textbook = Textbook(texts, 3)
+    scored = score_texts(documents(spark, texts), LanguageModel(counts), n_waves=1)
+    assert_scores(scored, textbook, dict(enumerate(texts)))
+
+    class Store:
+        """Stands in for an object store, whose files can be fetched but not mapped in place."""
+
+        @staticmethod
+        def from_uri(uri: str) -> tuple[fs.FileSystem, str]:
+            return fs.LocalFileSystem(), uri.replace("s3://models", output)
+
+    monkeypatch.setattr(task_files.fs, "FileSystem", Store)
+    model = LanguageModel(replace(counts, folder="s3a://models"))
+    tape = counts.tokens.tape(pa.array(texts))
+    answers = pa.concat_batches(list(model.answers(model.questions(0, tape))))
+    scores = model.score(pa.array(range(len(texts))), tape, answers)["score"].to_pylist()
+    assert scores == pytest.approx([textbook.scores(text)[-1] for text in texts])
+
+
+@pytest.mark.parametrize("n_shards", [100, 100_000, 30_000_000])
+def test_a_piece_is_dealt_into_few_blocks_however_many_shards_there_are(n_shards):
+    counts = NgramCounts(Tokens(IntMap(), 3), "", n_shards, last_common=2**64 - 1)
+    blocks = counts.counted_piece(pa.array([prose(Random(1), 50_000)]))["block"].to_pylist()
+    assert len(blocks) <= 512 and sum(unpack(block)[-1].sum() for block in blocks) == 50_001
+
+
+def test_odd_rows_and_no_rows_are_scored(odd_docs, no_docs):
     model = fit_language_model(odd_docs, tokens_per_shard=12_000)
     textbook = Textbook([row.text for row in odd_docs.collect()], 3)
     assert model.n_tokens == textbook.words.total()
-    for max_mapped_bytes in (1 << 30, 0):
-        scored = score_texts(odd_docs, model, max_mapped_bytes)
-        assert_rows_kept(scored, odd_docs)
-        assert_scores(scored, textbook, by_id(odd_docs, "text"))
-        assert score_texts(no_docs, model, max_mapped_bytes).collect() == []
+    scored = score_texts(odd_docs, model)
+    assert_rows_kept(scored, odd_docs)
+    assert_scores(scored, textbook, by_id(odd_docs, "text"))
+    assert score_texts(no_docs, model).collect() == []
 
 
 def test_a_model_of_no_documents_knows_no_word(odd_docs, no_docs):
