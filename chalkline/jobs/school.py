@@ -95,8 +95,12 @@ def published_report(
 
 
 def manifest_table(spark: SparkSession, output: str) -> StoredTable:
-    """What is published: a row for each section and report, with the edition that holds it."""
-    return StoredTable(spark, f"{output}/manifest", ["section_id", "report_kind"])
+    """What is published: a row for each section and report, with the edition that holds it.
+
+    Neighbouring sections share a bucket, so a wave rewrites only its own stretch of the manifest.
+    """
+    key = ["section_id", "report_kind"]
+    return StoredTable(spark, f"{output}/manifest", key, bucket_by="section_id DIV 4096")
 
 
 def wave_conditions(sections: DataFrame, sections_per_wave: int | None) -> list[str]:

@@ -25,11 +25,16 @@ def definitions() -> dict[str, str]:
 
 def plain_sql(name: str) -> str:
     """One self-contained statement for the named result, over the input tables."""
+    return with_definitions(f"SELECT * FROM {name}")
+
+
+def with_definitions(query: str) -> str:
+    """A query that selects from named results, as one statement over the input tables."""
     texts = definitions()
-    needs, pending = {}, [name]
+    needs, pending = {}, sorted(texts.keys() & _SOURCES.findall(query))
     while pending:
         result = pending.pop()
         needs[result] = sorted(texts.keys() & _SOURCES.findall(texts[result]))
         pending += [source for source in needs[result] if source not in needs]
     steps = [f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(needs).static_order()]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{query})"

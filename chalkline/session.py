@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.chalkline.maxGroupRows"
 JOIN_SALTS = "spark.chalkline.joinSalts"
 STORAGE_BUCKETS = "spark.chalkline.storageBuckets"
+BUCKET_BYTES = "spark.chalkline.bucketBytes"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -51,10 +52,15 @@ def join_salts(spark: SparkSession) -> int:
 
 
 def storage_buckets(spark: SparkSession) -> int:
-    """Over how many folders a stored table spreads its lookup key; by default one per core."""
+    """With how many buckets a stored table starts; by default one per core."""
     return int(spark.conf.get(STORAGE_BUCKETS, None) or spark.sparkContext.defaultParallelism)
 
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """The size of a stored table's buckets; a table gets more of them at twice that."""
+    return int(spark.conf.get(BUCKET_BYTES, str(32 << 20)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions; where nobody has set it, one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -1,67 +1,51 @@
-"""Keyed result tables on plain Parquet that are replaced or updated without ever being half there.
+"""Result tables on plain Parquet that are replaced or updated without ever being half there.
 
-Spark alone has no ``MERGE`` for files, and overwriting a folder loses the old table before the new
-one exists. So every write goes to a folder of its own and counts once a commit file lists it::
-
-    <table>/data/<id>/...            Parquet files of one write
-    <table>/commits/0000000002.json  the writes that make up version 2: a table, then its changes
-
-Nothing is ever removed; ``unused_folders`` lists what a retention job may clear. A table takes one
-writer at a time.
+Spark has no ``MERGE`` for files, so an update is copy-on-write: a join of the changes with the
+buckets that they touch writes those buckets anew, and one marker then names the folder of every
+bucket. Reading is a plain scan of these folders. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import math
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from functools import cache
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chalkline.functions.sql import literal, named, one_of
+from chalkline.functions.sql import literal
 from chalkline.operators.joins import join_hot_salted
-from chalkline.operators.rows import first_per_key, stack
-from chalkline.session import storage_buckets
-from chalkline.sources.workspace import Files
+from chalkline.session import bucket_bytes, storage_buckets
+from chalkline.sources.editions import Publication, new_edition
+from chalkline.sources.workspace import Files, materialize
 
-BUCKET_BYTES = 64 << 20
+# This bounds the marker, and the list of touched buckets that an update collects.
+MAX_BUCKETS = 1 << 16
 
 _LOGGER = logging.getLogger(__name__)
-
-# Given into how many buckets a write was cut, a condition on ``_bucket`` for those worth reading.
-_Pruning = Callable[[int], str]
+_WHOLE_TABLE = ""
 
 
 @dataclass(frozen=True)
-class _Write:
-    folder: str
-    schema: dict[str, Any]
-    n_buckets: int | None
-    n_bytes: int
-
+class _Contents:
+    """``buckets`` has, by the name of its folder, the edition and rough size of each with rows."""
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    writes: tuple[_Write, ...] = ()
-    layout: dict[str, Any] | None = None
-    bookmark: str | None = None
+    schema: dict[str, Any]
+    n_buckets: int
+    buckets: dict[str, tuple[str, int]]
 
 
 class StoredTable:
     """A table with one row per ``key``. The key's columns must not be null.
 
-    ``bucket_by`` names columns of the key by which ``lookup`` and ``read_within`` should find rows
-    without reading the rest. Their hash picks one of a number of folders that grows with the table,
-    because a folder per value would mean millions of tiny files. Beyond ``max_deltas`` updates the
-    latest writes are merged, which bounds a read's work. An older write takes part only if it is
-    not much larger than they are, so a row is rewritten a logarithmic number of times.
+    ``bucket_by`` has expressions over the key's columns. Rows that agree in them share a folder,
+    which is the least that ``lookup`` reads and that an update rewrites; without them that is the
+    whole table. Their hash picks the folder, because one per value would mean millions of tiny
+    files. ``partition_by`` names columns with few values that subdivide each folder.
     """
 
     def __init__(
@@ -70,26 +54,23 @@ class StoredTable:
         path: str,
         key: Sequence[str],
         *,
-        partition_by: Sequence[str] = (),
         bucket_by: str | Sequence[str] = (),
-        max_deltas: int = 16,
+        partition_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._partition_by = list(partition_by)
         self._bucket_by = [bucket_by] if isinstance(bucket_by, str) else list(bucket_by)
-        self._max_deltas = max_deltas
-        self._log = Files(spark, f"{path}/commits")
+        self._partition_by = list(partition_by)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
         """An existing table, with the key and the layout that it was written with."""
-        return cls(spark, path, **cls(spark, path, key=())._finished().layout)
+        return cls(spark, path, **_marker(spark, path)["layout"])
 
     def version(self) -> int:
-        """The number of the last commit; 0 before the first."""
-        return self._log.count_numbered(_commit_name)
+        """How often the table has been written."""
+        return Publication(self.spark, self.path).number
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -97,152 +78,164 @@ class StoredTable:
 
     def bookmark(self) -> str | None:
         """The note that the last write left about how far its job had come."""
-        return self._latest().bookmark
+        return (Publication(self.spark, self.path).marker or {}).get("bookmark")
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
-        return self._rows(self._finished().writes)
+        return self._scan(self._contents())
+
+    def read_stream(self) -> DataFrame:
+        """The rows of a table without buckets as the start of a stream, which reads them once."""
+        contents = self._contents()
+        edition, _ = contents.buckets[_WHOLE_TABLE]
+        reader = self.spark.readStream.schema(StructType.fromJson(contents.schema))
+        return reader.parquet(f"{self.path}/{edition}")
 
     def read_within(self, scope: DataFrame) -> DataFrame:
-        """The rows that match a row of ``scope``, whose columns are some of the key's.
+        """The rows that match a row of ``scope``, read from just the buckets that it touches.
 
-        If they include ``bucket_by``, only the buckets that the scope touches are opened.
+        A scope has some of the key's columns, among them all that ``bucket_by`` needs.
         """
-
-        @cache
-        def touched(n_buckets: int) -> str:
-            buckets = scope.selectExpr(_bucket_of(self._bucket_by, n_buckets)).distinct()
-            return one_of("_bucket", sorted(bucket for (bucket,) in buckets.collect()))
-
-        can_prune = set(self._bucket_by) <= set(scope.columns)
-        rows = self._rows(self._finished().writes, touched if can_prune else None)
-        rest_of_key = ", ".join(column for column in self.key if column not in scope.columns)
-        if not rest_of_key:
-            return rows.join(scope, self.key, "left_semi")
-        return join_hot_salted(rows, scope, scope.columns, spread_by=rest_of_key, how="left_semi")
+        contents = self._contents()
+        return self._match(self._scan(contents, self._touched(contents, scope)), scope, "left_semi")
 
     def lookup(self, *values: int | str) -> DataFrame:
-        """The rows whose ``bucket_by`` columns have these values, read from their one bucket."""
+        """The rows in which ``bucket_by`` has these values, read from their one bucket."""
         if not values or len(values) != len(self._bucket_by):
             raise ValueError(f"{self.path} can be looked up by {self._bucket_by} only")
-        constants = [literal(value) for value in values]
-        writes = self._finished().writes
-        rows = self._rows(writes, lambda n_buckets: f"_bucket = {_bucket_of(constants, n_buckets)}")
+        contents, constants = self._contents(), [literal(value) for value in values]
+        (bucket,) = self.spark.sql(f"SELECT {_bucket_of(constants, contents.n_buckets)}").first()
+        rows = self._scan(contents, [f"_bucket={bucket}"])
         return rows.where(" AND ".join(map("{} = {}".format, self._bucket_by, constants)))
 
     def replace(self, rows: DataFrame, *, bookmark: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._rows(self._commit(self._latest(), 0, rows, bookmark).writes)
+        current = Publication(self.spark, self.path)
+        earlier = current.marker["contents"]["n_buckets"] if current.marker else 0
+        written = self._write(rows, max(earlier, storage_buckets(self.spark)))
+        return self._scan(self._publish(current, written, bookmark))
 
     def upsert(
         self, rows: DataFrame, *, delete_flag: str | None = None, bookmark: str | None = None
     ) -> DataFrame:
         """Insert or update ``rows`` by key, but delete those whose ``delete_flag`` column is true.
 
-        Only these rows are written, and repeating the call changes nothing. Returns them as
-        stored, so that a caller can go on with them without computing them again.
+        Repeating the call changes nothing. The rows are computed once. Returns those that are not
+        deleted from shared storage, so that a caller can go on with them.
         """
-        if delete_flag is None:
-            return self._add_delta(rows.selectExpr("*", "false AS _deleted"), bookmark)
-        flagged = rows.selectExpr("*", f"{delete_flag} IS TRUE AS _deleted")
-        return self._add_delta(flagged.drop(delete_flag), bookmark)
-
-    def replace_within(self, scope: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` all that the table holds within ``scope``, deleting the rest there."""
-        changes = rows.selectExpr("*", "false AS _deleted")
-        if self.exists():
-            outdated = self.read_within(scope).selectExpr(*self.key, "true AS _deleted")
-            both = changes.unionByName(outdated, allowMissingColumns=True)
-            changes = first_per_key(both, self.key, ["_deleted"])
-        self._add_delta(changes, None)
+
+        def staying(changes: DataFrame) -> DataFrame:
+            if delete_flag is None:
+                return changes
+            return changes.where(f"{delete_flag} IS NOT TRUE").drop(delete_flag)
+
+        if not self.exists():
+            return self.replace(staying(rows), bookmark=bookmark)
+        rows = materialize(rows)
+        self.replace_within(rows.select(*self.key), staying(rows), bookmark=bookmark)
+        return staying(rows)
+
+    def replace_within(
+        self, scope: DataFrame, rows: DataFrame, *, bookmark: str | None = None
+    ) -> None:
+        """Make ``rows``, which must lie within ``scope``, all that the table holds there."""
+        current = Publication(self.spark, self.path)
+        if current.marker is None:
+            self.replace(rows, bookmark=bookmark)
+            return
+        contents = _Contents(**current.marker["contents"])
+        if touched := self._touched(contents, scope):
+            others = {name: at for name, at in contents.buckets.items() if name not in touched}
+            unchanged = self._match(self._scan(contents, touched), scope, "left_anti")
+            written = self._write(unchanged.unionByName(rows), contents.n_buckets)
+            if not written.buckets.keys() <= touched:
+                raise ValueError(f"some rows for {self.path} lie outside their scope")
+            contents = replace(written, buckets=others | written.buckets)
+        if touched or bookmark != current.marker["bookmark"]:
+            self._publish(current, contents, bookmark)
 
     def unused_folders(self) -> list[str]:
-        """Data folders of superseded or unfinished writes, which new reads do not need."""
-        live = {write.folder for write in self._latest().writes}
-        written = Files(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{folder}" for folder in written if folder not in live]
-
-    def _rows(self, writes: Sequence[_Write], pruning: _Pruning | None = None) -> DataFrame:
-        base = _without_bookkeeping(self._scan(writes[0], pruning))
-        if len(writes) == 1:
-            return base
-        changes = stack(self._scan(write, pruning) for write in writes[1:])
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        if len(writes) > 2:
-            changes = first_per_key(changes, self.key, ["_version DESC"])
-        return untouched.unionByName(_without_bookkeeping(changes)).selectExpr(*base.columns)
-
-    def _scan(self, write: _Write, pruning: _Pruning | None = None) -> DataFrame:
-        schema = StructType.fromJson(write.schema)
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/data/{write.folder}")
-        if pruning and write.n_buckets:
-            rows = rows.where(pruning(write.n_buckets))
-        return rows.selectExpr(*schema.names).drop("_bucket")
-
-    def _add_delta(self, changes: DataFrame, bookmark: str | None) -> DataFrame:
-        before = self._latest()
-        changes = changes.selectExpr("*", f"{before.number + 1}L AS _version")
-        version = self._commit(before, len(before.writes), changes, bookmark)
-        if len(version.writes) > self._max_deltas:
-            self._merge_latest(version)
-        return self._scan(version.writes[-1]).drop("_deleted", "_version")
-
-    def _merge_latest(self, version: _Version) -> None:
-        sizes, n_kept = [write.n_bytes for write in version.writes], max(len(version.writes) - 2, 0)
-        while n_kept and sizes[n_kept - 1] <= 2 * sum(sizes[n_kept:]):
-            n_kept -= 1
-        if n_kept:
-            changes = stack(map(self._scan, version.writes[n_kept:]))
-            merged = first_per_key(changes, self.key, ["_version DESC"])
+        """Folders of superseded or unfinished writes, which a retention job may clear."""
+        in_use = {(edition, name) for name, (edition, _) in self._contents().buckets.items()}
+        editions_in_use, unused = {edition for edition, _ in in_use}, []
+        for name in Files(self.spark, f"{self.path}/editions").names():
+            if (edition := f"editions/{name}") in editions_in_use:
+                superseded = (b for b in self._buckets_in(edition) if (edition, b) not in in_use)
+                unused += [f"{self.path}/{edition}/{bucket}" for bucket in superseded]
+            else:
+                unused.append(f"{self.path}/{edition}")
+        return unused
+
+    def _contents(self) -> _Contents:
+        return _Contents(**_marker(self.spark, self.path)["contents"])
+
+    def _scan(self, contents: _Contents, only: Collection[str] | None = None) -> DataFrame:
+        folders = [
+            f"{self.path}/{edition}/{name}"
+            for name, (edition, _) in contents.buckets.items()
+            if only is None or name in only
+        ]
+        schema = StructType.fromJson(contents.schema)
+        # Without this option Spark refuses partition folders under more than one parent.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*folders).selectExpr(*schema.names)
+
+    def _touched(self, contents: _Contents, scope: DataFrame) -> set[str]:
+        if not self._bucket_by:
+            return {_WHOLE_TABLE}
+        buckets = scope.selectExpr(_bucket_of(self._bucket_by, contents.n_buckets)).distinct()
+        return {f"_bucket={bucket}" for (bucket,) in buckets.collect()}
+
+    def _match(self, rows: DataFrame, scope: DataFrame, how: str) -> DataFrame:
+        if rest_of_key := ", ".join(name for name in self.key if name not in scope.columns):
+            matched = join_hot_salted(rows, scope, scope.columns, spread_by=rest_of_key, how=how)
         else:
-            merged = self._rows(version.writes)
-        self._commit(version, n_kept, merged, version.bookmark)
-
-    def _commit(
-        self, before: _Version, n_kept: int, rows: DataFrame, bookmark: str | None
-    ) -> _Version:
-        """Write ``rows`` in place of all but the first ``n_kept`` writes."""
-        folders, n_buckets = self._partition_by, None
+            matched = rows.join(scope, self.key, how)
+        return matched.selectExpr(*rows.columns)
+
+    def _write(self, rows: DataFrame, n_buckets: int) -> _Contents:
+        schema, folders, edition = rows.schema.jsonValue(), self._partition_by, new_edition()
         if self._bucket_by:
-            replaced_bytes = sum(write.n_bytes for write in before.writes[n_kept:])
-            n_buckets = max(storage_buckets(self.spark), math.ceil(replaced_bytes / BUCKET_BYTES))
-            folders = [*folders, "_bucket"]
-            rows = rows.selectExpr("*", *named(_bucket=_bucket_of(self._bucket_by, n_buckets)))
-            rows = rows.hint("rebalance", 4 * n_buckets, "_bucket")
-            rows = rows.sortWithinPartitions(*folders, *self._bucket_by)
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=folders or None)
-
-        n_bytes = Files(self.spark, f"{self.path}/data/{folder}").n_bytes()
-        write = _Write(folder, rows.schema.jsonValue(), n_buckets, n_bytes)
-        layout = {"key": self.key, "partition_by": self._partition_by, "bucket_by": self._bucket_by}
-        version = _Version(before.number + 1, (*before.writes[:n_kept], write), layout, bookmark)
-        self._log.create(_commit_name(version.number), json.dumps(asdict(version)))
-        _LOGGER.info("stored %s (version %d)", self.path, version.number)
-        return version
-
-    def _latest(self) -> _Version:
-        if not (number := self.version()):
-            return _Version()
-        fields = json.loads(self._log.read(_commit_name(number)))
-        return _Version(**fields | {"writes": tuple(_Write(**write) for write in fields["writes"])})
-
-    def _finished(self) -> _Version:
-        if not (version := self._latest()).writes:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        return version
-
-
-def _commit_name(number: int) -> str:
-    return f"{number:010d}.json"
+            folders = ["_bucket", *folders]
+            rows = (
+                rows.selectExpr("*", f"{_bucket_of(self._bucket_by, n_buckets)} AS _bucket")
+                .hint("rebalance", 4 * n_buckets, "_bucket")
+                .sortWithinPartitions(*folders, *map(F.expr, self._bucket_by))
+            )
+        rows.write.parquet(f"{self.path}/{edition}", partitionBy=folders or None)
+        names = self._buckets_in(edition)
+        size = Files(self.spark, f"{self.path}/{edition}").n_bytes() // max(len(names), 1)
+        return _Contents(schema, n_buckets, dict.fromkeys(names, (edition, size)))
+
+    def _buckets_in(self, edition: str) -> list[str]:
+        if not self._bucket_by:
+            return [_WHOLE_TABLE]
+        names = Files(self.spark, f"{self.path}/{edition}").names()
+        return [name for name in names if name.startswith("_bucket=")]
+
+    def _publish(self, current: Publication, table: _Contents, bookmark: str | None) -> _Contents:
+        """A table that has outgrown its buckets gets more first, so that updates stay small."""
+        n_bytes = sum(size for _, size in table.buckets.values())
+        needed = min(math.ceil(n_bytes / bucket_bytes(self.spark)), MAX_BUCKETS)
+        if self._bucket_by and needed >= 2 * table.n_buckets:
+            table = self._write(self._scan(table), needed)
+        layout = {"key": self.key, "bucket_by": self._bucket_by, "partition_by": self._partition_by}
+        current.supersede({"layout": layout, "contents": asdict(table), "bookmark": bookmark})
+        _LOGGER.info("stored %s (version %d)", self.path, current.number)
+        return table
+
+
+def arrival_table(spark: SparkSession, path: str, id_column: str) -> StoredTable:
+    """A table keyed by an id that follows arrival, so that new rows touch only its last buckets."""
+    return StoredTable(spark, path, [id_column], bucket_by=f"{id_column} DIV {1 << 20}")
+
+
+def _marker(spark: SparkSession, path: str) -> dict[str, Any]:
+    if (marker := Publication(spark, path).marker) is None:
+        raise FileNotFoundError(f"no finished table at {path}")
+    return marker
 
 
 def _bucket_of(values: Sequence[str], n_buckets: int) -> str:
     """Values are hashed as text, so that it does not matter how wide an integer they come as."""
     return f"pmod(hash({', '.join(f'STRING({value})' for value in values)}), {n_buckets})"
-
-
-def _without_bookkeeping(rows: DataFrame) -> DataFrame:
-    if "_deleted" in rows.columns:
-        rows = rows.where("NOT _deleted")
-    return rows.drop("_deleted", "_version")

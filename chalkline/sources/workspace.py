@@ -5,8 +5,6 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,16 +74,10 @@ class Files:
         """Whether the folder has a file or folder of this name."""
         return self._system.exists(self._path(self._root, name))
 
-    def count_numbered(self, name_of: Callable[[int], str]) -> int:
-        """How many files there are of a series numbered from 1 without gaps, found by bisection."""
-
-        def is_missing(number: int) -> bool:
-            return not self.has(name_of(number))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+    def last(self, pattern: str) -> str | None:
+        """Of the names that match a glob pattern, the one that sorts last; None without any."""
+        matches = self._system.globStatus(self._path(self._root, pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def n_bytes(self) -> int:
         """The size of everything in the folder."""

@@ -1,13 +1,17 @@
-"""Stored tables: updates by key, and what a reader sees when a write fails."""
+"""Stored tables: updates by key, what they rewrite, and what a reader sees when a write fails."""
 
 from __future__ import annotations
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
 
+from chalkline.session import BUCKET_BYTES
+from chalkline.sources.editions import Publication
 from chalkline.sources.store import StoredTable
+from tests.support.crashes import crash_before_publishing
 from tests.support.tables import typed_frame
 
 
@@ -18,13 +22,21 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, output):
-    return StoredTable(spark, output, ["shelf", "item"], bucket_by="shelf", max_deltas=3)
+    return StoredTable(spark, output, ["shelf", "item"], bucket_by="shelf")
 
 
 def content(table: StoredTable) -> list[tuple]:
     return sorted(table.read().collect())
 
 
+def folders_of(rows) -> set[str]:
+    return {str(Path(file.removeprefix("file://")).parent) for file in rows.inputFiles()}
+
+
+def shelves(spark, n_shelves: int):
+    return spark.range(n_shelves).selectExpr("id shelf", "md5(STRING(id)) item", "1 stock")
+
+
 def test_a_table_that_was_never_written_cannot_be_read(table):
     assert not table.exists()
     assert table.bookmark() is None
@@ -32,18 +44,49 @@ def test_a_table_that_was_never_written_cannot_be_read(table):
         table.read()
 
 
-def test_upserts_insert_update_and_delete_before_and_after_compaction(table, rows):
+@pytest.mark.parametrize("bucket_by", ["shelf", "shelf DIV 2", ()])
+def test_upserts_insert_update_and_delete(spark, output, rows, bucket_by):
+    table = StoredTable(spark, output, ["shelf", "item"], bucket_by=bucket_by)
     table.replace(rows((1, "a", 1), (1, "b", 1), (2, "a", 1)))
     for changes in ([(1, "a", 2), (1, "b", 0), (3, "c", None)], [(1, "a", 3), (9, "absent", 0)]):
         table.upsert(rows(*changes).selectExpr("*", "stock = 0 AS is_out"), delete_flag="is_out")
     assert content(table) == [(1, "a", 3), (2, "a", 1), (3, "c", None)]
-    assert table.lookup(1).collect() == [(1, "a", 3)]
-    assert table.unused_folders() == []
 
     table.upsert(rows((1, "b", 4)), bookmark="third update")
     assert content(table) == [(1, "a", 3), (1, "b", 4), (2, "a", 1), (3, "c", None)]
-    assert table.bookmark() == "third update"
-    assert len(table.unused_folders()) == 4
+    assert StoredTable.open(spark, output).bookmark() == "third update"
+
+
+def test_any_series_of_upserts_equals_a_dictionary_and_reads_as_one_scan(table, rows, capsys):
+    random, expected = Random(3), {}
+    for _ in range(6):
+        changes = {(random.randrange(6), random.choice("ab")): random.randrange(3) for _ in "12345"}
+        flagged = rows(*((*key, n) for key, n in changes.items())).selectExpr("*", "stock = 0 out")
+        table.upsert(flagged, delete_flag="out")
+        expected = {key: stock for key, stock in (expected | changes).items() if stock}
+        assert content(table) == sorted((*key, stock) for key, stock in expected.items())
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+
+
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, table, rows):
+    before = folders_of(table.replace(shelves(spark, 100)))
+    (touched,) = folders_of(table.lookup(7))
+    table.upsert(rows((7, "new", 5)))
+    after = folders_of(table.read())
+    assert len(before) == len(after) == 3 and before - after == {touched}
+    assert table.unused_folders() == [touched]
+    assert table.read().count() == 101
+
+
+def test_an_empty_upsert_writes_nothing_but_a_new_bookmark(table, rows, output):
+    table.replace(rows((1, "a", 1)))
+    files = set(Path(output).rglob("*"))
+    table.upsert(rows())
+    assert set(Path(output).rglob("*")) == files
+    table.upsert(rows(), bookmark="later")
+    assert (table.bookmark(), content(table)) == ("later", [(1, "a", 1)])
 
 
 def test_replacing_within_a_scope_leaves_the_rest_alone(table, rows):
@@ -51,14 +94,36 @@ def test_replacing_within_a_scope_leaves_the_rest_alone(table, rows):
     scope = rows((1, "", 0), (3, "", 0)).select("shelf")
     table.replace_within(scope, rows((1, "b", 2), (1, "c", 2)))
     assert content(table) == [(1, "b", 2), (1, "c", 2), (2, "a", 1)]
+    table.replace_within(table.read().select("shelf"), rows())
+    assert content(table) == table.lookup(1).collect() == []
+
+
+def test_rows_outside_their_scope_displace_no_bucket(spark, table, rows):
+    table.replace(shelves(spark, 30))
+    with pytest.raises(ValueError, match="outside their scope"):
+        table.replace_within(rows((1, "", 0)).select("shelf"), shelves(spark, 9))
+    assert table.read().count() == 30
 
 
-def test_a_failed_write_is_never_seen(spark, table, rows):
+def test_a_failed_or_unpublished_write_is_never_seen(spark, table, rows):
     table.replace(rows((1, "a", 1)))
     stock = "IF(id = 7, raise_error('lost'), 1) AS stock"
+    failing = spark.range(8).selectExpr("id AS shelf", "'b' AS item", stock)
     with pytest.raises(PySparkException, match="lost"):
-        table.upsert(spark.range(8).selectExpr("id AS shelf", "'b' AS item", stock))
+        table.replace_within(failing.select("shelf"), failing)
+    with crash_before_publishing():
+        table.upsert(rows((1, "a", 2)))
     assert content(table) == [(1, "a", 1)]
+    table.upsert(rows((1, "a", 2)))
+    assert content(table) == [(1, "a", 2)]
+
+
+def test_of_two_writers_the_later_one_fails(spark, output):
+    first, second = Publication(spark, output), Publication(spark, output)
+    first.supersede({"by": "first"})
+    with pytest.raises(FileExistsError):
+        second.supersede({"by": "second"})
+    assert Publication(spark, output).marker == {"by": "first"}
 
 
 def test_replacing_removes_no_file_and_disturbs_no_reader(table, rows, output):
@@ -70,20 +135,29 @@ def test_replacing_removes_no_file_and_disturbs_no_reader(table, rows, output):
     assert files <= set(Path(output).rglob("*"))
 
 
-def test_a_lookup_opens_one_folder(spark, table, capsys):
+def test_a_lookup_and_a_scope_open_only_their_folder(spark, table, rows):
     table.replace(spark.range(-20, 20).selectExpr("id AS shelf", "'a' AS item", "1 AS stock"))
-    found = table.lookup(-7)
-    assert found.collect() == [(-7, "a", 1)]
+    for found in (table.lookup(-7), table.read_within(rows((-7, "", 0)).select("shelf"))):
+        assert found.collect() == [(-7, "a", 1)]
+        assert len(folders_of(found)) == 1
+
+
+def test_partition_folders_are_pruned_across_writes(spark, output, rows, capsys):
+    table = StoredTable(spark, output, ["shelf", "item"], bucket_by="shelf", partition_by=["stock"])
+    table.replace(shelves(spark, 30))
+    table.upsert(rows((7, "new", 5)))
+    found = table.read().where("stock = 5")
+    assert found.collect() == [(7, "new", 5)]
     found.explain("formatted")
-    assert "PartitionFilters: [isnotnull(_bucket" in capsys.readouterr().out
-
-
-def test_small_updates_are_merged_without_rewriting_a_large_table(spark, table, rows):
-    table.replace(spark.range(20_000).selectExpr("id shelf", "md5(STRING(id)) item", "1 stock"))
-    large, first_item = set(table.read().inputFiles()), table.lookup(0).first().item
-    table.upsert(rows((0, first_item, 0)).selectExpr("*", "true AS is_out"), delete_flag="is_out")
-    for stock in range(6):
-        table.upsert(rows((0, "new", stock)))
-    assert large < set(table.read().inputFiles()) and table.unused_folders()
-    assert table.lookup(0).collect() == [(0, "new", 5)]
-    assert table.read().count() == 20_000
+    assert "PartitionFilters: [isnotnull(stock" in capsys.readouterr().out
+
+
+def test_a_growing_table_gets_more_buckets_from_its_first_write_on(spark, output):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES, 30_000)
+    table = StoredTable(session, output, ["shelf", "item"], bucket_by="shelf")
+    for n_shelves in (6_000, 18_000):
+        table.upsert(shelves(session, n_shelves))
+        files = [Path(file.removeprefix("file://")) for file in table.read().inputFiles()]
+        assert max(file.stat().st_size for file in files) < 60_000
+        assert (table.read().count(), table.lookup(5_999).count()) == (n_shelves, 1)

@@ -13,13 +13,18 @@ from chalkline.plans.sql import plain_sql
 from chalkline.sources.store import StoredTable
 
 
-def expected_table(folder: str, name: str) -> pa.Table:
-    """What the plain SQL of the given name returns over a data folder."""
+def sql_result(folder: str, statement: str) -> pa.Table:
+    """What DuckDB returns for a statement over a data folder."""
     with duckdb.connect() as database:
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
-        return database.sql(plain_sql(name)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
+
+
+def expected_table(folder: str, name: str) -> pa.Table:
+    """What the plain SQL of the given name returns over a data folder."""
+    return sql_result(folder, plain_sql(name))
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, folder: str, name: str) -> None:

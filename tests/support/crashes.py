@@ -8,6 +8,7 @@ from itertools import count
 
 import pytest
 
+from chalkline.sources.editions import Publication
 from chalkline.sources.store import StoredTable
 
 
@@ -26,3 +27,15 @@ def crash(method: str, table: str, *, call_no: int = 1, after_writing: bool) ->
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(StoredTable, method, failing)
         yield
+
+
+@contextmanager
+def crash_before_publishing() -> Iterator[None]:
+    """Expect the enclosed job to fail once it has written its files, but not yet their marker."""
+
+    def failing(*arguments):
+        raise OSError("simulated crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(Publication, "supersede", failing)
+        yield
