@@ -5,6 +5,8 @@ Only signs are known, so pushes in both directions make an effect ambiguous what
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chalkline.functions.calendar import month_number
@@ -12,7 +14,6 @@ from chalkline.functions.sql import first_label, literal, measures, named, recod
 from chalkline.markets import observations
 from chalkline.markets.observations import IS_VALID_REPORT, MONTH
 from chalkline.operators import ordered
-from chalkline.operators.rows import stack
 
 # Which way each curve shifts (1 is right) when a driver rises. A good's own price shifts neither.
 DEMAND_SHIFTS = {
@@ -113,27 +114,32 @@ def prediction_record(shocks: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def timeline(shocks: DataFrame, reports: DataFrame) -> DataFrame:
-    """Dated events and valid reports as entries of their market's month, for ``first_reports``."""
-    events = shocks.where("occurred_at IS NOT NULL").selectExpr(
+def event_entries(shocks: DataFrame) -> DataFrame:
+    """Dated events as entries in the timeline of their market's month."""
+    return shocks.where("occurred_at IS NOT NULL").selectExpr(
         "market_id",
         *named(period_no=month_number("occurred_at")),
         *named(is_report="false", entry_id="shock_id", entered_at="occurred_at"),
     )
-    figures = reports.where(IS_VALID_REPORT).selectExpr(
+
+
+def report_entries(reports: DataFrame) -> DataFrame:
+    """Valid reports as entries in the timeline of their market's month."""
+    return reports.where(IS_VALID_REPORT).selectExpr(
         *MONTH,
         *named(is_report="true", entry_id="report_id", entered_at="reported_at"),
         "price",
         "quantity",
     )
-    return stack([events, figures])
 
 
-def first_reports(entries: DataFrame, within_days: int = 45) -> DataFrame:
-    """From distinct ``timeline`` entries: each event with its month's next report, if soon."""
+def first_reports(
+    entries: DataFrame, timeline: Sequence[str] = MONTH, within_days: int = 45
+) -> DataFrame:
+    """From distinct entries: each event with the next report in its ``timeline``, if soon."""
     report = "IF(is_report, struct(entry_id AS report_id, entered_at, price, quantity), NULL)"
     placed = ordered.with_running(
-        entries, MONTH, ["entered_at", "is_report", "entry_id"], report=ordered.following(report)
+        entries, timeline, ["entered_at", "is_report", "entry_id"], report=ordered.following(report)
     )
     is_soon = f"report.entered_at - entered_at <= INTERVAL {int(within_days)} DAYS"
     return (

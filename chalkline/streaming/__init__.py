@@ -1,7 +1,7 @@
 """Live tables, kept current by Structured Streaming.
 
-Corrections and reports arrive weeks late and must still count, so no watermark discards any. State
-is therefore kept for as long as a job's output folder is used, in RocksDB rather than on the heap;
-start a new folder with each school or reporting year. Every batch stores absolute values by key,
-so a batch that is replayed after a stop doubles nothing.
+Corrections and reports arrive weeks late and must still count, so no watermark discards any. All
+that a job remembers of its feed is in Spark's state store, in RocksDB rather than on the heap, for
+as long as its output folder is used; start a new folder with each school or reporting year. Every
+batch stores absolute values by key, so a batch that is replayed after a stop doubles nothing.
 """

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from chalkline.functions.calendar import minute_of_day
-from chalkline.functions.sql import literal, measures, named, recode
+from chalkline.functions.sql import literal, measures, named
 from chalkline.gradebook import assessments, corrections
-from chalkline.gradebook.book import STUDENT, Gradebook
+from chalkline.gradebook.book import SCORE_KEY, STUDENT, Gradebook
 from chalkline.gradebook.catalog import Catalog
+from chalkline.operators.rows import stack
 from chalkline.sources.store import StoredTable
 from chalkline.sources.workspace import materialize
 from chalkline.streaming.runner import Flow, quarantine_flow, run_flows
+from chalkline.streaming.state import touched_groups
 
 CELL = ("section_id", "tab", "column_label", "student_name")
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -20,7 +24,7 @@ SESSION_GAP_MINUTES = 30
 
 def keep_current_cells(edits: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep the latest correction of every cell; a cell whose latest is a removal is deleted."""
-    cells = StoredTable(edits.sparkSession, f"{output}/current_cells", CELL)
+    cells = StoredTable(edits.sparkSession, f"{output}/current_cells", CELL, bucket_by=STUDENT)
     latest = (
         edits.where("student_name IS NOT NULL AND column_label IS NOT NULL")
         .dropDuplicates(["edit_id"])
@@ -49,36 +53,34 @@ def keep_quiz_standings(
 ) -> DataFrame:
     """Keep every student's first-term quiz grade current, starting from the sheets.
 
-    The state is each student's last edit per quiz, so a batch reads and regrades only the students
-    that it touches.
+    The sheets' scores enter the stream once, as entries without a time, which any edit outranks.
+    The state is each student's last entry per quiz, so a batch regrades only those it touches.
     """
-    spark, catalog = edits.sparkSession, book.catalog
-    quizzes = catalog.of(1, "quiz")
-    sheet_marks = StoredTable(spark, f"{output}/sheet_marks", STUDENT, bucket_by=STUDENT)
-    standings = StoredTable(spark, f"{output}/quiz_standings", STUDENT)
-    if not standings.exists():
-        marks = sheet_marks.replace(assessments.mark_book(book.assessment_rows, quizzes))
-        standings.replace(_quiz_standings(marks, catalog).where("NOT is_off").drop("is_off"))
-
-    last_edits, corrected = {}, {}
+    spark, quizzes = edits.sparkSession, book.catalog.of(1, "quiz")
+    standings = StoredTable(spark, f"{output}/quiz_standings", STUDENT, bucket_by=STUDENT)
+    at_start = StoredTable(spark, f"{output}/starting_scores", SCORE_KEY)
+    if not at_start.exists():
+        scores = assessments.counted_scores(book.assessment_rows, quizzes)
+        at_start.replace(scores.select(*SCORE_KEY, "score"))
+
+    last_entries, marks = {}, {}
     for quiz in quizzes:
-        edit = f"edit_{quiz.slot}"
-        last_edits[edit] = (
+        entry = f"entry_{quiz.slot}"
+        last_entries[entry] = (
             "max(struct(edited_at, edit_id, score, is_removal))"
             f" FILTER (WHERE tab = {literal(quiz.tab)})"
         )
-        corrected[quiz.score] = f"IF({edit} IS NULL, {quiz.score}, {edit}.score)"
-        corrected[quiz.row_no] = recode(f"{edit}.is_removal", {True: None, False: 0}, quiz.row_no)
-
-    def regrade(batch: DataFrame) -> None:
-        batch = materialize(batch)
-        marks = batch.join(sheet_marks.read_within(batch.select(*STUDENT)), list(STUDENT), "left")
-        marks = marks.selectExpr(*STUDENT, *named(**corrected))
-        standings.upsert(_quiz_standings(marks, catalog), delete_flag="is_off")
-
-    by_student = corrections.assessment_edits(edits, quizzes).groupBy(*STUDENT)
-    edited = by_student.agg(*measures(**last_edits))
-    run_flows(output, Flow("quiz_standings", edited, regrade), every=every)
+        marks |= {quiz.score: f"{entry}.score", quiz.row_no: f"IF(NOT {entry}.is_removal, 0, NULL)"}
+    on_sheets = at_start.read_stream().selectExpr("*", "false AS is_removal")
+    mark_book = (
+        stack([corrections.assessment_edits(edits, quizzes), on_sheets])
+        .groupBy(*STUDENT)
+        .agg(*measures(**last_entries))
+        .selectExpr(*STUDENT, *named(**marks))
+    )
+    store = partial(standings.upsert, delete_flag="is_off")
+    regraded = _quiz_standings(mark_book, book.catalog)
+    run_flows(output, Flow("quiz_standings", regraded, store), every=every)
     return standings.read()
 
 
@@ -88,8 +90,8 @@ def keep_edit_activity(edits: DataFrame, output: str, every: str | None = None)
     A stream cannot count distinct values. So each edit also yields a sighting of its student on
     that day, and one pass removes repeats of both before they are counted.
     """
-    day = ["section_id", "edit_date"]
-    activity = StoredTable(edits.sparkSession, f"{output}/edit_activity", day)
+    spark, day = edits.sparkSession, ["section_id", "edit_date"]
+    activity = StoredTable(spark, f"{output}/edit_activity", day, bucket_by="edit_date")
     edit_and_sighting = f"""stack(2,
         edit_id, NULL, is_removal, received_at - edited_at > {LATE_AFTER},
         NULL, student_name, false, false
@@ -115,13 +117,11 @@ def keep_marking_sessions(edits: DataFrame, output: str, every: str | None = Non
     """Keep each marker's sittings: runs of edits without a pause above ``SESSION_GAP_MINUTES``.
 
     Spark's session windows hold a session back until a watermark closes it to late edits. Here the
-    stream counts edits in fixed slots as long as the gap, so a slot never spans two sessions, and
-    each batch chains the slots of the markers it touched. A marker's window is thus bounded by the
-    calendar, however many edits they make.
+    stream counts edits in fixed slots as long as the gap, so a slot never spans two sessions. A
+    marker's slots are a map in the state store, which is bounded by the calendar however many edits
+    they make, and each batch chains those of the markers it touched.
     """
-    spark = edits.sparkSession
-    slot = ["editor_id", "edit_date", "slot_no"]
-    slots = StoredTable(spark, f"{output}/marking_slots", slot, bucket_by="editor_id")
+    spark, slot = edits.sparkSession, ["edit_date", "slot_no"]
     sessions = StoredTable(
         spark, f"{output}/marking_sessions", ["editor_id", "started_at"], bucket_by="editor_id"
     )
@@ -134,7 +134,7 @@ def keep_marking_sessions(edits: DataFrame, output: str, every: str | None = Non
             "CAST(edited_at AS DATE) AS edit_date",
             f"{minute_of_day('edited_at')} DIV {SESSION_GAP_MINUTES} AS slot_no",
         )
-        .groupBy(*slot)
+        .groupBy("editor_id", *slot)
         .agg(
             *measures(
                 started_at="min(edited_at)",
@@ -146,10 +146,11 @@ def keep_marking_sessions(edits: DataFrame, output: str, every: str | None = Non
     )
 
     def rechain(batch: DataFrame) -> None:
-        editors = slots.upsert(batch).select("editor_id").distinct()
-        sessions.replace_within(editors, _chained(slots.read_within(editors)))
+        batch = materialize(batch)
+        sessions.replace_within(batch.select("editor_id").distinct(), _chained(batch))
 
-    run_flows(output, Flow("marking_sessions", counts, rechain), every=every)
+    slots = touched_groups(counts, ["editor_id"], slot)
+    run_flows(output, Flow("marking_sessions", slots, rechain), every=every)
     return sessions.read()
 
 

@@ -10,20 +10,22 @@ from chalkline.markets import clearing, shocks
 from chalkline.markets.observations import IS_VALID_REPORT, MONTH, REPORT_FAULTS
 from chalkline.markets.schedules import IS_VALID_POINT, SIDE_SUMS
 from chalkline.operators.ordered import has_large_group
+from chalkline.operators.rows import stack
 from chalkline.sources.store import StoredTable
 from chalkline.sources.workspace import materialize
 from chalkline.streaming.runner import Flow, quarantine_flow, run_flows
+from chalkline.streaming.state import touched_groups
 
 OUTLOOK_DAYS = 28
 
 
 def keep_equilibria(points: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Keep every market's clearing price current; a batch clears only the markets it touched."""
-    spark = points.sparkSession
-    schedules = StoredTable(
-        spark, f"{output}/schedules", ["market_id", "price"], bucket_by="market_id"
-    )
-    equilibria = StoredTable(spark, f"{output}/equilibria", ["market_id"])
+    """Keep every market's clearing price current; a batch clears only the markets it touched.
+
+    Points are summed by price first, so a busy market's state gets a row per price, not per point.
+    """
+    spark, market = points.sparkSession, ["market_id"]
+    equilibria = StoredTable(spark, f"{output}/equilibria", market, bucket_by=market)
     sums = (
         points.where(IS_VALID_POINT)
         .selectExpr("point_id", "market_id", "price", "side", "quantity", "submitted_at")
@@ -33,19 +35,20 @@ def keep_equilibria(points: DataFrame, output: str, every: str | None = None) ->
     )
 
     def clear_again(batch: DataFrame) -> None:
-        markets = schedules.upsert(batch).select("market_id").distinct()
-        touched = materialize(schedules.read_within(markets))
-        cleared = clearing.equilibria(touched, sliced=has_large_group(touched, ["market_id"]))
+        touched = materialize(batch)
+        cleared = clearing.equilibria(touched, sliced=has_large_group(touched, market))
         latest = touched.groupBy("market_id").agg(*measures(last_submitted_at="max(submitted_at)"))
         equilibria.upsert(cleared.join(latest, "market_id"))
 
-    run_flows(output, Flow("equilibria", sums, clear_again), every=every)
+    schedules = touched_groups(sums, market, ["price"])
+    run_flows(output, Flow("equilibria", schedules, clear_again), every=every)
     return equilibria.read()
 
 
 def keep_outlooks(events: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep the joint effect of each market's events over four weeks from every Monday."""
-    outlooks = StoredTable(events.sparkSession, f"{output}/outlooks", ["market_id", "window_start"])
+    spark, key = events.sparkSession, ["market_id", "window_start"]
+    outlooks = StoredTable(spark, f"{output}/outlooks", key, bucket_by="window_start")
     # Windows are counted from a Thursday, the first day of 1970.
     from_mondays = F.window("occurred_at", f"{OUTLOOK_DAYS} days", "7 days", startTime="4 days")
     effects = (
@@ -68,7 +71,8 @@ def keep_outlooks(events: DataFrame, output: str, every: str | None = None) -> D
 
 def keep_monthly_figures(reports: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep each market's newest report per month; an invalid newest one withdraws the month."""
-    figures = StoredTable(reports.sparkSession, f"{output}/monthly_figures", MONTH)
+    spark = reports.sparkSession
+    figures = StoredTable(spark, f"{output}/monthly_figures", MONTH, bucket_by="period_no")
     newest = (
         reports.dropDuplicates(["report_id"])
         .groupBy(*MONTH)
@@ -102,17 +106,24 @@ def keep_first_reports(
     """Keep each event paired with the first figures reported after it for its market and month.
 
     A join of the two streams would pair every event of a month with every report and could not
-    revise a pair. So both feed one stored timeline, and a batch pairs the months it touched anew.
+    revise a pair. So reports are joined only to the days on which their market has events. Each
+    such day has its own timeline in the state store, which splits a busy market, and a batch pairs
+    the days it touched anew.
     """
-    spark = events.sparkSession
-    entry = [*MONTH, "is_report", "entry_id"]
-    timeline = StoredTable(spark, f"{output}/timeline", entry, bucket_by=MONTH)
-    pairs = StoredTable(spark, f"{output}/first_reports", ["shock_id"])
+    spark, day = events.sparkSession, [*MONTH, "event_date"]
+    pairs = StoredTable(
+        spark, f"{output}/first_reports", ["shock_id", "period_no"], bucket_by="period_no"
+    )
+    news = shocks.event_entries(events).selectExpr("*", "DATE(entered_at) AS event_date")
+    figures = (
+        shocks.report_entries(reports)
+        .join(news.select(*day).dropDuplicates(), list(MONTH))
+        .where("DATE(entered_at) >= event_date")
+    )
+    timelines = touched_groups(stack([news, figures]), day, ["is_report", "entry_id"], "append")
 
     def pair_again(batch: DataFrame) -> None:
-        months = timeline.upsert(batch.distinct()).select(*MONTH).distinct()
-        pairs.upsert(shocks.first_reports(timeline.read_within(months)))
+        pairs.upsert(shocks.first_reports(batch, day))
 
-    entries = shocks.timeline(events, reports)
-    run_flows(output, Flow("first_reports", entries, pair_again), every=every)
+    run_flows(output, Flow("first_reports", timelines, pair_again, "append"), every=every)
     return pairs.read()

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chalkline.operators.rows import faulty
 from chalkline.session import is_local
-from chalkline.sources.store import StoredTable
+from chalkline.sources.store import arrival_table
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,6 +20,9 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # This check fears that a watermark drops an aggregate's updates on their way to further state.
+    # These streams have no watermark.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 _STARTING = threading.Lock()
 
@@ -31,13 +34,14 @@ class Flow:
     name: str
     rows: DataFrame
     store: Callable[[DataFrame], object]
+    mode: str = "update"
 
 
 def quarantine_flow(
     rows: DataFrame, reasons: Mapping[str, str], output: str, name: str, id_column: str
 ) -> Flow:
     """A flow that stores a stream's faulty rows. The table's key absorbs repeats, not the state."""
-    table = StoredTable(rows.sparkSession, f"{output}/{name}", [id_column])
+    table = arrival_table(rows.sparkSession, f"{output}/{name}", id_column)
     return Flow(name, faulty(rows, reasons), lambda batch: table.upsert(batch.distinct()))
 
 
@@ -61,7 +65,7 @@ def run_flows(output: str, *flows: Flow, every: str | None = None) -> None:
 def _start(flow: Flow, output: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        flow.rows.writeStream.outputMode("update")
+        flow.rows.writeStream.outputMode(flow.mode)
         .option("checkpointLocation", f"{output}/checkpoints/{flow.name}")
         .foreachBatch(lambda batch, _: flow.store(batch))
         .trigger(**trigger)

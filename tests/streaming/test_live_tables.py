@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-import json
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from chalkline.functions.sql import literal
 from chalkline.jobs import live
-from tests.support.compare import assert_matches_sql, keyed, stored
-from tests.support.crashes import crash
-from tests.support.tables import TABS, add_file, write_folder
+from chalkline.plans.sql import with_definitions
+from chalkline.sources.store import StoredTable
+from chalkline.sources.tables import stream_table
+from chalkline.streaming.runner import Flow, run_flows
+from chalkline.streaming.state import touched_groups
+from tests.support.compare import assert_matches_sql, assert_same_rows, keyed, sql_result, stored
+from tests.support.crashes import crash, crash_before_publishing
+from tests.support.tables import TABS, add_file, as_rows, write_folder
+from tests.support.worked_class import worked_class
 
 FEEDS = ("score_edits", "schedule_points", "market_shocks", "market_observations")
 
@@ -22,11 +26,11 @@ JOBS = [
     (live.current_cells, "current_cells", "stream_current_cells"),
     (live.quiz_standings, "quiz_standings", "stream_quiz_standing"),
     (live.edit_activity, "edit_activity", "stream_edit_activity"),
-    (live.marking_sessions, "marking_slots", "stream_marking_sessions"),
-    (live.equilibria, "schedules", "stream_market_equilibrium"),
+    (live.marking_sessions, "marking_sessions", "stream_marking_sessions"),
+    (live.equilibria, "equilibria", "stream_market_equilibrium"),
     (live.outlooks, "outlooks", "stream_shock_effects"),
     (live.monthly_figures, "monthly_figures", "stream_observation_upsert"),
-    (live.first_reports, "timeline", "stream_shock_reports"),
+    (live.first_reports, "first_reports", "stream_shock_reports"),
 ]
 
 
@@ -47,43 +51,78 @@ def test_a_batch_that_is_replayed_after_a_crash_loses_and_doubles_nothing(
 
     for feed in FEEDS:
         add_file(source, feed, messy[feed][1::2])
-    with crash("upsert", table, after_writing=True):
+    with crash("replace_within", table, after_writing=True):
         job(session, source, output)
     assert_matches_sql(job(session, source, output), source, result)
 
 
 @pytest.mark.parametrize(
-    ("job", "feed", "history", "result"),
+    ("place", "feed", "touched"),
     [
-        (live.quiz_standings, "score_edits", "sheet_marks", "stream_quiz_standing"),
-        (live.marking_sessions, "score_edits", "marking_slots", "stream_marking_sessions"),
-        (live.equilibria, "schedule_points", "schedules", "stream_market_equilibrium"),
-        (live.first_reports, "market_shocks", "timeline", "stream_shock_reports"),
+        (1, "score_edits", "section_id = 1 AND student_name = 'Ada One'"),
+        (3, "score_edits", "editor_id = 1"),
+        (4, "schedule_points", "market_id = 1"),
+        (7, "market_observations", "shock_id IN (1, 3)"),
     ],
     ids=["standings", "sessions", "equilibria", "reports"],
 )
-def test_a_batch_of_one_key_opens_only_that_keys_part_of_the_history(
-    session, messy, tmp_path, output, job, feed, history, result
+def test_a_late_row_meets_its_history_in_the_state_and_in_no_table(
+    session, tmp_path, output, place, feed, touched
 ):
-    source = write_folder(tmp_path / "source", messy)
-    job(session, source, output)
-    time = datetime(2022, 1, 15)
-    row = dict.fromkeys(["edit_id", "point_id", "shock_id"], 10**9)
-    row |= dict.fromkeys(["section_id", "editor_id", "market_id", "participant_id", "period_no"], 1)
-    row |= dict.fromkeys(["edited_at", "submitted_at", "occurred_at"], time)
-    row |= {"tab": TABS[0], "column_label": "score", "student_name": "New Kid", "is_removal": False}
-    add_file(source, feed, [row | {"side": "demand", "price": 1, "quantity": 1}])
-
-    layout = json.loads(max(Path(output, history, "commits").glob("0*.json")).read_text())["layout"]
-    key = ", ".join(literal(str(row[column])) for column in layout["bucket_by"])
-    (own_bucket,) = session.sql(f"SELECT '_bucket=' || pmod(hash({key}), 3)").first()
-    files = Path(output, history).rglob("*.parquet")
-    others = {file: file.read_bytes() for file in files if file.parent.name != own_bucket}
-    assert others
-    # The other buckets are corrupted on purpose, so that opening one would stop the job.
-    for file, content in others.items():
-        file.write_bytes(bytes(len(content)))
-    assert_matches_sql(job(session, source, output), source, result)
+    def row(number: int, key: int, day: int, **more) -> dict:
+        values = dict.fromkeys(["edit_id", "point_id", "shock_id", "report_id"], number)
+        values |= dict.fromkeys(["section_id", "editor_id", "market_id", "participant_id"], key)
+        times = ["edited_at", "submitted_at", "occurred_at", "reported_at"]
+        values |= dict.fromkeys(times, datetime(2022, 1, day)) | {"period_no": 1, "price": 2}
+        values |= {"column_label": "score", "student_name": "Ada One", "is_removal": False}
+        return values | {"new_value": 0.1 * number, "quantity": 5} | more
+
+    job, table, result = JOBS[place]
+    history = [row(n, 2 - n % 2, 10 + n, tab=TABS[0], side="demand") for n in (1, 2, 3)]
+    tables = dict.fromkeys(FEEDS, history) | {"market_observations": [row(4, 1, 30)]}
+    source = write_folder(tmp_path / "source", worked_class(1, 2) | tables)
+    before = job(session, source, output)
+
+    # The result is emptied and every stored file corrupted on purpose, so that none can help.
+    StoredTable.open(session, f"{output}/{table}").replace(before.limit(0))
+    for file in Path(output).rglob("*.parquet"):
+        file.write_bytes(b"corrupted")
+    add_file(source, feed, [row(5, 1, 13, tab=TABS[1], side="supply", quantity=10)])
+    expected = sql_result(source, with_definitions(f"SELECT * FROM {result} WHERE {touched}"))
+    assert expected.num_rows > 0
+    assert_same_rows(job(session, source, output), expected)
+
+
+def test_a_batch_gives_just_the_touched_groups_even_after_a_failure(session, tmp_path, output):
+    def batch_after(*points: tuple) -> list[tuple]:
+        add_file(tmp_path, "schedule_points", as_rows("market_id price quantity", *points))
+        feed = stream_table(session, str(tmp_path), "schedule_points")
+        groups = touched_groups(feed["market_id", "price", "quantity"], ["market_id"], ["price"])
+        table = StoredTable(session, f"{output}/last_batch", ["market_id", "price"])
+        run_flows(output, Flow("groups", groups, table.replace))
+        return sorted(table.read().collect())
+
+    assert batch_after((1, 1, 5), (1, 2, None), (2, 1, 7)) == [(1, 1, 5), (1, 2, None), (2, 1, 7)]
+    with crash_before_publishing():
+        batch_after((1, 1, 6))
+    assert batch_after((1, 3, 0)) == [(1, 1, 6), (1, 2, None), (1, 3, 0)]
+
+
+def test_an_earlier_report_that_arrives_late_takes_over_its_events(session, tmp_path, output):
+    def at(day: int, hour: int) -> datetime:
+        return datetime(2022, 1, 1, hour) + timedelta(days=day - 1)
+
+    def reports_after(*reports: tuple) -> list[int | None]:
+        valid = {"market_id": 1, "period_no": 1, "price": 1, "quantity": 1}
+        rows = [valid | report for report in as_rows("report_id reported_at", *reports)]
+        add_file(tmp_path, "market_observations", rows * 2)
+        pairs = live.first_reports(session, str(tmp_path), output)
+        return [pair.report_id for pair in sorted(pairs.collect())]
+
+    times = [(0, 1, at(3, 8)), (1, 1, at(20, 8)), (2, 1, at(20, 9)), (3, 1, at(20, 10))]
+    add_file(tmp_path, "market_shocks", as_rows("shock_id market_id occurred_at", *times))
+    assert reports_after((1, at(65, 9))) == [None, None, 1, 1]
+    assert reports_after((3, at(20, 9)), (2, at(20, 9))) == [2, 2, 2, 1]
 
 
 def test_a_running_job_picks_up_new_files_until_it_is_stopped(session, messy, tmp_path, output):
