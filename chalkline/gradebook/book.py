@@ -11,7 +11,7 @@ from chalkline.functions.sql import literal, one_of
 from chalkline.gradebook.catalog import Catalog
 from chalkline.gradebook.syllabus import SheetItem, Syllabus
 from chalkline.session import run_together
-from chalkline.sources.tables import read_table
+from chalkline.sources.tables import DataFolder, SchemaError
 
 STUDENT = ("section_id", "student_name")
 SCORE_KEY = ("section_id", "tab", "student_name")
@@ -45,10 +45,11 @@ class Gradebook:
     ) -> Gradebook:
         """The gradebook in a data folder; ``checked`` verifies each table's columns and types.
 
+        All its tables are of the same import, even if another finishes while it is in use.
         Opening a table waits for its listing and footers, so those named in ``ahead`` are opened
         at once, side by side with the catalog.
         """
-        book = cls(lambda name: read_table(spark, folder, name, checked=checked), syllabus)
+        book = cls(partial(DataFolder(spark, folder).read, checked=checked), syllabus)
         if ahead:
             tables = [partial(book._load, name) for name in ahead]
             run_together(spark, lambda: book.catalog, *tables)
@@ -92,10 +93,21 @@ class Gradebook:
         """The wide ``classwork`` or ``homework`` sheets."""
         return self._load(f"{sheet_kind}_sheets")
 
+    def columns(self, sheet_kind: str) -> list[SheetItem]:
+        """All of a sheet's columns of cells, graded or not."""
+        return self.syllabus.items(sheet_kind, self.sheet(sheet_kind).columns)
+
     def items(self, sheet_kind: str, term: int | None = None) -> list[SheetItem]:
         """A sheet's graded columns, or those of one term."""
-        items = self.syllabus.items(sheet_kind, self.sheet(sheet_kind).columns)
-        return [item for item in items if term in (None, item.term)]
+        graded = filter(self.syllabus.grades, self.columns(sheet_kind))
+        return [item for item in graded if term in (None, item.term)]
+
+    def chapters(self) -> list[SheetItem]:
+        """The columns of the syllabus's chapters. Raises ``SchemaError`` if one is absent."""
+        items = self.items("homework", term=2)
+        if absent := sorted(set(self.syllabus.chapters) - {item.chapter_no for item in items}):
+            raise SchemaError(f"the homework sheets lack the listed chapters {absent}")
+        return items
 
     def with_listing(self, students: DataFrame, list_kind: str, flag: str) -> DataFrame:
         """Add a boolean column ``flag``: whether the student is on the given exception list."""

@@ -185,7 +185,7 @@ def corrected_sheet(book: Gradebook, edits: DataFrame, sheet_kind: str) -> DataF
     cells = last_edits(cell_edits(edits, book, sheet_kind), [*STUDENT, "column_label"])
     named_rows = book.sheet(sheet_kind).where("student_name IS NOT NULL")
     rows = first_per_key(named_rows, STUDENT, ["row_no"]).join(patches(cells), [*STUDENT], "full")
-    cells_after = patched_cells(book.items(sheet_kind))
+    cells_after = patched_cells(book.columns(sheet_kind))
     return rows.selectExpr(*STUDENT, "coalesce(row_no, 0) AS row_no", *cells_after)
 
 
@@ -217,4 +217,4 @@ def grade_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _names_a_column(book: Gradebook, sheet_kind: str) -> str:
-    return one_of("column_label", [item.header for item in book.items(sheet_kind)])
+    return one_of("column_label", [item.header for item in book.columns(sheet_kind)])

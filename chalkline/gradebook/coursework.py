@@ -70,7 +70,7 @@ def term1_coursework(book: Gradebook, policy: Policy = CURRENT) -> DataFrame:
 
 def term2_coursework(book: Gradebook) -> DataFrame:
     """Each student's mean of chapter homework, for the second term and by quarter."""
-    chapters = book.items("homework", term=2)
+    chapters = book.chapters()
 
     def mean(places: Sequence[int]) -> str:
         return strict_mean({f"scores[{place}]": 1.0 for place in places})

@@ -122,7 +122,7 @@ def term2_categories(book: Gradebook, policy: Policy = CURRENT) -> DataFrame:
         "undefined": "macro_exam IS NULL OR q4_before IS NULL",
         "replaced": above("macro_exam", "q4_before"),
     }
-    quarters = [chapter.quarter_no for chapter in book.items("homework", term=2)]
+    quarters = [chapter.quarter_no for chapter in book.chapters()]
     blended = strict_mean({"q3_cwhw": quarters.count(3), "macro_exam": quarters.count(4)})
 
     def settled(before: str, replaced: str) -> str:

@@ -35,7 +35,7 @@ class SyllabusError(ValueError):
 
 @dataclass(frozen=True)
 class SheetItem:
-    """One graded column of the classwork or homework sheet."""
+    """One column of cells in the classwork or homework sheet."""
 
     sheet_kind: str
     column: str
@@ -65,6 +65,7 @@ def column_of(header: str) -> str:
 class Syllabus:
     """The course calendar, full marks, forgivable classwork and the rules for quiz corrections.
 
+    Only the listed ``chapters`` are graded; a sheet's other chapter columns count in neither term.
     ``forgivable_days`` holds pairs of a cycle and a day. A correction returns one in
     ``lost_points_per_point_back`` lost points, and a student may hand in ``usual_corrections``, or
     ``reduced_corrections`` if listed for that.
@@ -72,6 +73,7 @@ class Syllabus:
 
     name: str = "standard"
     q2_first_cycle: int = 6
+    chapters: tuple[int, ...] = (5, 6, 7, 8, 9, 10, 11)
     q4_first_chapter: int = 9
     classwork_points: float = 4.0
     chapter_points: float = 4.0
@@ -82,10 +84,13 @@ class Syllabus:
     reduced_corrections: int = 1
 
     def __post_init__(self) -> None:
-        counts = [self.q2_first_cycle, self.q4_first_chapter, *self.forgivable_cycles]
-        counts += [self.usual_corrections, self.reduced_corrections, *chain(*self.forgivable_days)]
+        counts = [self.q2_first_cycle, *self.forgivable_cycles, *chain(*self.forgivable_days)]
+        counts += [self.q4_first_chapter, *self.chapters]
+        counts += [self.usual_corrections, self.reduced_corrections]
         if not all(type(count) is int and count >= 0 for count in counts):
             raise SyllabusError("cycles, days, chapters and corrections must be whole numbers")
+        if len(set(self.chapters)) < len(self.chapters):
+            raise SyllabusError("a chapter is listed twice")
         if any(len(day) != 2 for day in self.forgivable_days):
             raise SyllabusError("a forgivable day is a cycle and a day")
         points = [self.classwork_points, self.chapter_points, self.lost_points_per_point_back]
@@ -97,16 +102,21 @@ class Syllabus:
         """A syllabus from the text of a JSON file; whatever it leaves out keeps its default."""
         try:
             settings = dict(json.loads(text))
-            cycles = tuple(settings.pop("forgivable_cycles", cls.forgivable_cycles))
+            for name in settings.keys() & {"chapters", "forgivable_cycles"}:
+                settings[name] = tuple(settings[name])
             days = tuple(map(tuple, settings.pop("forgivable_days", cls.forgivable_days)))
-            return cls(forgivable_cycles=cycles, forgivable_days=days, **settings)
+            return cls(forgivable_days=days, **settings)
         except (TypeError, ValueError) as error:
             raise SyllabusError(str(error)) from error
 
     def items(self, sheet_kind: str, columns: Iterable[str]) -> list[SheetItem]:
-        """The graded columns in sheet order. Raises ``SchemaError`` on one without a meaning."""
+        """What each column of cells is. Raises ``SchemaError`` on one without a meaning."""
         return [self._item(sheet_kind, column) for column in columns if column not in SHEET_ROW]
 
+    def grades(self, item: SheetItem) -> bool:
+        """Whether a column counts: every day and review does, but only the listed chapters."""
+        return item.chapter_no is None or item.chapter_no in self.chapters
+
     def forgives_classwork(self, item: SheetItem) -> bool:
         """Whether a low score on this class day may be dropped."""
         whole_cycle = item.cycle_no in self.forgivable_cycles
@@ -159,10 +169,11 @@ class Syllabus:
 STANDARD = Syllabus()
 
 
-def bundled_syllabi() -> list[Syllabus]:
-    """The syllabus files that come with Chalkline: the standard one and a proposed revision."""
+def bundled_syllabi(*names: str) -> list[Syllabus]:
+    """The syllabus files that come with Chalkline: all of them, or those of the given names."""
     folder = files(__package__) / "syllabi"
-    return [Syllabus.from_json(file.read_text("utf-8")) for file in folder.iterdir()]
+    chosen = [folder / f"{name}.json" for name in names] or folder.iterdir()
+    return [Syllabus.from_json(file.read_text("utf-8")) for file in chosen]
 
 
 def _whole(pattern: str) -> str:

@@ -1,13 +1,15 @@
 """Applying the feed of corrections to stored tables.
 
 Every job here can be stopped and started again, and can be run again as the feed grows: each step
-writes absolute values by key, and an edit never overrides one that was made later.
+writes absolute values by key, and an edit never overrides one that was made later. The tables are
+bucketed by student, so a batch rewrites only the buckets of the students that it edits, and a large
+section is spread over many.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,7 @@ from chalkline.jobs.reports import report_table
 from chalkline.operators.ordered import has_large_group
 from chalkline.operators.rows import stack
 from chalkline.session import run_together
-from chalkline.sources.store import StoredTable
+from chalkline.sources.store import StoredTable, arrival_table
 from chalkline.sources.tables import read_table
 from chalkline.sources.workspace import materialize
 
@@ -58,9 +60,9 @@ def merge_assessment_edits(
     """Merge regrades, late entries and withdrawals into the stored assessment scores."""
     book, edits = Gradebook.read(spark, source), read_table(spark, source, "score_edits")
     items = list(book.catalog)
-    scores = StoredTable(spark, f"{output}/corrected_scores", SCORE_KEY)
-    ledger = StoredTable(spark, f"{output}/last_score_edits", SCORE_KEY)
-    quarantine = StoredTable(spark, f"{output}/unusable_assessment_edits", ["edit_id"])
+    scores = _by_student(spark, f"{output}/corrected_scores", SCORE_KEY)
+    ledger = _by_student(spark, f"{output}/last_score_edits", SCORE_KEY)
+    quarantine = arrival_table(spark, f"{output}/unusable_assessment_edits", "edit_id")
 
     def merge() -> None:
         if not scores.exists():
@@ -126,7 +128,9 @@ def regrade_edited_students(
         return materialize(reports.term1_grades(corrected, policy))
 
     old, new = run_together(spark, stored_grades, corrected_grades)
-    change_list = StoredTable(spark, f"{output}/grade_changes", [*STUDENT, "report_version"])
+    change_list = StoredTable(
+        spark, f"{output}/grade_changes", [*STUDENT, "report_version"], bucket_by="report_version"
+    )
     changes = corrections.grade_changes(old, new)
     changes = change_list.upsert(changes.selectExpr("*", f"{report.version()}L AS report_version"))
     report.replace_within(edited, new)
@@ -144,8 +148,8 @@ def keep_score_history(
     """
     book, edits = Gradebook.read(spark, source), read_table(spark, source, "score_edits")
     items = list(book.catalog)
-    history = StoredTable(spark, f"{output}/score_history", [*SCORE_KEY, "version_no"])
-    ledger = StoredTable(spark, f"{output}/edit_ledger", [*SCORE_KEY, "edit_id"])
+    history = _by_student(spark, f"{output}/score_history", [*SCORE_KEY, "version_no"])
+    ledger = _by_student(spark, f"{output}/edit_ledger", [*SCORE_KEY, "edit_id"])
     if not history.exists():
         from_sheets = assessments.counted_scores(book.assessment_rows, items)
         always = named(valid_from=_NO_TIME, valid_to=_NO_TIME)
@@ -156,11 +160,16 @@ def keep_score_history(
         touched = ledger.upsert(usable.distinct()).select(*SCORE_KEY).distinct()
         as_on_sheet = history.read_within(touched).where("valid_from IS NULL")
         entries = stack([ledger.read_within(touched), as_on_sheet.select(*SCORE_KEY, "score")])
-        sliced = has_large_group(ledger.read(), SCORE_KEY)
-        history.upsert(corrections.score_versions(entries, sliced=sliced), bookmark=bookmark)
+        entries = materialize(entries)
+        versions = corrections.score_versions(entries, sliced=has_large_group(entries, SCORE_KEY))
+        history.upsert(versions, bookmark=bookmark)
     return history.read()
 
 
+def _by_student(spark: SparkSession, path: str, key: Sequence[str]) -> StoredTable:
+    return StoredTable(spark, path, key, bucket_by=STUDENT)
+
+
 def _record_last_edits(ledger: StoredTable, edits: DataFrame) -> DataFrame:
     """Note and return the last edit ever seen for each key that ``edits`` touch.
 
@@ -173,25 +182,23 @@ def _record_last_edits(ledger: StoredTable, edits: DataFrame) -> DataFrame:
 
 def _merge_cell_edits(spark: SparkSession, source: str, output: str, sheet_kind: str) -> DataFrame:
     book, edits = Gradebook.read(spark, source), read_table(spark, source, "score_edits")
-    items = book.items(sheet_kind)
-    sheet = StoredTable(spark, f"{output}/corrected_{sheet_kind}", STUDENT)
-    ledger = StoredTable(spark, f"{output}/last_{sheet_kind}_edits", [*STUDENT, "column_label"])
-    quarantine = StoredTable(spark, f"{output}/unusable_{sheet_kind}_edits", ["edit_id"])
-
-    def stored_rows() -> DataFrame:
-        if sheet.exists():
-            return sheet.read()
-        cells = [quoted(item.column) for item in items]
-        students = sheets.counted_rows(book.sheet(sheet_kind))
-        return sheet.replace(students.selectExpr(*STUDENT, "false AS is_new", *cells))
-
-    rows, deciding, _ = run_together(
-        spark,
-        stored_rows,
-        lambda: _record_last_edits(ledger, corrections.cell_edits(edits, book, sheet_kind)),
-        lambda: quarantine.upsert(corrections.unusable_cell_edits(edits, book, sheet_kind)),
-    )
-    edited = corrections.patches(deciding).join(rows, list(STUDENT), "left")
-    is_new = "coalesce(is_new, true) AS is_new"
-    sheet.upsert(edited.selectExpr(*STUDENT, is_new, *corrections.patched_cells(items)))
+    items = book.columns(sheet_kind)
+    sheet = _by_student(spark, f"{output}/corrected_{sheet_kind}", STUDENT)
+    ledger = _by_student(spark, f"{output}/last_{sheet_kind}_edits", [*STUDENT, "column_label"])
+    quarantine = arrival_table(spark, f"{output}/unusable_{sheet_kind}_edits", "edit_id")
+
+    def merge() -> None:
+        if not sheet.exists():
+            cells = [quoted(item.column) for item in items]
+            students = sheets.counted_rows(book.sheet(sheet_kind))
+            sheet.replace(students.selectExpr(*STUDENT, "false AS is_new", *cells))
+        patched = ["coalesce(is_new, true) AS is_new", *corrections.patched_cells(items)]
+        for bookmark, batch in arrival_batches(edits, 1, sheet.bookmark()):
+            deciding = _record_last_edits(ledger, corrections.cell_edits(batch, book, sheet_kind))
+            rows = sheet.read_within(deciding.select(*STUDENT))
+            edited = corrections.patches(deciding).join(rows, list(STUDENT), "left")
+            sheet.upsert(edited.selectExpr(*STUDENT, *patched), bookmark=bookmark)
+
+    unusable = corrections.unusable_cell_edits(edits, book, sheet_kind)
+    run_together(spark, merge, lambda: quarantine.upsert(unusable))
     return sheet.read()

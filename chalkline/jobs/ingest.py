@@ -23,7 +23,7 @@ def export_assessments(spark: SparkSession, source: str, output: str) -> None:
 def export_homework(spark: SparkSession, source: str, output: str) -> None:
     """Write the homework sheets as CSV files under the teachers' own headers into a new folder."""
     book = Gradebook.read(spark, source)
-    headers = {item.column: item.header for item in book.items("homework")}
+    headers = {item.column: item.header for item in book.columns("homework")}
     exports.write_sheet(book.sheet("homework"), output, headers)
 
 

@@ -43,7 +43,8 @@ def export_section_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def grade_by_syllabus(spark: SparkSession, folder: str) -> DataFrame:
     """The year's overall grades under the standard syllabus file and under a revised one."""
-    return scenarios.compare_syllabi(Gradebook.read(spark, folder), bundled_syllabi())
+    syllabi = bundled_syllabi("standard", "revised")
+    return scenarios.compare_syllabi(Gradebook.read(spark, folder), syllabi)
 
 
 def term1_quiz(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """The input tables: their declared schemas, and batch and streaming readers.
 
-A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, either one file or a folder of files. Tables
+that an import has published there together take the place of any that have their names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.sql import quoted
+from chalkline.sources.editions import Publication
 from chalkline.sources.workspace import Files
 
 SHEET_ROW = {"section_id": "bigint", "row_no": "bigint", "student_name": "string"}
@@ -110,22 +112,46 @@ def schema_text(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
+class DataFolder:
+    """A data folder as it is when this object is made; a later import does not show through it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path, self._imported = spark, path, Publication(spark, path)
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table of this name."""
+        return Files(self._spark, self._path).has(self._place_of(name))
+
+    def path_of(self, name: str) -> str:
+        """Where a table's Parquet files are."""
+        return f"{self._path}/{self._place_of(name)}"
+
+    def read(self, name: str, *, checked: bool = False) -> DataFrame:
+        """Read one input table with its declared schema.
+
+        Parquet fills an absent column with nulls. With ``checked``, an absent column or one of
+        another type raises ``SchemaError`` instead, at the price of a look at the files' footers.
+        """
+        path, declared, is_wide = self.path_of(name), dict(SCHEMAS[name]), name in CELL_TYPES
+        if checked or is_wide:
+            stored = dict(self._spark.read.parquet(path, mergeSchema=is_wide).dtypes)
+            if is_wide:
+                declared |= {cell: CELL_TYPES[name] for cell in stored if cell not in declared}
+            if checked:
+                _check_columns(name, declared, stored)
+        return self._spark.read.schema(schema_text(declared)).parquet(path)
+
+    def publish(self, edition: str, names: Iterable[str]) -> None:
+        """Put the named tables of a finished edition in place of the last import's, all at once."""
+        self._imported.supersede({name: f"{edition}/{name}.parquet" for name in names})
+
+    def _place_of(self, name: str) -> str:
+        return (self._imported.marker or {}).get(name, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str, *, checked: bool = False) -> DataFrame:
-    """Read one input table with its declared schema.
-
-    Parquet fills an absent column with nulls. With ``checked``, an absent column or one of another
-    type raises ``SchemaError`` instead, at the price of a look at the files' footers.
-    """
-    path = f"{folder}/{name}.parquet"
-    declared = dict(SCHEMAS[name])
-    is_wide = name in CELL_TYPES
-    if checked or is_wide:
-        stored = dict(spark.read.parquet(path, mergeSchema=is_wide).dtypes)
-        if is_wide:
-            declared |= {column: CELL_TYPES[name] for column in stored if column not in declared}
-        if checked:
-            _check_columns(name, declared, stored)
-    return spark.read.schema(schema_text(declared)).parquet(path)
+    """Read one input table of a data folder, as ``DataFolder.read`` does."""
+    return DataFolder(spark, folder).read(name, checked=checked)
 
 
 def stream_table(
