@@ -64,6 +64,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "query": run_query,
     "export-table": export_table,
     "import-workbooks": workbooks.import_workbooks,
+    "refresh-workbooks": workbooks.refresh_workbooks,
+    "grade-workbooks": workbooks.grade_workbooks,
     "export-workbooks": workbooks.export_workbooks,
     "term1": reports.publish_term1,
     "term2": reports.publish_term2,
@@ -127,6 +129,9 @@ _OPTIONS = {
     "csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
     "policy": {"type": _policy_file, "metavar": "JSON_FILE", "help": "the grading policy"},
     "syllabus": {"type": _syllabus_file, "metavar": "JSON_FILE", "help": "the course's syllabus"},
+    "syllabi": {"type": _syllabus_file, "nargs": "+", "metavar": "FILE", "help": "syllabus files"},
+    "lists_from": {"metavar": "FOLDER", "help": "the data folder with the catalog and exceptions"},
+    "chapters": {"type": int, "nargs": "+", "help": "stop on a homework tab without these"},
     "classwork_title": {"metavar": "TITLE", "help": "the title of the classwork tab"},
     "homework_title": {"metavar": "TITLE", "help": "the title of the homework tab"},
     "section": {"type": int, "help": "just this section"},
@@ -145,6 +150,7 @@ _UNUSABLE_INPUT = (
     FileNotFoundError,
     SchemaError,
     PolicyError,
+    SyllabusError,
     reports.IrregularNameError,
     school.NotPublishedError,
 )

@@ -1,30 +1,34 @@
-"""Turning teachers' exported workbooks into the gradebook tables of a data folder, and back."""
+"""Turning teachers' exported workbooks into the gradebook tables of a data folder, and back.
+
+An import writes all its tables into a new edition and publishes them with one marker. Readers see
+either the last import or this one, and an import that has stopped or failed is simply run again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.functions.scores import typed_number, zero_if_missing
-from chalkline.functions.sql import literal, named, one_of, quoted
-from chalkline.gradebook.audits import SHEET_KINDS, labelled_rows
-from chalkline.gradebook.book import Gradebook
+from chalkline.functions.sql import literal, named, quoted
+from chalkline.gradebook import assessments, imports, reports
+from chalkline.gradebook.book import STUDENT, Gradebook
 from chalkline.gradebook.corrections import SHEET_TABS
-from chalkline.gradebook.syllabus import MISSING_TOKENS, STANDARD, SheetItem, column_of, header_of
+from chalkline.gradebook.policy import CURRENT, Policy
+from chalkline.gradebook.syllabus import STANDARD, Syllabus, SyllabusError, header_of
+from chalkline.operators.ordered import has_large_group
 from chalkline.operators.rows import stack
 from chalkline.session import run_together
+from chalkline.sources.editions import new_edition
 from chalkline.sources.exports import read_list
-from chalkline.sources.tables import SCHEMAS, SHEET_ROW, SchemaError
-from chalkline.sources.workbooks import ASSESSMENT_WORKBOOK, read_workbooks, write_workbook
-from chalkline.sources.workspace import Files, materialize
-
-MAX_SHEET_COLUMNS = 1000
+from chalkline.sources.store import StoredTable
+from chalkline.sources.tables import SCHEMAS, SHEET_ROW, DataFolder
+from chalkline.sources.workbooks import ASSESSMENT_WORKBOOK, write_workbook
+from chalkline.sources.workspace import Files
 
 _LISTS = ("assessment_catalog", "student_exceptions")
-# A number as programs export it: a plain decimal, with an exponent if it is very large or small.
-_EXPORTED_NUMBER = r"\A-?[0-9]+([.][0-9]+)?(E[-+]?[0-9]+)?\z"
+_CHANGES = "sheet_changes"
 
 
 def export_workbooks(
@@ -35,19 +39,23 @@ def export_workbooks(
     homework_title: str = SHEET_TABS["homework"],
 ) -> None:
     """Write all sections' sheets as CSV files into a new folder, filed by workbook and title."""
-    book = Gradebook.read(spark, source)
+    titles = _titles(classwork_title, homework_title)
+    export_gradebook(Gradebook.read(spark, source), output, titles)
+
+
+def export_gradebook(book: Gradebook, folder: str, titles: Mapping[str, str]) -> None:
+    """``export_workbooks`` for any gradebook, given the ``classwork`` and ``homework`` titles."""
 
     def export_sheet(kind: str, title: str) -> None:
         sheet = book.sheet(kind)
         cells = {header_of(name): quoted(name) for name in sheet.columns if name not in SHEET_ROW}
         titled = sheet.selectExpr(*SHEET_ROW, *named(tab=literal(title), **cells))
-        write_workbook(titled, f"{output}/coursework/{kind}")
+        write_workbook(titled, f"{folder}/coursework/{kind}")
 
     run_together(
-        spark,
-        partial(write_workbook, book.assessment_rows, f"{output}/{ASSESSMENT_WORKBOOK}"),
-        partial(export_sheet, "classwork", classwork_title),
-        partial(export_sheet, "homework", homework_title),
+        book.assessment_rows.sparkSession,
+        partial(write_workbook, book.assessment_rows, f"{folder}/{ASSESSMENT_WORKBOOK}"),
+        *(partial(export_sheet, kind, title) for kind, title in titles.items()),
     )
 
 
@@ -57,94 +65,104 @@ def import_workbooks(
     output: str,
     classwork_title: str = SHEET_TABS["classwork"],
     homework_title: str = SHEET_TABS["homework"],
-) -> None:
-    """Build the gradebook tables from a folder of exported spreadsheet tabs.
-
-    ``source`` holds a file per tab at ``<section_id>/<tab title>.csv``, or a bulk export. Each tab
-    has a ``name`` column. The two coursework tabs have a column per graded item, and every other
-    tab has a ``score``. ``assessment_catalog.csv`` and ``student_exceptions.csv`` are imported too
-    if they are there. Repeated rows count once.
+    chapters: Collection[int] = (),
+) -> DataFolder:
+    """Build a data folder's gradebook tables from exported tabs, in place of the last import's.
+
+    ``source`` holds a file per tab at ``<section_id>/<tab title>.csv``, bulk exports, or both. Each
+    tab has a ``name`` column. The two coursework tabs have a column per item, and every other tab
+    has a ``score``; a homework tab must have the given ``chapters``. ``assessment_catalog.csv`` and
+    ``student_exceptions.csv`` are imported too if they are there. Repeated rows count once.
     """
-    if classwork_title == homework_title:
-        raise SchemaError("the classwork and the homework tab cannot have the same title")
-    titles = {"classwork": classwork_title, "homework": homework_title}
-    rows = materialize(read_workbooks(spark, source))
-    is_coursework = f"NOT is_assessment AND {one_of('tab', titles.values())}"
-    tables = {"assessment_rows": _assessment_rows(rows.where(f"NOT ({is_coursework})"))}
-    for kind, title in titles.items():
-        sheet = rows.where(f"{is_coursework} AND tab = {literal(title)}")
-        tables[f"{kind}_sheets"] = _wide_sheet(sheet, kind)
-    for name in _LISTS:
-        if Files(spark, source).has(f"{name}.csv"):
-            tables[name] = read_list(spark, f"{source}/{name}.csv", SCHEMAS[name])
-    # Every cell is checked before the first table appears, so a failed import can simply be rerun.
-    checked = run_together(spark, *(partial(materialize, t.distinct()) for t in tables.values()))
-    for name, table in zip(tables, checked, strict=True):
-        table.write.parquet(f"{output}/{name}.parquet")
+    folder, titles = DataFolder(spark, output), _titles(classwork_title, homework_title)
+    folder.publish(*_write_edition(spark, source, output, titles, chapters))
+    return folder
 
 
-def control_totals(book: Gradebook, titles: Mapping[str, str]) -> DataFrame:
-    """Each sheet row's number of filled cells and their sum, to check an import against its source.
+def refresh_workbooks(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    classwork_title: str = SHEET_TABS["classwork"],
+    homework_title: str = SHEET_TABS["homework"],
+) -> DataFrame:
+    """Import the workbooks again, and report which sheet rows came, went or changed.
 
-    ``titles`` has the title of the ``classwork`` and of the ``homework`` tab.
+    The report is published with the tables, as ``sheet_changes``, so a stop cannot lose it or leave
+    that of another import. In a folder without sheets every row is new.
     """
+    folder, titles = DataFolder(spark, output), _titles(classwork_title, homework_title)
+    edition, names = _write_edition(spark, source, output, titles)
+    draft = DataFolder(spark, f"{output}/{edition}")
 
-    def totals(kind: str) -> DataFrame:
-        if kind == "assessment":
-            title, cells = "tab", ["points", "score"]
-        else:
-            title, cells = literal(titles[kind]), [quoted(item.column) for item in book.items(kind)]
-        numbers = map(typed_number, cells) if kind == "homework" else cells
-        return labelled_rows(book, kind).selectExpr(
-            *("section_id", "sheet_kind", f"{title} AS tab", "row_no", "student_name"),
-            *named(
-                n_filled=" + ".join(["0", *(f"INT({cell} IS NOT NULL)" for cell in cells)]),
-                cell_sum=" + ".join(["0D", *map(zero_if_missing, numbers)]),
-            ),
-        )
-
-    return stack(map(totals, SHEET_KINDS))
-
-
-def _assessment_rows(tabs: DataFrame) -> DataFrame:
-    has_score, points = "map_contains_key(cells, 'score')", "cells['points']"
-    values = named(
-        points=f"IF({points} RLIKE {literal(_EXPORTED_NUMBER)}, double({points}), NULL)",
-        score=f"IF({has_score}, {_required_number('score')}, {_stop('there is no score column')})",
-        remark="cells['remark']",
-    )
-    return tabs.selectExpr("* EXCEPT (is_assessment, cells)", *values)
+    def as_before(name: str) -> DataFrame:
+        return folder.read(name) if folder.has(name) else draft.read(name).where("false")
 
+    changes = imports.row_changes(Gradebook(as_before), Gradebook(draft.read), titles)
+    changes.write.parquet(draft.path_of(_CHANGES))
+    folder.publish(edition, [*names, _CHANGES])
+    return spark.read.parquet(folder.path_of(_CHANGES))
 
-def _wide_sheet(sheet: DataFrame, sheet_kind: str) -> DataFrame:
-    """Homework cells stay as typed, whereas classwork cells must be numbers."""
 
-    def cell(header: str) -> str:
-        return f"cells[{literal(header)}]" if sheet_kind == "homework" else _required_number(header)
+def grade_workbooks(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    syllabi: Sequence[Syllabus] = (STANDARD,),
+    policy: Policy = CURRENT,
+    classwork_title: str = SHEET_TABS["classwork"],
+    homework_title: str = SHEET_TABS["homework"],
+    lists_from: str | None = None,
+) -> DataFrame:
+    """Read the exported workbooks and replace the stored year reports, one under each syllabus.
+
+    A homework tab that lacks a listed chapter stops the job before anything is replaced, because
+    its students would get 0 for it. The files are read once, into the data folder ``sheets``. The
+    catalog and the exceptions are the CSV lists beside them, or a data folder's, ``lists_from``.
+    """
+    names = [syllabus.name for syllabus in syllabi]
+    if not names or len(set(names)) < len(names):
+        raise SyllabusError(f"grading needs syllabi with different names: {names}")
+    chapters = {chapter for syllabus in syllabi for chapter in syllabus.chapters}
+    titles = classwork_title, homework_title
+    sheets = import_workbooks(spark, source, f"{output}/sheets", *titles, chapters)
+    lists = DataFolder(spark, lists_from) if lists_from else sheets
+    book = Gradebook(lambda name: (lists if name in _LISTS else sheets).read(name))
+    sliced = has_large_group(assessments.roster_rows(book, term=1), ["section_id"])
+
+    def report(syllabus: Syllabus) -> DataFrame:
+        listed = reports.in_list_order(reports.year_grades(book.under(syllabus), policy), sliced)
+        name = f"{literal(syllabus.name)} AS syllabus_name"
+        return listed.selectExpr(*STUDENT, name, f"* EXCEPT ({', '.join(STUDENT)})")
 
-    cells = {item.column: cell(item.header) for item in _graded_items(sheet, sheet_kind)}
-    return sheet.selectExpr(*SHEET_ROW, *named(**cells))
+    return year_reports_table(spark, output).replace(stack(map(report, syllabi)))
 
 
-def _graded_items(sheet: DataFrame, sheet_kind: str) -> list[SheetItem]:
-    """The columns that any section has, in the order of the course."""
-    found = sheet.selectExpr("explode(map_keys(cells))").distinct().take(MAX_SHEET_COLUMNS + 1)
-    if len(found) > MAX_SHEET_COLUMNS:
-        raise SchemaError(f"the {sheet_kind} tabs have over {MAX_SHEET_COLUMNS} different headers")
-    headers = {header for (header,) in found}
-    items = STANDARD.items(sheet_kind, map(column_of, headers))
-    if misspelt := headers - {item.header for item in items}:
-        raise SchemaError(f"{sheet_kind} headers are misspelt: {sorted(misspelt)}")
-    return sorted(items, key=lambda i: (i.term, i.chapter_no or i.cycle_no, i.day_no, i.column))
+def year_reports_table(spark: SparkSession, output: str) -> StoredTable:
+    """The reports that ``grade_workbooks`` has stored; ``lookup`` fetches one section's."""
+    key = [*STUDENT, "syllabus_name"]
+    return StoredTable(spark, f"{output}/year_reports", key, bucket_by="section_id")
 
 
-def _required_number(header: str) -> str:
-    """Text that is no number would silently count as missing work, so it stops the import."""
-    cell = f"nullif(cells[{literal(header)}], {literal(MISSING_TOKENS[1])})"
-    is_number = f"{cell} RLIKE {literal(_EXPORTED_NUMBER)}"
-    return f"IF(NOT {is_number}, {_stop(f'{header} is no number')}, double({cell}))"
+def _titles(classwork: str, homework: str) -> dict[str, str]:
+    return {"classwork": classwork, "homework": homework}
+
+
+def _write_edition(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    titles: Mapping[str, str],
+    chapters: Collection[int] = (),
+) -> tuple[str, list[str]]:
+    """Write the tables where no reader looks yet; returns the edition and the tables' names."""
+    tables, edition = imports.sheet_tables(spark, source, titles, chapters), new_edition()
+    for name in _LISTS:
+        if Files(spark, source).has(f"{name}.csv"):
+            tables[name] = read_list(spark, f"{source}/{name}.csv", SCHEMAS[name]).distinct()
 
+    def write(name: str) -> None:
+        tables[name].write.parquet(f"{output}/{edition}/{name}.parquet")
 
-def _stop(problem: str) -> str:
-    message = literal(f"section %s, tab '%s', row %s: {problem}")
-    return f"raise_error(format_string({message}, section_id, tab, row_no))"
+    run_together(spark, *(partial(write, name) for name in tables))
+    return edition, list(tables)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.gradebook import audits, identities, reports
+from chalkline.gradebook import audits, identities, imports, reports
 from chalkline.gradebook.book import Gradebook
 from chalkline.gradebook.corrections import TERM1_CLOSE, changes_since, corrected_book
 from chalkline.jobs import corrections, ingest, workbooks
@@ -32,7 +32,7 @@ def import_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     titles = {"classwork": "In-class Work", "homework": "Practice/Home"}
     workbooks.export_workbooks(spark, folder, f"{output}/files", *titles.values())
     workbooks.import_workbooks(spark, f"{output}/files", f"{output}/tables", *titles.values())
-    return workbooks.control_totals(Gradebook.read(spark, f"{output}/tables"), titles)
+    return imports.control_totals(Gradebook.read(spark, f"{output}/tables"), titles)
 
 
 def score_facts(spark: SparkSession, folder: str) -> DataFrame:

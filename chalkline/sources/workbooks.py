@@ -1,20 +1,23 @@
 """Workbooks as CSV files, in either of two layouts.
 
-A spreadsheet program exports a file per tab, ``<section_id>/<tab title>.csv``, whose rows count by
-position; what a file name cannot hold is percent-encoded, as in ``A%2FB.csv``. A bulk export files
-many sections' tabs together under ``assessments/`` and ``coursework/``, and has the columns
-``section_id``, ``tab`` and ``row_no`` instead.
+A bulk export files many sections' tabs together under ``assessments/`` and ``coursework/``, with
+the columns ``section_id``, ``tab`` and ``row_no``. Tasks look at the head of every file, and
+Spark's CSV reader then takes all the files with one header as one scan.
 
-Every file has a header of its own, which Spark's CSV reader does not allow. So Spark spreads the
-files over its tasks and each is parsed there; one file is never larger than a spreadsheet tab.
+A spreadsheet program exports a file per tab instead, ``<section_id>/<tab title>.csv``; what a file
+name cannot hold is percent-encoded, as in ``A%2FB.csv``. Each may have a header of its own and its
+rows count by position, neither of which Spark's reader allows. These small files are parsed whole.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import zip_longest
 from pathlib import PurePosixPath
 from urllib.parse import unquote
@@ -23,10 +26,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from chalkline.functions.sql import literal, measures, named, one_of
 from chalkline.sources.exports import write_tabs
+from chalkline.sources.tables import SchemaError
+from chalkline.sources.task_files import open_file
+from chalkline.sources.workspace import materialize
 
 # Tasks receive this module's code with their closure, so executors need only Arrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,33 +41,160 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NAME_HEADER = "name"
 ASSESSMENT_WORKBOOK = "assessments"
 
+# Beyond these an import stops, as each becomes a part of its plan.
+MAX_BULK_HEADERS = MAX_SHEET_COLUMNS = 1000
+
 _ROWS_PER_FILE = 100_000
-_COLUMNS = pa.schema(
+_PLACE = ("section_id", "tab", "row_no")
+_HEADS = pa.schema({"path": pa.string(), "headers": pa.list_(pa.string()), "title": pa.string()})
+_ROWS = pa.schema(
     {
         "section_id": pa.int64(),
         "tab": pa.string(),
         "row_no": pa.int64(),
         "student_name": pa.string(),
-        "is_assessment": pa.bool_(),
         "cells": pa.map_(pa.string(), pa.string()),
     }
 )
 
 
+@dataclass(frozen=True)
+class BulkTabs:
+    """The rows of the bulk files with these ``headers``, with a text column for each of them."""
+
+    rows: DataFrame
+    headers: Sequence[str]
+
+    def has(self, header: str) -> str:
+        """SQL for whether a row's tab has this column."""
+        return literal(header in self.headers)
+
+    def cell(self, header: str) -> str:
+        """SQL for a row's text under this header; null if it is empty or absent."""
+        return f"cell_{self.headers.index(header)}" if header in self.headers else "STRING(NULL)"
+
+
+@dataclass(frozen=True)
+class SingleTabs:
+    """The rows of files with a tab each, with a map of ``cells``; some have these ``headers``."""
+
+    rows: DataFrame
+    headers: Sequence[str] = ()
+
+    def has(self, header: str) -> str:
+        """SQL for whether a row's tab has this column."""
+        return f"map_contains_key(cells, {literal(header)})"
+
+    def cell(self, header: str) -> str:
+        """SQL for a row's text under this header; null if it is empty or absent."""
+        return f"cells[{literal(header)}]"
+
+
+Tabs = BulkTabs | SingleTabs
+
+
 def write_workbook(rows: DataFrame, folder: str) -> None:
     """Export rows with a ``section_id``, ``tab``, ``row_no`` and ``student_name`` in bulk."""
     rows = rows.withColumnRenamed("student_name", NAME_HEADER)
     write_tabs(rows, folder, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE)
 
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of every tab with its ``cells`` by header; an empty cell or name is null.
+def read_workbooks(
+    spark: SparkSession, folder: str, coursework_titles: Collection[str]
+) -> dict[str | None, list[Tabs]]:
+    """The tabs under each coursework title, and under None the assessments, which are all others.
 
-    ``is_assessment`` is true where the layout says so, and otherwise the title must tell.
+    Their rows have ``section_id``, ``tab``, ``row_no`` and ``student_name``, which is null if it is
+    empty. Rows with nothing in them are left out.
     """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    files = reader.load(f"{folder}/*/*", format="binaryFile").select("path", "content")
-    return files.mapInArrow(_parse_files, from_arrow_schema(_COLUMNS))
+    files, tabs = reader.load(f"{folder}/*/*", format="binaryFile"), defaultdict(list)
+    groups = _by_header(files)
+    for group in groups:
+        if group.headers:
+            title = group.title if group.title in coursework_titles else None
+            tabs[title].append(_bulk_tabs(spark, group))
+        else:
+            in_bulk = [path for other in groups for path in other.paths]
+            singles = files.where(f"NOT {one_of('path', in_bulk)}")
+            for title, found in _single_tabs(singles, coursework_titles).items():
+                tabs[title].append(found)
+    return {title: tabs[title] for title in (None, *coursework_titles)}
+
+
+def _by_header(files: DataFrame) -> list[Row]:
+    """The ``paths`` of the bulk files by ``headers`` and coursework ``title``.
+
+    That is a part of the listing which Spark holds anyway. All other files are one empty group.
+    """
+    heads = files.select("path").mapInArrow(_heads, from_arrow_schema(_HEADS))
+    groups = heads.groupBy("headers", "title").agg(*measures(paths="collect_list(path)"))
+    groups = groups.take(MAX_BULK_HEADERS + 1)
+    if len(groups) > MAX_BULK_HEADERS:
+        raise SchemaError(f"the bulk files have over {MAX_BULK_HEADERS} different header rows")
+    return groups
+
+
+def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(sys.maxsize)
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([_head(path.as_py()) for path in batch["path"]], _HEADS)
+
+
+def _head(path: str) -> dict[str, object]:
+    with io.TextIOWrapper(open_file(path), "utf-8-sig", newline="") as text:
+        lines = csv.reader(text)
+        headers = next(lines, [])
+        titled = list(filter(None, headers))
+        if NAME_HEADER not in titled or len(set(titled)) < len(titled):
+            raise ValueError(f"{path} must have a {NAME_HEADER!r} column and no header twice")
+        if not set(_PLACE) <= set(headers):
+            return {}
+        is_assessment = ASSESSMENT_WORKBOOK in PurePosixPath(path).parts[-3:-1]
+        first_row = dict(zip(headers, next(filter(any, lines), []), strict=False))
+    title = None if is_assessment else first_row.get("tab")
+    return {"path": path, "headers": headers, "title": title}
+
+
+def _bulk_tabs(spark: SparkSession, group: Row) -> BulkTabs:
+    """Columns are read by position, as Spark would take headers that differ in case for one."""
+    fields = [f"field_{place}" for place in range(len(group.headers))]
+    field_of = dict(zip(group.headers, fields, strict=True))
+    section_id, tab, row_no, name = (field_of.pop(header) for header in (*_PLACE, NAME_HEADER))
+    field_of.pop("", None)
+
+    def stop(problem: str) -> str:
+        return f"raise_error(_metadata.file_path || {literal(f' has {problem}')})"
+
+    def whole_number(field: str) -> str:
+        return f"coalesce(try_cast({field} AS BIGINT), {stop('a row without a section or number')})"
+
+    tab = f"coalesce({tab}, '')"
+    if group.title is not None:
+        tab = f"IF({tab} = {literal(group.title)}, {tab}, {stop('two coursework titles')})"
+    reader = spark.read.options(header=True, escape='"', multiLine=True, mode="FAILFAST")
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in group.paths]
+    rows = reader.csv(paths, ", ".join(f"{field} string" for field in fields))
+    rows = rows.where(f"IF(coalesce({', '.join(fields)}) IS NULL, false, {tab} IS NOT NULL)")
+    rows = rows.selectExpr(
+        *named(section_id=whole_number(section_id), tab=tab, row_no=whole_number(row_no)),
+        f"{name} AS student_name",
+        *(f"{field} AS cell_{place}" for place, field in enumerate(field_of.values())),
+    )
+    return BulkTabs(rows, list(field_of))
+
+
+def _single_tabs(files: DataFrame, titles: Collection[str]) -> dict[str | None, SingleTabs]:
+    rows = files.select("path", "content").mapInArrow(_parse_files, from_arrow_schema(_ROWS))
+    rows = materialize(rows)
+    tabs = {None: SingleTabs(rows.where(f"NOT {one_of('tab', titles)}"))}
+    for title in titles:
+        sheet = rows.where(f"tab = {literal(title)}")
+        found = sheet.selectExpr("explode(map_keys(cells))").distinct().take(MAX_SHEET_COLUMNS + 1)
+        if len(found) > MAX_SHEET_COLUMNS:
+            raise SchemaError(f"the {title!r} tabs have over {MAX_SHEET_COLUMNS} different headers")
+        tabs[title] = SingleTabs(sheet, [header for (header,) in found])
+    return tabs
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,17 +208,9 @@ def _tab_rows(path: PurePosixPath, text: str) -> pa.RecordBatch:
     lines = csv.reader(io.StringIO(text, newline=""))
     titled = [column for column in zip_longest(*lines, fillvalue="") if column[0]]
     columns = {column[0]: pa.array(column[1:], pa.string()) for column in titled}
-    if NAME_HEADER not in columns or len(columns) < len(titled):
-        raise ValueError(f"{path} must have a {NAME_HEADER!r} column and no header twice")
     n_rows = len(titled[0]) - 1
     is_filled = np.any([pc.not_equal(column, "") for column in columns.values()], axis=0)
-    if {"section_id", "tab", "row_no"} <= columns.keys():
-        place = [columns.pop(name) for name in ("section_id", "tab", "row_no")]
-        is_assessment = path.parents[1].name == ASSESSMENT_WORKBOOK
-    else:
-        in_path = [pa.repeat(value, n_rows) for value in (path.parent.name, unquote(path.stem))]
-        place, is_assessment = [*in_path, np.arange(2, n_rows + 2)], False
-
+    in_path = [pa.repeat(value, n_rows) for value in (path.parent.name, unquote(path.stem))]
     names, *values = (
         pc.if_else(pc.equal(column, ""), None, column)
         for column in (columns.pop(NAME_HEADER), *columns.values())
@@ -95,5 +221,5 @@ def _tab_rows(path: PurePosixPath, text: str) -> pa.RecordBatch:
         pa.array(list(columns), pa.string()).take(column),
         pa.chunked_array(values, pa.string()).combine_chunks().take(column * n_rows + row),
     )
-    rows = [*place, names, pa.repeat(is_assessment, n_rows), cells]
-    return pa.record_batch(rows, names=_COLUMNS.names).filter(is_filled).cast(_COLUMNS)
+    rows = [*in_path, np.arange(2, n_rows + 2), names, cells]
+    return pa.record_batch(rows, names=_ROWS.names).filter(is_filled).cast(_ROWS)

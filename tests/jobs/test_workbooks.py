@@ -1,4 +1,4 @@
-"""Importing exported spreadsheet tabs."""
+"""Importing, refreshing and grading exported spreadsheet tabs."""
 
 from __future__ import annotations
 
@@ -8,13 +8,26 @@ from pathlib import Path
 
 import pytest
 
+from chalkline import cli
+from chalkline.gradebook.book import Gradebook
+from chalkline.gradebook.imports import sheet_tables
 from chalkline.gradebook.syllabus import header_of
-from chalkline.jobs.workbooks import export_workbooks, import_workbooks
+from chalkline.jobs.workbooks import (
+    export_workbooks,
+    grade_workbooks,
+    import_workbooks,
+    refresh_workbooks,
+    year_reports_table,
+)
 from chalkline.plans.grading_steps import join_terms
-from chalkline.sources.tables import SCHEMAS, SchemaError, read_table
+from chalkline.sources.tables import SCHEMAS, DataFolder, SchemaError, read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.crashes import crash_before_publishing
 from tests.support.tables import CATALOG, CELLS, as_rows, write_folder
 from tests.support.worked_class import worked_class
+from tests.support.worked_queries import assert_rows
+
+PLACE = "section_id,tab,row_no,name"
 
 
 def write_tab(path: Path, headers: list[str], rows: list[dict]) -> None:
@@ -26,6 +39,13 @@ def write_tab(path: Path, headers: list[str], rows: list[dict]) -> None:
         writer.writerows(rows)
 
 
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 @pytest.fixture
 def exports(tmp_path):
     """The worked class in two sections, the second of which has its columns in reverse order."""
@@ -100,4 +120,101 @@ def test_a_tab_that_would_lose_marks_stops_the_import(
     (exports / "2" / f"{tab}.csv").write_text(text)
     with pytest.raises(error, match=message):
         import_workbooks(spark, str(exports), output)
-    assert not Path(output).exists()
+    assert not any(map(DataFolder(spark, output).has, SCHEMAS))
+
+
+def test_bulk_files_are_scanned_by_spark_once_per_header(spark, tmp_path, capsys):
+    files = {f"assessments/[{n}].csv": f"{PLACE},score\n{n},Quiz,2,Ada,0.5\n,,,,\n" for n in (1, 2)}
+    files["assessments/other/3.csv"] = f'\ufeffscore,Score,,{PLACE}\r\nNA,x,y,3,Quiz,2," B,o"\r\n'
+    titles = {"classwork": "Classwork", "homework": "Homework"}
+    rows = sheet_tables(spark, write_files(tmp_path, files), titles)["assessment_rows"]
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan csv") == 2 and "Arrow" not in plan and "RDD" not in plan
+    expected = [(1, "Ada", 0.5), (2, "Ada", 0.5), (3, " B,o", None)]
+    assert_rows(rows, "section_id student_name score", *expected)
+
+
+def test_bulk_files_and_single_tabs_with_different_columns_form_one_sheet(spark, tmp_path, output):
+    files = {
+        "coursework/a.csv": f"{PLACE},Ch. 5,C1D1\n1,Homework,7,Ada,4,late\n",
+        "coursework/b.csv": f"{PLACE},Ch. 12\n2,Homework,7,,3\n",
+        "3/Homework.csv": "name,C1D1\nCy,2\n",
+    }
+    sheet = import_workbooks(spark, write_files(tmp_path / "in", files), output)
+    assert sorted(sheet.read("homework_sheets").collect()) == [
+        (1, 7, "Ada", "late", "4", None),
+        (2, 7, None, None, None, "3"),
+        (3, 2, "Cy", "2", None, None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("text", "message"),
+    [
+        ("C1D1,Notes\n1,Homework,2,Ada,4,x", "no day, review or chapter"),
+        ("C1D1,C1D1\n1,Homework,2,Ada,4,4", "no header twice"),
+        ("C1D1\n1,Classwork,2,Ada,four", "section 1, tab 'Classwork', row 2: C1D1 is no number"),
+        ("C1D1\n1,Homework,2,Ada,4\n1,Classwork,3,Bo,4", "two coursework titles"),
+        ("C1D1\n1,Other Title,2,Ada,4", "tab 'Other Title', row 2: there is no score column"),
+        ("C1D1\n,Homework,2,Ada,4", "a row without a section"),
+        ("C1D1\n1,Homework,2,Ada,4,4", "a.csv"),
+    ],
+)
+def test_a_bulk_file_that_would_lose_marks_stops_the_import(spark, tmp_path, output, text, message):
+    source = write_files(tmp_path / "in", {"coursework/a.csv": f"{PLACE},{text}"})
+    with pytest.raises(Exception, match=message):
+        import_workbooks(spark, source, output)
+    assert not any(map(DataFolder(spark, output).has, SCHEMAS))
+
+
+def test_a_refresh_survives_a_stop_and_tells_what_came_went_or_changed(spark, tmp_path, output):
+    quiz, homework = "1/Quiz.csv", "1/Homework.csv"
+    first = {quiz: "name,score\nAda,1\nBo,\n,1\nDi,1", homework: "name,C1D1\nAda,1\nBo,1"}
+    second = {
+        quiz: "name,score,remark\nAda,1,well done\nBo,0,\nCy,1,",
+        homework: "name,Ch. 5,C1D1\nAda,,1\nBo,2.5,1\n,late,",
+    }
+    first, second = write_files(tmp_path / "1", first), write_files(tmp_path / "2", second)
+
+    def kinds_after(source: str) -> set[str]:
+        return {row.change_kind for row in refresh_workbooks(spark, source, output).collect()}
+
+    def sizes(book: Gradebook) -> tuple[int, int]:
+        return book.assessment_rows.count(), book.sheet("homework").count()
+
+    assert kinds_after(first) == {"added"}
+    with crash_before_publishing():
+        refresh_workbooks(spark, second, output)
+    opened_earlier = Gradebook.read(spark, output)
+    assert_rows(
+        refresh_workbooks(spark, second, output),
+        "tab row_no change_kind student_name n_filled cell_sum",
+        *[("Homework", 2, "same", "Ada", 1, 1), ("Homework", 3, "changed", "Bo", 2, 3.5)],
+        *[("Homework", 4, "added", None, 1, 0), ("Quiz", 2, "same", "Ada", 1, 1)],
+        *[("Quiz", 3, "changed", "Bo", 1, 0), ("Quiz", 4, "changed", "Cy", 1, 1)],
+        ("Quiz", 5, "removed", None, None, None),
+    )
+    assert (sizes(opened_earlier), sizes(Gradebook.read(spark, output))) == ((4, 2), (3, 3))
+    assert kinds_after(second) == {"same"}
+
+
+def test_workbooks_are_graded_again_from_the_files_by_a_syllabus(spark, exports, tmp_path, output):
+    stored = year_reports_table(spark, output)
+    grade_workbooks(spark, str(exports), output)
+    as_tables = write_folder(tmp_path / "tables", worked_class(1, 2))
+    assert_matches_sql(stored.read().drop("syllabus_name"), as_tables, "year_report")
+
+    homework = exports / "2" / "Homework.csv"
+    homework.write_bytes(homework.read_bytes().replace(b"Ch. 7", b"Ch. 1"))
+    with pytest.raises(Exception, match="section 2, tab 'Homework', .* there is no Ch. 7 column"):
+        grade_workbooks(spark, str(exports), output)
+    assert stored.version() == 1
+
+    syllabus = write_files(tmp_path, {"short.json": '{"name": "short", "chapters": [5, 6, 9]}'})
+    cli.main(["grade-workbooks", str(exports), output, "--syllabi", f"{syllabus}/short.json"])
+    assert_rows(
+        stored.lookup(2).where("student_name < 'C'"),
+        "student_name syllabus_name q3_cwhw sem2_cwhw",
+        *[("Ada One", "short", 1, 2.9 / 3), ("Bo Two", "short", 0.75, 2 / 3)],
+    )
