@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 
 from chalkline.functions.numeric import above, below, midpoint_change, near, snapped
 from chalkline.functions.sql import first_label, measures, named
-from chalkline.markets.schedules import of_side, price_steps, summed, valid_points
+from chalkline.markets.clearing import equilibria
+from chalkline.markets.schedules import both_sides, of_side, price_steps, summed, valid_points
 from chalkline.operators import ordered
+from chalkline.operators.joins import join_salted
+from chalkline.sources.workspace import materialize
 
 SEGMENT = ("market_id", "segment")
 
@@ -40,6 +43,24 @@ def of_demand(points: DataFrame) -> DataFrame:
     return _with_demand_elasticity(market_steps(points, "demand"))
 
 
+def at_equilibrium(points: DataFrame) -> DataFrame:
+    """The ``elasticity_class`` of the last step of demand that starts at or below equilibrium.
+
+    A market that does not clear, or whose buyers list only one price, has no row. The points are
+    read and summed once for both the steps and the equilibrium.
+    """
+    schedule, market = materialize(both_sides(points)), ["market_id"]
+    sliced = ordered.has_large_group(schedule, market)
+    demand = schedule.where("qd IS NOT NULL").selectExpr(*market, "price", "qd AS quantity")
+    steps = _with_demand_elasticity(price_steps(demand, market, sliced=sliced))
+    return (
+        join_salted(steps, equilibria(schedule, sliced=sliced), market, spread_by="price_low")
+        .where(f"NOT {above('price_low', 'eq_price')}")
+        .groupBy(*market)
+        .agg(*measures(elasticity_class="max_by(elasticity_class, price_low)"))
+    )
+
+
 def of_buyer_groups(points: DataFrame) -> DataFrame:
     """``of_demand`` for each segment and each income bracket of a market, on its own prices.
 

@@ -18,6 +18,8 @@ from chalkline.sources.workspace import materialize
 # Which way a market's price and quantity move when the related good becomes dearer.
 PRICE_RESPONSE = {"substitute": 1, "complement": -1, "input": 1}
 QUANTITY_RESPONSE = {"substitute": 1, "complement": -1, "input": -1}
+# Which way its curves shift then.
+CURVE_RESPONSE = {"demand": {"substitute": 1, "complement": -1}, "supply": {"input": -1}}
 
 
 def usable_links(links: DataFrame, kinds: Sequence[str] = tuple(PRICE_RESPONSE)) -> DataFrame:
@@ -26,30 +28,15 @@ def usable_links(links: DataFrame, kinds: Sequence[str] = tuple(PRICE_RESPONSE))
 
 
 def spillovers(events: DataFrame, links: DataFrame) -> DataFrame:
-    """The effect of each month's price moves on the markets one link away.
-
-    Events are reduced to a row per market and month before they meet the links.
-    """
-    sources = (
-        shocks.monthly_effects(events)
-        .where("price_effect != 'none'")
-        .selectExpr(
-            "market_id AS related_market_id",
-            "period_no",
-            "IF(price_effect = 'up', 1, -1) AS lowest",
-            "IF(price_effect = 'down', -1, 1) AS highest",
-        )
-    )
+    """The effect of each month's price moves on the markets one link away."""
 
     def joint_effect(responses: dict[str, int]) -> str:
         response = recode("link_kind", responses)
         pushes = f"lowest * {response}, highest * {response}"
         return shocks.effect(f"min(least({pushes}))", f"max(greatest({pushes}))")
 
-    acting = join_hot_salted(
-        usable_links(links).distinct(), sources, ["related_market_id"], spread_by="market_id"
-    )
-    return acting.groupBy(*MONTH).agg(
+    by_month = _acting_links(events, links).groupBy(*MONTH)
+    return by_month.agg(
         *measures(
             n_links="count(*)",
             price_effect=joint_effect(PRICE_RESPONSE),
@@ -58,6 +45,19 @@ def spillovers(events: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def induced_shifts(events: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``demand_shift`` or ``supply_shift`` that each link passes on to its market in a month.
+
+    A price that could go either way shifts the curve both ways.
+    """
+    shifts = {
+        f"{curve}_shift": f"move * {recode('link_kind', responses)}"
+        for curve, responses in CURVE_RESPONSE.items()
+    }
+    moves = _acting_links(events, links).selectExpr("*", "explode(array(lowest, highest)) AS move")
+    return moves.selectExpr(*MONTH, *named(**shifts))
+
+
 def ripples(links: DataFrame, max_hops: int = 4) -> DataFrame:
     """How a price rise in any market moves the prices it reaches, along the shortest chains."""
     sign = recode("link_kind", PRICE_RESPONSE)
@@ -152,3 +152,23 @@ def likely_relatives(reports: DataFrame, per_market: int = 3, min_changes: int =
     return strongest_cosines(vectors, per_market).selectExpr(
         "id AS market_id", "match_rank", "match_id AS related_market_id", "cosine AS similarity"
     )
+
+
+def _acting_links(events: DataFrame, links: DataFrame) -> DataFrame:
+    """Each link in each month in which its related price moves, by ``lowest`` to ``highest``.
+
+    Events are reduced to a row per market and month before they meet the links.
+    """
+    sources = (
+        shocks.monthly_effects(events)
+        .where("price_effect != 'none'")
+        .selectExpr(
+            "market_id AS related_market_id",
+            "period_no",
+            "IF(price_effect = 'up', 1, -1) AS lowest",
+            "IF(price_effect = 'down', -1, 1) AS highest",
+        )
+    )
+    return join_hot_salted(
+        usable_links(links).distinct(), sources, ["related_market_id"], spread_by="market_id"
+    )

@@ -67,11 +67,13 @@ def market_schedule(points: DataFrame) -> DataFrame:
     return by_price.agg(*measures(**SIDE_SUMS, **head_counts))
 
 
-def price_steps(schedule: DataFrame, group: Sequence[str]) -> DataFrame:
+def price_steps(
+    schedule: DataFrame, group: Sequence[str], *, sliced: bool | None = None
+) -> DataFrame:
     """One row per two neighbouring prices of a group, with the quantity at each."""
     lower = ordered.previous("struct(price, quantity)")
-    steps = ordered.with_running(schedule, group, ["price"], low=lower).where("low IS NOT NULL")
-    return steps.selectExpr(
+    steps = ordered.with_running(schedule, group, ["price"], sliced=sliced, low=lower)
+    return steps.where("low IS NOT NULL").selectExpr(
         *group,
         *named(price_low="low.price", price_high="price"),
         *named(quantity_low="low.quantity", quantity_high="quantity"),

@@ -15,6 +15,7 @@ from chalkline.markets import (
     revenue,
     schedules,
     shocks,
+    spending,
 )
 from chalkline.sources.tables import read_table
 from chalkline.sources.workspace import new_folder
@@ -202,6 +203,12 @@ def shock_spillover(spark: SparkSession, folder: str) -> DataFrame:
     return links.spillovers(events, read_table(spark, folder, "market_links"))
 
 
+def shock_spending_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each month's news, a market's own or a related one's, raises or lowers spending."""
+    names = ("market_shocks", "market_links", "schedule_points")
+    return spending.outlook(*(read_table(spark, folder, name) for name in names))
+
+
 def price_ripple(spark: SparkSession, folder: str) -> DataFrame:
     """How a price rise in any market ripples through others, up to four links away."""
     return links.ripples(read_table(spark, folder, "market_links"))

@@ -171,3 +171,35 @@ def test_a_move_is_traced_only_through_links_that_fit_its_direction(ask):
         *[(1, "supply_down", 0, 1, 1), (2, "supply_down", 1, 1, 1), (3, "demand_down", 2, 1, 1)],
         (4, "demand_down", None, None, None),
     )
+
+
+def test_more_supply_raises_spending_only_where_demand_is_elastic(ask):
+    # Demand is inelastic from the price 1, of unit elasticity from 2 and elastic from 3.
+    demand, clears_at = {1: 4, 2: 3, 3: 2, 4: 1}, {1: 1.5, 2: 2, 3: 4, 4: 9}
+    schedules = [
+        point
+        for market, price in clears_at.items()
+        for point in points("demand", market, demand, market_id=market)
+        + points("supply", 9 + market, dict.fromkeys(demand, max(5 - price, 0)), market_id=market)
+    ]
+    more_sellers = events(*((market, "sellers", 1) for market in clears_at), (5, "own_price", 1))
+    assert_rows(
+        ask("shock_spending_outlook", schedule_points=schedules, market_shocks=more_sellers),
+        "market_id elasticity_class spending_effect",
+        *[(1, "inelastic", "down"), (2, "unit", "none"), (3, "elastic", "up")],
+        (4, None, "ambiguous"),
+    )
+
+
+def test_a_related_price_shifts_a_curve_and_so_spending(ask):
+    inelastic = points("demand", 1, {1: 4, 2: 4}) + points("supply", 2, {1: 4, 2: 5})
+    news = events((7, "buyers", 1), (8, "buyers", 1), (8, "sellers", 1), (4, "taste", 1))
+    links = [(1, 7, "input"), (2, 7, "substitute"), (3, 7, "complement"), (4, 7, "complement")]
+    links = as_rows(LINK, *links, (5, 8, "substitute"), (6, 2, "substitute"), (7, 7, "complement"))
+    tables = {"schedule_points": inelastic, "market_shocks": news, "market_links": links}
+    assert_rows(
+        ask("shock_spending_outlook", **tables),
+        "market_id spending_effect",
+        *[(1, "up"), (2, "up"), (3, "down"), (4, "ambiguous"), (5, "ambiguous")],
+        *[(7, "up"), (8, "ambiguous")],
+    )
