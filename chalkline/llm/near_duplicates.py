@@ -53,8 +53,9 @@ def group_near_duplicates(
     are ``doc_id``, the text's ``digest``, ``fingerprint``, ``component_id``, which is the smallest
     id that can be reached, and whether the row ``is_first`` there. Null and empty texts are copies
     of each other. A null id links like any other but comes last, and a repeated row is first as
-    often as it occurs. ``shard_size`` bounds one index and has no effect on the result. Other
-    columns are ignored.
+    often as it occurs. ``shard_size`` bounds one index and has no effect on the result. An empty
+    table stays empty, and other columns are ignored. A text is read in one piece, which takes about
+    15 times its size in memory.
     """
     if not 0 <= max_distance < 8:
         raise ValueError("fingerprints over 7 bits apart need not share a byte")

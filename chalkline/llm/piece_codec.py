@@ -25,7 +25,8 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add ``ids``: the whole ``text`` as sentencepiece encodes it, without begin or end.
 
     A null or empty text has no ids. Each row is encoded on its own, so repeated rows stay and an
-    empty table stays empty. Other columns pass through; an earlier ``ids`` is replaced.
+    empty table stays empty. Other columns pass through; an earlier ``ids`` is replaced. A text is
+    read in one piece, which with its decoding takes about 25 times its size in memory.
     """
     codec = tasks.share(docs.sparkSession, PieceCodec(Vocabulary(model_path)))
     ids = tasks.text_column(lambda texts: codec.value.encode(texts), "array<int>")

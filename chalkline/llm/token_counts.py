@@ -28,6 +28,7 @@ def count_tokens(docs: DataFrame, model_path: str | None = None, limit: int = 40
     The count is that of the sentencepiece library for the whole text, without begin or end tokens.
     A null or empty text counts 0. Each row is counted on its own, so repeated rows stay and an
     empty table stays empty. Other columns pass through, unless they have one of the three names.
+    A text is read in one piece, which takes about 15 times its size in memory.
     """
     machine = tasks.share(docs.sparkSession, Transducer(Vocabulary(model_path)))
     n_tokens = tasks.text_column(lambda texts: pa.array(scan(machine.value, texts)), "bigint")

@@ -2,19 +2,23 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder with
 the ``labels`` and the ``benchmark``. All but the last return the rows that they keep, unchanged. A
-null text counts as an empty one, which the quality stage rejects. Of repeated rows one stays, extra
-columns pass through, and an empty table gives an empty one.
+null text counts as an empty one, which the quality stage rejects. Every text is read whole, however
+long. At a score of exactly a half a text is toxic, but of good quality. Of near copies the one with
+the smallest id stays, a null id counting last, and of repeated rows one. Extra columns pass through
+the filters and are dropped by the encoding. An empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.llm import decontamination, near_duplicates, piece_codec, quality, toxicity
-from chalkline.llm.frames import read_corpus_table, stored
+from chalkline.llm.frames import read_corpus_table
+from chalkline.llm.resuming import run_stages
 from chalkline.session import build_session
 
 
@@ -62,11 +66,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each stored as Parquet in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the folder's documents, each stored as Parquet in the shared folder.
+
+    After a stop, a run over the same files with the same shared folder skips the stored stages.
+    """
+    stages = {name: partial(stage, spark, sf_dir=sf_dir) for name, stage in STAGES}
+    inputs = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")]
+    return run_stages(read_corpus_table(spark, sf_dir, "documents"), stages, inputs)
 
 
 if __name__ == "__main__":

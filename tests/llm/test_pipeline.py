@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -9,9 +10,13 @@ import pytest
 
 import corpus_pipeline
 from chalkline.llm.frames import stored
-from tests.llm.corpus import by_id, documents, prose
+from chalkline.operators.rows import stack
+from tests.llm.corpus import by_id, documents, odd_rows, prose
 from tests.support.tables import typed_frame
 
+# The language of each labelled text, and the insult that it ends with.
+TEACHING = [("ka", ""), ("lö", ""), ("ka", ""), ("ka", "grubwit snorf")]
+
 
 def corpus_folder(spark, folder: Path, docs, labels: list[tuple], items: list[tuple]) -> str:
     tables = {
@@ -57,3 +62,43 @@ def test_odd_rows_and_empty_tables_run_through(request, spark, tmp_path, table,
     folder = corpus_folder(spark, tmp_path, request.getfixturevalue(table), [], [])
     encoded = corpus_pipeline.run(spark, folder)
     assert [row.doc_id for row in encoded.orderBy("doc_id").collect()] == kept
+
+
+def test_odd_rows_are_judged_by_labels_and_benchmark_too(spark, tmp_path, odd_docs):
+    random, texts = Random(2), {row[0]: row[1] for row in odd_rows()}
+    taught = [f"{prose(random, 40, lang)} {insult}" for lang, insult in TEACHING * 60]
+    taught = documents(spark, taught).selectExpr("doc_id + 100 AS doc_id", "* EXCEPT (doc_id)")
+    nameless = [(None, f"{prose(random, 20)} grubwit snorf")] * 2
+    docs = stack([odd_docs, taught, typed_frame(spark, "doc_id bigint, text string", nameless)])
+    labels = [(100 + i, 1, int(bool(insult))) for i, (_, insult) in enumerate(TEACHING * 60)]
+    labels += [(None, 0, 1), (7, None, None), *labels[:9]]
+    items = [(1, " ".join(texts[6].split()[-20:])), (None, texts[None]), (2, None), (3, "")]
+    encoded = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, docs, labels, items * 2))
+    prose_kept = encoded.where("doc_id IS NULL OR doc_id > 5").orderBy("doc_id").collect()
+    clean = sorted({doc_id for doc_id, _, toxic in labels if toxic == 0})
+    assert [row.doc_id for row in prose_kept] == [7, 8, *clean]
+
+
+def test_only_a_stopped_run_over_the_same_files_is_resumed(spark, tmp_path, monkeypatch):
+    folder, ran = corpus_folder(spark, tmp_path, documents(spark, "abcde"), [], []), []
+
+    def ids_after_run(stop_at: int | None = None) -> list[int]:
+        def stage(number, spark, docs, sf_dir):
+            if number == stop_at:
+                raise OSError("simulated crash")
+            ran.append(number)
+            return docs.where(f"doc_id != {number}")
+
+        ran.clear()
+        stages = [(f"without {number}", partial(stage, number)) for number in range(3)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect())
+
+    with pytest.raises(OSError):
+        ids_after_run(stop_at=2)
+    assert (ids_after_run(), ran) == ([3, 4], [2])
+    assert (ids_after_run(), ran) == ([3, 4], [0, 1, 2])
+    with pytest.raises(OSError):
+        ids_after_run(stop_at=2)
+    documents(spark, "abcd").write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert (ids_after_run(), ran) == ([3, 3, 4], [0, 1, 2])
