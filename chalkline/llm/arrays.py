@@ -139,9 +139,8 @@ def list_offsets(lists: pa.Array) -> np.ndarray:
     return offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
-def chain_hash(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """A 64-bit hash of each row of 64-bit ``columns`` that depends on their order."""
-    state = _GOLDEN
+def chain_hash(columns: Iterable[np.ndarray], state: np.ndarray = _GOLDEN) -> np.ndarray:
+    """A 64-bit hash of each row of 64-bit ``columns`` in order, going on from an earlier one."""
     for column in columns:
         # The finalising step of SplitMix64.
         state = state + column.view(np.uint64)

@@ -2,7 +2,8 @@
 
 The first bits of a hash pick a bucket of a few dozen entries, and an entry holds the next 40, so a
 hash is mistaken for another about once in 30 billion look-ups. Few sets of numbers are distinct, so
-each is stored once, and an entry names its own in the one or two bytes below its hash bits.
+each is stored once, and an entry names its own in the one or two bytes below its hash bits. The
+entries' highest bytes are stored apart as their *heads*, so most of a search stays in the cache.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ def write_hash_array(uri: str, hashes: np.ndarray, values: np.ndarray) -> int:
     buckets, remainders = layout.split(hashes)
     entries = (remainders | numbers.view(np.uint64)).view(np.uint8).reshape(-1, 8)
     parts = {
-        "entries": np.pad(entries[:, : layout.entry_bytes].ravel(), (0, 8)),
+        "heads": np.pad(entries[:, layout.tail_bytes], (0, 1)),
+        "tails": np.pad(entries[:, : layout.tail_bytes].ravel(), (0, 8)),
         "starts": arrays.offsets_of(np.bincount(buckets, minlength=layout.n_buckets)).astype("i4"),
         "values": distinct.ravel(),
     }
@@ -44,24 +46,30 @@ class HashArray:
     def __init__(self, uri: str, n_values: int) -> None:
         with open_file(uri) as file:
             row = pa.ipc.open_file(file).get_batch(0)
-        entries, self._starts, values = (part.values.to_numpy() for part in row.columns)
+        self._heads, tails, self._starts, values = (part.values.to_numpy() for part in row.columns)
         self._values = values.reshape(-1, n_values)
         self._layout = _Layout(len(self._starts) - 1, len(self._values))
-        width = self._layout.entry_bytes
-        self._entries = np.ndarray(self._starts[-1] + 1, "<u8", entries, strides=(width,))
-        self._entry_mask = np.uint64((1 << 8 * width) - 1)
+        self._tails = np.ndarray(len(self._heads), "<u8", tails, strides=(self._layout.tail_bytes,))
         self._n_halvings = int(np.diff(self._starts).max()).bit_length()
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """A row of values for each hash; zeros for one that is not stored."""
-        buckets, wanted = self._layout.split(hashes)
-        below, ends = self._starts[buckets] - np.int64(1), self._starts[buckets + 1]
+        (buckets, wanted), tail_bits = self._layout.split(hashes), 8 * self._layout.tail_bytes
+        head = (wanted >> tail_bits).astype(np.uint8)
+        at, ends = self._starts.take(buckets), self._starts[1:].take(buckets)
         for halving in reversed(range(self._n_halvings)):
-            probes = np.minimum(below + (1 << halving), ends - 1)
-            below = np.where(self._entries[probes] & self._entry_mask < wanted, probes, below)
-        numbers = self._entries[below + 1] & self._entry_mask ^ wanted
-        is_stored = (below + 1 < ends) & (numbers < len(self._values))
-        return self._values.take(np.where(is_stored, numbers.view(np.int64), -1), axis=0)
+            probes = at + ((1 << halving) - 1)
+            is_below = (probes < ends) & (self._heads.take(probes, mode="clip") < head)
+            at += is_below.astype(np.int32) << halving
+        found, going = np.full(len(hashes), -1), np.arange(len(hashes))
+        while len(going):
+            numbers = ((self._tails[at] ^ wanted) & (1 << tail_bits) - 1).view(np.int64)
+            has_head = (at < ends) & (self._heads.take(at) == head)
+            is_stored = has_head & (numbers < len(self._values))
+            found[going] = np.where(is_stored, numbers, -1)
+            again = np.flatnonzero(has_head & ~is_stored)
+            going, at, ends, head, wanted = (a[again] for a in (going, at + 1, ends, head, wanted))
+        return self._values.take(found, axis=0)
 
 
 class _Layout:
@@ -69,8 +77,8 @@ class _Layout:
 
     def __init__(self, n_buckets: int, n_distinct: int) -> None:
         number_bytes = (n_distinct.bit_length() + 7) // 8
-        self.n_buckets, self.entry_bytes = n_buckets, _HASH_BYTES + number_bytes
-        if self.entry_bytes > 8:
+        self.n_buckets, self.tail_bytes = n_buckets, _HASH_BYTES - 1 + number_bytes
+        if self.tail_bytes > 7:
             raise ValueError("one file cannot hold so many distinct values")
         self._bucket_bits, self._number_bits = n_buckets.bit_length() - 1, 8 * number_bytes
 

@@ -3,18 +3,20 @@
 The model is the corpus's n-gram counts as sorted hash arrays in the shared folder, in files of a
 few megabytes. It grows with the corpus, and any text needs a little of every file, so no worker can
 map it all. Instead each worker maps a few files, fetching them first if the folder is remote, and
-the hashes of the texts' distinct n-grams travel to it. That is the same at every size.
+the hashes of the texts' n-grams travel to it. Only the measures of a fixed number of frequent words
+are sent to all workers instead. That is the same at every size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.llm import arrays, frames, tasks
 from chalkline.llm.hash_arrays import HashArray
@@ -25,8 +27,8 @@ from chalkline.llm.ngram_counts import (
     START,
     NgramCounts,
     count_ngrams,
-    distinct_ngrams,
     pack,
+    thinned,
     unpack,
 )
 from chalkline.operators.rows import stack
@@ -37,7 +39,8 @@ _QUESTIONS = "piece bigint, order bigint, group bigint, hashes binary"
 _ANSWERS = "piece bigint, order bigint, group bigint, small binary, large binary"
 # In an answer a measure takes one byte, or stands among the large ones if that byte is this.
 _LARGE = 255
-_HASHES_AT_ONCE = 1 << 19
+_HASHES_AT_ONCE = 1 << 16
+_TOKENS_IN_CACHE = 1 << 13
 
 
 class LanguageModel:
@@ -50,14 +53,20 @@ class LanguageModel:
         self.n_words = counts.summaries[0]["n_grams"]
         self.n_bytes = sum(summary["n_bytes"] for summary in counts.summaries)
         self.discounts = [_discounts(summary) for summary in counts.summaries]
+        self._of_listed = np.zeros((0, self._n_measures(1)), np.int64)
+
+    def fetch_listed_words(self, spark: SparkSession) -> None:
+        """Look up the listed tokens, which nearly every text needs, once and for all."""
+        listed = np.arange(END + 1 + len(self.counts.tokens.frequent), dtype=np.uint64)
+        groups, hashes, places = self._routed(*next(self.counts.windows(listed)))
+        asked = spark.createDataFrame(pa.table(_question_rows(0, 1, groups, hashes)))
+        answers = _answered(asked, tasks.share(spark, self)).toArrow().sort_by("group")
+        self._of_listed = self._measures(answers.combine_chunks().to_batches()[0], 1)[places]
 
     def questions(self, piece: int, tape: np.ndarray) -> Iterator[pa.RecordBatch]:
         """A row for each order and group of shards, with the hashes that the tape needs there."""
-        for order in range(1, self.order + 1):
-            groups, hashes, _ = self._needed(tape, order)
-            runs = arrays.run_offsets(groups)
-            route = np.broadcast_arrays(piece, order, groups[runs[:-1]].astype(np.int64))
-            yield pa.record_batch([*route, arrays.binary_array(hashes, runs)], [*_ROUTE, "hashes"])
+        for order, (groups, hashes, _) in enumerate(self._needed(tape), start=1):
+            yield _question_rows(piece, order, groups, hashes)
 
     def answers(self, questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The stored measures for questions that come sorted by order and group."""
@@ -84,23 +93,12 @@ class LanguageModel:
 
     def score(self, doc_ids: pa.Array, tape: np.ndarray, answers: pa.RecordBatch) -> pa.RecordBatch:
         """The scores of the texts on a tape, given its answers sorted by order and group."""
-        at, root = np.flatnonzero(tape != START), self.counts.summaries[0]
-        probability = np.full(len(at), 1 / (self.n_words + 1))
-        more = root["n_grams"] - root["ones"] - root["twos"]
-        total, n_continuations, twos = root["total"], root["n_grams"], root["twos"]
-        for order, discounts in enumerate(self.discounts, start=1):
-            measures, places = self._measures(tape, order, answers)
-            count = measures[0 if order == self.order else 1][places[at - order + 1]]
-            if order == 1:
-                occurrences = measures[0][places[at]]
-            ones = n_continuations - twos - more
-            freed = discounts[1] * ones + discounts[2] * twos + discounts[3] * more
-            mass = count - discounts.take(count, mode="clip") + freed * probability
-            probability = np.where(total > 0, mass / np.maximum(total, 1), probability)
-            if order < self.order:
-                total, surplus, twos, more = measures[2:].take(places[at - order], axis=1)
-                n_continuations = total - surplus
-
+        at = np.flatnonzero(tape != START)
+        stored = self._stored(tape, answers)
+        stretches = np.split(at, range(_TOKENS_IN_CACHE, len(at), _TOKENS_IN_CACHE))
+        probability = np.concatenate([self._probabilities(some, stored) for some in stretches])
+        of_words, word_places = stored[0]
+        occurrences = of_words[word_places[at], 0]
         offsets = np.r_[0, np.flatnonzero(tape[at] == END) + 1]
         add_one = (occurrences + 1) / (self.n_tokens + self.n_words + 1)
         return pa.record_batch(
@@ -113,25 +111,55 @@ class LanguageModel:
             }
         )
 
-    def _needed(self, tape: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The groups and hashes of a tape's distinct n-grams, by group, and which starts where."""
-        grams, hashes, places = distinct_ngrams(tape, order)
-        shards = self.counts.shards_of(grams, hashes)
-        groups = shards // self.counts.group_shards
-        hashes = hashes & ~np.uint64(GROUP_SHARDS - 1) | shards - groups * self.counts.group_shards
-        by_group, turns = arrays.stable_order(groups), np.empty(len(hashes), np.int64)
-        turns[by_group] = np.arange(len(hashes))
-        return groups[by_group], hashes[by_group], turns[places]
-
-    def _measures(
-        self, tape: np.ndarray, order: int, answers: pa.RecordBatch
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """A column of stored measures per distinct n-gram, and which starts where on the tape."""
+    def _probabilities(self, at: np.ndarray, stored: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+        """The probabilities of the tokens ``at`` some places, from what is ``_stored`` for them."""
+        root, probability = self.counts.summaries[0], np.full(len(at), 1 / (self.n_words + 1))
+        more = root["n_grams"] - root["ones"] - root["twos"]
+        total, n_continuations, twos = root["total"], root["n_grams"], root["twos"]
+        for order, (measures, places) in enumerate(stored, start=1):
+            count = measures[places[at - order + 1], 0 if order == self.order else 1]
+            discounts, ones = self.discounts[order - 1], n_continuations - twos - more
+            freed = discounts[1] * ones + discounts[2] * twos + discounts[3] * more
+            mass = count - discounts.take(count, mode="clip") + freed * probability
+            probability = np.where(total > 0, mass / np.maximum(total, 1), probability)
+            if order < self.order:
+                total, surplus, twos, more = measures.take(places[at - order], axis=0).T[2:]
+                n_continuations = total - surplus
+        return probability
+
+    def _needed(self, tape: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Order by order, what must be asked for to score a tape, ``_routed``."""
+        windows, unlisted = self.counts.windows(tape), np.flatnonzero(tape >= len(self._of_listed))
+        yield self._routed(*(of_words.take(unlisted) for of_words in next(windows)))
+        yield from starmap(self._routed, windows)
+
+    def _routed(self, hashes: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The groups and hashes to ask for, by group, and which of them each given hash is."""
+        left, places = thinned(hashes)
+        by_group = arrays.stable_order(shards.take(left) // self.counts.group_shards)
+        asked, turns = left.take(by_group), np.empty(len(left), np.uint32)
+        turns[by_group] = np.arange(len(left), dtype=np.uint32)
+        groups, numbers = np.divmod(shards.take(asked), self.counts.group_shards)
+        hashes = hashes.take(asked) & ~np.uint64(GROUP_SHARDS - 1) | numbers
+        return groups, hashes, turns.take(places)
+
+    def _stored(self, tape: np.ndarray, answers: pa.RecordBatch) -> list[tuple[np.ndarray, ...]]:
+        """For each order, rows of measures and the row of the n-gram at each place of the tape."""
+        (of_unlisted, places), *higher = (
+            (self._measures(answers, order), places)
+            for order, (_, _, places) in enumerate(self._needed(tape), start=1)
+        )
+        word_places, n_listed = tape.astype(np.uint32), len(self._of_listed)
+        word_places[tape >= n_listed] = n_listed + places
+        return [(np.vstack([self._of_listed, of_unlisted]), word_places), *higher]
+
+    def _measures(self, answers: pa.RecordBatch, order: int) -> np.ndarray:
+        """A row of measures for each hash of this order that was asked for."""
         own = answers[slice(*answers["order"].to_numpy().searchsorted([order, order + 1]))]
         small, _ = arrays.binary_values(own["small"], np.uint8)
         measures = small.astype(np.int64)
         measures[np.flatnonzero(small == _LARGE)] = arrays.binary_values(own["large"], np.int64)[0]
-        return measures.reshape(-1, self._n_measures(order)).T, self._needed(tape, order)[2]
+        return measures.reshape(-1, self._n_measures(order))
 
     def _n_measures(self, order: int) -> int:
         return 1 if order == self.order else len(MEASURES)
@@ -147,7 +175,9 @@ def fit_language_model(
     table knows no word and gives every text the probability 1.
     """
     folder = frames.task_folder(docs.sparkSession, "language-model")
-    return LanguageModel(count_ngrams(docs, folder, order, tokens_per_shard))
+    model = LanguageModel(count_ngrams(docs, folder, order, tokens_per_shard))
+    model.fetch_listed_words(docs.sparkSession)
+    return model
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, n_waves: int = 8) -> DataFrame:
@@ -174,9 +204,6 @@ def score_texts(docs: DataFrame, model: LanguageModel, n_waves: int = 8) -> Data
             for piece, tape in zip(batch["piece"], batch["tape"], strict=True):
                 yield from shared.value.questions(piece.as_py(), _unpacked(tape))
 
-    def answer(questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return shared.value.answers(questions)
-
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tasks.whole_groups(rows, ["piece"]):
             for start, stop in pairwise(arrays.run_offsets(batch["piece"].to_numpy())):
@@ -193,13 +220,25 @@ def score_texts(docs: DataFrame, model: LanguageModel, n_waves: int = 8) -> Data
     for (wave,) in pieces.select("wave").distinct().collect() or [(0,)]:
         own = pieces.where(f"wave = {wave}")
         questions = own.select("piece", "tape").mapInArrow(ask, _QUESTIONS)
-        questions = questions.repartition("order", "group").sortWithinPartitions("order", "group")
-        both = stack([own, questions.mapInArrow(answer, _ANSWERS)])
+        both = stack([own, _answered(questions, shared)])
         both = both.repartition("piece").sortWithinPartitions(*_ROUTE)
         scores.append(frames.stored(both.mapInArrow(score, _SCORES), "text-scores"))
     return stack(scores).selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
 
 
+def _question_rows(
+    piece: int, order: int, groups: np.ndarray, hashes: np.ndarray
+) -> pa.RecordBatch:
+    runs = arrays.run_offsets(groups)
+    route = np.broadcast_arrays(piece, order, groups[runs[:-1]].astype(np.int64))
+    return pa.record_batch([*route, arrays.binary_array(hashes, runs)], [*_ROUTE, "hashes"])
+
+
+def _answered(questions: DataFrame, model: Broadcast) -> DataFrame:
+    gathered = questions.repartition("order", "group").sortWithinPartitions("order", "group")
+    return gathered.mapInArrow(lambda asked: model.value.answers(asked), _ANSWERS)
+
+
 def _unpacked(tape: pa.Scalar) -> np.ndarray:
     return unpack(tape.as_py(), ascending=False)[0]
 

@@ -41,6 +41,8 @@ MEASURES = ("occurrences", "count", "total", "surplus", "twos", "more")
 GROUP_SHARDS = 16
 
 _GRAMS_AT_ONCE = 1 << 19
+_GRAMS_IN_CACHE = 1 << 14
+_SLOT_BITS = 17
 _BLOCKS = "shard int, block binary, summary array<bigint>"
 _SUMMARY = ("ones", "twos", "threes", "fours", "n_grams", "total", "occurrences", "n_bytes")
 _ESCAPE = (1 << 24) - 1
@@ -109,15 +111,33 @@ class NgramCounts:
         for start in range(1, len(grams)):
             rare = np.flatnonzero(grams[start] > self.last_common)
             routes[rare] = arrays.chain_hash(line[rare] for line in grams[start:])
-        return (routes % np.uint64(self.n_shards)).astype(np.uint32)
+        return self._shards_at(routes)
+
+    def windows(self, tape: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Order by order, the hash and shard of each n-gram on a tape, from those of its ending."""
+        is_rare = has_rare = tape > self.last_common
+        hashes = arrays.chain_hash([tape])
+        shards = self._shards_at(hashes)
+        yield hashes, shards
+        for n in range(2, self.tokens.order + 1):
+            hashes = arrays.chain_hash([tape[n - 1 :]], hashes[:-1])
+            shards = np.where(has_rare[1:], shards[1:], self._shards_at(hashes))
+            has_rare = has_rare[1:] | is_rare[: len(hashes)]
+            yield hashes, shards
 
     def counted_piece(self, texts: pa.Array) -> pa.RecordBatch:
         """The texts' n-grams of the highest order with their counts, dealt into blocks."""
-        order = self.tokens.order
-        grams, hashes, places = distinct_ngrams(self.tokens.tape(texts), order)
-        rows = np.vstack([grams, np.bincount(places).view(np.uint64)])
-        within = np.flatnonzero(grams[-1] != START)
-        return _sent(self, order, rows.take(within, axis=1), hashes[within])
+        tape, order = self.tokens.tape(texts), self.tokens.order
+        *_, (hashes, shards) = self.windows(tape)
+        within = np.flatnonzero(tape[order - 1 :] != START)
+        left, places = thinned(hashes.take(within))
+        starts, counts = within.take(left), np.bincount(places).view(np.uint64)
+        rows = np.stack([*(tape[ahead:].take(starts) for ahead in range(order)), counts])
+        return _as_rows(_dealt(rows, shards.take(starts), self.strides()[0]))
+
+    def _shards_at(self, routes: np.ndarray) -> np.ndarray:
+        """The remainders by the number of shards; NumPy divides faster than it takes remainders."""
+        return (routes - routes // self.n_shards * self.n_shards).astype(np.uint32)
 
 
 def count_ngrams(
@@ -168,14 +188,22 @@ def count_ngrams(
     return replace(counts, summaries=tuple(summaries))
 
 
-def distinct_ngrams(tape: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A tape's distinct n-grams as columns, their sorted hashes, and which starts where."""
-    hashes = arrays.window_hashes(tape, order)
-    by_hash = arrays.hash_order(hashes)
-    runs, places = arrays.run_offsets(hashes[by_hash]), np.empty(len(hashes), np.int64)
-    places[by_hash] = arrays.owners(runs)
-    starts = by_hash[runs[:-1]]
-    return np.stack([tape[starts + ahead] for ahead in range(order)]), hashes[starts], places
+def thinned(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are left without most repeats, and for each hash which of these equals it.
+
+    The last hash in each slot of a small table stands for its equals. That needs no sort and stays
+    in the processor's cache, yet on average leaves only a few copies of even the most frequent one.
+    The slots depend on all the hashes, so no two keep displacing each other from call to call.
+    """
+    if not len(hashes):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    slots = (hashes * (hashes.sum() | 1) >> 64 - _SLOT_BITS).view(np.int64)
+    own, last = np.arange(len(hashes), dtype=np.uint32), np.zeros(1 << _SLOT_BITS, np.uint32)
+    last[slots] = own
+    stand_ins = np.where(hashes.take(last).take(slots) == hashes, last.take(slots), own)
+    left, places = np.flatnonzero(stand_ins == own), np.empty(len(hashes), np.uint32)
+    places[left] = own[: len(left)]
+    return left, places.take(stand_ins)
 
 
 def pack(rows: np.ndarray, *, ascending: bool = True) -> bytes:
@@ -184,7 +212,7 @@ def pack(rows: np.ndarray, *, ascending: bool = True) -> bytes:
     large = rows[small == _ESCAPE]
     if ascending:
         small[0, 1:] = np.diff(small[0]) & _ESCAPE
-    planes = small.view(np.uint8).reshape(*rows.shape, 4).transpose(2, 0, 1)[:3].tobytes()
+    planes = np.stack([(small >> shift).astype(np.uint8) for shift in (0, 8, 16)]).ravel()
     header = np.array([*rows.shape, len(large)], "<u4").tobytes()
     return header + large.tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
@@ -241,17 +269,23 @@ def _sent(counts: NgramCounts, n: int, rows: np.ndarray, hashes: np.ndarray) ->
     return _as_rows(_dealt(rows, counts.shards_of(rows[:n], hashes), counts.strides()[0]))
 
 
-def _dealt_again(
-    counts: NgramCounts, n: int, batches: Iterable[pa.RecordBatch], stride: int
-) -> Iterator[dict[int, bytes]]:
-    """Add up a bounded number of received n-grams at a time, and deal them more finely."""
+def _received(batches: Iterable[pa.RecordBatch], n_grams: int) -> Iterator[np.ndarray]:
+    """The blocks unpacked, and joined until they have about ``n_grams`` columns."""
     blocks = (unpack(block.as_py()) for batch in batches for block in batch["block"].drop_null())
     for first in blocks:
         held, n_held = [first], first.shape[1]
-        while n_held < _GRAMS_AT_ONCE and (more := next(blocks, None)) is not None:
+        while n_held < n_grams and (more := next(blocks, None)) is not None:
             held.append(more)
             n_held += more.shape[1]
-        hashes, rows = _summed(np.hstack(held), n)
+        yield np.hstack(held)
+
+
+def _dealt_again(
+    counts: NgramCounts, n: int, batches: Iterable[pa.RecordBatch], stride: int
+) -> Iterator[dict[int, bytes]]:
+    """Add up a bounded number of received n-grams at a time, and deal them more finely."""
+    for received in _received(batches, _GRAMS_AT_ONCE):
+        hashes, rows = _summed(received, n)
         yield _dealt(rows, counts.shards_of(rows[:n], hashes), stride)
 
 
@@ -271,9 +305,10 @@ def _reduce_group(
     """Cut one group's blocks into its shards, which stay compressed until it is their turn."""
     first_batch, by_shard = next(batches), defaultdict(list)
     first_shard = first_batch["shard"][0].as_py()
-    for dealt in _dealt_again(counts, n, chain([first_batch], batches), stride=1):
-        for shard, block in dealt.items():
-            by_shard[shard].append(block)
+    for rows in _received(chain([first_batch], batches), _GRAMS_IN_CACHE):
+        shards = counts.shards_of(rows[:n], arrays.chain_hash(rows[:n]))
+        for shard, own in arrays.places_by_value(shards - first_shard):
+            by_shard[first_shard + shard].append(pack(rows.take(own, axis=1)))
     for shard in range(first_shard, min(first_shard + counts.group_shards, counts.n_shards)):
         yield from _reduce_shard(counts, n, shard, by_shard.pop(shard, []))
 
@@ -337,10 +372,11 @@ def _summed(rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct hashes of the n-grams in the first ``n`` lines, and their summed rows."""
     hashes = arrays.chain_hash(rows[:n])
     order = arrays.hash_order(hashes)
-    runs = arrays.run_offsets(hashes[order])
-    first = order[runs[:-1]]
-    summed = np.empty((len(rows), len(first)), np.uint64)
-    rows[:n].take(first, axis=1, out=summed[:n])
+    hashes, is_first = hashes.take(order), np.ones(len(order), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=is_first[1:])
+    firsts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+    summed = rows.take(order.take(firsts), axis=1)
+    sources, targets = order.take(repeats), repeats - np.arange(1, len(repeats) + 1)
     for line in range(n, len(rows)):
-        summed[line] = np.diff(arrays.offsets_of(rows[line].view(np.int64)[order])[runs])
-    return hashes[first], summed
+        np.add.at(summed[line], targets, rows[line].take(sources))
+    return hashes.take(firsts), summed

@@ -19,7 +19,7 @@ from pyarrow import fs
 from chalkline.llm.arrays import IntMap
 from chalkline.llm.hash_arrays import HashArray, write_hash_array
 from chalkline.llm.kneser_ney import LanguageModel, fit_language_model, score_texts
-from chalkline.llm.ngram_counts import NgramCounts, Tokens, count_ngrams, pack, unpack
+from chalkline.llm.ngram_counts import NgramCounts, Tokens, count_ngrams, pack, thinned, unpack
 from chalkline.sources import task_files
 from tests.llm.corpus import assert_rows_kept, by_id, documents, prose
 
@@ -174,3 +174,12 @@ def test_a_hash_array_returns_what_was_stored_and_zeros_otherwise(tmp_path, size
     stored = HashArray(path, n_values=2)
     assert np.array_equal(stored.look_up(hashes), values.T)
     assert not stored.look_up(absent).any()
+
+
+@pytest.mark.parametrize("n_hashes", [0, 1, 600_000])
+def test_thinning_keeps_an_equal_of_every_hash_and_few_copies_of_a_hot_one(n_hashes):
+    hashes = np.random.default_rng(0).integers(0, 2**64, n_hashes, np.uint64)
+    hashes[::3] = 7
+    left, places = thinned(hashes)
+    assert np.array_equal(hashes[left][places], hashes)
+    assert np.count_nonzero(hashes[left] == 7) == min(n_hashes, 1)
