@@ -29,6 +29,7 @@ from chalkline.llm.hash_arrays import write_hash_array
 from chalkline.operators.rows import stack
 from chalkline.session import shuffle_partitions
 from chalkline.sources.task_files import new_file, open_file
+from chalkline.sources.workspace import scratch_folder
 
 START, END = 0, 1
 
@@ -75,7 +76,8 @@ class Tokens:
 class NgramCounts:
     """Where the counts are stored. ``summaries[n - 1]`` has the totals of order ``n`` by name.
 
-    A token whose number is above ``last_common`` is too rare to fill a quarter of a shard.
+    A token whose number is above ``last_common`` is too rare to fill a quarter of a shard. The
+    ``endings_folder`` exists only while the n-grams are counted.
     """
 
     tokens: Tokens
@@ -84,6 +86,7 @@ class NgramCounts:
     last_common: int
     max_fan_out: int = 512
     summaries: tuple[dict[str, int], ...] = ()
+    endings_folder: str | None = None
 
     def path(self, order: int, shard: int) -> str:
         """The file of one shard."""
@@ -91,7 +94,7 @@ class NgramCounts:
 
     def endings_path(self, order: int, shard: int) -> str:
         """Where the next higher order leaves the block of endings that stay in their shard."""
-        return f"{self.folder}/{order}-gram-endings/{shard}.block"
+        return f"{self.endings_folder}/{order}/{shard}.block"
 
     @property
     def group_shards(self) -> int:
@@ -157,6 +160,14 @@ def count_ngrams(
     n_shards = max(1, ceil(n_tokens / tokens_per_shard))
     last_common = END + 4 * n_shards if 4 * n_shards <= listed_words else np.iinfo(np.uint64).max
     counts = NgramCounts(Tokens(frequent, order), folder, n_shards, last_common, max_fan_out)
+    with scratch_folder(spark, "ngram-endings") as endings:
+        summaries = _write_orders(texts, replace(counts, endings_folder=endings))
+    return replace(counts, summaries=summaries)
+
+
+def _write_orders(texts: DataFrame, counts: NgramCounts) -> tuple[dict[str, int], ...]:
+    """Write the files of every order, from the highest down, and return the orders' summaries."""
+    spark, n_shards = texts.sparkSession, counts.n_shards
     shared = tasks.share(spark, counts)
 
     def count_piece(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -174,8 +185,8 @@ def count_ngrams(
     n_groups = ceil(n_shards / counts.group_shards)
     group = F.expr(f"INT(shard DIV {counts.group_shards})")
     # A relay need not see all blocks for its shards, so any number of tasks can share them.
-    lane = F.spark_partition_id() % ceil(shuffle_partitions(spark) / max_fan_out)
-    for n in range(order, 0, -1):
+    lane = F.spark_partition_id() % ceil(shuffle_partitions(spark) / counts.max_fan_out)
+    for n in range(counts.tokens.order, 0, -1):
         for stride in counts.strides()[1:]:
             gathered = blocks.repartition("shard", lane).sortWithinPartitions("shard")
             blocks = gathered.mapInArrow(partial(relay, n, stride), _BLOCKS)
@@ -185,7 +196,7 @@ def count_ngrams(
         sums = [F.sum(F.col("summary")[i]).alias(name) for i, name in enumerate(_SUMMARY)]
         summaries.insert(0, blocks.agg(*sums).first().asDict())
     shared.unpersist()
-    return replace(counts, summaries=tuple(summaries))
+    return tuple(summaries)
 
 
 def thinned(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

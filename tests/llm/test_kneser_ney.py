@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from math import log10
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -21,6 +22,7 @@ from chalkline.llm.hash_arrays import HashArray, write_hash_array
 from chalkline.llm.kneser_ney import LanguageModel, fit_language_model, score_texts
 from chalkline.llm.ngram_counts import NgramCounts, Tokens, count_ngrams, pack, thinned, unpack
 from chalkline.sources import task_files
+from chalkline.sources.workspace import shared_folder
 from tests.llm.corpus import assert_rows_kept, by_id, documents, prose
 
 COLUMNS = ("n_tokens", "n_known", "base_score", "score")
@@ -110,6 +112,7 @@ def test_scores_equal_the_textbook_on_seen_and_unseen_texts(spark, texts, order)
 def test_relayed_counts_give_the_same_scores_from_a_remote_store(spark, texts, output, monkeypatch):
     counts = count_ngrams(documents(spark, texts), output, 3, 120, listed_words=90, max_fan_out=3)
     assert len(counts.strides()) == 3 and counts.group_shards == 2
+    assert not any(Path(shared_folder(spark)).glob("ngram-endings-*"))
     textbook = Textbook(texts, 3)
     scored = score_texts(documents(spark, texts), LanguageModel(counts), n_waves=1)
     assert_scores(scored, textbook, dict(enumerate(texts)))
