@@ -6,8 +6,10 @@ the cell's own leaves. A query visits leaves best bin first, opening only the ce
 many is calibrated: some of the queries are also answered by brute force, and the number is widened
 until the search finds the wanted share of their true neighbours.
 
-A task then holds one block's vectors at a time while the queries that visit it stream past. Copies
-that would lose every tie are left out, so the work does not grow with the square of their number.
+A task then maps one block's vectors at a time while the queries that visit it stream past. A query
+takes its blocks in widening waves, and a block reports only what can beat the earlier waves' best,
+so the rows found grow just with the logarithm of the blocks visited. Copies that would lose every
+tie are left out, so the work does not grow with the square of their number.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, islice
+from itertools import count, islice, pairwise
 from math import ceil
 
 import numpy as np
@@ -32,6 +34,9 @@ from chalkline.session import max_group_rows, shuffle_partitions
 
 _FOUND = "query_id bigint, vec_id bigint, cell bigint, leaf int, score double"
 _GROWN = "cell bigint, is_block boolean, children array<bigint>"
+_ROUTE = "array<struct<cell bigint, wave int, leaves array<int>>>"
+# How many of its blocks a query has visited after each wave.
+_WAVE_ENDS = 4 ** np.arange(16)
 _QUERIES_AT_ONCE = 256
 _MAX_SAMPLE_NUMBERS = 1 << 22
 # A leaf that a cell will hang from is placed by at least about so many sampled vectors.
@@ -183,13 +188,10 @@ def nearest_neighbours(
     # Queries that start alike open the same cells, so they walk the tree in the same task.
     visitors = usable_vectors(queries).withColumn("start", F.arrow_udf(top_leaves, "int")("vector"))
     visitors = visitors.repartitionByRange(n_tasks, "start", "vec_id").sortWithinPartitions("start")
-    route = F.arrow_udf(routes, "array<struct<cell bigint, leaves array<int>>>")("vector")
-    visitors = visitors.select("vec_id", "vector", F.inline(route), F.lit(True).alias("is_query"))
-    members = index.contenders(k).selectExpr("* EXCEPT (is_crowded)", "false AS is_query")
-    both = stack([members, visitors]).repartition(n_tasks, "cell")
-    search = partial(_search_blocks, width=width, k=k)
-    found = both.sortWithinPartitions("cell", "is_query").mapInArrow(search, _FOUND)
-    return _best(found, k).select("query_id", "rank", "vec_id", "score")
+    route = F.inline(F.arrow_udf(routes, _ROUTE)("vector"))
+    visits = visitors.select(F.col("vec_id").alias("query_id"), "vector", route)
+    found = _search_in_waves(index, frames.stored(visits, "visits", partition_by="wave"), k)
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 class _Block:
@@ -212,9 +214,14 @@ class _Block:
         return scores
 
     def best(
-        self, ids: np.ndarray, vectors: np.ndarray, scores: np.ndarray, k: int
+        self,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        scores: np.ndarray,
+        k: int,
+        floors: np.ndarray | float = -np.inf,
     ) -> pa.RecordBatch:
-        """The ``k`` best of each query's scores.
+        """The ``k`` best of each query's scores, without those clearly below its floor.
 
         A matrix product rounds equal rows differently, so all that come near the cut are computed
         again in one fixed way, which lets copies tie.
@@ -222,7 +229,7 @@ class _Block:
         scores[ids[:, None] == self.ids] = -np.inf
         kth = -min(k, len(self.ids))
         margins = 1e-9 * self._longest * np.linalg.norm(vectors, axis=1)
-        cuts = np.partition(scores, kth, axis=1)[:, kth] - margins
+        cuts = np.maximum(np.partition(scores, kth, axis=1)[:, kth], floors) - margins
         places, exact = [], []
         for vector, row, cut in zip(vectors, scores, cuts, strict=True):
             near = np.flatnonzero((row >= cut) & (row > -np.inf))
@@ -291,23 +298,24 @@ def _matrix(lists: pa.Array, width: int) -> np.ndarray:
 
 
 def _routes(cells: Shelf, queries: np.ndarray, leaf_visits: int, min_vectors: int) -> pa.Array:
-    """For each query, the blocks to go to, each with the leaves to visit there.
+    """For each query, the blocks to go to, each with its wave and the leaves to visit there.
 
     These are its first ``leaf_visits`` leaves, or as many as hold ``min_vectors``.
     """
     visits = []
     for query, vector in enumerate(queries):
-        n_vectors = 0
+        n_vectors, n_before = 0, {}
         for turn, (block, leaf, size) in enumerate(best_bin_first(vector, cells.get), start=1):
-            visits.append((query, block, leaf))
+            visits.append((query, block, n_before.setdefault(block, len(n_before)), leaf))
             n_vectors += size
             if turn >= leaf_visits and n_vectors >= min_vectors:
                 break
-    query, block, leaf = np.array(visits).T
+    query, block, place, leaf = np.array(visits).T
     order = np.lexsort((block, query))
     stops = arrays.run_offsets(query[order], block[order])
     first, leaves = order[stops[:-1]], arrays.list_array(leaf[order].astype(np.int32), stops)
-    routes = tasks.struct_of(cell=block[first], leaves=leaves)
+    waves = _WAVE_ENDS.searchsorted(place[first], "right").astype(np.int32)
+    routes = tasks.struct_of(cell=block[first], wave=waves, leaves=leaves)
     return arrays.list_array(routes, np.searchsorted(query[first], np.arange(len(queries) + 1)))
 
 
@@ -321,26 +329,43 @@ def _brute_force(
             yield block.best(ids[some], vectors[some], vectors[some] @ block.vectors.T, k)
 
 
+def _search_in_waves(index: VectorIndex, visits: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of all stored visits; a query's ``k``-th score so far is its next floor."""
+    spark, width = visits.sparkSession, index.width
+    blocks = Shelf(frames.task_folder(spark, "vector-blocks"))
+
+    def shelve(own: pa.Table) -> pa.Table:
+        blocks.put(own["cell"][0].as_py(), _Block(pa.concat_batches(own.to_batches()), width))
+        return own.select(["cell"])[:1]
+
+    filled = index.contenders(k).groupBy("cell").applyInArrow(shelve, "cell bigint")
+    filled, (last_wave,) = frames.stored(filled, "filled-blocks"), visits.agg(F.max("wave")).first()
+    visits = frames.look_up(visits, filled, ["cell"], spread_by="query_id", how="left_semi")
+    best = spark.createDataFrame([], f"{_FOUND}, rank int").limit(0)
+    for wave in range((last_wave or 0) + 1):
+        floors = best.where(f"rank = {k}").selectExpr("query_id", "score AS floor")
+        going = visits.where(f"wave = {wave}").join(floors, "query_id", "left")
+        # Ranges let many tasks share the visitors of one popular block.
+        going = going.repartitionByRange(shuffle_partitions(spark), "cell", "query_id")
+        search = partial(_search_blocks, blocks=blocks, k=k)
+        found = going.sortWithinPartitions("cell").mapInArrow(search, _FOUND)
+        best = frames.stored(_best(best.drop("rank").union(found), k), "neighbours")
+    return best
+
+
 def _search_blocks(
-    batches: Iterator[pa.RecordBatch], width: int, k: int
+    batches: Iterator[pa.RecordBatch], blocks: Shelf, k: int
 ) -> Iterator[pa.RecordBatch]:
-    """Read each block's members and then, a few at a time, its visitors."""
-    held_number, held, block = None, [], None
+    """Search for visitors that come sorted by block, a few at a time."""
     for batch in batches:
-        numbers, is_query = (batch[c].to_numpy(zero_copy_only=False) for c in ("cell", "is_query"))
-        runs = arrays.run_offsets(numbers, is_query)
-        for start, stop in zip(runs[:-1], runs[1:], strict=True):
-            if numbers[start] != held_number:
-                held_number, held, block = numbers[start], [], None
-            if not is_query[start]:
-                held.append(batch[start:stop])
-            elif held:
-                block = block or _Block(pa.concat_batches(held), width)
-                for first in range(start, stop, _QUERIES_AT_ONCE):
-                    queries = batch[first : min(first + _QUERIES_AT_ONCE, stop)]
-                    vectors = _matrix(queries["vector"], width)
-                    scores = block.visited_scores(vectors, queries["leaves"])
-                    yield block.best(queries["vec_id"].to_numpy(), vectors, scores, k)
+        for start, stop in pairwise(arrays.run_offsets(batch["cell"].to_numpy())):
+            block = blocks.get(batch["cell"][start].as_py())
+            for first in range(start, stop, _QUERIES_AT_ONCE):
+                queries = batch[first : min(first + _QUERIES_AT_ONCE, stop)]
+                vectors = _matrix(queries["vector"], block.vectors.shape[1])
+                scores = block.visited_scores(vectors, queries["leaves"])
+                floors = queries["floor"].fill_null(-np.inf).to_numpy()
+                yield block.best(queries["query_id"].to_numpy(), vectors, scores, k, floors)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

@@ -86,6 +86,22 @@ def test_the_tree_outgrows_its_sample_and_the_work_per_query_grows_far_less(spar
     assert comparisons(30_000) < 3 * comparisons(3000) < 1000
 
 
+def test_later_waves_lose_nothing_and_report_few_rows_however_many_blocks(spark, monkeypatch):
+    vectors = np.random.default_rng(6).normal(size=(3000, 24)).astype(np.float32)
+    rows, rank, n_ranked = table(spark, vectors), neighbours._best, []
+    index = neighbours.build_index(rows, Growth(leaf_size=20, block_rows=60))
+
+    def counting(found, k):
+        n_ranked.append(found.count())
+        return rank(found, k)
+
+    monkeypatch.setattr(neighbours, "_best", counting)
+    found = search(index, rows.where("vec_id < 40"), 5, EVERYWHERE)
+    assert found == {query: brute_force(vectors, query, 5) for query in range(40)}
+    n_blocks = len({cell for cell, _ in leaf_sizes(index)})
+    assert n_blocks >= 50 and sum(n_ranked) < 40 * 5 * 4 * len(n_ranked) < 40 * 5 * n_blocks / 2
+
+
 def test_copies_that_overfill_a_block_tie_by_their_ids(sprawling):
     vectors = np.random.default_rng(2).normal(size=(300, 8)).astype(np.float32)
     vectors[::3] = vectors[0]
