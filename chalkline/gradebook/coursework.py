@@ -75,7 +75,7 @@ def term2_coursework(book: Gradebook) -> DataFrame:
     def mean(places: Sequence[int]) -> str:
         return strict_mean({f"scores[{place}]": 1.0 for place in places})
 
-    return sheets.counted_rows(sheets.chapter_scores(book)).selectExpr(
+    return sheets.chapter_scores(book, counted_only=True).selectExpr(
         *STUDENT,
         *named(
             sem2_cwhw=mean(range(len(chapters))),

@@ -2,6 +2,7 @@
 
 A sheet row's cells travel as one array, in the order of a list of ``SheetItem``. That shuffles one
 row per student instead of one per cell, and keeps plans short however many columns a sheet gains.
+Full marks are applied only after the shuffle, so Spark reuses it when grading by several syllabi.
 """
 
 from __future__ import annotations
@@ -84,18 +85,17 @@ def homework_scores(book: Gradebook) -> DataFrame:
 
 def classwork_scores(book: Gradebook) -> DataFrame:
     """Every student row's classwork ``scores``: points over the syllabus's full marks."""
-    score = share_of("won", literal(book.syllabus.classwork_points))
-    scores = f"transform({cells(book.items('classwork'), 'DOUBLE')}, won -> {score})"
-    rows = book.sheet("classwork").where(IS_SHEET_STUDENT)
-    return rows.selectExpr(*STUDENT, "row_no", *named(scores=scores))
+    scores = _classwork_shares(book, "classwork")
+    return _classwork_points(book).selectExpr(*STUDENT, "row_no", *named(scores=scores))
 
 
-def chapter_scores(book: Gradebook) -> DataFrame:
-    """Every student row's chapter ``scores``, in which anything but a number counts as 0."""
+def chapter_scores(book: Gradebook, *, counted_only: bool = False) -> DataFrame:
+    """The chapter ``scores`` of all student rows or the ``counted_rows``; no number counts as 0."""
+    points = typed_points(book.items("homework", term=2))
+    rows = book.sheet("homework").selectExpr(*STUDENT, "row_no", *named(points=points))
+    rows = counted_rows(rows) if counted_only else rows.where(IS_SHEET_STUDENT)
     score = share_of(zero_if_missing("won"), literal(book.syllabus.chapter_points))
-    scores = f"transform({typed_points(book.items('homework', term=2))}, won -> {score})"
-    rows = book.sheet("homework").where(IS_SHEET_STUDENT)
-    return rows.selectExpr(*STUDENT, "row_no", *named(scores=scores))
+    return rows.selectExpr(*STUDENT, "row_no", f"transform(points, won -> {score}) AS scores")
 
 
 def classwork_cells(book: Gradebook, *fields: str) -> DataFrame:
@@ -126,17 +126,26 @@ def pooled_scores(book: Gradebook) -> DataFrame:
 
     A single aggregation picks each sheet's first row and lines the two sheets up.
     """
-    sheets = {"classwork": classwork_scores(book), "homework": homework_scores(book)}
-    rows = stack(sheet.withColumnRenamed("scores", kind) for kind, sheet in sheets.items())
+    homework = homework_scores(book).withColumnRenamed("scores", "homework")
+    rows = stack([_classwork_points(book), homework])
 
     def first_row(kind: str) -> str:
         blank = f"array_repeat(CAST(NULL AS DOUBLE), {len(book.items(kind, term=1))})"
         return f"coalesce(min_by({kind}, row_no) FILTER (WHERE {kind} IS NOT NULL), {blank})"
 
-    pooled = f"concat({', '.join(map(first_row, sheets))})"
+    pooled = f"concat({_classwork_shares(book, first_row('classwork'))}, {first_row('homework')})"
     return rows.groupBy(*STUDENT).agg(*measures(scores=pooled))
 
 
+def _classwork_points(book: Gradebook) -> DataFrame:
+    rows, items = book.sheet("classwork").where(IS_SHEET_STUDENT), book.items("classwork")
+    return rows.selectExpr(*STUDENT, "row_no", *named(classwork=cells(items, "DOUBLE")))
+
+
+def _classwork_shares(book: Gradebook, points: str) -> str:
+    return f"transform({points}, won -> {share_of('won', literal(book.syllabus.classwork_points))})"
+
+
 def _long_form(
     rows: DataFrame, items: Sequence[SheetItem], fields: Sequence[str], **arrays: str
 ) -> DataFrame:

@@ -6,6 +6,9 @@ import re
 
 import pytest
 
+from chalkline.gradebook.book import Gradebook
+from chalkline.gradebook.scenarios import compare_syllabi
+from chalkline.gradebook.syllabus import bundled_syllabi
 from chalkline.plans import all_queries
 
 # The shuffles of each query that is a single plan, when nothing is small enough to broadcast.
@@ -64,3 +67,14 @@ def test_the_drop_rule_is_not_repeated_for_each_grade_that_needs_it(plan_of, nam
 
 def test_copies_are_thinned_out_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of("percent_change"))
+
+
+def test_a_second_syllabus_reads_and_shuffles_no_sheet_again(cramped, messy_data, capsys):
+    def scans_and_shuffles(*names: str) -> tuple[int, int]:
+        grades = compare_syllabi(Gradebook.read(cramped, messy_data), bundled_syllabi(*names))
+        grades.collect()
+        grades.explain()
+        as_run = capsys.readouterr().out.partition("Initial Plan")[0]
+        return as_run.count("FileScan"), as_run.count("+- Exchange")
+
+    assert scans_and_shuffles("standard", "revised") == scans_and_shuffles("standard")
