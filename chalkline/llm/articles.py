@@ -5,7 +5,8 @@ subtree around it to which the site adds nothing of its own, with the fresh pros
 All of its slots are kept. Within it, context gives repeated text its role: a recurring heading or a
 shared paragraph among fresh ones is the author's, while a box of fixed or stock text, a list of
 labelled records and a fixed last line are the site's. Tags and names only weigh in, and can remove
-neither the core nor anything around it.
+neither the core nor anything around it. The *story*, the least subtree with both the core and a top
+heading, settles doubtful cases: an alert in it is the author's, and a teaser after it is not.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from chalkline.llm.furniture import FURNITURE_TAGS, Hint, announces_furniture, n
 from chalkline.llm.markup import CONTAINERS, HEADINGS, Block, Page
 
 _LISTS = frozenset("dl ol ul".split())
+_SUBHEADINGS = HEADINGS - {"h1"}
 _MARKS = ("article", "main")
+_CREDITED = ("blockquote", "figure")
 _NEVER_ANCHORS = frozenset(["comment", "hidden"])
 # Where a site puts its own sentences. Items, cells, code and quotations repeat for other reasons.
 _NOTICE_TAGS = CONTAINERS - {"td"} | {"address", "body", "p"}
@@ -64,6 +67,8 @@ class Reading:
         self._tags = [page.elements[block.element].tag for block in page.blocks]
         self._chars = _running(len(block.text) for block in page.blocks)
         self._unlinked = _running(block.unlinked_chars for block in page.blocks)
+        self._top_headings = _running(tag == "h1" for tag in self._tags)
+        self._announced = set(self._announced_blocks())
         self._mark = [0] * len(page.elements)
         for i, element in enumerate(page.elements):
             self._mark[i] = i if element.tag in _MARKS else self._mark[element.parent]
@@ -92,7 +97,7 @@ class Reading:
         """The slot with the most fresh prose, on this page and on an average one together."""
         prose, titles = {}, {}
         for at, (block, text) in enumerate(zip(self.blocks, self.texts, strict=True)):
-            if self._tags[at] not in HEADINGS:
+            if self._tags[at] not in HEADINGS and at not in self._announced:
                 slot = self.elements[block.element].container
                 titles.setdefault(slot, self._tags[at - 1] if at else None)
                 # Fixed text counts a little, for a host whose pages all show one article.
@@ -181,11 +186,12 @@ class Reading:
         notices = _running(chars * is_notice[at] for at, chars in enumerate(prose))
         stock = _running(chars * self._is_stock(at, article) for at, chars in enumerate(prose))
         like_spine = {self.elements[i].role for i in article.spine}
-        in_box = [False] * len(self.elements)
+        in_box, story = [False] * len(self.elements), self._story(article.core)
         for i, element in enumerate(self.elements):
             in_box[i] = i not in article.spine and (
                 in_box[element.parent]
                 or self._is_box(i, element.role in like_spine, notices, stock)
+                or self._is_doubted(i, element.role in like_spine, story)
                 or element.role not in like_spine and self._is_comment(i, article)
                 or self._is_side_column(i, article.core)
             )
@@ -193,9 +199,50 @@ class Reading:
             in_box[block.element]
             or is_notice[at] and self._has_own_role(at, article)
             or self._tags[at] == "header"
+            or at in self._announced
             for at, block in enumerate(self.blocks)
         ]
 
+    def _story(self, core: int) -> int:
+        """The least element around the core that is an article, has a top heading or is all."""
+        return next(
+            i
+            for i in self._lineage(core)
+            if not i or self.elements[i].tag == "article" or self._within(self._top_headings, i)
+        )
+
+    def _is_doubted(self, i: int, is_like_spine: bool, story: int) -> bool:
+        """Whether a teaser lies after the story, or an ambiguous name is not on prose amid it."""
+        element, whole = self.elements[i], self.elements[story]
+        has_heading = self._tags[element.first_block] in HEADINGS
+        if self._hints[i] == Hint.AMBIGUOUS:
+            is_amid = whole.first_block < element.first_block < element.end_block < whole.end_block
+            is_chapter = has_heading and element.tag == "section" and story < i < whole.end
+            is_prose = self._within(self._unlinked, i) > _LINE_CHARS or element.tag == "p"
+            return not (story and is_prose and (is_amid or is_chapter))
+        is_teaser = has_heading and not self.blocks[element.first_block].unlinked_chars
+        return is_teaser and i >= whole.end and not is_like_spine
+
+    def _announced_blocks(self) -> Iterator[int]:
+        """A heading such as ``3 comments`` with the records under it, even if nothing wraps them.
+
+        Under an author's heading of that name, text is beside it or in a role that was used before.
+        """
+        first_use, stop = {}, 0
+        for at, block in enumerate(self.blocks):
+            first_use.setdefault(self.elements[block.element].role, at)
+        for at, tag in enumerate(self._tags):
+            if at >= stop and tag in _SUBHEADINGS and announces_furniture(self.blocks[at].text):
+                parent, stop = self.elements[self.blocks[at].element].parent, at + 1
+                while stop < self.elements[parent].end_block:
+                    element = self.elements[self.blocks[stop].element]
+                    if element.parent <= parent or first_use[element.role] < at:
+                        break
+                    stop += 1
+                is_whole = stop == self.elements[parent].end_block or self._tags[stop] in HEADINGS
+                if is_whole and stop > at + 1 and self._unlinked[at] > _LINE_CHARS:
+                    yield from range(at, stop)
+
     def _has_own_role(self, at: int, article: _Article) -> bool:
         """Whether a block is where fresh text never is, and not as the label of an inset."""
         element = self.blocks[at].element
@@ -226,7 +273,7 @@ class Reading:
             return True
         is_chapter = has_heading and (is_like_spine or element.tag == "section")
         unoriginal = self._within(notices, i) + chars - unlinked
-        is_confirmed = hint == Hint.MENTIONED and 4 * unoriginal > chars
+        is_confirmed = hint >= Hint.MENTIONED and 4 * unoriginal > chars
         return not is_chapter and (is_confirmed or 2 * self._within(stock, i) > unlinked)
 
     def _is_record(self, i: int) -> bool:
@@ -235,11 +282,15 @@ class Reading:
         return role.class_id in self._labelled and role.class_id != role.parent_class
 
     def _is_comment(self, i: int, article: _Article) -> bool:
-        """A later record is one if it ends with its label, or repeats in a list of its own."""
+        """A later record is one if it ends with its label, or repeats in a list of its own.
+
+        In a marked article, records that only open with their label are questions or steps.
+        """
         element = self.elements[i]
         if i < article.core or element.end == i + 1 or not self._is_record(i):
             return False
-        is_listed = self.roles[i].repeats and element.parent not in article.spine
+        is_step = self.texts[element.first_block].is_fixed and self._in_article(element.first_block)
+        is_listed = self.roles[i].repeats and element.parent not in article.spine and not is_step
         is_signed = self.texts[element.end_block - 1].class_id == self.roles[i].class_id
         return (is_listed or is_signed) and self._has_fresh_text(i)
 
@@ -274,10 +325,12 @@ class Reading:
         holds_most = 2 * self._within(self._unlinked, i) > self._unlinked[-1]
         if element.tag == "form" and holds_most and element.end > i + 1:
             return False
-        return self._hints[i] == Hint.NAMED or self.roles[i].repeats and self._is_record(i)
+        return self._hints[i] >= Hint.AMBIGUOUS or self.roles[i].repeats and self._is_record(i)
 
     def _hint(self, i: int) -> Hint:
         element, blocks = self.elements[i], self._blocks_of(i)
+        if element.tag == "footer" and self.elements[element.parent].tag in _CREDITED:
+            return Hint.NONE
         if element.tag in FURNITURE_TAGS or element.tag == "form":
             return Hint.NAMED
         if not i or not blocks or element.tag in HEADINGS:
@@ -286,7 +339,7 @@ class Reading:
         if element.tag == "header" or "header" in words:
             tops_page = len(self._blocks_of(element.parent)) == len(self.blocks)
             return Hint.NAMED if tops_page and not self._mark[i] else Hint.MENTIONED
-        has_heading = self._tags[blocks[0]] in HEADINGS - {"h1"}
+        has_heading = self._tags[blocks[0]] in _SUBHEADINGS
         is_known = self.roles[i].class_id is not None
         if is_known and has_heading and announces_furniture(self.blocks[blocks[0]].text):
             return Hint.NAMED

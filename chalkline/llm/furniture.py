@@ -10,29 +10,43 @@ FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad advert advertisement advertising alert banner breadcrumb comment complementary consent "
     "contentinfo cookie dialog footer header hidden masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related share sidebar social sponsor sponsored "
-    "subscribe widget".split()
+    "newsletter notice pagination popup promo related reply share sidebar social sponsor "
+    "sponsored subscribe widget".split()
 )
+# Those of them that authors also use for parts of an article.
+_AUTHORS_WORDS = frozenset("alert dialog menu reply social".split())
 # The words in names that only say where an element is or what shape it has.
 _LAYOUT_WORDS = frozenset(
     "area article bar block bottom box button container form global inline inner item left link "
     "list main outer page panel post primary reader right secondary section signup site slot "
     "thread top unit user wrap wrapper".split()
 )
+# The words that end the name of a part of something, as in ``comment-body``.
+_PART_WORDS = ("author", "body", "content", "meta", "text")
+# The words of a heading over furniture, and further ones if it begins with a number.
 _HEADING_WORDS = frozenset("advertisement comment related sponsored".split())
+_COUNTED_WORDS = frozenset("reply response".split())
+
+_COMPOUND = re.compile(rf"\b({'|'.join(_FURNITURE_WORDS)})s?({'|'.join(_LAYOUT_WORDS)})s?\b")
 
 
 class Hint(IntEnum):
-    """``related-work`` only mentions a word for furniture; ``related-posts`` says nothing else."""
+    """``related-work`` only mentions a word for furniture; ``related-posts`` says nothing else.
+
+    ``alert`` is ambiguous: it names furniture, except in the midst of an article.
+    """
 
     NONE = 0
     MENTIONED = 1
-    NAMED = 2
+    AMBIGUOUS = 2
+    NAMED = 3
 
 
 def name_words(name: str) -> set[str]:
-    """The words of a name, without a plural's ending."""
-    return {word.removesuffix("s") for word in re.findall(r"[^\W\d_]+", name.lower())}
+    """The words of a name, without a plural's ending. ``commentlist`` has two."""
+    name = name.lower().replace("replies", "reply").replace("side-bar", "sidebar")
+    name = _COMPOUND.sub(r"\1 \2", name)
+    return {word.removesuffix("s") for word in re.findall(r"[^\W\d_]+", name)}
 
 
 def name_hint(name: str) -> Hint:
@@ -40,10 +54,14 @@ def name_hint(name: str) -> Hint:
     words = name_words(name)
     if not words & _FURNITURE_WORDS:
         return Hint.NONE
-    return Hint.MENTIONED if words - _FURNITURE_WORDS - _LAYOUT_WORDS else Hint.NAMED
+    telling = words - _LAYOUT_WORDS - set(filter(name.endswith, _PART_WORDS))
+    if telling - _FURNITURE_WORDS:
+        return Hint.MENTIONED
+    return Hint.AMBIGUOUS if telling <= _AUTHORS_WORDS else Hint.NAMED
 
 
 def announces_furniture(heading: str) -> bool:
     """Whether a heading says no more than ``3 comments`` or ``Related posts`` do."""
     words = name_words(heading) - _LAYOUT_WORDS
-    return bool(words) and words <= _HEADING_WORDS
+    is_count = heading.split()[0].isdigit() and words <= _COUNTED_WORDS
+    return bool(words) and (words <= _HEADING_WORDS or is_count)

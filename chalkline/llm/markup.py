@@ -9,6 +9,8 @@ from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
+from chalkline.llm.furniture import Hint, name_hint
+
 # Kinds of HTML element: those that group content, those that only set text apart, and those whose
 # content is never shown as text. Any other element is taken to lie inside a line.
 CONTAINERS = frozenset(
@@ -20,7 +22,9 @@ _PARAGRAPHS = HEADINGS | {"p"}
 _BLOCKS = CONTAINERS | _PARAGRAPHS | frozenset(
     "address blockquote caption dd dl dt figcaption figure li ol pre summary table th tr ul".split()
 )
-_UNSEEN = frozenset("iframe noscript script select style svg template textarea title".split())
+_UNSEEN = frozenset(
+    "audio canvas iframe noscript script select style svg template textarea title video".split()
+)
 
 # The open elements that the start of another one ends.
 _ENDED_BY = {
@@ -40,6 +44,7 @@ _MARKUP = re.compile(
 _LINE_BREAK = re.compile(r"\s*<br\b", re.IGNORECASE)
 _NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])[A-Z](?=[a-z])")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+\b|\d{3,}")
 
 
@@ -90,12 +95,12 @@ class Page:
             position = found.end()
             closing, tag, attributes = found.groups()
             tag = tag and tag.lower()
-            if tag in _BLOCKS:
+            if tag in _BLOCKS or tag and "-" in tag and _is_custom_furniture(tag):
                 self._end_block()
                 if closing:
                     self._close(tag)
                 else:
-                    self._start(tag, attributes.lower())
+                    self._start(tag, attributes)
             elif tag == "hr" or tag == "br" and _LINE_BREAK.match(html, position):
                 self._end_block()
             elif tag in _UNSEEN and not closing and not attributes.endswith("/"):
@@ -143,11 +148,13 @@ class Page:
         while (innermost := self.elements[self._open[-1]].tag) in _PARAGRAPHS or innermost in ended:
             self._pop()
         parent, index, names = self._open[-1], len(self.elements), _names(attributes)
+        if is_custom := tag not in _BLOCKS:
+            names = (tag.partition("-")[2], *names)
         # Further names often describe the page's subject, and so differ from page to page.
         kind, around = " ".join([tag, *names[:1]]), self.elements[parent]
         role, token = _token(kind, around.role), _token(kind, around.token)
         container = around.container
-        if tag in CONTAINERS:
+        if tag in CONTAINERS or is_custom:
             # Containers on one path may play different parts, so their order tells them apart.
             self._n_on_path[token] += 1
             token, container = _token(str(self._n_on_path[token]), token), index
@@ -167,9 +174,16 @@ class Page:
         self._in_link = False
 
 
+def _is_custom_furniture(tag: str) -> bool:
+    """Whether a site's own element, such as ``app-comments``, is named like a box of furniture."""
+    return name_hint(tag.partition("-")[2]) == Hint.NAMED
+
+
 def _names(attributes: str) -> tuple[str, ...]:
     if not attributes:
         return ()
+    if not attributes.islower():
+        attributes = _CAMEL_HUMP.sub(r"-\g<0>", attributes).lower()
     names = " ".join(value.strip("\"'") for _, value in sorted(_NAMING.findall(attributes)))
     return (*_SERIAL_NUMBER.sub("", names).split(), *["hidden"] * bool(_HIDDEN.search(attributes)))
 

@@ -107,6 +107,27 @@ LAYOUTS = {
     "title in a header": "<header><h1>[{}]</h1><p>The best site</header><div><p>[{}]<p>[{}]</div>",
     "data": "<article><h1>[{}]</h1><p>[{}]<pre>[make all]</pre><table><tr><th>[Size]<td>[{word}]"
     "<tr><th>[In stock]<td>[yes]</table></article>",
+    "credit": "<article><p>[{}]<blockquote><p>[{}]<footer>[{word}]</footer></blockquote></article>",
+    "call-out": "<main><h1>[{}]</h1><p>[{}]<div class=alert><p>[{}]</div><p>[{}]</main>"
+    "<div class=alert>{}</div>",
+    "spoken lines": "<article><h1>[{}]</h1><p>[{}]<p class=dialog>[{word}]<p>[{}]</article>",
+    "plain anchor": "<article><h1>[{}]</h1><p>[{}]<div class=social>{word}</div><p>[{}]"
+    "<section id=social><h2>[{word}]</h2><p>[{}]</section></article>",
+    "listed questions": "<article><h1>[{}]</h1><p>[{}]<p>[{}]<div><div class=f><p>[Question]<p>[{}]"
+    "</div><div class=f><p>[Question]<p>[{}]</div></div></article>",
+    "loose comments": "<div><h1>[{}]</h1><p>[{}]<h3>2 responses</h3><div><p>{}<p>{}<p>{}<p>{}<p>{}"
+    "</div><div><h4>{word}</h4><p>{}</div></div>",
+    "on comments": "<div><h1>[{}]</h1><p>[{}]<h2>[Comments]</h2><ul><li>[{}]</ul><p>[{}]</div>",
+    "joined name": "<div><h1>[{}]</h1><p>[{}]<ol class=commentlist><li><p>{}<li><p>{}</ol></div>",
+    "capitals": "<div><h1>[{}]</h1><p>[{}]<div id=userComments><p>{}</div>"
+    "<p class=sideBar>{}</div>",
+    "part": "<main><div><h1>[{}]</h1><p>[{}]</div><div class=comment-body><p>{}</div></main>",
+    "replies": "<main><div><h1>[{}]</h1><p>[{}]</div><div class=replies><p>{}<p>{}</div></main>",
+    "own tags": "<div><x-story><h1>[{}]</h1><p>[{}]</x-story><x-comments><p>{}</x-comments></div>",
+    "teasers": "<main><div><h1>[{}]</h1><p>[{}]<div class=i><h2><a href=/shop>[{word}]</a></h2>"
+    "<p>[{}]</div></div><div><h2>More</h2><div><h3><a href=/1>{word}</a></h3><p>{}</div></div>"
+    "</main>",
+    "fallback": "<article><h1>[{}]</h1><p>[{}]</p><video>{}</video><p>[{}]</article>",
 }
 
 
