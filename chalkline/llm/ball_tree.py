@@ -76,13 +76,14 @@ class BallTree:
         self._postings = arrays.offsets_of(sizes)
         self._slots, self._values = map(np.concatenate, zip(*postings, strict=True))
 
-    def search(self, queries: SparseVectors, k: int) -> Ranking:
-        """The ``k`` best rows with a positive score for each query; of equal ones the first.
+    def search(self, queries: SparseVectors, k: int, floors: np.ndarray | int = 1) -> Ranking:
+        """Each query's ``k`` best rows that reach its positive floor; of equal ones the first.
 
         The entries of ``queries`` must be ordered by row. Each query always opens the node with its
-        highest bound next, and ends once that is below its ``k``-th score. All queries take their
-        steps together, so that NumPy works on whole arrays.
+        highest bound next, and ends once that is below its floor or its ``k``-th score. All queries
+        take their steps together, so that NumPy works on whole arrays.
         """
+        floors = np.broadcast_to(floors, queries.n_rows)
         offsets = np.searchsorted(queries.rows, np.arange(queries.n_rows + 1))
         best_rows, best_scores = np.zeros((2, queries.n_rows, k), np.int64)
         n_scored = np.zeros(queries.n_rows, np.int64)
@@ -91,7 +92,7 @@ class BallTree:
         while len(going):
             node = frontier.argmax(axis=1)[going]
             # A bound that equals the last score may still hide a tie that comes first.
-            has_hope = frontier[going, node] >= np.maximum(best_scores[going, -1], 1)
+            has_hope = frontier[going, node] >= np.maximum(best_scores[going, -1], floors[going])
             going, node = going[has_hope], node[has_hope]
             frontier[going, node] = 0
             is_leaf = self._children[node] == _NO_CHILD
@@ -104,6 +105,7 @@ class BallTree:
             query, leaf = going[is_leaf], node[is_leaf]
             scores = self._scores(leaf, *self._meet(queries, offsets, query, leaf))
             n_scored[query] += np.count_nonzero(scores, axis=1)
+            scores[scores < floors[query, None]] = 0
             gains = scores.max(axis=1) >= np.maximum(best_scores[query, -1], 1)
             query = query[gains]
             rows = np.hstack([best_rows[query], self._members[leaf[gains]]])

@@ -5,6 +5,10 @@ that hold the term, and a document's term impacts, which saturate with the term'
 are read once and reduced to the counts of the terms that any query has. Each task then grows ball
 trees over its documents, a bounded number at a time, and the stored queries pass each tree in
 blocks. So no text or vector is shuffled, and neither table passes through the driver.
+
+The documents are searched in waves, each a fixed multiple of all before it. A query's last place so
+far is a floor under all trees of the next wave. So the larger the corpus, the more of each tree is
+pruned, and the rows that a wave reports do not grow with its number of trees.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +28,13 @@ from chalkline.functions.sql import measures, named
 from chalkline.llm import arrays, frames, tasks, words
 from chalkline.llm.ball_tree import BallTree, SparseVectors
 from chalkline.operators.joins import join_salted
-from chalkline.operators.rows import top_per_key
+from chalkline.operators.rows import stack, top_per_key
 from chalkline.sources.task_files import table_blocks
 
 _COUNTS = "length bigint, terms array<string>, counts array<int>"
 _SIEVE_BITS = 24
 _QUERIES_AT_ONCE = 256
-_RANKING_SALTS = 256
+_NULL_ID = np.iinfo(np.int64).min
 
 
 @dataclass(frozen=True)
@@ -56,11 +61,26 @@ class Bm25:
 
 @dataclass(frozen=True)
 class Forest:
-    """A tree takes up to ``docs`` documents and ``terms`` counted terms; this affects only cost."""
+    """How the search is cut up, which affects only its cost.
+
+    A tree takes up to ``docs`` documents and ``terms`` counted terms. The first wave has about as
+    many documents at most, and each further one multiplies those searched by ``growth``.
+    """
 
     docs: int = 16_384
     terms: int = 1_500_000
     leaf_docs: int = 32
+    growth: int = 16
+
+    def wave(self, doc_id: str) -> str:
+        """SQL for a document's wave. Waves count down to 0, which is the largest."""
+        uniform = f"(pmod(xxhash64({doc_id}), {1 << 52}) + 1) / {1 << 52}"
+        return f"INT(-log({self.growth}, {uniform}))"
+
+    def waves(self, n_docs: int) -> list[str]:
+        """Conditions on ``wave`` that take each of so many documents once, the fewest first."""
+        first = ceil(log(max(n_docs / self.docs, 1), self.growth))
+        return [f"wave >= {first}", *(f"wave = {wave}" for wave in reversed(range(first)))]
 
 
 def rank_documents(
@@ -83,19 +103,21 @@ def rank_documents(
     """
     asked = queries.select("item_id", F.explode(tasks.text_column(_terms_of, "array<string>")))
     asked = frames.stored(asked.toDF("item_id", "term").distinct(), "query-terms")
-    counted = frames.stored(_term_counts(docs, asked), "term-counts")
+    counted = _term_counts(docs, asked).selectExpr("*", *named(wave=forest.wave("doc_id")))
+    counted = frames.stored(counted, "term-counts", partition_by="wave")
     n_docs, n_terms = counted.selectExpr("count_if(length > 0)", "sum(length)").first()
-
-    folder = frames.task_folder(docs.sparkSession, "weighted-queries")
-    frames.stored_at(_weighted(asked, counted, scoring.weight("count", n_docs)), folder)
-    search = partial(_search, _Corpus(scoring, n_docs, n_terms), forest, folder, k)
-    schema = asked.selectExpr("item_id", *named(doc_id="BIGINT(NULL)", score="BIGINT(NULL)")).schema
-    found = counted.where("size(terms) > 0").mapInArrow(search, schema)
-
-    # Every tree names its own best, so they are ranked in parts before one task sees a query's.
-    order, part = ["score DESC", "doc_id"], f"pmod(xxhash64(doc_id), {_RANKING_SALTS})"
-    finalists = top_per_key(found, ["item_id", part], order, k, "rank").drop("rank")
-    ranked = top_per_key(finalists, ["item_id"], order, k, "rank")
+    weighted = frames.stored(_weighted(asked, counted, scoring.weight("count", n_docs)), "weights")
+
+    columns = named(doc_id="BIGINT(NULL)", score="BIGINT(NULL)", rank="0")
+    ranked = asked.selectExpr("item_id", *columns).where("false")
+    for in_wave in forest.waves(n_docs):
+        folder = frames.task_folder(docs.sparkSession, "weighted-queries")
+        frames.stored_at(_with_last_places(weighted, ranked, k), folder)
+        search = partial(_search, _Corpus(scoring, n_docs, n_terms), forest, folder, k)
+        so_far = ranked.drop("rank")
+        found = counted.where(f"{in_wave} AND size(terms) > 0").mapInArrow(search, so_far.schema)
+        best = top_per_key(stack([so_far, found]), ["item_id"], ["score DESC", "doc_id"], k, "rank")
+        ranked = frames.stored(best, "ranking")
     return ranked.select("item_id", "rank", "doc_id", "score")
 
 
@@ -170,20 +192,32 @@ def _weighted(asked: DataFrame, counted: DataFrame, weight: str) -> DataFrame:
     return weighted.groupBy("item_id").agg(*measures(terms="collect_list(struct(term, weight))"))
 
 
+def _with_last_places(weighted: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+    """Add the ``last_score`` and ``last_id`` to beat; the score is 0 while places are free."""
+    last = ranked.where(f"rank = {k}").selectExpr("item_id AS ranked_item", "score", "doc_id")
+    return weighted.join(last, F.expr("item_id <=> ranked_item"), "left").selectExpr(
+        *weighted.columns, *named(last_score="ifnull(score, 0)", last_id="doc_id")
+    )
+
+
 def _search(
     corpus: _Corpus, forest: Forest, folder: str, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The ``k`` best documents of each tree for each of the queries stored in ``folder``."""
+    """For each query stored in ``folder``, each tree's ``k`` best that beat its last place."""
     for docs in _tree_sized(batches, forest):
         docs = docs.sort_by("doc_id", null_placement="at_start")
         terms, vectors = corpus.vectors(docs)
-        tree = BallTree(vectors, forest.leaf_docs)
+        tree, doc_ids = BallTree(vectors, forest.leaf_docs), _comparable(docs["doc_id"])
         for queries in table_blocks(folder, _QUERIES_AT_ONCE):
             asked, weights = queries["terms"].flatten().flatten()
             columns = pc.index_in(asked, terms).fill_null(len(terms)).to_numpy()
             rows = arrays.owners(arrays.list_offsets(queries["terms"]))
-            best = tree.search(SparseVectors(len(queries), rows, columns, weights.to_numpy()), k)
-            query, place = np.nonzero(best.scores)
+            wanted = SparseVectors(len(queries), rows, columns, weights.to_numpy())
+            last_scores = queries["last_score"].to_numpy()
+            best = tree.search(wanted, k, floors=np.maximum(last_scores, 1))
+            wins_ties = doc_ids[best.rows] <= _comparable(queries["last_id"])[:, None]
+            is_better = wins_ties | (best.scores > last_scores[:, None])
+            query, place = np.nonzero(best.scores * is_better)
             yield pa.record_batch(
                 {
                     "item_id": queries["item_id"].take(query),
@@ -193,6 +227,10 @@ def _search(
             )
 
 
+def _comparable(ids: pa.Array) -> np.ndarray:
+    return ids.fill_null(_NULL_ID).to_numpy()
+
+
 def _tree_sized(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     """The rows in groups that fill a tree; a document that is larger than one stands alone."""
     held = []

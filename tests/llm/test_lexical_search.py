@@ -77,6 +77,18 @@ def test_radii_prune_topics_that_share_every_term_with_the_query():
     assert assert_exact(vectors, topics // 900, 10, leaf_size=16).mean() < 400
 
 
+def test_floors_prune_more_and_lose_no_row_that_reaches_them():
+    random = np.random.default_rng(4)
+    vectors = random.integers(1, 50, (2000, 30)) * (random.random((2000, 30)) < 0.1)
+    asked = random.integers(1, 9, (25, 30)) * (random.random((25, 30)) < 0.2)
+    products, tree = asked @ vectors.T, BallTree(sparse(vectors), leaf_size=8)
+    floors = np.maximum(np.sort(products)[:, -3], 1)
+    floored, plain = tree.search(sparse(asked), 50, floors), tree.search(sparse(asked), 50)
+    for own, low, rows, scores in zip(products, floors, floored.rows, floored.scores, strict=True):
+        assert sorted(rows[scores > 0]) == [*np.flatnonzero(own >= low)]
+    assert 2 * floored.n_scored.sum() < plain.n_scored.sum()
+
+
 @pytest.mark.parametrize("forest", [Forest(), Forest(docs=25, terms=400, leaf_docs=2)])
 def test_rankings_equal_brute_force_however_the_trees_are_cut(sprawling, forest):
     random, languages = Random(3), list(SYLLABLES)
@@ -88,6 +100,16 @@ def test_rankings_equal_brute_force_however_the_trees_are_cut(sprawling, forest)
     assert Counter(found.collect()) == brute_force([*enumerate(texts)], items, 7)
 
 
+def test_later_waves_still_win_ties_with_smaller_and_null_ids(spark):
+    docs = [(i, "ka ki" if i % 4 else "ka ku") for i in range(-20, 100)]
+    docs += [(None, "ka ki"), (None, "ka ki"), (-19, "ka ki"), (500, "ki ki"), (501, "mo")]
+    items = [(1, "ki"), (None, "ka ku"), (2, "mo")]
+    rows = spark.createDataFrame(docs, "doc_id bigint, text string").coalesce(2)
+    asked = spark.createDataFrame(items, ITEMS).coalesce(1)
+    found = rank_documents(rows, asked, k=6, forest=Forest(docs=16, leaf_docs=2, growth=2))
+    assert Counter(found.collect()) == brute_force(docs, items, 6)
+
+
 def test_odd_rows_and_odd_queries(spark, odd_docs):
     items = [(1, "ka KA ki"), (1, "ka KA ki"), (1, "lö"), (None, "42 🙂"), (2, None), (3, "")]
     items += [(4, "unheard"), (5, odd_rows()[6][1]), (6, "日本語\x00" + "X" * 5000)]
