@@ -89,6 +89,8 @@ class Reading:
             article, is_site = revised, self._site_blocks(revised)
 
         kept = [at for at in span if not is_site[at] and not self._is_site_name(at)]
+        site = _running(is_site)
+        kept = [at for at in kept if at == headline or not self._heads_teasers(at, site)]
         while kept and self._is_sign_off(kept[-1], article):
             kept.pop()
         return [self.blocks[at] for at in kept]
@@ -300,6 +302,13 @@ class Reading:
         is_beside = element.tag == main.tag == "td" and element.parent == main.parent
         return is_beside and len(self._blocks_of(core)) > 1
 
+    def _heads_teasers(self, at: int, site: list[int]) -> bool:
+        """Whether all that follows a heading in its parent is the site's, led by a linked title."""
+        stop = self.elements[self.elements[self.blocks[at].element].parent].end_block
+        if self._tags[at] not in _SUBHEADINGS or not 0 < stop - at - 1 == site[stop] - site[at + 1]:
+            return False
+        return self._tags[at + 1] in HEADINGS and not self.blocks[at + 1].unlinked_chars
+
     def _is_sign_off(self, at: int, article: _Article) -> bool:
         """Whether a last block is a fixed heading over nothing, or a line that ends every page.
 

@@ -15,6 +15,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # Those of them that authors also use for parts of an article.
 _AUTHORS_WORDS = frozenset("alert dialog menu reply social".split())
+# Those that mean an advert even within a line, where ``comment`` or ``menu`` may mark up a manual.
+_ADVERT_WORDS = frozenset("ad advert advertisement advertising promo sponsored".split())
 # The words in names that only say where an element is or what shape it has.
 _LAYOUT_WORDS = frozenset(
     "area article bar block bottom box button container form global inline inner item left link "
@@ -60,6 +62,12 @@ def name_hint(name: str) -> Hint:
     return Hint.AMBIGUOUS if telling <= _AUTHORS_WORDS else Hint.NAMED
 
 
+def names_advert(name: str) -> bool:
+    """Whether one class, id or role describes an advert and nothing else."""
+    telling = name_words(name) - _LAYOUT_WORDS - {"banner", "text"}
+    return bool(telling) and telling <= _ADVERT_WORDS
+
+
 def announces_furniture(heading: str) -> bool:
     """Whether a heading says no more than ``3 comments`` or ``Related posts`` do."""
     words = name_words(heading) - _LAYOUT_WORDS

@@ -9,7 +9,7 @@ from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
-from chalkline.llm.furniture import Hint, name_hint
+from chalkline.llm.furniture import Hint, name_hint, names_advert
 
 # Kinds of HTML element: those that group content, those that only set text apart, and those whose
 # content is never shown as text. Any other element is taken to lie inside a line.
@@ -25,6 +25,8 @@ _BLOCKS = CONTAINERS | _PARAGRAPHS | frozenset(
 _UNSEEN = frozenset(
     "audio canvas iframe noscript script select style svg template textarea title video".split()
 )
+# The elements within a line that sites hide, or put an advert in.
+_WRAPPERS = frozenset("a b em font i ins small span strong".split())
 
 # The open elements that the start of another one ends.
 _ENDED_BY = {
@@ -42,7 +44,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _LINE_BREAK = re.compile(r"\s*<br\b", re.IGNORECASE)
-_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)|"[^"]*"|'[^']*'""")
+_OWN_PAGE = re.compile(r"""href\s*=\s*["']?#\w""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])[A-Z](?=[a-z])")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+\b|\d{3,}")
@@ -121,7 +124,9 @@ class Page:
 
     def _pass_inline(self, tag: str, is_closing: bool, attributes: str) -> None:
         if tag == "a":
-            self._in_link = not is_closing and "href" in attributes.lower()
+            # A heading often links to itself, which does not make it a menu or a teaser.
+            is_own = self.elements[self._open[-1]].tag in HEADINGS and _OWN_PAGE.search(attributes)
+            self._in_link = not is_closing and not is_own and "href" in attributes.lower()
         if tag == "br":
             self._runs.append(" ")
         elif is_closing:
@@ -129,7 +134,7 @@ class Page:
                 self._muted.pop()
         elif tag in self._muted[-1:] or tag == "button":
             self._muted.append(tag)
-        elif tag == "span" and _HIDDEN.search(attributes.lower()):
+        elif attributes and tag in _WRAPPERS and _is_hidden_or_advert(attributes):
             self._muted.append(tag)
 
     def _end_block(self) -> None:
@@ -179,6 +184,13 @@ def _is_custom_furniture(tag: str) -> bool:
     return name_hint(tag.partition("-")[2]) == Hint.NAMED
 
 
+def _is_hidden_or_advert(attributes: str) -> bool:
+    """An element that closes itself has no text, so what follows it is not its own."""
+    if attributes.endswith(('"/', "'/", " /")):
+        return False
+    return bool(_HIDDEN.search(attributes.lower())) or any(map(names_advert, _names(attributes)))
+
+
 def _names(attributes: str) -> tuple[str, ...]:
     if not attributes:
         return ()

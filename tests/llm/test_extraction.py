@@ -63,7 +63,19 @@ def test_the_template_alone_finds_the_articles(request, sites, session):
 
 
 # Text in square brackets is the article. ``{}`` is fresh prose, ``{ad}`` one of two adverts, and
-# ``{comments}`` some readers' comments whose markup gives no hint.
+# ``{comments}`` some readers' comments whose markup gives no hint. The first ones need no template.
+SELF_EVIDENT = {
+    "advert in a line": "<article><h1>[{}]</h1><p>[{}]</p><span class=ad><span>{}</span>{}</span>"
+    "<p>[{}] <a class=sponsored-link href=/buy>{ad}</a></article>",
+    "marked-up code": "<article><h1>[{}]</h1><p>[{}]<pre><span class=comment>[{word}]</span></pre>"
+    '<p><img class=ad><span class="ad"/>[{}]</article>',
+    "name in an address": "<article><h1>[{}]</h1><p>[{}]<p><a href='/x?id=ad'>[{word}]</a><p>[{}]"
+    "</article>",
+    "heading over teasers": "<main><article><h1>[{}]</h1><p>[{}]<p>[{}]</article><h2>Read on</h2>"
+    "<article><h3><a href=/1>{word}</a></h3><p>{}</article></main>",
+    "heading that links to itself": "<article><h1>[{}]</h1><p>[{}]<div class=heading>"
+    "<h2><a href=#part>[{word}]</a></h2></div><p>[{}]</article>",
+}
 LAYOUTS = {
     "subject in a class": '<h1>[{}]</h1><article class="post tag-social-media"><p>[{}]</article>',
     "varying class": '<div class="post about-{word}"><p>[{}]<div>Visit us.</div><p>[{}]</div>',
@@ -128,7 +140,7 @@ LAYOUTS = {
     "<p>[{}]</div></div><div><h2>More</h2><div><h3><a href=/1>{word}</a></h3><p>{}</div></div>"
     "</main>",
     "fallback": "<article><h1>[{}]</h1><p>[{}]</p><video>{}</video><p>[{}]</article>",
-}
+} | SELF_EVIDENT
 
 
 def filled(layout: str, random: Random) -> tuple[str, str]:
@@ -172,6 +184,12 @@ def test_an_article_is_read_whole_on_a_host_of_any_size(readings, layout):
     assert found == expected and len(found) == 35
 
 
+@pytest.mark.parametrize("layout", SELF_EVIDENT)
+def test_clear_markup_needs_no_other_page_of_the_host(layout):
+    html, article = filled(SELF_EVIDENT[layout], Random(3))
+    assert alone(html) == article
+
+
 def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark, sites):
     pages = sites[0][::2]
     template = deduce_templates(spark.createDataFrame(pages, PAGES).coalesce(2)).collect()
