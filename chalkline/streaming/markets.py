@@ -14,24 +14,27 @@ from chalkline.operators.rows import stack
 from chalkline.sources.store import StoredTable
 from chalkline.sources.workspace import materialize
 from chalkline.streaming.runner import Flow, quarantine_flow, run_flows
-from chalkline.streaming.state import touched_groups
+from chalkline.streaming.state import touched_groups, touched_totals
 
 OUTLOOK_DAYS = 28
 
+# Prices in whole cents stay together by the hundred, so that an ordinary grid needs few state keys.
+# No value of this stands for more than 10,000 prices.
+_PRICE_BAND = "IF(price = rint(100 * price) / 100, price - price % 100, price)"
+
 
 def keep_equilibria(points: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep every market's clearing price current; a batch clears only the markets it touched.
 
     Points are summed by price first, so a busy market's state gets a row per price, not per point.
+    A market with very many prices is split among tasks, both in the state and when it is cleared.
     """
     spark, market = points.sparkSession, ["market_id"]
     equilibria = StoredTable(spark, f"{output}/equilibria", market, bucket_by=market)
-    sums = (
+    fresh = (
         points.where(IS_VALID_POINT)
         .selectExpr("point_id", "market_id", "price", "side", "quantity", "submitted_at")
         .dropDuplicates(["point_id"])
-        .groupBy("market_id", "price")
-        .agg(*measures(**SIDE_SUMS, submitted_at="max(submitted_at)"))
     )
 
     def clear_again(batch: DataFrame) -> None:
@@ -40,7 +43,8 @@ def keep_equilibria(points: DataFrame, output: str, every: str | None = None) ->
         latest = touched.groupBy("market_id").agg(*measures(last_submitted_at="max(submitted_at)"))
         equilibria.upsert(cleared.join(latest, "market_id"))
 
-    schedules = touched_groups(sums, market, ["price"])
+    totals = SIDE_SUMS | {"submitted_at": "max(submitted_at)"}
+    schedules = touched_totals(fresh, market, ["price"], spread_by=_PRICE_BAND, **totals)
     run_flows(output, Flow("equilibria", schedules, clear_again), every=every)
     return equilibria.read()
 

@@ -14,6 +14,11 @@ from pyspark.sql.streaming.stateful_processor import (
 )
 from pyspark.sql.types import StructType
 
+from chalkline.functions.sql import measures
+
+# The parts that a group has in use are the bits of one number.
+_PARTS = 64
+
 # Tasks receive this module's code with their closure, so it need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,6 +37,27 @@ def touched_groups(
     return updates.groupBy(*group).transformWithState(keeper, updates.schema, mode, "none")
 
 
+def touched_totals(
+    rows: DataFrame, group: Sequence[str], item: Sequence[str], *, spread_by: str, **totals: str
+) -> DataFrame:
+    """In each batch, the ``totals`` so far of every ``item`` of each group that has new rows.
+
+    A group may have any share of all items. The hash of ``spread_by``, an expression over the
+    item, deals them into parts with a state key each, and so among tasks; ``part_no`` says which.
+    One more total, of the whole group, goes to all its parts and wakes those without a new row.
+    """
+    key, part = [*group, *item], f"INT(pmod(xxhash64({spread_by}), {_PARTS}))"
+    parts_in_use = f"filter(sequence(0, {_PARTS - 1}), part -> bit_get(_parts, part) = 1)"
+    dealt = (
+        rows.selectExpr("*", f"1L << {part} AS _parts")
+        .groupingSets([key, list(group)], *key)
+        .agg(*measures(**totals, _parts="bit_or(_parts)", _is_whole="grouping_id() > 0"))
+        .selectExpr("* EXCEPT (_parts)", f"explode({parts_in_use}) AS part_no")
+    )
+    parts = touched_groups(dealt, [*group, "part_no"], ["_is_whole", *item])
+    return parts.where("NOT _is_whole").drop("_is_whole")
+
+
 class _GroupKeeper(StatefulProcessor):
     def __init__(self, schema: StructType, item: list[str]) -> None:
         self._schema, self._item = schema, item

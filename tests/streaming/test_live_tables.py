@@ -13,7 +13,7 @@ from chalkline.plans.sql import with_definitions
 from chalkline.sources.store import StoredTable
 from chalkline.sources.tables import stream_table
 from chalkline.streaming.runner import Flow, run_flows
-from chalkline.streaming.state import touched_groups
+from chalkline.streaming.state import touched_groups, touched_totals
 from tests.support.compare import assert_matches_sql, assert_same_rows, keyed, sql_result, stored
 from tests.support.crashes import crash, crash_before_publishing
 from tests.support.tables import TABS, add_file, as_rows, write_folder
@@ -108,6 +108,36 @@ def test_a_batch_gives_just_the_touched_groups_even_after_a_failure(session, tmp
     assert batch_after((1, 3, 0)) == [(1, 1, 6), (1, 2, None), (1, 3, 0)]
 
 
+def test_a_large_group_is_split_and_one_row_wakes_all_its_parts(session, tmp_path, output):
+    def batch_after(*points: tuple) -> list:
+        add_file(tmp_path, "schedule_points", as_rows("market_id price quantity", *points))
+        feed = stream_table(session, str(tmp_path), "schedule_points")
+        sums = touched_totals(feed, ["market_id"], ["price"], spread_by="price", n="sum(quantity)")
+        table = StoredTable(session, f"{output}/last_batch", ["market_id", "price"])
+        placed = sums.selectExpr("*", "spark_partition_id() AS task")
+        run_flows(output, Flow("totals", placed, table.replace))
+        return table.read().collect()
+
+    prices = [None, *range(300)]
+    assert len(batch_after((2, 1, 1), *((1, price, 1) for price in prices))) == 302
+    woken = batch_after((1, 7, 4))
+    assert len(woken) == 301
+    assert {row.price: row.n for row in woken} == dict.fromkeys(prices, 1) | {7: 5}
+    assert len({row.part_no for row in woken}) > 50 and {row.task for row in woken} == {0, 1}
+
+
+def test_a_late_point_moves_a_crossing_between_far_apart_prices(session, tmp_path, output):
+    def price_after(*points: tuple) -> float:
+        market = {"market_id": 1, "submitted_at": datetime(2024, 10, 1)}
+        rows = [market | point for point in as_rows("point_id side price quantity", *points)]
+        add_file(tmp_path, "schedule_points", rows)
+        return live.equilibria(session, str(tmp_path), output).first().eq_price
+
+    at_low = (1, "demand", 0.125, 10), (2, "supply", 0.125, 0)
+    assert price_after(*at_low, (3, "demand", 800.125, 0), (4, "supply", 800.125, 10)) == 400.125
+    assert price_after((5, "demand", 0.125, 20)) == 600.125
+
+
 def test_an_earlier_report_that_arrives_late_takes_over_its_events(session, tmp_path, output):
     def at(day: int, hour: int) -> datetime:
         return datetime(2022, 1, 1, hour) + timedelta(days=day - 1)
