@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from chalkline.functions.numeric import above
 from chalkline.functions.scores import strict_mean, weighted_sum
-from chalkline.functions.sql import first_label, literal, named
+from chalkline.functions.sql import first_label, literal, measures, named
 from chalkline.functions.text import first_name, has_two_parts, last_name
 from chalkline.gradebook import assessments, coursework
 from chalkline.gradebook.assessments import TERM_PREFIX, TERM_QUARTERS
@@ -205,6 +205,11 @@ def in_list_order(grades: DataFrame, sliced: bool | None = None) -> DataFrame:
     return numbered.selectExpr(*STUDENT, "CAST(n_ahead + 1 AS INT) AS list_no", *others)
 
 
-def irregular_names(students: DataFrame) -> DataFrame:
-    """The students whose name does not split into exactly a first and a last name."""
-    return students.where(f"NOT {has_two_parts('student_name')}").selectExpr(*STUDENT)
+def roster_tally(roster: DataFrame) -> DataFrame:
+    """The ``n_rows`` of each section, under a null name, and of each irregular name in it.
+
+    A name is irregular if it does not split into exactly a first and a last name.
+    """
+    names = f"IF(NOT {has_two_parts('student_name')}, array(NULL, student_name), array(NULL))"
+    tallied = roster.selectExpr("section_id", f"explode({names}) AS student_name")
+    return tallied.groupBy(*STUDENT).agg(*measures(n_rows="count(*)"))

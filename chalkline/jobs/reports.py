@@ -10,11 +10,10 @@ from chalkline.gradebook import assessments, audits, reports, revisions
 from chalkline.gradebook.book import SCORE_KEY, STUDENT, Gradebook
 from chalkline.gradebook.policy import CURRENT, Policy
 from chalkline.gradebook.syllabus import STANDARD, Syllabus
-from chalkline.operators.ordered import has_large_group
-from chalkline.session import run_together
+from chalkline.session import max_group_rows, run_together
 from chalkline.sources.store import StoredTable
+from chalkline.sources.workspace import columnar_copy
 
-_SECTION = ["section_id"]
 _TERM1_TABLES = ("assessment_rows", "classwork_sheets", "homework_sheets")
 _TERM2_TABLES = ("assessment_rows", "homework_sheets", "student_exceptions")
 
@@ -66,14 +65,13 @@ def publish_term2(
     the report is replaced.
     """
     book = Gradebook.read(spark, source, syllabus, checked=True, ahead=_TERM2_TABLES)
-    grades = reports.term2_grades(book, policy)
     roster = assessments.roster_rows(book, term=2)
 
     def publish() -> DataFrame:
-        sliced, _ = run_together(
+        grades, sliced = run_together(
             spark,
-            lambda: has_large_group(roster, _SECTION),
-            lambda: _list_irregular_names(roster, f"{output}/term2_irregular_names", strict_names),
+            lambda: reports.term2_grades(book, policy),
+            lambda: _check_roster(roster, f"{output}/term2_irregular_names", strict_names),
         )
         return report_table(spark, output, "term2").replace(reports.in_list_order(grades, sliced))
 
@@ -109,11 +107,10 @@ def publish_year(
 
     grades, term2 = run_together(spark, first_term, lambda: reports.term2_grades(book, policy))
     roster = grades if term1_from else assessments.roster_rows(book, term=1)
-    term1, sliced, _ = run_together(
+    term1, sliced = run_together(
         spark,
         lambda: grades if term1_from else report_table(spark, output, "term1").replace(grades),
-        lambda: has_large_group(roster, _SECTION),
-        lambda: _list_irregular_names(roster, f"{output}/year_irregular_names", strict_names),
+        lambda: _check_roster(roster, f"{output}/year_irregular_names", strict_names),
     )
     listed = reports.in_list_order(reports.join_terms(term1, term2), sliced)
     return report_table(spark, output, "year").replace(listed)
@@ -128,9 +125,18 @@ def publish_revision_credit(
     return table.replace(credit)
 
 
-def _list_irregular_names(roster: DataFrame, path: str, strict: bool) -> None:
-    """The names come from the roster, so that the grades are computed just once, to be stored."""
-    table = StoredTable(roster.sparkSession, path, STUDENT)
-    irregular = table.replace(reports.irregular_names(roster).distinct())
+def _check_roster(roster: DataFrame, path: str, strict: bool) -> bool:
+    """List the irregular names, and tell whether a section is too large for one task to sort.
+
+    Both come from one scan of the roster, so that the grades are computed just once, to be stored.
+    """
+    spark, tally = roster.sparkSession, columnar_copy(reports.roster_tally(roster), "roster")
+    names = tally.where("student_name IS NOT NULL").selectExpr(*STUDENT)
+    irregular, has_large_section = run_together(
+        spark,
+        lambda: StoredTable(spark, path, STUDENT).replace(names),
+        lambda: not tally.where(f"n_rows > {max_group_rows(spark)}").isEmpty(),
+    )
     if strict and not irregular.isEmpty():
         raise IrregularNameError(f"names without exactly two parts are listed in {path}")
+    return has_large_section

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from chalkline.gradebook.policy import Policy
+from chalkline.gradebook.reports import roster_tally
 from chalkline.jobs import handouts, reports, school
 from chalkline.sources.tables import SchemaError
 from tests.support.compare import assert_matches_sql, assert_same_rows, keyed, stored
@@ -52,6 +53,13 @@ def test_strict_names_stop_the_second_term_and_are_listed(spark, source, output)
     assert not reports.report_table(spark, output, "term2").exists()
 
 
+def test_one_tally_has_the_section_sizes_and_the_irregular_names(spark):
+    roster = [(1, "Ada One"), (1, "Mia van Berg"), (1, "Mia van Berg"), (2, "Cy"), (3, "Bo Two")]
+    tally = roster_tally(spark.createDataFrame(roster, "section_id long, student_name string"))
+    sizes = {(1, None, 3), (2, None, 1), (3, None, 1)}
+    assert set(tally.collect()) == sizes | {(1, "Mia van Berg", 2), (2, "Cy", 1)}
+
+
 def test_the_year_can_take_a_stored_first_term(spark, source, output, tmp_path):
     reports.publish_year(spark, source, output)
     without_classwork = worked_class(1, 2, 3) | {"classwork_sheets": []}
