@@ -115,12 +115,12 @@ def explain_drops(book: Gradebook) -> DataFrame:
     pools = f"CAST({literal(_forgiveness_pools(book))} AS ARRAY<ARRAY<INT>>)"
     lower = "IF(scores[lowest] IS NULL OR scores[place] < scores[lowest], place, lowest)"
     lowest_places = f"transform({pools}, pool -> reduce(pool, pool[0], (lowest, place) -> {lower}))"
+    cells = f"transform({lowest_places}, at -> {struct(place='at', score='scores[at]')})"
     survived = f"size(filter(pass_means, mean -> NOT {below('score', 'mean')}))"
     return (
         tallied_coursework(book)
         .selectExpr(*STUDENT, "scores", *named(pass_means=_pass_means()))
-        .selectExpr("*", f"explode_outer({lowest_places}) AS place")
-        .selectExpr("* EXCEPT (scores)", "scores[place] AS score")
+        .selectExpr(*STUDENT, "pass_means", f"inline_outer({cells})")
         .where("score IS NOT NULL")
         .selectExpr("*", *named(survived=survived))
         .selectExpr(
