@@ -11,13 +11,49 @@ from chalkline.llm import arrays
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 _PAIRS_AT_ONCE = 1 << 20
+# Counting the windows of one size afresh costs as much as growing them by so many features.
+_STEPS_PER_COUNT = 2
 
 
 def window_fingerprints(features: np.ndarray, sizes: Sequence[int]) -> Iterator[np.ndarray]:
     """For each of ``sizes``, the SimHash of every window of so many 64-bit feature hashes.
 
-    A bit is set if it is set in over half of the window. The 64 running counts are packed several
-    to an integer; they may overflow into each other, because their differences never do.
+    A bit is set if it is set in over half of the window. Both ways to get there give the same bits.
+    """
+    lie_close = max(sizes) <= _STEPS_PER_COUNT * len(sizes)
+    return (_grown if lie_close else _counted)(features, sizes)
+
+
+def _grown(features: np.ndarray, sizes: Sequence[int]) -> Iterator[np.ndarray]:
+    """Lengthen all windows a feature at a time, tracking by how much each bit exceeds a majority.
+
+    The 64 margins of a window are sliced into planes, one per binary digit and the sign last. The
+    majority rises at even sizes, so odd steps add a feature's ones and even steps take its zeros.
+    """
+    padded, found = np.pad(features, (0, max(sizes))), {}
+    planes, carry = [~np.zeros_like(features)], np.empty_like(features)
+    for size in range(1, max(sizes) + 1):
+        if (size // 2 + 1).bit_length() >= len(planes):
+            planes.append(planes[-1].copy())
+        newest = padded[size - 1 :][: len(features)]
+        carry[:] = newest if size % 2 else ~newest
+        for plane in planes[:-1]:
+            if size % 2:
+                carry, flips = plane & carry, carry
+                plane ^= flips
+            else:
+                plane ^= carry
+                carry &= plane
+        planes[-1] ^= carry
+        if size in sizes:
+            found[size] = ~planes[-1][: max(len(features) - size + 1, 0)]
+    return map(found.get, sizes)
+
+
+def _counted(features: np.ndarray, sizes: Sequence[int]) -> Iterator[np.ndarray]:
+    """Subtract running counts of the 64 bits, which are packed several to an integer.
+
+    They may overflow into each other, because their differences never do.
     """
     count_type = np.min_scalar_type(max(sizes))
     bits = np.unpackbits(features.view(np.uint8)).astype(count_type, copy=False)
@@ -54,15 +90,16 @@ class HammingIndex:
     def near(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In parts, the places of all queries and members within the radius; pairs may repeat."""
         values = queries.view(np.uint16)
-        own_block = self._listed.take(values).view("<u4") & 0x08040201
+        # Every value is in range, and wrapping costs less than checking that.
+        own_block = self._listed.take(values, mode="wrap").view("<u4") & 0x08040201
         hits = np.flatnonzero(own_block.view(np.uint8) != 0)
-        keys = values[hits].astype(np.int64) * _BLOCKS + (hits & _BLOCKS - 1)
-        starts = self._offsets[keys]
-        sizes = self._offsets[keys + 1] - starts
+        keys = values.take(hits).astype(np.int64) * _BLOCKS + (hits & _BLOCKS - 1)
+        starts = self._offsets.take(keys).astype(np.int64)
+        sizes = self._offsets[1:].take(keys) - starts
         for part in arrays.bounded_slices(arrays.offsets_of(sizes), _PAIRS_AT_ONCE):
             query = np.repeat(hits[part] // _BLOCKS, sizes[part])
             member = self._members[arrays.spans(starts[part], sizes[part])]
-            distances = np.bitwise_count(queries[query] ^ self._fingerprints.take(member))
-            close = np.flatnonzero(distances <= self._radii.max())
-            close = close[distances[close] <= self._radii[member[close]]]
-            yield query[close], member[close]
+            distances = np.bitwise_count(queries.take(query) ^ self._fingerprints.take(member))
+            close = np.flatnonzero(distances <= self._radii.take(member))
+            if len(close):
+                yield query[close], member[close]

@@ -59,6 +59,15 @@ def test_window_fingerprints_are_the_majority_of_their_features(size):
     assert found.tolist() == np.packbits(expected).view(np.uint64).tolist()
 
 
+@pytest.mark.parametrize("n_features", [0, 1, 40, 700])
+def test_many_close_sizes_give_the_fingerprints_of_each_alone(n_features):
+    features = np.random.default_rng(1).integers(0, 2**64, n_features, np.uint64)
+    features[100:300], features[400:600] = 0, 2**64 - 1
+    sizes = [*range(140, 0, -1), 7]
+    alone = [next(window_fingerprints(features, [size, 999])).tolist() for size in sizes]
+    assert [found.tolist() for found in window_fingerprints(features, sizes)] == alone
+
+
 @pytest.mark.parametrize("radius", [0, 3, 7, 11])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     random = np.random.default_rng(radius)
