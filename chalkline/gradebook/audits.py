@@ -23,7 +23,7 @@ from chalkline.gradebook.book import (
 from chalkline.gradebook.catalog import Catalog
 from chalkline.gradebook.syllabus import MISSING_TOKENS, REVIEW_CYCLE, SheetItem
 from chalkline.operators.joins import join_salted
-from chalkline.operators.rows import first_per_key, flag_later_rows, stack
+from chalkline.operators.rows import dealt_by, first_per_key, flag_later_rows, stack
 from chalkline.sources.workspace import columnar_copy
 
 SHEET_KINDS = ("assessment", "classwork", "homework")
@@ -224,4 +224,4 @@ def _issues(book: Gradebook, rules: Mapping[str, Mapping[str, str]]) -> DataFram
     faulty = flag_later_rows(rows, name, "row_no", "is_later").where("is_later OR issues != ''")
     issues = "split(concat_ws(' ', issues, IF(is_later, 'repeated_name', NULL)), ' ')"
     listed = faulty.selectExpr(*SHEET_ROW_KEY, f"explode({issues}) AS issue", "student_name")
-    return listed.distinct()
+    return dealt_by(listed, SHEET_ROW_KEY, rows.count()).distinct()

@@ -9,6 +9,21 @@ from pyspark.sql import DataFrame
 
 from chalkline.functions.sql import first_label, measures, named
 from chalkline.operators.joins import join_salted
+from chalkline.operators.sieve import sieved
+from chalkline.session import busy_tasks, tasks_for
+from chalkline.sources.workspace import materialize
+
+
+def dealt_by(rows: DataFrame, key: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """The rows in tasks of bounded size, ahead of a grouping whose groups are mostly single rows.
+
+    Spark groups within each scan task first and sizes that task by compressed bytes, so it would
+    hold tens of millions of such groups and combine nothing. If the grouping includes ``key``, this
+    shuffle takes the place of its own. The rows are counted, unless ``n_rows`` estimates them.
+    """
+    spark = rows.sparkSession
+    n_tasks = tasks_for(spark, rows.count() if n_rows is None else n_rows)
+    return rows.repartition(max(n_tasks, busy_tasks(spark)), *key) if n_tasks > 1 else rows
 
 
 def top_per_key(
@@ -31,12 +46,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 def flag_later_rows(rows: DataFrame, key: Sequence[str], position: str, flag: str) -> DataFrame:
     """Add ``flag``: whether the row's key, if it has no null, occurs at a lower ``position``."""
-    repeated = (
-        rows.groupBy(*key)
+    keyed = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
+    repeated = materialize(
+        dealt_by(keyed, key, rows.count())
+        .groupBy(*key)
         .agg(*measures(_first=f"min({position})", _last=f"max({position})"))
         .where("_first < _last")
     )
-    matched = join_salted(rows, repeated, key, spread_by=position, how="left")
+    likely, others = sieved(rows, repeated, key)
+    matched = stack([join_salted(likely, repeated, key, spread_by=position, how="left"), others])
     return matched.selectExpr(*rows.columns, f"({position} > _first) IS TRUE AS {flag}")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -10,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.chalkline.maxGroupRows"
+TASK_ROWS = "spark.chalkline.taskRows"
 JOIN_SALTS = "spark.chalkline.joinSalts"
 STORAGE_BUCKETS = "spark.chalkline.storageBuckets"
 BUCKET_BYTES = "spark.chalkline.bucketBytes"
@@ -46,6 +48,16 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Among how many tasks so many rows must be dealt if each is to hold its share in memory."""
+    return math.ceil(n_rows / int(spark.conf.get(TASK_ROWS, "500000")))
+
+
+def busy_tasks(spark: SparkSession) -> int:
+    """The fewest tasks that keep all cores busy, within the session's shuffle partitions."""
+    return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def join_salts(spark: SparkSession) -> int:
     """Into how many parts a salted join splits every key."""
     return int(spark.conf.get(JOIN_SALTS, "8"))
