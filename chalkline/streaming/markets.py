@@ -13,8 +13,8 @@ from chalkline.operators.ordered import has_large_group
 from chalkline.operators.rows import stack
 from chalkline.sources.store import StoredTable
 from chalkline.sources.workspace import materialize
-from chalkline.streaming.runner import Flow, quarantine_flow, run_flows
-from chalkline.streaming.state import touched_groups, touched_totals
+from chalkline.streaming.runner import Flow, quarantine_flow, relay, run_flows
+from chalkline.streaming.state import touched_totals
 
 OUTLOOK_DAYS = 28
 
@@ -112,7 +112,8 @@ def keep_first_reports(
     A join of the two streams would pair every event of a month with every report and could not
     revise a pair. So reports are joined only to the days on which their market has events. Each
     such day has its own timeline in the state store, which splits a busy market, and a batch pairs
-    the days it touched anew.
+    the days it touched anew. A timeline is a built-in aggregate, as most hold just an entry or two:
+    the day's own entries and the first report after that day.
     """
     spark, day = events.sparkSession, [*MONTH, "event_date"]
     pairs = StoredTable(
@@ -124,10 +125,23 @@ def keep_first_reports(
         .join(news.select(*day).dropDuplicates(), list(MONTH))
         .where("DATE(entered_at) >= event_date")
     )
-    timelines = touched_groups(stack([news, figures]), day, ["is_report", "entry_id"], "append")
+    filing, entries = relay(stack([news, figures]), output, "timeline_entries")
+    entry = "struct(entered_at, is_report, entry_id, price, quantity)"
+    timelines = entries.groupBy(*day).agg(
+        *measures(
+            own=f"collect_set(IF(DATE(entered_at) = event_date, {entry}, NULL))",
+            next_report=f"min(IF(DATE(entered_at) > event_date, {entry}, NULL))",
+        )
+    )
 
     def pair_again(batch: DataFrame) -> None:
-        pairs.upsert(shocks.first_reports(batch, day))
-
-    run_flows(output, Flow("first_reports", timelines, pair_again, "append"), every=every)
+        touched = batch.selectExpr(*day, "inline(array_append(own, next_report))")
+        pairs.upsert(shocks.first_reports(touched.where("is_report IS NOT NULL"), day))
+
+    pairing = Flow("timelines", timelines, pair_again)
+    if every:
+        run_flows(output, filing, pairing, every=every)
+    else:
+        run_flows(output, filing)
+        run_flows(output, pairing)
     return pairs.read()

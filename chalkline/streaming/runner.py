@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chalkline.operators.rows import faulty
 from chalkline.session import is_local
 from chalkline.sources.store import arrival_table
+from chalkline.sources.workspace import Files
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,6 +46,22 @@ def quarantine_flow(
     return Flow(name, faulty(rows, reasons), lambda batch: table.upsert(batch.distinct()))
 
 
+def relay(rows: DataFrame, output: str, name: str) -> tuple[Flow, DataFrame]:
+    """A flow that files a stream's rows, and the stream of these files, each of which is read once.
+
+    A join of streams can only append, so an updating aggregate of it must be a query of its own.
+    A batch that is replayed after a stop delivers its rows again.
+    """
+    spark, folder = rows.sparkSession, f"{output}/{name}"
+
+    def append(batch: DataFrame) -> None:
+        batch.write.parquet(folder, mode="append")
+
+    if not Files(spark, output).has(name):
+        append(spark.createDataFrame([], rows.schema).limit(0))
+    return Flow(name, rows, append, "append"), spark.readStream.schema(rows.schema).parquet(folder)
+
+
 def run_flows(output: str, *flows: Flow, every: str | None = None) -> None:
     """Run the flows from where they last stopped, with their checkpoints under ``output``.
 
