@@ -11,15 +11,21 @@ from chalkline.gradebook.audits import SHEET_KINDS, SHEET_ROW_KEY, labelled_rows
 from chalkline.gradebook.book import IS_TOTALS_ROW, STUDENT, Gradebook
 from chalkline.gradebook.policy import CURRENT, Policy
 from chalkline.gradebook.reports import year_grades
-from chalkline.gradebook.spellings import MAX_TYPOS, known_names
+from chalkline.gradebook.spellings import (
+    MAX_TYPOS,
+    known_names,
+    sheet_bits,
+)
 from chalkline.operators import ordered
 from chalkline.operators.fuzzy import near_texts
 from chalkline.operators.joins import join_hot_salted, join_salted
 from chalkline.operators.rows import first_per_key, stack
-from chalkline.sources.workspace import materialize
+from chalkline.operators.sieve import sieved
+from chalkline.sources.workspace import columnar_copy, materialize
 
 _COURSEWORK = ("classwork", "homework")
 _NAME = ("section_id", "known_as")
+_STUDENT_ID = "md5(concat(section_id, '/', namesake_no, '/', known_as))"
 _WITHOUT_NAMESAKE = ("1 AS namesake_no", "false AS is_uncertain")
 
 
@@ -57,19 +63,11 @@ def student_ids(book: Gradebook) -> DataFrame:
     marks the close calls: between a typo and another student, between a retake and a namesake, or
     among namesakes, where the row went to the one who usually sits nearest.
     """
-    rows = materialize(_sheet_rows(book))
-    names = known_names(rows, n_sheets=len(book.catalog.assessments) + len(_COURSEWORK))
-    rows = materialize(join_hot_salted(rows, names, STUDENT, spread_by="tab, row_no", how="left"))
+    n_sheets = len(book.catalog.assessments) + len(_COURSEWORK)
+    rows = _with_known_names(_sheet_rows(book), n_sheets)
 
     # Most names are on each sheet once at most. Only the rows of the others need to be ordered.
-    repeated = (
-        rows.groupBy(*_NAME)
-        .agg(*measures(is_repeated="count(*) > size(collect_set(sheet_no))"))
-        .where("is_repeated")
-    )
-    students = rows.where("known_as IS NOT NULL")
-    students = join_salted(students, repeated, _NAME, spread_by="tab, row_no", how="left")
-    single, repeats = students.where("is_repeated IS NULL"), students.where("is_repeated")
+    single, repeats = _single_and_repeated(rows.where("known_as IS NOT NULL"), n_sheets)
     sheet = ["section_id", "sheet_no"]
     first_rows = repeats.groupBy(*sheet, "known_as").agg(*measures(row_no="min(row_no)"))
     list_ends = stack([single, first_rows]).groupBy(*sheet).agg(*measures(list_end="max(row_no)"))
@@ -80,12 +78,11 @@ def student_ids(book: Gradebook) -> DataFrame:
         _told_apart(materialize(repeats)),
     ]
 
-    student_id = "md5(concat(section_id, '/', namesake_no, '/', known_as))"
     roles = {"retake": "is_retake", "entry": "known_as IS NOT NULL", "label": "is_label"}
     return stack(resolved).selectExpr(
         *SHEET_ROW_KEY,
         "student_name",
-        *named(student_id=student_id, row_role=first_label(roles, otherwise="unnamed")),
+        *named(student_id=_STUDENT_ID, row_role=first_label(roles, otherwise="unnamed")),
         "known_as",
         "namesake_no",
         "matched_by",
@@ -122,14 +119,36 @@ def year_grades_by_id(book: Gradebook, policy: Policy = CURRENT) -> DataFrame:
 
 
 def _sheet_rows(book: Gradebook) -> DataFrame:
-    """Each row once. ``sheet_no`` numbers the graded sheets in course order, else it is null."""
+    """Every row. ``sheet_no`` numbers the graded sheets in course order, else it is null."""
     slots = {item.tab: item.slot for item in book.catalog}
     coursework = {kind: len(slots) + place for place, kind in enumerate(_COURSEWORK)}
     sheet_no = recode("sheet_kind", coursework, otherwise=recode("tab", slots))
     rows = stack(
         labelled_rows(book, kind).selectExpr(*SHEET_ROW_KEY, "student_name") for kind in SHEET_KINDS
     )
-    return rows.distinct().selectExpr("*", *named(sheet_no=sheet_no))
+    return rows.selectExpr("*", *named(sheet_no=sheet_no))
+
+
+def _with_known_names(rows: DataFrame, n_sheets: int) -> DataFrame:
+    """Each row once, with its name's ``known_names``. No other step shuffles all the rows."""
+    typed, nameless = rows.where("student_name IS NOT NULL"), rows.where("student_name IS NULL")
+    names = known_names(typed, n_sheets)
+    known = join_hot_salted(
+        typed, names, STUDENT, spread_by="tab, row_no", how="left", distinct=True
+    )
+    return columnar_copy(stack([known, nameless.distinct()]), "known-names")
+
+
+def _single_and_repeated(students: DataFrame, n_sheets: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the names that are on each tab once at most, and those of names that may not."""
+    n_listed = " + ".join(f"bit_count({word})" for word in sheet_bits(n_sheets))
+    is_repeated = f"count(sheet_no) > {n_listed} OR count_if(sheet_no IS NULL) > 1"
+    names = students.groupBy(*_NAME).agg(*measures(is_repeated=is_repeated))
+    repeated = materialize(names.where("is_repeated"))
+    likely, others = sieved(students, repeated, _NAME)
+    matched = join_salted(likely, repeated, _NAME, spread_by="tab, row_no", how="left")
+    matched = columnar_copy(matched, "repeated-names")
+    return stack([matched.where("is_repeated IS NULL"), others]), matched.where("is_repeated")
 
 
 def _told_apart(rows: DataFrame) -> DataFrame:

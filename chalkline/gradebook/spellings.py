@@ -21,25 +21,40 @@ _LABEL_SPELLINGS = [label.lower() for label in (*ASSESSMENT_LABELS, TOTALS_LABEL
 _SPELLING = ["section_id", "text"]
 
 
+def spelling_of(name: str) -> str:
+    """The plain spelling of a typed name, with the first name first."""
+    return f"regexp_replace({plain_spelling(name)}, {literal('^([^,]+?) ?, ?([^,]+)$')}, '$2 $1')"
+
+
+def means_student(spelling: str) -> str:
+    """Whether a plain spelling is neither blank nor the label of a bookkeeping row."""
+    return f"NOT {one_of(spelling, ['', *_LABEL_SPELLINGS])}"
+
+
+def sheet_bits(n_sheets: int) -> list[str]:
+    """Aggregates that set a bit for each ``sheet_no``. Unlike a set, they need no rows sorted."""
+    bit = "shiftleft(1L, sheet_no % 64)"
+    return [f"bit_or(IF(sheet_no DIV 64 = {word}, {bit}, 0L))" for word in _words(n_sheets)]
+
+
 def known_names(rows: DataFrame, n_sheets: int) -> DataFrame:
     """Each typed name with the plain spelling it is ``known_as``, null if it means no student.
 
-    ``rows`` has a ``row_no`` and, on the ``n_sheets`` graded sheets, a ``sheet_no``. A name
-    ``is_doubtful`` if a little more evidence would have joined it to another, or kept it apart.
+    ``rows`` has a ``row_no`` and, on the ``n_sheets`` graded sheets, a ``sheet_no``; copies of a
+    row change nothing. A name ``is_doubtful`` if a little more evidence would have joined it to
+    another, or kept it apart.
     """
     typed = rows.where("student_name IS NOT NULL").groupBy(*STUDENT)
-    surname_first = literal("^([^,]+?) ?, ?([^,]+)$")
-    spelling = f"regexp_replace({plain_spelling('student_name')}, {surname_first}, '$2 $1')"
-    typed = typed.agg(
-        *measures(sheets="collect_set(sheet_no)", top="DOUBLE(min(row_no))", bottom="max(row_no)")
-    )
-    typed = materialize(typed.selectExpr("*", *named(text=spelling)))
+    on_sheets = array(sheet_bits(n_sheets))
+    typed = typed.agg(*measures(bits=on_sheets, top="DOUBLE(min(row_no))", bottom="max(row_no)"))
+    typed = materialize(typed.selectExpr("*", *named(text=spelling_of("student_name"))))
     is_label = one_of("text", _LABEL_SPELLINGS)
-    is_student = f"text != '' AND NOT {is_label}"
 
-    spellings = _pooled(typed.where(is_student), "text", top="min(top)", bottom="max(bottom)")
-    spellings = _with_typos_resolved(materialize(spellings))
-    full_names = _short_forms(materialize(_pooled(spellings, "usual")), n_sheets)
+    students = typed.where(means_student("text"))
+    spellings = _pooled(students, "text", n_sheets, top="min(top)", bottom="max(bottom)")
+    spellings = _with_typos_resolved(materialize(spellings), n_sheets)
+    usual_forms = materialize(_pooled(spellings, "usual", n_sheets))
+    full_names = _short_forms(_with_sheets(usual_forms, n_sheets), n_sheets)
     resolved = spellings.join(full_names, ["section_id", "usual"], "left").selectExpr(
         *_SPELLING,
         *named(
@@ -53,19 +68,29 @@ def known_names(rows: DataFrame, n_sheets: int) -> DataFrame:
     )
 
 
-def _pooled(names: DataFrame, spelling: str, **more: str) -> DataFrame:
-    """The sheets on which any of the names with one ``spelling`` stands."""
-    on_sheets = names.selectExpr("*", "explode_outer(sheets) AS sheet_no")
-    pooled = measures(sheets="collect_set(sheet_no)", **more)
-    return on_sheets.groupBy("section_id", spelling).agg(*pooled)
+def _words(n_sheets: int) -> range:
+    return range(n_sheets // 64 + 1)
+
+
+def _pooled(names: DataFrame, spelling: str, n_sheets: int, **more: str) -> DataFrame:
+    """The ``bits`` of the sheets on which any of the names with one ``spelling`` stands."""
+    bits = array(f"bit_or(bits[{word}])" for word in _words(n_sheets))
+    return names.groupBy("section_id", spelling).agg(*measures(bits=bits, **more))
 
 
-def _with_typos_resolved(spellings: DataFrame) -> DataFrame:
+def _with_sheets(names: DataFrame, n_sheets: int) -> DataFrame:
+    """Add the numbers of the ``sheets`` whose ``bits`` are set."""
+    is_set = "sheet -> bit_get(bits[INT(sheet DIV 64)], sheet % 64) = 1"
+    return names.selectExpr("*", f"filter(sequence(0, {n_sheets - 1}), {is_set}) AS sheets")
+
+
+def _with_typos_resolved(spellings: DataFrame, n_sheets: int) -> DataFrame:
     """Add each spelling's ``usual`` form, following typos of typos to the end."""
-    best = first_per_key(_typos(spellings), _SPELLING, ["evidence DESC", "rows_apart", "target"])
+    typos = _typos(_with_sheets(spellings, n_sheets), n_sheets)
+    best = first_per_key(typos, _SPELLING, ["evidence DESC", "rows_apart", "target"])
     resolved = spellings.join(best, _SPELLING, "left").selectExpr(
         *_SPELLING,
-        "sheets",
+        "bits",
         *named(usual="IF(evidence > 0, target, text)", is_doubtful="evidence IN (0, 1)"),
     )
     while True:
@@ -80,14 +105,18 @@ def _with_typos_resolved(spellings: DataFrame) -> DataFrame:
         )
 
 
-def _typos(spellings: DataFrame) -> DataFrame:
+def _typos(spellings: DataFrame, n_sheets: int) -> DataFrame:
     """Each spelling with every near and more established one, and the ``evidence`` for a typo.
 
     One edit counts 2 and two count 1. Sitting in the same place adds 1, and recurring takes 1 away,
     as a slip is seldom repeated. A shared sheet brings the evidence down to 0 or below.
+
+    Evidence below 0 decides nothing, and two shared sheets always give that. So a spelling is left
+    out if it is on so many sheets that it must share two with every more established one.
     """
-    both_roles = spellings.selectExpr(*_SPELLING, "explode(array(true, false)) AS is_target")
-    pairs = near_texts(both_roles, ["section_id"], MAX_TYPOS).where("distance > 0")
+    roles = f"IF(2 * size(sheets) - {n_sheets} >= 2, array(true), array(true, false))"
+    in_roles = spellings.selectExpr(*_SPELLING, f"explode({roles}) AS is_target")
+    pairs = near_texts(in_roles, ["section_id"], MAX_TYPOS).where("distance > 0")
     standing = "struct(-size(sheets) AS rarity, array_min(sheets) AS since, text) AS standing"
     for role, facts in (("probe", "own"), ("target", "other")):
         described = named(**{role: "text", facts: f"struct({standing}, sheets, top, bottom)"})

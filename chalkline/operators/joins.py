@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chalkline.functions.sql import measures
-from chalkline.session import join_salts, max_group_rows, shuffle_partitions
+from chalkline.session import busy_tasks, join_salts, max_group_rows, shuffle_partitions, tasks_for
 
 # Any key outside the heaviest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -55,19 +55,25 @@ def join_hot_salted(
     how: str = "inner",
     hot: DataFrame | None = None,
     fans_out: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
     """Join skewed ``rows`` to a table that is too large to repeat for every key.
 
     Finding the hot keys reads ``rows`` once more. Where a smaller table shows them as well, pass
     its ``hot_keys``, which may cover just some of the key's columns. Spark sizes tasks by their
     input, so a join that ``fans_out`` into far more rows says so to keep all its partitions.
+    With ``distinct``, copies among ``rows`` count once, which takes no shuffle of its own.
     """
+    spark, n_rows = rows.sparkSession, rows.count() if distinct else 0
     hot = (hot_keys(rows, key) if hot is None else hot).hint("broadcast")
     rows, other = (side.join(hot, hot.columns[:-1], "left") for side in (rows, other))
     n_parts = "coalesce(_parts, 1)"
     salted = _salted(rows, spread_by, n_parts)
+    if distinct:
+        n_tasks = max(tasks_for(spark, n_rows), busy_tasks(spark))
+        salted = salted.repartition(n_tasks, *key, "_salt").distinct()
     if fans_out:
-        salted = salted.repartition(shuffle_partitions(rows.sparkSession), *key, "_salt")
+        salted = salted.repartition(shuffle_partitions(spark), *key, "_salt")
     return _join_parts(salted, other, key, n_parts, how).drop("_parts")
 
 
