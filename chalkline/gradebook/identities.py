@@ -8,19 +8,22 @@ from chalkline.functions.sql import first_label, literal, measures, named, recod
 from chalkline.functions.text import plain_spelling
 from chalkline.gradebook.assessments import student_rows
 from chalkline.gradebook.audits import SHEET_KINDS, SHEET_ROW_KEY, labelled_rows
-from chalkline.gradebook.book import IS_TOTALS_ROW, STUDENT, Gradebook
+from chalkline.gradebook.book import IS_SHEET_STUDENT, IS_TOTALS_ROW, STUDENT, Gradebook
 from chalkline.gradebook.policy import CURRENT, Policy
 from chalkline.gradebook.reports import year_grades
 from chalkline.gradebook.spellings import (
     MAX_TYPOS,
     known_names,
+    means_student,
     sheet_bits,
+    spelling_of,
 )
 from chalkline.operators import ordered
 from chalkline.operators.fuzzy import near_texts
 from chalkline.operators.joins import join_hot_salted, join_salted
 from chalkline.operators.rows import first_per_key, stack
 from chalkline.operators.sieve import sieved
+from chalkline.session import run_together
 from chalkline.sources.workspace import columnar_copy, materialize
 
 _COURSEWORK = ("classwork", "homework")
@@ -96,26 +99,52 @@ def year_grades_by_id(book: Gradebook, policy: Policy = CURRENT) -> DataFrame:
     A score typed under a misspelt name then counts, and namesakes get a grade each. A name on an
     exception list covers every student who was typed that way.
     """
-    ids = materialize(student_ids(book).where("student_id IS NOT NULL"))
-    by_row = ids.select(*SHEET_ROW_KEY, "student_id")
-    id_as_name = f"IF({IS_TOTALS_ROW}, student_name, student_id) AS student_name"
-
-    def under_ids(kind: str, *labels: str) -> DataFrame:
-        rows = labelled_rows(book, kind).join(by_row, list(SHEET_ROW_KEY), "left")
-        return rows.selectExpr("* EXCEPT (student_name)", id_as_name).drop("student_id", *labels)
-
-    listed = book.exceptions.distinct().join(
-        ids.select(*STUDENT, "student_id").distinct(), list(STUDENT)
+    # Students are graded under an alias, which most rows can derive from their own name. Only the
+    # rows of misspelt names and of further namesakes have to look theirs up.
+    ids = student_ids(book).where("known_as IS NOT NULL")
+    aliases = named(
+        alias="concat(namesake_no, '/', known_as)",
+        is_derived="namesake_no = 1 AND matched_by = 'spelling'",
     )
+    ids = columnar_copy(ids.selectExpr(*SHEET_ROW_KEY, "student_name", *aliases), "aliases")
+
+    def under_aliases(kind: str, *labels: str) -> DataFrame:
+        looked_up = ids.where(f"sheet_kind = {literal(kind)} AND NOT is_derived")
+        likely, others = sieved(labelled_rows(book, kind), looked_up, SHEET_ROW_KEY)
+        found = likely.join(looked_up.select(*SHEET_ROW_KEY, "alias"), list(SHEET_ROW_KEY), "left")
+        spelling = spelling_of("coalesce(student_name, '')")
+        rows = stack([found, others]).selectExpr("*", *named(text=spelling))
+        derived = f"IF({means_student('text')} AND row_no IS NOT NULL, concat('1/', text), NULL)"
+        name = f"IF({IS_TOTALS_ROW}, student_name, coalesce(alias, {derived})) AS student_name"
+        renamed = rows.selectExpr("* EXCEPT (student_name, alias, text)", name)
+        return columnar_copy(renamed.drop(*labels), f"{kind}-by-alias")
+
+    assessed, classwork, homework = run_together(
+        ids.sparkSession,
+        lambda: under_aliases("assessment", "sheet_kind"),
+        lambda: under_aliases("classwork", "sheet_kind", "tab"),
+        lambda: under_aliases("homework", "sheet_kind", "tab"),
+    )
+    maybe_listed, _ = sieved(ids.select(*STUDENT, "alias"), book.exceptions, STUDENT)
+    listed = book.exceptions.distinct().join(maybe_listed.distinct(), list(STUDENT))
     identified = book.replacing(
-        assessment_rows=under_ids("assessment", "sheet_kind"),
-        classwork_sheets=under_ids("classwork", "sheet_kind", "tab"),
-        homework_sheets=under_ids("homework", "sheet_kind", "tab"),
-        student_exceptions=listed.selectExpr("section_id", id_as_name, "list_kind"),
+        assessment_rows=assessed,
+        classwork_sheets=classwork,
+        homework_sheets=homework,
+        student_exceptions=listed.selectExpr("section_id", "alias AS student_name", "list_kind"),
+    )
+    grades = year_grades(identified, policy).where(f"section_id IS NOT NULL AND {IS_SHEET_STUDENT}")
+    student = named(
+        known_as="substr(student_name, instr(student_name, '/') + 1)",
+        namesake_no="try_cast(substring_index(student_name, '/', 1) AS INT)",
+    )
+    return grades.selectExpr("*", *student).selectExpr(
+        "section_id",
+        *named(student_id=_STUDENT_ID),
+        "known_as",
+        "namesake_no",
+        *(column for column in grades.columns if column not in STUDENT),
     )
-    grades = year_grades(identified, policy).withColumnRenamed("student_name", "student_id")
-    students = ids.select("section_id", "student_id", "known_as", "namesake_no").distinct()
-    return students.join(grades, ["section_id", "student_id"])
 
 
 def _sheet_rows(book: Gradebook) -> DataFrame:
