@@ -10,7 +10,6 @@ from chalkline.functions.sql import literal, named
 from chalkline.jobs.school import OVERALL_COLUMN, manifest_table, published_report
 from chalkline.operators.rows import stack
 from chalkline.session import run_together
-from chalkline.sources.exports import csv_headers
 from chalkline.sources.section_files import read_section_files, write_section_files
 from chalkline.sources.workspace import Files
 
@@ -50,12 +49,12 @@ def exported_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each record of each exported file: its place there, its student and the overall grade."""
 
     def records(kind: str) -> DataFrame:
-        columns = dict.fromkeys(csv_headers(spark, f"{folder}/{kind}"), "string")
+        columns = ["section_id", "student_name", OVERALL_COLUMN[kind]]
         return read_section_files(spark, f"{folder}/{kind}", columns).selectExpr(
             *named(section_id="BIGINT(section_id)", report_kind=literal(kind)),
             "record_no",
             "nullif(student_name, '') AS student_name",
-            f"DOUBLE({OVERALL_COLUMN[kind]}) AS overall",
+            f"DOUBLE(nullif({OVERALL_COLUMN[kind]}, '')) AS overall",
         )
 
     exported = [kind for kind in Files(spark, folder).names() if kind in OVERALL_COLUMN]

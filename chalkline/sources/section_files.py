@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import csv
+from pyarrow.csv import WriteOptions, write_csv
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from chalkline.functions.sql import measures, named
-from chalkline.operators.joins import join_salted
 from chalkline.operators.rows import stack
-from chalkline.sources.exports import read_csv
-from chalkline.sources.task_files import new_file
-from chalkline.sources.workspace import Files, materialize
+from chalkline.session import shuffle_partitions
+from chalkline.sources.task_files import file_names, new_file, open_file
+from chalkline.sources.workspace import Files
 
 # Tasks receive this module's code with their closure, so executors need only Arrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCH_ROWS = 10_000
+
 
 def write_section_files(rows: DataFrame, sections: DataFrame, order: str, folder: str) -> int:
     """Write or replace the file of each of the ``sections``, and return how many there were.
@@ -36,14 +40,49 @@ def write_section_files(rows: DataFrame, sections: DataFrame, order: str, folder
     return lines.mapInArrow(write, "section_id bigint").count()
 
 
-def read_section_files(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
-    """The records of all files in the folder, each with its ``record_no`` in its file, from 1."""
-    # A file is read by one task from start to end, so its records get consecutive ids.
-    places = named(file="_metadata.file_path", place="monotonically_increasing_id()")
-    records = materialize(read_csv(spark, folder, columns).selectExpr("*", *places))
-    starts = records.groupBy("file").agg(*measures(start="min(place)"))
-    placed = join_salted(records, starts, ["file"], spread_by="place")
-    return placed.selectExpr(*columns, "INT(place - start + 1) AS record_no")
+def read_section_files(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """The text in ``columns`` of all files' records, each with its ``record_no`` there, from 1.
+
+    Spark's own reader would list the files on the driver and set up a parser for each, which takes
+    far longer than reading a class list. Here tasks share out the names and stream the files.
+    """
+    uri = Files(spark, folder).uri()
+    schema = pa.schema({"record_no": pa.int32(), **dict.fromkeys(columns, pa.string())})
+    listed = spark.range(0, 1, numPartitions=1).select(F.lit(uri).alias("folder"))
+    names = listed.mapInArrow(_list_files, "name string")
+    names = names.repartition(shuffle_partitions(spark), "name")
+    return names.mapInArrow(partial(_read_files, uri, schema), from_arrow_schema(schema))
+
+
+def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    (folder,) = (folder for batch in batches for folder in batch["folder"].to_pylist())
+    finished = (name for name in file_names(folder) if not name.startswith(("_", ".")))
+    for names in batched(finished, _BATCH_ROWS):
+        yield pa.record_batch({"name": names})
+
+
+def _read_files(
+    folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    columns = schema.names[1:]
+    names = (name for batch in batches for name in batch["name"].to_pylist())
+    records = (record for name in names for record in _records(f"{folder}/{name}", columns))
+    for some in batched(records, _BATCH_ROWS):
+        yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
+
+
+def _records(path: str, columns: Sequence[str]) -> Iterator[tuple]:
+    csv.field_size_limit(sys.maxsize)
+    with io.TextIOWrapper(open_file(path), "utf-8-sig", newline="") as text:
+        lines = filter(None, csv.reader(text, strict=True))
+        headers = next(lines, [])
+        if not set(columns) <= set(headers):
+            raise ValueError(f"{path} must have the columns {columns}")
+        places = [headers.index(column) for column in columns]
+        for number, cells in enumerate(lines, start=1):
+            if len(cells) != len(headers):
+                raise ValueError(f"record {number} of {path} does not fit its header")
+            yield number, *[cells[place] for place in places]
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -51,7 +90,7 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
         with new_file(f"{folder}/{section_id}.csv") as file:
             for number, run in enumerate(runs):
                 rows = run.filter(run["is_row"]).drop_columns("is_row")
-                csv.write_csv(rows, file, csv.WriteOptions(include_header=number == 0))
+                write_csv(rows, file, WriteOptions(include_header=number == 0))
         yield pa.record_batch({"section_id": [section_id]})
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import sys
 import uuid
 from collections.abc import Iterator
@@ -27,6 +28,17 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def file_names(uri: str) -> Iterator[str]:
+    """The names of the files in a folder, in no particular order."""
+    system, path = _locate(uri)
+    if is_mounted(uri):
+        with os.scandir(path) as entries:
+            yield from (entry.name for entry in entries if entry.is_file())
+    else:
+        entries = system.get_file_info(fs.FileSelector(path))
+        yield from (entry.base_name for entry in entries if entry.is_file)
+
+
 def table_blocks(uri: str, n_rows: int) -> Iterator[pa.RecordBatch]:
     """The rows of a Parquet folder in blocks of ``n_rows``, of which the last may be smaller."""
     system, path = _locate(uri)
