@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from chalkline.functions.sql import literal
 from chalkline.operators.joins import join_hot_salted
+from chalkline.operators.sieve import sieved
 from chalkline.session import bucket_bytes, storage_buckets
 from chalkline.sources.editions import Publication, new_edition
 from chalkline.sources.workspace import Files, materialize
@@ -187,10 +188,14 @@ class StoredTable:
         return {f"_bucket={bucket}" for (bucket,) in buckets.collect()}
 
     def _match(self, rows: DataFrame, scope: DataFrame, how: str) -> DataFrame:
+        """Most rows of a touched bucket are outside the scope, and those bypass the join."""
+        near, outside = sieved(rows, scope, scope.columns)
         if rest_of_key := ", ".join(name for name in self.key if name not in scope.columns):
-            matched = join_hot_salted(rows, scope, scope.columns, spread_by=rest_of_key, how=how)
+            matched = join_hot_salted(near, scope, scope.columns, spread_by=rest_of_key, how=how)
         else:
-            matched = rows.join(scope, self.key, how)
+            matched = near.join(scope, self.key, how)
+        if how == "left_anti":
+            matched = matched.unionByName(outside)
         return matched.selectExpr(*rows.columns)
 
     def _write(self, rows: DataFrame, n_buckets: int) -> _Contents:
