@@ -127,6 +127,7 @@ def _count(text: str) -> int:
 _OPTIONS = {
     "name": {"required": True, "choices": all_queries(), "metavar": "QUERY", "help": "see 'list'"},
     "csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
+    "compressed": {"action": "store_true", "help": "gzip the CSV files"},
     "policy": {"type": _policy_file, "metavar": "JSON_FILE", "help": "the grading policy"},
     "syllabus": {"type": _syllabus_file, "metavar": "JSON_FILE", "help": "the course's syllabus"},
     "syllabi": {"type": _syllabus_file, "nargs": "+", "metavar": "FILE", "help": "syllabus files"},

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.functions.scores import typed_number, zero_if_missing
-from chalkline.functions.sql import array, first_label, literal, named, quoted, recode
+from chalkline.functions.sql import first_label, literal, named, quoted, recode
 from chalkline.gradebook.audits import SHEET_KINDS, SHEET_ROW_KEY, labelled_rows
 from chalkline.gradebook.book import Gradebook
 from chalkline.gradebook.syllabus import MISSING_TOKENS, STANDARD, SheetItem, column_of, header_of
+from chalkline.operators.copies import without_copies
 from chalkline.operators.rows import stack
+from chalkline.session import run_together
 from chalkline.sources.tables import CELL_TYPES, SCHEMAS, SHEET_ROW, SchemaError
 from chalkline.sources.workbooks import Tabs, read_workbooks
 
@@ -40,6 +43,12 @@ def sheet_tables(
         _wide_sheet(spark, "classwork", tabs[titles["classwork"]], required=set()),
         _wide_sheet(spark, "homework", tabs[titles["homework"]], required),
     )
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        sheet = [column for column in ("section_id", "tab") if column in rows.columns]
+        return without_copies(rows, sheet, "row_no")
+
+    tables = run_together(spark, *(partial(distinct, rows) for rows in tables))
     return dict(zip(SHEET_TABLES, tables, strict=True))
 
 
@@ -48,7 +57,12 @@ def control_totals(book: Gradebook, titles: Mapping[str, str]) -> DataFrame:
 
     ``titles`` has the title of the ``classwork`` and of the ``homework`` tab.
     """
-    return _titled(stack(_totalled(book, kind).drop("content") for kind in SHEET_KINDS), titles)
+
+    def totalled(kind: str) -> DataFrame:
+        totals = named(**_totals(book, kind))
+        return labelled_rows(book, kind).selectExpr(*SHEET_ROW_KEY, "student_name", *totals)
+
+    return _titled(stack(map(totalled, SHEET_KINDS)), titles)
 
 
 def row_changes(old: Gradebook, new: Gradebook, titles: Mapping[str, str]) -> DataFrame:
@@ -57,18 +71,33 @@ def row_changes(old: Gradebook, new: Gradebook, titles: Mapping[str, str]) -> Da
     A row is ``added``, ``removed``, ``changed`` in its name or a cell, or the ``same``. Remarks are
     no cells, and a column that only one gradebook has is blank in the other.
     """
-    kinds = {
-        "added": "old_content IS NULL",
-        "removed": "content IS NULL",
-        "changed": "content IS DISTINCT FROM old_content",
-    }
 
     def compared(kind: str) -> DataFrame:
-        cells = sorted({*_cell_columns(old, kind), *_cell_columns(new, kind)})
-        before = _totalled(old, kind, cells).selectExpr(*SHEET_ROW_KEY, "content AS old_content")
-        both = _totalled(new, kind, cells).join(before, list(SHEET_ROW_KEY), "full")
-        change = named(change_kind=first_label(kinds, otherwise="same"))
-        return both.selectExpr(*SHEET_ROW_KEY, *change, "student_name", "n_filled", "cell_sum")
+        """Only names and cells are shuffled; whatever follows from them is added after the join."""
+        had, has = (["student_name", *_cell_columns(book, kind)] for book in (old, new))
+        key = ["section_id", "row_no", *(["tab"] if kind == "assessment" else [])]
+        as_old = named(**{f"old_{column}": quoted(column) for column in had})
+        before = labelled_rows(old, kind).selectExpr(*key, *as_old, "true AS in_old")
+        after = labelled_rows(new, kind).selectExpr(*key, *map(quoted, has), "true AS in_new")
+
+        def differs(column: str) -> str:
+            was = quoted(f"old_{column}") if column in had else "NULL"
+            return f"{was} IS DISTINCT FROM {quoted(column) if column in has else 'NULL'}"
+
+        kinds = {
+            "added": "in_old IS NULL",
+            "removed": "in_new IS NULL",
+            "changed": " OR ".join(map(differs, sorted({*had, *has}))),
+        }
+        totals = {name: f"IF(in_new, {total}, NULL)" for name, total in _totals(new, kind).items()}
+        return after.join(before, key, "full").selectExpr(
+            "section_id",
+            *named(sheet_kind=literal(kind), tab="tab" if "tab" in key else literal(kind)),
+            "row_no",
+            *named(change_kind=first_label(kinds, otherwise="same")),
+            "student_name",
+            *named(**totals),
+        )
 
     return _titled(stack(map(compared, SHEET_KINDS)), titles)
 
@@ -77,21 +106,14 @@ def _cell_columns(book: Gradebook, kind: str) -> list[str]:
     return ["points", "score"] if kind == "assessment" else [c.column for c in book.columns(kind)]
 
 
-def _totalled(book: Gradebook, kind: str, compared: Sequence[str] = ()) -> DataFrame:
-    """A sheet's rows with their totals, and their name and ``compared`` cells as ``content``."""
-    own = _cell_columns(book, kind)
-    cells, cell_type = [*map(quoted, own)], "STRING" if kind == "homework" else "DOUBLE"
+def _totals(book: Gradebook, kind: str) -> dict[str, str]:
+    """Over a row of one kind of sheet: its number of filled cells and their sum."""
+    cells = [*map(quoted, _cell_columns(book, kind))]
     numbers = map(typed_number, cells) if kind == "homework" else cells
-    lined_up = array(quoted(column) if column in own else "NULL" for column in compared)
-    return labelled_rows(book, kind).selectExpr(
-        *SHEET_ROW_KEY,
-        "student_name",
-        *named(
-            n_filled=" + ".join(["0", *(f"INT({cell} IS NOT NULL)" for cell in cells)]),
-            cell_sum=" + ".join(["0D", *map(zero_if_missing, numbers)]),
-            content=f"struct(student_name, CAST({lined_up} AS ARRAY<{cell_type}>) AS cells)",
-        ),
-    )
+    return {
+        "n_filled": " + ".join(["0", *(f"INT({cell} IS NOT NULL)" for cell in cells)]),
+        "cell_sum": " + ".join(["0D", *map(zero_if_missing, numbers)]),
+    }
 
 
 def _titled(rows: DataFrame, titles: Mapping[str, str]) -> DataFrame:
@@ -100,9 +122,9 @@ def _titled(rows: DataFrame, titles: Mapping[str, str]) -> DataFrame:
 
 
 def _table(spark: SparkSession, columns: Mapping[str, str], parts: list[DataFrame]) -> DataFrame:
-    """The distinct rows of the parts; an empty table with these columns if there are none."""
+    """The rows of the parts; an empty table with these columns if there are none."""
     blank = named(**{name: f"CAST(NULL AS {data_type})" for name, data_type in columns.items()})
-    return stack(parts).distinct() if parts else spark.range(0).selectExpr(*blank)
+    return stack(parts) if parts else spark.range(0).selectExpr(*blank)
 
 
 def _assessment_rows(tabs: Tabs) -> DataFrame:

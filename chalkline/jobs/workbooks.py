@@ -37,24 +37,31 @@ def export_workbooks(
     output: str,
     classwork_title: str = SHEET_TABS["classwork"],
     homework_title: str = SHEET_TABS["homework"],
+    compressed: bool = False,
 ) -> None:
-    """Write all sections' sheets as CSV files into a new folder, filed by workbook and title."""
+    """Write all sections' sheets as CSV files into a new folder, filed by workbook and title.
+
+    ``compressed`` files are gzipped to a fraction of the size, and are imported just the same.
+    """
     titles = _titles(classwork_title, homework_title)
-    export_gradebook(Gradebook.read(spark, source), output, titles)
+    export_gradebook(Gradebook.read(spark, source), output, titles, compressed)
 
 
-def export_gradebook(book: Gradebook, folder: str, titles: Mapping[str, str]) -> None:
+def export_gradebook(
+    book: Gradebook, folder: str, titles: Mapping[str, str], compressed: bool = False
+) -> None:
     """``export_workbooks`` for any gradebook, given the ``classwork`` and ``homework`` titles."""
 
     def export_sheet(kind: str, title: str) -> None:
         sheet = book.sheet(kind)
         cells = {header_of(name): quoted(name) for name in sheet.columns if name not in SHEET_ROW}
         titled = sheet.selectExpr(*SHEET_ROW, *named(tab=literal(title), **cells))
-        write_workbook(titled, f"{folder}/coursework/{kind}")
+        write_workbook(titled, f"{folder}/coursework/{kind}", compressed)
 
+    assessed = book.assessment_rows
     run_together(
-        book.assessment_rows.sparkSession,
-        partial(write_workbook, book.assessment_rows, f"{folder}/{ASSESSMENT_WORKBOOK}"),
+        assessed.sparkSession,
+        partial(write_workbook, assessed, f"{folder}/{ASSESSMENT_WORKBOOK}", compressed),
         *(partial(export_sheet, kind, title) for kind, title in titles.items()),
     )
 

@@ -30,7 +30,7 @@ def import_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Export all workbooks under a teacher's own titles, import them, and total each row."""
     output = new_folder(spark, "workbooks")
     titles = {"classwork": "In-class Work", "homework": "Practice/Home"}
-    workbooks.export_workbooks(spark, folder, f"{output}/files", *titles.values())
+    workbooks.export_workbooks(spark, folder, f"{output}/files", *titles.values(), compressed=True)
     workbooks.import_workbooks(spark, f"{output}/files", f"{output}/tables", *titles.values())
     return imports.control_totals(Gradebook.read(spark, f"{output}/tables"), titles)
 

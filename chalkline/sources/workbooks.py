@@ -2,7 +2,8 @@
 
 A bulk export files many sections' tabs together under ``assessments/`` and ``coursework/``, with
 the columns ``section_id``, ``tab`` and ``row_no``. Tasks look at the head of every file, and
-Spark's CSV reader then takes all the files with one header as one scan.
+Spark's CSV reader then takes all the files with one header as one scan. A bulk file may be
+compressed, as ``.csv.gz``; since cells may hold line breaks, one task reads it whole either way.
 
 A spreadsheet program exports a file per tab instead, ``<section_id>/<tab title>.csv``; what a file
 name cannot hold is percent-encoded, as in ``A%2FB.csv``. Each may have a header of its own and its
@@ -12,12 +13,14 @@ rows count by position, neither of which Spark's reader allows. These small file
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import re
 import sys
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import zip_longest
 from pathlib import PurePosixPath
 from urllib.parse import unquote
@@ -93,10 +96,11 @@ class SingleTabs:
 Tabs = BulkTabs | SingleTabs
 
 
-def write_workbook(rows: DataFrame, folder: str) -> None:
+def write_workbook(rows: DataFrame, folder: str, compressed: bool = False) -> None:
     """Export rows with a ``section_id``, ``tab``, ``row_no`` and ``student_name`` in bulk."""
     rows = rows.withColumnRenamed("student_name", NAME_HEADER)
-    write_tabs(rows, folder, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE)
+    codec = "gzip" if compressed else "none"
+    write_tabs(rows, folder, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE, compression=codec)
 
 
 def read_workbooks(
@@ -107,7 +111,7 @@ def read_workbooks(
     Their rows have ``section_id``, ``tab``, ``row_no`` and ``student_name``, which is null if it is
     empty. Rows with nothing in them are left out.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
     files, tabs = reader.load(f"{folder}/*/*", format="binaryFile"), defaultdict(list)
     groups = _by_header(files)
     for group in groups:
@@ -116,7 +120,7 @@ def read_workbooks(
             tabs[title].append(_bulk_tabs(spark, group))
         else:
             in_bulk = [path for other in groups for path in other.paths]
-            singles = files.where(f"NOT {one_of('path', in_bulk)}")
+            singles = files.where(f"endswith(path, '.csv') AND NOT {one_of('path', in_bulk)}")
             for title, found in _single_tabs(singles, coursework_titles).items():
                 tabs[title].append(found)
     return {title: tabs[title] for title in (None, *coursework_titles)}
@@ -142,7 +146,9 @@ def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _head(path: str) -> dict[str, object]:
-    with io.TextIOWrapper(open_file(path), "utf-8-sig", newline="") as text:
+    is_compressed = path.endswith(".gz")
+    as_text = partial(gzip.open, mode="rt") if is_compressed else io.TextIOWrapper
+    with open_file(path) as file, as_text(file, encoding="utf-8-sig", newline="") as text:
         lines = csv.reader(text)
         headers = next(lines, [])
         titled = list(filter(None, headers))
