@@ -10,7 +10,7 @@ from chalkline.functions.exact import Digits
 from chalkline.functions.numeric import near, snapped
 from chalkline.functions.sql import first_label, literal, measures, named, one_of
 from chalkline.operators import ordered
-from chalkline.operators.rows import rejected
+from chalkline.operators.rows import dealt_by, rejected
 from chalkline.sources.workspace import materialize
 
 SIDES = ("demand", "supply")
@@ -28,7 +28,8 @@ _OWN_SCHEDULE = ("participant_id", "market_id", "side")
 
 def valid_points(points: DataFrame, *columns: str) -> DataFrame:
     """The given columns of every valid point, once however often it was delivered."""
-    return points.where(IS_VALID_POINT).selectExpr("point_id", *columns).distinct()
+    valid = points.where(IS_VALID_POINT).selectExpr("point_id", *columns)
+    return dealt_by(valid, ["point_id"]).distinct()
 
 
 def invalid_points(points: DataFrame) -> DataFrame:
