@@ -135,10 +135,12 @@ def grade_workbooks(
     sheets = import_workbooks(spark, source, f"{output}/sheets", *titles, chapters)
     lists = DataFolder(spark, lists_from) if lists_from else sheets
     book = Gradebook(lambda name: (lists if name in _LISTS else sheets).read(name))
-    sliced = has_large_group(assessments.roster_rows(book, term=1), ["section_id"])
+    # The list order is the same under every syllabus, and needs the names but none of the grades.
+    roster = assessments.roster_rows(book, term=1)
+    places = reports.in_list_order(roster.distinct(), has_large_group(roster, ["section_id"]))
 
     def report(syllabus: Syllabus) -> DataFrame:
-        listed = reports.in_list_order(reports.year_grades(book.under(syllabus), policy), sliced)
+        listed = places.join(reports.year_grades(book.under(syllabus), policy), list(STUDENT))
         name = f"{literal(syllabus.name)} AS syllabus_name"
         return listed.selectExpr(*STUDENT, name, f"* EXCEPT ({', '.join(STUDENT)})")
 
