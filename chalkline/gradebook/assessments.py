@@ -17,6 +17,7 @@ from chalkline.functions.sql import array, first_label, literal, measures, named
 from chalkline.gradebook.book import IS_ASSESSED_STUDENT, SCORE_KEY, STUDENT, Gradebook
 from chalkline.gradebook.catalog import Assessment, Catalog, tab_fields
 from chalkline.gradebook.policy import CURRENT, Policy, QuizDrop
+from chalkline.operators.rows import dealt_by
 
 TERM_QUARTERS = {1: (1, 2), 2: (3, 4)}
 TERM_PREFIX = {1: "ytd", 2: "sem2"}
@@ -31,7 +32,7 @@ def counted_scores(
     rows: DataFrame, items: Sequence[Assessment], policy: Policy = CURRENT
 ) -> DataFrame:
     """Each student's first row on each tab: its ``row_no``, ``raw_score`` and capped ``score``."""
-    first = student_rows(rows, items).groupBy(*SCORE_KEY)
+    first = dealt_by(student_rows(rows, items), SCORE_KEY).groupBy(*SCORE_KEY)
     first = first.agg(*measures(row_no="min(row_no)", raw_score="min_by(score, row_no)"))
     return first.selectExpr("*", *named(score=capped("raw_score", policy.score_cap)))
 
