@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +11,7 @@ from chalkline.functions.sql import first_label, literal, named, quoted, recode
 from chalkline.gradebook.audits import SHEET_KINDS, SHEET_ROW_KEY, labelled_rows
 from chalkline.gradebook.book import Gradebook
 from chalkline.gradebook.syllabus import MISSING_TOKENS, STANDARD, SheetItem, column_of, header_of
-from chalkline.operators.copies import without_copies
 from chalkline.operators.rows import stack
-from chalkline.session import run_together
 from chalkline.sources.tables import CELL_TYPES, SCHEMAS, SHEET_ROW, SchemaError
 from chalkline.sources.workbooks import Tabs, read_workbooks
 
@@ -25,7 +22,11 @@ _EXPORTED_NUMBER = r"\A-?[0-9]+([.][0-9]+)?(E[-+]?[0-9]+)?\z"
 
 
 def sheet_tables(
-    spark: SparkSession, folder: str, titles: Mapping[str, str], chapters: Collection[int] = ()
+    spark: SparkSession,
+    folder: str,
+    titles: Mapping[str, str],
+    chapters: Collection[int] = (),
+    with_copies: bool = False,
 ) -> dict[str, DataFrame]:
     """The ``SHEET_TABLES`` from a folder of exported workbooks, with repeated rows once.
 
@@ -33,6 +34,8 @@ def sheet_tables(
     marks stops the import. A coursework header without a meaning does so at once. Text in place of
     a number, an assessment without scores, or a homework tab that lacks one of the ``chapters``
     does so when the rows are read, with the section, tab and row in the message.
+
+    A caller that drops the repeated rows itself, as it stores them, asks for them ``with_copies``.
     """
     if titles["classwork"] == titles["homework"]:
         raise SchemaError("the classwork and the homework tab cannot have the same title")
@@ -43,13 +46,8 @@ def sheet_tables(
         _wide_sheet(spark, "classwork", tabs[titles["classwork"]], required=set()),
         _wide_sheet(spark, "homework", tabs[titles["homework"]], required),
     )
-
-    def distinct(rows: DataFrame) -> DataFrame:
-        sheet = [column for column in ("section_id", "tab") if column in rows.columns]
-        return without_copies(rows, sheet, "row_no")
-
-    tables = run_together(spark, *(partial(distinct, rows) for rows in tables))
-    return dict(zip(SHEET_TABLES, tables, strict=True))
+    kept = (rows if with_copies else rows.distinct() for rows in tables)
+    return dict(zip(SHEET_TABLES, kept, strict=True))
 
 
 def control_totals(book: Gradebook, titles: Mapping[str, str]) -> DataFrame:

@@ -17,6 +17,7 @@ from chalkline.gradebook.book import STUDENT, Gradebook
 from chalkline.gradebook.corrections import SHEET_TABS
 from chalkline.gradebook.policy import CURRENT, Policy
 from chalkline.gradebook.syllabus import STANDARD, Syllabus, SyllabusError, header_of
+from chalkline.operators.copies import without_copies
 from chalkline.operators.ordered import has_large_group
 from chalkline.operators.rows import stack
 from chalkline.session import run_together
@@ -165,13 +166,18 @@ def _write_edition(
     chapters: Collection[int] = (),
 ) -> tuple[str, list[str]]:
     """Write the tables where no reader looks yet; returns the edition and the tables' names."""
-    tables, edition = imports.sheet_tables(spark, source, titles, chapters), new_edition()
+    tables = imports.sheet_tables(spark, source, titles, chapters, with_copies=True)
+    edition = new_edition()
     for name in _LISTS:
         if Files(spark, source).has(f"{name}.csv"):
             tables[name] = read_list(spark, f"{source}/{name}.csv", SCHEMAS[name]).distinct()
 
     def write(name: str) -> None:
-        tables[name].write.parquet(f"{output}/{edition}/{name}.parquet")
+        rows = tables[name]
+        if name in imports.SHEET_TABLES:
+            sheet = [column for column in ("section_id", "tab") if column in rows.columns]
+            rows = without_copies(rows, sheet, "row_no")
+        rows.write.parquet(f"{output}/{edition}/{name}.parquet")
 
     run_together(spark, *(partial(write, name) for name in tables))
     return edition, list(tables)
