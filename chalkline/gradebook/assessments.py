@@ -37,14 +37,15 @@ def counted_scores(
     return first.selectExpr("*", *named(score=capped("raw_score", policy.score_cap)))
 
 
-def mark_book(rows: DataFrame, items: Sequence[Assessment]) -> DataFrame:
+def mark_book(book: Gradebook, items: Sequence[Assessment]) -> DataFrame:
     """One row per student on any of the tabs, with each tab's ``score`` and ``row_no`` column."""
     marks = {}
     for item in items:
         marks[item.score] = f"min_by(score, row_no) FILTER (WHERE slot = {item.slot})"
         marks[item.row_no] = f"min(row_no) FILTER (WHERE slot = {item.slot})"
-    slotted = student_rows(rows, items).selectExpr("*", *tab_fields(items, "slot"))
-    return slotted.groupBy(*STUDENT).agg(*measures(**marks))
+    slotted = student_rows(book.assessment_rows, items).selectExpr("*", *tab_fields(items, "slot"))
+    dealt = dealt_by(slotted, STUDENT, book.n_rows("assessment_rows"))
+    return dealt.groupBy(*STUDENT).agg(*measures(**marks))
 
 
 def roster_rows(book: Gradebook, term: int) -> DataFrame:
@@ -54,7 +55,7 @@ def roster_rows(book: Gradebook, term: int) -> DataFrame:
 
 def roster_marks(book: Gradebook, term: int, category: str) -> DataFrame:
     """The mark book of one category, for the students on its first tab."""
-    marks = mark_book(book.assessment_rows, book.catalog.of(term, category))
+    marks = mark_book(book, book.catalog.of(term, category))
     return marks.where(book.catalog.first(term, category).listed)
 
 
@@ -189,7 +190,7 @@ def period_rollup(book: Gradebook) -> DataFrame:
 
     each_period = array(rolled_up(label, covered) for label, covered in periods.items())
     return (
-        mark_book(book.assessment_rows, items)
+        mark_book(book, items)
         .selectExpr(*STUDENT, f"inline({each_period})")
         .selectExpr("*", *named(mean_strict="IF(n_scored = n_items, mean_skipping, NULL)"))
     )

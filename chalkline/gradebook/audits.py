@@ -179,7 +179,7 @@ def roster_gaps(book: Gradebook) -> DataFrame:
         "blank": "on_roster AND score IS NULL",
     }
     return (
-        mark_book(book.assessment_rows, items)
+        mark_book(book, items)
         .selectExpr(*STUDENT, marks)
         .selectExpr(*SCORE_KEY, *named(gap_kind=first_label(gaps)), "score")
         .where("gap_kind IS NOT NULL")
@@ -195,7 +195,7 @@ def roster_changes(book: Gradebook) -> DataFrame:
         return " + ".join(f"IF({item.score} IS NULL, 0L, 1L)" for item in catalog.of(term))
 
     return (
-        mark_book(book.assessment_rows, list(catalog))
+        mark_book(book, list(catalog))
         .where(f"{in_term1} != {in_term2}")
         .selectExpr(
             *STUDENT,

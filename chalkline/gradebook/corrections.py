@@ -195,7 +195,7 @@ def corrected_book(book: Gradebook, edits: DataFrame) -> Gradebook:
     To see it as it was known on some day, pass only the edits received by then.
     """
     of_scores = assessment_edits(edits, list(book.catalog), cap=None)
-    return book.replacing(
+    return book.amended(
         assessment_rows=corrected_rows(book.assessment_rows, of_scores),
         classwork_sheets=corrected_sheet(book, edits, "classwork"),
         # Reports read this sheet three times: for its totals and for each term.

@@ -65,7 +65,7 @@ def overall_grades(term: int, policy: Policy = CURRENT) -> dict[str, str]:
 
 def term_marks(book: Gradebook, term: int) -> DataFrame:
     """The mark book of a whole term for its roster: the students on the term's first quiz."""
-    marks = assessments.mark_book(book.assessment_rows, book.catalog.of(term))
+    marks = assessments.mark_book(book, book.catalog.of(term))
     return marks.where(book.catalog.first(term, "quiz").listed)
 
 

@@ -16,7 +16,11 @@ from chalkline.functions.sql import array, literal, measures, named, quoted
 from chalkline.gradebook.book import IS_SHEET_STUDENT, IS_TOTALS_ROW, STUDENT, Gradebook
 from chalkline.gradebook.syllabus import SheetItem
 from chalkline.operators.joins import join_salted
-from chalkline.operators.rows import first_per_key, stack
+from chalkline.operators.rows import dealt_by, first_per_key, stack
+from chalkline.session import tasks_for
+
+# So many cells take about as much memory as one row of a narrow table.
+_CELLS_PER_ROW = 16
 
 
 def cells(items: Sequence[SheetItem], cell_type: str) -> str:
@@ -70,11 +74,18 @@ def possible_points(book: Gradebook) -> DataFrame:
 
 
 def homework_points(book: Gradebook) -> DataFrame:
-    """Every student row's first-term homework ``points`` beside the section's ``possible``."""
+    """Every student row's first-term homework ``points`` beside the section's ``possible``.
+
+    Spark takes an array for a single cell, and would broadcast hundreds of megabytes of totals.
+    So a large sheet's totals are shared out among the tasks, and its rows stream past them.
+    """
     points = typed_points(book.items("homework", term=1))
     rows = book.sheet("homework").where(IS_SHEET_STUDENT)
     rows = rows.selectExpr(*STUDENT, "row_no", *named(points=points))
-    return join_salted(rows, possible_points(book), ["section_id"], spread_by="row_no", how="left")
+    totals = possible_points(book)
+    if tasks_for(rows.sparkSession, _bulk(book, "homework")) > 1:
+        totals = totals.hint("shuffle_hash")
+    return join_salted(rows, totals, ["section_id"], spread_by="row_no", how="left")
 
 
 def homework_scores(book: Gradebook) -> DataFrame:
@@ -128,6 +139,7 @@ def pooled_scores(book: Gradebook) -> DataFrame:
     """
     homework = homework_scores(book).withColumnRenamed("scores", "homework")
     rows = stack([_classwork_points(book), homework])
+    rows = dealt_by(rows, STUDENT, _bulk(book, "classwork") + _bulk(book, "homework"))
 
     def first_row(kind: str) -> str:
         blank = f"array_repeat(CAST(NULL AS DOUBLE), {len(book.items(kind, term=1))})"
@@ -137,6 +149,11 @@ def pooled_scores(book: Gradebook) -> DataFrame:
     return rows.groupBy(*STUDENT).agg(*measures(scores=pooled))
 
 
+def _bulk(book: Gradebook, kind: str) -> int:
+    """How many narrow rows take the memory of a sheet's rows with their first-term cells."""
+    return book.n_rows(f"{kind}_sheets") * (1 + len(book.items(kind, term=1)) // _CELLS_PER_ROW)
+
+
 def _classwork_points(book: Gradebook) -> DataFrame:
     rows, items = book.sheet("classwork").where(IS_SHEET_STUDENT), book.items("classwork")
     return rows.selectExpr(*STUDENT, "row_no", *named(classwork=cells(items, "DOUBLE")))

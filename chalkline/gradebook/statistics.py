@@ -60,7 +60,7 @@ def outliers(book: Gradebook, min_peers: int = 3, min_distance: float = 0.3) ->
     peers = {f"IF(term = {i.term} AND slot != {i.slot}, {score_of(i)}, NULL)": 1 for i in items}
     distance = "abs(score - peer_mean)"
     return (
-        mark_book(book.assessment_rows, items)
+        mark_book(book, items)
         .selectExpr("*", marks)
         .selectExpr(
             *STUDENT,
@@ -96,7 +96,7 @@ def correlations(book: Gradebook) -> DataFrame:
         )
 
     moments = (
-        mark_book(book.assessment_rows, items)
+        mark_book(book, items)
         .selectExpr(*named(scores=array(map(score_of, items))))
         .selectExpr("scores", "posexplode_outer(scores) AS (place, score)")
         .where("score IS NOT NULL")
@@ -148,4 +148,4 @@ def _listed_scores(book: Gradebook) -> DataFrame:
     """Each student's score on each tab that lists them; the shuffle has one row per student."""
     items = list(book.catalog)
     marks = each_mark(items, "tab", raw_score=attrgetter("score"), is_listed=attrgetter("listed"))
-    return mark_book(book.assessment_rows, items).selectExpr("section_id", marks).where("is_listed")
+    return mark_book(book, items).selectExpr("section_id", marks).where("is_listed")

@@ -118,7 +118,7 @@ def regrade_edited_students(
 
     def corrected_grades() -> DataFrame:
         homework = book.sheet("homework")
-        corrected = book.replacing(
+        corrected = book.amended(
             assessment_rows=corrections.corrected_rows(of_edited(book.assessment_rows), edits),
             classwork_sheets=of_edited(book.sheet("classwork")),
             homework_sheets=stack(

@@ -33,7 +33,7 @@ def impute_scores(book: Gradebook, output: str, min_scores: int = 5) -> DataFram
 
     visible = {_visible(item): 1 for item in items}
     students = materialize(
-        mark_book(book.assessment_rows, items)
+        mark_book(book, items)
         .selectExpr(
             *STUDENT,
             *(item.score for item in items),

@@ -16,6 +16,9 @@ JOIN_SALTS = "spark.chalkline.joinSalts"
 STORAGE_BUCKETS = "spark.chalkline.storageBuckets"
 BUCKET_BYTES = "spark.chalkline.bucketBytes"
 
+# How many times its share a task may hold, if that lets the shuffle before it go unbuffered.
+_MAX_OVERLOAD = 8
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -49,8 +52,15 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """Among how many tasks so many rows must be dealt if each is to hold its share in memory."""
-    return math.ceil(n_rows / int(spark.conf.get(TASK_ROWS, "500000")))
+    """Among how many tasks so many rows must be dealt if each is to hold its share in memory.
+
+    Spark writes a shuffle straight to disk only for a limited number of receivers. For more, each
+    sender first buffers all its rows, and a scan task may have fifty shares. So the receivers grow
+    fuller before their number passes that limit.
+    """
+    needed = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS, "500000")))
+    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(needed, unbuffered) if needed <= _MAX_OVERLOAD * unbuffered else needed
 
 
 def busy_tasks(spark: SparkSession) -> int:
